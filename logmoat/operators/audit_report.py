@@ -1,0 +1,154 @@
+"""An incident report in Markdown for each analysed log.
+
+Everything quoted from a log is attacker-controlled. It is escaped for Markdown, and only valid
+addresses go into firewall commands.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.functions.addresses import is_address
+from logmoat.functions.logic import first_case
+from logmoat.functions.scores import SEVERITY_FLOORS
+from logmoat.functions.text import non_empty, or_default, shorten
+from logmoat.operators.upload_reports import HARMLESS
+
+EVIDENCE_ROWS = 15
+# What to do about each kind of attack.
+COUNTERMEASURES = {
+    "sqli": "Bind query parameters instead of building SQL from request text.",
+    "xss": "Encode output for its context and send a Content-Security-Policy.",
+    "path_traversal": "Resolve requested paths and refuse those outside the document root.",
+    "cmd_injection": "Never pass request text to a shell; call programs with argument lists.",
+    "brute_force": "Rate-limit login routes and require a second factor.",
+    "scanner": "Throttle or block scanning tools at the proxy.",
+    "sensitive_probe": "Keep configuration, backups and repositories out of the document root.",
+}
+
+_ATTACKER_ROWS = 10
+_PATH_ROWS = 8
+_SHOWN_URL_LENGTH = 60
+
+
+def audit_reports(analyses: DataFrame) -> DataFrame:
+    """Per file analysis: its verdict, ``block_commands`` and the whole ``report``."""
+    blocked = F.filter("top_attackers", lambda client: client["blocked"] & is_address(client["ip"]))
+    commands = F.transform(blocked["ip"], _block_command)
+    sections = {
+        "Summary": _summary(),
+        "Severities": _severities(),
+        "Techniques": _table(
+            F.col("techniques"),
+            lambda row: {
+                "Category": row["category"],
+                "Hits": row["hits"],
+                "ATT&CK": row["mitre_id"],
+                "Technique": row["technique"],
+            },
+        ),
+        "Attackers": _table(
+            F.slice("top_attackers", 1, _ATTACKER_ROWS),
+            lambda row: {
+                "Client": _quoted(row["ip"]),
+                "Requests": row["total_requests"],
+                "Attacks": row["attack_count"],
+                "Peak score": row["max_score"],
+                "Severity": row["highest_severity"],
+                "Categories": F.array_join(row["attack_types"], ", "),
+            },
+        ),
+        "Targets": _table(
+            F.slice("top_paths", 1, _PATH_ROWS),
+            lambda row: {
+                "Path": _quoted(row["path"]),
+                "Hits": row["hits"],
+                "Attacks": row["attacks"],
+                "Categories": F.array_join(row["attack_types"], ", "),
+            },
+        ),
+        "Evidence": _table(
+            F.slice("top_events", 1, EVIDENCE_ROWS),
+            lambda row: {
+                "Line id": row["line_id"],
+                "Time": F.date_format(row["ts"], "yyyy-MM-dd HH:mm:ssXXX"),
+                "Client": _quoted(row["ip"]),
+                "Method": _quoted(row["method"]),
+                "URL": _quoted(shorten(row["raw_url"], _SHOWN_URL_LENGTH, "…")),
+                "Status": row["status"],
+                "Score": row["score"],
+                "Severity": row["severity"],
+            },
+        ),
+        "Containment": _containment(),
+        "Hardening": _hardening(),
+    }
+    title = F.concat(F.lit("# Incident audit: "), _quoted(F.col("log_file")))
+    body = [F.concat(F.lit(f"## {heading}\n\n"), text) for heading, text in sections.items()]
+    return analyses.withColumn("block_commands", commands).select(
+        "log_file", "verdict", "peak_score", "total_attacks", "block_commands",
+        F.concat_ws("\n\n", title, *body).alias("report"),
+    )
+
+
+def _block_command(ip: Column) -> Column:
+    tool = F.when(ip.contains(":"), "ip6tables").otherwise("iptables")
+    return F.format_string("%s -A INPUT -s %s -j DROP", tool, ip)
+
+
+def _quoted(text: Column) -> Column:
+    printable = F.regexp_replace(text, r"[\x00-\x1f\x7f]", "\ufffd")
+    return F.regexp_replace(printable, r"[\\`*_\[\]<>|&]", r"\\$0")
+
+
+def _lines(lines: Column, before: str = "", after: str = "") -> Column:
+    text = F.concat(F.lit(before), F.array_join(lines, "\n"), F.lit(after))
+    return F.when(F.array_size(lines) > 0, text).otherwise("None.")
+
+
+def _table(rows: Column, cells: Callable[[Column], dict[str, Column]]) -> Column:
+    def line(row: Column) -> Column:
+        texts = [or_default(non_empty(cell.cast("string")), "-") for cell in cells(row).values()]
+        return F.format_string("| %s |", F.concat_ws(" | ", *texts))
+
+    headings = list(cells(rows[0]))
+    header = f"| {' | '.join(headings)} |\n|{' --- |' * len(headings)}\n"
+    return _lines(F.transform(rows, line), before=header)
+
+
+def _summary() -> Column:
+    figures = F.format_string(
+        "- Verdict: **%s** (peak score %.1f of 100)\n"
+        "- Format: %s\n"
+        "- Lines: %d, of which %d parsed (%.1f%%) and %d rejected\n"
+        "- Attacks: %d (%.1f%% of parsed lines)",
+        "verdict", "peak_score", "detected_format", "total_lines", "parsed_rows", "success_pct",
+        "rejected_lines", "total_attacks", "attack_pct",
+    )
+    return F.concat_ws("\n\n", "problem", figures)
+
+
+def _severities() -> Column:
+    counts = F.filter("distributions", lambda row: row["dimension"] == "severity")
+    levels = F.lit([*SEVERITY_FLOORS, HARMLESS])
+
+    def rank(row: Column) -> Column:
+        return F.array_position(levels, row["dimension_value"]).cast("int")
+
+    return _table(
+        F.array_sort(counts, lambda left, right: rank(left) - rank(right)),
+        lambda row: {"Severity": row["dimension_value"], "Requests": row["requests"]},
+    )
+
+
+def _containment() -> Column:
+    return _lines(F.col("block_commands"), before="```sh\n", after="\n```")
+
+
+def _hardening() -> Column:
+    def advice(category: Column) -> Column:
+        cases = [(category == label, f"- {text}") for label, text in COUNTERMEASURES.items()]
+        return first_case(cases, None)
+
+    return _lines(F.array_compact(F.transform("techniques.category", advice)))

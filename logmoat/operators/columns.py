@@ -1,0 +1,14 @@
+"""Control over where an expression is evaluated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters read instead of recomputing.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
+    per reference. For a parser that multiplies the cost. Filters on a generated column stay above
+    the generator, while all others are still pushed down.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -1,0 +1,75 @@
+"""Endpoint events as investigators and live views want them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.functions import json_values as js
+from logmoat.functions.logic import first_case
+from logmoat.functions.scores import SEVERITY_FLOORS
+from logmoat.functions.text import or_default
+from logmoat.operators.endpoint_rules import distinct_events
+from logmoat.operators.ordering import top_per_group
+from logmoat.operators.polls import UNKNOWN_PROCESS
+
+VIEW_OF_ACTION = {"process_start": "process", "conn_open": "network", "file_churn": "churn"}
+MAX_FEED_LENGTH = 500
+SHORT_TARGET_LENGTH = 60
+
+
+def activity_views(events: DataFrame) -> DataFrame:
+    """Process, network and churn events of agents, with JSON attributes lifted into columns."""
+    action = F.col("action")
+
+    def per_view(**values: Column) -> Column:
+        return first_case([(F.col("view_name") == v, value) for v, value in values.items()], None)
+
+    relevant = events.where(F.col("source").startswith("agent_") & action.isin(*VIEW_OF_ACTION))
+    view_name = first_case([(action == name, view) for name, view in VIEW_OF_ACTION.items()], None)
+    lifted = {
+        "process_name": per_view(process=or_default("name", UNKNOWN_PROCESS), network=F.col("actor")),
+        "parent_name": per_view(process=or_default("parent_name", UNKNOWN_PROCESS)),
+        "detail": per_view(
+            process=F.col("cmdline"),
+            network=js.as_string(js.member("attrs", "laddr")),
+            churn=F.col("target"),
+        ),
+        "remote_ip": per_view(network=F.col("remote_ip")),
+        "remote_port": per_view(network=F.col("remote_port")),
+        "change_count": per_view(churn=js.as_number(js.member("attrs", "count"), "bigint")),
+        "window_seconds": per_view(churn=js.as_number(js.member("attrs", "window_seconds"))),
+    }
+    return (
+        distinct_events(relevant)
+        .withColumns({"view_name": view_name, "attrs": js.parse_document(F.col("attrs_json"))})
+        .withColumns(lifted)
+        .select("event_id", "view_name", "host", "ts", *lifted)
+    )
+
+
+def recent_events(
+    scored: DataFrame,
+    limit: int = 50,
+    min_score: float = 0.0,
+    host: str | None = None,
+    after_id: int | None = None,
+) -> DataFrame:
+    """Each host's newest scored events. ``after_id`` leaves out those a client has already seen."""
+    if not 1 <= limit <= MAX_FEED_LENGTH:
+        raise ValueError(f"limit must be between 1 and {MAX_FEED_LENGTH}")
+    score = F.col("score")
+    wanted = scored.where(score >= min_score)
+    if host is not None:
+        wanted = wanted.where(F.col("host") == host)
+    if after_id is not None:
+        wanted = wanted.where(F.col("event_id") > after_id)
+    bands = [(score >= SEVERITY_FLOORS["HIGH"], "High"), (score >= SEVERITY_FLOORS["MEDIUM"], "Med")]
+    return top_per_group(wanted, ["host"], [F.desc("event_id")], limit).select(
+        "host",
+        "place",
+        "event_id",
+        "ts",
+        "action",
+        F.substring(or_default("target", ""), 1, SHORT_TARGET_LENGTH).alias("short_target"),
+        score,
+        first_case(bands, "Low").alias("band"),
+    )

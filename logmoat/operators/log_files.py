@@ -1,0 +1,85 @@
+"""A first look at raw log files."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.functions.logic import empty_array, first_case, percent
+from logmoat.functions.patterns import matches
+from logmoat.functions.text import or_default, size_text, trim_space
+from logmoat.operators.ordering import top_per_group
+from logmoat.sources.access_log import PARSED, REJECTED, SKIPPED, is_content
+
+# Outlines of the two access-log formats, used only to recognise them.
+COMMON_OUTLINE = r'^\S+ \S+ \S+ \[.*?\] "[A-Z]+ \S.*?" \d{3} \S+'
+COMBINED_OUTLINE = COMMON_OUTLINE + r' ".*?" ".*?"'
+FORMAT_PROBE_LINES = 50
+SHOWN_LINES = 5
+UNKNOWN_FORMAT = "unknown"
+
+
+def profile_files(lines: DataFrame) -> DataFrame:
+    """Per file: size, line counts, first and last content lines, and the apparent format."""
+    text = trim_space("line")
+    content = lines.select("log_file", "line_no", "line").where(is_content(text))
+
+    def mostly(outline: str) -> Column:
+        return F.count_if(matches(text, outline)) * 2 >= F.count("*")
+
+    shown = F.when(F.col("place") <= SHOWN_LINES, F.struct("line_no", "line"))
+    shown_lines = F.sort_array(F.collect_list(shown))["line"]
+    log_format = first_case(
+        [(mostly(COMBINED_OUTLINE), "combined"), (mostly(COMMON_OUTLINE), "common")], UNKNOWN_FORMAT
+    )
+    heads = (
+        top_per_group(content, ["log_file"], ["line_no"], FORMAT_PROBE_LINES)
+        .groupBy("log_file")
+        .agg(shown_lines.alias("first_lines"), log_format.alias("log_format"))
+    )
+    tails = (
+        top_per_group(content, ["log_file"], [F.desc("line_no")], SHOWN_LINES)
+        .groupBy("log_file")
+        .agg(shown_lines.alias("last_lines"))
+    )
+    size = F.sum(F.octet_length("line") + 1)
+    totals = lines.groupBy("log_file").agg(
+        size.alias("size_bytes"),
+        size_text(size).alias("size_text"),
+        F.count("*").alias("physical_lines"),
+        F.count_if(is_content(text)).alias("content_lines"),
+    )
+    return (
+        totals.join(heads, "log_file", "left")
+        .join(tails, "log_file", "left")
+        .select(
+            *totals.columns,
+            F.coalesce("first_lines", empty_array()).alias("first_lines"),
+            F.coalesce("last_lines", empty_array()).alias("last_lines"),
+            or_default("log_format", UNKNOWN_FORMAT).alias("log_format"),
+        )
+    )
+
+
+def sample_lines(lines: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
+    """A uniform sample of each file's non-blank lines, numbered by ``slot`` in file order.
+
+    The draw hashes a line's position, so it does not depend on how rows are ordered or divided.
+    """
+    eligible = lines.select("log_file", "line_no", "line").where(trim_space("line") != "")
+    draw = F.xxhash64(F.lit(seed), "log_file", "line_no")
+    drawn = top_per_group(eligible, ["log_file"], [draw, "line"], size)
+    in_file_order = top_per_group(drawn, ["log_file"], ["line_no", "line"], size, place="slot")
+    return in_file_order.select("log_file", "slot", "line_no", "line")
+
+
+def parse_report(outcomes: DataFrame) -> DataFrame:
+    """Per file: how many lines were attempted, parsed and rejected."""
+    outcome = F.col("outcome")
+    return (
+        outcomes.groupBy("log_file")
+        .agg(
+            F.count_if(outcome != SKIPPED).alias("attempted"),
+            F.count_if(outcome == PARSED).alias("parsed"),
+            F.count_if(outcome == REJECTED).alias("rejected"),
+        )
+        .withColumn("success_pct", percent(F.col("parsed"), F.col("attempted"), 2))
+    )

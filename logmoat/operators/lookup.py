@@ -1,0 +1,76 @@
+"""Left join for keys that may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from logmoat.scratch import materialize
+
+BROADCAST_LIMIT_SETTING = "spark.logmoat.lookup.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+_HOT_KEYS = 1_000
+_MAX_SALTS = 1_024
+_HOT_KEY_PROBE_FRACTION = 0.01
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], candidates: Column | None = None
+) -> DataFrame:
+    """Attach ``lookup``, which has at most one row per key, to every row of ``rows``.
+
+    The lookup is computed at once and measured. Within the broadcast limit it is broadcast and
+    ``rows`` are not shuffled. Beyond it, both sides are shuffled and the most frequent keys are
+    salted, so that no task receives a whole hot key.
+
+    Where ``candidates`` is given, only rows that satisfy it can match; the rest skip the shuffle.
+    """
+    keys = list(keys)
+    lookup = materialize(lookup)
+    if candidates is not None:
+        rows = rows.withColumn("_candidate", F.coalesce(candidates, F.lit(False)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    small = _size_in_bytes(lookup) <= limit
+
+    if candidates is None:
+        return rows.join(F.broadcast(lookup), keys, "left") if small else _salted(rows, lookup, keys)
+    if small:
+        marked = F.broadcast(lookup.withColumn("_candidate", F.lit(True)))
+        return rows.join(marked, [*keys, "_candidate"], "left").drop("_candidate")
+    joined = _salted(rows.where("_candidate"), lookup, keys)
+    bypassing = rows.where("NOT _candidate")
+    return joined.unionByName(bypassing, allowMissingColumns=True).drop("_candidate")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi-join on all columns of ``wanted``, made like :func:`join_lookup`."""
+    keys = wanted.distinct().withColumn("_wanted", F.lit(True))
+    return join_lookup(rows, keys, wanted.columns).where("_wanted").select(*rows.columns)
+
+
+def _size_in_bytes(lookup: DataFrame) -> int:
+    row_size = F.lit(16 * (len(lookup.columns) + 1)).cast("bigint")
+    for field in lookup.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            row_size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return lookup.agg(F.sum(row_size)).first()[0] or 0
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle join that spreads the most frequent keys. The probe only steers placement."""
+    key_hash = F.xxhash64(*keys)
+    probe = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_PROBE_FRACTION, seed=0)
+    frequent = probe.groupBy("key_hash").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
+    is_hot = key_hash.isin([row.key_hash for row in frequent.collect()])
+
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        rows.withColumn("_salt", row_salt)
+        .join(lookup.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"], "left")
+        .drop("_salt")
+    )

@@ -1,0 +1,89 @@
+"""Ranks and running values over groups of any size.
+
+A plain window sends a whole group to one task. These operators cut the sorted rows into ranges
+of similar size instead, work on every range in parallel, and pass one summary per range along.
+"""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logmoat.functions.logic import number_array
+from logmoat.scratch import materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id keeps the row's index within its partition in the lower bits.
+_INDEX_BITS = 33
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str = "place"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1.
+
+    For counts below 1000 Spark applies the limit before the shuffle too, so a hot group
+    contributes only ``count`` rows per input partition.
+    """
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)
+
+
+def top_rows(rows: DataFrame, order: Order, count: int, place: str = "place") -> DataFrame:
+    """The first ``count`` rows of all, numbered from 1. Each partition sends only its own best."""
+    best = rows.orderBy(*order).limit(count)
+    return best.withColumn(place, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 0, without gaps, in the given order. This takes one sort."""
+    ranges = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    range_no = F.shiftright(name, _INDEX_BITS).cast("int")
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    range_start = F.get(number_array(starts), range_no)
+    return ranges.withColumn(name, range_start + F.col(name) % 2**_INDEX_BITS)
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add sums and maxima over the rows that come before each row in its group.
+
+    The first row of a group gets 0 for a sum and null for a maximum. Keys must not be null, and
+    ``order`` must have no ties within a group.
+    """
+    sums, maxima = sums or {}, maxima or {}
+    measures = {name: (F.sum, value) for name, value in sums.items()}
+    measures |= {name: (F.max, value) for name, value in maxima.items()}
+    ranges = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    )
+
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = before.partitionBy(*keys).orderBy("_range")
+    carried = (
+        ranges.groupBy(*keys, "_range")
+        .agg(*[combine(value).alias(name) for name, (combine, value) in measures.items()])
+        .withColumns(
+            {name: combine(name).over(earlier_ranges) for name, (combine, _) in measures.items()}
+        )
+        .select(*keys, "_range", F.struct(*measures).alias("_carried"))
+    )
+
+    earlier_rows = before.partitionBy(*keys, "_range").orderBy(*order)
+    totals = {
+        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
+        for name, value in sums.items()
+    }
+    totals |= {
+        name: F.greatest(F.max(value).over(earlier_rows), F.col(f"_carried.{name}"))
+        for name, value in maxima.items()
+    }
+    return ranges.join(carried, [*keys, "_range"]).withColumns(totals).drop("_range", "_carried")

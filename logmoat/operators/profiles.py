@@ -1,0 +1,57 @@
+"""How features are distributed within each label."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.operators.quantiles import quantile, rank_histogram
+from logmoat.scratch import materialize
+
+_FIVE_NUMBERS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
+_QUARTILES = ("q1", "median", "q3")
+
+
+def feature_profile(requests: DataFrame) -> DataFrame:
+    """Per label: share of traffic, mean features and the exact quartiles of URL entropy.
+
+    The input has labels, shape features and window features. It is read once, into a histogram
+    of entropy values that also carries the sums behind the means.
+    """
+    histogram = requests.groupBy("label", F.col("url_entropy").alias("value")).agg(
+        F.count("*").alias("rows"),
+        F.sum("url_length").alias("length_sum"),
+        F.sum("win_ratio_404").alias("ratio_sum"),
+        F.count("win_ratio_404").alias("ratio_rows"),
+    )
+    per_label = materialize(
+        rank_histogram(histogram, ["label"])
+        .groupBy("label")
+        .agg(
+            F.sum("rows").alias("requests"),
+            (F.sum("length_sum") / F.sum("rows")).alias("mean_url_length"),
+            (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean_entropy"),
+            F.try_divide(F.sum("ratio_sum"), F.sum("ratio_rows")).alias("mean_win_ratio_404"),
+            *[quantile(share).alias(f"entropy_{name}") for name, share in _FIVE_NUMBERS.items()],
+        )
+    )
+    share = F.col("requests") * 100 / per_label.agg(F.sum("requests")).scalar()
+    return per_label.select("label", "requests", share.alias("share_pct"), *per_label.columns[2:])
+
+
+def estimate_quartiles(
+    requests: DataFrame, features: Sequence[str] = ("url_entropy", "url_length")
+) -> DataFrame:
+    """Box-plot figures per label and feature, from mergeable summaries instead of a sort."""
+    values = requests.select("label", *[F.col(name).cast("double") for name in features])
+    quartiles = F.percentile_approx("value", [_FIVE_NUMBERS[name] for name in _QUARTILES])
+    return (
+        values.unpivot("label", list(features), "feature", "value")
+        .groupBy("label", "feature")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("value").alias("min_value"),
+            *[quartiles[index].alias(name) for index, name in enumerate(_QUARTILES)],
+            F.max("value").alias("max_value"),
+        )
+    )

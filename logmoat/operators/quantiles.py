@@ -1,0 +1,45 @@
+"""Exact quantiles that never hold a group's values in one place."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.operators.lookup import join_lookup
+from logmoat.operators.ordering import with_preceding
+from logmoat.scratch import materialize
+
+
+def rank_histogram(
+    histogram: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("rows",)
+) -> DataFrame:
+    """Place each distinct ``value`` of a histogram within its group.
+
+    For every count column ``c`` this adds ``c_below``, its sum over the group's smaller values,
+    and ``c_total``, its sum over the whole group.
+    """
+    histogram = materialize(histogram)
+    totals = histogram.groupBy(*keys).agg(*[F.sum(name).alias(f"{name}_total") for name in counts])
+    below = {f"{name}_below": F.col(name) for name in counts}
+    return join_lookup(with_preceding(histogram, keys, ["value"], sums=below), totals, keys)
+
+
+def quantile(share: float) -> Column:
+    """Aggregate over a ranked histogram: the linearly interpolated quantile of ``value``."""
+    position = (F.col("rows_total") - 1) * share
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(F.col("rows_below") <= index, F.col("value")))
+
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
+
+
+def exact_quantile(rows: DataFrame, value: str, share: float) -> float | None:
+    """The linearly interpolated quantile of a column; None without values."""
+    histogram = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(F.lit(value).alias("column"), F.col(value).alias("value"))
+        .agg(F.count("*").alias("rows"))
+    )
+    return rank_histogram(histogram, ["column"]).agg(quantile(share)).first()[0]

@@ -1,0 +1,113 @@
+"""Greedy spacing: take the first point, then always the first one far enough from the last taken.
+
+Rate limiting and burst detection with a reset both follow this rule. Every choice depends on the
+one before, yet it can be evaluated exactly and in parallel:
+
+1. Cut the axis into blocks. A walk can enter a block only at one of its first few points, so each
+   block reports, for every such point, where the walk would resume after the block.
+2. Those shortcuts are the same problem again, only smaller. Solving it gives each block's entry.
+3. Every block walks on from its entry.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.functions.logic import floor_div
+from logmoat.scratch import materialize
+
+# The task functions below travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_WIDEST_BLOCK = 2**62
+
+
+def spaced_positions(
+    points: DataFrame, spacing: int, fanout: int = 64, max_shortcuts: int = 200_000
+) -> DataFrame:
+    """The values of the bigint column ``position`` that the greedy walk takes.
+
+    A block spans ``fanout`` spacings. Shortcuts are folded into ever wider blocks until at most
+    ``max_shortcuts`` remain; only those are followed by a single task.
+    """
+
+    def taken(hops: DataFrame, span: int) -> DataFrame:
+        blocks = hops.withColumn("block", floor_div(F.col("position"), span))
+        blocks = materialize(blocks.repartition("block"))
+        shortcuts = materialize(
+            blocks.mapInArrow(
+                partial(_shortcuts, span=span, spacing=spacing), "position bigint, resume bigint"
+            )
+        )
+        if shortcuts.count() > max_shortcuts and span * fanout < _WIDEST_BLOCK:
+            entries = taken(shortcuts, span * fanout)
+        else:
+            entries = shortcuts.coalesce(1).mapInArrow(_walk_from_start, "position bigint")
+        entry_of_block = entries.select(
+            floor_div(F.col("position"), span).alias("block"), F.col("position").alias("entry")
+        )
+        entered = blocks.join(entry_of_block, "block").repartition("block")
+        return entered.mapInArrow(_walk_blocks, "position bigint")
+
+    distinct = points.select("position").distinct()
+    return taken(distinct.withColumn("resume", F.col("position") + spacing), spacing * fanout)
+
+
+def _in_position_order(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    received = [batch for batch in batches if batch.num_rows]
+    if not received:
+        return {}
+    table = pa.Table.from_batches(received).sort_by("position")
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def _next_in_block(hops: dict[str, np.ndarray]) -> np.ndarray:
+    """Index of the point taken after each point; its own index where the walk leaves the block."""
+    following = np.searchsorted(hops["position"], hops["resume"])
+    block_end = np.searchsorted(hops["block"], hops["block"], side="right")
+    return np.where(following < block_end, following, np.arange(len(following)))
+
+
+def _shortcuts(
+    batches: Iterator[pa.RecordBatch], span: int, spacing: int
+) -> Iterator[pa.RecordBatch]:
+    if not (hops := _in_position_order(batches)):
+        return
+    last = _next_in_block(hops)
+    while not np.array_equal(further := last[last], last):
+        last = further
+    # The previous pick precedes the block, so it rules out less than the block's first spacing.
+    previous = np.concatenate([[np.iinfo(np.int64).min], hops["position"][:-1]])
+    entries = previous < hops["block"] * span + spacing
+    yield pa.record_batch(
+        {"position": hops["position"][entries], "resume": hops["resume"][last[entries]]}
+    )
+
+
+def _walk_from_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (hops := _in_position_order(batches)):
+        return
+    following = np.searchsorted(hops["position"], hops["resume"]).tolist()
+    path = [0]
+    while following[path[-1]] < len(following):
+        path.append(following[path[-1]])
+    yield pa.record_batch({"position": hops["position"][path]})
+
+
+def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (hops := _in_position_order(batches)):
+        return
+    following = _next_in_block(hops)
+    taken = np.zeros(len(following), dtype=bool)
+    walkers = np.flatnonzero(hops["position"] == hops["entry"])
+    while len(walkers):
+        taken[walkers] = True
+        walkers = following[walkers]
+        walkers = walkers[~taken[walkers]]
+    yield pa.record_batch({"position": hops["position"][taken]})

@@ -1,0 +1,172 @@
+"""Reports on request traffic: summaries, time series and cross tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmoat.functions.features import EMPTY_AGENT
+from logmoat.functions.logic import percent
+from logmoat.functions.times import DAY, HOUR, MINUTE, hour_of_day, slot_number, slot_start
+from logmoat.operators.geo import with_country
+from logmoat.operators.ground_truth import TOTAL
+from logmoat.operators.labelling import is_attack, known_labels
+from logmoat.scratch import materialize
+
+# A theta sketch of 2**14 entries is exact up to that count and errs by under 1% beyond it.
+_SKETCH_SIZE_LOG2 = 14
+
+
+def label_counts(labels: Sequence[str] | None = None) -> list[Column]:
+    """Aggregates that count the rows of each label, named after it."""
+    return [F.count_if(F.col("label") == label).alias(label) for label in labels or known_labels()]
+
+
+def quality_report(requests: DataFrame) -> DataFrame:
+    """One row on clean requests: volume, variety, missing values, time range and value mix."""
+    facets = ["ip", "path", "method", "status"]
+    per_value = requests.groupingSets([[facet] for facet in facets], *facets).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("referrer").isNull()).alias("no_referrer"),
+        F.count_if(F.col("ua") == EMPTY_AGENT).alias("no_agent"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        (F.grouping("status") == 0).alias("by_status"),
+    )
+
+    def total(count: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("by_status"), F.col(count))))
+
+    def mix(facet: str) -> Column:
+        entry = F.when(F.col(facet).isNotNull(), F.struct(facet, "requests"))
+        return F.sort_array(F.collect_list(entry))
+
+    return per_value.agg(
+        total("requests").alias("total_records"),
+        F.count("ip").alias("unique_ips"),
+        F.count("path").alias("unique_paths"),
+        total("no_referrer").alias("missing_referrers"),
+        total("no_agent").alias("empty_user_agents"),
+        F.min("first_ts").alias("start_time"),
+        F.max("last_ts").alias("end_time"),
+        mix("method").alias("method_counts"),
+        mix("status").alias("status_counts"),
+    )
+
+
+def client_summary(labelled: DataFrame) -> DataFrame:
+    """Per client: volume, distinct paths, activity span, attacks and the labels seen."""
+    return labelled.groupBy("ip").agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("path").alias("unique_paths"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.count_if(is_attack()).alias("attacks"),
+        F.round(F.count_if(is_attack()) / F.count("*"), 4).alias("attack_ratio"),
+        F.sort_array(F.collect_set("label")).alias("distinct_labels"),
+    )
+
+
+def country_kpis(labelled: DataFrame, geo_ranges: DataFrame) -> DataFrame:
+    """Headline figures for each country and label, and for ``All`` of either or both.
+
+    Requests are reduced to one row per client and label before they are located and cubed.
+    """
+    per_client = labelled.groupBy("ip", "label").agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_attack()).alias("attacks"),
+        F.count_if(F.col("status") >= 400).alias("errors"),
+    )
+    return (
+        with_country(per_client, geo_ranges)
+        .cube("geo_country", "label")
+        .agg(
+            *[F.sum(count).alias(count) for count in ("requests", "attacks", "errors")],
+            F.count_distinct("ip").alias("unique_ips"),
+        )
+        .withColumn("attack_pct", percent(F.col("attacks"), F.col("requests"), 1))
+        .fillna(TOTAL)
+    )
+
+
+def traffic_by_label(
+    labelled: DataFrame, seconds: int = HOUR, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """Requests per period and label, one column per label. Silent periods have no row."""
+    return (
+        labelled.where(F.col("ts").isNotNull())
+        .groupBy(slot_start("ts", seconds).alias("period_start"))
+        .agg(*label_counts(labels))
+    )
+
+
+def traffic_series(requests: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """Requests per period from the first request to the last, with 0 for silent periods."""
+    counts = materialize(
+        requests.where(F.col("ts").isNotNull())
+        .groupBy(slot_number("ts", seconds).alias("id"))
+        .count()
+    )
+    first, last = counts.agg(F.min("id"), F.max("id")).first()
+    periods = requests.sparkSession.range(*((0,) if first is None else (first, last + 1)))
+    return periods.join(counts, "id", "left").select(
+        F.timestamp_seconds(F.col("id") * seconds).alias("period_start"),
+        F.zeroifnull("count").alias("total_requests"),
+    )
+
+
+def by_dimension(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
+    """One copy of each row per dimension, with ``dimension`` and its value as text."""
+    entries = [
+        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value"))
+        for name, value in dimensions.items()
+    ]
+    return rows.select("*", F.inline(F.array(*entries))).where("dimension_value IS NOT NULL")
+
+
+def label_crosstabs(labelled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """Labels against method, status, hour of day and client, in one pass."""
+    dimensions = {
+        "method": F.col("method"),
+        "status": F.col("status"),
+        "hour": hour_of_day("ts"),
+        "ip": F.col("ip"),
+    }
+    return (
+        by_dimension(labelled, dimensions)
+        .groupBy("dimension", "dimension_value")
+        .agg(*label_counts(labels))
+    )
+
+
+def estimate_distinct(requests: DataFrame) -> DataFrame:
+    """Requests and estimated distinct clients and paths per hour, per day and overall.
+
+    Requests are sketched once, by hour; days and the total are unions of those sketches. Theta
+    sketches keep the smallest hashes, so neither row order nor repeats change an estimate.
+    """
+
+    def sketch(name: str) -> Column:
+        return F.theta_sketch_agg(F.xxhash64(name), _SKETCH_SIZE_LOG2)
+
+    def estimate(name: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2))
+
+    hours = (
+        requests.where(F.col("ts").isNotNull())
+        .groupBy(slot_start("ts", HOUR).alias("hour"))
+        .agg(F.count("*").alias("rows"), sketch("ip").alias("ips"), sketch("path").alias("paths"))
+        .withColumn("day", slot_start("hour", DAY))
+    )
+    periods = F.expr("stack(3, 'hour', hour, 'day', day, 'all', NULL) AS (grain, period)")
+    return (
+        hours.select("*", periods)
+        .groupBy("grain", "period")
+        .agg(
+            F.coalesce("period", F.min("day")).alias("period_start"),
+            F.sum("rows").alias("requests"),
+            estimate("ips").alias("unique_ips"),
+            estimate("paths").alias("unique_paths"),
+        )
+        .drop("period")
+    )

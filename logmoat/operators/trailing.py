@@ -1,0 +1,63 @@
+"""Trailing time windows that split a busy key across tasks.
+
+Time is cut into slots as long as the window. Whatever a row can see lies in its own slot or the
+one before, so each row is also copied into the next slot as context and every ``(key, slot)`` is
+evaluated alone. Callers aggregate to one row per key and instant first, which keeps a slot small
+however many events share a timestamp.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from logmoat.functions.times import MICROS, slot_number
+
+
+@dataclass(frozen=True)
+class TrailingWindow:
+    """The ``seconds`` up to and including each row's ``ts``, per key."""
+
+    keys: Sequence[str]
+    seconds: int
+    include_start: bool = False
+
+    def with_context(self, instants: DataFrame) -> DataFrame:
+        """Add ``slot``, and a copy of every row in the next slot with ``is_context`` set."""
+        copies = instants.withColumn("is_context", F.explode(F.lit([False, True])))
+        slot = slot_number("ts", self.seconds) + F.col("is_context").cast("int")
+        return copies.withColumns({"slot": slot, "micros": F.unix_micros("ts")})
+
+    def without_context(self, rows: DataFrame) -> DataFrame:
+        """Drop the context rows and the helper columns."""
+        return rows.where("NOT is_context").drop("is_context", "slot", "micros")
+
+    def in_time_order(self) -> WindowSpec:
+        """The rows of one key and slot, context first."""
+        return Window.partitionBy(*self.keys, "slot").orderBy("micros")
+
+    def whole_slot(self) -> WindowSpec:
+        """A frame of all rows of one key and slot, context included."""
+        return self.in_time_order().rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+
+    def total(self, value: Column | str) -> Column:
+        """Sum of an exact number over the window.
+
+        It is the difference of two running sums, which takes one pass; a sliding frame would be
+        summed afresh for every row.
+        """
+        so_far = self.in_time_order().rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(value).over(so_far) - F.zeroifnull(F.sum(value).over(self._expired()))
+
+    def first_instant(self, next_ts: str) -> Column:
+        """The earliest ``ts`` in the window, given a column with each row's following ``ts``."""
+        return F.coalesce(
+            F.max(next_ts).over(self._expired()), F.min("ts").over(self.in_time_order())
+        )
+
+    def _expired(self) -> WindowSpec:
+        age = self.seconds * MICROS + self.include_start
+        return self.in_time_order().rangeBetween(Window.unboundedPreceding, -age)

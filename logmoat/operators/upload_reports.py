@@ -1,0 +1,178 @@
+"""Per-file reports on uploaded logs.
+
+One file may hold most of the rows, so everything is aggregated or limited before it is grouped by
+file alone.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logmoat.functions.logic import first_case, floor_div, percent
+from logmoat.functions.scores import SEVERITY_FLOORS, severity_level
+from logmoat.operators.cleaning import ABSENT
+from logmoat.operators.labelling import is_attack
+from logmoat.operators.ordering import top_per_group, with_preceding
+from logmoat.operators.traffic import by_dimension
+from logmoat.sources.access_log import PARSED, REJECTED
+from logmoat.sources.csv_log import CSV_FORMAT
+from logmoat.sources.posted_batches import BATCH_LIMITS, WEBLOG_ROUTE
+
+# MITRE ATT&CK technique of each attack label: its code and its name.
+TECHNIQUES = {
+    "sqli": ("T1190", "Exploit Public-Facing Application"),
+    "xss": ("T1059.007", "Command and Scripting Interpreter: JavaScript"),
+    "path_traversal": ("T1083", "File and Directory Discovery"),
+    "brute_force": ("T1110.001", "Brute Force: Password Guessing"),
+    "cmd_injection": ("T1059", "Command and Scripting Interpreter"),
+    "scanner": ("T1595", "Active Scanning"),
+    "sensitive_probe": ("T1595", "Active Scanning"),
+}
+OTHER_TECHNIQUE = ("T1000", "Unclassified web attack")
+HARMLESS = "BENIGN"
+HARMLESS_VERDICT = "BENIGN / INFORMATIONAL"
+REPLAYED_FIELDS = ("ip", "method", "raw_url", "decoded_url", "status", "ua", "rule_ids", "label")
+
+_FORMAT_PROBE_RECORDS = 10
+
+
+def file_overview(outcomes: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per file: its format, line counts, attack totals, peak score and verdict."""
+    is_record = F.col("outcome") == PARSED
+    lines = outcomes.groupBy("log_file").agg(
+        F.count("*").alias("total_lines"),
+        F.count_if(is_record).alias("parsed_rows"),
+        F.count_if(F.col("outcome") == REJECTED).alias("rejected_lines"),
+        F.bool_or(F.col("line_format") == CSV_FORMAT).alias("is_csv"),
+    )
+    agents = (
+        top_per_group(outcomes.where(is_record), ["log_file"], ["line_no"], _FORMAT_PROBE_RECORDS)
+        .groupBy("log_file")
+        .agg(F.bool_or(~F.col("ua").isin("", ABSENT)).alias("has_agents"))
+    )
+    threats = scored.groupBy("log_file").agg(
+        F.count_if(is_attack()).alias("total_attacks"), F.max("score").alias("peak_score")
+    )
+    parsed = F.col("parsed_rows")
+    formats = [(parsed == 0, "none"), (F.col("is_csv"), "csv"), (F.col("has_agents"), "combined")]
+    return (
+        lines.join(agents, "log_file", "left")
+        .join(threats, "log_file", "left")
+        .fillna(0, ["total_attacks", "peak_score"])
+        .select(
+            "log_file",
+            first_case(formats, "common").alias("detected_format"),
+            "total_lines", "parsed_rows", "rejected_lines", "total_attacks",
+            percent(parsed, F.col("total_lines"), 1).alias("success_pct"),
+            percent(F.col("total_attacks"), parsed, 1).alias("attack_pct"),
+            "peak_score",
+            severity_level(F.col("peak_score"), HARMLESS_VERDICT).alias("verdict"),
+        )
+    )
+
+
+def _attack_types() -> Column:
+    return F.sort_array(F.collect_set(F.when(is_attack(), F.col("label")))).alias("attack_types")
+
+
+def top_attackers(scored: DataFrame, count: int = 12, block: int = 5) -> DataFrame:
+    """Each file's most hostile clients. Attackers among the first ``block`` are ``blocked``."""
+    clients = scored.groupBy("log_file", "ip").agg(
+        F.count("*").alias("total_requests"),
+        F.count_if(is_attack()).alias("attack_count"),
+        F.max("score").alias("max_score"),
+        severity_level(F.max("score"), HARMLESS).alias("highest_severity"),
+        _attack_types(),
+    )
+    order = [F.desc("attack_count"), F.desc("max_score"), "ip"]
+    blocked = (F.col("place") <= block) & (F.col("attack_count") > 0)
+    return top_per_group(clients, ["log_file"], order, count).select(
+        "log_file", "place", *clients.columns[1:], blocked.alias("blocked")
+    )
+
+
+def top_paths(labelled: DataFrame, count: int = 10) -> DataFrame:
+    """Each file's most attacked normalised paths."""
+    paths = labelled.groupBy("log_file", "path").agg(
+        F.count("*").alias("hits"), F.count_if(is_attack()).alias("attacks"), _attack_types()
+    )
+    ranked = top_per_group(paths, ["log_file"], [F.desc("attacks"), F.desc("hits"), "path"], count)
+    return ranked.select("log_file", "place", *paths.columns[1:])
+
+
+def threat_techniques(labelled: DataFrame) -> DataFrame:
+    """Each file's attacks by category, most frequent first, with the technique behind each."""
+
+    def technique(code: str, name: str) -> Column:
+        return F.struct(F.lit(code).alias("mitre_id"), F.lit(name).alias("technique"))
+
+    known = [(F.col("category") == label, technique(*entry)) for label, entry in TECHNIQUES.items()]
+    by_frequency = Window.partitionBy("log_file").orderBy(F.desc("hits"), "category")
+    return (
+        labelled.where(is_attack())
+        .groupBy("log_file", F.col("label").alias("category"))
+        .agg(F.count("*").alias("hits"))
+        .withColumn("mapped", first_case(known, technique(*OTHER_TECHNIQUE)))
+        .select(
+            "log_file", "category", "hits", "mapped.*",
+            F.row_number().over(by_frequency).alias("place"),
+        )
+    )
+
+
+def distributions(scored: DataFrame) -> DataFrame:
+    """Each file's requests by status, method and severity. All five severities always appear."""
+    level = severity_level(F.col("score"), HARMLESS).alias("level")
+    combinations = scored.groupBy("log_file", "status", "method", level).count()
+    dimensions = {"status": F.col("status"), "method": F.col("method"), "severity": F.col("level")}
+    values = F.when(F.col("dimension") == "severity", F.lit([*SEVERITY_FLOORS, HARMLESS]))
+    return (
+        by_dimension(combinations, dimensions)
+        .withColumnRenamed("dimension_value", "own_value")
+        .withColumn("dimension_value", F.explode(values.otherwise(F.array("own_value"))))
+        .groupBy("log_file", "dimension", "dimension_value")
+        .agg(F.expr("sum(if(dimension_value = own_value, count, 0))").alias("requests"))
+    )
+
+
+def top_events(scored: DataFrame, count: int = 250) -> DataFrame:
+    """Each file's highest-scoring requests, as evidence."""
+    order = [F.desc("score"), F.asc_nulls_last("ts"), "line_id"]
+    return top_per_group(scored, ["log_file"], order, count).select(
+        "log_file", "place", "line_id", "ts", *REPLAYED_FIELDS,
+        "score", "severity", "reasons", "ml_prob", "anomaly",
+    )
+
+
+def replay_batches(labelled: DataFrame, size: int = BATCH_LIMITS[WEBLOG_ROUTE]) -> DataFrame:
+    """The attacks of each file in line order, with a ``batch_no`` for every ``size`` of them."""
+    attacks = labelled.where(is_attack()).select("line_id", "log_file", "path", *REPLAYED_FIELDS)
+    numbered = with_preceding(attacks, ["log_file"], ["line_id"], sums={"index": F.lit(1)})
+    batch_no = (floor_div(F.col("index"), size) + 1).cast("int")
+    return numbered.withColumn("batch_no", batch_no).drop("index")
+
+
+def replay_bodies(batches: DataFrame) -> DataFrame:
+    """One JSON ``body`` per batch of :func:`replay_batches`, ready for the web-log route."""
+    events = F.sort_array(F.collect_list(F.struct("line_id", "path", *REPLAYED_FIELDS)))
+    return batches.groupBy("log_file", "batch_no").agg(
+        F.to_json(F.struct("log_file", "batch_no", events.alias("events"))).alias("body")
+    )
+
+
+def file_analyses(outcomes: DataFrame, scored: DataFrame, evidence_rows: int = 250) -> DataFrame:
+    """:func:`file_overview` with every other report nested in it: one document per file."""
+    analyses = file_overview(outcomes, scored)
+    sections = {
+        "distributions": distributions(scored),
+        "techniques": threat_techniques(scored),
+        "top_attackers": top_attackers(scored),
+        "top_paths": top_paths(scored),
+        "top_events": top_events(scored, evidence_rows),
+    }
+    for name, rows in sections.items():
+        fields = sorted(rows.drop("log_file").columns, key=lambda field: field != "place")
+        nested = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+        analyses = analyses.join(rows.groupBy("log_file").agg(nested), "log_file", "left")
+    problem = F.when(F.col("parsed_rows") == 0, "The file has no line in a supported format.")
+    filled = {name: F.coalesce(name, F.array()) for name in sections}
+    return analyses.withColumns({**filled, "problem": problem})
