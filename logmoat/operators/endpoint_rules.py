@@ -73,8 +73,7 @@ def _mark_burst(rows: DataFrame, events: DataFrame, burst: Burst, name: str) ->
     """
     keys = ["host", "_slot"]
     slot = slot_number("ts", burst.seconds).alias("_slot")
-    triggers = events.where((F.col("action") == burst.action) & F.col("ts").isNotNull())
-    triggers = triggers.select("host", slot, "ts")
+    triggers = burst_triggers(events, burst).select("host", slot, "ts")
     starts = top_per_group(triggers, keys, ["ts"], burst.count)
     ends = top_per_group(triggers, keys, [F.desc("ts")], burst.count)
     nearby = (
@@ -90,9 +89,13 @@ def _mark_burst(rows: DataFrame, events: DataFrame, burst: Burst, name: str) ->
     return joined.withColumn(name, F.array_size(in_window) >= burst.count).drop("_slot", "_triggers")
 
 
-def burst_members(events: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> DataFrame:
-    """The events that complete a burst, with their window's ``failures`` and first time."""
-    triggers = events.where((F.col("action") == burst.action) & F.col("ts").isNotNull())
+def burst_triggers(events: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> DataFrame:
+    """The events that count towards a burst."""
+    return events.where((F.col("action") == burst.action) & F.col("ts").isNotNull())
+
+
+def burst_members(triggers: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> DataFrame:
+    """The triggers that complete a burst, with their window's ``failures`` and first time."""
     window = TrailingWindow(["host"], burst.seconds, include_start=True)
     counted = (
         window.with_context(triggers.groupBy("host", "ts").count())

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmoat.functions.times import MICROS, micros_between, shifted, slot_number, utc_day
 from logmoat.operators.churn import BURST_SECONDS, churn_bursts
-from logmoat.operators.endpoint_rules import FAILED_LOGON_BURST, burst_members
+from logmoat.operators.endpoint_rules import FAILED_LOGON_BURST, burst_members, burst_triggers
 from logmoat.operators.lookup import join_lookup, keep_matching
 from logmoat.operators.novelty import first_sightings
 from logmoat.rules.endpoint import Burst
@@ -53,11 +53,9 @@ def watch_logons(
     events: DataFrame, store: Store, interval: str | None = None, burst: Burst = FAILED_LOGON_BURST
 ) -> StreamingQuery:
     """Keep :data:`LOGON_BURSTS`: the failed logons that complete a burst on their host."""
-    failures = events.where((F.col("action") == burst.action) & F.col("ts").isNotNull())
+    failures = burst_triggers(events, burst).select(*FAILED_LOGONS.columns)
     changes_for = partial(_logon_changes, store, burst)
-    return start_updates(
-        failures.select(*FAILED_LOGONS.columns), store, LOGON_BURSTS.name, changes_for, interval
-    )
+    return start_updates(failures, store, LOGON_BURSTS.name, changes_for, interval)
 
 
 def _logon_changes(store: Store, burst: Burst, arrived: DataFrame) -> Changes:
