@@ -56,18 +56,23 @@ def is_address(ip: Column) -> Column:
 
 
 def in_networks(ip: Column, networks: Iterable[str] = INTERNAL_NETWORKS) -> Column:
-    """Whether the address lies in one of the CIDR networks, by default the internal ones."""
-    bounds = {4: [], 6: []}
-    for network in map(ipaddress.ip_network, networks):
-        bounds[network.version].append((int(network[0]), int(network[-1])))
-
-    def within(value: Column, ranges: list[tuple]) -> Column:
-        return F.exists(
-            F.array(value), lambda once: any_of(once.between(low, high) for low, high in ranges)
-        )
+    """Whether the address lies in one of the CIDR networks, by default the internal ones.
 
-    hex_bounds = [(f"{low:032x}", f"{high:032x}") for low, high in bounds[6]]
-    inside = F.when(ip.contains(":"), within(ipv6_digits(ip), hex_bounds)).otherwise(
-        within(ipv4_number(ip), bounds[4])
-    )
-    return or_default(inside, False)
+    A network allows a range of values in each byte, so it can be matched as text.
+    """
+    patterns = {4: ["(?!)"], 6: ["(?!)"]}
+    for network in map(ipaddress.ip_network, networks):
+        ranges = zip(network[0].packed, network[-1].packed)
+        if network.version == 4:
+            patterns[4].append(r"\.".join(_byte_pattern(*span, "d", _OCTET) for span in ranges))
+        else:
+            patterns[6].append("".join(_byte_pattern(*span, "02x", "..") for span in ranges))
+    in_ipv4 = ip.rlike(rf"\A(?:{'|'.join(patterns[4])})\z")
+    in_ipv6 = ipv6_digits(ip).rlike(rf"\A(?:{'|'.join(patterns[6])})")
+    return or_default(in_ipv4 | in_ipv6, False)
+
+
+def _byte_pattern(low: int, high: int, notation: str, any_byte: str) -> str:
+    if (low, high) == (0, 255):
+        return any_byte
+    return f"(?:{'|'.join(format(value, notation) for value in range(low, high + 1))})"

@@ -1,5 +1,7 @@
 """Signals of injected payloads and automated clients in a single request."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +33,22 @@ COMMON_METHODS = ("GET", "POST", "HEAD")
 
 
 def entropy(text: Column) -> Column:
-    """Shannon entropy of the text's code points, in bits; 0 for empty text."""
-    size = F.octet_length(text)
+    """Shannon entropy of the text's code points, in bits; 0 for empty text.
+
+    Counts are summed in sorted order, so texts with the same counts get the very same number.
+    """
+
+    def occurrences(character: Column) -> Column:
+        removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, character))
+        return removed_bytes / F.octet_length(character)
+
+    def x_log_x(count: Column) -> Column:
+        return F.when(count > 1, count * F.ln(count)).otherwise(0.0)
+
     length = F.length(text)
-    characters = F.array_distinct(F.split(text, ""))
-    shares = F.transform(
-        characters,
-        lambda c: (size - F.octet_length(F.replace(text, c))) / F.octet_length(c) / length,
-    )
-    bits = F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share))
-    return F.when(size > 0, bits).otherwise(0.0)
+    counts = F.sort_array(F.transform(F.array_distinct(F.split(text, "")), occurrences))
+    repetition = F.aggregate(counts, F.lit(0.0), lambda total, count: total + x_log_x(count))
+    return F.when(text != "", (x_log_x(length) - repetition) / length / math.log(2)).otherwise(0.0)
 
 
 def parameter_count(query: Column) -> Column:

@@ -6,11 +6,18 @@ other line separators. Both would let an attacker slip past a signature with one
 """
 
 import re
+import warnings
+from collections.abc import Iterable
+from re import _parser as regex_syntax
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from logmoat.functions.logic import any_of
+
+_MAX_REQUIRED_WORDS = 40
+_REPEATS = (regex_syntax.MAX_REPEAT, regex_syntax.MIN_REPEAT)
 _TOKEN = re.compile(
     r"""
       (?P<word_start>   \\b (?= [A-Za-z0-9] (?![?*{]) ) )
@@ -46,8 +53,44 @@ def _respell(token: re.Match) -> str:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` occurs anywhere in ``text``; null for null."""
-    return text.rlike(java_pattern(pattern))
+    """Whether ``pattern`` occurs anywhere in ``text``; null for null.
+
+    Java tries every alternative at every position, and most texts match none. So the pattern runs
+    only on texts that pass a plain substring search for the words it cannot match without.
+    """
+    found = text.rlike(java_pattern(pattern))
+    words = required_words(pattern)
+    if not words:
+        return found
+    lowered = F.lower(text)
+    return any_of(lowered.contains(word) for word in words) & found
+
+
+def required_words(pattern: str) -> list[str]:
+    """Lower-case texts of which every match contains one; none if that cannot be told."""
+    try:
+        with warnings.catch_warnings(action="ignore"):
+            words = _required_in(regex_syntax.parse(pattern))
+    except re.error:
+        return []
+    return sorted(words) if len(words) <= _MAX_REQUIRED_WORDS else []
+
+
+def _required_in(sequence: Iterable[tuple]) -> set[str]:
+    """Every part of a sequence must match, so its most selective part is enough to look for."""
+    options, run = [], ""
+    for kind, argument in sequence:
+        if kind is regex_syntax.LITERAL and " " <= chr(argument) <= "~":
+            run += chr(argument).lower()
+            options.append({run})
+            continue
+        run = ""
+        if kind is regex_syntax.BRANCH:
+            alternatives = [_required_in(alternative) for alternative in argument[-1]]
+            options.append(set().union(*alternatives) if all(alternatives) else set())
+        elif kind is regex_syntax.SUBPATTERN or (kind in _REPEATS and argument[0] > 0):
+            options.append(_required_in(argument[-1]))
+    return max(filter(None, options), key=lambda words: min(map(len, words)), default=set())
 
 
 def pattern_error(spark: SparkSession, pattern: str) -> str | None:

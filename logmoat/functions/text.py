@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logmoat.functions.patterns import matches
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 SIZE_UNITS = ("B", "KB", "MB", "GB", "TB")
 
@@ -32,7 +34,7 @@ def to_integer(text: Column, data_type: str = "bigint") -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text contains one of the words, ignoring ASCII case; false for null."""
-    return or_default(text.rlike(f"(?i){_alternatives(words)}"), False)
+    return or_default(matches(text, f"(?i){_alternatives(words)}"), False)
 
 
 def equals_any(text: Column, words: Iterable[str]) -> Column:

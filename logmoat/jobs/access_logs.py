@@ -17,7 +17,7 @@ from logmoat.operators.labelling import is_attack, known_labels, label_requests
 from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES, with_request_features
 from logmoat.operators.traffic import label_counts
 from logmoat.rules.web import Signature, load_signatures
-from logmoat.scratch import stage
+from logmoat.scratch import materialize, stage
 from logmoat.session import run_together
 from logmoat.sinks.files import replace_daily_table, write_lines, write_parquet
 from logmoat.sources import access_log
@@ -40,13 +40,9 @@ class FeatureRun:
     summary: DataFrame
 
 
-def _parsed_once(lines: DataFrame) -> DataFrame:
-    return stage(access_log.without_parsed_text(access_log.parse_access_lines(lines)))
-
-
 def convert_log(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
     """Write the typed requests and the rejected lines as Parquet, and return the former."""
-    outcomes = _parsed_once(lines)
+    outcomes = materialize(access_log.without_parsed_text(access_log.parse_access_lines(lines)))
     writes = {
         "requests": partial(write_parquet, access_log.parsed_requests(outcomes), output_path),
         "rejects": partial(write_parquet, access_log.rejected_lines(outcomes), quarantine_path),
@@ -75,9 +71,7 @@ def build_feature_table(
     recorded in the summary.
     """
     started_at, clock = datetime.now(UTC), time.monotonic()
-    outcomes = _parsed_once(lines)
-    # Bursts and windows each read a few columns of the clean requests before they are joined back.
-    clean = stage(clean_requests(access_log.parsed_requests(outcomes), "line_id"))
+    clean, rejects = _clean_and_count_rejects(lines)
     described = label_requests(with_window_features(clean, "line_id"), signatures, history=clean)
     table = with_request_features(described).select(*FEATURE_TABLE_COLUMNS)
     features = replace_daily_table(table, output_path)
@@ -85,7 +79,7 @@ def build_feature_table(
     labels = known_labels(signatures)
     summary = features.agg(
         F.count("*").alias("total_parsed_rows"),
-        F.lit(access_log.rejected_lines(outcomes).count()).cast("bigint").alias("total_rejects"),
+        F.lit(rejects).cast("bigint").alias("total_rejects"),
         F.count_if(is_attack()).alias("total_attacks"),
         *label_counts(labels),
     )
@@ -104,6 +98,17 @@ def build_feature_table(
     return FeatureRun(features, summary)
 
 
+def _clean_and_count_rejects(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Parse once and store the clean requests, which bursts and windows each read in part.
+
+    Rejected lines have no fields, so cleaning folds them into one row that carries their number.
+    """
+    outcome = F.col("outcome")
+    stored = stage(clean_requests(access_log.parse_access_lines(lines), "line_id", ["outcome"]))
+    rejects = stored.where(outcome == access_log.REJECTED).select("copies").collect()
+    return stored.where(outcome == access_log.PARSED), sum(row.copies for row in rejects)
+
+
 def logs_to_features(
     spark: SparkSession,
     log_paths: Paths,

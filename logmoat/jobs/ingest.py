@@ -4,6 +4,7 @@ Every load is atomic and records what it took in. It can be offered the whole in
 again, or be stopped at any point, without losing or repeating a row.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from logmoat.operators.novelty import BASELINE_KEYS, first_sightings, with_novel
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import POSTED_RULE_SEVERITY, score_requests
 from logmoat.operators.telemetry import redact_commands
+from logmoat.rules.web import Signature
 from logmoat.scratch import materialize, stage
 from logmoat.session import run_together
 from logmoat.sinks import tables
@@ -111,7 +113,12 @@ def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: Bundle | Non
     )
 
 
-def ingest_uploads(store: Store, lines: DataFrame, bundle: Bundle | None = None) -> None:
+def ingest_uploads(
+    store: Store,
+    lines: DataFrame,
+    bundle: Bundle | None = None,
+    signatures: Sequence[Signature] | None = None,
+) -> None:
     """Load the files not yet loaded, with one alert per file, rule and client.
 
     A file counts as loaded if one with the same name and content was.
@@ -121,7 +128,8 @@ def ingest_uploads(store: Store, lines: DataFrame, bundle: Bundle | None = None)
         .agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"))
         .join(store.read(tables.LOADED_UPLOADS), ["log_file", "fingerprint"], "left_anti")
     )
-    requests = analyze_lines(keep_matching(lines, files.select("log_file")), bundle).requests
+    pending = keep_matching(lines, files.select("log_file"))
+    requests = analyze_lines(pending, bundle, signatures).requests
     scored = stage(
         _as_web_events(requests, "weblog_upload", F.col("log_file").alias("filename")).withColumns(
             {"host": F.lit(UPLOAD_HOST), "origin_id": F.col("line_id"), "item_no": F.lit(1)}

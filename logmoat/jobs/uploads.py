@@ -34,12 +34,16 @@ class UploadAnalysis:
     outcomes: DataFrame
     requests: DataFrame
 
+    def stored(self) -> "UploadAnalysis":
+        """The same analysis with its requests computed once, for use by several reports."""
+        return UploadAnalysis(self.outcomes, stage(self.requests))
+
 
 def analyze_lines(
     lines: DataFrame, bundle: Bundle | None = None, signatures: Sequence[Signature] | None = None
 ) -> UploadAnalysis:
     """Parse, clean, label and score lines. Repeats and bursts never reach across files."""
-    outcomes = stage(parse_uploads(lines).drop("line"))
+    outcomes = parse_uploads(lines)
     clean = clean_requests(parsed_requests(outcomes), "line_id", scope=["log_file"])
     labelled = label_requests(clean, signatures, scope=["log_file"])
     if bundle is not None:
@@ -53,20 +57,18 @@ def analyze_files(
 ) -> UploadAnalysis:
     """:func:`analyze_lines` for one or several text files and a stored bundle."""
     signatures, bundle = load_signatures(rules_path), load_scoring_bundle(spark, bundle_path)
-    return analyze_lines(read_log_lines(spark, paths), bundle, signatures)
+    return analyze_lines(read_log_lines(spark, paths), bundle, signatures).stored()
 
 
 def write_analyses(analysis: UploadAnalysis, output_path: str) -> DataFrame:
     """Write one JSON document per file, and return the documents."""
-    documents = upload_reports.file_analyses(analysis.outcomes, stage(analysis.requests))
+    documents = upload_reports.file_analyses(analysis.outcomes, analysis.requests)
     return write_json(documents, output_path)
 
 
 def write_audit_reports(analysis: UploadAnalysis, output_path: str) -> DataFrame:
     """Write each file's Markdown report into a folder of its own, and return the reports."""
-    documents = upload_reports.file_analyses(
-        analysis.outcomes, stage(analysis.requests), EVIDENCE_ROWS
-    )
+    documents = upload_reports.file_analyses(analysis.outcomes, analysis.requests, EVIDENCE_ROWS)
     reports = materialize(audit_reports(materialize(documents)))
     readable_name = F.right(F.regexp_replace("log_file", r"[^\w.-]+", "_"), F.lit(100))
     folder = F.format_string("%s-%016x", readable_name, F.xxhash64("log_file"))

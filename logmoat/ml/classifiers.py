@@ -1,6 +1,7 @@
 """The attack classifiers, trained with MLlib."""
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logmoat import filesystem
 from logmoat.ml.matrix import MODEL_FEATURES, class_sizes, feature_values
-from logmoat.ml.sampling import SEED, with_class_weights
+from logmoat.ml.sampling import SEED, class_weight
 from logmoat.scratch import materialize
 
 TREES = 100
@@ -23,8 +24,9 @@ LEARNING_RATE = 0.1
 
 _VECTOR = "_features"
 _TARGET = {"labelCol": "y", "weightCol": "weight"}
-_MIN_ROWS_PER_PARTITION = 10_000
-_MAX_ROWS_PER_PARTITION = 1_000_000
+# A forest resamples its examples. A frequent one enters in this many shares, so that hardly any
+# tree misses it altogether.
+_BOOTSTRAP_SHARES = 4
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def fit_logistic(
             tol=1e-9,
             **_TARGET,
         )
-        return [scaler, regression.fit(scaler.transform(_distinct_examples(training, features)))]
+        return [scaler, regression.fit(scaler.transform(_examples(training, features)))]
 
     return _fit(training, features, stages)
 
@@ -89,13 +91,13 @@ def fit_forest(
     """A random forest. If ``balanced``, rows are weighted so that both classes count equally."""
 
     def stages(sizes: Mapping[int, int]) -> list[Transformer]:
-        weighted = training.withColumn("weight", F.lit(1.0))
+        examples = _examples(training, features, _BOOTSTRAP_SHARES)
         if balanced:
-            weighted = with_class_weights(training, sizes)
+            examples = examples.withColumn("weight", F.col("weight") * class_weight(sizes))
         forest = RandomForestClassifier(
             featuresCol=_VECTOR, numTrees=TREES, maxDepth=FOREST_DEPTH, seed=seed, **_TARGET
         )
-        return [forest.fit(_laid_out(weighted, ["request_id"], features, sum(sizes.values())))]
+        return [forest.fit(examples)]
 
     return _fit(training, features, stages)
 
@@ -114,7 +116,7 @@ def fit_boosted(
             seed=seed,
             **_TARGET,
         )
-        return [boosting.fit(_distinct_examples(training, features))]
+        return [boosting.fit(_examples(training, features))]
 
     return _fit(training, features, stages)
 
@@ -128,7 +130,11 @@ def _fit(
     if len(sizes) < 2:
         return Classifier(tuple(features), constant=float(max(sizes, default=0)))
     fitted = stages(sizes)
-    fitted[-1].setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+    model = fitted[-1].setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+    if getattr(model, "hasSummary", False):
+        # The training summary drags the session into every scoring task, and a session that has
+        # ever used an Observation cannot be serialised.
+        model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     return Classifier(tuple(features), PipelineModel(fitted))
 
 
@@ -136,19 +142,22 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*feature_values(rows, features))))
 
 
-def _distinct_examples(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Equal rows as one, weighted by their number: the same loss from far fewer rows."""
-    examples = materialize(training.groupBy(*features, "y").agg(F.count("*").alias("weight")))
-    return _laid_out(examples, features, features, examples.count())
+def _examples(training: DataFrame, features: Sequence[str], shares: int = 1) -> DataFrame:
+    """Equal rows as at most ``shares`` weighted ones: the same total loss from far fewer rows.
 
-
-def _laid_out(
-    examples: DataFrame, keys: Sequence[str], features: Sequence[str], rows: int
-) -> DataFrame:
-    """Partition and order examples by their content alone.
-
-    MLlib draws by partition and position, so this is what makes a fit repeatable on any cluster.
+    Request features take few distinct values, so the many passes of a fit run over a table that
+    barely grows with the log. It is partitioned and ordered by content alone. MLlib draws by
+    partition and position, so that is what makes a fit repeatable on any cluster.
     """
-    partitions = max(min(rows // _MIN_ROWS_PER_PARTITION, 8), rows // _MAX_ROWS_PER_PARTITION, 1)
-    ordered = examples.repartition(partitions, *keys).sortWithinPartitions(*keys, *features, "y")
-    return materialize(_with_vector(ordered, features).select(_VECTOR, "y", "weight"))
+    keys = [*features, "y"]
+    distinct = materialize(training.groupBy(*keys).count())
+    # Every partition adds its own split statistics to each pass, so they grow in size as well as
+    # in number: ten partitions for 100,000 examples, a thousand for a billion.
+    partitions = math.ceil(math.sqrt(distinct.count() * shares / 1_000))
+    parts = F.least("count", F.lit(shares))
+    examples = (
+        distinct.repartition(partitions, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("weight", F.explode(F.array_repeat(F.col("count") / parts, parts.cast("int"))))
+    )
+    return materialize(_with_vector(examples, features).select(_VECTOR, "y", "weight"))

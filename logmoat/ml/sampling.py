@@ -103,16 +103,23 @@ def held_out_rows(split_matrix: DataFrame) -> DataFrame:
     return split_matrix.where(F.col("split") == TEST).drop("split")
 
 
-def with_class_weights(matrix: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
-    """Add ``class_rows``, ``class_share_pct`` and a ``weight`` that makes classes count equally."""
-    sizes = class_sizes(matrix) if sizes is None else sizes
-    total = F.lit(sum(sizes.values()))
-    class_rows = first_case([(F.col("y") == y, n) for y, n in sizes.items()], None).cast("bigint")
+def _class_rows(sizes: Mapping[int, int]) -> Column:
+    return first_case([(F.col("y") == y, size) for y, size in sizes.items()], None).cast("bigint")
+
+
+def class_weight(sizes: Mapping[int, int]) -> Column:
+    """The row weight that makes classes of these sizes count equally."""
+    return sum(sizes.values()) / (_class_rows(sizes) * len(sizes))
+
+
+def with_class_weights(matrix: DataFrame) -> DataFrame:
+    """Add ``class_rows``, ``class_share_pct`` and the balancing ``weight``."""
+    sizes = class_sizes(matrix)
     return matrix.withColumns(
         {
-            "class_rows": class_rows,
-            "class_share_pct": class_rows * 100 / total,
-            "weight": total / (class_rows * len(sizes)),
+            "class_rows": _class_rows(sizes),
+            "class_share_pct": _class_rows(sizes) * 100 / sum(sizes.values()),
+            "weight": class_weight(sizes),
         }
     )
 

@@ -57,13 +57,13 @@ def clean_requests(
 ) -> DataFrame:
     """Normalise requests, collapse repeats into the one with the lowest id, and decode URLs.
 
-    Repeats collapse only among rows that agree in the ``scope`` columns. They are combined before
-    the shuffle, so a flood of copies costs one row per task, and decoding comes after it, so the
-    derived columns are never shuffled.
+    ``copies`` says how many rows a survivor stands for. Repeats collapse only among rows that
+    agree in the ``scope`` columns. They are combined before the shuffle, so a flood of copies
+    costs one row per task, and decoding comes after it, so derived columns are never shuffled.
     """
     survivors = (
         normalize_fields(requests)
         .groupBy(*scope, *REQUEST_FIELDS)
-        .agg(F.min(id_column).alias(id_column))
+        .agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
     )
     return with_url_parts(survivors)

@@ -11,4 +11,4 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     per reference. For a parser that multiplies the cost. Filters on a generated column stay above
     the generator, while all others are still pushed down.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode_outer(array(`{name}`))"))

@@ -1,17 +1,20 @@
 """Endpoint events as investigators and live views want them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions import json_values as js
 from logmoat.functions.logic import first_case
-from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import or_default
 from logmoat.operators.endpoint_rules import distinct_events
-from logmoat.operators.ordering import top_per_group
+from logmoat.operators.ordering import top_per_group, top_rows
 from logmoat.operators.polls import UNKNOWN_PROCESS
 
 VIEW_OF_ACTION = {"process_start": "process", "conn_open": "network", "file_churn": "churn"}
+# Lowest score of each display band above Low.
+BANDS = {"High": 60, "Med": 40}
 MAX_FEED_LENGTH = 500
 SHORT_TARGET_LENGTH = 60
 
@@ -46,6 +49,25 @@ def activity_views(events: DataFrame) -> DataFrame:
     )
 
 
+def _wanted(scored: DataFrame, limit: int, min_score: float, host: str | None) -> DataFrame:
+    if not 1 <= limit <= MAX_FEED_LENGTH:
+        raise ValueError(f"limit must be between 1 and {MAX_FEED_LENGTH}")
+    wanted = scored.where(F.col("score") >= min_score)
+    return wanted if host is None else wanted.where(F.col("host") == host)
+
+
+def latest_events(
+    scored: DataFrame,
+    limit: int = 50,
+    min_score: float = 0.0,
+    host: str | None = None,
+    age_columns: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """The newest scored events across all hosts: those with the highest ``age_columns``."""
+    order = [F.desc(name) for name in age_columns]
+    return top_rows(_wanted(scored, limit, min_score, host), order, limit)
+
+
 def recent_events(
     scored: DataFrame,
     limit: int = 50,
@@ -54,15 +76,10 @@ def recent_events(
     after_id: int | None = None,
 ) -> DataFrame:
     """Each host's newest scored events. ``after_id`` leaves out those a client has already seen."""
-    if not 1 <= limit <= MAX_FEED_LENGTH:
-        raise ValueError(f"limit must be between 1 and {MAX_FEED_LENGTH}")
     score = F.col("score")
-    wanted = scored.where(score >= min_score)
-    if host is not None:
-        wanted = wanted.where(F.col("host") == host)
+    wanted = _wanted(scored, limit, min_score, host)
     if after_id is not None:
         wanted = wanted.where(F.col("event_id") > after_id)
-    bands = [(score >= SEVERITY_FLOORS["HIGH"], "High"), (score >= SEVERITY_FLOORS["MEDIUM"], "Med")]
     return top_per_group(wanted, ["host"], [F.desc("event_id")], limit).select(
         "host",
         "place",
@@ -71,5 +88,5 @@ def recent_events(
         "action",
         F.substring(or_default("target", ""), 1, SHORT_TARGET_LENGTH).alias("short_target"),
         score,
-        first_case(bands, "Low").alias("band"),
+        first_case([(score >= floor, name) for name, floor in BANDS.items()], "Low").alias("band"),
     )

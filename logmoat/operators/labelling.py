@@ -14,6 +14,7 @@ from logmoat.rules.web import Signature, load_signatures
 BENIGN = "benign"
 BRUTE_FORCE = "brute_force"
 BRUTE_FORCE_RULE = "BEH-AUTH-BF"
+BRUTE_FORCE_NAME = "Burst of login attempts"
 BRUTE_FORCE_POSTS = 5
 # A POST whose path contains one of these words is a login attempt.
 AUTH_PATH_WORDS = ("login", "signin", "auth", "session")

@@ -30,14 +30,15 @@ def join_lookup(
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if candidates is not None:
-        rows = rows.withColumn("_candidate", F.coalesce(candidates, F.lit(False)))
+    size = _size_in_bytes(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    small = _size_in_bytes(lookup) <= limit
-
     if candidates is None:
-        return rows.join(F.broadcast(lookup), keys, "left") if small else _salted(rows, lookup, keys)
-    if small:
+        if size <= limit:
+            return rows.join(F.broadcast(lookup), keys, "left")
+        return _salted(rows, lookup, keys)
+
+    rows = rows.withColumn("_candidate", F.coalesce(candidates, F.lit(False)))
+    if size <= limit:
         marked = F.broadcast(lookup.withColumn("_candidate", F.lit(True)))
         return rows.join(marked, [*keys, "_candidate"], "left").drop("_candidate")
     joined = _salted(rows.where("_candidate"), lookup, keys)
@@ -52,11 +53,13 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _size_in_bytes(lookup: DataFrame) -> int:
-    row_size = F.lit(16 * (len(lookup.columns) + 1)).cast("bigint")
-    for field in lookup.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return lookup.agg(F.sum(row_size)).first()[0] or 0
+    """The lookup's uncompressed size, with a generous allowance for each fixed-width field."""
+    widths = [f"{16 * (len(lookup.columns) + 1)}L"] + [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in lookup.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    return lookup.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

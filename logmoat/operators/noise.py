@@ -7,6 +7,7 @@ from logmoat.functions.addresses import in_networks
 from logmoat.functions.logic import any_of
 from logmoat.functions.patterns import matches
 from logmoat.functions.text import or_default
+from logmoat.operators.columns import compute_once
 from logmoat.rules.allowlist import Allowlist, load_allowlist
 
 
@@ -20,5 +21,5 @@ def drop_noise(requests: DataFrame, allowlist: Allowlist | None = None) -> DataF
             *(matches(url, pattern) for pattern in allowlist.url_patterns),
         ]
     )
-    internal = in_networks(F.col("ip"), allowlist.networks)
-    return requests.where(~internal & ~or_default(allowed, False))
+    is_noise = in_networks(F.col("ip"), allowlist.networks) | or_default(allowed, False)
+    return compute_once(requests, "_is_noise", is_noise).where("NOT _is_noise").drop("_is_noise")

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.features import EMPTY_AGENT
-from logmoat.functions.logic import percent
+from logmoat.functions.logic import all_cases, percent
 from logmoat.functions.times import DAY, HOUR, MINUTE, hour_of_day, slot_number, slot_start
 from logmoat.operators.geo import with_country
 from logmoat.operators.ground_truth import TOTAL
 from logmoat.operators.labelling import is_attack, known_labels
+from logmoat.operators.ordering import top_rows
 from logmoat.scratch import materialize
 
 # A theta sketch of 2**14 entries is exact up to that count and errs by under 1% beyond it.
@@ -54,8 +55,12 @@ def quality_report(requests: DataFrame) -> DataFrame:
     )
 
 
-def client_summary(labelled: DataFrame) -> DataFrame:
-    """Per client: volume, distinct paths, activity span, attacks and the labels seen."""
+def client_summary(labelled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """Per client: volume, distinct paths, activity span, attacks and the labels seen.
+
+    One flag per possible label keeps this a hash aggregation; collecting a set would sort.
+    """
+    seen = [(F.bool_or(F.col("label") == label), label) for label in labels or known_labels()]
     return labelled.groupBy("ip").agg(
         F.count("*").alias("requests"),
         F.count_distinct("path").alias("unique_paths"),
@@ -63,8 +68,22 @@ def client_summary(labelled: DataFrame) -> DataFrame:
         F.max("ts").alias("last_seen"),
         F.count_if(is_attack()).alias("attacks"),
         F.round(F.count_if(is_attack()) / F.count("*"), 4).alias("attack_ratio"),
-        F.sort_array(F.collect_set("label")).alias("distinct_labels"),
+        all_cases(seen).alias("distinct_labels"),
+    )
+
+
+def busiest_attackers(labelled: DataFrame, count: int = 10) -> DataFrame:
+    """The clients with the most attacks, and when they attacked first and last."""
+    attackers = (
+        labelled.where(is_attack())
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("attacks"),
+            F.min("ts").alias("first_attack"),
+            F.max("ts").alias("last_attack"),
+        )
     )
+    return top_rows(attackers, [F.desc("attacks"), "ip"], count).select("place", *attackers.columns)
 
 
 def country_kpis(labelled: DataFrame, geo_ranges: DataFrame) -> DataFrame:

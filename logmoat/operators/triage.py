@@ -1,6 +1,6 @@
 """Analysts' work on stored alerts: feedback, queues and statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +66,13 @@ def triage_queue(
     )
 
 
+def with_titles(alerts: DataFrame, rule_names: Mapping[str, str]) -> DataFrame:
+    """Add a readable ``title``: the rule's name, or else its id, and the host."""
+    named = [(F.col("rule_id") == rule_id, name) for rule_id, name in rule_names.items() if name]
+    title = F.format_string("%s on %s", first_case(named, F.col("rule_id")), "host")
+    return alerts.withColumn("title", title)
+
+
 def timeline(alerts: DataFrame, bins: int = 20) -> DataFrame:
     """Alerts per severity in ``bins`` equal stretches between the first alert and the last."""
     micros = F.unix_micros("ts")

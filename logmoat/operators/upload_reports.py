@@ -70,33 +70,40 @@ def file_overview(outcomes: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def _attack_types() -> Column:
-    return F.sort_array(F.collect_set(F.when(is_attack(), F.col("label")))).alias("attack_types")
+def _attacks_by(scored: DataFrame, key: str) -> DataFrame:
+    """Totals per file and ``key``. Labels are listed only after a hash aggregation by label."""
+    per_label = scored.groupBy("log_file", key, "label").agg(
+        F.count("*").alias("hits"), F.max("score").alias("max_score")
+    )
+    return per_label.groupBy("log_file", key).agg(
+        F.sum("hits").alias("hits"),
+        F.sum(F.when(is_attack(), F.col("hits")).otherwise(0)).alias("attacks"),
+        F.max("max_score").alias("max_score"),
+        F.sort_array(F.collect_list(F.when(is_attack(), F.col("label")))).alias("attack_types"),
+    )
 
 
 def top_attackers(scored: DataFrame, count: int = 12, block: int = 5) -> DataFrame:
     """Each file's most hostile clients. Attackers among the first ``block`` are ``blocked``."""
-    clients = scored.groupBy("log_file", "ip").agg(
-        F.count("*").alias("total_requests"),
-        F.count_if(is_attack()).alias("attack_count"),
-        F.max("score").alias("max_score"),
-        severity_level(F.max("score"), HARMLESS).alias("highest_severity"),
-        _attack_types(),
-    )
-    order = [F.desc("attack_count"), F.desc("max_score"), "ip"]
-    blocked = (F.col("place") <= block) & (F.col("attack_count") > 0)
-    return top_per_group(clients, ["log_file"], order, count).select(
-        "log_file", "place", *clients.columns[1:], blocked.alias("blocked")
+    order = [F.desc("attacks"), F.desc("max_score"), "ip"]
+    return top_per_group(_attacks_by(scored, "ip"), ["log_file"], order, count).select(
+        "log_file",
+        "place",
+        "ip",
+        F.col("hits").alias("total_requests"),
+        F.col("attacks").alias("attack_count"),
+        "max_score",
+        severity_level(F.col("max_score"), HARMLESS).alias("highest_severity"),
+        "attack_types",
+        ((F.col("place") <= block) & (F.col("attacks") > 0)).alias("blocked"),
     )
 
 
-def top_paths(labelled: DataFrame, count: int = 10) -> DataFrame:
+def top_paths(scored: DataFrame, count: int = 10) -> DataFrame:
     """Each file's most attacked normalised paths."""
-    paths = labelled.groupBy("log_file", "path").agg(
-        F.count("*").alias("hits"), F.count_if(is_attack()).alias("attacks"), _attack_types()
-    )
-    ranked = top_per_group(paths, ["log_file"], [F.desc("attacks"), F.desc("hits"), "path"], count)
-    return ranked.select("log_file", "place", *paths.columns[1:])
+    order = [F.desc("attacks"), F.desc("hits"), "path"]
+    ranked = top_per_group(_attacks_by(scored, "path"), ["log_file"], order, count)
+    return ranked.select("log_file", "place", "path", "hits", "attacks", "attack_types")
 
 
 def threat_techniques(labelled: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmoat.jobs import access_logs as jobs
 from logmoat.operators import log_files
+from logmoat.plans.catalog import query
 from logmoat.scratch import scratch_path
 from logmoat.sources.access_log import parse_access_lines
 from logmoat.sources.http_captures import parse_captures
@@ -25,42 +26,50 @@ def _feature_run(spark: SparkSession, data_dir: str) -> jobs.FeatureRun:
     )
 
 
+@query
 def access_log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, labelled feature table of all access logs together."""
     return _feature_run(spark, data_dir).features
 
 
+@query
 def access_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept, lines rejected, attacks and label counts of a feature run."""
     return _feature_run(spark, data_dir).summary
 
 
+@query
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined and common log lines as typed requests; the other lines are quarantined."""
     output = scratch_path(spark, "parsed")
     return jobs.convert_log(log_lines(spark, data_dir), f"{output}/requests", f"{output}/rejects")
 
 
+@query
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are no access-log lines, with their file and line number."""
     return jobs.write_reject_trail(log_lines(spark, data_dir), scratch_path(spark, "rejects"))
 
 
+@query
 def parse_success_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempted, parsed and rejected lines per file."""
     return log_files.parse_report(parse_access_lines(log_lines(spark, data_dir)))
 
 
+@query
 def log_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, line counts, first and last lines and apparent format of each file."""
     return log_files.profile_files(read_table(spark, data_dir, "log_lines"))
 
 
+@query
 def log_line_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of ten lines per file."""
     return log_files.sample_lines(read_table(spark, data_dir, "log_lines"), seed=seed)
 
 
+@query
 def http_capture_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled requests inside files of raw HTTP."""
     return parse_captures(spread(read_table(spark, data_dir, "http_captures")))

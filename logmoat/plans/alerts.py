@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from logmoat.jobs import alert_store
 from logmoat.operators import triage
 from logmoat.operators.alerts import INSERTED
+from logmoat.operators.labelling import BRUTE_FORCE_NAME, BRUTE_FORCE_RULE
+from logmoat.plans.catalog import query
+from logmoat.rules.endpoint import load_endpoint_rules
+from logmoat.rules.web import load_signatures
 from logmoat.scratch import scratch_path
 from logmoat.sinks.store import Store, scratch_store
 from logmoat.sinks.tables import ALERTS
@@ -27,6 +31,7 @@ def _imported_store(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+@query
 def alert_feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert after the analysts' status changes have been applied."""
     store = _imported_store(spark, data_dir)
@@ -39,6 +44,7 @@ def alert_feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert after new endpoint detections have been merged in."""
     store = _imported_store(spark, data_dir)
@@ -50,26 +56,40 @@ def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def alert_triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest open alerts of medium or higher severity."""
     return triage.triage_queue(_after_feedback(spark, data_dir))
 
 
+@query
+def alert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its current status and a title that names its rule in plain words."""
+    names = {rule.rule_id: rule.name for rule in (*load_signatures(), *load_endpoint_rules())}
+    names[BRUTE_FORCE_RULE] = BRUTE_FORCE_NAME
+    titled = triage.with_titles(_after_feedback(spark, data_dir), names)
+    return titled.select("alert_id", "ts", "title", "severity", "status")
+
+
+@query
 def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts by severity in twenty equal stretches of time."""
     return triage.timeline(_stored(spark, data_dir))
 
 
+@query
 def notification_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urgent alerts, and which of them pass the limit of one notification in five seconds."""
     return alert_store.write_outbox(_stored(spark, data_dir), scratch_path(spark, "outbox"))
 
 
+@query
 def rule_false_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules waste the most triage effort."""
     return triage.false_positive_rates(_after_feedback(spark, data_dir))
 
 
+@query
 def platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored, hosts monitored, open alerts and critical alerts."""
     events = read_table(spark, data_dir, "agent_events")

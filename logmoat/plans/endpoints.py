@@ -12,6 +12,7 @@ from logmoat.operators.endpoint_rules import distinct_events, with_rule_hits
 from logmoat.operators.endpoint_scores import apply_allowlist, score_events
 from logmoat.operators.hosts import host_health
 from logmoat.operators.telemetry import redact_commands
+from logmoat.plans.catalog import query
 from logmoat.sinks.store import scratch_store
 from logmoat.sinks.tables import TELEMETRY
 from logmoat.sources.security_events import parse_security_events
@@ -28,36 +29,43 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "host_polls")
 
 
+@query
 def security_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logon, account and process-audit events from security event-log XML."""
     return parse_security_events(spread(_polls(spark, data_dir)))
 
 
+@query
 def new_process_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processes that started between two snapshots of a host, with their parents."""
     return polls.new_processes(_polls(spark, data_dir))
 
 
+@query
 def connection_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Established connections with the name of the process that owned each."""
     return polls.owned_connections(_polls(spark, data_dir))
 
 
+@query
 def autorun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry run entries, flagged if suspicious or newly added."""
     return polls.audit_autoruns(_polls(spark, data_dir))
 
 
+@query
 def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process of every snapshot with all its ancestors."""
     return polls.process_lineages(spread(_polls(spark, data_dir)))
 
 
+@query
 def file_churn_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of forty file changes on one host within ten seconds."""
     return churn_bursts(read_table(spark, data_dir, "file_events"))
 
 
+@query
 def endpoint_agent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collectors' events as one feed, tagged with rule hits."""
     store = scratch_store(spark)
@@ -68,6 +76,7 @@ def endpoint_agent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def cmdline_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command lines of process starts, with secrets masked and their length limited."""
     starts = _events(spark, data_dir).where(F.col("action") == "process_start")
@@ -75,17 +84,20 @@ def cmdline_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return redacted.select("event_id", "host", "cmdline", "secrets_masked", "truncated")
 
 
+@query
 def endpoint_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint rules that each event matches."""
     return with_rule_hits(_events(spark, data_dir)).select(*_EVENT_COLUMNS, "local_severity")
 
 
+@query
 def endpoint_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's score, from its rule hits and its novelty on its host."""
     scored = score_events(_events(spark, data_dir))
     return scored.select(*_EVENT_COLUMNS, "novel", "score", "severity")
 
 
+@query
 def allowlist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of rule hits before and after trusted programs are silenced."""
     hits = score_events(_events(spark, data_dir)).where(F.col("rule_id").isNotNull())
@@ -94,11 +106,13 @@ def allowlist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def endpoint_activity_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process, connection and file-churn events with their attributes as columns."""
     return endpoint_views.activity_views(_events(spark, data_dir))
 
 
+@query
 def recent_events_feed(
     spark: SparkSession,
     data_dir: str,
@@ -112,6 +126,16 @@ def recent_events_feed(
     return endpoint_views.recent_events(scored, limit, min_score, host, after_id)
 
 
+@query
+def latest_endpoint_events(
+    spark: SparkSession, data_dir: str, limit: int = 200, min_score: float = 0.0
+) -> DataFrame:
+    """The newest scored events of the whole fleet."""
+    scored = endpoint_event_scores(spark, data_dir)
+    return endpoint_views.latest_events(scored, limit, min_score).select("place", *scored.columns)
+
+
+@query
 def fleet_health(
     spark: SparkSession, data_dir: str, report_time: datetime | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmoat.jobs import ingest
 from logmoat.plans.access_logs import log_lines
+from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sinks import tables
@@ -27,11 +28,13 @@ def _after_agent_load(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+@query
 def ingest_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each posted batch."""
     return ingest.split_batches(_batches(spark, data_dir), scratch_path(spark, "batches"))
 
 
+@query
 def agent_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored events of posted telemetry."""
     events = _after_agent_load(spark, data_dir).read(tables.EVENTS)
@@ -41,6 +44,7 @@ def agent_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def agent_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that posted telemetry raises."""
     alerts = _after_agent_load(spark, data_dir).read(tables.ALERTS)
@@ -50,15 +54,15 @@ def agent_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def host_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per host that posted telemetry."""
     store = scratch_store(spark)
     ingest.upsert_hosts(store, _batches(spark, data_dir))
-    return store.read(tables.HOSTS).select(
-        "host", "agent_id", "last_heartbeat", "status", "cpu_percent", "ram_mb", "os"
-    )
+    return store.read(tables.HOSTS).select(*tables.HOST_COLUMNS)
 
 
+@query
 def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored events of posted web-log records, and which of them open an alert."""
     store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)
@@ -67,6 +71,7 @@ def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("batch_id", "event_no", *_WEB_EVENT_COLUMNS)
 
 
+@query
 def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored events of uploaded logs, and which of them open an alert."""
     store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)

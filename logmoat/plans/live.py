@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logmoat.plans.catalog import query
 from logmoat.scratch import scratch_path
 from logmoat.sinks.store import Store, Table, scratch_store
 from logmoat.sinks.tables import LIVE_BASELINES
@@ -20,6 +21,7 @@ def _catch_up(
     return store.read(output)
 
 
+@query
 def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving log line parsed, labelled and described."""
     lines, output = stream_table(spark, data_dir, "log_lines"), scratch_path(spark, "followed")
@@ -27,36 +29,42 @@ def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+@query
 def stream_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and minutes with a burst of login attempts."""
     requests = stream_table(spark, data_dir, "web_requests")
     return _catch_up(web.watch_brute_force, requests, web.BRUTE_FORCE_VERDICTS)
 
 
+@query
 def stream_client_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, error shares and distinct paths per client and five minutes."""
     requests = stream_table(spark, data_dir, "web_requests")
     return _catch_up(web.watch_clients, requests, web.CLIENT_BUCKETS)
 
 
+@query
 def stream_host_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's known programs and remote addresses, with their first sighting."""
     events = stream_table(spark, data_dir, "agent_events")
     return _catch_up(endpoint.watch_baselines, events, LIVE_BASELINES)
 
 
+@query
 def stream_logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed logons that are at least the fifth on their host within a minute."""
     events = stream_table(spark, data_dir, "agent_events")
     return _catch_up(endpoint.watch_logons, events, endpoint.LOGON_BURSTS)
 
 
+@query
 def stream_file_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of forty file changes on one host within ten seconds."""
     changes = stream_table(spark, data_dir, "file_events")
     return _catch_up(endpoint.watch_churn, changes, endpoint.CHURN_BURSTS)
 
 
+@query
 def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated alerts from telemetry, through rules, novelty and scoring."""
     events = stream_table(spark, data_dir, "agent_events")

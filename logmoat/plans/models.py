@@ -21,6 +21,7 @@ from logmoat.ml.sampling import SEED, held_out_rows, training_rows, with_split
 from logmoat.ml.smote import synthesize
 from logmoat.operators.quantiles import exact_quantile
 from logmoat.plans.access_logs import http_capture_parse
+from logmoat.plans.catalog import query
 from logmoat.plans.requests import labelled_archive
 from logmoat.scratch import scratch_path, stage
 
@@ -47,31 +48,37 @@ def archive_scoring_bundle(spark: SparkSession, data_dir: str) -> bundles.Bundle
     return bundles.load_scoring_bundle(spark, path)
 
 
+@query
 def feature_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: fifteen numeric features and the binary attack target."""
     return training.export_matrix(labelled_archive(spark, data_dir), scratch_path(spark, "matrix"))
 
 
+@query
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each request's side in a train and test split that keeps the class shares."""
     return with_split(_matrix(spark, data_dir, features=()), seed=seed)
 
 
+@query
 def random_undersampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Which requests stay when the larger class is cut down to the smaller."""
     return sampling.with_kept(_matrix(spark, data_dir, features=()), seed)
 
 
+@query
 def random_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """How often each request appears when the smaller class is drawn up to the larger."""
     return sampling.with_copies(_matrix(spark, data_dir, features=()), seed)
 
 
+@query
 def smote_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The synthetic rows that fill up the smaller class, between exact nearest neighbours."""
     return synthesize(_matrix(spark, data_dir, CONTINUOUS_FEATURES), seed=seed)
 
 
+@query
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that makes each request's class count as much as the other."""
     return sampling.with_class_weights(_matrix(spark, data_dir, features=()))
@@ -89,21 +96,25 @@ def _classify(spark: SparkSession, data_dir: str, name: str, seed: int) -> DataF
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
+@query
 def logistic_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each request's attack probability under the linear baseline."""
     return _classify(spark, data_dir, bundles.LOGISTIC, seed)
 
 
+@query
 def forest_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each request's attack probability under the class-balanced random forest."""
     return _classify(spark, data_dir, bundles.FOREST, seed)
 
 
+@query
 def boosted_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each request's attack probability under gradient-boosted trees."""
     return _classify(spark, data_dir, bundles.BOOSTED, seed)
 
 
+@query
 def isolation_anomaly_scores(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """How unusual each request is, compared with benign training requests."""
     scores = _fit_and_apply(spark, data_dir, bundles.ISOLATION, seed)
@@ -118,6 +129,7 @@ def isolation_anomaly_scores(spark: SparkSession, data_dir: str, seed: int = SEE
     )
 
 
+@query
 def detector_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well single features detect attacks: the baselines that a model has to beat."""
     matrix = feature_matrix(labelled_archive(spark, data_dir), BASELINE_DETECTORS)
@@ -125,6 +137,7 @@ def detector_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("detector", "cutoff", *METRICS)
 
 
+@query
 def model_suite_training(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out metrics of the three classifiers and the anomaly detector."""
     output = scratch_path(spark, "suite")
@@ -132,18 +145,21 @@ def model_suite_training(spark: SparkSession, data_dir: str, seed: int = SEED) -
     return training.train_suite(matrix, f"{output}/bundle", f"{output}/metrics", seed=seed)
 
 
+@query
 def balancing_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Five ways of handling class imbalance, judged on the same test rows."""
     matrix = _matrix(spark, data_dir, CONTINUOUS_FEATURES)
     return training.compare_balancing(matrix, scratch_path(spark, "balanced"), seed)
 
 
+@query
 def model_fine_tuning(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out metrics on both corpora after retraining on captures and archive requests."""
     captured, matrix = http_capture_parse(spark, data_dir), _matrix(spark, data_dir)
     return training.fine_tune(captured, matrix, scratch_path(spark, "bundle"), seed).drop("pr_auc")
 
 
+@query
 def cross_corpus_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """How classifiers trained on the archive fare on another site's captures."""
     split = with_split(_matrix(spark, data_dir), seed=seed)

@@ -12,6 +12,8 @@ from logmoat.operators.request_features import (
     with_shape_features,
 )
 from logmoat.operators.search import search_requests
+from logmoat.plans.catalog import query
+from logmoat.scratch import stage
 from logmoat.sources.tables import read_table, spread
 
 
@@ -35,6 +37,7 @@ def labelled_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.label_requests(clean_archive(spark, data_dir))
 
 
+@query
 def url_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL decoded, with its encoding depth, path and query."""
     return decoded_archive(spark, data_dir).select(
@@ -42,6 +45,7 @@ def url_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests with normalised fields and decoded URLs, without repeats."""
     return clean_archive(spark, data_dir).select(
@@ -50,23 +54,27 @@ def request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def signature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's most severe signature, and all that match."""
     labelled = labelling.apply_signatures(decoded_archive(spark, data_dir))
     return labelled.select("request_id", "label", "rule_ids")
 
 
+@query
 def request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean request's final label, from signatures and login bursts."""
     return labelled_archive(spark, data_dir).select("request_id", "ip", "ts", "label", "rule_ids")
 
 
+@query
 def sliding_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login attempts that complete a burst within any minute, not only a calendar one."""
     bursts = labelling.sliding_login_bursts(clean_archive(spark, data_dir))
     return bursts.select("request_id", "ip", "ts", "posts_in_window", "caught_by_minute")
 
 
+@query
 def site_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean request's label under the site's own rule table."""
     rules = read_table(spark, data_dir, "site_rules")
@@ -74,29 +82,34 @@ def site_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("request_id", "label", "severity", "rule_ids")
 
 
+@query
 def site_rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each site rule fares on the archive; shows noisy, shadowed and dead rules."""
     rules = read_table(spark, data_dir, "site_rules")
     return site_rules.summarize_site_rules(clean_archive(spark, data_dir), rules)
 
 
+@query
 def url_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, character mix and entropy of each decoded URL."""
     described = with_shape_features(decoded_archive(spark, data_dir))
     return described.select("request_id", *SHAPE_FEATURES)
 
 
+@query
 def request_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword, method and status flags and the agent class of each request."""
     return with_flags(decoded_archive(spark, data_dir)).select("request_id", *FLAG_FEATURES)
 
 
+@query
 def client_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client's last five minutes at each clean request."""
-    described = with_window_features(clean_archive(spark, data_dir))
-    return described.select("request_id", "ip", "ts", *WINDOW_FEATURES)
+    clean = stage(clean_archive(spark, data_dir).select("request_id", "ip", "ts", "status", "path"))
+    return with_window_features(clean).select("request_id", "ip", "ts", *WINDOW_FEATURES)
 
 
+@query
 def request_search(spark: SparkSession, data_dir: str, term: str = "SHOP") -> DataFrame:
     """Labelled requests that contain a term, with the filter presets that each passes."""
     return search_requests(labelled_archive(spark, data_dir), term).select(
@@ -112,18 +125,21 @@ def _with_ground_truth(requests: DataFrame, data_dir: str) -> DataFrame:
     return ground_truth.attach_ground_truth(requests, covered)
 
 
+@query
 def ground_truth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean request's label according to the record of attack runs."""
     judged = _with_ground_truth(clean_archive(spark, data_dir), data_dir)
     return judged.select("request_id", "ip", "ts", "window_id", "ground_truth")
 
 
+@query
 def label_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule labels against ground truth, with totals."""
     judged = _with_ground_truth(labelled_archive(spark, data_dir), data_dir)
     return ground_truth.confusion_matrix(judged)
 
 
+@query
 def label_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the rule labels against ground truth."""
     judged = _with_ground_truth(labelled_archive(spark, data_dir), data_dir)

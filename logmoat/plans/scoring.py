@@ -10,6 +10,7 @@ from logmoat.ml.sampling import with_split
 from logmoat.operators.alerts import fold_alerts, web_hits
 from logmoat.operators.request_features import with_request_features, with_shape_features
 from logmoat.operators.scoring import score_requests, with_shape_estimates
+from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle, train_and_store
 from logmoat.plans.requests import archive, labelled_archive
 from logmoat.scratch import scratch_path, stage
@@ -22,12 +23,14 @@ def _scored_without_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(with_shape_estimates(described))
 
 
+@query
 def threat_score_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's explained threat score, with URL shape standing in for the models."""
     scored = _scored_without_models(spark, data_dir)
     return scored.select("request_id", "rule_ids", *_SCORE_COLUMNS, "reasons")
 
 
+@query
 def web_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per run of high-scoring requests of a client under one rule."""
     alerts = fold_alerts(web_hits(_scored_without_models(spark, data_dir)), ["request_id"])
@@ -37,11 +40,13 @@ def web_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def threat_evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 250 highest-scoring requests, as exported for forensics."""
     return export_evidence(_scored_without_models(spark, data_dir), scratch_path(spark, "evidence"))
 
 
+@query
 def hybrid_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's threat score from rules, the random forest and the anomaly detector."""
     identity = ("request_id", "label", "rule_ids")
@@ -53,6 +58,7 @@ def hybrid_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(predicted).select(*identity, *_SCORE_COLUMNS)
 
 
+@query
 def url_threat_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threat score of each distinct URL, judged without its context."""
     scanned = scan_urls(archive(spark, data_dir), archive_scoring_bundle(spark, data_dir))

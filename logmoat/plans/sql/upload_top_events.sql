@@ -1,0 +1,8 @@
+-- reading uploaded_requests as raw_requests
+SELECT log_file,
+    (row_number() OVER (PARTITION BY log_file ORDER BY label = 'benign', ts NULLS LAST, line_id))::int
+        AS place,
+    line_id, ts, ip, method, raw_url, decoded_url, status, ua, rule_ids, label,
+    if(label = 'benign', 0, 51)::double AS score
+FROM labelled_requests
+QUALIFY place <= 250

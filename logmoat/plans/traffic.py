@@ -7,56 +7,73 @@ from logmoat.operators.client_windows import with_window_features
 from logmoat.operators.geo import with_country
 from logmoat.operators.noise import drop_noise
 from logmoat.operators.request_features import with_shape_features
+from logmoat.plans.catalog import query
 from logmoat.plans.requests import archive, clean_archive, decoded_archive, labelled_archive
 from logmoat.scratch import stage
 from logmoat.sources.tables import read_table, spread
 
 
+@query
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, variety, missing values, time range and value mix of the clean requests."""
     return traffic.quality_report(clean_archive(spark, data_dir))
 
 
+@query
 def noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that come neither from inside nor from an allowed crawler."""
-    return drop_noise(archive(spark, data_dir)).select("request_id", "ip", "ts", "url", "ua")
+    perimeter = drop_noise(spread(archive(spark, data_dir)))
+    return perimeter.select("request_id", "ip", "ts", "url", "ua")
 
 
+@query
 def geo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of every request."""
     requests = spread(archive(spark, data_dir)).select("request_id", "ip")
     return with_country(requests, read_table(spark, data_dir, "geo_ranges"))
 
 
+@query
 def perimeter_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outside clients attacked, how often, with what and from where."""
     clients = traffic.client_summary(drop_noise(labelled_archive(spark, data_dir)))
     return with_country(clients, read_table(spark, data_dir, "geo_ranges"))
 
 
+@query
+def top_attacking_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten clients with the most attacks in the whole archive."""
+    return traffic.busiest_attackers(labelled_archive(spark, data_dir))
+
+
+@query
 def country_threat_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for any choice of one or all countries and labels."""
     geo_ranges = read_table(spark, data_dir, "geo_ranges")
     return traffic.country_kpis(labelled_archive(spark, data_dir), geo_ranges)
 
 
+@query
 def hourly_traffic_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour, with one column per label."""
     hourly = traffic.traffic_by_label(labelled_archive(spark, data_dir))
     return hourly.withColumnRenamed("period_start", "hour_start")
 
 
+@query
 def traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken series of requests per minute."""
     series = traffic.traffic_series(clean_archive(spark, data_dir))
     return series.withColumnRenamed("period_start", "minute_start")
 
 
+@query
 def label_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels against method, status, hour of day and client."""
     return traffic.label_crosstabs(labelled_archive(spark, data_dir))
 
 
+@query
 def label_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: share of traffic, mean features and exact quartiles of URL entropy."""
     described = stage(
@@ -67,11 +84,13 @@ def label_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.feature_profile(with_window_features(described))
 
 
+@query
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients and paths per hour, per day and overall."""
     return traffic.estimate_distinct(decoded_archive(spark, data_dir))
 
 
+@query
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of URL entropy and length per label."""
     return profiles.estimate_quartiles(with_shape_features(labelled_archive(spark, data_dir)))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from logmoat.jobs import uploads as jobs
 from logmoat.operators import upload_reports
 from logmoat.operators.cleaning import REQUEST_FIELDS
+from logmoat.operators.log_files import parse_report
 from logmoat.plans.access_logs import log_lines
+from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sources.access_log import PARSED, parsed_requests
 from logmoat.sources.csv_log import parse_csv_lines
 from logmoat.sources.mixed_log import parse_mixed_lines
+from logmoat.sources.uploads import parse_uploads
 
 
 def _by_rules(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
@@ -19,20 +22,30 @@ def _by_rules(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
 
 
 def _by_rules_and_models(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
-    return jobs.analyze_lines(log_lines(spark, data_dir), archive_scoring_bundle(spark, data_dir))
+    bundle = archive_scoring_bundle(spark, data_dir)
+    return jobs.analyze_lines(log_lines(spark, data_dir), bundle).stored()
 
 
+@query
 def upload_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON, standard and loose log lines as typed requests."""
     parsed = parse_mixed_lines(log_lines(spark, data_dir)).where(F.col("outcome") == PARSED)
     return parsed.select("line_id", "log_file", "line_format", *REQUEST_FIELDS)
 
 
+@query
 def upload_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of CSV logs as typed requests, whatever each file's header."""
     return parsed_requests(parse_csv_lines(log_lines(spark, data_dir)))
 
 
+@query
+def upload_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempted, parsed and rejected lines per file, when every supported format is tried."""
+    return parse_report(parse_uploads(log_lines(spark, data_dir)))
+
+
+@query
 def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format, attack totals and risk verdict of each file."""
     output = scratch_path(spark, "analyses")
@@ -42,32 +55,46 @@ def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def upload_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incident report in Markdown for each file, with its firewall commands."""
     output = scratch_path(spark, "audits")
     return jobs.write_audit_reports(_by_rules_and_models(spark, data_dir), output)
 
 
+@query
 def upload_top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve most hostile clients of each file, and which of them to block."""
     return jobs.write_block_list(_by_rules(spark, data_dir), scratch_path(spark, "block-list"))
 
 
+@query
 def upload_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most attacked paths of each file."""
     return upload_reports.top_paths(_by_rules(spark, data_dir).requests)
 
 
+@query
+def upload_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 250 highest-scoring requests of each file, as evidence."""
+    return upload_reports.top_events(_by_rules(spark, data_dir).requests).select(
+        "log_file", "place", "line_id", "ts", *upload_reports.REPLAYED_FIELDS, "score"
+    )
+
+
+@query
 def upload_threat_techniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's attacks by category, with their ATT&CK technique codes."""
     return upload_reports.threat_techniques(_by_rules(spark, data_dir).requests).drop("technique")
 
 
+@query
 def upload_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's requests by severity, status and method."""
     return upload_reports.distributions(_by_rules(spark, data_dir).requests)
 
 
+@query
 def threat_replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attacks found in uploads, cut into batches for the live web-log ingest."""
     batches = jobs.write_replay_feed(_by_rules(spark, data_dir), scratch_path(spark, "replay"))

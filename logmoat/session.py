@@ -15,6 +15,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are small and costly to match, so shuffle partitions are merged less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches repeat the same stages; keeping their code spares a JIT warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Microsecond timestamps carry Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint in every batch; Spark drops what is no longer referenced.

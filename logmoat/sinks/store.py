@@ -1,11 +1,13 @@
 """Parquet tables that successive loads change together, or not at all.
 
 A load writes its rows to new folders and then publishes a small manifest that lists every
-table's folders. Nothing is ever overwritten, so a load that stops midway leaves no visible trace.
-A store takes one writer at a time; of two overlapping loads the second to finish is refused.
+table's folders. Nothing is overwritten or deleted, so a load that stops midway leaves no visible
+trace. A store takes one writing application at a time; of two that overlap, the second to finish
+is refused.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,8 +23,9 @@ from logmoat.scratch import scratch_path
 from logmoat.session import run_together
 from logmoat.sinks.files import DAY_COLUMN
 
-# A keyed table is rewritten in one piece once this many loads have changed it.
-MAX_VERSIONS = 32
+# Every so many folders of a table are merged into one, and every so many of those again. The
+# number of folders, and of times a row is rewritten, thus grows only with the logarithm of time.
+MERGE_FACTOR = 16
 
 _LOAD, _RETRACTED = "load", "retracted"
 
@@ -47,7 +50,8 @@ class Table:
 
 def replacing(table: Table, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The change to a keyed table that puts ``new_rows`` in the place of ``old_rows``."""
-    retractions = old_rows.select(*table.keys).withColumn(_RETRACTED, F.lit(True))
+    placement = filter(None, (*table.keys, table.time_column))
+    retractions = old_rows.select(*placement, F.lit(True).alias(_RETRACTED))
     return new_rows.unionByName(retractions, allowMissingColumns=True)
 
 
@@ -57,6 +61,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._commit_lock = threading.Lock()
         names = filesystem.list_names(spark, f"{self.root}/_loads")
         latest = max((name for name in names if name.endswith(".json")), default=None)
         self._manifest = {"version": 0, "tables": {}, "streams": {}}
@@ -65,13 +70,15 @@ class Store:
 
     def read(self, table: Table, days: Column | None = None) -> DataFrame:
         """The table's current rows. ``days`` is a condition on ``day`` that limits the scan."""
-        loads = self._manifest["tables"].get(table.name)
-        if not loads:
+        if table.name not in self._manifest["tables"]:
             return _conform(self.spark.range(0).select().limit(0), table)
+        loads = self._manifest["tables"][table.name]["loads"]
         rows = self._versions(table, loads)
         if days is not None:
             rows = rows.where(days)
-        return (_current(rows, table) if table.keys else rows).select(*table.columns)
+        if len(loads) > 1:
+            rows = _latest_versions(rows, table)
+        return rows.where(F.isnull(_RETRACTED)).select(*table.columns)
 
     def last_batch(self, stream: str) -> int:
         """The id of a stream's last committed micro-batch; -1 before its first."""
@@ -84,19 +91,18 @@ class Store:
 
         ``progress`` records micro-batch ids by stream, atomically with the rows.
         """
-        version = self._manifest["version"] + 1
-        load = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        writes = {
-            table.name: partial(self._write, table, rows, load) for table, rows in changes.items()
-        }
-        manifest = {
-            "version": version,
-            "tables": self._manifest["tables"] | run_together(self.spark, writes),
-            "streams": self._manifest["streams"] | dict(progress or {}),
-        }
-        path = f"{self.root}/_loads/{version:010d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(manifest))
-        self._manifest = manifest
+        with self._commit_lock:
+            version = self._manifest["version"] + 1
+            write = partial(self._write, f"{version:010d}-{uuid.uuid4().hex[:8]}")
+            writes = {table.name: partial(write, table, rows) for table, rows in changes.items()}
+            manifest = {
+                "version": version,
+                "tables": self._manifest["tables"] | run_together(self.spark, writes),
+                "streams": self._manifest["streams"] | dict(progress or {}),
+            }
+            path = f"{self.root}/_loads/{version:010d}.json"
+            filesystem.publish_text(self.spark, path, json.dumps(manifest))
+            self._manifest = manifest
 
     def _versions(self, table: Table, loads: list[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
@@ -104,20 +110,22 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*[f"{folder}/{_LOAD}={load}" for load in loads])
 
-    def _write(self, table: Table, change: DataFrame, load: str) -> list[str]:
-        """Write one table's part of a load, and return the loads that then make up the table."""
-        loads = self._manifest["tables"].get(table.name, [])
+    def _write(self, load: str, table: Table, change: DataFrame) -> dict:
+        """Write one table's part of a load, and return the table's new entry in the manifest."""
+        entry = self._manifest["tables"].get(table.name, {"changes": 0, "loads": []})
+        changes, loads = entry["changes"] + 1, entry["loads"]
         rows = _conform(change, table)
-        if table.keys and len(loads) >= MAX_VERSIONS:
-            earlier = self._versions(table, loads)
-            newest = rows.withColumn(_LOAD, F.lit(load))
-            rows, loads = _current(earlier.unionByName(newest, allowMissingColumns=True), table), []
+        if merged := _loads_to_merge(changes):
+            versions = self._versions(table, loads[-merged:]).unionByName(
+                rows.withColumn(_LOAD, F.lit(load)), allowMissingColumns=True
+            )
+            rows, loads = _conform(_latest_versions(versions, table), table), loads[:-merged]
         writer = rows.write
         if table.time_column:
             dated = rows.withColumn(DAY_COLUMN, utc_day(table.time_column))
             writer = dated.write.partitionBy(DAY_COLUMN)
         writer.parquet(f"{self.root}/{table.name}/{_LOAD}={load}")
-        return [*loads, load]
+        return {"changes": changes, "loads": [*loads, load]}
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -135,14 +143,21 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*columns, *given & {_RETRACTED})
 
 
-def _current(versions: DataFrame, table: Table) -> DataFrame:
-    """The latest version of each key. Within a load, a row outranks a retraction of its key."""
+def _loads_to_merge(changes: int) -> int:
+    """How many of its newest folders a table's change number ``changes`` takes along."""
+    if changes % MERGE_FACTOR:
+        return 0
+    return MERGE_FACTOR - 1 + _loads_to_merge(changes // MERGE_FACTOR)
+
+
+def _latest_versions(versions: DataFrame, table: Table) -> DataFrame:
+    """The latest row or retraction of each key. Within a load, a row outranks a retraction."""
+    if not table.keys:
+        return versions
     values = versions.drop(*table.keys, _LOAD, DAY_COLUMN).columns
-    recency = F.struct(_LOAD, F.col(_RETRACTED).isNull())
+    recency = F.struct(_LOAD, F.isnull(_RETRACTED))
     return (
         versions.groupBy(*table.keys)
         .agg(F.max_by(F.struct(*values), recency).alias("latest"))
         .select(*table.keys, "latest.*")
-        .where(F.col(_RETRACTED).isNull())
-        .drop(_RETRACTED)
     )

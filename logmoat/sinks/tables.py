@@ -3,6 +3,7 @@
 from logmoat.operators.endpoint_rules import RULE_HIT_TYPE
 from logmoat.operators.novelty import BASELINE_KEYS
 from logmoat.sinks.store import Table
+from logmoat.sources.tables import SCHEMAS
 
 # Scored events of every feed. origin_id and item_no name a batch and position, or a line.
 EVENTS = Table(
@@ -17,8 +18,7 @@ EVENTS = Table(
 # last detection load to touch the alert did with it.
 ALERTS = Table(
     "alerts",
-    """alert_id bigint, ts timestamp, host string, rule_id string, target string, severity string,
-    score double, status string, hit_count bigint, reasons_json string, evidence_json string,
+    f"""{SCHEMAS["stored_alerts"]},
     first_ts timestamp, feed string, origin_id bigint, item_no int, outcome string,
     previous_status string, last_remark string, updated_at timestamp, feedback_count bigint""",
     keys=("alert_id",),
@@ -29,6 +29,8 @@ NOTIFICATIONS = Table(
     score double, top_reasons array<string>""",
 )
 
+# What is known of a host. The other columns of the table say which report each value came from.
+HOST_COLUMNS = ("host", "agent_id", "last_heartbeat", "status", "cpu_percent", "ram_mb", "os")
 _REPORT = "struct<ts:timestamp,batch_id:bigint,event_no:int,value:{}>".format
 HOSTS = Table(
     "hosts",
@@ -55,12 +57,9 @@ TELEMETRY = Table(
     time_column="ts",
 )
 
-_FEEDBACK = "feedback_id bigint, alert_id bigint, action string, remark string, ts timestamp"
-FEEDBACK_HISTORY = Table("feedback_history", _FEEDBACK)
-UNMATCHED_FEEDBACK = Table("unmatched_feedback", _FEEDBACK)
-QUARANTINE = Table(
-    "quarantine", "batch_id bigint, route string, received_at timestamp, verdict string, body string"
-)
+FEEDBACK_HISTORY = Table("feedback_history", SCHEMAS["alert_feedback"])
+UNMATCHED_FEEDBACK = Table("unmatched_feedback", SCHEMAS["alert_feedback"])
+QUARANTINE = Table("quarantine", SCHEMAS["ingest_batches"] + ", verdict string")
 
 # What has been loaded already, so that offering it again changes nothing.
 LOADED_BATCHES = Table("loaded_batches", "batch_id bigint, route string, verdict string")

@@ -41,7 +41,7 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
-def csv_layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame) -> DataFrame:
     """For each file whose first line is a request log's header, the ``layout`` of its columns."""
     header = F.col("first.line")
     names = F.transform(_cells(header), lambda cell: F.lower(trim_space(_unquote(cell))))
@@ -62,16 +62,14 @@ def csv_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_layouts(lines: DataFrame) -> DataFrame:
-    """Give each line that has a ``layout`` an ``outcome`` and, if parsed, its request fields."""
+def with_csv_record(lines: DataFrame) -> DataFrame:
+    """Add ``csv_outcome`` and, if that is parsed, ``csv_record``; null outside CSV files."""
     line, cells, texts = F.col("line"), F.col("_cells"), F.col("_texts")
+    has_layout = F.col("layout").isNotNull()
     picked = [
         non_empty(_unquote(F.try_element_at(cells, F.col(f"layout.{field}")))).alias(field)
         for field in HEADER_NAMES
     ]
-    rows = compute_once(lines.where(F.col("layout").isNotNull()), "_cells", _cells(line))
-    rows = compute_once(rows, "_texts", F.struct(*picked))
-
     is_header = F.col("line_no") == F.col("layout.header_no")
     is_record = (
         (F.array_size(cells) <= F.col("layout.width"))
@@ -80,21 +78,27 @@ def apply_layouts(lines: DataFrame) -> DataFrame:
     )
     outcome = first_case(
         [
+            (~has_layout, None),
             (is_header | (trim_space(line) == ""), SKIPPED),
             (is_record, PARSED),
             (is_content(trim_space(line)), REJECTED),
         ],
         SKIPPED,
     )
-    parsed = F.col("outcome") == PARSED
     record = record_from_texts({field: texts[field] for field in HEADER_NAMES})
-    return (
-        rows.withColumn("outcome", outcome)
-        .withColumns({"line_format": F.when(parsed, CSV_FORMAT), "_record": F.when(parsed, record)})
-        .select(*lines.drop("layout").columns, "outcome", "line_format", "_record.*")
-    )
+
+    rows = join_lookup(lines, _layouts(lines), ["log_file"])
+    rows = compute_once(rows, "_cells", F.when(has_layout, _cells(line)))
+    rows = compute_once(rows, "_texts", F.when(has_layout, F.struct(*picked)))
+    rows = compute_once(rows, "csv_outcome", outcome)
+    rows = compute_once(rows, "csv_record", F.when(F.col("csv_outcome") == PARSED, record))
+    return rows.drop("layout", "_cells", "_texts")
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """The lines of CSV files only, each with its ``outcome`` and, if parsed, its fields."""
-    return apply_layouts(join_lookup(lines, csv_layouts(lines), ["log_file"]))
+    return (
+        with_csv_record(lines)
+        .where(F.col("csv_outcome").isNotNull())
+        .select(*lines.columns, F.col("csv_outcome").alias("outcome"), "csv_record.*")
+    )

@@ -68,32 +68,39 @@ def record_from_texts(texts: dict[str, Column]) -> Column:
 
 
 def parse_mixed_lines(lines: DataFrame) -> DataFrame:
-    """Give each line an ``outcome`` and, if parsed, its ``line_format`` and request fields.
+    """Give each line an ``outcome`` and, if parsed, its ``line_format`` and request fields."""
+    parsed = with_mixed_record(lines, F.col("line"))
+    return parsed.select(*lines.columns, "outcome", "line_format", "record.*")
+
+
+def with_mixed_record(lines: DataFrame, line: Column) -> DataFrame:
+    """Add ``outcome`` and, if that is parsed, ``line_format`` and the struct ``record``.
 
     JSON is tried first, then the standard format, then the loose one. A later parser sees only
     the lines that the earlier ones refused.
     """
-    text = F.col("_text")
-    trimmed = trim_space("line")
+    text, trimmed, line_format = F.col("_text"), trim_space(line), F.col("line_format")
+    tests = {
+        "json": F.col("_is_json"),
+        "standard": F.col("is_access_line"),
+        "loose": matches(text, LOOSE_FORMAT),
+    }
+    records = {
+        "json": record_from_texts({field: _json_text(field) for field in JSON_MEMBERS}),
+        "standard": F.col("access_record"),
+        "loose": _loose_record(text),
+    }
+    first_fit = first_case([(fits, name) for name, fits in tests.items()], None)
+    record = first_case([(line_format == name, value) for name, value in records.items()], None)
+    outcome = first_case([(line_format.isNotNull(), PARSED), (text.isNull(), SKIPPED)], REJECTED)
+
     rows = compute_once(lines, "_text", F.when(is_content(trimmed), trimmed))
     rows = compute_once(rows, "_json", F.when(text.startswith("{"), js.parse_document(text)))
     rows = compute_once(rows, "_is_json", F.col("_json").isNotNull() & _has_readable_status())
     rows = with_access_record(rows, F.when(~F.col("_is_json"), text))
-
-    formats = {
-        "json": (F.col("_is_json"), record_from_texts({f: _json_text(f) for f in JSON_MEMBERS})),
-        "standard": (F.col("is_access_line"), F.col("access_record")),
-        "loose": (matches(text, LOOSE_FORMAT), _loose_record(text)),
-    }
-    line_format = F.col("line_format")
-    rows = compute_once(
-        rows, "line_format", first_case([(fits, name) for name, (fits, _) in formats.items()], None)
-    )
-    record = first_case([(line_format == name, value) for name, (_, value) in formats.items()], None)
-    outcome = first_case([(line_format.isNotNull(), PARSED), (text.isNull(), SKIPPED)], REJECTED)
-    return compute_once(rows, "_record", record).select(
-        *lines.columns, outcome.alias("outcome"), "line_format", "_record.*"
-    )
+    rows = compute_once(rows, "line_format", first_fit)
+    rows = compute_once(rows, "record", record)
+    return rows.select(*lines.columns, outcome.alias("outcome"), "line_format", "record")
 
 
 def _json_text(field: str) -> Column:

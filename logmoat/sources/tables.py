@@ -2,6 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logmoat import filesystem
+
+SCHEMAS = {
+    "web_requests": """request_id bigint, ip string, remote_user string, ts timestamp,
+        method string, url string, proto string, status int, bytes bigint, referrer string,
+        ua string""",
+    "log_lines": "line_id bigint, log_file string, line_no bigint, line string",
+    "http_captures": "capture_id bigint, label string, content string",
+    "attack_windows": """window_id bigint, attacker_ip string, start_ts timestamp,
+        end_ts timestamp, attack_type string""",
+    "geo_ranges": "range_id bigint, ip_from bigint, ip_to bigint, country string, iso_code string",
+    "site_rules": """rule_no bigint, rule_id string, name string, label string, severity int,
+        mitre string, target string, regex string""",
+    "agent_events": """event_id bigint, ts timestamp, source string, host string, agent_id string,
+        actor string, action string, target string, name string, pid bigint, ppid bigint,
+        parent_name string, exe string, cmdline string, remote_ip string, remote_port int,
+        attrs_json string""",
+    "ingest_batches": "batch_id bigint, route string, received_at timestamp, body string",
+    "host_polls": """poll_id bigint, host string, polled_at timestamp, collector string,
+        processes array<struct<pid bigint, ppid bigint, name string, exe string,
+            cmdline array<string>, username string, create_time double>>,
+        connections array<struct<pid bigint, status string, local_ip string, local_port int,
+            remote_ip string, remote_port int>>,
+        autoruns array<struct<hive string, subkey string, name string, command string>>,
+        event_xml string""",
+    "file_events": """change_id bigint, host string, ts timestamp, event_type string,
+        src_path string, is_directory boolean""",
+    "stored_alerts": """alert_id bigint, ts timestamp, host string, rule_id string, target string,
+        severity string, score double, status string, hit_count bigint, reasons_json string,
+        evidence_json string""",
+    "alert_feedback": """feedback_id bigint, alert_id bigint, action string, remark string,
+        ts timestamp""",
+}
 DEFAULT_BATCH_BYTES = 16 * 2**30
 
 _SPREAD_FROM_BYTES = 2**17
@@ -15,7 +48,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -31,17 +64,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Read a Parquet file, or a folder that keeps receiving files, as a stream."""
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    """Read a table as a stream. If it is a folder, files added to it later are picked up."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    if not filesystem.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"No such table: {table_path(data_dir, name)}")
     # The file source accepts a single file only when it is named by a pattern.
-    pattern = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(spark.read.parquet(str(path)).schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -4,25 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.operators.lookup import join_lookup
-from logmoat.scratch import materialize
+from logmoat.scratch import stage
 from logmoat.sources.access_log import PARSED
-from logmoat.sources.csv_log import apply_layouts, csv_layouts
-from logmoat.sources.mixed_log import parse_mixed_lines
+from logmoat.sources.csv_log import CSV_FORMAT, with_csv_record
+from logmoat.sources.mixed_log import with_mixed_record
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
-    """Give each line an ``outcome`` and, if parsed, its ``line_format`` and request fields.
+    """Replace each line's text by an ``outcome`` and, if parsed, ``line_format`` and its fields.
 
     A file is read as CSV if that yields at least one record, and line by line otherwise. File
-    names play no part.
+    names play no part. Lines are parsed once: one that is no CSV record is read the other way
+    too, and the stored readings then decide which counts.
     """
-    layouts = materialize(csv_layouts(lines))
-    csv_files = (
-        apply_layouts(join_lookup(lines, layouts, ["log_file"]))
-        .where(F.col("outcome") == PARSED)
-        .select("log_file")
-        .distinct()
+    is_csv_record = F.col("csv_outcome").eqNullSafe(PARSED)
+    both_ways = with_mixed_record(with_csv_record(lines), F.when(~is_csv_record, F.col("line")))
+    readings = stage(
+        both_ways.withColumn("record", F.coalesce("csv_record", "record")).select(
+            "line_id", "log_file", "line_no", "csv_outcome", "outcome", "line_format", "record.*"
+        )
+    )
+    csv_files = readings.where(is_csv_record).select("log_file", F.lit(True).alias("is_csv"))
+    is_csv = F.col("is_csv")
+    return (
+        join_lookup(readings, csv_files.distinct(), ["log_file"])
+        .withColumns(
+            {
+                "outcome": F.when(is_csv, F.col("csv_outcome")).otherwise(F.col("outcome")),
+                "line_format": F.when(is_csv, CSV_FORMAT).otherwise(F.col("line_format")),
+            }
+        )
+        .drop("csv_outcome", "is_csv")
     )
-    routed = join_lookup(lines, layouts.join(csv_files, "log_file"), ["log_file"])
-    other_lines = routed.where(F.col("layout").isNull()).drop("layout")
-    return parse_mixed_lines(other_lines).unionByName(apply_layouts(routed))

@@ -8,6 +8,7 @@ fragments of the alerts concerned again. An alert is published with its first hi
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ _ALERT_COLUMNS = """event_id bigint, host string, rule_id string, target string,
 
 LIVE_ALERTS = Table("live_alerts", _ALERT_COLUMNS, keys=("event_id",))
 FRAGMENTS = Table("alert_fragments", f"{_ALERT_COLUMNS}, slot bigint", keys=(*ALERT_KEYS, "slot"))
+BASELINES = replace(LIVE_BASELINES, name="alert_baselines")
 EVENT_HISTORY = Table(
     "event_history",
     """event_id bigint, host string, ts timestamp, action string, target string, name string,
@@ -59,7 +61,7 @@ def watch_alerts(
 
 def _changes(store: Store, rules: Sequence[EndpointRule], arrived: DataFrame) -> Changes:
     new = unseen_rows(arrived, store.read(EVENT_HISTORY, days_near(arrived)), "event_id")
-    amendments, baseline = _amend_baseline(store.read(LIVE_BASELINES), new)
+    amendments, baseline = _amend_baseline(store.read(BASELINES), new)
     displaced = amendments.select("host", F.col("earlier.first_seen").alias("ts")).dropna()
     disturbed = new.select("host", "ts").unionByName(displaced)
 
@@ -68,15 +70,17 @@ def _changes(store: Store, rules: Sequence[EndpointRule], arrived: DataFrame) ->
     slots = materialize(_slots_between(disturbed, _slot("ts"), _slot(shifted("ts", reach))))
     fragments = _rescore(history, new, baseline, slots, rules, reach)
 
-    stored_fragments = store.read(FRAGMENTS)
-    outdated = materialize(keep_matching(stored_fragments, slots))
-    concerned = outdated.select(*ALERT_KEYS).unionByName(fragments.select(*ALERT_KEYS))
-    standing = keep_matching(stored_fragments, concerned).join(slots, ["host", "slot"], "left_anti")
-    old_alerts = keep_matching(store.read(LIVE_ALERTS), concerned)
-    new_alerts = alerts.join_fragments(standing.unionByName(fragments))
+    keys, stored_fragments = list(ALERT_KEYS), store.read(FRAGMENTS)
+    outdated = stored_fragments.join(slots, slots.columns, "left_semi")
+    concerned = outdated.select(keys).unionByName(fragments.select(keys))
+    standing = stored_fragments.join(slots, slots.columns, "left_anti")
+    old_alerts = store.read(LIVE_ALERTS).join(concerned, keys, "left_semi")
+    new_alerts = alerts.join_fragments(
+        standing.join(concerned, keys, "left_semi").unionByName(fragments)
+    )
     return {
         EVENT_HISTORY: new,
-        LIVE_BASELINES: amendments,
+        BASELINES: amendments,
         FRAGMENTS: replacing(FRAGMENTS, outdated, fragments),
         LIVE_ALERTS: replacing(LIVE_ALERTS, old_alerts, new_alerts),
     }

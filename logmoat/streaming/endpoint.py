@@ -20,6 +20,7 @@ from logmoat.rules.endpoint import Burst
 from logmoat.sinks.files import DAY_COLUMN
 from logmoat.sinks.store import Store, Table, replacing
 from logmoat.sinks.tables import LIVE_BASELINES
+from logmoat.sources.tables import SCHEMAS
 from logmoat.streaming.runner import Changes, days_near, start_updates, start_upserts, unseen_rows
 
 FAILED_LOGONS = Table(
@@ -30,12 +31,7 @@ LOGON_BURSTS = Table(
     f"{FAILED_LOGONS.schema}, failures bigint, window_first_ts timestamp",
     keys=("event_id",),
 )
-FILE_CHANGES = Table(
-    "file_changes",
-    """change_id bigint, host string, ts timestamp, event_type string, src_path string,
-    is_directory boolean""",
-    time_column="ts",
-)
+FILE_CHANGES = Table("file_changes", SCHEMAS["file_events"], time_column="ts")
 CHURN_BURSTS = Table(
     "churn_bursts",
     "change_id bigint, host string, ts timestamp, first_ts timestamp, target string",
