@@ -1,7 +1,9 @@
 """Comparison of results regardless of row order."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -22,6 +24,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Fail unless both hold the same rows. Floats may differ by rounding error."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
