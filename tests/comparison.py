@@ -3,12 +3,17 @@
 import io
 import math
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from logmoat.plans.catalog import named_queries
+from logmoat.plans.sql import statement
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -24,6 +29,28 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    """The result of a named SQL statement on a folder of tables."""
+    return duckdb_over(data_dir).sql(statement(name)).to_arrow_table().to_pylist()
+
+
+def run_selected_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> dict[str, Future]:
+    """The results of the queries that a module's selected tests take as their ``name``.
+
+    Small queries spend most of their time waiting, so several run at once.
+    """
+    tests = [item for item in request.session.items if item.path == request.path]
+
+    def run(name: str) -> list[dict]:
+        return rows_of(named_queries()[name](spark, data_dir))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = sorted({test.callspec.params["name"] for test in tests})
+        return {name: pool.submit(run, name) for name in names}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as output:

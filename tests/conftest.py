@@ -2,13 +2,18 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from logmoat.jobs.training import train_suite
+from logmoat.ml.bundle import load_scoring_bundle
 from logmoat.operators.lookup import BROADCAST_LIMIT_SETTING
+from logmoat.plans.models import feature_matrix_export
 from logmoat.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +46,26 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    """Realistic tables, then hand-made ones that are full of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, medium_dir, tmp_path_factory):
+    """A training table, the bundle trained on it, and that run's metrics."""
+    folder = tmp_path_factory.mktemp("trained")
+    matrix = feature_matrix_export(spark, medium_dir)
+    metrics = rows_of(train_suite(matrix, folder / "bundle", folder / "metrics"))
+    return SimpleNamespace(matrix=matrix, bundle_path=folder / "bundle", metrics=metrics)
+
+
+@pytest.fixture(scope="session")
+def scoring_bundle(spark, trained):
+    return load_scoring_bundle(spark, trained.bundle_path)
+
+
 @pytest.fixture
 def tables(spark, tmp_path_factory):
     """Write the given tables, and empty ones for the rest, to a new folder."""

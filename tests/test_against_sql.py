@@ -1,35 +1,19 @@
 """Every query that has a SQL statement returns what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from logmoat.plans.catalog import named_queries
-from logmoat.plans.sql import has_statement, statement
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
-
-STATED = [name for name in named_queries() if has_statement(name)]
-
-
-@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from logmoat.plans.sql import has_statement
+from tests.comparison import assert_same_rows, run_selected_queries, stated_rows
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries' results. Small queries mostly wait, so several run at once."""
-    selected = {item.callspec.params["name"] for item in request.session.items if item.path == request.path}
-
-    def run(name):
-        return rows_of(named_queries()[name](spark, data_dir))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(run, name) for name in sorted(selected)}
+    return run_selected_queries(request, spark, data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in named_queries() if has_statement(name)])
 def test_query_matches_its_statement(results, data_dir, name):
-    expected = duckdb_over(data_dir).sql(statement(name)).to_arrow_table().to_pylist()
+    expected = stated_rows(name, data_dir)
     assert expected, "the tables should exercise the query"
     assert_same_rows(results[name].result(), expected)

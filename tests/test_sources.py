@@ -73,16 +73,12 @@ def test_every_uploaded_line_gets_one_outcome(spark):
     assert outcomes[5:] == ["rejected", "standard", "json", "loose", "skipped", "rejected"]
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_captures_match_brute_force(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_captures_match_brute_force(spark, data_dir):
     expected = brute_force.captured_requests(table_rows(data_dir, "http_captures"))
     assert_same_rows(http_capture_parse(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_security_events_match_brute_force(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_security_events_match_brute_force(spark, data_dir):
     expected = brute_force.security_events(table_rows(data_dir, "host_polls"))
     assert_same_rows(security_event_parse(spark, data_dir), expected)
 
