@@ -10,7 +10,8 @@ from logmoat.functions.text import trim_space
 from logmoat.jobs import access_logs, uploads
 from logmoat.jobs.scanning import scan_urls
 from logmoat.ml.bundle import load_scoring_bundle
-from logmoat.operators import ground_truth, log_files
+from logmoat.operators import ground_truth
+from logmoat.reports import log_files
 from logmoat.rules.web import load_signatures
 from logmoat.sinks.files import write_parquet
 from logmoat.sources.attack_record import read_attack_windows

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmoat.jobs import alert_store, fleet, ingest
 from logmoat.ml.bundle import load_scoring_bundle
-from logmoat.operators.endpoint_views import latest_events
 from logmoat.operators.triage import triage_queue
+from logmoat.reports.endpoint_views import latest_events
 from logmoat.rules.endpoint import load_endpoint_rules
 from logmoat.rules.web import load_signatures
 from logmoat.sinks import tables

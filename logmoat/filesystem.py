@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that any path Spark can read works here too."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of a file, or of each file below a folder. They are listed only as far as read."""
+    files, location = _resolve(spark, path)
+    listing = files.listFiles(location, True)
+    while listing.hasNext():
+        yield listing.next().getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _resolve(spark, path)

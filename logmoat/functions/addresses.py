@@ -6,48 +6,45 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import any_of
 from logmoat.functions.text import or_default
 
 # Private and loopback networks.
 INTERNAL_NETWORKS = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8", "::1/128")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
-_GROUPS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7}"
+_DOTTED_QUAD = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_IPV4 = rf"\A{_DOTTED_QUAD}\z"
+_GROUP = "[0-9a-f]{1,4}"
+_GROUPS = f"{_GROUP}(?::{_GROUP}){{0,6}}"
+_FULL_IPV6 = f"{_GROUP}(?::{_GROUP}){{7}}"
+_SHORTENED_IPV6 = f"(?!(?::*+[0-9a-f]++){{8}})(?:{_GROUPS})?::(?:{_GROUPS})?"
+_IPV6 = rf"\A(?:{_FULL_IPV6}|{_SHORTENED_IPV6})(?:%[^%/]+)?\z"
 
 
 def ipv4_number(ip: Column) -> Column:
     """The 32-bit number of a strictly written IPv4 address; null for anything else."""
-    octets = F.split(ip, r"\.").cast("array<bigint>")
-    number = octets[0] * 2**24 + octets[1] * 2**16 + octets[2] * 2**8 + octets[3]
+    number = F.lit(0)
+    for place in range(1, 5):
+        octet = F.substring_index(F.substring_index(ip, ".", place), ".", -1)
+        number = number * 256 + octet.try_cast("bigint")
     return F.when(ip.rlike(_IPV4), number)
 
 
 def ipv6_digits(ip: Column) -> Column:
     """The 32 hex digits of an IPv6 address in any spelling; null for anything else."""
-    text = F.lower(F.regexp_replace(ip, r"%[^%/]+\z", ""))
-    tail = F.lower(F.lpad(F.hex(ipv4_number(F.substring_index(text, ":", -1))), 8, "0"))
-    tail_as_groups = F.concat(
-        F.regexp_extract(text, r"(?s)\A(.*:)", 1), F.regexp_replace(tail, r"\A....", "$0:")
-    )
-    all_hex = F.when(text.contains("."), tail_as_groups).otherwise(text)
-    return F.when(ip.contains(":"), F.transform(F.array(all_hex), _expand_groups)[0])
-
-
-def _expand_groups(text: Column) -> Column:
-    def digits(groups: Column) -> Column:
-        padded = F.regexp_replace(groups, "[0-9a-f]+", "000$0")
-        return F.regexp_replace(padded, r"0*([0-9a-f]{4})(?::|\z)", "$1")
-
-    head = digits(F.substring_index(text, "::", 1))
-    tail = digits(F.substring_index(text, "::", -1))
-    missing = 32 - F.length(head) - F.length(tail)
-    is_full = text.rlike(r"\A[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}\z")
-    is_shortened = text.rlike(rf"\A(?:{_GROUPS})?::(?:{_GROUPS})?\z") & (missing > 0)
-    return F.when(is_full, head).when(
-        is_shortened, F.concat(head, F.repeat(F.lit("0"), missing), tail)
-    )
+    # An IPv4 ending stands for the last two groups. They count as zeros, then are written over.
+    groups = F.regexp_replace(F.lower(ip), rf":{_DOTTED_QUAD}(?=%|\z)", ":0:0")
+    ending = ipv4_number(F.substring_index(F.substring_index(ip, "%", 1), ":", -1))
+    ending_digits = or_default(F.lower(F.lpad(F.hex(ending), 8, "0")), "")
+
+    def digits(side: int) -> Column:
+        half = F.substring_index(F.substring_index(groups, "%", 1), "::", side)
+        padded = F.concat(F.lit("000"), F.replace(half, F.lit(":"), F.lit(":000")))
+        return F.regexp_replace(padded, r"0*(\w{4})(?::|\z)|\A000\z", "$1")
+
+    head, tail = digits(1), digits(-1)
+    expanded = F.concat(F.rpad(head, 32 - F.length(tail), "0"), tail)
+    return F.when(ip.contains(":") & groups.rlike(_IPV6), F.overlay(expanded, ending_digits, 25))
 
 
 def is_address(ip: Column) -> Column:

@@ -1,6 +1,7 @@
 """Signals of injected payloads and automated clients in a single request."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ EMPTY_AGENT = "EMPTY_UA"
 
 # Character classes counted in a decoded URL.
 COUNTED_CHARACTERS = {
-    "special_chars": r"""['"<>;%()=-]""",
-    "digit_count": "[0-9]",
-    "upper_count": "[A-Z]",
+    "special_chars": "'\"<>;%()=-",
+    "digit_count": string.digits,
+    "upper_count": string.ascii_uppercase,
 }
 # Attack vocabulary behind the keyword flags. It is broader than the labelling signatures.
 KEYWORD_PATTERNS = {
-    "has_sql_kw": r"\b(union|select|insert|update|delete|drop|information_schema|sleep|benchmark)\b",
+    "has_sql_kw": (
+        r"\b(union|select|insert|update|delete|drop|information_schema|sleep|benchmark)\b"
+    ),
     "has_script_tag": r"<script|javascript:|onerror|onload|alert\(|<svg",
     "has_traversal": r"\.\./|\.\.\\|%2e%2e|/etc/passwd|win\.ini",
     "has_cmd_kw": r";\s*(cat|whoami|id|ls)|\|\s*whoami|&&\s*id|/bin/sh",
@@ -32,28 +35,43 @@ BOT_AGENTS = "bot crawler spider slurp bingpreview".split()
 COMMON_METHODS = ("GET", "POST", "HEAD")
 
 
+def character_counts(text: Column) -> dict[str, Column]:
+    """The text's number of characters in each of the counted classes.
+
+    One translation turns every character into the first of its class, so that counting a class
+    takes no regular expression.
+    """
+    classes = COUNTED_CHARACTERS.values()
+    firsts = "".join(members[0] * len(members) for members in classes)
+    folded = F.translate(text, "".join(classes), firsts)
+    return {
+        name: F.octet_length(folded) - F.octet_length(F.replace(folded, F.lit(members[0])))
+        for name, members in COUNTED_CHARACTERS.items()
+    }
+
+
 def entropy(text: Column) -> Column:
     """Shannon entropy of the text's code points, in bits; 0 for empty text.
 
-    Counts are summed in sorted order, so texts with the same counts get the very same number.
+    For n code points it is ``(n log n - sum(c log c)) / n``, where only counts c above 1 matter.
+    They are summed in sorted order, so texts with the same counts get the very same number.
     """
 
-    def occurrences(character: Column) -> Column:
-        removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, character))
-        return removed_bytes / F.octet_length(character)
-
     def x_log_x(count: Column) -> Column:
-        return F.when(count > 1, count * F.ln(count)).otherwise(0.0)
+        return count * F.ln(count)
 
     length = F.length(text)
-    counts = F.sort_array(F.transform(F.array_distinct(F.split(text, "")), occurrences))
+    in_order = F.array_join(F.sort_array(F.split(text, "")), "")
+    runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1++"), 0)
+    counts = F.sort_array(F.transform(runs, F.length))
     repetition = F.aggregate(counts, F.lit(0.0), lambda total, count: total + x_log_x(count))
     return F.when(text != "", (x_log_x(length) - repetition) / length / math.log(2)).otherwise(0.0)
 
 
 def parameter_count(query: Column) -> Column:
     """Number of ``&``-separated parts of a query; 0 for an empty one."""
-    return F.when(query == "", 0).otherwise(F.regexp_count(query, F.lit("&")) + 1)
+    separators = F.octet_length(query) - F.octet_length(F.replace(query, F.lit("&")))
+    return F.when(query == "", 0).otherwise(separators + 1)
 
 
 def flag(condition: Column) -> Column:

@@ -4,19 +4,25 @@
 one. Validation needs both distinctions, so documents are parsed into variants instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import empty_array
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of two members of one name count. Spark has only a session setting for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The one complete JSON value that ``text`` holds, as a variant; otherwise null.
 
-    Of a member given twice the last counts. Spark offers that only as a session setting, which
-    this function turns on.
+    This applies :func:`allow_repeated_members` to the active session.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_members(SparkSession.active())
     # The parser ignores whatever follows the first value. Inside an array it has to read on, and
     # it reaches the text's own hash as the second element only if the text was a single value.
     seal = F.xxhash64(text)
@@ -54,9 +60,20 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def member_texts(value: Column, names: Iterable[str]) -> Column:
+    """A struct with :func:`as_text` of each named member, read in one pass over the object."""
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    return F.try_variant_get(value, "$", f"struct<{fields}>")
+
+
+def is_string(value: Column) -> Column:
+    """Whether the value is a string; null if it is absent."""
+    return F.schema_of_variant(value) == "STRING"
+
+
 def as_string(value: Column) -> Column:
     """The value if it is a string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+    return F.when(is_string(value), as_text(value))
 
 
 def as_number(value: Column, data_type: str = "double") -> Column:

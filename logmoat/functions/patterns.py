@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logmoat.functions.logic import any_of
 
 _MAX_REQUIRED_WORDS = 40
+_EVERYDAY_PUNCTUATION = " /.-_=&?:,%"
 _REPEATS = (regex_syntax.MAX_REPEAT, regex_syntax.MIN_REPEAT)
 _TOKEN = re.compile(
     r"""
@@ -90,7 +91,12 @@ def _required_in(sequence: Iterable[tuple]) -> set[str]:
             options.append(set().union(*alternatives) if all(alternatives) else set())
         elif kind is regex_syntax.SUBPATTERN or (kind in _REPEATS and argument[0] > 0):
             options.append(_required_in(argument[-1]))
-    return max(filter(None, options), key=lambda words: min(map(len, words)), default=set())
+    return max(filter(None, options), key=lambda words: min(map(_rarity, words)), default=set())
+
+
+def _rarity(word: str) -> int:
+    """Longer words are rarer, and a quote or semicolon is rarer than any short word."""
+    return sum(1 if char.isalnum() or char in _EVERYDAY_PUNCTUATION else 4 for char in word)
 
 
 def pattern_error(spark: SparkSession, pattern: str) -> str | None:

@@ -12,11 +12,18 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 SIZE_UNITS = ("B", "KB", "MB", "GB", "TB")
 
 
-def trim_space(text: Column | str) -> Column:
+def trim_space(text: Column) -> Column:
     """Remove ASCII white space at both ends."""
     return F.btrim(text, F.lit(ASCII_SPACE))
 
 
+def trimmed(column: str) -> Column:
+    """:func:`trim_space` of a column. That indexes the whole text, so the ends are tested first."""
+    text = F.col(column)
+    has_bare_ends = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    return F.when(has_bare_ends, text).otherwise(trim_space(text))
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

@@ -1,6 +1,11 @@
-"""URL decoding, splitting and path normalisation. No input makes these fail."""
+"""URL decoding, splitting and path normalisation. No input makes these fail.
+
+A regular expression costs as much as dozens of substring operations, and nearly all URLs are
+ordinary. So each function recognises the ordinary case first and spares it the general treatment.
+"""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +20,14 @@ ROOT_ALIASES = ("/index", "/index.html", "/index.htm", "/index.php", "/default.a
 _ENCODED = r"\+|%[0-9A-Fa-f]{2}"
 _MALFORMED_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _SURROGATE_LEAD_BYTE = r"%[Ee][Dd](?=%[ABab][0-9A-Fa-f])"
-_PATH = r"\A[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
-_QUERY = r"\A[^?#]*+\?([^#]*)"
-_ROOT_OR_TRAILING_SLASHES = rf"\A(?:{'|'.join(map(re.escape, ROOT_ALIASES))})\z|(?<!/)/++\z"
-
+# An escape that is malformed, may start a surrogate, or leaves a % or + for another pass.
+_AWKWARD_ESCAPE = r"%(?:2[5Bb]|[Ee][Dd]|(?![0-9A-Fa-f]{2}))"
 
-def _decode_pass(text: Column) -> Column:
-    # url_decode rejects malformed escapes, so their percent sign is escaped first. It would also
-    # fold an encoded surrogate into one U+FFFD, although each of its bytes is invalid UTF-8.
-    well_formed = F.regexp_replace(text, _MALFORMED_ESCAPE, "%25")
-    return F.url_decode(F.regexp_replace(well_formed, _SURROGATE_LEAD_BYTE, "%FF"))
+_PATH = r"\A[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?]*)?([^?]*)"
+_ANY_ROOT_ALIAS = "|".join(map(re.escape, ROOT_ALIASES))
+_ROOT_OR_TRAILING_SLASHES = rf"\A(?:{_ANY_ROOT_ALIAS})\z|(?<!/)/++\z"
+_NORMAL_SEGMENT = f"/[{string.ascii_lowercase}{string.digits}._~-]++"
+_STARTS_WITH_NORMAL_PATH = rf"\A(?!{_ANY_ROOT_ALIAS})(?:(?:{_NORMAL_SEGMENT})++|/)(?:\?|\z)"
 
 
 def decode_url(url: Column, passes: int = DECODE_PASSES) -> Column:
@@ -32,35 +35,61 @@ def decode_url(url: Column, passes: int = DECODE_PASSES) -> Column:
     decoded = url
     for _ in range(passes):
         decoded = _decode_pass(decoded)
-    return F.when(url.contains("%") | url.contains("+"), decoded).otherwise(url)
+    shortcuts = [(_is_unencoded(url), url), (~url.rlike(_AWKWARD_ESCAPE), F.url_decode(url))]
+    return first_case(shortcuts, decoded)
 
 
 def encoding_depth(url: Column, passes: int = DECODE_PASSES) -> Column:
     """How many of the decoding passes change the URL."""
-    cases = []
+    cases = [(_is_unencoded(url), 0), (~url.rlike(_AWKWARD_ESCAPE), 1)]
     for depth in range(passes):
         cases.append((~url.rlike(_ENCODED), depth))
         url = _decode_pass(url)
     return first_case(cases, passes)
 
 
-def _without_line_controls(url: Column) -> Column:
-    return F.regexp_replace(url, r"[\t\r\n]", "")
-
-
 def url_path(url: Column) -> Column:
     """The path, without scheme, authority, query and fragment."""
-    return F.regexp_extract(_without_line_controls(url), _PATH, 1)
+    return F.regexp_extract(_before_fragment(url), _PATH, 1)
 
 
 def url_query(url: Column) -> Column:
     """The query, without its question mark and the fragment; empty if there is none."""
-    return F.regexp_extract(_without_line_controls(url), _QUERY, 1)
+    return after_question_mark(_before_fragment(url))
+
+
+def after_question_mark(url: Column) -> Column:
+    """All that follows the first question mark; empty if there is none."""
+    return F.substr(url, F.length(F.substring_index(url, "?", 1)) + 2)
 
 
 def normalize_path(path: Column) -> Column:
     """One spelling per resource: lower case, single slashes, no controls or trailing slash."""
     collapsed = F.regexp_replace(trim_space(F.lower(path)), "//+", "/")
-    printable = F.regexp_replace(collapsed, r"[\x00-\x1f\x7f]", "")
+    printable = F.regexp_replace(collapsed, r"\p{Cntrl}", "")
     stem = F.regexp_replace(printable, _ROOT_OR_TRAILING_SLASHES, "")
     return F.regexp_replace(stem, r"\A\z", "/")
+
+
+def normalized_url_path(url: Column) -> Column:
+    """:func:`normalize_path` of :func:`url_path`."""
+    already_normal = F.when(url.rlike(_STARTS_WITH_NORMAL_PATH), F.substring_index(url, "?", 1))
+    return already_normal.otherwise(normalize_path(url_path(url)))
+
+
+def _is_unencoded(url: Column) -> Column:
+    return ~url.contains("%") & ~url.contains("+")
+
+
+def _decode_pass(text: Column) -> Column:
+    # url_decode rejects malformed escapes, so their percent sign is escaped first. It would also
+    # fold an encoded surrogate into one U+FFFD, although each of its bytes is invalid UTF-8.
+    well_formed = F.regexp_replace(text, _MALFORMED_ESCAPE, "%25")
+    return F.url_decode(F.regexp_replace(well_formed, _SURROGATE_LEAD_BYTE, "%FF"))
+
+
+def _before_fragment(url: Column) -> Column:
+    """The URL up to its first ``#``, without the tabs and line ends that browsers ignore."""
+    for ignored in "\t\r\n":
+        url = F.replace(url, F.lit(ignored))
+    return F.substring_index(url, "#", 1)

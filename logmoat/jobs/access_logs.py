@@ -15,13 +15,14 @@ from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.client_windows import WINDOW_FEATURES, with_window_features
 from logmoat.operators.labelling import is_attack, known_labels, label_requests
 from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES, with_request_features
-from logmoat.operators.traffic import label_counts
+from logmoat.reports.traffic import label_counts
 from logmoat.rules.web import Signature, load_signatures
 from logmoat.scratch import materialize, stage
 from logmoat.session import run_together
 from logmoat.sinks.files import replace_daily_table, write_lines, write_parquet
 from logmoat.sources import access_log
-from logmoat.sources.text_files import Paths, read_log_lines
+from logmoat.sources.records import PARSED, REJECTED, parsed_requests
+from logmoat.sources.text_files import Paths, scan_log_lines
 
 FEATURE_TABLE_COLUMNS = (
     "line_id", "ip", "remote_user", "ts", "method", "raw_url", "decoded_url", "path", "query",
@@ -44,7 +45,7 @@ def convert_log(lines: DataFrame, output_path: str, quarantine_path: str) -> Dat
     """Write the typed requests and the rejected lines as Parquet, and return the former."""
     outcomes = materialize(access_log.without_parsed_text(access_log.parse_access_lines(lines)))
     writes = {
-        "requests": partial(write_parquet, access_log.parsed_requests(outcomes), output_path),
+        "requests": partial(write_parquet, parsed_requests(outcomes), output_path),
         "rejects": partial(write_parquet, access_log.rejected_lines(outcomes), quarantine_path),
     }
     return run_together(lines.sparkSession, writes)["requests"]
@@ -105,8 +106,8 @@ def _clean_and_count_rejects(lines: DataFrame) -> tuple[DataFrame, int]:
     """
     outcome = F.col("outcome")
     stored = stage(clean_requests(access_log.parse_access_lines(lines), "line_id", ["outcome"]))
-    rejects = stored.where(outcome == access_log.REJECTED).select("copies").collect()
-    return stored.where(outcome == access_log.PARSED), sum(row.copies for row in rejects)
+    rejects = stored.where(outcome == REJECTED).select("copies").collect()
+    return stored.where(outcome == PARSED), sum(row.copies for row in rejects)
 
 
 def logs_to_features(
@@ -118,6 +119,6 @@ def logs_to_features(
 ) -> FeatureRun:
     """:func:`build_feature_table` for text files. A missing log or rule file fails at once."""
     signatures = load_signatures(rules_path)
-    lines = read_log_lines(spark, log_paths)
+    lines = scan_log_lines(spark, log_paths)
     named = ", ".join(map(str, log_paths)) if isinstance(log_paths, (list, tuple)) else log_paths
     return build_feature_table(lines, output_path, summary_path, named, signatures)

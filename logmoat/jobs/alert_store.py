@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from logmoat.operators import alerts, notifications
 from logmoat.operators.endpoint_scores import score_events
-from logmoat.operators.lookup import join_lookup
 from logmoat.operators.telemetry import redact_commands
 from logmoat.operators.triage import apply_feedback
+from logmoat.primitives.lookup import join_lookup
 from logmoat.rules.endpoint import EndpointRule
 from logmoat.scratch import materialize
 from logmoat.sinks import tables

@@ -11,7 +11,7 @@ from logmoat.operators.telemetry import AUTORUN_SOURCE, telemetry_feed
 from logmoat.rules.endpoint import EndpointRule, load_endpoint_rules
 from logmoat.scratch import stage
 from logmoat.sinks import tables
-from logmoat.sinks.store import Store
+from logmoat.sinks.store import Store, around
 
 
 def detect_on_fleet(
@@ -30,6 +30,6 @@ def detect_on_fleet(
     command = F.col("cmdline")
     masked = F.when(F.col("source") == AUTORUN_SOURCE, limit_command(mask_secrets(command)))
     feed = stage(tested.withColumn("cmdline", masked.otherwise(command)))
-    stored = store.read(tables.TELEMETRY)
+    stored = store.read(tables.TELEMETRY, around(feed))
     new = resolve_hits(feed, rules).join(stored, ["source", "origin_id", "item_no"], "left_anti")
     store.commit({tables.TELEMETRY: new})

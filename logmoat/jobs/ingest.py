@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.scores import SEVERITY_FLOORS
-from logmoat.functions.text import or_default, trim_space
+from logmoat.functions.text import or_default, trimmed
 from logmoat.jobs.uploads import analyze_lines
 from logmoat.ml.bundle import Bundle, with_model_outputs
 from logmoat.operators import alerts
@@ -19,12 +19,12 @@ from logmoat.operators.cleaning import with_url_parts
 from logmoat.operators.endpoint_scores import HEARTBEAT, score_rule_hits
 from logmoat.operators.hosts import refresh_hosts
 from logmoat.operators.labelling import BENIGN
-from logmoat.operators.lookup import keep_matching
 from logmoat.operators.notifications import urgent_alerts
 from logmoat.operators.novelty import BASELINE_KEYS, first_sightings, with_novelty
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import POSTED_RULE_SEVERITY, score_requests
 from logmoat.operators.telemetry import redact_commands
+from logmoat.primitives.lookup import keep_matching
 from logmoat.rules.web import Signature
 from logmoat.scratch import materialize, stage
 from logmoat.session import run_together
@@ -42,6 +42,7 @@ _AGENT_EVIDENCE = (
     "sent_ts", "source", "host", "agent_id", "actor", "action", "target", "name", "pid", "ppid",
     "parent_name", "exe", "cmdline", "remote_ip", "remote_port", "attrs_json", "rule_hits",
 )
+_WEB_SCORES = ("rule_id", "ml_prob", "anomaly", "score", "severity", "reasons")
 _WEB_EVIDENCE = ("actor", "action", "target", "status", "ua", "label", "rule_ids")
 
 
@@ -67,7 +68,7 @@ def upsert_hosts(store: Store, batches: DataFrame) -> None:
 def ingest_agent_batches(store: Store, batches: DataFrame) -> None:
     """Load the agent batches not yet loaded: hosts, baselines, events, alerts and notifications."""
     validated = _pending_batches(store, batches, posted.AGENT_ROUTE)
-    received = stage(redact_commands(posted.agent_events(validated)))
+    received = materialize(redact_commands(posted.agent_events(validated)))
     events = received.withColumnsRenamed(_POSTED_AS_ORIGIN).where(F.col("action") != HEARTBEAT)
     unseen = materialize(
         first_sightings(events, _ORIGIN).join(
@@ -91,26 +92,37 @@ def ingest_agent_batches(store: Store, batches: DataFrame) -> None:
 
 
 def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: Bundle | None = None) -> None:
-    """Load the web-log batches not yet loaded: score their records, store events, raise alerts.
+    """Load the web-log batches not yet loaded. Labels and rule ids are the sender's."""
+    validated = _pending_batches(store, batches, posted.WEBLOG_ROUTE)
+    records = posted.weblog_records(validated).withColumnsRenamed(_POSTED_AS_ORIGIN)
+    changes = web_record_changes(store, records, posted.WEBLOG_ROUTE, bundle)
+    store.commit({**_batch_records(validated), **changes})
+
+
+def ingest_batches(store: Store, batches: DataFrame, bundle: Bundle | None = None) -> None:
+    """Load the batches of both routes that are not yet loaded."""
+    ingest_agent_batches(store, batches)
+    ingest_weblog_batches(store, batches, bundle)
+
 
-    Labels and rule ids are the sender's. Features are recomputed, since senders need not post any.
+def web_record_changes(
+    store: Store, records: DataFrame, feed: str, bundle: Bundle | None = None
+) -> dict[Table, DataFrame]:
+    """The scored events and the alerts that labelled web-log records add to the store.
+
+    Features are computed here from URL, method and status, so senders need not post any.
     """
-    validated = _pending_batches(store, batches, posted.WEBLOG_ROUTE)
-    records = _as_web_events(posted.weblog_records(validated), "weblog")
-    requests = records.withColumnsRenamed({"raw_url": "url", **_POSTED_AS_ORIGIN}).withColumn(
-        "method", F.upper(trim_space("method"))
+    events = _as_web_events(records, "weblog")
+    requests = events.withColumnRenamed("raw_url", "url").withColumn(
+        "method", F.upper(trimmed("method"))
     )
     predicted = with_model_outputs(with_request_features(with_url_parts(requests)), bundle)
-    scored = stage(score_requests(predicted, POSTED_RULE_SEVERITY))
-    hits = alerts.web_hits(alerts.with_evidence(scored, _WEB_EVIDENCE))
-    changed = _alert_changes(store, hits, posted.WEBLOG_ROUTE)
-    store.commit(
-        {
-            **_batch_records(validated),
-            tables.EVENTS: _as_events(scored, changed, posted.WEBLOG_ROUTE),
-            tables.ALERTS: changed,
-        }
+    scored = materialize(
+        score_requests(predicted, POSTED_RULE_SEVERITY).select(*events.columns, *_WEB_SCORES)
     )
+    hits = alerts.web_hits(alerts.with_evidence(scored, _WEB_EVIDENCE))
+    changed = _alert_changes(store, hits, feed)
+    return {tables.EVENTS: _as_events(scored, changed, feed), tables.ALERTS: changed}
 
 
 def ingest_uploads(

@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmoat.functions.urls import after_question_mark
 from logmoat.ml.bundle import Bundle, with_model_outputs
 from logmoat.operators.cleaning import with_url_parts
 from logmoat.operators.labelling import apply_signatures
-from logmoat.operators.ordering import top_rows
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import score_requests
+from logmoat.primitives.ordering import top_rows
 from logmoat.rules.web import Signature
 from logmoat.scratch import materialize
 from logmoat.session import run_together
 from logmoat.sinks.files import write_csv, write_json
-from logmoat.sources.mixed_log import FIELD_DEFAULTS
+from logmoat.sources.records import FIELD_DEFAULTS
 
 EVIDENCE_COLUMNS = (
     "request_id", "ts", "ip", "method", "url", "status",
@@ -32,7 +33,7 @@ def scan_urls(
     A bare URL's query is all that follows its first question mark, fragment included.
     """
     assumed = {name: F.lit(FIELD_DEFAULTS[name]) for name in ("method", "status", "ua")}
-    query = F.regexp_extract("decoded_url", r"(?s)\?(.*)", 1)
+    query = after_question_mark(F.col("decoded_url"))
     requests = with_url_parts(urls.select("url").distinct()).withColumns(
         {**assumed, "referrer": F.lit(None).cast("string"), "query": query}
     )

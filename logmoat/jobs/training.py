@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from logmoat.ml import sampling
 from logmoat.ml.bundle import CLASSIFIERS, FOREST, load_bundle, save_bundle, train_bundle
 from logmoat.ml.catalogue import feature_catalogue
-from logmoat.ml.classifiers import fit_forest
+from logmoat.ml.classifiers import Classifier, fit_forest
 from logmoat.ml.matrix import CONTINUOUS_FEATURES, captures_as_requests, feature_matrix
 from logmoat.ml.metrics import DECISION_THRESHOLD, METRICS, class_weighted_metrics, evaluate_scores
 from logmoat.ml.sampling import SEED, held_out_rows, training_rows, with_split
 from logmoat.ml.smote import smote
+from logmoat.ml.training_set import TrainingSet
 from logmoat.operators.labelling import is_attack
-from logmoat.operators.ordering import top_per_group
+from logmoat.primitives.lookup import once_per_key
+from logmoat.primitives.ordering import top_per_group
 from logmoat.scratch import stage
 from logmoat.session import run_together
 from logmoat.sinks.files import write_csv, write_parquet
 
 QUICK_FIT_ROWS = 50_000
 TUNING_TEST_SHARE = 0.2
+RESAMPLERS = {"under": sampling.undersample, "over": sampling.oversample, "smote": smote}
 
 _EXAMPLES = 3
 
@@ -59,7 +62,7 @@ def train_suite(
     save_bundle(spark, train_bundle(training, seed=seed), bundle_path)
 
     bundle = load_bundle(spark, bundle_path)
-    metrics = bundle.evaluate(bundle.predict(held_out_rows(split))).select(
+    metrics = bundle.evaluate(bundle.predict_matrix(held_out_rows(split))).select(
         "model",
         F.lit(training.count()).cast("bigint").alias("train_rows"),
         "test_rows",
@@ -90,7 +93,7 @@ def fine_tune(
     save_bundle(spark, bundle, bundle_path)
 
     def evaluate(corpus: str) -> DataFrame:
-        predicted = bundle.models[FOREST].score(held_out_rows(splits[corpus]), corpus)
+        predicted = _score_held_out(bundle.models[FOREST], splits[corpus], corpus)
         return evaluate_scores(predicted, {corpus: DECISION_THRESHOLD}).select(
             F.col("detector").alias("corpus"),
             F.lit(training[corpus].count()).cast("bigint").alias("train_rows"),
@@ -133,17 +136,17 @@ def compare_balancing(matrix: DataFrame, output_path: str, seed: int = SEED) ->
     split = with_split(matrix.select("request_id", *CONTINUOUS_FEATURES, "y"), seed=seed)
     methods = {
         "none": lambda rows: rows,
-        "under": partial(sampling.undersample, seed=seed),
-        "over": partial(sampling.oversample, seed=seed),
-        "smote": partial(smote, seed=seed),
+        **{name: partial(resample, seed=seed) for name, resample in RESAMPLERS.items()},
         "class_weight": sampling.with_class_weights,
     }
 
     def run_trial(treat: Callable[[DataFrame], DataFrame]) -> _Trial:
-        training = stage(treat(training_rows(split)).drop("class_rows", "class_share_pct"))
-        forest = fit_forest(training, CONTINUOUS_FEATURES, seed, "weight" in training.columns)
-        metrics = class_weighted_metrics(forest.score(held_out_rows(split), FOREST), FOREST)
-        return _Trial(training, {"train_samples": training.count(), **metrics.first().asDict()})
+        rows = treat(training_rows(split)).drop("class_rows", "class_share_pct")
+        training = TrainingSet.of(rows, CONTINUOUS_FEATURES)
+        forest = fit_forest(training, seed, balanced="weight" in rows.columns)
+        metrics = class_weighted_metrics(_score_held_out(forest, split, FOREST), FOREST).first()
+        size = sum(training.class_sizes.values())
+        return _Trial(rows, {"train_samples": size, **metrics.asDict()})
 
     trials = run_together(spark, {name: partial(run_trial, how) for name, how in methods.items()})
     best = max(trials, key=lambda name: trials[name].figures["f1_weighted"])
@@ -156,3 +159,7 @@ def compare_balancing(matrix: DataFrame, output_path: str, seed: int = SEED) ->
         f"{', '.join(f'{score} double' for score in scores)}, is_best boolean",
     )
     return comparison.withColumns({score: F.round(score, 4) for score in scores})
+
+
+def _score_held_out(model: Classifier, split: DataFrame, output: str) -> DataFrame:
+    return once_per_key(held_out_rows(split), model.features, partial(model.score, output=output))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.addresses import is_address
 from logmoat.ml.bundle import Bundle, load_scoring_bundle, with_model_outputs
-from logmoat.operators import upload_reports
-from logmoat.operators.audit_report import EVIDENCE_ROWS, audit_reports
 from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.labelling import label_requests
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import score_requests
+from logmoat.reports import upload_reports
+from logmoat.reports.audit_report import EVIDENCE_ROWS, audit_reports
 from logmoat.rules.web import Signature, load_signatures
 from logmoat.scratch import materialize, stage
 from logmoat.sinks.files import write_json, write_lines
-from logmoat.sources.access_log import parsed_requests
+from logmoat.sources.records import parsed_requests
 from logmoat.sources.text_files import Paths, read_log_lines
 from logmoat.sources.uploads import parse_uploads
 

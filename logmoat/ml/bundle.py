@@ -17,6 +17,8 @@ from logmoat.ml.isolation import IsolationForest, fit_isolation
 from logmoat.ml.matrix import MODEL_FEATURES
 from logmoat.ml.metrics import DECISION_THRESHOLD, evaluate_scores
 from logmoat.ml.sampling import SEED
+from logmoat.ml.training_set import TrainingSet
+from logmoat.primitives.lookup import once_per_key
 from logmoat.session import run_together
 
 BUNDLE_VERSION = "1.0"
@@ -50,6 +52,10 @@ class Bundle:
             rows = model.score(rows, name)
         return rows
 
+    def predict_matrix(self, matrix: DataFrame) -> DataFrame:
+        """:meth:`predict` for a stored training table. Equal features are scored only once."""
+        return once_per_key(matrix, self.features, self.predict)
+
     def evaluate(self, predicted: DataFrame) -> DataFrame:
         """One row of metrics per ``model``, for the result of :meth:`predict` on labelled rows."""
         cutoffs = {name: None if name == ISOLATION else DECISION_THRESHOLD for name in self.models}
@@ -63,7 +69,8 @@ def train_bundle(
     seed: int = SEED,
 ) -> Bundle:
     """Fit the named models side by side."""
-    fits = {name: partial(TRAINERS[name], training, features, seed) for name in names}
+    condensed = TrainingSet.of(training, features)
+    fits = {name: partial(TRAINERS[name], condensed, seed) for name in names}
     models = run_together(training.sparkSession, fits)
     return Bundle(models, tuple(features), datetime.now(UTC).isoformat())
 

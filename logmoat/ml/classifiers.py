@@ -1,8 +1,7 @@
 """The attack classifiers, trained with MLlib."""
 
 import json
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat import filesystem
-from logmoat.ml.matrix import MODEL_FEATURES, class_sizes, feature_values
+from logmoat.ml.matrix import feature_values
 from logmoat.ml.sampling import SEED, class_weight
+from logmoat.ml.training_set import TrainingSet
 from logmoat.scratch import materialize
 
 TREES = 100
@@ -60,104 +60,77 @@ class Classifier:
         return cls(tuple(description["features"]), model, constant)
 
 
-def fit_logistic(
-    training: DataFrame, features: Sequence[str] = MODEL_FEATURES, seed: int = SEED
-) -> Classifier:
+def fit_logistic(training: TrainingSet, seed: int = SEED) -> Classifier:
     """Logistic regression on standardised features, with unit L2 penalty. It needs no seed."""
+    if len(training.class_sizes) < 2:
+        return _constant(training)
+    standardise = StandardScaler(inputCol=_VECTOR, outputCol="_scaled", withMean=True)
+    scaler = standardise.fit(_with_vector(training.rows, training.features))
+    # MLlib minimises the mean loss, so a penalty on the summed loss is divided by the rows.
+    regression = LogisticRegression(
+        featuresCol="_scaled",
+        regParam=1 / sum(training.class_sizes.values()),
+        standardization=False,
+        maxIter=1_000,
+        tol=1e-9,
+        **_TARGET,
+    )
+    return _classifier(training, scaler, regression.fit(scaler.transform(_examples(training))))
+
 
-    def stages(sizes: Mapping[int, int]) -> list[Transformer]:
-        standardise = StandardScaler(inputCol=_VECTOR, outputCol="_scaled", withMean=True)
-        scaler = standardise.fit(_with_vector(training, features))
-        # MLlib minimises the mean loss, so a penalty on the summed loss is divided by the rows.
-        regression = LogisticRegression(
-            featuresCol="_scaled",
-            regParam=1 / sum(sizes.values()),
-            standardization=False,
-            maxIter=1_000,
-            tol=1e-9,
-            **_TARGET,
-        )
-        return [scaler, regression.fit(scaler.transform(_examples(training, features)))]
-
-    return _fit(training, features, stages)
-
-
-def fit_forest(
-    training: DataFrame,
-    features: Sequence[str] = MODEL_FEATURES,
-    seed: int = SEED,
-    balanced: bool = True,
-) -> Classifier:
+def fit_forest(training: TrainingSet, seed: int = SEED, balanced: bool = True) -> Classifier:
     """A random forest. If ``balanced``, rows are weighted so that both classes count equally."""
+    if len(training.class_sizes) < 2:
+        return _constant(training)
+    examples = _examples(training, _BOOTSTRAP_SHARES)
+    if balanced:
+        weight = F.col("weight") * class_weight(training.class_sizes)
+        examples = examples.withColumn("weight", weight)
+    forest = RandomForestClassifier(
+        featuresCol=_VECTOR,
+        numTrees=TREES,
+        maxDepth=FOREST_DEPTH,
+        # Otherwise every level ships all trees to the tasks and walks them from their roots.
+        cacheNodeIds=True,
+        seed=seed,
+        **_TARGET,
+    )
+    return _classifier(training, forest.fit(examples))
+
 
-    def stages(sizes: Mapping[int, int]) -> list[Transformer]:
-        examples = _examples(training, features, _BOOTSTRAP_SHARES)
-        if balanced:
-            examples = examples.withColumn("weight", F.col("weight") * class_weight(sizes))
-        forest = RandomForestClassifier(
-            featuresCol=_VECTOR, numTrees=TREES, maxDepth=FOREST_DEPTH, seed=seed, **_TARGET
-        )
-        return [forest.fit(examples)]
+def fit_boosted(training: TrainingSet, seed: int = SEED) -> Classifier:
+    """Gradient-boosted trees with log-loss."""
+    if len(training.class_sizes) < 2:
+        return _constant(training)
+    boosting = GBTClassifier(
+        featuresCol=_VECTOR,
+        maxIter=TREES,
+        maxDepth=BOOSTING_DEPTH,
+        stepSize=LEARNING_RATE,
+        seed=seed,
+        **_TARGET,
+    )
+    return _classifier(training, boosting.fit(_examples(training)))
 
-    return _fit(training, features, stages)
 
+def _constant(training: TrainingSet) -> Classifier:
+    return Classifier(training.features, constant=float(max(training.class_sizes, default=0)))
 
-def fit_boosted(
-    training: DataFrame, features: Sequence[str] = MODEL_FEATURES, seed: int = SEED
-) -> Classifier:
-    """Gradient-boosted trees with log-loss."""
 
-    def stages(_: Mapping[int, int]) -> list[Transformer]:
-        boosting = GBTClassifier(
-            featuresCol=_VECTOR,
-            maxIter=TREES,
-            maxDepth=BOOSTING_DEPTH,
-            stepSize=LEARNING_RATE,
-            seed=seed,
-            **_TARGET,
-        )
-        return [boosting.fit(_examples(training, features))]
-
-    return _fit(training, features, stages)
-
-
-def _fit(
-    training: DataFrame,
-    features: Sequence[str],
-    stages: Callable[[Mapping[int, int]], list[Transformer]],
-) -> Classifier:
-    sizes = class_sizes(training)
-    if len(sizes) < 2:
-        return Classifier(tuple(features), constant=float(max(sizes, default=0)))
-    fitted = stages(sizes)
-    model = fitted[-1].setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+def _classifier(training: TrainingSet, *stages: Transformer) -> Classifier:
+    model = stages[-1]
+    model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     if getattr(model, "hasSummary", False):
         # The training summary drags the session into every scoring task, and a session that has
         # ever used an Observation cannot be serialised.
-        model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
-    return Classifier(tuple(features), PipelineModel(fitted))
+        model._java_obj.setSummary(training.rows.sparkSession._jvm.scala.Option.empty())
+    return Classifier(training.features, PipelineModel(list(stages)))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*feature_values(rows, features))))
 
 
-def _examples(training: DataFrame, features: Sequence[str], shares: int = 1) -> DataFrame:
-    """Equal rows as at most ``shares`` weighted ones: the same total loss from far fewer rows.
-
-    Request features take few distinct values, so the many passes of a fit run over a table that
-    barely grows with the log. It is partitioned and ordered by content alone. MLlib draws by
-    partition and position, so that is what makes a fit repeatable on any cluster.
-    """
-    keys = [*features, "y"]
-    distinct = materialize(training.groupBy(*keys).count())
-    # Every partition adds its own split statistics to each pass, so they grow in size as well as
-    # in number: ten partitions for 100,000 examples, a thousand for a billion.
-    partitions = math.ceil(math.sqrt(distinct.count() * shares / 1_000))
-    parts = F.least("count", F.lit(shares))
-    examples = (
-        distinct.repartition(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("weight", F.explode(F.array_repeat(F.col("count") / parts, parts.cast("int"))))
-    )
-    return materialize(_with_vector(examples, features).select(_VECTOR, "y", "weight"))
+def _examples(training: TrainingSet, shares: int = 1) -> DataFrame:
+    examples = _with_vector(training.examples(shares), training.features)
+    return materialize(examples.select(_VECTOR, "y", "weight"))

@@ -7,7 +7,6 @@ is under a megabyte, whatever the size of the training set.
 
 import json
 import sys
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat import filesystem
-from logmoat.ml.matrix import MODEL_FEATURES, class_sizes, feature_values
+from logmoat.ml.matrix import feature_values
 from logmoat.ml.sampling import SEED, draw_below
-from logmoat.operators.ordering import top_per_group
+from logmoat.ml.training_set import TrainingSet
+from logmoat.primitives.ordering import top_per_group
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,13 +69,10 @@ class IsolationForest:
         return cls(**saved | {"features": tuple(saved["features"])})
 
 
-def fit_isolation(
-    training: DataFrame, features: Sequence[str] = MODEL_FEATURES, seed: int = SEED
-) -> IsolationForest:
+def fit_isolation(training: TrainingSet, seed: int = SEED) -> IsolationForest:
     """Grow the forest on the benign training rows, or on all of them if none is benign."""
-    features = list(features)
-    sizes = class_sizes(training)
-    normal = training.where(F.col("y") == 0) if 0 in sizes else training
+    features, sizes = list(training.features), training.class_sizes
+    normal = training.rows.where(F.col("y") == 0) if 0 in sizes else training.rows
     available = sizes.get(0, sum(sizes.values()))
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from logmoat.operators.labelling import is_attack
-from logmoat.operators.request_features import with_request_features
+from logmoat.operators.request_features import FLAG_FEATURES, with_request_features
 
 MODEL_FEATURES = (
     "url_length",
@@ -25,7 +26,7 @@ MODEL_FEATURES = (
     "is_rare_method",
     "is_404",
 )
-# The features between which it makes sense to interpolate.
+# The measures of a URL on which ways of balancing the classes are compared.
 CONTINUOUS_FEATURES = (
     "url_length",
     "query_length",
@@ -35,6 +36,14 @@ CONTINUOUS_FEATURES = (
     "digit_ratio",
 )
 
+_CODES_AND_IDS = ("request_id", "line_id", "y", "status", "encoding_depth", *FLAG_FEATURES)
+
+
+def continuous_features(rows: DataFrame) -> list[str]:
+    """The numeric columns that can be interpolated: all but flags, codes, ids and the target."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in _CODES_AND_IDS]
+
 
 def feature_values(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     """The named features as doubles, with 0 for any that is missing, null or NaN."""

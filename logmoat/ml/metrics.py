@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import first_case, ratio
-from logmoat.operators.quantiles import quantile, rank_histogram
+from logmoat.primitives.quantiles import quantile, rank_histogram
 
 DECISION_THRESHOLD = 0.5
 # Without a threshold of its own, a score predicts an attack above this quantile of the scores.

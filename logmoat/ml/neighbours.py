@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import floor_div, number_array
-from logmoat.operators.ordering import number_rows, top_per_group
+from logmoat.primitives.ordering import number_rows, top_per_group
 from logmoat.scratch import materialize
 
 # The task functions below travel with the job, so executors need not have this package installed.

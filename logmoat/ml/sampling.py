@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import any_of, first_case
 from logmoat.ml.matrix import class_sizes
-from logmoat.operators.ordering import number_rows
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import number_rows
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -73,9 +74,7 @@ def uniform_sample(matrix: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     return matrix.where(_among_all(matrix, draw(seed, "sample", "request_id"), size))
 
 
-def with_split(
-    matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
+def with_split(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for ``test_share`` of each class, rounded half up, else ``train``.
 
     A class of one row cannot be on both sides. Then classes are ignored, and the test size is
@@ -132,9 +131,14 @@ def with_kept(matrix: DataFrame, seed: int = SEED) -> DataFrame:
     return matrix.withColumn("kept", lowest_draws(matrix, drawn, F.col("y"), quotas))
 
 
+def kept_rows(marked: DataFrame) -> DataFrame:
+    """The rows that :func:`with_kept` chose."""
+    return marked.where("kept").drop("kept")
+
+
 def undersample(matrix: DataFrame, seed: int = SEED) -> DataFrame:
     """A balanced training set: the smaller class and as many rows of the larger one."""
-    return with_kept(matrix, seed).where("kept").drop("kept")
+    return kept_rows(with_kept(matrix, seed))
 
 
 def minority_deficit(matrix: DataFrame) -> tuple[int, int, int]:
@@ -144,23 +148,15 @@ def minority_deficit(matrix: DataFrame) -> tuple[int, int, int]:
     return minority, sizes[minority], max(sizes.values()) - sizes[minority]
 
 
-def with_copies(matrix: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``copies``: 1, plus the draws with replacement that fill up the smaller class."""
+def oversample(matrix: DataFrame, seed: int = SEED) -> DataFrame:
+    """A balanced training set: all rows, and draws with replacement from the smaller class.
+
+    Each draw looks up its row, so the copies of even a single row are made on all executors.
+    """
     minority, size, deficit = minority_deficit(matrix)
     if not deficit:
-        return matrix.withColumn("copies", F.lit(1).cast("bigint"))
-    members = matrix.where(F.col("y") == minority)
+        return matrix
+    members = number_rows(matrix.where(F.col("y") == minority), ["request_id"], "index")
     drawn_index = draw_below(size, seed, "oversample", "id").alias("index")
-    draws = matrix.sparkSession.range(deficit).groupBy(drawn_index).count()
-    return (
-        number_rows(members, ["request_id"], "index")
-        .join(draws, "index", "left")
-        .unionByName(matrix.where(F.col("y") != minority), allowMissingColumns=True)
-        .select(*matrix.columns, (F.zeroifnull("count") + 1).alias("copies"))
-    )
-
-
-def oversample(matrix: DataFrame, seed: int = SEED) -> DataFrame:
-    """A balanced training set in which rows of the smaller class repeat."""
-    repeated = F.explode(F.sequence(F.lit(1), "copies"))
-    return with_copies(matrix, seed).withColumn("copy", repeated).select(*matrix.columns)
+    draws = matrix.sparkSession.range(deficit).select(drawn_index)
+    return matrix.unionByName(join_lookup(draws, members, ["index"]).drop("index"))

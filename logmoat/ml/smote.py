@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.ml.matrix import CONTINUOUS_FEATURES
+from logmoat.ml.matrix import continuous_features
 from logmoat.ml.neighbours import nearest_neighbours
 from logmoat.ml.sampling import SEED, draw, draw_below, minority_deficit
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import number_rows, top_per_group
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import number_rows, top_per_group
 from logmoat.scratch import materialize
 
 NEIGHBOURS = 3
@@ -17,16 +17,17 @@ NEIGHBOURS = 3
 
 def synthesize(
     matrix: DataFrame,
-    features: Sequence[str] = CONTINUOUS_FEATURES,
+    features: Sequence[str] | None = None,
     neighbours: int = NEIGHBOURS,
     seed: int = SEED,
 ) -> DataFrame:
     """As many new rows of the smaller class as it lacks, numbered by ``sample_no``.
 
     Each lies ``mix`` of the way from a random row ``base_id`` to ``neighbor_id``, one of that
-    row's nearest. Only ``features`` are interpolated; any other column is the base row's.
+    row's nearest. Only ``features``, by default all continuous ones, are compared and
+    interpolated; any other column is the base row's.
     """
-    features = list(features)
+    features = list(features or continuous_features(matrix))
     minority, size, deficit = minority_deficit(matrix)
     members = matrix.where((F.col("y") == minority) & F.lit(deficit > 0))
     samples = matrix.sparkSession.range(1, deficit + 1).select(
@@ -34,7 +35,7 @@ def synthesize(
         draw_below(max(size, 1), seed, "smote base", "id").alias("index"),
         (F.shiftrightunsigned(draw(seed, "smote mix", "id"), 11) / 2.0**53).alias("mix"),
     )
-    bases = samples.join(number_rows(members, ["request_id"], "index"), "index")
+    bases = join_lookup(samples, number_rows(members, ["request_id"], "index"), ["index"])
 
     choices = F.col("nearest")
     if size > 1:
@@ -79,11 +80,12 @@ def _nearest_by_location(members: DataFrame, features: list[str], count: int) ->
     return links.join(targets, "request_id").groupBy(*features).agg(nearest.alias("nearest"))
 
 
-def smote(
-    matrix: DataFrame, features: Sequence[str] = CONTINUOUS_FEATURES, seed: int = SEED
-) -> DataFrame:
-    """A balanced training set of original and synthetic rows. The latter have negative ids."""
-    synthetic = synthesize(matrix, features, seed=seed)
-    return matrix.unionByName(
-        synthetic.withColumn("request_id", -F.col("sample_no")).select(*matrix.columns)
-    )
+def with_synthetic_rows(matrix: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """The original rows and those of :func:`synthesize`, which get negative ids."""
+    renumbered = synthetic.withColumn("request_id", -F.col("sample_no"))
+    return matrix.unionByName(renumbered.select(*matrix.columns))
+
+
+def smote(matrix: DataFrame, features: Sequence[str] | None = None, seed: int = SEED) -> DataFrame:
+    """A balanced training set of original and synthetic rows."""
+    return with_synthetic_rows(matrix, synthesize(matrix, features, seed=seed))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import non_empty
 from logmoat.functions.times import MICROS, micros_between, slot_number
-from logmoat.operators.ordering import number_rows
+from logmoat.primitives.ordering import number_rows
 from logmoat.scratch import materialize
 from logmoat.sources.posted_batches import WEB_HOST
 

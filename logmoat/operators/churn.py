@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import floor_div
 from logmoat.functions.times import MICROS, micros_between
-from logmoat.operators.ordering import number_rows
-from logmoat.operators.spacing import spaced_positions
+from logmoat.primitives.ordering import number_rows
+from logmoat.primitives.spacing import spaced_positions
 
 BURST_CHANGES = 40
 BURST_SECONDS = 10

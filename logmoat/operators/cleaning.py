@@ -7,30 +7,16 @@ from pyspark.sql import functions as F
 
 from logmoat.functions import urls
 from logmoat.functions.features import EMPTY_AGENT
-from logmoat.functions.text import or_default, trim_space
-
-# Two rows that agree in these fields are the same request.
-REQUEST_FIELDS = (
-    "ip",
-    "remote_user",
-    "ts",
-    "method",
-    "url",
-    "proto",
-    "status",
-    "bytes",
-    "referrer",
-    "ua",
-)
-ABSENT = "-"
+from logmoat.functions.text import or_default, trimmed
+from logmoat.sources.records import ABSENT, REQUEST_FIELDS
 
 
 def normalize_fields(requests: DataFrame) -> DataFrame:
     """Give methods one spelling, and missing values one form per field."""
-    agent = trim_space("ua")
+    agent = trimmed("ua")
     return requests.withColumns(
         {
-            "method": F.upper(trim_space("method")),
+            "method": F.upper(trimmed("method")),
             "referrer": F.when(~F.col("referrer").isin(ABSENT, ""), F.col("referrer")),
             "ua": F.when(~agent.isin(ABSENT, ""), agent).otherwise(EMPTY_AGENT),
             "remote_user": or_default("remote_user", ABSENT),
@@ -42,14 +28,13 @@ def normalize_fields(requests: DataFrame) -> DataFrame:
 def with_url_parts(requests: DataFrame) -> DataFrame:
     """Rename ``url`` to ``raw_url`` and add its decoded form, encoding depth, path and query."""
     raw, decoded = F.col("raw_url"), F.col("decoded_url")
-    return (
-        requests.withColumnRenamed("url", "raw_url")
-        .withColumns(
-            {"decoded_url": urls.decode_url(raw), "encoding_depth": urls.encoding_depth(raw)}
-        )
-        .withColumns({"path_raw": urls.url_path(decoded), "query": urls.url_query(decoded)})
-        .withColumn("path", urls.normalize_path(F.col("path_raw")))
-    )
+    decoding = {"decoded_url": urls.decode_url(raw), "encoding_depth": urls.encoding_depth(raw)}
+    parts = {
+        "path_raw": urls.url_path(decoded),
+        "query": urls.url_query(decoded),
+        "path": urls.normalized_url_path(decoded),
+    }
+    return requests.withColumnRenamed("url", "raw_url").withColumns(decoding).withColumns(parts)
 
 
 def clean_requests(

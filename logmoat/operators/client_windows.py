@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import ratio
 from logmoat.functions.times import MICROS, MINUTE, slot_number
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.trailing import TrailingWindow
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.trailing import TrailingWindow
 
 WINDOW_SECONDS = 5 * MINUTE
 WINDOW_FEATURES = (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import all_cases
 from logmoat.functions.times import MICROS, micros_between, slot_number
-from logmoat.operators.columns import compute_once
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import top_per_group
-from logmoat.operators.trailing import TrailingWindow
+from logmoat.primitives.columns import compute_once
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import top_per_group
+from logmoat.primitives.trailing import TrailingWindow
 from logmoat.rules.endpoint import Burst, EndpointRule, load_endpoint_rules
 
 FAILED_LOGON_BURST = Burst("logon_failed", count=5, seconds=60)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmoat.functions.addresses import in_networks, ipv4_number
 from logmoat.functions.logic import first_case
 from logmoat.functions.text import non_empty, or_default
-from logmoat.operators.lookup import join_lookup
+from logmoat.primitives.lookup import join_lookup
 
 # Country and code of addresses that the range table does not decide.
 INTERNAL_PLACE = ("Internal / Private", "INT")

@@ -7,7 +7,7 @@ from logmoat.functions.logic import ratio
 from logmoat.functions.text import or_default
 from logmoat.functions.times import DAY, MICROS, MINUTE, slot_number
 from logmoat.operators.labelling import BENIGN, is_attack
-from logmoat.operators.lookup import join_lookup
+from logmoat.primitives.lookup import join_lookup
 from logmoat.scratch import materialize
 
 TOTAL = "All"
@@ -54,8 +54,21 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _window_pieces(windows: DataFrame, days: DataFrame) -> DataFrame:
-    """Cut windows at cell borders, on the client's active days only; equal pieces collapse."""
+def _window_days(windows: DataFrame, active_days: DataFrame) -> DataFrame:
+    """One row per window and ``day`` that it touches.
+
+    A mistyped year can make a window last for centuries, so one that spans more than two days
+    gets only the days on which its client was active.
+    """
+    first, last = slot_number("start_ts", DAY), slot_number("end_ts", DAY)
+    is_short = last - first <= 1
+    short = windows.where(is_short).withColumn("day", F.explode(F.sequence(first, last)))
+    long = windows.where(~is_short).join(active_days, "ip").where(F.col("day").between(first, last))
+    return short.unionByName(long)
+
+
+def _window_pieces(windows: DataFrame, active_days: DataFrame) -> DataFrame:
+    """Cut windows at cell borders. Of equal pieces only the winning one stays."""
     day_start = F.col("day") * _CELLS_PER_DAY
     first_cell = F.greatest(slot_number("start_ts", _CELL_SECONDS), day_start)
     last_cell = F.least(slot_number("end_ts", _CELL_SECONDS), day_start + (_CELLS_PER_DAY - 1))
@@ -63,8 +76,7 @@ def _window_pieces(windows: DataFrame, days: DataFrame) -> DataFrame:
     cell_start = F.col("cell") * cell_micros
     verdict = or_default("attack_type", UNNAMED_ATTACK).alias("ground_truth")
     return (
-        windows.join(days, "ip")
-        .where(first_cell <= last_cell)
+        _window_days(windows, active_days)
         .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
         .groupBy(
             "ip",

@@ -9,8 +9,8 @@ from logmoat.functions import json_values as js
 from logmoat.functions.logic import first_case
 from logmoat.functions.text import or_default
 from logmoat.functions.times import MICROS, micros_between
-from logmoat.operators.columns import compute_once
 from logmoat.operators.endpoint_scores import HEARTBEAT
+from logmoat.primitives.columns import compute_once
 
 # Longest silence, in seconds, of a host in each state; beyond them it is offline.
 SILENCE_LIMITS = {"online": 60, "stale": 180}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import all_cases, any_of, first_case
 from logmoat.functions.times import MINUTE, slot_number
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.trailing import TrailingWindow
+from logmoat.primitives.columns import compute_once, filter_computed
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.trailing import TrailingWindow
 from logmoat.rules.web import Signature, load_signatures
 
 BENIGN = "benign"
@@ -31,6 +32,12 @@ def is_auth_post() -> Column:
     return (F.col("method") == "POST") & auth_path
 
 
+def timed_auth_posts(requests: DataFrame) -> DataFrame:
+    """The login attempts that have a time. The test on the method is pushed down to the scan."""
+    posts = requests.where((F.col("method") == "POST") & F.col("ts").isNotNull())
+    return filter_computed(posts, is_auth_post())
+
+
 def known_labels(signatures: Sequence[Signature] | None = None) -> list[str]:
     """Every label that :func:`label_requests` can give with these signatures, sorted."""
     signatures = load_signatures() if signatures is None else signatures
@@ -42,17 +49,17 @@ def apply_signatures(
 ) -> DataFrame:
     """Add ``rule_ids`` of all matching signatures, and the first one's ``label`` and severity.
 
-    Signatures are given in order of precedence. This is a projection, so it works on streams.
+    Signatures are given in order of precedence. Rows are judged alone, so this works on streams.
     """
     signatures = load_signatures() if signatures is None else signatures
-    tests = {f"_hit_{no}": signature.condition() for no, signature in enumerate(signatures)}
-    hits = list(zip(map(F.col, tests), signatures))
+    tested = compute_once(requests, "_hits", F.array(*[rule.condition() for rule in signatures]))
+    hits = [(F.get("_hits", no), rule) for no, rule in enumerate(signatures)]
     verdict = {
         "label": first_case([(hit, rule.label) for hit, rule in hits], BENIGN),
         "signature_severity": first_case([(hit, rule.severity) for hit, rule in hits], 0),
         "rule_ids": all_cases((hit, rule.rule_id) for hit, rule in hits),
     }
-    return requests.withColumns(tests).withColumns(verdict).drop(*tests)
+    return tested.withColumns(verdict).drop("_hits")
 
 
 def label_requests(
@@ -72,8 +79,7 @@ def label_requests(
     keys = [*scope, "ip", "_period"]
     period = slot_number("ts", seconds)
     bursts = (
-        (requests if history is None else history)
-        .where(is_auth_post() & F.col("ts").isNotNull())
+        timed_auth_posts(requests if history is None else history)
         .withColumn("_period", period)
         .groupBy(*keys)
         .agg((F.count("*") >= min_posts).alias("_in_burst"))
@@ -97,7 +103,7 @@ def sliding_login_bursts(
     Adds ``posts_in_window``, and ``caught_by_minute``: whether counting by calendar period, as
     :func:`label_requests` does, flags the request too.
     """
-    posts = requests.where(is_auth_post() & F.col("ts").isNotNull())
+    posts = timed_auth_posts(requests)
     window = TrailingWindow(["ip"], seconds)
     instants = window.with_context(posts.groupBy("ip", "ts").agg(F.count("*").alias("posts")))
     in_period = F.sum(F.when(~F.col("is_context"), F.col("posts"))).over(window.whole_slot())

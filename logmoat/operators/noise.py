@@ -7,7 +7,7 @@ from logmoat.functions.addresses import in_networks
 from logmoat.functions.logic import any_of
 from logmoat.functions.patterns import matches
 from logmoat.functions.text import or_default
-from logmoat.operators.columns import compute_once
+from logmoat.primitives.columns import filter_computed
 from logmoat.rules.allowlist import Allowlist, load_allowlist
 
 
@@ -22,4 +22,4 @@ def drop_noise(requests: DataFrame, allowlist: Allowlist | None = None) -> DataF
         ]
     )
     is_noise = in_networks(F.col("ip"), allowlist.networks) | or_default(allowed, False)
-    return compute_once(requests, "_is_noise", is_noise).where("NOT _is_noise").drop("_is_noise")
+    return filter_computed(requests, ~is_noise)

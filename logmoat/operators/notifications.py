@@ -7,7 +7,7 @@ from logmoat.functions import json_values as js
 from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import or_default
 from logmoat.functions.times import MICROS
-from logmoat.operators.spacing import spaced_positions
+from logmoat.primitives.spacing import spaced_positions
 
 URGENT_SEVERITIES = ("CRITICAL", "HIGH")
 MIN_INTERVAL_SECONDS = 5

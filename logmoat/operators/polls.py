@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from logmoat.functions.logic import empty_array
 from logmoat.functions.redaction import limit_command, mask_secrets
 from logmoat.functions.text import contains_any, non_empty, or_default
-from logmoat.operators.columns import compute_once
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import with_preceding
+from logmoat.primitives.columns import compute_once
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import with_preceding
 from logmoat.sources.security_events import SYSTEM_ACCOUNT
 
 # An autorun command that contains one of these deserves a look.
@@ -117,17 +117,20 @@ def process_lineages(polls: DataFrame) -> DataFrame:
             lambda chain: F.array_distinct(F.concat(chain, chains[F.element_at(chain, -1)])),
         )
 
+    def described(chain: Column) -> Column:
+        return F.struct(
+            F.get("pids", chain[0]).alias("pid"),
+            (F.array_size(chain) - 1).alias("depth"),
+            F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
+            F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
+        )
+
     passes = F.sequence(F.lit(1), F.ceil(F.log2(F.array_size("pids") + 1)))
     start = F.transform("processes", first_step).cast("array<array<int>>")
     named = compute_once(_snapshots(polls), "names", F.transform("processes.name", _folded))
-    chain = F.col("chain")
-    return named.withColumn("chain", F.explode(F.aggregate(passes, start, doubled))).select(
-        "poll_id",
-        F.get("pids", chain[0]).alias("pid"),
-        "host",
-        (F.array_size(chain) - 1).alias("depth"),
-        F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
-        F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
+    lineages = F.transform(F.aggregate(passes, start, doubled), described)
+    return named.select("poll_id", "host", F.inline(lineages)).select(
+        "poll_id", "pid", "host", "depth", "root_pid", "lineage"
     )
 
 

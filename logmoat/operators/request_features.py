@@ -32,17 +32,13 @@ FLAG_FEATURES = (
 def with_shape_features(requests: DataFrame) -> DataFrame:
     """Add length, character mix and entropy of ``decoded_url`` and ``query``."""
     url, query = F.col("decoded_url"), F.col("query")
-    counts = {
-        name: F.regexp_count(url, F.lit(characters))
-        for name, characters in features.COUNTED_CHARACTERS.items()
-    }
     length = F.greatest("url_length", F.lit(1))
     return requests.withColumns(
         {
             "url_length": F.length(url),
             "query_length": F.length(query),
             "num_params": features.parameter_count(query),
-            **counts,
+            **features.character_counts(url),
         }
     ).withColumns(
         {

@@ -10,7 +10,7 @@ from logmoat.functions.logic import first_case
 from logmoat.functions.text import or_default
 from logmoat.operators.alerts import OPEN
 from logmoat.operators.endpoint_scores import HEARTBEAT
-from logmoat.operators.ordering import top_rows
+from logmoat.primitives.ordering import top_rows
 
 TRIAGE_SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM")
 ACKNOWLEDGED, FALSE_POSITIVE = "acknowledged", "false_positive"

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmoat.jobs import access_logs as jobs
-from logmoat.operators import log_files
 from logmoat.plans.catalog import query
+from logmoat.reports import log_files
 from logmoat.scratch import scratch_path
 from logmoat.sources.access_log import parse_access_lines
 from logmoat.sources.http_captures import parse_captures
-from logmoat.sources.tables import read_table, spread, table_path
+from logmoat.sources.tables import read_table, table_path
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log lines, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "log_lines"))
+    return read_table(spark, data_dir, "log_lines", spread=True)
 
 
 def _feature_run(spark: SparkSession, data_dir: str) -> jobs.FeatureRun:
@@ -72,4 +72,4 @@ def log_line_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 @query
 def http_capture_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled requests inside files of raw HTTP."""
-    return parse_captures(spread(read_table(spark, data_dir, "http_captures")))
+    return parse_captures(read_table(spark, data_dir, "http_captures", spread=True))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.jobs.fleet import detect_on_fleet
-from logmoat.operators import endpoint_views, polls
+from logmoat.operators import polls
 from logmoat.operators.churn import churn_bursts
 from logmoat.operators.endpoint_rules import distinct_events, with_rule_hits
 from logmoat.operators.endpoint_scores import apply_allowlist, score_events
 from logmoat.operators.hosts import host_health
 from logmoat.operators.telemetry import redact_commands
 from logmoat.plans.catalog import query
+from logmoat.reports import endpoint_views
 from logmoat.sinks.store import scratch_store
 from logmoat.sinks.tables import TELEMETRY
 from logmoat.sources.security_events import parse_security_events
-from logmoat.sources.tables import read_table, spread
+from logmoat.sources.tables import read_table
 
 _EVENT_COLUMNS = ("event_id", "host", "ts", "action", "rule_ids")
 
@@ -25,14 +26,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_events")
 
 
-def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "host_polls")
+def _polls(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "host_polls", spread)
 
 
 @query
 def security_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logon, account and process-audit events from security event-log XML."""
-    return parse_security_events(spread(_polls(spark, data_dir)))
+    return parse_security_events(_polls(spark, data_dir, spread=True))
 
 
 @query
@@ -56,7 +57,7 @@ def autorun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every process of every snapshot with all its ancestors."""
-    return polls.process_lineages(spread(_polls(spark, data_dir)))
+    return polls.process_lineages(_polls(spark, data_dir, spread=True))
 
 
 @query

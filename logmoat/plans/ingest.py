@@ -9,7 +9,7 @@ from logmoat.plans.models import archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sinks import tables
 from logmoat.sinks.store import Store, scratch_store
-from logmoat.sources.tables import read_table, spread
+from logmoat.sources.tables import read_table
 
 _ORIGIN_AS_POSTED = {"origin_id": "batch_id", "item_no": "event_no"}
 _WEB_EVENT_COLUMNS = (
@@ -19,7 +19,7 @@ _WEB_EVENT_COLUMNS = (
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ingest_batches"))
+    return read_table(spark, data_dir, "ingest_batches", spread=True)
 
 
 def _after_agent_load(spark: SparkSession, data_dir: str) -> Store:

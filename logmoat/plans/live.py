@@ -24,7 +24,8 @@ def _catch_up(
 @query
 def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving log line parsed, labelled and described."""
-    lines, output = stream_table(spark, data_dir, "log_lines"), scratch_path(spark, "followed")
+    lines = stream_table(spark, data_dir, "log_lines", spread=True)
+    output = scratch_path(spark, "followed")
     web.forward_requests(lines, output).awaitTermination()
     return spark.read.parquet(output)
 

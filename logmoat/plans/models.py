@@ -18,12 +18,13 @@ from logmoat.ml.metrics import (
     evaluate_scores,
 )
 from logmoat.ml.sampling import SEED, held_out_rows, training_rows, with_split
-from logmoat.ml.smote import synthesize
-from logmoat.operators.quantiles import exact_quantile
+from logmoat.ml.smote import synthesize, with_synthetic_rows
 from logmoat.plans.access_logs import http_capture_parse
 from logmoat.plans.catalog import query
 from logmoat.plans.requests import labelled_archive
+from logmoat.primitives.quantiles import exact_quantile
 from logmoat.scratch import scratch_path, stage
+from logmoat.sinks.files import write_parquet
 
 BASELINE_DETECTORS = ("url_length", "special_chars", "special_ratio", "digit_ratio")
 
@@ -63,19 +64,26 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 @query
 def random_undersampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Which requests stay when the larger class is cut down to the smaller."""
-    return sampling.with_kept(_matrix(spark, data_dir, features=()), seed)
+    marked = sampling.with_kept(_matrix(spark, data_dir), seed)
+    write_parquet(sampling.kept_rows(marked), scratch_path(spark, "undersampled"))
+    return marked.select("request_id", "y", "kept")
 
 
 @query
 def random_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """How often each request appears when the smaller class is drawn up to the larger."""
-    return sampling.with_copies(_matrix(spark, data_dir, features=()), seed)
+    balanced = sampling.oversample(_matrix(spark, data_dir), seed)
+    written = write_parquet(balanced, scratch_path(spark, "oversampled"))
+    return written.groupBy("request_id", "y").agg(F.count("*").alias("copies"))
 
 
 @query
 def smote_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The synthetic rows that fill up the smaller class, between exact nearest neighbours."""
-    return synthesize(_matrix(spark, data_dir, CONTINUOUS_FEATURES), seed=seed)
+    matrix = _matrix(spark, data_dir, CONTINUOUS_FEATURES)
+    synthetic = stage(synthesize(matrix, seed=seed))
+    write_parquet(with_synthetic_rows(matrix, synthetic), scratch_path(spark, "synthesized"))
+    return synthetic
 
 
 @query
@@ -88,7 +96,7 @@ def _fit_and_apply(spark: SparkSession, data_dir: str, name: str, seed: int) ->
     split = with_split(_matrix(spark, data_dir), seed=seed)
     bundle = bundles.train_bundle(training_rows(split), [name], seed=seed)
     bundles.save_bundle(spark, bundle, scratch_path(spark, name))
-    return bundle.predict(split).select("request_id", "y", "split", name)
+    return bundle.predict_matrix(split).select("request_id", "y", "split", name)
 
 
 def _classify(spark: SparkSession, data_dir: str, name: str, seed: int) -> DataFrame:

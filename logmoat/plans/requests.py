@@ -14,17 +14,17 @@ from logmoat.operators.request_features import (
 from logmoat.operators.search import search_requests
 from logmoat.plans.catalog import query
 from logmoat.scratch import stage
-from logmoat.sources.tables import read_table, spread
+from logmoat.sources.tables import read_table
 
 
-def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The typed, uncleaned requests."""
-    return read_table(spark, data_dir, "web_requests")
+    return read_table(spark, data_dir, "web_requests", spread)
 
 
 def decoded_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, repeats included, with normalised fields and a decoded URL."""
-    return with_url_parts(normalize_fields(spread(archive(spark, data_dir))))
+    return with_url_parts(normalize_fields(archive(spark, data_dir, spread=True)))
 
 
 def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that score web requests and raise alerts on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from logmoat.operators.scoring import score_requests, with_shape_estimates
 from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle, train_and_store
 from logmoat.plans.requests import archive, labelled_archive
+from logmoat.primitives.lookup import once_per_key
 from logmoat.scratch import scratch_path, stage
 
 _SCORE_COLUMNS = ("ml_prob", "anomaly", "score", "severity")
@@ -54,7 +57,8 @@ def hybrid_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         with_request_features(labelled_archive(spark, data_dir)).select(*identity, *MODEL_FEATURES)
     )
     bundle_path = train_and_store(with_split(feature_matrix(described)), SCORING_MODELS)
-    predicted = with_model_outputs(described, load_scoring_bundle(spark, bundle_path))
+    apply_models = partial(with_model_outputs, bundle=load_scoring_bundle(spark, bundle_path))
+    predicted = once_per_key(described, MODEL_FEATURES, apply_models)
     return score_requests(predicted).select(*identity, *_SCORE_COLUMNS)
 
 

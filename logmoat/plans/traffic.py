@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmoat.operators import profiles, traffic
+from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.client_windows import with_window_features
 from logmoat.operators.geo import with_country
+from logmoat.operators.labelling import label_requests
 from logmoat.operators.noise import drop_noise
 from logmoat.operators.request_features import with_shape_features
 from logmoat.plans.catalog import query
 from logmoat.plans.requests import archive, clean_archive, decoded_archive, labelled_archive
+from logmoat.reports import profiles, traffic
 from logmoat.scratch import stage
-from logmoat.sources.tables import read_table, spread
+from logmoat.sources.tables import read_table
 
 
 @query
@@ -22,21 +24,26 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that come neither from inside nor from an allowed crawler."""
-    perimeter = drop_noise(spread(archive(spark, data_dir)))
+    perimeter = drop_noise(archive(spark, data_dir, spread=True))
     return perimeter.select("request_id", "ip", "ts", "url", "ua")
 
 
 @query
 def geo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of every request."""
-    requests = spread(archive(spark, data_dir)).select("request_id", "ip")
+    requests = archive(spark, data_dir, spread=True).select("request_id", "ip")
     return with_country(requests, read_table(spark, data_dir, "geo_ranges"))
 
 
 @query
 def perimeter_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outside clients attacked, how often, with what and from where."""
-    clients = traffic.client_summary(drop_noise(labelled_archive(spark, data_dir)))
+    requests = archive(spark, data_dir)
+    # Noise is dropped before it is shuffled or matched, but its logins still count towards bursts.
+    labelled = label_requests(
+        clean_requests(drop_noise(requests)), history=clean_requests(requests)
+    )
+    clients = traffic.client_summary(labelled)
     return with_country(clients, read_table(spark, data_dir, "geo_ranges"))
 
 

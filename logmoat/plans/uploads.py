@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.jobs import uploads as jobs
-from logmoat.operators import upload_reports
-from logmoat.operators.cleaning import REQUEST_FIELDS
-from logmoat.operators.log_files import parse_report
 from logmoat.plans.access_logs import log_lines
 from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle
+from logmoat.reports import upload_reports
+from logmoat.reports.log_files import parse_report
 from logmoat.scratch import scratch_path
-from logmoat.sources.access_log import PARSED, parsed_requests
 from logmoat.sources.csv_log import parse_csv_lines
 from logmoat.sources.mixed_log import parse_mixed_lines
+from logmoat.sources.records import PARSED, REQUEST_FIELDS, parsed_requests
 from logmoat.sources.uploads import parse_uploads
 
 

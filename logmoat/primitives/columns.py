@@ -12,3 +12,8 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the generator, while all others are still pushed down.
     """
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode_outer(array(`{name}`))"))
+
+
+def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but the columns that the condition reads are not computed again for it."""
+    return compute_once(rows, "_is_kept", condition).where("_is_kept").drop("_is_kept")

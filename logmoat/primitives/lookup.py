@@ -1,6 +1,6 @@
 """Left join for keys that may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,17 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_lookup(rows, keys, wanted.columns).where("_wanted").select(*rows.columns)
 
 
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that ``derive`` computes from ``keys``, once for each distinct key.
+
+    This pays where deriving is expensive and ``rows``, which are read twice, are stored. Keys must
+    not be null.
+    """
+    return join_lookup(rows, derive(rows.select(*keys).distinct()), keys)
+
+
 def _size_in_bytes(lookup: DataFrame) -> int:
     """The lookup's uncompressed size, with a generous allowance for each fixed-width field."""
     widths = [f"{16 * (len(lookup.columns) + 1)}L"] + [

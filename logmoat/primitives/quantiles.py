@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import with_preceding
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import with_preceding
 from logmoat.scratch import materialize
 
 

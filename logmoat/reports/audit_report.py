@@ -13,7 +13,7 @@ from logmoat.functions.addresses import is_address
 from logmoat.functions.logic import first_case
 from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import non_empty, or_default, shorten
-from logmoat.operators.upload_reports import HARMLESS
+from logmoat.reports.upload_reports import HARMLESS
 
 EVIDENCE_ROWS = 15
 # What to do about each kind of attack.

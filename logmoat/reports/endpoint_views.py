@@ -9,8 +9,8 @@ from logmoat.functions import json_values as js
 from logmoat.functions.logic import first_case
 from logmoat.functions.text import or_default
 from logmoat.operators.endpoint_rules import distinct_events
-from logmoat.operators.ordering import top_per_group, top_rows
 from logmoat.operators.polls import UNKNOWN_PROCESS
+from logmoat.primitives.ordering import top_per_group, top_rows
 
 VIEW_OF_ACTION = {"process_start": "process", "conn_open": "network", "file_churn": "churn"}
 # Lowest score of each display band above Low.

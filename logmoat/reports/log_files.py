@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import empty_array, first_case, percent
 from logmoat.functions.patterns import matches
-from logmoat.functions.text import or_default, size_text, trim_space
-from logmoat.operators.ordering import top_per_group
-from logmoat.sources.access_log import PARSED, REJECTED, SKIPPED, is_content
+from logmoat.functions.text import or_default, size_text, trimmed
+from logmoat.primitives.ordering import top_per_group
+from logmoat.sources.records import PARSED, REJECTED, SKIPPED, is_content
 
 # Outlines of the two access-log formats, used only to recognise them.
 COMMON_OUTLINE = r'^\S+ \S+ \S+ \[.*?\] "[A-Z]+ \S.*?" \d{3} \S+'
@@ -19,7 +19,7 @@ UNKNOWN_FORMAT = "unknown"
 
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: size, line counts, first and last content lines, and the apparent format."""
-    text = trim_space("line")
+    text = trimmed("line")
     content = lines.select("log_file", "line_no", "line").where(is_content(text))
 
     def mostly(outline: str) -> Column:
@@ -64,7 +64,7 @@ def sample_lines(lines: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
 
     The draw hashes a line's position, so it does not depend on how rows are ordered or divided.
     """
-    eligible = lines.select("log_file", "line_no", "line").where(trim_space("line") != "")
+    eligible = lines.select("log_file", "line_no", "line").where(trimmed("line") != "")
     draw = F.xxhash64(F.lit(seed), "log_file", "line_no")
     drawn = top_per_group(eligible, ["log_file"], [draw, "line"], size)
     in_file_order = top_per_group(drawn, ["log_file"], ["line_no", "line"], size, place="slot")

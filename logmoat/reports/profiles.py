@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.operators.quantiles import quantile, rank_histogram
+from logmoat.primitives.quantiles import quantile, rank_histogram
 from logmoat.scratch import materialize
 
 _FIVE_NUMBERS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}

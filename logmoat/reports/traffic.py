@@ -11,7 +11,7 @@ from logmoat.functions.times import DAY, HOUR, MINUTE, hour_of_day, slot_number,
 from logmoat.operators.geo import with_country
 from logmoat.operators.ground_truth import TOTAL
 from logmoat.operators.labelling import is_attack, known_labels
-from logmoat.operators.ordering import top_rows
+from logmoat.primitives.ordering import top_rows
 from logmoat.scratch import materialize
 
 # A theta sketch of 2**14 entries is exact up to that count and errs by under 1% beyond it.

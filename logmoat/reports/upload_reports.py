@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import first_case, floor_div, percent
 from logmoat.functions.scores import SEVERITY_FLOORS, severity_level
-from logmoat.operators.cleaning import ABSENT
 from logmoat.operators.labelling import is_attack
-from logmoat.operators.ordering import top_per_group, with_preceding
-from logmoat.operators.traffic import by_dimension
-from logmoat.sources.access_log import PARSED, REJECTED
+from logmoat.primitives.ordering import top_per_group, with_preceding
+from logmoat.reports.traffic import by_dimension
 from logmoat.sources.csv_log import CSV_FORMAT
 from logmoat.sources.posted_batches import BATCH_LIMITS, WEBLOG_ROUTE
+from logmoat.sources.records import ABSENT, PARSED, REJECTED
 
 # MITRE ATT&CK technique of each attack label: its code and its name.
 TECHNIQUES = {

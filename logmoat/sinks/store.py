@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmoat import filesystem
-from logmoat.functions.times import utc_day
+from logmoat.functions.times import DAY, MICROS, shifted, slot_number, utc_day
+from logmoat.primitives.lookup import keep_matching
 from logmoat.scratch import scratch_path
 from logmoat.session import run_together
 from logmoat.sinks.files import DAY_COLUMN
@@ -68,16 +69,25 @@ class Store:
         if latest:
             self._manifest = json.loads(filesystem.read_text(spark, f"{self.root}/_loads/{latest}"))
 
-    def read(self, table: Table, days: Column | None = None) -> DataFrame:
-        """The table's current rows. ``days`` is a condition on ``day`` that limits the scan."""
+    def read(
+        self, table: Table, during: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's current rows.
+
+        ``during``, from :func:`around` or :func:`onwards`, limits the scan of a table with a time
+        column. ``matching`` holds wanted values of some key columns. Both apply before a key's
+        versions are compared, so a small load shuffles little of a large table.
+        """
         if table.name not in self._manifest["tables"]:
             return _conform(self.spark.range(0).select().limit(0), table)
         loads = self._manifest["tables"][table.name]["loads"]
         rows = self._versions(table, loads)
-        if days is not None:
-            rows = rows.where(days)
-        if len(loads) > 1:
-            rows = _latest_versions(rows, table)
+        if during is not None:
+            rows = rows.where(during)
+        if matching is not None:
+            rows = keep_matching(rows, matching)
+        if table.keys and len(loads) > 1:
+            rows = _apply_later_loads(rows, table, oldest=loads[0])
         return rows.where(F.isnull(_RETRACTED)).select(*table.columns)
 
     def last_batch(self, stream: str) -> int:
@@ -133,6 +143,34 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def around(rows: DataFrame, seconds: int = 0) -> Column:
+    """A condition for :meth:`Store.read` that covers the ``seconds`` around each row's ``ts``.
+
+    The days in it prune partitions, and its outer bounds skip row groups within them.
+    """
+    first, last = (slot_number(shifted("ts", offset), DAY) for offset in (-seconds, seconds))
+    micros = F.unix_micros("ts")
+    days = (
+        rows.select("ts", F.explode(F.sequence(first, last)).alias("number"))
+        .groupBy("number")
+        .agg(F.min(micros).alias("earliest"), F.max(micros).alias("latest"))
+        .collect()
+    )
+    if not days:
+        return F.lit(False)
+    start = F.timestamp_micros(F.lit(min(day.earliest for day in days) - seconds * MICROS))
+    end = F.timestamp_micros(F.lit(max(day.latest for day in days) + seconds * MICROS))
+    on_those_days = F.unix_date(DAY_COLUMN).isin([day.number for day in days])
+    return on_those_days & F.col("ts").between(start, end)
+
+
+def onwards(rows: DataFrame, seconds: int = 0) -> Column:
+    """A condition for :meth:`Store.read`: from ``seconds`` before the rows' earliest ``ts`` on."""
+    (earliest,) = rows.agg(F.min(F.unix_micros("ts"))).first()
+    start = shifted(F.timestamp_micros(F.lit(earliest).cast("bigint")), -seconds)
+    return (F.col(DAY_COLUMN) >= utc_day(start)) & (F.col("ts") >= start)
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     given = set(rows.columns)
     columns = [
@@ -150,6 +188,13 @@ def _loads_to_merge(changes: int) -> int:
     return MERGE_FACTOR - 1 + _loads_to_merge(changes // MERGE_FACTOR)
 
 
+def _apply_later_loads(versions: DataFrame, table: Table, oldest: str) -> DataFrame:
+    """Like :func:`_latest_versions`, but the oldest and largest folder is only filtered."""
+    later = versions.where(F.col(_LOAD) != oldest)
+    unchanged = versions.where(F.col(_LOAD) == oldest).join(later, list(table.keys), "left_anti")
+    return unchanged.unionByName(_latest_versions(later, table), allowMissingColumns=True)
+
+
 def _latest_versions(versions: DataFrame, table: Table) -> DataFrame:
     """The latest row or retraction of each key. Within a load, a row outranks a retraction."""
     if not table.keys:

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.functions.text import or_default, to_integer, trim_space
+from logmoat.functions.text import or_default, to_integer, trimmed
 from logmoat.functions.times import access_log_time
-from logmoat.operators.cleaning import ABSENT, REQUEST_FIELDS
-from logmoat.operators.columns import compute_once
-
-SKIPPED, PARSED, REJECTED = "skipped", "parsed", "rejected"
+from logmoat.primitives.columns import compute_once
+from logmoat.sources.records import ABSENT, PARSED, REJECTED, SKIPPED, is_content, request_record
 
 # The combined log format; without its last two fields it is the common one. The groups hasProto
 # and hasClient tell an absent field from an empty one.
@@ -24,16 +22,6 @@ _SPACED_GROUPS = ("ip", "user", "method", "url", "status", "bytes")
 _QUOTED_GROUPS = ("hasProto", "proto", "hasClient", "referrer", "ua", "ts")
 
 
-def is_content(text: Column) -> Column:
-    """Whether a trimmed line is neither blank nor a comment."""
-    return (text != "") & ~text.startswith("#")
-
-
-def request_record(**fields: object) -> Column:
-    """A struct of the request fields in their fixed order."""
-    return F.struct(*[F.lit(fields[name]).alias(name) for name in REQUEST_FIELDS])
-
-
 def with_access_record(lines: DataFrame, text: Column) -> DataFrame:
     """Add ``is_access_line`` and, where that is true, the typed struct ``access_record``."""
     quoted_layout = '"'.join(f"${{{name}}}" for name in _QUOTED_GROUPS)
@@ -69,7 +57,7 @@ def with_access_record(lines: DataFrame, text: Column) -> DataFrame:
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome`` (skipped, parsed or rejected) and, if parsed, its fields."""
-    text = trim_space("line")
+    text = trimmed("line")
     outcome = (
         F.when(F.col("is_access_line"), PARSED).when(is_content(text), REJECTED).otherwise(SKIPPED)
     )
@@ -78,11 +66,6 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parsed_requests(outcomes: DataFrame) -> DataFrame:
-    """The requests among parsed lines, with their ``line_id`` and ``log_file``."""
-    return outcomes.where(F.col("outcome") == PARSED).select("line_id", "log_file", *REQUEST_FIELDS)
-
-
 def rejected_lines(outcomes: DataFrame) -> DataFrame:
     """The rejects among parsed lines, each with an ``entry`` for the audit trail."""
     entry = F.format_string("Line %d: %s", "line_no", "line")

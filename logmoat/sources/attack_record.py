@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmoat.functions.text import trim_space
+from logmoat.functions.text import trimmed
 from logmoat.functions.times import utc_time
-from logmoat.operators.ordering import number_rows
+from logmoat.primitives.ordering import number_rows
 from logmoat.sources.text_files import Paths, existing_paths
 
 
@@ -26,7 +26,7 @@ def read_attack_windows(spark: SparkSession, paths: Paths) -> DataFrame:
     return rows.select(
         F.col("window_id").cast("bigint"),
         "attacker_ip",
-        utc_time(trim_space("start_ts")).alias("start_ts"),
-        utc_time(trim_space("end_ts")).alias("end_ts"),
+        utc_time(trimmed("start_ts")).alias("start_ts"),
+        utc_time(trimmed("end_ts")).alias("end_ts"),
         attack_type.cast("string").alias("attack_type"),
     )

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import first_case
 from logmoat.functions.text import non_empty, to_integer, trim_space
-from logmoat.operators.columns import compute_once
-from logmoat.operators.lookup import join_lookup
-from logmoat.sources.access_log import PARSED, REJECTED, SKIPPED, is_content
-from logmoat.sources.mixed_log import record_from_texts
+from logmoat.primitives.columns import compute_once
+from logmoat.primitives.lookup import join_lookup
+from logmoat.sources.records import PARSED, REJECTED, SKIPPED, is_content, record_from_texts
 
 CSV_FORMAT = "csv"
 # Header names of each field, in order of preference.

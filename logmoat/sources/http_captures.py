@@ -5,22 +5,38 @@ from pyspark.sql import functions as F
 
 from logmoat.functions import urls
 from logmoat.functions.text import non_empty, trim_space
-from logmoat.sources.mixed_log import FIELD_DEFAULTS
-from logmoat.sources.text_files import Paths, existing_paths, source_file
+from logmoat.primitives.ordering import with_preceding
+from logmoat.sources.records import FIELD_DEFAULTS
+from logmoat.sources.text_files import Paths, read_numbered_lines
 
 # A request starts on a line that begins with one of these methods.
-_REQUEST_START = r"\n(?=(?:GET|POST|PUT|DELETE|HEAD|OPTIONS)\s)"
+_METHOD = "(?:GET|POST|PUT|DELETE|HEAD|OPTIONS)"
+_REQUEST_START = rf"\n(?={_METHOD}\s)"
 _REQUEST_LINE = r"\A(\S+)[^\S\n]+(\S+)"
 _BODY = r"(?s)\n\r?\n(.*)"
 _AGENT_HEADER = r"(?i)\nuser-agent:([^\n]*)"
 
 
 def read_capture_files(spark: SparkSession, paths: Paths, label: str) -> DataFrame:
-    """Read whole capture files, all with the same training label."""
-    return spark.read.text(existing_paths(spark, paths), wholetext=True).select(
-        F.xxhash64(source_file()).alias("capture_id"),
-        F.lit(label).alias("label"),
-        F.make_valid_utf8("value").alias("content"),
+    """Read capture files that all have the same training label.
+
+    A corpus often comes as one huge file. It is read in splits, and its lines are put together
+    again request by request, each as a capture of its own.
+    """
+    line_no = F.col("line_no")
+    start = F.when((line_no == 1) | F.col("line").rlike(rf"\A{_METHOD}(?:\s|\z)"), line_no)
+    lines = with_preceding(
+        read_numbered_lines(spark, paths), ["log_file"], ["line_no"], maxima={"start": start}
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return (
+        lines.groupBy("log_file", F.coalesce(start, "start").alias("first_line"))
+        .agg(F.array_join(in_order, "\n").alias("content"))
+        .select(
+            F.xxhash64("log_file", "first_line").alias("capture_id"),
+            F.lit(label).alias("label"),
+            "content",
+        )
     )
 
 
@@ -38,7 +54,8 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     agent = F.when(text.rlike(_AGENT_HEADER), trim_space(extract(_AGENT_HEADER)))
     return (
         captures.select("capture_id", "label", F.posexplode(requests).alias("index", "text"))
-        .withColumns({"method": F.upper(extract(_REQUEST_LINE)), "target": extract(_REQUEST_LINE, 2)})
+        .withColumn("method", F.upper(extract(_REQUEST_LINE)))
+        .withColumn("target", extract(_REQUEST_LINE, 2))
         .withColumn("query", query)
         .withColumn("url", F.concat_ws("?", urls.url_path(F.col("target")), non_empty("query")))
         .select(

@@ -1,36 +1,18 @@
 """Logs that mix JSON lines, standard access lines and loosely formatted proxy lines."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions import json_values as js
 from logmoat.functions.logic import first_case
-from logmoat.functions.patterns import java_pattern, matches
-from logmoat.functions.text import or_default, to_integer, trim_space
-from logmoat.functions.times import log_time
-from logmoat.operators.cleaning import ABSENT
-from logmoat.operators.columns import compute_once
-from logmoat.sources.access_log import (
-    PARSED,
-    REJECTED,
-    SKIPPED,
-    is_content,
-    request_record,
-    with_access_record,
-)
+from logmoat.functions.patterns import java_pattern
+from logmoat.functions.text import trimmed
+from logmoat.primitives.columns import compute_once
+from logmoat.sources.access_log import with_access_record
+from logmoat.sources.records import ABSENT, PARSED, REJECTED, SKIPPED, is_content, record_from_texts
 
-# What a structured record gets for a field that it lacks.
-FIELD_DEFAULTS = {
-    "ip": "127.0.0.1",
-    "remote_user": ABSENT,
-    "method": "GET",
-    "url": "/",
-    "proto": "HTTP/1.1",
-    "status": 200,
-    "bytes": 0,
-    "referrer": ABSENT,
-    "ua": "Mozilla/5.0",
-}
 # JSON member names of each field, in order of preference.
 JSON_MEMBERS = {
     "ip": ("ip", "client_ip"),
@@ -50,77 +32,75 @@ LOOSE_FORMAT = (
     r'"([A-Z]{3,7})\s+(\S+)(?:\s+[A-Z0-9./]+)?"\s+(\d{3})(?:\s+(\S+))?'
 )
 
-
-def record_from_texts(texts: dict[str, Column]) -> Column:
-    """A typed request from field texts, with defaults for those that are null or not given."""
-    converters = {
-        "ts": log_time,
-        "method": F.upper,
-        "status": lambda text: to_integer(text, "int"),
-        "bytes": to_integer,
-    }
-    fields = {**FIELD_DEFAULTS, "ts": F.lit(None).cast("timestamp")}
-    for name, text in texts.items():
-        value = converters[name](text) if name in converters else text
-        fields[name] = or_default(value, fields[name])
-    fields["bytes"] = F.lit(fields["bytes"]).cast("bigint")
-    return request_record(**fields)
+_LOOSE_GROUPS = ("ip", "method", "url", "status", "bytes")
+_FALSE_OR_ZERO = ("false", "0", "0.0", "-0.0")
 
 
 def parse_mixed_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome`` and, if parsed, its ``line_format`` and request fields."""
-    parsed = with_mixed_record(lines, F.col("line"))
+    parsed = with_mixed_record(lines, trimmed("line"))
     return parsed.select(*lines.columns, "outcome", "line_format", "record.*")
 
 
-def with_mixed_record(lines: DataFrame, line: Column) -> DataFrame:
+def with_mixed_record(lines: DataFrame, trimmed_line: Column) -> DataFrame:
     """Add ``outcome`` and, if that is parsed, ``line_format`` and the struct ``record``.
 
     JSON is tried first, then the standard format, then the loose one. A later parser sees only
     the lines that the earlier ones refused.
     """
-    text, trimmed, line_format = F.col("_text"), trim_space(line), F.col("line_format")
-    tests = {
-        "json": F.col("_is_json"),
-        "standard": F.col("is_access_line"),
-        "loose": matches(text, LOOSE_FORMAT),
-    }
-    records = {
-        "json": record_from_texts({field: _json_text(field) for field in JSON_MEMBERS}),
-        "standard": F.col("access_record"),
-        "loose": _loose_record(text),
-    }
-    first_fit = first_case([(fits, name) for name, fits in tests.items()], None)
-    record = first_case([(line_format == name, value) for name, value in records.items()], None)
+    text, line_format = F.col("_text"), F.col("line_format")
+    records = {"json": "json_record", "standard": "access_record", "loose": "loose_record"}
+    not_json = F.isnull("json_record")
+
+    rows = compute_once(lines, "_trimmed", trimmed_line)
+    rows = rows.withColumn("_text", F.when(is_content(F.col("_trimmed")), F.col("_trimmed")))
+    rows = _with_json_record(rows, text)
+    rows = with_access_record(rows, F.when(not_json, text))
+    rows = _with_loose_record(rows, F.when(not_json & ~F.col("is_access_line"), text))
+    rows = compute_once(rows, "access_record", F.col("access_record"))
+
+    first_fit = first_case([(F.isnotnull(record), name) for name, record in records.items()], None)
     outcome = first_case([(line_format.isNotNull(), PARSED), (text.isNull(), SKIPPED)], REJECTED)
+    return rows.withColumn("line_format", first_fit).select(
+        *lines.columns,
+        outcome.alias("outcome"),
+        "line_format",
+        F.coalesce(*records.values()).alias("record"),
+    )
+
+
+def _with_json_record(rows: DataFrame, text: Column) -> DataFrame:
+    document, names = F.col("_json"), chain.from_iterable(JSON_MEMBERS.values())
+    texts = F.struct(*[_json_text(field).alias(field) for field in JSON_MEMBERS])
+    record = record_from_texts({field: F.col("_fields")[field] for field in JSON_MEMBERS})
+    is_record = document.isNotNull() & _is_readable_status(F.col("_fields.status"))
 
-    rows = compute_once(lines, "_text", F.when(is_content(trimmed), trimmed))
     rows = compute_once(rows, "_json", F.when(text.startswith("{"), js.parse_document(text)))
-    rows = compute_once(rows, "_is_json", F.col("_json").isNotNull() & _has_readable_status())
-    rows = with_access_record(rows, F.when(~F.col("_is_json"), text))
-    rows = compute_once(rows, "line_format", first_fit)
-    rows = compute_once(rows, "record", record)
-    return rows.select(*lines.columns, outcome.alias("outcome"), "line_format", "record")
+    rows = compute_once(rows, "_members", js.member_texts(document, names))
+    rows = compute_once(rows, "_fields", F.when(document.isNotNull(), texts))
+    return compute_once(rows, "json_record", F.when(is_record, record))
 
 
 def _json_text(field: str) -> Column:
     """The first of a field's members that is not null, empty, zero or false."""
     choices = []
     for name in JSON_MEMBERS[field]:
-        value = js.member("_json", name)
-        missing = F.to_json(value).isin('""', "0", "0.0", "-0.0", "false")
-        choices.append(F.when(~missing, js.as_text(value)))
+        text = F.col("_members")[name]
+        is_nothing = text.isin(*_FALSE_OR_ZERO) & ~js.is_string(js.member("_json", name))
+        choices.append(F.when((text != "") & ~is_nothing, text))
     return F.coalesce(*choices)
 
 
-def _has_readable_status() -> Column:
-    status = _json_text("status")
+def _is_readable_status(status: Column) -> Column:
     is_integer = status.rlike(r"\A\d+\z") | (js.kind(js.member("_json", "status")) == "BIGINT")
     return status.isNull() | (is_integer & status.try_cast("int").isNotNull())
 
 
-def _loose_record(text: Column) -> Column:
-    pattern = java_pattern(LOOSE_FORMAT)
-    groups = enumerate(("ip", "method", "url", "status", "bytes"), start=1)
-    texts = {name: F.regexp_extract(text, pattern, no) for no, name in groups}
-    return record_from_texts({**texts, "ua": F.lit(ABSENT)})
+def _with_loose_record(rows: DataFrame, text: Column) -> DataFrame:
+    """One replacement lays out all groups, which hold no spaces. Without a match they are empty."""
+    whole_line = java_pattern(rf"\A(?:(?s:.*?){LOOSE_FORMAT})?(?s:.*)")
+    laid_out = F.when(text.contains('"'), F.regexp_replace(text, whole_line, "$1 $2 $3 $4 $5"))
+    texts = {name: F.col("_groups")[no] for no, name in enumerate(_LOOSE_GROUPS)}
+    record = F.when(texts["method"] != "", record_from_texts({**texts, "ua": F.lit(ABSENT)}))
+    rows = compute_once(rows, "_groups", F.split(laid_out, " "))
+    return compute_once(rows, "loose_record", record)

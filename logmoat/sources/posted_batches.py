@@ -7,7 +7,7 @@ from logmoat.functions import json_values as js
 from logmoat.functions.logic import all_of, empty_array, first_case
 from logmoat.functions.text import non_empty, or_default, to_integer
 from logmoat.functions.times import utc_time
-from logmoat.operators.columns import compute_once
+from logmoat.primitives.columns import compute_once
 from logmoat.rules.endpoint import DEFAULT_SEVERITY
 
 AGENT_ROUTE, WEBLOG_ROUTE = "agent", "weblog"
@@ -86,7 +86,7 @@ def _is_agent_event(event: Column) -> Column:
     def is_whole_number(name: str) -> Column:
         value = js.member(event, name)
         is_whole = F.coalesce(js.as_number(value) % 1 == 0, js.as_string(value).rlike(r"\A\d+\z"))
-        return (kind_of(name) == "VOID") | is_whole
+        return kind_of(name).isin("VOID", "BIGINT") | is_whole
 
     hits = js.elements(js.member(event, "rule_hits"))
     valid = all_of(
@@ -131,7 +131,9 @@ def agent_events(validated: DataFrame) -> DataFrame:
 
     def typed_hit(hit: Column) -> Column:
         severity = or_default(js.as_number(js.member(hit, "severity")), DEFAULT_SEVERITY)
-        texts = [or_default(_text(name, hit), text).alias(name) for name, text in _HIT_DEFAULTS.items()]
+        texts = [
+            or_default(_text(name, hit), text).alias(name) for name, text in _HIT_DEFAULTS.items()
+        ]
         return F.struct(*texts, severity.alias("severity"))
 
     hits = F.coalesce(js.elements(js.member("event", "rule_hits")), empty_array("variant"))

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logmoat import filesystem
@@ -46,30 +48,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of expensive per-row work.
-
-    A row group is read by one task, so a table of a few row groups would keep most cores idle.
-    Tables with enough data for every core are returned as they are, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return scan.repartition(cores)
-    return scan
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table. Set ``spread`` ahead of expensive per-row work; see :func:`_spread`."""
+    path = _existing_table(spark, data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(rows, path) if spread else rows
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread: bool = False,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Read a table as a stream. If it is a folder, files added to it later are picked up."""
+    path = _existing_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    if not filesystem.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"No such table: {table_path(data_dir, name)}")
     # The file source accepts a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _spread(rows, path) if spread else rows
+
+
+def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No such table: {path}")
+    return path
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal a small table out to all cores.
+
+    A row group is read by one task, so a table of a few row groups would keep most cores idle.
+    Tables with enough files or bytes for every core are returned as they are, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(filesystem.file_sizes(rows.sparkSession, path), cores))
+    is_small = _SPREAD_FROM_BYTES <= sum(sizes) < cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(sizes) < cores else rows

@@ -1,4 +1,4 @@
-"""Text log files as rows of numbered lines."""
+"""Text log files as rows of lines."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat import filesystem
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import with_preceding
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import with_preceding
 from logmoat.scratch import stage
 
 Paths = str | Sequence[str]
@@ -22,27 +22,29 @@ def existing_paths(spark: SparkSession, paths: Paths) -> list[str]:
     return list(dict.fromkeys(listed))
 
 
-def source_file() -> Column:
-    """The path of the file that a row was read from, without URI escapes."""
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(uri), r"\Afile:/+", "/")
+def scan_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read text files in a single pass, as ``line_id``, ``log_file`` and ``line``.
+
+    Invalid UTF-8 becomes U+FFFD. The ids are unique and rise within a file split, but depend on
+    how Spark splits the files. Jobs that report line numbers use :func:`read_log_lines`.
+    """
+    lines = _scan(spark, paths).select(F.col("serial").alias("line_id"), "log_file", "line")
+    return _without_carriage_returns(lines)
 
 
 def read_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read text files as ``line_id``, ``log_file``, ``line_no`` and ``line``.
+    """:func:`read_numbered_lines` without the carriage returns of Windows line ends."""
+    return _without_carriage_returns(read_numbered_lines(spark, paths))
+
+
+def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read text files as ``line_id``, ``log_file``, ``line_no`` and ``line``, counting from 1.
 
     Invalid UTF-8 becomes U+FFFD. Large files are still read in parallel splits: only the number
     of lines per split is exchanged to find where each split's numbering starts.
     """
     split = ["log_file", "split_start"]
-    lines = stage(
-        spark.read.text(existing_paths(spark, paths), lineSep="\n", recursiveFileLookup=True).select(
-            source_file().alias("log_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.rtrim(F.make_valid_utf8("value"), F.lit("\r")).alias("line"),
-        )
-    )
+    lines = stage(_scan(spark, paths))
     splits = lines.groupBy(*split).agg(
         F.count("*").alias("lines"), F.min("serial").alias("first_serial"), F.lit(0).alias("log")
     )
@@ -57,3 +59,25 @@ def read_log_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         (F.col("before_in_file") + number_in_split).alias("line_no"),
         "line",
     )
+
+
+def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+    text = spark.read.text(existing_paths(spark, paths), lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        _source_file().alias("log_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+
+
+def _source_file() -> Column:
+    """The path of the file that a row was read from, without URI escapes."""
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.regexp_replace(F.url_decode(uri), r"\Afile:/+", "/")
+
+
+def _without_carriage_returns(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    stripped = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return lines.withColumn("line", stripped)

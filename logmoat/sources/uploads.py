@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.operators.lookup import join_lookup
+from logmoat.functions.text import trimmed
+from logmoat.primitives.lookup import join_lookup
 from logmoat.scratch import stage
-from logmoat.sources.access_log import PARSED
 from logmoat.sources.csv_log import CSV_FORMAT, with_csv_record
 from logmoat.sources.mixed_log import with_mixed_record
+from logmoat.sources.records import PARSED
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     too, and the stored readings then decide which counts.
     """
     is_csv_record = F.col("csv_outcome").eqNullSafe(PARSED)
-    both_ways = with_mixed_record(with_csv_record(lines), F.when(~is_csv_record, F.col("line")))
+    both_ways = with_mixed_record(with_csv_record(lines), F.when(~is_csv_record, trimmed("line")))
     readings = stage(
         both_ways.withColumn("record", F.coalesce("csv_record", "record")).select(
             "line_id", "log_file", "line_no", "csv_outcome", "outcome", "line_format", "record.*"

@@ -20,18 +20,18 @@ from logmoat.operators import alerts
 from logmoat.operators.alerts import ALERT_KEYS, SUPPRESSION_SECONDS
 from logmoat.operators.endpoint_rules import resolve_hits, with_passed_rules
 from logmoat.operators.endpoint_scores import HEARTBEAT, score_rule_hits
-from logmoat.operators.lookup import keep_matching
 from logmoat.operators.novelty import BASELINE_KEYS, first_sightings, with_novelty
+from logmoat.primitives.lookup import keep_matching
 from logmoat.rules.endpoint import EndpointRule, load_endpoint_rules
 from logmoat.scratch import materialize
-from logmoat.sinks.store import Store, Table, replacing
+from logmoat.sinks.store import Store, Table, around, replacing
 from logmoat.sinks.tables import LIVE_BASELINES
-from logmoat.streaming.runner import Changes, days_near, start_updates, unseen_rows
+from logmoat.streaming.runner import Changes, start_updates, unseen_rows
 
 _ALERT_COLUMNS = """event_id bigint, host string, rule_id string, target string,
     first_ts timestamp, last_ts timestamp, hit_count bigint, score double, severity string"""
 
-LIVE_ALERTS = Table("live_alerts", _ALERT_COLUMNS, keys=("event_id",))
+LIVE_ALERTS = Table("live_alerts", _ALERT_COLUMNS, keys=(*ALERT_KEYS, "event_id"))
 FRAGMENTS = Table("alert_fragments", f"{_ALERT_COLUMNS}, slot bigint", keys=(*ALERT_KEYS, "slot"))
 BASELINES = replace(LIVE_BASELINES, name="alert_baselines")
 EVENT_HISTORY = Table(
@@ -60,65 +60,67 @@ def watch_alerts(
 
 
 def _changes(store: Store, rules: Sequence[EndpointRule], arrived: DataFrame) -> Changes:
-    new = unseen_rows(arrived, store.read(EVENT_HISTORY, days_near(arrived)), "event_id")
-    amendments, baseline = _amend_baseline(store.read(BASELINES), new)
+    new = unseen_rows(arrived, store.read(EVENT_HISTORY, around(arrived)), "event_id")
+    amendments = _baseline_amendments(store, new)
     displaced = amendments.select("host", F.col("earlier.first_seen").alias("ts")).dropna()
     disturbed = new.select("host", "ts").unionByName(displaced)
 
     reach = max((rule.burst.seconds for rule in rules if rule.burst), default=0)
-    history = store.read(EVENT_HISTORY, days_near(disturbed, reach + SUPPRESSION_SECONDS))
     slots = materialize(_slots_between(disturbed, _slot("ts"), _slot(shifted("ts", reach))))
-    fragments = _rescore(history, new, baseline, slots, rules, reach)
-
-    keys, stored_fragments = list(ALERT_KEYS), store.read(FRAGMENTS)
-    outdated = stored_fragments.join(slots, slots.columns, "left_semi")
-    concerned = outdated.select(keys).unionByName(fragments.select(keys))
-    standing = stored_fragments.join(slots, slots.columns, "left_anti")
-    old_alerts = store.read(LIVE_ALERTS).join(concerned, keys, "left_semi")
-    new_alerts = alerts.join_fragments(
-        standing.join(concerned, keys, "left_semi").unionByName(fragments)
-    )
-    return {
-        EVENT_HISTORY: new,
-        BASELINES: amendments,
-        FRAGMENTS: replacing(FRAGMENTS, outdated, fragments),
-        LIVE_ALERTS: replacing(LIVE_ALERTS, old_alerts, new_alerts),
-    }
-
+    history = store.read(EVENT_HISTORY, around(disturbed, reach + SUPPRESSION_SECONDS))
+    events = _in_and_before(slots, history, reach).unionByName(new)
+    fragments = _rescore(slots, events, _baseline_of(events, store, amendments), rules)
+    return {EVENT_HISTORY: new, BASELINES: amendments, **_rechain(store, slots, fragments)}
 
-def _amend_baseline(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries that new events add or predate, and the baseline with those applied.
 
-    An amendment carries the entry that it replaces as ``earlier``.
-    """
+def _baseline_amendments(store: Store, new: DataFrame) -> DataFrame:
+    """The entries that new events add or predate, each with the one it replaces as ``earlier``."""
     keys, sighting = list(BASELINE_KEYS), F.struct("first_seen", "event_id")
-    amendments = materialize(
-        first_sightings(new)
-        .join(stored.select(*keys, sighting.alias("earlier")), keys, "left")
-        .where(F.isnull("earlier") | (sighting < F.col("earlier")))
-    )
-    untouched = stored.join(amendments, keys, "left_anti")
-    return amendments, untouched.unionByName(amendments.drop("earlier"))
+    sighted = first_sightings(new)
+    stored = store.read(BASELINES, matching=sighted.select(keys))
+    compared = sighted.join(stored.select(*keys, sighting.alias("earlier")), keys, "left")
+    return materialize(compared.where(F.isnull("earlier") | (sighting < F.col("earlier"))))
 
 
-def _rescore(
-    history: DataFrame,
-    new: DataFrame,
-    baseline: DataFrame,
-    slots: DataFrame,
-    rules: Sequence[EndpointRule],
-    reach: int,
-) -> DataFrame:
-    """The alert fragments of the given slots. Bursts need the ``reach`` seconds before them too."""
+def _baseline_of(events: DataFrame, store: Store, amendments: DataFrame) -> DataFrame:
+    """The amended baseline entries of the programs and addresses that the events name."""
+    keys = list(BASELINE_KEYS)
+    stored = store.read(BASELINES, matching=first_sightings(events).select(keys))
+    return stored.join(amendments, keys, "left_anti").unionByName(amendments.drop("earlier"))
+
+
+def _in_and_before(slots: DataFrame, history: DataFrame, reach: int) -> DataFrame:
+    """The stored events of the slots, and of the ``reach`` seconds that bursts look back."""
     slot = F.col("slot")
     context = _slots_between(slots, slot - math.ceil(reach / SUPPRESSION_SECONDS), slot)
-    known = keep_matching(history.withColumn("slot", _slot("ts")), context)
-    matched = resolve_hits(known.unionByName(new.withColumn("slot", _slot("ts"))), rules)
-    affected = keep_matching(matched.where(F.col("action") != HEARTBEAT), slots).drop("slot")
+    return _within(context, history)
+
+
+def _rescore(
+    slots: DataFrame, events: DataFrame, baseline: DataFrame, rules: Sequence[EndpointRule]
+) -> DataFrame:
+    """The alert fragments of the given slots."""
+    affected = _within(slots, resolve_hits(events, rules).where(F.col("action") != HEARTBEAT))
     hits = alerts.endpoint_hits(score_rule_hits(with_novelty(affected, baseline)))
     return materialize(alerts.alert_fragments(hits, ["event_id"]))
 
 
+def _rechain(store: Store, slots: DataFrame, fragments: DataFrame) -> Changes:
+    """Replace the slots' fragments, and the alerts of every key that had or has one there."""
+    outdated = store.read(FRAGMENTS, matching=slots)
+    concerned = outdated.select(*ALERT_KEYS).unionByName(fragments.select(*ALERT_KEYS))
+    standing = store.read(FRAGMENTS, matching=concerned).join(slots, slots.columns, "left_anti")
+    chained = alerts.join_fragments(standing.unionByName(fragments))
+    return {
+        FRAGMENTS: replacing(FRAGMENTS, outdated, fragments),
+        LIVE_ALERTS: replacing(LIVE_ALERTS, store.read(LIVE_ALERTS, matching=concerned), chained),
+    }
+
+
+def _within(slots: DataFrame, events: DataFrame) -> DataFrame:
+    return keep_matching(events.withColumn("slot", _slot("ts")), slots).drop("slot")
+
+
 def _slot(ts: Column | str) -> Column:
     return slot_number(ts, SUPPRESSION_SECONDS)
 

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logmoat.functions.times import MICROS, micros_between, shifted, slot_number, utc_day
+from logmoat.functions.times import MICROS, micros_between, slot_number
 from logmoat.operators.churn import BURST_SECONDS, churn_bursts
 from logmoat.operators.endpoint_rules import FAILED_LOGON_BURST, burst_members, burst_triggers
-from logmoat.operators.lookup import join_lookup, keep_matching
 from logmoat.operators.novelty import first_sightings
+from logmoat.primitives.lookup import join_lookup, keep_matching
 from logmoat.rules.endpoint import Burst
-from logmoat.sinks.files import DAY_COLUMN
-from logmoat.sinks.store import Store, Table, replacing
+from logmoat.sinks.store import Store, Table, around, onwards, replacing
 from logmoat.sinks.tables import LIVE_BASELINES
 from logmoat.sources.tables import SCHEMAS
-from logmoat.streaming.runner import Changes, days_near, start_updates, start_upserts, unseen_rows
+from logmoat.streaming.runner import Changes, start_updates, start_upserts, unseen_rows
 
 FAILED_LOGONS = Table(
     "failed_logons", "event_id bigint, host string, ts timestamp, actor string", time_column="ts"
@@ -56,7 +55,7 @@ def watch_logons(
 
 def _logon_changes(store: Store, burst: Burst, arrived: DataFrame) -> Changes:
     """A failure counts for its own slot and the next, whose windows reach one slot further back."""
-    history = store.read(FAILED_LOGONS, days_near(arrived, 2 * burst.seconds))
+    history = store.read(FAILED_LOGONS, around(arrived, 2 * burst.seconds))
     new = unseen_rows(arrived, history, "event_id")
     slot = slot_number("ts", burst.seconds)
 
@@ -80,14 +79,13 @@ def _churn_changes(store: Store, arrived: DataFrame) -> Changes:
     Bursts before that stand. What was pending then are the changes of the last ten seconds that
     came after the latest of those bursts.
     """
-    earliest = shifted(F.min("ts"), -BURST_SECONDS)
-    recent_days = F.col(DAY_COLUMN) >= arrived.agg(utc_day(earliest)).first()[0]
-    history = store.read(FILE_CHANGES, recent_days)
+    recent = onwards(arrived, BURST_SECONDS)
+    history = store.read(FILE_CHANGES, recent)
     new = unseen_rows(arrived, history, "change_id")
     replay_from = new.groupBy("host").agg(F.min("ts").alias("replay_from"))
 
     order = F.struct("ts", "change_id")
-    published = join_lookup(store.read(CHURN_BURSTS, recent_days), replay_from, ["host"])
+    published = join_lookup(store.read(CHURN_BURSTS, recent), replay_from, ["host"])
     standing = published.where(F.col("ts") < F.col("replay_from"))
     last_burst = standing.groupBy("host").agg(F.max(order).alias("last_burst"))
     replayed = (

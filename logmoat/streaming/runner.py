@@ -2,13 +2,10 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logmoat.functions.times import DAY, shifted, slot_number
 from logmoat.scratch import materialize
-from logmoat.sinks.files import DAY_COLUMN
 from logmoat.sinks.store import Store, Table
 
 Changes = Mapping[Table, DataFrame]
@@ -21,6 +18,19 @@ def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWr
     return writer.trigger(availableNow=True)
 
 
+def start_batches(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    process: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Call ``process`` with each micro-batch and its id. The checkpoint is kept in the store."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    checkpoint = f"{store.root}/_checkpoints/{name}"
+    return with_trigger(writer, interval).start(checkpointLocation=checkpoint)
+
+
 def start_updates(
     stream: DataFrame,
     store: Store,
@@ -28,7 +38,7 @@ def start_updates(
     changes_for: Callable[[DataFrame], Changes],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Commit ``changes_for`` each micro-batch to the store, which also holds the checkpoint.
+    """Commit ``changes_for`` each micro-batch to the store.
 
     The batch id is committed with the rows, so a batch that Spark replays is not applied twice.
     """
@@ -39,9 +49,7 @@ def start_updates(
         if batch_id > store.last_batch(name) and not rows.isEmpty():
             store.commit(changes_for(rows), progress={name: batch_id})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    checkpoint = f"{store.root}/_checkpoints/{name}"
-    return with_trigger(writer, interval).start(checkpointLocation=checkpoint)
+    return start_batches(stream, store, name, apply, interval)
 
 
 def start_upserts(
@@ -51,16 +59,6 @@ def start_upserts(
     return start_updates(updates, store, table.name, lambda rows: {table: rows}, interval)
 
 
-def days_near(rows: DataFrame, seconds: int = 0) -> Column:
-    """A condition for the day partitions that lie within ``seconds`` of some row's ``ts``.
-
-    It lets a micro-batch read the history around its own rows and no more.
-    """
-    first, last = (slot_number(shifted("ts", offset), DAY) for offset in (-seconds, seconds))
-    days = rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
-    return F.unix_date(DAY_COLUMN).isin([row.day for row in days.collect()])
-
-
 def unseen_rows(arrived: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
     """The rows of a micro-batch that are no copies of each other or of stored ones."""
     return materialize(arrived.dropDuplicates([id_column]).join(history, id_column, "left_anti"))

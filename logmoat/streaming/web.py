@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmoat.functions.times import MINUTE, slot_start
-from logmoat.operators.cleaning import REQUEST_FIELDS, normalize_fields, with_url_parts
+from logmoat.operators.cleaning import normalize_fields, with_url_parts
 from logmoat.operators.client_windows import WINDOW_SECONDS
-from logmoat.operators.labelling import BRUTE_FORCE_POSTS, apply_signatures, is_auth_post
+from logmoat.operators.labelling import BRUTE_FORCE_POSTS, apply_signatures, timed_auth_posts
 from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES, with_request_features
 from logmoat.rules.web import Signature
 from logmoat.sinks.store import Store, Table
-from logmoat.sources.access_log import parse_access_lines, parsed_requests
+from logmoat.sources.access_log import parse_access_lines
+from logmoat.sources.records import REQUEST_FIELDS, parsed_requests
 from logmoat.streaming.runner import start_upserts, with_trigger
 
 FORWARDED_COLUMNS = (
@@ -61,8 +62,7 @@ def watch_brute_force(
 ) -> StreamingQuery:
     """Keep :data:`BRUTE_FORCE_VERDICTS`. A row appears with a minute's fifth distinct login."""
     posts = (
-        with_url_parts(normalize_fields(requests))
-        .where(is_auth_post() & F.col("ts").isNotNull())
+        timed_auth_posts(with_url_parts(normalize_fields(requests)))
         .withColumnRenamed("raw_url", "url")
         .select(*REQUEST_FIELDS, slot_start("ts", MINUTE).alias("minute_start"))
     )

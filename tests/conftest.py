@@ -8,8 +8,8 @@ import pytest
 
 from logmoat.jobs.training import train_suite
 from logmoat.ml.bundle import load_scoring_bundle
-from logmoat.operators.lookup import BROADCAST_LIMIT_SETTING
 from logmoat.plans.models import feature_matrix_export
+from logmoat.primitives.lookup import BROADCAST_LIMIT_SETTING
 from logmoat.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables

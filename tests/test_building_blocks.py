@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logmoat.operators.lookup import join_lookup
-from logmoat.operators.ordering import number_rows, with_preceding
-from logmoat.operators.quantiles import exact_quantile
-from logmoat.operators.spacing import spaced_positions
+from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.ordering import number_rows, with_preceding
+from logmoat.primitives.quantiles import exact_quantile
+from logmoat.primitives.spacing import spaced_positions
 from tests.comparison import assert_same_rows, plan_of
 
 

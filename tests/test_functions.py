@@ -80,8 +80,22 @@ def test_paths_get_one_spelling(check):
     check(urls.normalize_path, expected)
 
 
+def test_ordinary_paths_get_the_same_spelling_by_the_shortcut(apply):
+    pieces = "/ / /a /index .html /default.aspx ? # A é : . -".split()
+    samples = jumbles([*pieces, " ", "\n", "\x7f"], 4_000, longest=5) + ["/a" * 50_000]
+    in_full = apply(lambda url: urls.normalize_path(urls.url_path(url)), samples)
+    assert apply(urls.normalized_url_path, samples) == in_full
+
+
+def test_only_ascii_characters_are_counted(check):
+    samples = jumbles([*"aAZ09'\"<>;%()=-_É٣🙂", "\x00"], count=300, longest=20)
+    classes = features.COUNTED_CHARACTERS.values()
+    expected = {s: [sum(char in members for char in s) for members in classes] for s in samples}
+    check(lambda url: F.array(*features.character_counts(url).values()), expected)
+
+
 def test_entropy_counts_code_points(apply):
-    samples = jumbles(["a", "A", "b", "é", "🙂", "\x00", "/"], count=200, longest=30)
+    samples = jumbles([*"aAbé🙂🙃/\x00\n\r"], count=200, longest=30) + ["a" * 100_000 + "b"]
     shares = [[count / len(sample) for count in Counter(sample).values()] for sample in samples]
     expected = [-sum(share * math.log2(share) for share in of_sample) for of_sample in shares]
     assert apply(features.entropy, samples) == pytest.approx(expected, abs=1e-12)
@@ -101,7 +115,8 @@ def test_patterns_mean_what_they_mean_in_ascii_python(check):
     "pattern, words",
     [
         (r"(?i)\bUnion\s+(all\s+)?select|--", ["--", "select"]),
-        (r";\s*(cat|whoami)", ["cat", "whoami"]),
+        (r"=\s*(cat|whoami)", ["cat", "whoami"]),
+        (r";\s*(cat|whoami)", [";"]),
         (r"colou?r", ["colo"]),
         (r"cat|\d+", []),
         (r"(?!admin)\w+", []),

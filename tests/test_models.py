@@ -13,6 +13,7 @@ from logmoat.ml.isolation import fit_isolation
 from logmoat.ml.matrix import MODEL_FEATURES, class_sizes
 from logmoat.ml.metrics import class_weighted_metrics, evaluate_scores
 from logmoat.ml.sampling import training_rows, with_split
+from logmoat.ml.training_set import TrainingSet
 from logmoat.plans.access_logs import http_capture_parse
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -79,7 +80,7 @@ def test_one_class_gives_constant_classifiers(spark, tmp_path):
 @pytest.mark.parametrize("balanced, expected", [(False, 0.1), (True, 0.5)])
 def test_repeated_rows_keep_their_weight_in_a_forest(spark, balanced, expected):
     rows = spark.range(10_000).selectExpr("double(id % 3) AS size", "int(id % 10 = 0) AS y")
-    scored = fit_forest(rows, ["size"], balanced=balanced).score(rows, "p")
+    scored = fit_forest(TrainingSet.of(rows, ["size"]), balanced=balanced).score(rows, "p")
     assert scored.agg(F.avg("p")).first()[0] == pytest.approx(expected, abs=0.06)
 
 
@@ -87,7 +88,7 @@ def test_isolation_learns_from_benign_rows_only(spark):
     rows = spark.range(3_000).selectExpr(
         "id AS request_id", "if(id < 1000, randn(1), 50D) AS size", "int(id >= 1000) AS y"
     )
-    model = fit_isolation(rows, ["size"])
+    model = fit_isolation(TrainingSet.of(rows, ["size"]))
     assert (model.sample_size, len(model.thresholds)) == (256, 100)
     means = dict(model.score(rows, "score").groupBy("y").avg("score").collect())
     assert means[0] < 0.5 and means[1] > 0.7

@@ -31,7 +31,7 @@ def test_a_class_of_one_row_turns_stratification_off(spark):
     assert sampling.held_out_rows(sampling.with_split(matrix(spark, 8, 1))).count() == 3
 
 
-@pytest.mark.parametrize("draw", [sampling.with_split, sampling.with_kept, sampling.with_copies])
+@pytest.mark.parametrize("draw", [sampling.with_split, sampling.with_kept, sampling.oversample])
 def test_draws_depend_on_the_seed_alone(spark, draw):
     rows = matrix(spark, 300, 40)
     first = rows_of(draw(rows).orderBy("request_id"))

@@ -7,8 +7,8 @@ import pytest
 
 from logmoat.jobs import ingest, uploads
 from logmoat.jobs.scanning import scan_urls
-from logmoat.operators.upload_reports import replay_batches
 from logmoat.plans.scoring import hybrid_request_scoring
+from logmoat.reports.upload_reports import replay_batches
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import ALERTS, EVENTS
 from logmoat.sources.posted_batches import validate_batches, weblog_records

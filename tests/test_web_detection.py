@@ -12,12 +12,12 @@ from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.client_windows import WINDOW_FEATURES, with_window_features
 from logmoat.operators.ground_truth import with_ground_truth
 from logmoat.operators.labelling import label_requests, sliding_login_bursts
-from logmoat.operators.log_files import sample_lines
 from logmoat.operators.scoring import score_requests
 from logmoat.operators.search import search_requests, select_traffic
-from logmoat.operators.traffic import estimate_distinct
 from logmoat.plans.sql import statement
 from logmoat.plans.traffic import approx_distinct_clients, approx_feature_quantiles
+from logmoat.reports.log_files import sample_lines
+from logmoat.reports.traffic import estimate_distinct
 from tests.builders import at, frame, log_lines
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
 
