@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmoat.cli import logs, models, platform, queries
+from logmoat.cli import logs, models, platform, queries, traffic
 from logmoat.rules.files import RuleError
 from logmoat.session import build_session
 
@@ -18,6 +18,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. A command's function documents it."""
     parser = argparse.ArgumentParser(prog="logmoat", description="Security log analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name, run) -> argparse.ArgumentParser:
@@ -26,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for area in (logs, models, platform, queries):
+    for area in (logs, traffic, models, platform, queries):
         area.register(add_command)
     return parser
 
@@ -34,7 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the table it returns, if any, and return the exit status."""
     arguments = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     try:
         result = arguments.run(spark, arguments)
     except (FileNotFoundError, FileExistsError, RuleError, argparse.ArgumentTypeError) as error:

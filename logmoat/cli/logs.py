@@ -1,86 +1,71 @@
 """Commands on raw log files."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmoat.cli.options import (
+    BUNDLE_HELP,
+    LOGS_HELP,
+    RULES_HELP,
+    add_follow_options,
+    followed_lines,
+)
 from logmoat.functions.text import trim_space
 from logmoat.jobs import access_logs, uploads
 from logmoat.jobs.scanning import scan_urls
 from logmoat.ml.bundle import load_scoring_bundle
-from logmoat.operators import ground_truth
 from logmoat.reports import log_files
 from logmoat.rules.web import load_signatures
 from logmoat.sinks.files import write_parquet
-from logmoat.sources.attack_record import read_attack_windows
-from logmoat.sources.growing_files import follow_log_lines
 from logmoat.sources.text_files import existing_paths, read_log_lines
 from logmoat.streaming.web import forward_requests
 
-_LOGS_HELP = "log files, folders or patterns"
-_RULES_HELP = "signature file; the built-in signatures by default"
-_BUNDLE_HELP = "model bundle; without one, rules alone decide the score"
-
 
 def register(add_command: Callable[..., ArgumentParser]) -> None:
     """Add this module's commands."""
     command = add_command("features", features)
-    command.add_argument("logs", nargs="+", help=_LOGS_HELP)
+    command.add_argument("logs", nargs="+", help=LOGS_HELP)
     command.add_argument("--output", required=True, help="folder of the Parquet table")
     command.add_argument("--summary", help="JSON run summary; OUTPUT.summary.json by default")
-    command.add_argument("--rules", help=_RULES_HELP)
-    command.add_argument("--follow", action="store_true", help="keep reading as the logs grow")
-    command.add_argument("--from-end", action="store_true", help="follow new lines only")
-    command.add_argument("--interval", default="1 second", help="how often to look for new lines")
-    command.add_argument("--once", action="store_true", help="stop following once caught up")
+    command.add_argument("--rules", help=RULES_HELP)
+    add_follow_options(command)
 
     command = add_command("profile", profile)
-    command.add_argument("logs", nargs="+", help=_LOGS_HELP)
+    command.add_argument("logs", nargs="+", help=LOGS_HELP)
     command.add_argument("--sample", type=int, help="show this many random lines per file instead")
 
     command = add_command("parse", parse)
-    command.add_argument("logs", nargs="+", help=_LOGS_HELP)
+    command.add_argument("logs", nargs="+", help=LOGS_HELP)
     command.add_argument("--output", required=True, help="new folder for requests and rejects")
 
     command = add_command("analyze", analyze)
-    command.add_argument("logs", nargs="+", help=_LOGS_HELP)
+    command.add_argument("logs", nargs="+", help=LOGS_HELP)
     command.add_argument("--output", required=True, help="new folder for the reports")
-    command.add_argument("--rules", help=_RULES_HELP)
-    command.add_argument("--bundle", help=_BUNDLE_HELP)
+    command.add_argument("--rules", help=RULES_HELP)
+    command.add_argument("--bundle", help=BUNDLE_HELP)
 
     command = add_command("scan", scan)
     command.add_argument("urls", nargs="+", help="text files with one URL per line")
     command.add_argument("--output", required=True, help="new folder for the Parquet table")
-    command.add_argument("--rules", help=_RULES_HELP)
-    command.add_argument("--bundle", help=_BUNDLE_HELP)
-
-    command = add_command("check-labels", check_labels)
-    command.add_argument("features", help="table written by the features command")
-    command.add_argument("attacks", help="CSV record of attack runs")
-    command.add_argument("--matrix", action="store_true", help="show the confusion matrix")
+    command.add_argument("--rules", help=RULES_HELP)
+    command.add_argument("--bundle", help=BUNDLE_HELP)
 
 
 def features(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Turn access logs into a labelled feature table, once or as they grow."""
     if arguments.follow:
-        return _follow(spark, arguments)
+        signatures, lines = load_signatures(arguments.rules), followed_lines(spark, arguments)
+        forward_requests(lines, arguments.output, signatures, arguments.interval).awaitTermination()
+        return None
     summary = arguments.summary or f"{arguments.output.rstrip('/')}.summary.json"
     return access_logs.logs_to_features(
         spark, arguments.logs, arguments.output, summary, arguments.rules
     ).summary
 
 
-def _follow(spark: SparkSession, arguments: Namespace) -> None:
-    if len(arguments.logs) > 1:
-        raise ArgumentTypeError("--follow takes one file or one folder")
-    signatures = load_signatures(arguments.rules)
-    lines = follow_log_lines(spark, arguments.logs[0], arguments.from_end)
-    interval = None if arguments.once else arguments.interval
-    forward_requests(lines, arguments.output, signatures, interval).awaitTermination()
-
-
 def profile(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Show size, line counts and format of log files."""
     lines = read_log_lines(spark, arguments.logs)
@@ -114,12 +99,3 @@ def scan(spark: SparkSession, arguments: Namespace) -> DataFrame:
     bundle = load_scoring_bundle(spark, arguments.bundle)
     scanned = scan_urls(urls, bundle, load_signatures(arguments.rules))
     return write_parquet(scanned, arguments.output).groupBy("severity").count()
-
-
-def check_labels(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Measure a feature table's labels against a record of attack runs."""
-    requests = spark.read.parquet(*existing_paths(spark, arguments.features))
-    judged = ground_truth.with_ground_truth(requests, read_attack_windows(spark, arguments.attacks))
-    if arguments.matrix:
-        return ground_truth.confusion_matrix(judged).orderBy("ground_truth", "label")
-    return ground_truth.label_quality(judged)

@@ -5,16 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logmoat.cli.options import FEATURES_HELP
 from logmoat.jobs import training
+from logmoat.jobs.access_logs import read_feature_table
 from logmoat.ml.matrix import feature_matrix
 from logmoat.ml.sampling import SEED
 from logmoat.operators.labelling import BENIGN
 from logmoat.sources.http_captures import parse_captures, read_capture_files
-from logmoat.sources.text_files import existing_paths
 
 
 def register(add_command: Callable[..., ArgumentParser]) -> None:
     """Add this module's commands."""
+    command = _with_features(add_command("matrix", export_matrix))
+    command.add_argument("--output", required=True, help="new folder for table and catalogue")
+    command.add_argument("--resample", choices=training.RESAMPLERS, help="balance the classes")
+
     command = _with_features(add_command("train", train))
     command.add_argument("--bundle", required=True, help="where to store the models")
     command.add_argument("--metrics", required=True, help="new folder for the metrics as CSV")
@@ -32,7 +37,7 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
 
 
 def _with_features(command: ArgumentParser) -> ArgumentParser:
-    command.add_argument("features", help="table written by the features command")
+    command.add_argument("features", help=FEATURES_HELP)
     command.add_argument("--seed", type=int, default=SEED)
     return command
 
@@ -44,8 +49,7 @@ def _with_captures(command: ArgumentParser) -> ArgumentParser:
 
 
 def _matrix(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    table = spark.read.parquet(*existing_paths(spark, arguments.features))
-    return feature_matrix(table.withColumnRenamed("line_id", "request_id"))
+    return feature_matrix(read_feature_table(spark, arguments.features))
 
 
 def _captured(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -54,6 +58,14 @@ def _captured(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return parse_captures(benign.unionByName(hostile))
 
 
+def export_matrix(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Export the training table, as it is or with balanced classes, and the feature catalogue."""
+    matrix = _matrix(spark, arguments)
+    if arguments.resample:
+        matrix = training.RESAMPLERS[arguments.resample](matrix, seed=arguments.seed)
+    return training.export_matrix(matrix, arguments.output).groupBy("y").count()
+
+
 def train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train the classifiers and the anomaly detector on a feature table."""
     matrix = _matrix(spark, arguments)

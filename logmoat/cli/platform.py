@@ -4,7 +4,16 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from logmoat.cli.options import (
+    BUNDLE_HELP,
+    LOGS_HELP,
+    RULES_HELP,
+    add_follow_options,
+    followed_lines,
+    instant,
+)
 from logmoat.jobs import alert_store, fleet, ingest
 from logmoat.ml.bundle import load_scoring_bundle
 from logmoat.operators.triage import triage_queue
@@ -16,9 +25,11 @@ from logmoat.sinks.store import Store
 from logmoat.sources.tables import read_table, stream_table
 from logmoat.sources.text_files import read_log_lines
 from logmoat.streaming import alerts, endpoint, web
+from logmoat.streaming.ingest import watch_access_log, watch_posted_batches
 
 # Per live job: the table it follows, how it is started, and the options that it takes.
 LIVE_JOBS = {
+    "ingest": ("ingest_batches", watch_posted_batches, {"bundle"}),
     "brute-force": ("web_requests", web.watch_brute_force, {"max_lateness"}),
     "clients": ("web_requests", web.watch_clients, {"max_lateness"}),
     "baselines": ("agent_events", endpoint.watch_baselines, set()),
@@ -27,9 +38,6 @@ LIVE_JOBS = {
     "alerts": ("agent_events", alerts.watch_alerts, {"rules"}),
 }
 
-_BUNDLE_HELP = "model bundle; without one, rules alone decide the score"
-_RULES_HELP = "rule file; the built-in rules by default"
-
 
 def register(add_command: Callable[..., ArgumentParser]) -> None:
     """Add this module's commands."""
@@ -41,22 +49,24 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
             command.add_argument("--data", required=True, help="folder of the input tables")
         return command
 
-    on_store("ingest", ingest_batches).add_argument("--bundle", help=_BUNDLE_HELP)
-    on_store("detect", detect).add_argument("--rules", help=_RULES_HELP)
+    on_store("ingest", ingest_batches).add_argument("--bundle", help=BUNDLE_HELP)
+    on_store("detect", detect).add_argument("--rules", help=RULES_HELP)
     on_store("import-alerts", import_alerts)
-    on_store("merge-alerts", merge_alerts).add_argument("--rules", help=_RULES_HELP)
+    on_store("merge-alerts", merge_alerts).add_argument("--rules", help=RULES_HELP)
     on_store("feedback", feedback)
 
     command = on_store("ingest-logs", ingest_logs, reads_tables=False)
-    command.add_argument("logs", nargs="+", help="log files, folders or patterns")
-    command.add_argument("--bundle", help=_BUNDLE_HELP)
-    command.add_argument("--rules", help=_RULES_HELP)
+    command.add_argument("logs", nargs="+", help=LOGS_HELP)
+    command.add_argument("--bundle", help=BUNDLE_HELP)
+    command.add_argument("--rules", help=RULES_HELP)
+    add_follow_options(command)
 
     command = on_store("watch", watch)
     command.add_argument("job", choices=LIVE_JOBS)
     command.add_argument("--interval", help='such as "10 seconds"; by default, catch up and stop')
     command.add_argument("--max-lateness", help='such as "12 hours"; bounds the web jobs\' state')
-    command.add_argument("--rules", help=_RULES_HELP)
+    command.add_argument("--rules", help=RULES_HELP)
+    command.add_argument("--bundle", help=BUNDLE_HELP)
 
     command = on_store("notify", notify, reads_tables=False)
     command.add_argument("--outbox", required=True, help="new folder for the notifications")
@@ -71,23 +81,26 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--status")
     command.add_argument("--severity", nargs="+")
 
-    on_store("hosts", list_hosts, reads_tables=False)
+    command = on_store("hosts", list_hosts, reads_tables=False)
+    command.add_argument("--since", type=instant, help="only hosts heard from after this time")
 
 
 def ingest_batches(spark: SparkSession, arguments: Namespace) -> None:
     """Load the posted agent and web-log batches that are not yet in the store."""
-    store = Store(spark, arguments.store)
-    batches = read_table(spark, arguments.data, "ingest_batches")
-    ingest.ingest_agent_batches(store, batches)
-    ingest.ingest_weblog_batches(store, batches, load_scoring_bundle(spark, arguments.bundle))
+    batches = read_table(spark, arguments.data, "ingest_batches", spread=True)
+    bundle = load_scoring_bundle(spark, arguments.bundle)
+    ingest.ingest_batches(Store(spark, arguments.store), batches, bundle)
 
 
 def ingest_logs(spark: SparkSession, arguments: Namespace) -> None:
-    """Analyse log files and load their events and alerts into the store."""
-    signatures = load_signatures(arguments.rules)
+    """Load the events and alerts of log files into the store, once or as access logs grow."""
+    store, signatures = Store(spark, arguments.store), load_signatures(arguments.rules)
     bundle = load_scoring_bundle(spark, arguments.bundle)
-    lines = read_log_lines(spark, arguments.logs)
-    ingest.ingest_uploads(Store(spark, arguments.store), lines, bundle, signatures)
+    if arguments.follow:
+        lines = followed_lines(spark, arguments)
+        watch_access_log(lines, store, arguments.interval, bundle, signatures).awaitTermination()
+    else:
+        ingest.ingest_uploads(store, read_log_lines(spark, arguments.logs), bundle, signatures)
 
 
 def detect(spark: SparkSession, arguments: Namespace) -> None:
@@ -127,6 +140,8 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
         options["max_lateness"] = arguments.max_lateness
     if arguments.rules:
         options["rules"] = load_endpoint_rules(arguments.rules)
+    if arguments.bundle:
+        options["bundle"] = load_scoring_bundle(spark, arguments.bundle)
     if refused := options.keys() - accepted:
         raise ArgumentTypeError(f"{arguments.job} does not take {', '.join(sorted(refused))}")
     stream = stream_table(spark, arguments.data, table)
@@ -157,4 +172,6 @@ def list_alerts(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def list_hosts(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Show the monitored hosts."""
     hosts = Store(spark, arguments.store).read(tables.HOSTS)
+    if arguments.since:
+        hosts = hosts.where(F.col("last_heartbeat") > arguments.since)
     return hosts.select(*tables.HOST_COLUMNS).orderBy("host")

@@ -1,34 +1,68 @@
-"""The command that runs a named query."""
+"""The commands that describe and run named queries."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmoat.plans.catalog import named_queries
-from logmoat.sinks.files import write_parquet
+from logmoat.cli.options import RESULT_HELP, instant, written_or_shown
+from logmoat.plans.catalog import Query, named_queries
+
+# How the text given for a query's option is read, by the option's type.
+_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    int | None: int,
+    float: float,
+    datetime | None: instant,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 def register(add_command: Callable[..., ArgumentParser]) -> None:
     """Add this module's commands."""
-    add_command("queries", list_queries)
+    command = add_command("queries", describe_queries)
+    command.add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
+
     command = add_command("query", run_query)
     command.add_argument("name", choices=named_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", help="new folder for the result; by default, show its start")
+    command.add_argument("--set", nargs="+", default=(), metavar="OPTION=VALUE")
+    command.add_argument("--output", help=RESULT_HELP)
 
 
-def list_queries(spark: SparkSession, arguments: Namespace) -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:27} {inspect.getdoc(query)}")
+def describe_queries(spark: SparkSession, arguments: Namespace) -> None:
+    """List the named queries, or describe one with its options."""
+    if arguments.name is None:
+        for name, query in named_queries().items():
+            print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
+        return
+    query = named_queries()[arguments.name]
+    print(inspect.getdoc(query))
+    for name, option in _options_of(query).items():
+        print(f"  --set {name}=...  (default: {option.default!r})")
 
 
 def run_query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run a named query on a folder of tables."""
-    result = named_queries()[arguments.name](spark, arguments.data)
-    if arguments.output is None:
-        return result
-    write_parquet(result, arguments.output)
-    return None
+    query = named_queries()[arguments.name]
+    options = dict(_read_option(query, setting) for setting in arguments.set)
+    return written_or_shown(query(spark, arguments.data, **options), arguments.output)
+
+
+def _options_of(query: Query) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each for each in parameters if each.default is not each.empty}
+
+
+def _read_option(query: Query, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    if name not in (options := _options_of(query)):
+        raise ArgumentTypeError(f"{query.__name__} has no option {name!r}")
+    try:
+        return name, _READERS[options[name].annotation](text)
+    except ValueError as error:
+        raise ArgumentTypeError(f"{name}: {error}") from error

@@ -60,6 +60,11 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def member_text(value: Column | str, name: str) -> Column:
+    """:func:`as_text` of a member of an object."""
+    return F.try_variant_get(value, f"$.{name}", "string")
+
+
 def member_texts(value: Column, names: Iterable[str]) -> Column:
     """A struct with :func:`as_text` of each named member, read in one pass over the object."""
     fields = ", ".join(f"`{name}`: string" for name in names)

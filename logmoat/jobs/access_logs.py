@@ -22,7 +22,7 @@ from logmoat.session import run_together
 from logmoat.sinks.files import replace_daily_table, write_lines, write_parquet
 from logmoat.sources import access_log
 from logmoat.sources.records import PARSED, REJECTED, parsed_requests
-from logmoat.sources.text_files import Paths, scan_log_lines
+from logmoat.sources.text_files import Paths, existing_paths, scan_log_lines
 
 FEATURE_TABLE_COLUMNS = (
     "line_id", "ip", "remote_user", "ts", "method", "raw_url", "decoded_url", "path", "query",
@@ -105,7 +105,8 @@ def _clean_and_count_rejects(lines: DataFrame) -> tuple[DataFrame, int]:
     Rejected lines have no fields, so cleaning folds them into one row that carries their number.
     """
     outcome = F.col("outcome")
-    stored = stage(clean_requests(access_log.parse_access_lines(lines), "line_id", ["outcome"]))
+    clean = clean_requests(access_log.parse_access_lines(lines), "line_id", ["outcome"])
+    stored = stage(clean.drop("path_raw"))
     rejects = stored.where(outcome == REJECTED).select("copies").collect()
     return stored.where(outcome == PARSED), sum(row.copies for row in rejects)
 
@@ -122,3 +123,9 @@ def logs_to_features(
     lines = scan_log_lines(spark, log_paths)
     named = ", ".join(map(str, log_paths)) if isinstance(log_paths, (list, tuple)) else log_paths
     return build_feature_table(lines, output_path, summary_path, named, signatures)
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written feature table, with each line's id as ``request_id``."""
+    table = spark.read.parquet(*existing_paths(spark, path))
+    return table.withColumnRenamed("line_id", "request_id")

@@ -1,4 +1,4 @@
-"""Scoring of bare URLs, and export of the highest-scoring requests as evidence."""
+"""Scoring of feature tables and bare URLs, and export of the worst requests as evidence."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.urls import after_question_mark
 from logmoat.ml.bundle import Bundle, with_model_outputs
+from logmoat.operators.alerts import fold_alerts, web_hits
 from logmoat.operators.cleaning import with_url_parts
 from logmoat.operators.labelling import apply_signatures
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import score_requests
+from logmoat.primitives.lookup import once_per_key
 from logmoat.primitives.ordering import top_rows
 from logmoat.rules.web import Signature
 from logmoat.scratch import materialize
 from logmoat.session import run_together
-from logmoat.sinks.files import write_csv, write_json
+from logmoat.sinks.files import write_csv, write_json, write_parquet
 from logmoat.sources.records import FIELD_DEFAULTS
 
 EVIDENCE_COLUMNS = (
@@ -25,6 +27,23 @@ EVIDENCE_COLUMNS = (
 )
 
 
+def score_stored_requests(described: DataFrame, bundle: Bundle | None) -> DataFrame:
+    """Score stored requests that have labels and features. Models see equal features only once."""
+    if bundle is None:
+        return score_requests(with_model_outputs(described, None))
+    features = [name for name in bundle.features if name in described.columns]
+    apply_models = partial(with_model_outputs, bundle=bundle)
+    return score_requests(once_per_key(described, features, apply_models))
+
+
+def score_feature_table(features: DataFrame, output_path: str, bundle: Bundle | None) -> DataFrame:
+    """Write the scored requests, their alerts and the top evidence, and return the alerts."""
+    scored = write_parquet(score_stored_requests(features, bundle), f"{output_path}/requests")
+    export_evidence(scored, f"{output_path}/evidence")
+    alerts = fold_alerts(web_hits(scored), ["request_id"]).drop("alert_no")
+    return write_parquet(alerts, f"{output_path}/alerts")
+
+
 def scan_urls(
     urls: DataFrame, bundle: Bundle | None = None, signatures: Sequence[Signature] | None = None
 ) -> DataFrame:

@@ -30,11 +30,11 @@ RESAMPLERS = {"under": sampling.undersample, "over": sampling.oversample, "smote
 _EXAMPLES = 3
 
 
-def export_matrix(labelled: DataFrame, output_path: str) -> DataFrame:
+def export_matrix(matrix: DataFrame, output_path: str) -> DataFrame:
     """Write the training table and the feature catalogue, and return the former."""
-    spark = labelled.sparkSession
+    spark = matrix.sparkSession
     writes = {
-        "matrix": partial(write_parquet, feature_matrix(labelled), f"{output_path}/matrix"),
+        "matrix": partial(write_parquet, matrix, f"{output_path}/matrix"),
         "catalogue": partial(
             write_csv, feature_catalogue(spark).coalesce(1), f"{output_path}/catalogue"
         ),

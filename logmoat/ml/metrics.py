@@ -32,7 +32,8 @@ def evaluate_scores(scored: DataFrame, thresholds: Mapping[str, float | None]) -
         .groupBy("detector", "value")
         .agg(F.count("*").alias("rows"), F.sum("y").alias("attacks"))
     )
-    sums = _sum_over_scores(rank_histogram(histogram, ["detector"], ["rows", "attacks"]), thresholds)
+    ranked = rank_histogram(histogram, ["detector"], ["rows", "attacks"])
+    sums = _sum_over_scores(ranked, thresholds)
     tp, fp, fn, tn = map(F.col, CONFUSION_COUNTS)
     pairs = (tp + fn).cast("double") * (fp + tn)
     return sums.withColumns(

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import floor_div, number_array
@@ -25,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Blocks grow rather than multiply beyond this number, which bounds the broadcast of their boxes.
 MAX_BLOCKS = 50_000
 
-_VISITS_PER_TASK = 50_000
+_VISITS_PER_COPY = 50_000
+_GROUPS_PER_TASK = 16
 _DISTANCES_AT_ONCE = 2**20
 
 
@@ -51,16 +52,17 @@ def nearest_neighbours(
     def search(guests: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         return _search_block(guests, block, axes, count)
 
-    visits = materialize(blocks.groupBy("block").applyInPandas(plan_visits, blocks.schema))
+    by_block = _in_parallel_groups(blocks, ["block"], len(boxes))
+    visits = materialize(by_block.applyInPandas(plan_visits, blocks.schema))
     # A block that very many points visit is copied, and each copy serves a share of them.
     visitors = dict(visits.groupBy("block").count().collect())
-    copies_by_block = (visitors.get(no, 0) // _VISITS_PER_TASK + 1 for no in range(len(boxes)))
+    copies_by_block = [visitors.get(no, 0) // _VISITS_PER_COPY + 1 for no in range(len(boxes))]
     copies = F.get(number_array(copies_by_block), F.col("block").cast("int"))
     hosts = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    guests = visits.withColumn("copy", F.pmod(F.xxhash64("id"), copies))
     candidates = (
-        visits.withColumn("copy", F.pmod(F.xxhash64("id"), copies))
-        .groupBy("block", "copy")
-        .cogroup(hosts.groupBy("block", "copy"))
+        _in_parallel_groups(guests, ["block", "copy"], sum(copies_by_block))
+        .cogroup(_in_parallel_groups(hosts, ["block", "copy"], sum(copies_by_block)))
         .applyInPandas(search, "id bigint, other bigint, distance double")
     )
     nearest = F.sort_array(F.collect_list(F.struct("place", "other")))["other"]
@@ -71,6 +73,13 @@ def nearest_neighbours(
     )
 
 
+def _in_parallel_groups(rows: DataFrame, keys: list[str], groups: int) -> GroupedData:
+    """Spark sizes tasks by bytes, which would put many of these small, costly groups in one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(groups, cores), groups // _GROUPS_PER_TASK, 1)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
 def _in_chunks(rows: int, columns: int) -> Iterator[slice]:
     step = max(_DISTANCES_AT_ONCE // max(columns, 1), 1)
     return (slice(start, start + step) for start in range(0, rows, step))

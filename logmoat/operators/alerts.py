@@ -1,4 +1,4 @@
-"""From scored hits to alerts: repeats of a hit join the running alert instead of raising another."""
+"""From scored hits to alerts: a repeat joins the running alert instead of raising another."""
 
 from collections.abc import Sequence
 
@@ -22,18 +22,20 @@ _SPAN = ("first_ts", "last_ts", "hit_count")
 
 def web_hits(scored: DataFrame, host: str = WEB_HOST) -> DataFrame:
     """The scored requests that deserve an alert. Their target is the client."""
-    alarming = scored.where(F.col("rule_id").isNotNull() & (F.col("score") >= SEVERITY_FLOORS["HIGH"]))
+    alarming = _rule_hits_from(scored, "HIGH")
     return alarming.withColumns({"host": F.lit(host), "target": F.col("ip")})
 
 
 def endpoint_hits(scored: DataFrame) -> DataFrame:
     """The scored events that deserve an alert. The action stands in for a missing target."""
-    alarming = scored.where(
-        F.col("rule_id").isNotNull() & (F.col("score") >= SEVERITY_FLOORS["MEDIUM"])
-    )
+    alarming = _rule_hits_from(scored, "MEDIUM")
     return alarming.withColumn("target", F.coalesce(non_empty("target"), "action"))
 
 
+def _rule_hits_from(scored: DataFrame, severity: str) -> DataFrame:
+    return scored.where(F.isnotnull("rule_id") & (F.col("score") >= SEVERITY_FLOORS[severity]))
+
+
 def with_evidence(scored: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``reasons_json``, and the given fields as ``evidence_json``, for an alert to keep."""
     return scored.withColumns(

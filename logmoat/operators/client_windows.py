@@ -1,5 +1,7 @@
 """What each client did in the minutes before a request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ WINDOW_FEATURES = (
 
 
 def with_window_features(
-    requests: DataFrame, id_column: str = "request_id", seconds: int = WINDOW_SECONDS
+    requests: DataFrame,
+    id_column: str = "request_id",
+    seconds: int = WINDOW_SECONDS,
+    features: Sequence[str] = WINDOW_FEATURES,
 ) -> DataFrame:
     """Add volume, error shares, timing regularity and path variety of the request's client.
 
@@ -30,21 +35,16 @@ def with_window_features(
     calendar period that holds ``ts``. Among requests with the same time, the lowest id gets the
     gap to the previous one and the others get 0. Requests without a time get nulls.
 
-    The figures are computed once per client and instant, and never for a whole client in one
-    task, then joined back to the requests.
+    The wanted ``features`` are computed once per client and instant, and never for a whole client
+    in one task, then joined back. The requests are read several times; pass a stored table.
     """
     figures = _figures_per_instant(requests.where(F.col("ts").isNotNull()), id_column, seconds)
-    is_tied = F.col(id_column) != F.col("first_id")
-    return (
-        join_lookup(requests, figures, ["ip", "ts"])
-        .withColumns(
-            {
-                "inter_request_gap": F.when(is_tied, 0.0).otherwise(F.col("inter_request_gap")),
-                "win_path_scan_ratio": F.col("win_unique_paths") / F.col("win_req_count"),
-            }
-        )
-        .drop("first_id")
-    )
+    joined = join_lookup(requests, figures.select("ip", "ts", "first_id", *features), ["ip", "ts"])
+    if "inter_request_gap" in features:
+        is_tied = F.col(id_column) != F.col("first_id")
+        gap = F.when(is_tied, 0.0).otherwise(F.col("inter_request_gap"))
+        joined = joined.withColumn("inter_request_gap", gap)
+    return joined.drop("first_id")
 
 
 def _figures_per_instant(timed: DataFrame, id_column: str, seconds: int) -> DataFrame:
@@ -90,6 +90,7 @@ def _figures_per_instant(timed: DataFrame, id_column: str, seconds: int) -> Data
         (F.col("gap_sum") / MICROS / count).alias("win_gap_mean"),
         (F.sqrt(ratio(scatter / count, count - 1)) / MICROS).alias("win_gap_std"),
         "win_unique_paths",
+        (F.col("win_unique_paths") / count).alias("win_path_scan_ratio"),
     )
 
 

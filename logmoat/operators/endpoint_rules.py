@@ -22,13 +22,22 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def with_rule_hits(events: DataFrame, rules: Sequence[EndpointRule] | None = None) -> DataFrame:
+def with_rule_hits(
+    events: DataFrame, rules: Sequence[EndpointRule] | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """Match raw telemetry against the rules, once per distinct event. See :func:`resolve_hits`.
 
     The text tests run before copies are dropped, so long command lines need not be shuffled.
     """
     rules = load_endpoint_rules() if rules is None else rules
-    return resolve_hits(distinct_events(with_passed_rules(events, rules)), rules)
+    triggers = (events if history is None else history).where(counts_towards_burst(rules))
+    tested = distinct_events(with_passed_rules(events, rules))
+    return resolve_hits(tested, rules, history=distinct_events(triggers))
+
+
+def counts_towards_burst(rules: Sequence[EndpointRule]) -> Column:
+    """Whether some rule's burst counts events of this action."""
+    return F.col("action").isin([rule.burst.action for rule in rules if rule.burst])
 
 
 def with_passed_rules(events: DataFrame, rules: Sequence[EndpointRule]) -> DataFrame:
@@ -39,16 +48,20 @@ def with_passed_rules(events: DataFrame, rules: Sequence[EndpointRule]) -> DataF
     return events.withColumn("passed_rules", all_cases((r.condition(), r.rule_id) for r in rules))
 
 
-def resolve_hits(events: DataFrame, rules: Sequence[EndpointRule]) -> DataFrame:
+def resolve_hits(
+    events: DataFrame, rules: Sequence[EndpointRule], history: DataFrame | None = None
+) -> DataFrame:
     """Turn ``passed_rules`` into ``rule_hits``, ``rule_ids`` and their highest ``local_severity``.
 
-    A rule with a burst fires only while the event's host is in one.
+    A rule with a burst fires only while the event's host is in one. Bursts are counted in
+    ``history``, by default the events themselves.
     """
+    history = events if history is None else history
     marked, cases = events, []
     for no, rule in enumerate(rules):
         fires = F.array_contains("passed_rules", rule.rule_id)
         if rule.burst:
-            marked = _mark_burst(marked, events, rule.burst, f"_in_burst_{no}")
+            marked = _mark_burst(marked, history, rule.burst, f"_in_burst_{no}")
             fires &= F.col(f"_in_burst_{no}")
         cases.append((fires, _hit(rule)))
     return compute_once(marked, "rule_hits", all_cases(cases, RULE_HIT_TYPE)).select(
@@ -86,7 +99,8 @@ def _mark_burst(rows: DataFrame, events: DataFrame, burst: Burst, name: str) ->
         "_triggers", lambda then: micros_between(then, "ts").between(0, burst.seconds * MICROS)
     )
     joined = join_lookup(rows.select("*", slot), nearby, keys)
-    return joined.withColumn(name, F.array_size(in_window) >= burst.count).drop("_slot", "_triggers")
+    marked = joined.withColumn(name, F.array_size(in_window) >= burst.count)
+    return marked.drop("_slot", "_triggers")
 
 
 def burst_triggers(events: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> DataFrame:

@@ -25,7 +25,7 @@ def score_rule_hits(events: DataFrame) -> DataFrame:
 
 def score_events(events: DataFrame, rules: Sequence[EndpointRule] | None = None) -> DataFrame:
     """Match, check for novelty and score raw telemetry. Copies and heartbeats are dropped."""
-    matched = with_rule_hits(events, rules).where(F.col("action") != HEARTBEAT)
+    matched = with_rule_hits(events.where(F.col("action") != HEARTBEAT), rules, history=events)
     return score_rule_hits(with_novelty(matched, first_sightings(events)))
 
 

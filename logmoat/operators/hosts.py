@@ -43,7 +43,7 @@ def host_health(events: DataFrame, report_time: datetime | None = None) -> DataF
 
     now = events.agg(F.max("ts")).scalar() if report_time is None else F.lit(report_time)
     silence = F.col("silent_seconds")
-    state = first_case([(silence <= most, name) for name, most in SILENCE_LIMITS.items()], "offline")
+    states = [(silence <= most, name) for name, most in SILENCE_LIMITS.items()]
     over_budget = (F.col("cpu_percent") > CPU_BUDGET_PERCENT) | (F.col("ram_mb") > RAM_BUDGET_MB)
     timed_attrs = F.when(F.col("ts").isNotNull(), F.col("attrs_json"))
     return (
@@ -55,7 +55,7 @@ def host_health(events: DataFrame, report_time: datetime | None = None) -> DataF
             "host",
             "last_seen",
             silence,
-            state.alias("state"),
+            first_case(states, "offline").alias("state"),
             "cpu_percent",
             "ram_mb",
             or_default(over_budget, False).alias("over_budget"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logmoat.functions import json_values as js
 from logmoat.functions.scores import SEVERITY_FLOORS
-from logmoat.functions.text import or_default
 from logmoat.functions.times import MICROS
 from logmoat.primitives.spacing import spaced_positions
 
@@ -36,7 +35,7 @@ def throttle(notifications: DataFrame, seconds: int = MIN_INTERVAL_SECONDS) -> D
     )
     sending_times = spaced_positions(instants, seconds * MICROS).hint("shuffle_hash")
     sent = instants.join(sending_times, "position").select("alert_id", F.lit(True).alias("sent"))
-    return notifications.join(sent, "alert_id", "left").withColumn("sent", or_default("sent", False))
+    return notifications.join(sent, "alert_id", "left").fillna({"sent": False})
 
 
 def message() -> Column:

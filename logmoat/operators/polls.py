@@ -7,7 +7,6 @@ their ids alone, so the entries cross the network at most once, and never all of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import empty_array
 from logmoat.functions.redaction import limit_command, mask_secrets
 from logmoat.functions.text import contains_any, non_empty, or_default
 from logmoat.primitives.columns import compute_once
@@ -22,13 +21,8 @@ UNBOUND_ADDRESS = "0.0.0.0:0"
 
 
 def _collected_by(polls: DataFrame, collector: str, entries: str) -> DataFrame:
-    entry_type = polls.schema[entries].dataType.elementType.simpleString()
-    return polls.where(F.col("collector") == collector).select(
-        "poll_id",
-        "host",
-        F.col("polled_at").alias("ts"),
-        F.coalesce(entries, empty_array(entry_type)).alias(entries),
-    )
+    chosen = polls.where(F.col("collector") == collector)
+    return chosen.select("poll_id", "host", F.col("polled_at").alias("ts"), entries)
 
 
 def _snapshots(polls: DataFrame) -> DataFrame:
@@ -52,26 +46,24 @@ def _folded(name: Column) -> Column:
     return F.lower(or_default(name, ""))
 
 
-def _with_previous(polls: DataFrame, current: DataFrame, earlier: dict[str, Column]) -> DataFrame:
-    """Add the ``earlier`` columns of the host's previous poll; null for its first poll."""
+def _previous_polls(polls: DataFrame, **values: Column) -> DataFrame:
+    """Per ``poll_id``: the ``values`` of the host's previous poll. A first poll has no row."""
     links = with_preceding(
-        polls.select("poll_id", "host", "polled_at"),
+        polls.select("poll_id", "host", "ts"),
         ["host"],
-        ["polled_at", "poll_id"],
-        maxima={"previous": F.struct("polled_at", "poll_id")},
+        ["ts", "poll_id"],
+        maxima={"previous": F.struct("ts", "poll_id")},
     ).select("poll_id", F.col("previous.poll_id").alias("previous_id"))
-    previous = current.select(
-        F.col("poll_id").alias("previous_id"), *[value.alias(n) for n, value in earlier.items()]
-    )
-    return current.join(links.join(previous, "previous_id"), "poll_id", "left")
+    previous = polls.withColumns(values).select(F.col("poll_id").alias("previous_id"), *values)
+    return links.join(previous, "previous_id")
 
 
 def new_processes(polls: DataFrame) -> DataFrame:
     """Processes that the host's previous snapshot lacked. A reused pid is a new process."""
-    compared = _with_previous(
-        polls.where(F.col("collector") == "process"),
-        _snapshots(polls),
-        {"old_pids": F.col("pids"), "old_create_times": F.col("processes.create_time")},
+    previous = _previous_polls(
+        _collected_by(polls, "process", "processes"),
+        old_pids=F.reverse("processes.pid"),
+        old_create_times=F.reverse("processes.create_time"),
     )
     process = F.col("process")
     old_index = _index_of("old_pids", process["pid"])
@@ -81,7 +73,8 @@ def new_processes(polls: DataFrame) -> DataFrame:
     parent = F.get("processes", _index_of("pids", process["ppid"]))
     command = limit_command(mask_secrets(F.concat_ws(" ", process["cmdline"])))
     return (
-        compared.where(F.col("previous_id").isNotNull())
+        _snapshots(polls)
+        .join(previous, "poll_id")
         .withColumn("process", F.explode("processes"))
         .where(~was_running)
         .withColumns({"name": _folded(process["name"]), "cmdline": command})
@@ -102,36 +95,39 @@ def new_processes(polls: DataFrame) -> DataFrame:
 
 
 def process_lineages(polls: DataFrame) -> DataFrame:
-    """Every process with its chain of ancestors within its snapshot. No shuffle is needed.
+    """Every process with its chain of ancestors within its snapshot. No shuffle is needed."""
+    named = compute_once(_snapshots(polls), "names", F.transform("processes.name", _folded))
+    chain = F.col("chain")
+    return named.withColumn("chain", F.explode(_ancestor_chains())).select(
+        "poll_id",
+        F.get("pids", chain[0]).alias("pid"),
+        "host",
+        (F.array_size(chain) - 1).alias("depth"),
+        F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
+        F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
+    )
 
-    Each pass appends to a chain the chain of its last member, which doubles its reach, so
-    ``log2(n)`` passes cover any depth. Dropping repeats ends a chain where it runs into a loop.
+
+def _ancestor_chains() -> Column:
+    """For each process of a snapshot: its own index, then those of its ancestors.
+
+    Each pass appends to a chain the chain of its last member, which doubles its reach. Dropping
+    repeats ends a chain where it runs into a loop. Passes stop once no chain uses its full reach.
     """
 
-    def first_step(process: Column, index: Column) -> Column:
-        return F.array(index, F.coalesce(_index_of("pids", process["ppid"]), index))
+    def first_step(ppid: Column, index: Column) -> Column:
+        return F.array(index, F.coalesce(_index_of("pids", ppid), index))
 
-    def doubled(chains: Column, _: Column) -> Column:
-        return F.transform(
-            chains,
-            lambda chain: F.array_distinct(F.concat(chain, chains[F.element_at(chain, -1)])),
-        )
+    def doubled(chains: Column, passes_done: Column) -> Column:
+        def extended(chain: Column) -> Column:
+            return F.array_distinct(F.concat(chain, chains[F.element_at(chain, -1)]))
 
-    def described(chain: Column) -> Column:
-        return F.struct(
-            F.get("pids", chain[0]).alias("pid"),
-            (F.array_size(chain) - 1).alias("depth"),
-            F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
-            F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
-        )
+        may_go_on = F.array_max(F.transform(chains, F.array_size)) > F.pow(F.lit(2), passes_done)
+        return F.when(may_go_on, F.transform(chains, extended)).otherwise(chains)
 
-    passes = F.sequence(F.lit(1), F.ceil(F.log2(F.array_size("pids") + 1)))
-    start = F.transform("processes", first_step).cast("array<array<int>>")
-    named = compute_once(_snapshots(polls), "names", F.transform("processes.name", _folded))
-    lineages = F.transform(F.aggregate(passes, start, doubled), described)
-    return named.select("poll_id", "host", F.inline(lineages)).select(
-        "poll_id", "pid", "host", "depth", "root_pid", "lineage"
-    )
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.array_size("pids") + 1)))
+    start = F.transform("processes.ppid", first_step).cast("array<array<int>>")
+    return F.aggregate(passes, start, doubled)
 
 
 def owned_connections(polls: DataFrame) -> DataFrame:
@@ -188,12 +184,10 @@ def audit_autoruns(polls: DataFrame) -> DataFrame:
             or_default(entry["command"], "").alias("command"),
         )
 
-    listed = _collected_by(polls, "autorun", "autoruns")
-    compared = _with_previous(
-        polls.where(F.col("collector") == "autorun"),
-        listed.withColumn("autoruns", F.transform("autoruns", identity)),
-        {"old_autoruns": F.col("autoruns")},
-    )
+    entries = F.coalesce(F.transform("autoruns", identity), F.array())
+    listed = _collected_by(polls, "autorun", "autoruns").withColumn("autoruns", entries)
+    previous = _previous_polls(listed, old_autoruns=F.col("autoruns"))
+    compared = listed.join(previous, "poll_id", "left")
     return compared.select("*", F.posexplode("autoruns").alias("index", "entry")).select(
         "poll_id",
         (F.col("index") + 1).alias("item_no"),

@@ -18,7 +18,7 @@ def with_score(rows: DataFrame, rule_severity: Column, rule_reasons: Column) ->
     """
     defaults = {"ml_prob": 0.0, "anomaly": 0.0, "novel": False}
     signals = [
-        F.col(name) if name in rows.columns else F.lit(default) for name, default in defaults.items()
+        F.col(name) if name in rows.columns else F.lit(value) for name, value in defaults.items()
     ]
     scored = rows.withColumns(
         {

@@ -2,27 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import all_cases, any_of
-from logmoat.operators.labelling import is_attack
+from logmoat.operators.labelling import BENIGN
 
 SEARCHED_FIELDS = ("ip", "method", "raw_url", "decoded_url")
-
-
-def _presets(scored: bool) -> dict[str, Column]:
-    presets = {
-        "attacks": is_attack(),
-        "sqli": F.col("label") == "sqli",
-        "xss": F.col("label") == "xss",
-        "traversal": F.col("label") == "path_traversal",
-        "errors": F.col("status") >= 400,
-    }
-    if scored:
-        presets["critical"] = F.col("severity") == "CRITICAL"
-        presets["high"] = F.col("severity") == "HIGH"
-    return presets
+# Ready-made filters, as SQL conditions.
+PRESETS = {
+    "attacks": f"label <> '{BENIGN}'",
+    "sqli": "label = 'sqli'",
+    "xss": "label = 'xss'",
+    "traversal": "label = 'path_traversal'",
+    "errors": "status >= 400",
+}
+SCORED_PRESETS = {"critical": "severity = 'CRITICAL'", "high": "severity = 'HIGH'"}
 
 
 def search_requests(labelled: DataFrame, term: str = "", preset: str | None = None) -> DataFrame:
@@ -31,14 +26,15 @@ def search_requests(labelled: DataFrame, term: str = "", preset: str | None = No
     ``preset`` keeps only those that pass that one. Scored requests also offer ``critical`` and
     ``high``.
     """
-    presets = _presets(scored="severity" in labelled.columns)
+    presets = PRESETS | (SCORED_PRESETS if "severity" in labelled.columns else {})
     if preset is not None:
         if preset not in presets:
             raise ValueError(f"Unknown preset {preset!r}; choose from {', '.join(presets)}")
         labelled = labelled.where(presets[preset])
     needle = F.lower(F.lit(term))
     found = labelled.where(any_of(F.lower(field).contains(needle) for field in SEARCHED_FIELDS))
-    return found.withColumn("presets", all_cases((test, name) for name, test in presets.items()))
+    passed = all_cases((F.expr(condition), name) for name, condition in presets.items())
+    return found.withColumn("presets", passed)
 
 
 def select_traffic(

@@ -66,8 +66,8 @@ def _security_events(polls: DataFrame) -> DataFrame:
             F.element_at("attrs.value", F.array_position("attrs.name", name).cast("int"))
         ),
     )
-    attrs_json = F.to_json(F.map_from_arrays(names, values))
-    return _feed(parse_security_events(polls), "agent_auth", "action", "actor", attrs_json=attrs_json)
+    attrs = F.to_json(F.map_from_arrays(names, values))
+    return _feed(parse_security_events(polls), "agent_auth", "action", "actor", attrs_json=attrs)
 
 
 def _autorun_events(polls: DataFrame) -> DataFrame:
@@ -100,7 +100,10 @@ def redact_commands(events: DataFrame) -> DataFrame:
     """Mask secrets in ``cmdline`` and cut it; add ``secrets_masked`` and ``truncated``."""
     command, masked = or_default("cmdline", ""), F.col("cmdline")
     return events.withColumns(
-        {"cmdline": redaction.mask_secrets(command), "secrets_masked": redaction.secret_count(command)}
+        {
+            "cmdline": redaction.mask_secrets(command),
+            "secrets_masked": redaction.secret_count(command),
+        }
     ).withColumns(
         {
             "cmdline": redaction.limit_command(masked),

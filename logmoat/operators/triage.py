@@ -108,8 +108,9 @@ def false_positive_rates(alerts: DataFrame) -> DataFrame:
 
 def headline_counters(events: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row: distinct events and hosts, open alerts and critical alerts."""
+    counted_event = F.when(F.col("action") != HEARTBEAT, F.col("event_id"))
     from_events = events.agg(
-        F.count_distinct(F.when(F.col("action") != HEARTBEAT, F.col("event_id"))).alias("total_events"),
+        F.count_distinct(counted_event).alias("total_events"),
         F.count_distinct("host").alias("total_hosts"),
     )
     from_alerts = alerts.agg(

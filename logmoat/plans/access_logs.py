@@ -28,26 +28,41 @@ def _feature_run(spark: SparkSession, data_dir: str) -> jobs.FeatureRun:
 
 @query
 def access_log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, labelled feature table of all access logs together."""
+    """The cleaned, labelled feature table of all access logs together.
+
+    This is the main batch job. Lines are parsed, repeats collapse, and each request gets its label,
+    its own features and those of its client's last five minutes. The table is written by day, next
+    to a JSON summary of the run.
+    """
     return _feature_run(spark, data_dir).features
 
 
 @query
 def access_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept, lines rejected, attacks and label counts of a feature run."""
+    """Rows kept, lines rejected, attacks and label counts of a feature run.
+
+    It runs the whole feature job and counts what was written, so repeats count once.
+    """
     return _feature_run(spark, data_dir).summary
 
 
 @query
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combined and common log lines as typed requests; the other lines are quarantined."""
+    """Combined and common log lines as typed requests; the other lines are quarantined.
+
+    Nothing is decoded or merged. A line whose time cannot be read stays, without a time.
+    """
     output = scratch_path(spark, "parsed")
     return jobs.convert_log(log_lines(spark, data_dir), f"{output}/requests", f"{output}/rejects")
 
 
 @query
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that are no access-log lines, with their file and line number."""
+    """The lines that are no access-log lines, with their file and line number.
+
+    They are also written as text, so that nothing disappears from a log without a trace. Blank
+    lines and comments are no rejects.
+    """
     return jobs.write_reject_trail(log_lines(spark, data_dir), scratch_path(spark, "rejects"))
 
 
@@ -59,7 +74,10 @@ def parse_success_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def log_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, line counts, first and last lines and apparent format of each file."""
+    """Size, line counts, first and last lines and apparent format of each file.
+
+    A quick check of what a file is, before it is loaded.
+    """
     return log_files.profile_files(read_table(spark, data_dir, "log_lines"))
 
 
@@ -71,5 +89,8 @@ def log_line_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 @query
 def http_capture_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled requests inside files of raw HTTP."""
+    """The labelled requests inside files of raw HTTP.
+
+    A posted form is appended to the query, since that is where its payload would show.
+    """
     return parse_captures(read_table(spark, data_dir, "http_captures", spread=True))

@@ -33,7 +33,11 @@ def _imported_store(spark: SparkSession, data_dir: str) -> Store:
 
 @query
 def alert_feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alert after the analysts' status changes have been applied."""
+    """Every alert after the analysts' status changes have been applied.
+
+    The latest change decides. Changes are kept as a history, and those for unknown alerts are set
+    aside.
+    """
     store = _imported_store(spark, data_dir)
     alert_store.merge_feedback(store, read_table(spark, data_dir, "alert_feedback"))
     return store.read(ALERTS).select(
@@ -46,7 +50,10 @@ def alert_feedback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def alert_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alert after new endpoint detections have been merged in."""
+    """Every alert after new endpoint detections have been merged in.
+
+    A detection continues its stored alert if that one is still running, and is inserted otherwise.
+    """
     store = _imported_store(spark, data_dir)
     alert_store.merge_detections(store, read_table(spark, data_dir, "agent_events"))
     ref_id = F.when(F.col("outcome") == INSERTED, F.col("origin_id")).otherwise(F.col("alert_id"))
@@ -79,7 +86,10 @@ def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def notification_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The urgent alerts, and which of them pass the limit of one notification in five seconds."""
+    """The urgent alerts, and which of them pass the limit of one notification in five seconds.
+
+    Those that pass are written to an outbox, so that a storm cannot flood whoever is on call.
+    """
     return alert_store.write_outbox(_stored(spark, data_dir), scratch_path(spark, "outbox"))
 
 

@@ -36,15 +36,27 @@ def security_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_security_events(_polls(spark, data_dir, spread=True))
 
 
+@query
+def watched_security_events(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+    """Each poll's fresh logon, account and audit events, newest first."""
+    return endpoint_views.watched_events(security_event_parse(spark, data_dir).drop("attrs"), limit)
+
+
 @query
 def new_process_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processes that started between two snapshots of a host, with their parents."""
+    """Processes that started between two snapshots of a host, with their parents.
+
+    A host's first snapshot is only its baseline. Secrets in command lines are masked.
+    """
     return polls.new_processes(_polls(spark, data_dir))
 
 
 @query
 def connection_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Established connections with the name of the process that owned each."""
+    """Established connections with the name of the process that owned each.
+
+    The name comes from the host's last process snapshot up to the time of the connection.
+    """
     return polls.owned_connections(_polls(spark, data_dir))
 
 
@@ -56,19 +68,29 @@ def autorun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def process_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every process of every snapshot with all its ancestors."""
+    """Every process of every snapshot with all its ancestors.
+
+    A chain ends at a missing parent, or before it would visit a process twice.
+    """
     return polls.process_lineages(_polls(spark, data_dir, spread=True))
 
 
 @query
 def file_churn_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of forty file changes on one host within ten seconds."""
+    """Bursts of forty file changes on one host within ten seconds.
+
+    That pace is typical of ransomware. Counting starts afresh after each burst.
+    """
     return churn_bursts(read_table(spark, data_dir, "file_events"))
 
 
 @query
 def endpoint_agent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All collectors' events as one feed, tagged with rule hits."""
+    """All collectors' events as one feed, tagged with rule hits.
+
+    Process starts, connections, security events, autoruns and file churn are derived from raw
+    polls, matched against the endpoint rules and stored with secrets masked.
+    """
     store = scratch_store(spark)
     detect_on_fleet(store, _polls(spark, data_dir), read_table(spark, data_dir, "file_events"))
     return store.read(TELEMETRY).select(
@@ -100,7 +122,10 @@ def endpoint_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def allowlist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of rule hits before and after trusted programs are silenced."""
+    """The scores of rule hits before and after trusted programs are silenced.
+
+    It shows what the allowlist would hide, before anyone relies on it.
+    """
     hits = score_events(_events(spark, data_dir)).where(F.col("rule_id").isNotNull())
     return apply_allowlist(hits).select(
         "event_id", "host", "rule_id", "allowlisted", "score_before", "score", "severity"
@@ -140,5 +165,8 @@ def latest_endpoint_events(
 def fleet_health(
     spark: SparkSession, data_dir: str, report_time: datetime | None = None
 ) -> DataFrame:
-    """Which hosts are online, stale or offline, and whose agent is over budget."""
+    """Which hosts are online, stale or offline, and whose agent is over budget.
+
+    Silence is measured up to ``report_time``, by default the time of the latest event of all.
+    """
     return host_health(_events(spark, data_dir), report_time)

@@ -28,15 +28,32 @@ def _after_agent_load(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def posted_alerts(store: Store) -> DataFrame:
+    """A store's alerts, each named by the batch and position of its opening event."""
+    alerts = store.read(tables.ALERTS).withColumnsRenamed({**_ORIGIN_AS_POSTED, "ts": "last_ts"})
+    return alerts.select(
+        "batch_id", "event_no", "host", "rule_id", "target", "first_ts", "last_ts",
+        "hit_count", "score", "severity", "status",
+    )
+
+
 @query
 def ingest_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each posted batch."""
+    """The verdict on each posted batch.
+
+    One bad event refuses its whole batch. Refused batches are quarantined with their body, and the
+    events of the others are written as typed rows.
+    """
     return ingest.split_batches(_batches(spark, data_dir), scratch_path(spark, "batches"))
 
 
 @query
 def agent_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored events of posted telemetry."""
+    """The scored events of posted telemetry.
+
+    A score comes from the sender's rule hits and from what is new on the host. Heartbeats refresh
+    the host table instead of becoming events.
+    """
     events = _after_agent_load(spark, data_dir).read(tables.EVENTS)
     return events.withColumnsRenamed(_ORIGIN_AS_POSTED).select(
         "batch_id", "event_no", "ts", "source", "host", "actor", "action", "target",
@@ -46,17 +63,20 @@ def agent_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def agent_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that posted telemetry raises."""
-    alerts = _after_agent_load(spark, data_dir).read(tables.ALERTS)
-    return alerts.withColumnsRenamed({**_ORIGIN_AS_POSTED, "ts": "last_ts"}).select(
-        "batch_id", "event_no", "host", "rule_id", "target", "first_ts", "last_ts",
-        "hit_count", "score", "severity", "status",
-    )
+    """The alerts that posted telemetry raises.
+
+    Repeats within ten minutes join the running alert. New urgent alerts also enter the notification
+    feed.
+    """
+    return posted_alerts(_after_agent_load(spark, data_dir))
 
 
 @query
 def host_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per host that posted telemetry."""
+    """One current row per host that posted telemetry.
+
+    Any event shows that a host is alive; its load and system come from its latest heartbeats.
+    """
     store = scratch_store(spark)
     ingest.upsert_hosts(store, _batches(spark, data_dir))
     return store.read(tables.HOSTS).select(*tables.HOST_COLUMNS)
@@ -64,7 +84,10 @@ def host_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored events of posted web-log records, and which of them open an alert."""
+    """The scored events of posted web-log records, and which of them open an alert.
+
+    The sender's labels and rule hits are fused with the outputs of models trained on the archive.
+    """
     store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)
     ingest.ingest_weblog_batches(store, _batches(spark, data_dir), bundle)
     events = store.read(tables.EVENTS).withColumnsRenamed(_ORIGIN_AS_POSTED)
@@ -73,7 +96,10 @@ def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored events of uploaded logs, and which of them open an alert."""
+    """The scored events of uploaded logs, and which of them open an alert.
+
+    An upload is history, so it raises just one alert per file, rule and client.
+    """
     store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)
     ingest.ingest_uploads(store, log_lines(spark, data_dir), bundle)
     events = store.read(tables.EVENTS).withColumnRenamed("origin_id", "line_id")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logmoat.plans.catalog import query
+from logmoat.plans.ingest import posted_alerts
 from logmoat.scratch import scratch_path
 from logmoat.sinks.store import Store, Table, scratch_store
-from logmoat.sinks.tables import LIVE_BASELINES
+from logmoat.sinks.tables import EVENTS, LIVE_BASELINES
 from logmoat.sources.tables import stream_table
-from logmoat.streaming import alerts, endpoint, web
+from logmoat.streaming import alerts, endpoint, ingest, web
 
 
 def _catch_up(
@@ -23,16 +24,41 @@ def _catch_up(
 
 @query
 def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving log line parsed, labelled and described."""
+    """Each arriving log line parsed, labelled and described.
+
+    The stream appends to a Parquet folder exactly once per line.
+    """
     lines = stream_table(spark, data_dir, "log_lines", spread=True)
     output = scratch_path(spark, "followed")
     web.forward_requests(lines, output).awaitTermination()
     return spark.read.parquet(output)
 
 
+@query
+def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that followed access logs add to the store, scored by rules alone."""
+    lines = stream_table(spark, data_dir, "log_lines", spread=True)
+    events = _catch_up(ingest.watch_access_log, lines, EVENTS)
+    return events.withColumnRenamed("origin_id", "line_id").select(
+        "line_id", "ts", "host", "actor", "action", "target", "label", "rule_id", "score"
+    )
+
+
+@query
+def stream_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts in the store after posted batches have been loaded as they arrived."""
+    store = scratch_store(spark)
+    batches = stream_table(spark, data_dir, "ingest_batches", spread=True)
+    ingest.watch_posted_batches(batches, store).awaitTermination()
+    return posted_alerts(store)
+
+
 @query
 def stream_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients and minutes with a burst of login attempts."""
+    """Clients and minutes with a burst of login attempts.
+
+    A verdict is published with the fifth distinct attempt, and updated as more arrive.
+    """
     requests = stream_table(spark, data_dir, "web_requests")
     return _catch_up(web.watch_brute_force, requests, web.BRUTE_FORCE_VERDICTS)
 
@@ -60,13 +86,19 @@ def stream_logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_file_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of forty file changes on one host within ten seconds."""
+    """Bursts of forty file changes on one host within ten seconds.
+
+    A late change can move a burst; the one published before is then withdrawn.
+    """
     changes = stream_table(spark, data_dir, "file_events")
     return _catch_up(endpoint.watch_churn, changes, endpoint.CHURN_BURSTS)
 
 
 @query
 def stream_endpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicated alerts from telemetry, through rules, novelty and scoring."""
+    """De-duplicated alerts from telemetry, through rules, novelty and scoring.
+
+    An alert is published with its first hit. Late events amend, merge or withdraw it.
+    """
     events = stream_table(spark, data_dir, "agent_events")
     return _catch_up(alerts.watch_alerts, events, alerts.LIVE_ALERTS)

@@ -51,19 +51,29 @@ def archive_scoring_bundle(spark: SparkSession, data_dir: str) -> bundles.Bundle
 
 @query
 def feature_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table: fifteen numeric features and the binary attack target."""
-    return training.export_matrix(labelled_archive(spark, data_dir), scratch_path(spark, "matrix"))
+    """The training table: fifteen numeric features and the binary attack target.
+
+    It is written as Parquet, with a CSV catalogue that explains every feature.
+    """
+    matrix = feature_matrix(labelled_archive(spark, data_dir))
+    return training.export_matrix(matrix, scratch_path(spark, "matrix"))
 
 
 @query
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Each request's side in a train and test split that keeps the class shares."""
+    """Each request's side in a train and test split that keeps the class shares.
+
+    Exactly a quarter of each class is held out. The draw depends on the seed and ids alone.
+    """
     return with_split(_matrix(spark, data_dir, features=()), seed=seed)
 
 
 @query
 def random_undersampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Which requests stay when the larger class is cut down to the smaller."""
+    """Which requests stay when the larger class is cut down to the smaller.
+
+    The balanced training set is written with its features.
+    """
     marked = sampling.with_kept(_matrix(spark, data_dir), seed)
     write_parquet(sampling.kept_rows(marked), scratch_path(spark, "undersampled"))
     return marked.select("request_id", "y", "kept")
@@ -71,7 +81,10 @@ def random_undersampling(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 @query
 def random_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """How often each request appears when the smaller class is drawn up to the larger."""
+    """How often each request appears when the smaller class is drawn up to the larger.
+
+    The balanced training set is written with its features.
+    """
     balanced = sampling.oversample(_matrix(spark, data_dir), seed)
     written = write_parquet(balanced, scratch_path(spark, "oversampled"))
     return written.groupBy("request_id", "y").agg(F.count("*").alias("copies"))
@@ -79,7 +92,10 @@ def random_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 @query
 def smote_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The synthetic rows that fill up the smaller class, between exact nearest neighbours."""
+    """The synthetic rows that fill up the smaller class, between exact nearest neighbours.
+
+    They are written together with the original rows, as a balanced training set.
+    """
     matrix = _matrix(spark, data_dir, CONTINUOUS_FEATURES)
     synthetic = stage(synthesize(matrix, seed=seed))
     write_parquet(with_synthetic_rows(matrix, synthetic), scratch_path(spark, "synthesized"))
@@ -112,7 +128,10 @@ def logistic_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED)
 
 @query
 def forest_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Each request's attack probability under the class-balanced random forest."""
+    """Each request's attack probability under the class-balanced random forest.
+
+    This is the classifier behind the threat score. It never sees the rows marked ``test``.
+    """
     return _classify(spark, data_dir, bundles.FOREST, seed)
 
 
@@ -124,7 +143,10 @@ def boosted_attack_model(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 @query
 def isolation_anomaly_scores(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """How unusual each request is, compared with benign training requests."""
+    """How unusual each request is, compared with benign training requests.
+
+    This needs no examples of attacks, so it can notice kinds that no rule knows.
+    """
     scores = _fit_and_apply(spark, data_dir, bundles.ISOLATION, seed)
     scores = stage(scores.withColumnRenamed(bundles.ISOLATION, "raw_score"))
     cutoff = exact_quantile(held_out_rows(scores), "raw_score", OUTLIER_QUANTILE)
@@ -147,7 +169,10 @@ def detector_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def model_suite_training(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Held-out metrics of the three classifiers and the anomaly detector."""
+    """Held-out metrics of the three classifiers and the anomaly detector.
+
+    All four are stored as one bundle, and it is the reloaded bundle that is measured.
+    """
     output = scratch_path(spark, "suite")
     matrix = _matrix(spark, data_dir)
     return training.train_suite(matrix, f"{output}/bundle", f"{output}/metrics", seed=seed)
@@ -155,21 +180,31 @@ def model_suite_training(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 @query
 def balancing_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Five ways of handling class imbalance, judged on the same test rows."""
+    """Five ways of handling class imbalance, judged on the same test rows.
+
+    The split comes first, so no copy of a test row can leak into training. The winner's training
+    set is written.
+    """
     matrix = _matrix(spark, data_dir, CONTINUOUS_FEATURES)
     return training.compare_balancing(matrix, scratch_path(spark, "balanced"), seed)
 
 
 @query
 def model_fine_tuning(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Held-out metrics on both corpora after retraining on captures and archive requests."""
+    """Held-out metrics on both corpora after retraining on captures and archive requests.
+
+    The archive is sampled down to the size of the captures, so that it does not drown them.
+    """
     captured, matrix = http_capture_parse(spark, data_dir), _matrix(spark, data_dir)
     return training.fine_tune(captured, matrix, scratch_path(spark, "bundle"), seed).drop("pr_auc")
 
 
 @query
 def cross_corpus_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """How classifiers trained on the archive fare on another site's captures."""
+    """How classifiers trained on the archive fare on another site's captures.
+
+    This tells what the models learnt about attacks from what they learnt about one site.
+    """
     split = with_split(_matrix(spark, data_dir), seed=seed)
     metrics = training.evaluate_on_captures(
         http_capture_parse(spark, data_dir),

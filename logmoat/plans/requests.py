@@ -39,7 +39,11 @@ def labelled_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def url_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each URL decoded, with its encoding depth, path and query."""
+    """Each URL decoded, with its encoding depth, path and query.
+
+    Attackers encode a payload several times to slip past signatures; up to three layers are undone.
+    Paths get one spelling, so that they can be counted.
+    """
     return decoded_archive(spark, data_dir).select(
         "request_id", "decoded_url", "encoding_depth", "path_raw", "query", "path"
     )
@@ -47,7 +51,10 @@ def url_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests with normalised fields and decoded URLs, without repeats."""
+    """The requests with normalised fields and decoded URLs, without repeats.
+
+    A request that was logged more than once keeps its lowest id.
+    """
     return clean_archive(spark, data_dir).select(
         "request_id", "ip", "remote_user", "ts", "method", "raw_url", "decoded_url",
         "encoding_depth", "path", "query", "proto", "status", "bytes", "referrer", "ua",
@@ -56,14 +63,20 @@ def request_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def signature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's most severe signature, and all that match."""
+    """Each request's most severe signature, and all that match.
+
+    Every logged row is judged, repeats too, and each on its own.
+    """
     labelled = labelling.apply_signatures(decoded_archive(spark, data_dir))
     return labelled.select("request_id", "label", "rule_ids")
 
 
 @query
 def request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean request's final label, from signatures and login bursts."""
+    """Each clean request's final label, from signatures and login bursts.
+
+    Five login posts of one client in a calendar minute are brute force, whatever else they match.
+    """
     return labelled_archive(spark, data_dir).select("request_id", "ip", "ts", "label", "rule_ids")
 
 
@@ -76,7 +89,10 @@ def sliding_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def site_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean request's label under the site's own rule table."""
+    """Each clean request's label under the site's own rule table.
+
+    Detection can thus change without a release. Rules that cannot work are logged and skipped.
+    """
     rules = read_table(spark, data_dir, "site_rules")
     labelled = site_rules.label_with_site_rules(clean_archive(spark, data_dir), rules)
     return labelled.select("request_id", "label", "severity", "rule_ids")
@@ -104,7 +120,10 @@ def request_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def client_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client's last five minutes at each clean request."""
+    """The client's last five minutes at each clean request.
+
+    Volume, error shares, pace and variety of paths tell scripts and scanners from people.
+    """
     clean = stage(clean_archive(spark, data_dir).select("request_id", "ip", "ts", "status", "path"))
     return with_window_features(clean).select("request_id", "ip", "ts", *WINDOW_FEATURES)
 
@@ -127,7 +146,11 @@ def _with_ground_truth(requests: DataFrame, data_dir: str) -> DataFrame:
 
 @query
 def ground_truth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean request's label according to the record of attack runs."""
+    """Each clean request's label according to the record of attack runs.
+
+    The record is independent of the rules, so it can judge them. Where its entries overlap, the
+    last one written counts.
+    """
     judged = _with_ground_truth(clean_archive(spark, data_dir), data_dir)
     return judged.select("request_id", "ip", "ts", "window_id", "ground_truth")
 

@@ -1,12 +1,10 @@
 """Queries that score web requests and raise alerts on them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmoat.jobs.scanning import export_evidence, scan_urls
-from logmoat.ml.bundle import SCORING_MODELS, load_scoring_bundle, with_model_outputs
+from logmoat.jobs.scanning import export_evidence, scan_urls, score_stored_requests
+from logmoat.ml.bundle import SCORING_MODELS, load_scoring_bundle
 from logmoat.ml.matrix import MODEL_FEATURES, feature_matrix
 from logmoat.ml.sampling import with_split
 from logmoat.operators.alerts import fold_alerts, web_hits
@@ -15,7 +13,6 @@ from logmoat.operators.scoring import score_requests, with_shape_estimates
 from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle, train_and_store
 from logmoat.plans.requests import archive, labelled_archive
-from logmoat.primitives.lookup import once_per_key
 from logmoat.scratch import scratch_path, stage
 
 _SCORE_COLUMNS = ("ml_prob", "anomaly", "score", "severity")
@@ -28,14 +25,20 @@ def _scored_without_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def threat_score_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's explained threat score, with URL shape standing in for the models."""
+    """Each request's explained threat score, with URL shape standing in for the models.
+
+    This shows the scoring formula at work without any training.
+    """
     scored = _scored_without_models(spark, data_dir)
     return scored.select("request_id", "rule_ids", *_SCORE_COLUMNS, "reasons")
 
 
 @query
 def web_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per run of high-scoring requests of a client under one rule."""
+    """One alert per run of high-scoring requests of a client under one rule.
+
+    A run ends after ten quiet minutes, so a scan of any length is one alert rather than a storm.
+    """
     alerts = fold_alerts(web_hits(_scored_without_models(spark, data_dir)), ["request_id"])
     return alerts.select(
         "request_id", "host", "rule_id", F.col("target").alias("ip"),
@@ -45,26 +48,35 @@ def web_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def threat_evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 250 highest-scoring requests, as exported for forensics."""
+    """The 250 highest-scoring requests, as exported for forensics.
+
+    They are written as CSV and as JSON, and returned as read back from the CSV.
+    """
     return export_evidence(_scored_without_models(spark, data_dir), scratch_path(spark, "evidence"))
 
 
 @query
 def hybrid_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's threat score from rules, the random forest and the anomaly detector."""
+    """Each request's threat score from rules, the random forest and the anomaly detector.
+
+    Both models are trained on three quarters of the archive, stored, loaded again and applied to
+    all of it.
+    """
     identity = ("request_id", "label", "rule_ids")
     described = stage(
         with_request_features(labelled_archive(spark, data_dir)).select(*identity, *MODEL_FEATURES)
     )
     bundle_path = train_and_store(with_split(feature_matrix(described)), SCORING_MODELS)
-    apply_models = partial(with_model_outputs, bundle=load_scoring_bundle(spark, bundle_path))
-    predicted = once_per_key(described, MODEL_FEATURES, apply_models)
-    return score_requests(predicted).select(*identity, *_SCORE_COLUMNS)
+    scored = score_stored_requests(described, load_scoring_bundle(spark, bundle_path))
+    return scored.select(*identity, *_SCORE_COLUMNS)
 
 
 @query
 def url_threat_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threat score of each distinct URL, judged without its context."""
+    """The threat score of each distinct URL, judged without its context.
+
+    It suits lists of links for which no client, time or response is known.
+    """
     scanned = scan_urls(archive(spark, data_dir), archive_scoring_bundle(spark, data_dir))
     shape = ("url_length", "query_length", "url_entropy")
     return scanned.select("url", "decoded_url", "rule_ids", *shape, *_SCORE_COLUMNS)

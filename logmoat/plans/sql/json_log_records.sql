@@ -15,7 +15,8 @@ FROM (
     SELECT line_id, log_file,
         map_from_entries([(name, json_extract_string(document, '/' || name))
             FOR name IN json_keys(document)
-            IF json_extract(document, '/' || name)::varchar NOT IN ('null', '""', '0', 'false')]) AS m,
+            IF json_extract(document, '/' || name)::varchar
+                NOT IN ('null', '""', '0', '0.0', '-0.0', 'false')]) AS m,
         coalesce(m['ts'], m['timestamp']) AS moment
     FROM (SELECT *, try_cast(text AS json) AS document FROM content_lines)
     WHERE json_type(document) = 'OBJECT'

@@ -1,0 +1,5 @@
+-- reading logged_requests as raw_requests
+SELECT line_id, ts, 'web-server' AS host, ip AS actor, method || ' ' || path AS action,
+    raw_url AS target, label, rule_ids[1] AS rule_id,
+    if(len(rule_ids) > 0, 0.6 * 70, 0)::double AS score
+FROM access_log_follow

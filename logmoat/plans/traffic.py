@@ -1,13 +1,17 @@
 """Reports on the request archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logmoat.functions.times import MINUTE
 from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.client_windows import with_window_features
 from logmoat.operators.geo import with_country
 from logmoat.operators.labelling import label_requests
 from logmoat.operators.noise import drop_noise
 from logmoat.operators.request_features import with_shape_features
+from logmoat.operators.search import select_traffic
 from logmoat.plans.catalog import query
 from logmoat.plans.requests import archive, clean_archive, decoded_archive, labelled_archive
 from logmoat.reports import profiles, traffic
@@ -30,14 +34,21 @@ def noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def geo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country of every request."""
+    """The country of every request.
+
+    The narrowest range that holds the address decides. Internal and unlisted addresses get fixed
+    names.
+    """
     requests = archive(spark, data_dir, spread=True).select("request_id", "ip")
     return with_country(requests, read_table(spark, data_dir, "geo_ranges"))
 
 
 @query
 def perimeter_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which outside clients attacked, how often, with what and from where."""
+    """Which outside clients attacked, how often, with what and from where.
+
+    Internal addresses and allowed crawlers are left out; harmless outside clients are not.
+    """
     requests = archive(spark, data_dir)
     # Noise is dropped before it is shuffled or matched, but its logins still count towards bursts.
     labelled = label_requests(
@@ -67,6 +78,18 @@ def hourly_traffic_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.withColumnRenamed("period_start", "hour_start")
 
 
+@query
+def minute_traffic_by_label(
+    spark: SparkSession, data_dir: str, labels: Sequence[str] = (), countries: Sequence[str] = ()
+) -> DataFrame:
+    """Requests per minute and label, of all traffic or of some labels and countries."""
+    requests = labelled_archive(spark, data_dir)
+    if countries:
+        requests = with_country(requests, read_table(spark, data_dir, "geo_ranges"))
+    by_minute = traffic.traffic_by_label(select_traffic(requests, labels, countries), MINUTE)
+    return by_minute.withColumnRenamed("period_start", "minute_start")
+
+
 @query
 def traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken series of requests per minute."""
@@ -88,12 +111,15 @@ def label_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             "request_id", "ip", "ts", "status", "path", "label", "url_length", "url_entropy"
         )
     )
-    return profiles.feature_profile(with_window_features(described))
+    return profiles.feature_profile(with_window_features(described, features=["win_ratio_404"]))
 
 
 @query
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct clients and paths per hour, per day and overall."""
+    """Estimated distinct clients and paths per hour, per day and overall.
+
+    Sketches replace the shuffle that exact counts need, at an error of about one percent.
+    """
     return traffic.estimate_distinct(decoded_archive(spark, data_dir))
 
 

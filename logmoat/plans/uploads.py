@@ -27,7 +27,10 @@ def _by_rules_and_models(spark: SparkSession, data_dir: str) -> jobs.UploadAnaly
 
 @query
 def upload_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON, standard and loose log lines as typed requests."""
+    """JSON, standard and loose log lines as typed requests.
+
+    The format is found line by line, so one file may mix them.
+    """
     parsed = parse_mixed_lines(log_lines(spark, data_dir)).where(F.col("outcome") == PARSED)
     return parsed.select("line_id", "log_file", "line_format", *REQUEST_FIELDS)
 
@@ -46,7 +49,11 @@ def upload_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format, attack totals and risk verdict of each file."""
+    """Format, attack totals and risk verdict of each file.
+
+    Each file is parsed in whatever format it has and scored on its own, with models trained on the
+    archive. Its full analysis is written as one JSON document.
+    """
     output = scratch_path(spark, "analyses")
     return jobs.write_analyses(_by_rules_and_models(spark, data_dir), output).select(
         "log_file", "detected_format", "total_lines", "parsed_rows", "rejected_lines",
@@ -56,14 +63,20 @@ def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def upload_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An incident report in Markdown for each file, with its firewall commands."""
+    """An incident report in Markdown for each file, with its firewall commands.
+
+    It covers the verdict, severities, techniques, attackers, targets, evidence and what to do next.
+    """
     output = scratch_path(spark, "audits")
     return jobs.write_audit_reports(_by_rules_and_models(spark, data_dir), output)
 
 
 @query
 def upload_top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve most hostile clients of each file, and which of them to block."""
+    """The twelve most hostile clients of each file, and which of them to block.
+
+    The addresses to block are also written as a plain list for a firewall.
+    """
     return jobs.write_block_list(_by_rules(spark, data_dir), scratch_path(spark, "block-list"))
 
 
@@ -95,6 +108,9 @@ def upload_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def threat_replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attacks found in uploads, cut into batches for the live web-log ingest."""
+    """The attacks found in uploads, cut into batches for the live web-log ingest.
+
+    Each batch is written as a JSON body, so that findings from an old log can join the live alerts.
+    """
     batches = jobs.write_replay_feed(_by_rules(spark, data_dir), scratch_path(spark, "replay"))
     return batches.select("line_id", "log_file", "batch_no", *upload_reports.REPLAYED_FIELDS)

@@ -27,8 +27,8 @@ def top_per_group(
     For counts below 1000 Spark applies the limit before the shuffle too, so a hot group
     contributes only ``count`` rows per input partition.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(in_group)).where(F.col(place) <= count)
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, place: str = "place") -> DataFrame:

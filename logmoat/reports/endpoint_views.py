@@ -28,8 +28,9 @@ def activity_views(events: DataFrame) -> DataFrame:
 
     relevant = events.where(F.col("source").startswith("agent_") & action.isin(*VIEW_OF_ACTION))
     view_name = first_case([(action == name, view) for name, view in VIEW_OF_ACTION.items()], None)
+    program = or_default("name", UNKNOWN_PROCESS)
     lifted = {
-        "process_name": per_view(process=or_default("name", UNKNOWN_PROCESS), network=F.col("actor")),
+        "process_name": per_view(process=program, network=F.col("actor")),
         "parent_name": per_view(process=or_default("parent_name", UNKNOWN_PROCESS)),
         "detail": per_view(
             process=F.col("cmdline"),
@@ -49,6 +50,12 @@ def activity_views(events: DataFrame) -> DataFrame:
     )
 
 
+def watched_events(security_events: DataFrame, limit: int = 200) -> DataFrame:
+    """Each poll's newest security events among those that are ``watched``, with their ``place``."""
+    watched = security_events.where("watched").drop("watched")
+    return top_per_group(watched, ["poll_id"], [F.desc("ts"), "item_no"], limit)
+
+
 def _wanted(scored: DataFrame, limit: int, min_score: float, host: str | None) -> DataFrame:
     if not 1 <= limit <= MAX_FEED_LENGTH:
         raise ValueError(f"limit must be between 1 and {MAX_FEED_LENGTH}")

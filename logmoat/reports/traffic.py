@@ -23,6 +23,11 @@ def label_counts(labels: Sequence[str] | None = None) -> list[Column]:
     return [F.count_if(F.col("label") == label).alias(label) for label in labels or known_labels()]
 
 
+def occurring_labels(labelled: DataFrame) -> list[str]:
+    """The labels of a stored table, sorted. They come from a rule file, so there are few."""
+    return sorted(row.label for row in labelled.select("label").distinct().collect())
+
+
 def quality_report(requests: DataFrame) -> DataFrame:
     """One row on clean requests: volume, variety, missing values, time range and value mix."""
     facets = ["ip", "path", "method", "status"]
@@ -86,26 +91,36 @@ def busiest_attackers(labelled: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(attackers, [F.desc("attacks"), "ip"], count).select("place", *attackers.columns)
 
 
+def headline_figures(labelled: DataFrame) -> DataFrame:
+    """One row: requests, attacks, error responses, distinct clients and the share of attacks."""
+    return _with_attack_pct(_counts_per_client(labelled).agg(*_headline_totals()))
+
+
 def country_kpis(labelled: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     """Headline figures for each country and label, and for ``All`` of either or both.
 
     Requests are reduced to one row per client and label before they are located and cubed.
     """
-    per_client = labelled.groupBy("ip", "label").agg(
+    located = with_country(_counts_per_client(labelled), geo_ranges)
+    totals = located.cube("geo_country", "label").agg(*_headline_totals())
+    return _with_attack_pct(totals).fillna(TOTAL)
+
+
+def _counts_per_client(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("ip", "label").agg(
         F.count("*").alias("requests"),
         F.count_if(is_attack()).alias("attacks"),
         F.count_if(F.col("status") >= 400).alias("errors"),
     )
-    return (
-        with_country(per_client, geo_ranges)
-        .cube("geo_country", "label")
-        .agg(
-            *[F.sum(count).alias(count) for count in ("requests", "attacks", "errors")],
-            F.count_distinct("ip").alias("unique_ips"),
-        )
-        .withColumn("attack_pct", percent(F.col("attacks"), F.col("requests"), 1))
-        .fillna(TOTAL)
-    )
+
+
+def _headline_totals() -> list[Column]:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("requests", "attacks", "errors")]
+    return [*sums, F.count_distinct("ip").alias("unique_ips")]
+
+
+def _with_attack_pct(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("attack_pct", percent(F.col("attacks"), F.col("requests"), 1))
 
 
 def traffic_by_label(

@@ -34,11 +34,13 @@ def replace_daily_table(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     own_names = (f"{DAY_COLUMN}=", "_SUCCESS", "_temporary")
-    foreign = [name for name in filesystem.list_names(spark, path) if not name.startswith(own_names)]
-    if foreign:
-        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+    for name in filesystem.list_names(spark, path):
+        if not name.startswith(own_names):
+            raise FileExistsError(f"{path} is not the output of an earlier run: it holds {name}")
     dated = rows.withColumn(DAY_COLUMN, utc_day("ts"))
-    dated.write.parquet(str(path), mode="overwrite", partitionBy=DAY_COLUMN)
+    # Whatever the session prefers, days that only the earlier run had must not survive.
+    writer = dated.write.option("partitionOverwriteMode", "static")
+    writer.parquet(str(path), mode="overwrite", partitionBy=DAY_COLUMN)
     return spark.read.schema(dated.schema).parquet(str(path)).drop(DAY_COLUMN)
 
 

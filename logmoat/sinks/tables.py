@@ -36,7 +36,8 @@ HOSTS = Table(
     "hosts",
     f"""host string, agent_id string, last_heartbeat timestamp, status string, cpu_percent double,
     ram_mb double, os string, first_agent {_REPORT("string")}, heartbeat_agent {_REPORT("string")},
-    cpu_report {_REPORT("double")}, ram_report {_REPORT("double")}, os_report {_REPORT("string")}""",
+    cpu_report {_REPORT("double")}, ram_report {_REPORT("double")},
+    os_report {_REPORT("string")}""",
     keys=("host",),
 )
 HOST_BASELINES = Table(

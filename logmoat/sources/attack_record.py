@@ -15,7 +15,8 @@ def read_attack_windows(spark: SparkSession, paths: Paths) -> DataFrame:
     Times are ISO 8601, in UTC unless they name a zone. Without a ``window_id`` column, the rows
     are numbered in file order, so that a later entry overrides an earlier one.
     """
-    rows = spark.read.csv(existing_paths(spark, paths), header=True, escape='"', enforceSchema=False)
+    files = existing_paths(spark, paths)
+    rows = spark.read.csv(files, header=True, escape='"', enforceSchema=False)
     if "window_id" not in rows.columns:
         file_order = F.struct(
             "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()

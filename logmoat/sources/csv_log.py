@@ -26,7 +26,9 @@ HEADER_NAMES = {
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _NEXT_CELL = rf'\G((?:"{_QUOTED_TEXT}"|(?!"))[^,]*+),'
-_QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+# A quoted cell's text up to its next quote, and the second of a doubled quote. Each match goes on
+# where the last ended, and the closing quote takes the rest of the cell along unchanged.
+_QUOTED_STRETCH = r'(?s)(?:\A"|\G(?!\A))([^"]*+)"("|.*)'
 
 
 def _cells(line: Column) -> Column:
@@ -35,9 +37,7 @@ def _cells(line: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+    return F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2")
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -49,23 +49,20 @@ def with_mixed_record(lines: DataFrame, trimmed_line: Column) -> DataFrame:
     the lines that the earlier ones refused.
     """
     text, line_format = F.col("_text"), F.col("line_format")
-    records = {"json": "json_record", "standard": "access_record", "loose": "loose_record"}
-    not_json = F.isnull("json_record")
+    is_json, is_standard = F.isnotnull("json_record"), F.col("is_access_line")
+    formats = [(is_json, "json"), (is_standard, "standard"), (F.isnotnull("loose_record"), "loose")]
+    outcome = first_case([(line_format.isNotNull(), PARSED), (text.isNull(), SKIPPED)], REJECTED)
 
     rows = compute_once(lines, "_trimmed", trimmed_line)
     rows = rows.withColumn("_text", F.when(is_content(F.col("_trimmed")), F.col("_trimmed")))
     rows = _with_json_record(rows, text)
-    rows = with_access_record(rows, F.when(not_json, text))
-    rows = _with_loose_record(rows, F.when(not_json & ~F.col("is_access_line"), text))
-    rows = compute_once(rows, "access_record", F.col("access_record"))
-
-    first_fit = first_case([(F.isnotnull(record), name) for name, record in records.items()], None)
-    outcome = first_case([(line_format.isNotNull(), PARSED), (text.isNull(), SKIPPED)], REJECTED)
-    return rows.withColumn("line_format", first_fit).select(
+    rows = with_access_record(rows, F.when(~is_json, text))
+    rows = _with_loose_record(rows, F.when(~is_json & ~is_standard, text))
+    return rows.withColumn("line_format", first_case(formats, None)).select(
         *lines.columns,
         outcome.alias("outcome"),
         "line_format",
-        F.coalesce(*records.values()).alias("record"),
+        F.coalesce("json_record", "access_record", "loose_record").alias("record"),
     )
 
 

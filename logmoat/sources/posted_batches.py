@@ -123,7 +123,7 @@ def _accepted_events(validated: DataFrame, route: str, fields: dict[str, Column]
 
 
 def _text(name: str, parent: Column | str = "event") -> Column:
-    return js.as_text(js.member(parent, name))
+    return js.member_text(parent, name)
 
 
 def agent_events(validated: DataFrame) -> DataFrame:

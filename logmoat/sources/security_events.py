@@ -49,7 +49,7 @@ def parse_security_events(polls: DataFrame, watch_seconds: int = WATCH_SECONDS)
         ),
     )
     code = F.col("event_code")
-    action = first_case([(code == known, name) for known, name in EVENT_ACTIONS.items()], OTHER_ACTION)
+    actions = [(code == known, name) for known, name in EVENT_ACTIONS.items()]
     actor = F.coalesce(_value("TargetUserName"), _value("SubjectUserName"), F.lit(SYSTEM_ACCOUNT))
     is_recent = micros_between("ts", "polled_at") <= watch_seconds * MICROS
     return (
@@ -70,7 +70,7 @@ def parse_security_events(polls: DataFrame, watch_seconds: int = WATCH_SECONDS)
             "host",
             "ts",
             code,
-            action.alias("action"),
+            first_case(actions, OTHER_ACTION).alias("action"),
             F.format_string("EventID:%d", code).alias("target"),
             actor.alias("actor"),
             "attrs",

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logmoat.functions.times import shifted, slot_number
 from logmoat.operators import alerts
 from logmoat.operators.alerts import ALERT_KEYS, SUPPRESSION_SECONDS
-from logmoat.operators.endpoint_rules import resolve_hits, with_passed_rules
+from logmoat.operators.endpoint_rules import counts_towards_burst, resolve_hits, with_passed_rules
 from logmoat.operators.endpoint_scores import HEARTBEAT, score_rule_hits
 from logmoat.operators.novelty import BASELINE_KEYS, first_sightings, with_novelty
 from logmoat.primitives.lookup import keep_matching
@@ -50,8 +50,7 @@ def watch_alerts(
 ) -> StreamingQuery:
     """Keep :data:`LIVE_ALERTS` from a stream of raw telemetry."""
     rules = load_endpoint_rules() if rules is None else rules
-    burst_actions = [rule.burst.action for rule in rules if rule.burst]
-    matters = (F.col("action") != HEARTBEAT) | F.col("action").isin(burst_actions)
+    matters = (F.col("action") != HEARTBEAT) | counts_towards_burst(rules)
     tested = with_passed_rules(events.where(F.col("ts").isNotNull() & matters), rules)
     changes_for = partial(_changes, store, rules)
     return start_updates(

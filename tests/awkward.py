@@ -160,8 +160,11 @@ def _logs(dice):
         " ",
     ]
     structured = [
-        '{"client_ip": "5.6.7.8", "uri": "/.git/x", "status": "404", "ts": "2025-03-10T01:00:00+01:00"}',
-        '{"ip": "", "url": null, "path": "/p", "status": 0, "bytes": "12", "method": "post", "ua": 7}',
+        '{"client_ip": "5.6.7.8", "uri": "/.git/x", "status": "404", '
+        '"ts": "2025-03-10T01:00:00+01:00"}',
+        '{"ip": "", "url": null, "path": "/p", "status": 0, "bytes": "12", '
+        '"method": "post", "ua": 7}',
+        '{"URL": "/upper", "url": 0.0, "uri": "0", "user": "false", "ua": {"name": [1]}}',
         '{"url": "/naive", "timestamp": "2025-03-10T01:00:00", "referrer": false, "bytes": 1.5}',
         '{"url": "/bad-status", "status": "teapot"}',
         '{"url": "/trailing"} text',
@@ -195,7 +198,8 @@ def _logs(dice):
 
 def _captures():
     first = (
-        "stray\r\nGET http://shop.example:81/a%2520b?x=1+2#top HTTP/1.1\r\nuser-AGENT:  Tool/1 \r\n\r\n"
+        "stray\r\nGET http://shop.example:81/a%2520b?x=1+2#top HTTP/1.1\r\n"
+        "user-AGENT:  Tool/1 \r\n\r\n"
         "POST /form?a=1 HTTP/1.1\r\nUser-Agent:\r\n\r\nb=%27+or+1%3D1\r\nc=2\r\n\r\n"
         "PUT /item HTTP/1.1\r\n\r\nignored=body\r\n"
     )
@@ -220,7 +224,9 @@ def _events(dice):
     rows = [
         {
             "event_id": no,
-            "ts": dice.choice([_moment(dice, 150, 10)] * 5 + [_moment(dice, 3_000, 300)] * 4 + [None]),
+            "ts": dice.choice(
+                [_moment(dice, 150, 10)] * 5 + [_moment(dice, 3_000, 300)] * 4 + [None]
+            ),
             "source": dice.choice(["agent_x", "agent_x", "agentXx"]),
             "host": dice.choice(HOSTS),
             "actor": dice.choice([None, "eve"]),
@@ -259,11 +265,15 @@ def _batches(dice):
         "remote_ip": ["FE80::1", "fe80::1"],
         "pid": [None, 7, "7", 7.0],
         "rule_hits": hits,
-        "attrs": [None, {"cpu_percent": 1.5, "os": "Desk"}, {"cpu_percent": "9", "ram_mb": 3, "os": 1}],
+        "attrs": [
+            None,
+            {"cpu_percent": 1.5, "os": "Desk"},
+            {"cpu_percent": "9", "ram_mb": 3, "os": 1},
+        ],
     }
 
     def event():
-        given = {name: dice.choice(values) for name, values in members.items() if dice.random() < 0.8}
+        given = {name: dice.choice(pool) for name, pool in members.items() if dice.random() < 0.8}
         return {"action": dice.choice(["heartbeat", "process_start", "conn_open"]), **given}
 
     def record():
@@ -278,7 +288,10 @@ def _batches(dice):
         posted(*[event() for _ in range(5)], second=second(), agent_id=dice.choice([None, "relay"]))
         for _ in range(40)
     ]
-    rows += [posted(*[record() for _ in range(8)], {}, second=second(), route="weblog") for _ in range(20)]
+    rows += [
+        posted(*[record() for _ in range(8)], {}, second=second(), route="weblog")
+        for _ in range(20)
+    ]
     faults = [
         {"action": 7},
         {"action": None},
@@ -343,7 +356,9 @@ def _polls(dice):
             rows.append({**poll, "collector": collector, column: some(make)})
     chain = [{"pid": pid, "ppid": pid - 1, "name": f"p{pid}"} for pid in range(130)]
     rows.append({"host": "deep", "collector": "process", "processes": chain})
-    return rows + [{"collector": "eventlog", "polled_at": at(20), "event_xml": x} for x in _event_logs()]
+    return rows + [
+        {"collector": "eventlog", "polled_at": at(20), "event_xml": xml} for xml in _event_logs()
+    ]
 
 
 def _event_logs():
@@ -351,12 +366,16 @@ def _event_logs():
         system = f"<System><EventID>{code}</EventID><TimeCreated SystemTime='{time}'/></System>"
         return f"<Event xmlns='urn:made-up'>{system}<EventData>{data}</EventData></Event>"
 
-    users = "<Data Name='TargetUserName'/><Data>x</Data><Data Name='SubjectUserName'> a&amp;b</Data>"
+    users = "<Data Name='TargetUserName'/><Data>x</Data>"
+    users += "<Data Name='SubjectUserName'> a&amp;b</Data>"
     return [
         None,
         "",
         event(data=users) + "\r\n" + event() * 4,
-        event("4624", "2025-03-09T23:59:59.999999Z") + event("abc") + event("", "soon") + event(" 7 "),
+        event("4624", "2025-03-09T23:59:59.999999Z")
+        + event("abc")
+        + event("", "soon")
+        + event(" 7 "),
         "<Event><EventData/></Event><Event><System/></Event>",
         "<e:Event xmlns:e='urn:made-up'><e:System><e:EventID>4720</e:EventID></e:System></e:Event>",
         event("4688", data="<Data Name='CommandLine'>run password=made-up</Data>"),
@@ -383,7 +402,9 @@ def _alerts(dice):
     evidence = [None, json.dumps({"actor": "eve"}), '{"actor": 5}', '{"actor": "cut']
     return [
         {
-            "ts": dice.choice([at(dice.randrange(-3_700, -3_600))] * 3 + [_moment(dice, 3_000, 300)]),
+            "ts": dice.choice(
+                [at(dice.randrange(-3_700, -3_600))] * 3 + [_moment(dice, 3_000, 300)]
+            ),
             "host": dice.choice(HOSTS),
             "rule_id": dice.choice(["EP-FILE-001", "EP-AUTH-001", "OTHER"]),
             "target": dice.choice(["share", "file_churn", "logon_failed"]),

@@ -63,7 +63,8 @@ def security_events(polls):
             if event.find("{*}System") is None or not code.isdigit():
                 continue
             try:
-                ts = datetime.fromisoformat(event.find("{*}System/{*}TimeCreated").get("SystemTime"))
+                created = event.find("{*}System/{*}TimeCreated")
+                ts = datetime.fromisoformat(created.get("SystemTime"))
             except (AttributeError, TypeError, ValueError):
                 ts = poll["polled_at"]
             named = [data for data in event.findall("{*}EventData/{*}Data") if data.get("Name")]
@@ -92,7 +93,9 @@ def _is_agent_event(event):
         return all(event.get(name) is None or test(event[name]) for name in names.split())
 
     def is_whole(value):
-        return value.isdigit() if type(value) is str else type(value) in (int, float) and value % 1 == 0
+        if type(value) is str:
+            return value.isdigit()
+        return type(value) in (int, float) and value % 1 == 0
 
     return (
         type(event.get("action")) is str

@@ -82,7 +82,9 @@ def log_lines(**files: list[str]) -> list[dict]:
     ]
 
 
-def access_line(url="/", ip="198.18.0.1", second=0, method="GET", status=200, ua="Browser/1") -> str:
+def access_line(
+    url="/", ip="198.18.0.1", second=0, method="GET", status=200, ua="Browser/1"
+) -> str:
     when = f"{at(second):%d/%b/%Y:%H:%M:%S %z}"
     return f'{ip} - - [{when}] "{method} {url} HTTP/1.1" {status} 10 "-" "{ua}"'
 

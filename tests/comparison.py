@@ -64,14 +64,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[M
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), f"columns {list(got)}, expected {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {key: (got[key], wanted[key]) for key in got if not _same(got[key], wanted[key])}
         assert not wrong, f"(actual, expected) {wrong} in {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
 def _sort_key(row: Mapping) -> tuple:
     values = [row[name] for name in sorted(row, key=lambda name: (not name.endswith("_id"), name))]
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in values if type(v) is not float]
+    exact = [
+        value.timestamp() if isinstance(value, datetime) else value
+        for value in values
+        if type(value) is not float
+    ]
     return repr(exact), [value for value in values if type(value) is float]
 
 

@@ -1,11 +1,14 @@
 """The command line, from files to files."""
 
+import ipaddress
 import json
 
 import pytest
 
 from logmoat.cli import main
-from tests.builders import access_line
+from logmoat.cli.traffic import REPORTS, REPORTS_BY_LABEL
+from logmoat.sources.tables import table_path
+from tests.builders import access_line, write_tables
 
 
 @pytest.fixture
@@ -25,6 +28,17 @@ def log(tmp_path):
     return tmp_path / "access.log"
 
 
+@pytest.fixture(scope="module")
+def features(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("features")
+    clients = ["198.18.0.1", "198.18.0.2", "10.0.0.1"]
+    lines = [access_line(f"/page{no}", ip=ip) for ip in clients for no in range(3)]
+    lines.append(access_line("/item?id=1'+or+1=1+union+select+name+from+users--", status=500))
+    (folder / "access.log").write_text("\n".join(lines))
+    assert main(["features", str(folder / "access.log"), "--output", str(folder / "table")]) == 0
+    return folder / "table"
+
+
 def test_a_feature_run_writes_a_summary_and_a_rerun_replaces_it(spark, run, log, tmp_path):
     output, summary = tmp_path / "features", tmp_path / "summary.json"
     run("features", log, "--output", output, "--summary", summary)
@@ -46,7 +60,8 @@ def test_a_feature_run_writes_a_summary_and_a_rerun_replaces_it(spark, run, log,
 def test_missing_inputs_fail_before_anything_is_written(run, log, tmp_path):
     output = tmp_path / "features"
     assert "absent.log" in run("features", tmp_path / "absent.log", "--output", output, status=1)
-    assert "absent.toml" in run("features", log, "--output", output, "--rules", "absent.toml", status=1)
+    rules = ("--rules", "absent.toml")
+    assert "absent.toml" in run("features", log, "--output", output, *rules, status=1)
     assert not output.exists()
 
 
@@ -64,6 +79,46 @@ def test_logs_can_be_profiled_parsed_and_analysed(spark, run, log, tmp_path):
     assert written == {"analyses", "audits", "block_list", "replay"}
 
 
+def test_reports_can_be_narrowed_to_a_part_of_the_traffic(spark, run, features, tmp_path):
+    def report(name, *filters):
+        output = tmp_path / f"{name}-{len(filters)}"
+        run("report", name, features, "--output", output, *filters)
+        return spark.read.parquet(str(output)).collect()
+
+    first_client = int(ipaddress.ip_address("198.18.0.1"))
+    write_tables(tmp_path, geo_ranges=[{"ip_from": 0, "ip_to": first_client, "country": "Low"}])
+    in_low = ("--country", "Low", "--geo-ranges", table_path(tmp_path, "geo_ranges"))
+    assert report("kpis") == [(10, 1, 1, 3, 10.0)]
+    assert report("kpis", "--perimeter") == [(7, 1, 1, 2, 14.3)]
+    assert report("kpis", *in_low) == [(4, 1, 1, 1, 25.0)]
+    assert [(row.benign, row.sqli) for row in report("hourly", "--label", "sqli")] == [(0, 1)]
+    assert "--geo-ranges" in run("report", "kpis", features, "--country", "Low", status=1)
+
+
+@pytest.mark.parametrize("name", [*REPORTS, *REPORTS_BY_LABEL])
+def test_every_report_runs_on_a_feature_table(run, features, name):
+    assert run("report", name, features).count("\n|") > 1
+
+
+def test_a_feature_table_can_be_scored_and_searched(spark, run, features, trained, tmp_path):
+    scored = tmp_path / "scored"
+    alerts = run("score", features, "--bundle", trained.bundle_path, "--output", scored)
+    assert "|WEB-SQLI-001|    1|" in alerts
+    assert {path.name for path in scored.iterdir()} == {"requests", "alerts", "evidence"}
+    attack = spark.read.parquet(str(scored / "requests")).where("label = 'sqli'").first()
+    assert attack.severity in ("HIGH", "CRITICAL")
+    for preset in ("high", "critical"):
+        found = run("search", scored / "requests", "USERS", "--preset", preset)
+        assert ("union select" in found) == (attack.severity == preset.upper())
+    assert "scored table" in run("search", features, "--preset", "critical", status=1)
+
+
+def test_a_balanced_training_table_can_be_exported(spark, run, features, tmp_path):
+    run("matrix", features, "--resample", "smote", "--output", tmp_path / "out")
+    written = spark.read.parquet(str(tmp_path / "out" / "matrix"))
+    assert dict(written.groupBy("y").count().collect()) == {0: 9, 1: 9}
+
+
 def test_a_list_of_urls_can_be_scanned(run, tmp_path):
     (tmp_path / "urls.txt").write_text("/.env\n\n/.env\n")
     assert "MEDIUM|    1" in run("scan", tmp_path / "urls.txt", "--output", tmp_path / "scanned")
@@ -76,9 +131,18 @@ def test_a_store_can_be_filled_and_read(run, small_dir, log, tmp_path):
     run("ingest-logs", log, *store)
     assert "/.env" in run("events", *store, "--host", "uploaded-server", "--min-score", 50)
     assert "CRITICAL" in run("alerts", *store, "--status", "acknowledged")
-    assert "active" in run("hosts", *store)
+    assert "active" in run("hosts", *store, "--since", "2025-03-01")
+    assert "active" not in run("hosts", *store, "--since", "2025-04-01")
 
 
 def test_named_queries_are_listed_and_run(run, small_dir):
     assert "fleet_health" in run("queries")
     assert "total_hosts" in run("query", "platform_kpis", "--data", small_dir)
+
+
+def test_a_querys_options_can_be_set(run, small_dir):
+    assert "--set report_time=" in run("queries", "fleet_health")
+    health = ("query", "fleet_health", "--data", small_dir)
+    assert "online" in run(*health)
+    assert "online" not in run(*health, "--set", "report_time=2026-01-01")
+    assert "no option 'colour'" in run(*health, "--set", "colour=red", status=1)

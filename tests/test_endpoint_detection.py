@@ -4,6 +4,7 @@ import pytest
 
 from logmoat.jobs.fleet import detect_on_fleet
 from logmoat.operators.churn import churn_bursts
+from logmoat.operators.polls import process_lineages
 from logmoat.plans import endpoints
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import TELEMETRY
@@ -28,6 +29,15 @@ def test_churn_on_a_host_that_never_rests_matches_brute_force(spark, as_if_large
     assert fired == sorted(brute_force.churn_ends(rows_of(changes)))
 
 
+def test_chains_and_loops_of_every_length_are_followed_to_their_end(spark):
+    sizes = range(1, 19)
+    chains = [[{"pid": pid, "ppid": pid + 1} for pid in range(size)] for size in sizes]
+    loops = [[{"pid": pid, "ppid": (pid + 1) % size} for pid in range(size)] for size in sizes]
+    polls = [{"collector": "process", "processes": listed} for listed in chains + loops]
+    firsts = process_lineages(frame("host_polls", polls)).where("pid = 0").orderBy("poll_id")
+    assert firsts.select("depth", "root_pid").collect() == [(n - 1, n - 1) for n in sizes] * 2
+
+
 def expected_feed(data_dir):
     """The five collectors' events, from the statements of each on its own."""
     for row in stated_rows("new_process_detection", data_dir):
@@ -65,10 +75,11 @@ def test_stored_telemetry_has_no_secrets_and_no_repeats(spark, awkward_dir, tmp_
 
 
 def test_live_view_can_be_narrowed(spark, tables):
-    events = [{"host": host, "action": action} for host in "ab" for action in ["file_churn", "x"] * 3]
+    actions = ["file_churn", "x"] * 3
+    events = [{"host": host, "action": action} for host in "ab" for action in actions]
     data_dir = tables(agent_events=events)
     feed = endpoints.recent_events_feed(spark, data_dir, min_score=40, host="a", after_id=1)
-    assert [(row.place, row.event_id) for row in feed.orderBy("place").collect()] == [(1, 5), (2, 3)]
+    assert sorted(feed.select("place", "event_id").collect()) == [(1, 5), (2, 3)]
     with pytest.raises(ValueError, match="500"):
         endpoints.recent_events_feed(spark, data_dir, limit=501)
 

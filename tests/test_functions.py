@@ -102,9 +102,11 @@ def test_entropy_counts_code_points(apply):
     assert apply(features.entropy, ["", "aaaaaaa"]) == [0.0, 0.0]
 
 
+@pytest.mark.filterwarnings("ignore:Possible:FutureWarning")
 def test_patterns_mean_what_they_mean_in_ascii_python(check):
     patterns = [signature.regex for signature in load_signatures()]
-    patterns += [r"\Bnion\b", r"\bu?nion", r"[[&&]\b", r"{{(?P<the_sum>1|or){2}", r"(ls|)cat+", "Or"]
+    patterns += [r"\Bnion\b", r"\bu?nion", r"[[&&]\b", r"{{(?P<the_sum>1|or){2}"]
+    patterns += [r"(ls|)cat+", "Or"]
     pieces = "union UNION select é _ ; ls cat ' or Or 1 = ` {{ [ & <script > .. / K niKto".split()
     samples = jumbles([*pieces, " ", "\r", "\n", "\u0301", "\u2028", "\u212a", "\xa0"], 3_000)
     expected = {s: [bool(re.search(p, s, re.ASCII)) for p in patterns] for s in samples}
@@ -148,7 +150,8 @@ def test_network_membership_agrees_with_the_standard_library(check, networks):
     groups = ["", "", "0", "0", "0000", "1", "0001", "00001", "FE80", "febf", "g", "0.0.0.1"]
     samples = [".".join(dice.choices(octets, k=dice.choice([3, 4, 4, 4, 5]))) for _ in range(1_500)]
     samples += [":".join(dice.choices(groups, k=dice.randrange(2, 10))) for _ in range(4_000)]
-    samples += ["::1", "0:0:0:0:0:0:0:1", "::0:0:0:0:0:0:1", "::0:0:0:0:0:0:0:1", "::1%lo", "10.0.0.1\n"]
+    samples += ["::1", "0:0:0:0:0:0:0:1", "::0:0:0:0:0:0:1", "::0:0:0:0:0:0:0:1"]
+    samples += ["::1%lo", "::0.0.0.1%lo", "::1%", "::", "1:2:3:4:5:6:7::", "10.0.0.1\n"]
     blocks = [ipaddress.ip_network(network) for network in networks]
     parsed = {sample: parsed_address(sample) for sample in samples}
     inside = {s: ip is not None and any(ip in net for net in blocks) for s, ip in parsed.items()}

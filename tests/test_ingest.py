@@ -122,7 +122,8 @@ def test_late_or_repeated_feedback_does_not_undo_a_decision(spark, tmp_path):
         alert_store.merge_feedback(store, frame("alert_feedback", offered))
     statuses = store.read(stored.ALERTS).select("alert_id", "status")
     assert dict(statuses.collect()) == {1: "false_positive", 2: "open"}
-    assert sorted(row.feedback_id for row in store.read(stored.FEEDBACK_HISTORY).collect()) == [1, 3]
+    history = store.read(stored.FEEDBACK_HISTORY).collect()
+    assert sorted(row.feedback_id for row in history) == [1, 3]
     assert [row.alert_id for row in store.read(stored.UNMATCHED_FEEDBACK).collect()] == [9]
 
 

@@ -14,9 +14,10 @@ from logmoat.ml.matrix import MODEL_FEATURES, class_sizes
 from logmoat.ml.metrics import class_weighted_metrics, evaluate_scores
 from logmoat.ml.sampling import training_rows, with_split
 from logmoat.ml.training_set import TrainingSet
+from logmoat.plans import models
 from logmoat.plans.access_logs import http_capture_parse
 from tests import brute_force
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, stated_rows
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +30,10 @@ def test_every_model_ranks_held_out_attacks_well(trained, predictions):
     held_out = [row for row in predictions if row["split"] == "test"]
     assert {row["model"] for row in trained.metrics} == set(bundles.ALL_MODELS)
     for row in trained.metrics:
-        assert (row["train_rows"], row["test_rows"]) == (len(predictions) - len(held_out), len(held_out))
-        assert row["roc_auc"] == pytest.approx(brute_force.roc_auc(held_out, row["model"]), abs=1e-4)
+        assert row["train_rows"] == len(predictions) - len(held_out)
+        assert row["test_rows"] == len(held_out)
+        by_pairs = brute_force.roc_auc(held_out, row["model"])
+        assert row["roc_auc"] == pytest.approx(by_pairs, abs=1e-4)
         assert row["roc_auc"] >= (0.75 if row["model"] == bundles.ISOLATION else 0.9)
 
 
@@ -43,7 +46,8 @@ def test_logistic_model_is_the_penalised_optimum(predictions):
     penalty, weights = np.diag([1.0] * len(MODEL_FEATURES) + [0.0]), np.zeros(design.shape[1])
     for _ in range(40):
         p = (1 + np.tanh(x @ weights / 2)) / 2
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
+        hessian = x.T * (p * (1 - p)) @ x + penalty
+        weights -= np.linalg.solve(hessian, x.T @ (p - y) + penalty @ weights)
     assert np.abs((1 + np.tanh(design @ weights / 2)) / 2 - table.logistic).max() < 0.005
 
 
@@ -54,13 +58,14 @@ def test_retraining_on_shuffled_rows_gives_the_stored_models_again(spark, traine
     again = bundles.train_bundle(training_rows(split), bundles.SCORING_MODELS)
     compared = ["request_id", *bundles.SCORING_MODELS]
     expected = [{name: row[name] for name in compared} for row in predictions]
-    assert_same_rows(again.predict(split).select(*compared), expected)
+    assert_same_rows(again.predict_matrix(split).select(*compared), expected)
 
 
 def test_features_are_matched_by_name_with_zero_for_missing_ones(spark, scoring_bundle):
     sparse = spark.range(1).selectExpr("1 AS has_sql_kw", "NULL AS is_404", "50 AS url_length")
-    full = sparse.withColumns({n: F.lit(0) for n in MODEL_FEATURES if n not in ("has_sql_kw", "url_length")})
-    first, second = (bundles.with_model_outputs(rows, scoring_bundle).first() for rows in (sparse, full))
+    zeros = dict.fromkeys(set(MODEL_FEATURES) - {"has_sql_kw", "url_length"}, F.lit(0))
+    first = bundles.with_model_outputs(sparse, scoring_bundle).first()
+    second = bundles.with_model_outputs(sparse.withColumns(zeros), scoring_bundle).first()
     assert (first.ml_prob, first.anomaly) == (second.ml_prob, second.anomaly)
 
 
@@ -71,7 +76,8 @@ def test_without_a_bundle_model_outputs_are_zero(spark, tmp_path):
 
 def test_one_class_gives_constant_classifiers(spark, tmp_path):
     attacks = spark.range(5).selectExpr("id AS request_id", "double(id) AS size", "1 AS y")
-    bundles.save_bundle(spark, bundles.train_bundle(attacks, features=["size"]), tmp_path / "bundle")
+    bundle = bundles.train_bundle(attacks, features=["size"])
+    bundles.save_bundle(spark, bundle, tmp_path / "bundle")
     for row in bundles.load_bundle(spark, tmp_path / "bundle").predict(attacks).collect():
         assert (row.logistic, row.forest, row.boosted) == (1.0, 1.0, 1.0)
         assert 0 < row.isolation <= 1
@@ -94,13 +100,32 @@ def test_isolation_learns_from_benign_rows_only(spark):
     assert means[0] < 0.5 and means[1] > 0.7
 
 
+def test_equal_features_get_equal_probabilities(spark, awkward_dir):
+    matrix = pd.DataFrame(stated_rows("feature_matrix_export", awkward_dir))
+    scored = pd.DataFrame(rows_of(models.forest_attack_model(spark, awkward_dir)))
+    joined = matrix.merge(scored, on=["request_id", "y"], validate="one_to_one")
+    assert len(joined) == len(matrix) == len(scored)
+    assert joined.groupby(list(MODEL_FEATURES)).probability.nunique().max() == 1
+    assert (joined.prediction == (joined.probability > 0.5)).all()
+
+
+def test_outliers_lie_above_the_upper_quartile_of_held_out_scores(spark, awkward_dir):
+    scored = pd.DataFrame(rows_of(models.isolation_anomaly_scores(spark, awkward_dir)))
+    cutoff = np.quantile(scored.raw_score[scored.split == "test"], 0.75)
+    assert (scored.is_outlier == (scored.raw_score > cutoff)).all()
+    assert (scored.anomaly == np.minimum(scored.raw_score + 0.5, 1)).all()
+    sides = scored[["request_id", "y", "split"]].to_dict("records")
+    assert_same_rows(models.stratified_split(spark, awkward_dir), sides)
+
+
 def test_every_replaced_bundle_is_kept_as_a_backup(spark, tmp_path):
     def save(stamp):
         bundle = bundles.Bundle({bundles.FOREST: Classifier((), constant=0.0)}, (), stamp)
         return bundles.save_bundle(spark, bundle, tmp_path / "bundle")
 
     nothing, *backups = [save(stamp) for stamp in ("first", "second", "third")]
-    stamps = [bundles.load_bundle(spark, path).trained_at for path in (*backups, tmp_path / "bundle")]
+    paths = [*backups, tmp_path / "bundle"]
+    stamps = [bundles.load_bundle(spark, path).trained_at for path in paths]
     assert nothing is None and stamps == ["first", "second", "third"]
     with pytest.raises(FileExistsError, match="not a model bundle"):
         bundles.save_bundle(spark, bundles.Bundle({}, (), ""), tmp_path)

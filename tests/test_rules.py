@@ -72,7 +72,7 @@ def test_a_burst_can_be_combined_with_other_tests(rule_file):
     burst = {"event": "logon_failed", "count_gte": 2, "within_seconds": 5}
     rules = [{"id": "ANY", "when": burst}, {"id": "GOT-IN", "when": {**burst, "action": "logon"}}]
     timeline = [(4, "logon_failed"), (6, "logon_failed"), (9, "logon"), (9.000001, "logon")]
-    events = frame("agent_events", [{"ts": at(second), "action": what} for second, what in timeline])
+    events = frame("agent_events", [{"ts": at(when), "action": what} for when, what in timeline])
     hits = with_rule_hits(events, load_endpoint_rules(rule_file(rules=rules))).orderBy("event_id")
     assert [row.rule_ids for row in hits.collect()] == [[], ["ANY"], ["ANY", "GOT-IN"], []]
 

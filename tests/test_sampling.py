@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from logmoat.ml import neighbours, sampling
-from logmoat.ml.matrix import CONTINUOUS_FEATURES, class_sizes
+from logmoat.ml.matrix import CONTINUOUS_FEATURES, class_sizes, continuous_features
 from logmoat.ml.smote import smote, synthesize
 from logmoat.plans import models
 from tests.comparison import assert_same_rows, rows_of, stated_rows
@@ -15,12 +15,16 @@ from tests.comparison import assert_same_rows, rows_of, stated_rows
 
 def matrix(spark, benign, attacks):
     return spark.range(benign + attacks).selectExpr(
-        "id AS request_id", "double(id % 7) AS size", "double(id % 2) AS flag", f"int(id >= {benign}) AS y"
+        "id AS request_id",
+        "double(id % 7) AS size",
+        "double(id % 2) AS flag",
+        f"int(id >= {benign}) AS y",
     )
 
 
 @pytest.mark.parametrize(
-    "sizes, held_out", [((90, 10), {0: 23, 1: 3}), ((5, 0), {0: 1}), ((300_001, 2), {0: 75_000, 1: 1})]
+    "sizes, held_out",
+    [((90, 10), {0: 23, 1: 3}), ((5, 0), {0: 1}), ((300_001, 2), {0: 75_000, 1: 1})],
 )
 def test_each_class_gives_exactly_its_share(spark, sizes, held_out):
     split = sampling.with_split(matrix(spark, *sizes))
@@ -53,8 +57,19 @@ def test_resampled_sets_are_balanced_and_made_of_original_rows(spark):
     assert set(under.collect()) < set(over.collect()) == set(rows.collect())
 
 
+def test_resampling_queries_account_for_every_request(spark, awkward_dir):
+    targets = {row["request_id"]: row["y"] for row in stated_rows("class_weights", awkward_dir)}
+    smaller, larger = sorted(Counter(targets.values()).values())
+    under = pd.DataFrame(rows_of(models.random_undersampling(spark, awkward_dir)))
+    over = pd.DataFrame(rows_of(models.random_oversampling(spark, awkward_dir)))
+    for result in (under, over):
+        assert sorted(zip(result.request_id, result.y)) == sorted(targets.items())
+    assert list(under.groupby("y").kept.sum()) == [smaller, smaller]
+    assert list(over.groupby("y").copies.sum()) == [larger, larger]
+
+
 def test_neighbours_are_exact_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_VISITS_PER_TASK", 60)
+    monkeypatch.setattr(neighbours, "_VISITS_PER_COPY", 60)
     dice = np.random.default_rng(0)
     points = np.vstack([dice.integers(0, 4, (200, 3)), dice.normal(size=(200, 3)), [[99, 0, 0]]])
     rows = spark.createDataFrame(pd.DataFrame(points, columns=list("abc")).reset_index())
@@ -84,6 +99,12 @@ def test_smote_balances_without_blending_flags(spark):
     assert {row.flag for row in balanced.collect()} == {0.0, 1.0}
 
 
+def test_only_measures_count_as_continuous(spark):
+    numbers = ("request_id", "status", "is_404", "url_length", "win_gap_std", "y")
+    rows = spark.range(1).selectExpr("'GET' AS method", *[f"id AS {name}" for name in numbers])
+    assert continuous_features(rows) == ["url_length", "win_gap_std"]
+
+
 def test_smote_copes_with_one_row_or_one_class(spark):
     lonely = synthesize(matrix(spark, 4, 1), ["size"]).collect()
     assert [(row.base_id, row.neighbor_id, row.size) for row in lonely] == [(4, 4, 4.0)] * 3

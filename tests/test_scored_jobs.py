@@ -41,7 +41,8 @@ def test_bare_urls_are_judged_once_and_alone(spark, scoring_bundle):
     urls = frame("web_requests", [{"url": url, "ua": "sqlmap"} for url in ("/a#b?cd", "/.env") * 2])
     rows = rows_of(scan_urls(urls, scoring_bundle).orderBy("url"))
     assert_fused(rows, 85, "rule_ids")
-    assert [(row["rule_ids"], row["query_length"]) for row in rows] == [(["WEB-PROBE-001"], 0), ([], 2)]
+    findings = [(row["rule_ids"], row["query_length"]) for row in rows]
+    assert findings == [(["WEB-PROBE-001"], 0), ([], 2)]
 
 
 def test_posted_records_open_one_alert_per_run(spark, awkward_dir, scoring_bundle, tmp_path):
@@ -78,7 +79,8 @@ def test_an_upload_raises_one_alert_per_file_rule_and_client(spark, scoring_bund
     events = rows_of(store.read(EVENTS).orderBy("log_file", "origin_id"))
     assert_fused(events, 85, "rule_id")
     assert [event["opens_alert"] for event in events] == [False, False, True, False, True]
-    assert json.loads(events[3]["attrs_json"]) == {"status": 200, "ua": "Browser/1", "filename": "first"}
+    attrs = json.loads(events[3]["attrs_json"])
+    assert attrs == {"status": 200, "ua": "Browser/1", "filename": "first"}
     assert dict(store.read(ALERTS).select("alert_id", "hit_count").collect()) == {1: 3, 2: 1}
 
 
@@ -93,9 +95,11 @@ def test_every_file_gets_an_analysis(spark, awkward_dir, scoring_bundle, tmp_pat
     attacks = Counter(row["log_file"] for row in stated_rows("threat_replay_feed", awkward_dir))
     for counts in stated_rows("upload_reject_report", awkward_dir):
         file = files[counts["log_file"]]
-        assert (file["parsed_rows"], file["rejected_lines"]) == (counts["parsed"], counts["rejected"])
+        assert file["parsed_rows"] == counts["parsed"]
+        assert file["rejected_lines"] == counts["rejected"]
         assert file["total_attacks"] == attacks[counts["log_file"]]
-        assert (51 <= file["peak_score"] <= 96) if file["total_attacks"] else file["peak_score"] <= 35
+        lowest, highest = (51, 96) if file["total_attacks"] else (0, 35)
+        assert lowest <= file["peak_score"] <= highest
 
 
 @pytest.fixture(scope="module")
@@ -133,7 +137,9 @@ def test_replay_bodies_are_full_batches_that_ingest_accepts(spark, tmp_path):
     analysis = uploads.analyze_lines(frame("log_lines", lines)).stored()
     uploads.write_replay_feed(analysis, tmp_path / "replay")
     bodies = spark.read.text(str(tmp_path / "replay")).collect()
-    posted = validate_batches(frame("ingest_batches", [{"route": "weblog", "body": b} for b, in bodies]))
-    assert sorted(row.event_count for row in posted.select("event_count").collect()) == [1, 2_000, 2_000]
+    batches = [{"route": "weblog", "body": row.value} for row in bodies]
+    posted = validate_batches(frame("ingest_batches", batches))
+    sizes = sorted(row.event_count for row in posted.select("event_count").collect())
+    assert sizes == [1, 2_000, 2_000]
     assert weblog_records(posted).select("raw_url").distinct().count() == 4_001
     assert replay_batches(analysis.requests).where("batch_no = 3").first().line_id == 4_001

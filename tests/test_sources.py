@@ -4,15 +4,17 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 
 from logmoat.plans.access_logs import http_capture_parse
-from logmoat.plans.endpoints import security_event_parse
+from logmoat.plans.endpoints import security_event_parse, watched_security_events
 from logmoat.sources.access_log import parse_access_lines
 from logmoat.sources.attack_record import read_attack_windows
 from logmoat.sources.csv_log import parse_csv_lines
-from logmoat.sources.text_files import read_log_lines
+from logmoat.sources.http_captures import parse_captures, read_capture_files
+from logmoat.sources.text_files import read_log_lines, scan_log_lines
 from logmoat.sources.uploads import parse_uploads
 from tests import brute_force
 from tests.builders import access_line, at, frame, log_lines, table_rows
@@ -31,6 +33,10 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
     numbered = [{"line_id": no, **row} for no, row in enumerate(expected, start=1)]
     assert_same_rows(read_log_lines(spark, tmp_path), numbered)
 
+    scanned = rows_of(scan_log_lines(spark, tmp_path))
+    assert len({row.pop("line_id") for row in scanned}) == len(expected)
+    assert_same_rows(scanned, [{"log_file": r["log_file"], "line": r["line"]} for r in expected])
+
 
 def test_a_missing_log_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.log"):
@@ -61,6 +67,13 @@ def test_csv_cells_survive_a_round_trip(spark):
     assert [[row["ua"], row["url"]] for row in in_order] == records
 
 
+def test_stray_quotes_are_read_as_the_standard_library_reads_them(spark):
+    lines = ['a"b""c,x', '"a"b""c,x', '"""a""",""b', '"a""""b"" ", "x"']
+    parsed = parse_csv_lines(frame("log_lines", log_lines(log=["url,ua", *lines])))
+    in_order = rows_of(parsed.where("outcome = 'parsed'").orderBy("line_no"))
+    assert [[row["url"], row["ua"]] for row in in_order] == list(csv.reader(lines))
+
+
 def test_every_uploaded_line_gets_one_outcome(spark):
     files = {
         "csv": ["url,status", "/a,200", "/b,none", '{"url": "/c", "ip": "d"}', ""],
@@ -68,7 +81,7 @@ def test_every_uploaded_line_gets_one_outcome(spark):
         "mixed": ['{"url": "/a"}', 'lb 1.2.3.4 "GET /b" 200', "# note", "noise"],
     }
     parsed = rows_of(parse_uploads(frame("log_lines", log_lines(**files))).orderBy("line_id"))
-    outcomes = [row["line_format"] if row["outcome"] == "parsed" else row["outcome"] for row in parsed]
+    outcomes = [row["line_format" if row["outcome"] == "parsed" else "outcome"] for row in parsed]
     assert outcomes[:5] == ["skipped", "csv", "rejected", "rejected", "skipped"]
     assert outcomes[5:] == ["rejected", "standard", "json", "loose", "skipped", "rejected"]
 
@@ -78,6 +91,29 @@ def test_captures_match_brute_force(spark, data_dir):
     assert_same_rows(http_capture_parse(spark, data_dir), expected)
 
 
+def test_a_capture_file_read_in_splits_gives_the_same_requests(
+    spark, awkward_dir, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    content = "".join(row["content"] for row in table_rows(awkward_dir, "http_captures")) * 5
+    (tmp_path / "corpus.txt").write_bytes(content.encode())
+    whole = frame("http_captures", [{"label": "attack", "content": content}])
+    in_splits = read_capture_files(spark, tmp_path / "corpus.txt", "attack")
+    expected = rows_of(parse_captures(whole).drop("capture_id", "request_no"))
+    assert_same_rows(parse_captures(in_splits).drop("capture_id", "request_no"), expected)
+
+
+def test_watched_events_are_each_polls_newest(spark, data_dir):
+    events = brute_force.security_events(table_rows(data_dir, "host_polls"))
+    places, expected = Counter(), []
+    for event in sorted(events, key=lambda event: (-event["ts"].timestamp(), event["item_no"])):
+        del event["attrs"]
+        if event.pop("watched") and places[event["poll_id"]] < 2:
+            places[event["poll_id"]] += 1
+            expected.append({**event, "place": places[event["poll_id"]]})
+    assert_same_rows(watched_security_events(spark, data_dir, limit=2), expected)
+
+
 def test_security_events_match_brute_force(spark, data_dir):
     expected = brute_force.security_events(table_rows(data_dir, "host_polls"))
     assert_same_rows(security_event_parse(spark, data_dir), expected)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from logmoat import scratch
 from logmoat.sinks import store as store_module
 from logmoat.sinks.files import replace_daily_table, write_csv, write_json
-from logmoat.sinks.store import Store, Table, replacing
+from logmoat.sinks.store import Store, Table, around, onwards, replacing
 from tests.builders import at
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 STATE = Table("state", "id bigint, value string", keys=("id",))
 JOURNAL = Table("journal", "id bigint, value string")
 
 
 def rows(spark, value, *ids):
-    return spark.range(1).select(F.explode(F.lit(list(ids))).alias("id"), F.lit(value).alias("value"))
+    numbered = spark.range(1).select(F.explode(F.lit(list(ids))).alias("id"))
+    return numbered.withColumn("value", F.lit(value))
 
 
 def test_later_loads_replace_and_retract(spark, tmp_path):
@@ -28,6 +29,27 @@ def test_later_loads_replace_and_retract(spark, tmp_path):
     assert dict(Store(spark, tmp_path).read(STATE).collect()) == {1: "old", 3: "new", 4: "new"}
 
 
+def test_wanted_keys_are_read_in_their_latest_version(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.commit({STATE: rows(spark, "old", 1, 2, 3, 4)})
+    store.commit({STATE: replacing(STATE, rows(spark, "old", 2), rows(spark, "new", 3, 4))})
+    assert dict(store.read(STATE, matching=spark.range(4)).collect()) == {1: "old", 3: "new"}
+
+
+def test_a_period_prunes_days_and_reaches_the_scan(spark, tmp_path):
+    def timed(*seconds):
+        return spark.createDataFrame([(s, at(s)) for s in seconds], "second int, ts timestamp")
+
+    table = Table("log", "second int, ts timestamp", time_column="ts")
+    store = Store(spark, tmp_path)
+    store.commit({table: timed(-61, -60, 60, 61, 200_000)})
+    nearby, later = (store.read(table, period(timed(0), 60)) for period in (around, onwards))
+    assert sorted(row.second for row in nearby.collect()) == [-60, 60]
+    assert sorted(row.second for row in later.collect()) == [-60, 60, 61, 200_000]
+    assert "unix_date(day" in plan_of(nearby) and "LessThanOrEqual(ts" in plan_of(nearby)
+    assert store.read(table, around(timed())).isEmpty()
+
+
 def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path):
     Store(spark, tmp_path).commit({JOURNAL: rows(spark, "kept", 1)})
     failing = rows(spark, F.raise_error("stopped"), 2)
@@ -58,7 +80,8 @@ def test_merging_folders_changes_no_content(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("write", [write_csv, write_json])
 def test_exports_keep_any_text(spark, tmp_path, write):
-    texts = [None, "", " a ", 'a,"b"', "a\\", '\\"', "one\ntwo", "a\r\nb\r", "é🙂", "#x", "a\x00b", '""']
+    texts = [None, "", " a ", 'a,"b"', "a\\", '\\"', "one\ntwo", "a\r\nb\r"]
+    texts += ["é🙂", "#x", "a\x00b", '""']
     original = spark.createDataFrame(
         [(text, no, at(no / 7), no / 7) for no, text in enumerate(texts)],
         "text string, row_id int, ts timestamp, share double",
