@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import all_cases
-from logmoat.functions.times import MICROS, micros_between, slot_number
+from logmoat.functions.times import MICROS, micros_between, shifted, slot_number
 from logmoat.primitives.columns import compute_once
 from logmoat.primitives.lookup import join_lookup
-from logmoat.primitives.ordering import top_per_group
-from logmoat.primitives.trailing import TrailingWindow
+from logmoat.primitives.ordering import top_per_group, with_preceding
 from logmoat.rules.endpoint import Burst, EndpointRule, load_endpoint_rules
 
 FAILED_LOGON_BURST = Burst("logon_failed", count=5, seconds=60)
@@ -109,15 +108,25 @@ def burst_triggers(events: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> Data
 
 
 def burst_members(triggers: DataFrame, burst: Burst = FAILED_LOGON_BURST) -> DataFrame:
-    """The triggers that complete a burst, with their window's ``failures`` and first time."""
-    window = TrailingWindow(["host"], burst.seconds, include_start=True)
-    counted = (
-        window.with_context(triggers.groupBy("host", "ts").count())
-        .withColumn("next_ts", F.lead("ts").over(window.in_time_order()))
-        .withColumns(
-            {"failures": window.total("count"), "window_first_ts": window.first_instant("next_ts")}
-        )
+    """The triggers that complete a burst, with their window's ``failures`` and first time.
+
+    Each instant marks both ends of its window. A sweep backwards in time counts the triggers it
+    has passed at every mark, and a window holds the difference between its two. The sweep runs in
+    parallel ranges, so even a flood within one minute is shared among tasks.
+    """
+    is_start = F.col("is_start")
+    instants = triggers.groupBy("host", "ts").count()
+    mark_time = F.when(is_start, shifted("ts", -burst.seconds)).otherwise(F.col("ts"))
+    marks = with_preceding(
+        instants.withColumn("is_start", F.explode(F.lit([False, True]))),
+        ["host"],
+        [mark_time.desc(), is_start],
+        sums={"passed": F.when(~is_start, F.col("count"))},
+        minima={"last_passed": F.when(~is_start, F.col("ts"))},
+    )
+    windows = marks.groupBy("host", "ts").agg(
+        (F.max("passed") - F.min("passed")).alias("failures"),
+        F.min("last_passed").alias("window_first_ts"),
     )
-    bursts = window.without_context(counted).where(F.col("failures") >= burst.count)
-    joined = join_lookup(triggers, bursts.drop("count", "next_ts"), ["host", "ts"])
+    joined = join_lookup(triggers, windows.where(F.col("failures") >= burst.count), ["host", "ts"])
     return joined.where(F.col("failures").isNotNull())

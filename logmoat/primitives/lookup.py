@@ -11,9 +11,13 @@ from logmoat.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.logmoat.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_HOT_KEYS = 1_000
-_MAX_SALTS = 1_024
-_HOT_KEY_PROBE_FRACTION = 0.01
+# A key is hot if it turns up this often in a probe of this share of the rows.
+_PROBE_SHARE = 0.01
+_HOT_FROM_COUNT = 10
+# Any key beyond the most frequent thousand holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 2_048
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -74,17 +78,30 @@ def _size_in_bytes(lookup: DataFrame) -> int:
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Shuffle join that spreads the most frequent keys. The probe only steers placement."""
-    key_hash = F.xxhash64(*keys)
-    probe = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_PROBE_FRACTION, seed=0)
-    frequent = probe.groupBy("key_hash").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    is_hot = key_hash.isin([row.key_hash for row in frequent.collect()])
-
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    """A shuffle join that deals the rows of each hot key out to copies of its lookup row."""
+    is_hot = _is_hot(rows, keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(partitions * _SALTS_PER_PARTITION, _MAX_SALTS)
+    row_salt = F.when(is_hot, F.pmod(_scatter(rows, keys), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", row_salt)
         .join(lookup.withColumn("_salt", every_salt).hint("merge"), [*keys, "_salt"], "left")
         .drop("_salt")
     )
+
+
+def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
+    """Whether a key is frequent. The probe only steers placement, never the result."""
+    key_hash = F.xxhash64(*keys)
+    probe = rows.select(key_hash.alias("key_hash")).sample(_PROBE_SHARE, seed=0)
+    frequent = probe.groupBy("key_hash").count().where(F.col("count") >= _HOT_FROM_COUNT)
+    hottest = frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
+    return key_hash.isin([row.key_hash for row in hottest])
+
+
+def _scatter(rows: DataFrame, keys: list[str]) -> Column:
+    """A number that varies within a key and survives a retry: from row ids, or else the split."""
+    others = rows.drop(*keys).dtypes
+    ids = [name for name, data_type in others if name.endswith("_id") and data_type == "bigint"]
+    return F.hash(*ids) if ids else F.spark_partition_id()

@@ -4,10 +4,11 @@ A plain window sends a whole group to one task. These operators cut the sorted r
 of similar size instead, work on every range in parallel, and pass one summary per range along.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import number_array
@@ -53,37 +54,53 @@ def with_preceding(
     order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows that come before each row in its group.
+    """Add sums, maxima and minima over the rows that come before each row in its group.
 
-    The first row of a group gets 0 for a sum and null for a maximum. Keys must not be null, and
+    The first row of a group gets 0 for a sum and null otherwise. Keys must not be null, and
     ``order`` must have no ties within a group.
     """
-    sums, maxima = sums or {}, maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
+    kinds = [(sums, F.sum, _add), (maxima, F.max, F.greatest), (minima, F.min, F.least)]
+    measures = [
+        _Measure(name, value, aggregate, merge)
+        for values, aggregate, merge in kinds
+        for name, value in (values or {}).items()
+    ]
     ranges = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ranges = before.partitionBy(*keys).orderBy("_range")
-    carried = (
-        ranges.groupBy(*keys, "_range")
-        .agg(*[combine(value).alias(name) for name, (combine, value) in measures.items()])
-        .withColumns(
-            {name: combine(name).over(earlier_ranges) for name, (combine, _) in measures.items()}
-        )
-        .select(*keys, "_range", F.struct(*measures).alias("_carried"))
-    )
-
-    earlier_rows = before.partitionBy(*keys, "_range").orderBy(*order)
+    earlier_rows = _before([*keys, "_range"], order)
     totals = {
-        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
-        for name, value in sums.items()
-    }
-    totals |= {
-        name: F.greatest(F.max(value).over(earlier_rows), F.col(f"_carried.{name}"))
-        for name, value in maxima.items()
+        name: merge(aggregate(value).over(earlier_rows), F.col("_carried")[name])
+        for name, value, aggregate, merge in measures
     }
-    return ranges.join(carried, [*keys, "_range"]).withColumns(totals).drop("_range", "_carried")
+    carrying = ranges.join(_carried_into_ranges(ranges, keys, measures), [*keys, "_range"])
+    return carrying.withColumns(totals).drop("_range", "_carried")
+
+
+class _Measure(NamedTuple):
+    name: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def _add(first: Column, second: Column) -> Column:
+    return F.zeroifnull(first) + F.zeroifnull(second)
+
+
+def _before(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _carried_into_ranges(
+    ranges: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]
+) -> DataFrame:
+    """Per group and range: the measures over all of the group's earlier ranges."""
+    summaries = ranges.groupBy(*keys, "_range").agg(
+        *[each.aggregate(each.value).alias(each.name) for each in measures]
+    )
+    earlier = _before(keys, ["_range"])
+    carried = [each.aggregate(F.col(each.name)).over(earlier).alias(each.name) for each in measures]
+    return summaries.select(*keys, "_range", F.struct(*carried).alias("_carried"))

@@ -2,8 +2,8 @@
 
 Time is cut into slots as long as the window. Whatever a row can see lies in its own slot or the
 one before, so each row is also copied into the next slot as context and every ``(key, slot)`` is
-evaluated alone. Callers aggregate to one row per key and instant first, which keeps a slot small
-however many events share a timestamp.
+evaluated alone. Callers aggregate to one row per key and instant first. Access logs have whole
+seconds, so a slot then holds a few hundred rows however busy the client is.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,6 @@ class TrailingWindow:
 
     keys: Sequence[str]
     seconds: int
-    include_start: bool = False
 
     def with_context(self, instants: DataFrame) -> DataFrame:
         """Add ``slot``, and a copy of every row in the next slot with ``is_context`` set."""
@@ -50,14 +49,5 @@ class TrailingWindow:
         summed afresh for every row.
         """
         so_far = self.in_time_order().rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(value).over(so_far) - F.zeroifnull(F.sum(value).over(self._expired()))
-
-    def first_instant(self, next_ts: str) -> Column:
-        """The earliest ``ts`` in the window, given a column with each row's following ``ts``."""
-        return F.coalesce(
-            F.max(next_ts).over(self._expired()), F.min("ts").over(self.in_time_order())
-        )
-
-    def _expired(self) -> WindowSpec:
-        age = self.seconds * MICROS + self.include_start
-        return self.in_time_order().rangeBetween(Window.unboundedPreceding, -age)
+        expired = so_far.rangeBetween(Window.unboundedPreceding, -self.seconds * MICROS)
+        return F.sum(value).over(so_far) - F.zeroifnull(F.sum(value).over(expired))

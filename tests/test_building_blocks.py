@@ -43,6 +43,13 @@ def test_large_lookup_spreads_a_hot_key(spark, as_if_large):
     assert max(row["count"] for row in placed.groupBy("task").count().collect()) <= 5_000
 
 
+def test_rows_with_ids_are_spread_even_from_a_single_split(spark, as_if_large):
+    rows = skewed_rows(spark, 30_000).coalesce(1).withColumnRenamed("id", "row_id")
+    joined = join_lookup(rows, even_keys(spark), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id()).where("value = 0")
+    assert max(row["count"] for row in placed.groupBy("task").count().collect()) <= 2_500
+
+
 def test_rows_are_numbered_across_ranges(spark, as_if_large):
     numbered = number_rows(skewed_rows(spark, 1_000), ["key", F.desc("id")], "no")
     in_order = numbered.orderBy("key", F.desc("id")).collect()

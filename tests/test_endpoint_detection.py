@@ -1,9 +1,12 @@
 """File churn, the combined telemetry feed and the live views."""
 
+import random
+
 import pytest
 
 from logmoat.jobs.fleet import detect_on_fleet
 from logmoat.operators.churn import churn_bursts
+from logmoat.operators.endpoint_rules import burst_members
 from logmoat.operators.polls import process_lineages
 from logmoat.plans import endpoints
 from logmoat.sinks.store import Store
@@ -29,6 +32,19 @@ def test_churn_on_a_host_that_never_rests_matches_brute_force(spark, as_if_large
     assert fired == sorted(brute_force.churn_ends(rows_of(changes)))
 
 
+def test_a_flood_of_failed_logons_matches_brute_force(spark, as_if_large):
+    dice = random.Random(6)
+    seconds = [dice.randrange(0, 240, 30) + dice.randrange(40) / 1e6 for _ in range(400)]
+    rows = [{"action": "logon_failed", "ts": at(second)} for second in seconds]
+    failures = frame("agent_events", rows).select("event_id", "host", "ts")
+    expected = []
+    for event in rows_of(failures):
+        window = [row["ts"] for row in rows if 0 <= (event["ts"] - row["ts"]).total_seconds() <= 60]
+        if len(window) >= 5:
+            expected.append({**event, "failures": len(window), "window_first_ts": min(window)})
+    assert_same_rows(burst_members(failures), expected)
+
+
 def test_chains_and_loops_of_every_length_are_followed_to_their_end(spark):
     sizes = range(1, 19)
     chains = [[{"pid": pid, "ppid": pid + 1} for pid in range(size)] for size in sizes]
