@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,15 @@ FOREST_DEPTH = 16
 BOOSTING_DEPTH = 6
 LEARNING_RATE = 0.1
 
-_VECTOR = "_features"
+_VECTOR, _SCALED, _ROTATED = "_features", "_scaled", "_rotated"
+_ROUNDING_NOISE = 1e-12
 _TARGET = {"labelCol": "y", "weightCol": "weight"}
 # A forest resamples its examples. A frequent one enters in this many shares, so that hardly any
 # tree misses it altogether.
 _BOOTSTRAP_SHARES = 4
+# Multiples of a power of two add up exactly, so ties between splits do not depend on the order in
+# which executors report.
+_WEIGHT_STEP = 2**-16
 
 
 @dataclass(frozen=True)
@@ -64,28 +68,41 @@ def fit_logistic(training: TrainingSet, seed: int = SEED) -> Classifier:
     """Logistic regression on standardised features, with unit L2 penalty. It needs no seed."""
     if len(training.class_sizes) < 2:
         return _constant(training)
-    standardise = StandardScaler(inputCol=_VECTOR, outputCol="_scaled", withMean=True)
+    standardise = StandardScaler(inputCol=_VECTOR, outputCol=_SCALED, withMean=True)
     scaler = standardise.fit(_with_vector(training.rows, training.features))
+    scaled = scaler.transform(_examples(training))
+    rotation = _fit_rotation(scaled, len(training.features))
     # MLlib minimises the mean loss, so a penalty on the summed loss is divided by the rows.
     regression = LogisticRegression(
-        featuresCol="_scaled",
+        featuresCol=_ROTATED,
         regParam=1 / sum(training.class_sizes.values()),
         standardization=False,
         maxIter=1_000,
         tol=1e-9,
         **_TARGET,
     )
-    return _classifier(training, scaler, regression.fit(scaler.transform(_examples(training))))
+    return _classifier(training, scaler, rotation, regression.fit(rotation.transform(scaled)))
+
+
+def _fit_rotation(scaled: DataFrame, axes: int) -> Transformer:
+    """A rotation onto the principal axes along which the examples vary.
+
+    It changes neither the penalty nor the optimum. But features such as the two lengths are so
+    correlated that the solver would otherwise need several times as many passes.
+    """
+    rotation = PCA(k=axes, inputCol=_SCALED, outputCol=_ROTATED).fit(scaled)
+    varying = max(int(sum(rotation.explainedVariance.toArray() > _ROUNDING_NOISE)), 1)
+    return rotation if varying == axes else _fit_rotation(scaled, varying)
 
 
 def fit_forest(training: TrainingSet, seed: int = SEED, balanced: bool = True) -> Classifier:
     """A random forest. If ``balanced``, rows are weighted so that both classes count equally."""
     if len(training.class_sizes) < 2:
         return _constant(training)
-    examples = _examples(training, _BOOTSTRAP_SHARES)
-    if balanced:
-        weight = F.col("weight") * class_weight(training.class_sizes)
-        examples = examples.withColumn("weight", weight)
+    weight = F.col("weight") * (class_weight(training.class_sizes) if balanced else 1)
+    examples = _examples(training, _BOOTSTRAP_SHARES).withColumn(
+        "weight", F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
+    )
     forest = RandomForestClassifier(
         featuresCol=_VECTOR,
         numTrees=TREES,

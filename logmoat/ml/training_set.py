@@ -42,7 +42,7 @@ class TrainingSet:
         """Equal rows as at most ``shares`` rows with a ``weight``, which have the same total loss.
 
         They are partitioned and ordered by content alone. MLlib draws by partition and position,
-        so that is what makes a fit repeatable on any cluster.
+        so its draws do not depend on how the training rows were ordered or divided.
         """
         keys = [*self.features, "y"]
         partitions = math.ceil(math.sqrt(self.distinct_count * shares / _EXAMPLES_IN_ONE_PARTITION))

@@ -25,16 +25,21 @@ def _collected_by(polls: DataFrame, collector: str, entries: str) -> DataFrame:
     return chosen.select("poll_id", "host", F.col("polled_at").alias("ts"), entries)
 
 
-def _snapshots(polls: DataFrame) -> DataFrame:
-    """Process polls with one entry per pid, the last one listed, and the matching ``pids``."""
-    last_first = _collected_by(polls, "process", "processes").withColumn(
-        "processes", F.reverse("processes")
+def _snapshots(polls: DataFrame, *details: str) -> DataFrame:
+    """Process polls with one entry per pid, the last one listed, and the matching ``pids``.
+
+    An entry has pid, ppid, name and the given ``details``; the other fields are never read.
+    """
+    fields = [f"processes.{name}" for name in ("pid", "ppid", "name", *details)]
+    listed = _collected_by(polls, "process", "processes").withColumns(
+        {"processes": F.reverse(F.arrays_zip(*fields)), "pids": F.reverse("processes.pid")}
     )
     unique = F.filter(
         "processes", lambda entry, index: F.array_position("pids", entry["pid"]) == index + 1
     )
-    listed = compute_once(last_first, "pids", F.col("processes.pid"))
-    return compute_once(compute_once(listed, "processes", unique), "pids", F.col("processes.pid"))
+    is_tidy = F.array_except("pids", F.array(F.lit(None))) == F.col("pids")
+    tidy = compute_once(listed, "processes", F.when(is_tidy, F.col("processes")).otherwise(unique))
+    return compute_once(tidy, "pids", F.col("processes.pid"))
 
 
 def _index_of(pids: str, pid: Column) -> Column:
@@ -46,6 +51,11 @@ def _folded(name: Column) -> Column:
     return F.lower(or_default(name, ""))
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Spark's size estimate takes an array for a single entry, so polls look far too small."""
+    return rows.hint("merge")
+
+
 def _previous_polls(polls: DataFrame, **values: Column) -> DataFrame:
     """Per ``poll_id``: the ``values`` of the host's previous poll. A first poll has no row."""
     links = with_preceding(
@@ -55,7 +65,7 @@ def _previous_polls(polls: DataFrame, **values: Column) -> DataFrame:
         maxima={"previous": F.struct("ts", "poll_id")},
     ).select("poll_id", F.col("previous.poll_id").alias("previous_id"))
     previous = polls.withColumns(values).select(F.col("poll_id").alias("previous_id"), *values)
-    return links.join(previous, "previous_id")
+    return links.join(_never_broadcast(previous), "previous_id")
 
 
 def new_processes(polls: DataFrame) -> DataFrame:
@@ -73,8 +83,8 @@ def new_processes(polls: DataFrame) -> DataFrame:
     parent = F.get("processes", _index_of("pids", process["ppid"]))
     command = limit_command(mask_secrets(F.concat_ws(" ", process["cmdline"])))
     return (
-        _snapshots(polls)
-        .join(previous, "poll_id")
+        _snapshots(polls, "exe", "cmdline", "username", "create_time")
+        .join(_never_broadcast(previous), "poll_id")
         .withColumn("process", F.explode("processes"))
         .where(~was_running)
         .withColumns({"name": _folded(process["name"]), "cmdline": command})
@@ -149,14 +159,14 @@ def owned_connections(polls: DataFrame) -> DataFrame:
         F.reverse("processes.pid").alias("pids"),
         F.reverse("processes.name").alias("names"),
     )
-    network = _collected_by(polls, "network", "connections").join(links, "poll_id")
+    network = _never_broadcast(_collected_by(polls, "network", "connections"))
 
     def endpoint(side: str) -> Column:
         return F.concat(f"entry.{side}_ip", F.lit(":"), F.col(f"entry.{side}_port").cast("string"))
 
     owner = F.get("names", _index_of("pids", F.col("entry.pid")))
     return (
-        join_lookup(network, owners, ["snapshot_id"])
+        join_lookup(network.join(links, "poll_id"), owners, ["snapshot_id"])
         .select("*", F.posexplode("connections").alias("index", "entry"))
         .where((F.col("entry.status") == "ESTABLISHED") & endpoint("remote").isNotNull())
         .select(
@@ -187,7 +197,7 @@ def audit_autoruns(polls: DataFrame) -> DataFrame:
     entries = F.coalesce(F.transform("autoruns", identity), F.array())
     listed = _collected_by(polls, "autorun", "autoruns").withColumn("autoruns", entries)
     previous = _previous_polls(listed, old_autoruns=F.col("autoruns"))
-    compared = listed.join(previous, "poll_id", "left")
+    compared = listed.join(_never_broadcast(previous), "poll_id", "left")
     return compared.select("*", F.posexplode("autoruns").alias("index", "entry")).select(
         "poll_id",
         (F.col("index") + 1).alias("item_no"),

@@ -47,6 +47,7 @@ def test_filtering_by_label_does_not_match_the_signatures_twice(spark, awkward_d
     assert plan_of(labelled.where(is_attack())).count("RLIKE") == plan_of(labelled).count("RLIKE")
 
 
-def test_the_previous_snapshot_is_read_without_its_texts(spark, awkward_dir):
+def test_snapshots_are_compared_narrowly_and_never_broadcast(spark, awkward_dir):
     plan = plan_of(named_queries()["new_process_detection"](spark, awkward_dir))
     assert "processes:array<struct<pid:bigint,create_time:double>>" in plan
+    assert "BroadcastHashJoin" not in plan.split("Window")[0]

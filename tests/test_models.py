@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logmoat.jobs import training
 from logmoat.ml import bundle as bundles
-from logmoat.ml.classifiers import Classifier, fit_forest
+from logmoat.ml.classifiers import Classifier, fit_forest, fit_logistic
 from logmoat.ml.isolation import fit_isolation
 from logmoat.ml.matrix import MODEL_FEATURES, class_sizes
 from logmoat.ml.metrics import class_weighted_metrics, evaluate_scores
@@ -37,18 +37,38 @@ def test_every_model_ranks_held_out_attacks_well(trained, predictions):
         assert row["roc_auc"] >= (0.75 if row["model"] == bundles.ISOLATION else 0.9)
 
 
-def test_logistic_model_is_the_penalised_optimum(predictions):
-    table = pd.DataFrame(predictions)
-    features, is_training = table[list(MODEL_FEATURES)], table.split == "train"
+def logistic_optimum(table, names):
+    """Each row's probability under the exact penalised fit on the rows marked for training."""
+    features, is_training = table[list(names)], table.split == "train"
     scaled = ((features - features[is_training].mean()) / features[is_training].std()).fillna(0)
     design = scaled.assign(intercept=1.0).to_numpy()
     x, y = design[is_training], table.y[is_training].to_numpy()
-    penalty, weights = np.diag([1.0] * len(MODEL_FEATURES) + [0.0]), np.zeros(design.shape[1])
+    penalty, weights = np.diag([1.0] * len(names) + [0.0]), np.zeros(design.shape[1])
     for _ in range(40):
         p = (1 + np.tanh(x @ weights / 2)) / 2
         hessian = x.T * (p * (1 - p)) @ x + penalty
         weights -= np.linalg.solve(hessian, x.T @ (p - y) + penalty @ weights)
-    assert np.abs((1 + np.tanh(design @ weights / 2)) / 2 - table.logistic).max() < 0.005
+    return (1 + np.tanh(design @ weights / 2)) / 2
+
+
+def test_logistic_model_is_the_penalised_optimum(predictions):
+    table = pd.DataFrame(predictions)
+    assert np.abs(logistic_optimum(table, MODEL_FEATURES) - table.logistic).max() < 0.005
+
+
+@pytest.mark.parametrize("names", [["size", "twice", "fixed", "other"], ["fixed", "zero"]])
+def test_logistic_model_copes_with_constant_and_redundant_features(spark, names):
+    rows = spark.range(300).selectExpr(
+        "double(id % 7) AS size",
+        "double(id % 7 * 2) AS twice",
+        "double(id % 5) AS other",
+        "3D AS fixed",
+        "0D AS zero",
+        "int(id % 7 + id % 4 > 6) AS y",
+        "'train' AS split",
+    )
+    table = pd.DataFrame(rows_of(fit_logistic(TrainingSet.of(rows, names)).score(rows, "p")))
+    assert np.abs(logistic_optimum(table, names) - table.p).max() < 0.005
 
 
 def test_retraining_on_shuffled_rows_gives_the_stored_models_again(spark, trained, predictions):
