@@ -1,7 +1,7 @@
 """Events derived from what collectors saw on a host: processes, connections and autoruns.
 
 A poll stays one row with its entries in arrays for as long as possible. Polls are linked through
-their ids alone, so the entries cross the network at most once, and never all of a host's at once.
+their ids alone, so no task ever holds all of a host's entries.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,20 +26,23 @@ def _collected_by(polls: DataFrame, collector: str, entries: str) -> DataFrame:
 
 
 def _snapshots(polls: DataFrame, *details: str) -> DataFrame:
-    """Process polls with one entry per pid, the last one listed, and the matching ``pids``.
+    """Process polls with one entry per pid, the last one listed, in the order of their ``pids``.
 
     An entry has pid, ppid, name and the given ``details``; the other fields are never read.
     """
-    fields = [f"processes.{name}" for name in ("pid", "ppid", "name", *details)]
-    listed = _collected_by(polls, "process", "processes").withColumns(
-        {"processes": F.reverse(F.arrays_zip(*fields)), "pids": F.reverse("processes.pid")}
-    )
-    unique = F.filter(
-        "processes", lambda entry, index: F.array_position("pids", entry["pid"]) == index + 1
-    )
-    is_tidy = F.array_except("pids", F.array(F.lit(None))) == F.col("pids")
-    tidy = compute_once(listed, "processes", F.when(is_tidy, F.col("processes")).otherwise(unique))
-    return compute_once(tidy, "pids", F.col("processes.pid"))
+
+    def keyed(entry: Column, index: Column) -> Column:
+        return F.struct(entry["pid"].alias("pid"), index.alias("index"), entry.alias("entry"))
+
+    def is_last_of_its_pid(item: Column, place: Column) -> Column:
+        next_pid = F.get("by_pid", place + 1)["pid"]
+        return item["pid"].isNotNull() & ~item["pid"].eqNullSafe(next_pid)
+
+    entries = F.arrays_zip(*[f"processes.{name}" for name in ("pid", "ppid", "name", *details)])
+    rows = _collected_by(polls, "process", "processes")
+    rows = compute_once(rows, "by_pid", F.sort_array(F.transform(entries, keyed)))
+    rows = compute_once(rows, "processes", F.filter("by_pid", is_last_of_its_pid)["entry"])
+    return compute_once(rows.drop("by_pid"), "pids", F.col("processes.pid"))
 
 
 def _index_of(pids: str, pid: Column) -> Column:
@@ -75,17 +78,19 @@ def new_processes(polls: DataFrame) -> DataFrame:
         old_pids=F.reverse("processes.pid"),
         old_create_times=F.reverse("processes.create_time"),
     )
-    process = F.col("process")
-    old_index = _index_of("old_pids", process["pid"])
+    process, old_index = F.col("process"), F.col("old_index")
+    running = (
+        _snapshots(polls, "exe", "cmdline", "username", "create_time")
+        .join(_never_broadcast(previous), "poll_id")
+        .withColumn("process", F.explode("processes"))
+    )
     was_running = old_index.isNotNull() & process["create_time"].eqNullSafe(
         F.get("old_create_times", old_index)
     )
     parent = F.get("processes", _index_of("pids", process["ppid"]))
     command = limit_command(mask_secrets(F.concat_ws(" ", process["cmdline"])))
     return (
-        _snapshots(polls, "exe", "cmdline", "username", "create_time")
-        .join(_never_broadcast(previous), "poll_id")
-        .withColumn("process", F.explode("processes"))
+        compute_once(running, "old_index", _index_of("old_pids", process["pid"]))
         .where(~was_running)
         .withColumns({"name": _folded(process["name"]), "cmdline": command})
         .select(
@@ -106,16 +111,18 @@ def new_processes(polls: DataFrame) -> DataFrame:
 
 def process_lineages(polls: DataFrame) -> DataFrame:
     """Every process with its chain of ancestors within its snapshot. No shuffle is needed."""
+
+    def described(chain: Column) -> Column:
+        return F.struct(
+            F.get("pids", chain[0]).alias("pid"),
+            (F.array_size(chain) - 1).alias("depth"),
+            F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
+            F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
+        )
+
     named = compute_once(_snapshots(polls), "names", F.transform("processes.name", _folded))
-    chain = F.col("chain")
-    return named.withColumn("chain", F.explode(_ancestor_chains())).select(
-        "poll_id",
-        F.get("pids", chain[0]).alias("pid"),
-        "host",
-        (F.array_size(chain) - 1).alias("depth"),
-        F.get("pids", F.element_at(chain, -1)).alias("root_pid"),
-        F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
-    )
+    lineages = named.select("poll_id", "host", F.inline(F.transform(_ancestor_chains(), described)))
+    return lineages.select("poll_id", "pid", "host", "depth", "root_pid", "lineage")
 
 
 def _ancestor_chains() -> Column:
@@ -126,7 +133,7 @@ def _ancestor_chains() -> Column:
     """
 
     def first_step(ppid: Column, index: Column) -> Column:
-        return F.array(index, F.coalesce(_index_of("pids", ppid), index))
+        return F.array(index, F.coalesce(_bisect("pids", ppid), index))
 
     def doubled(chains: Column, passes_done: Column) -> Column:
         def extended(chain: Column) -> Column:
@@ -140,6 +147,19 @@ def _ancestor_chains() -> Column:
     return F.aggregate(passes, start, doubled)
 
 
+def _bisect(sorted_pids: str, pid: Column) -> Column:
+    """:func:`_index_of` by binary search, for lambdas, in which a scan is not compiled."""
+
+    def advanced(index: Column, bit: Column) -> Column:
+        further = index + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(sorted_pids, further) <= pid, further).otherwise(index)
+
+    bits = F.sequence(F.log2(F.array_size(sorted_pids) + 1).cast("int"), F.lit(0))
+    return F.aggregate(
+        bits, F.lit(0), advanced, lambda index: F.when(F.get(sorted_pids, index) == pid, index)
+    )
+
+
 def owned_connections(polls: DataFrame) -> DataFrame:
     """Established connections, named after their process in the host's latest snapshot so far."""
     is_network = F.col("collector") == "network"

@@ -32,6 +32,8 @@ LOOSE_FORMAT = (
     r'"([A-Z]{3,7})\s+(\S+)(?:\s+[A-Z0-9./]+)?"\s+(\d{3})(?:\s+(\S+))?'
 )
 
+# Without this the loose format cannot match, and would take quadratic time to find that out.
+_QUOTED_METHOD = r'"[A-Z]{3,7}\s'
 _LOOSE_GROUPS = ("ip", "method", "url", "status", "bytes")
 _FALSE_OR_ZERO = ("false", "0", "0.0", "-0.0")
 
@@ -96,8 +98,8 @@ def _is_readable_status(status: Column) -> Column:
 def _with_loose_record(rows: DataFrame, text: Column) -> DataFrame:
     """One replacement lays out all groups, which hold no spaces. Without a match they are empty."""
     whole_line = java_pattern(rf"\A(?:(?s:.*?){LOOSE_FORMAT})?(?s:.*)")
-    laid_out = F.when(text.contains('"'), F.regexp_replace(text, whole_line, "$1 $2 $3 $4 $5"))
+    laid_out = F.regexp_replace(text, whole_line, "$1 $2 $3 $4 $5")
     texts = {name: F.col("_groups")[no] for no, name in enumerate(_LOOSE_GROUPS)}
     record = F.when(texts["method"] != "", record_from_texts({**texts, "ua": F.lit(ABSENT)}))
-    rows = compute_once(rows, "_groups", F.split(laid_out, " "))
+    rows = compute_once(rows, "_groups", F.when(text.rlike(_QUOTED_METHOD), F.split(laid_out, " ")))
     return compute_once(rows, "loose_record", record)

@@ -7,7 +7,7 @@ import pytest
 from logmoat.jobs.fleet import detect_on_fleet
 from logmoat.operators.churn import churn_bursts
 from logmoat.operators.endpoint_rules import burst_members
-from logmoat.operators.polls import process_lineages
+from logmoat.operators.polls import new_processes, process_lineages
 from logmoat.plans import endpoints
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import TELEMETRY
@@ -54,6 +54,18 @@ def test_chains_and_loops_of_every_length_are_followed_to_their_end(spark):
     assert firsts.select("depth", "root_pid").collect() == [(n - 1, n - 1) for n in sizes] * 2
 
 
+def test_a_huge_snapshot_with_a_repeated_pid_is_handled_whole(spark):
+    tree = [{"pid": pid, "ppid": pid // 2, "name": f"p{pid}"} for pid in range(1, 2**14)]
+    random.Random(7).shuffle(tree)
+    reused = {"pid": 9_000, "ppid": 1, "name": "New", "create_time": 5.0}
+    snapshots = [tree, [*tree, None, reused]]
+    polls = frame("host_polls", [{"collector": "process", "processes": each} for each in snapshots])
+    started = new_processes(polls).select("pid", "name", "parent_name")
+    assert started.collect() == [(9_000, "new", "p1")]
+    depths = dict(process_lineages(polls).where("poll_id = 2").select("pid", "depth").collect())
+    assert depths == {entry["pid"]: entry["pid"].bit_length() - 1 for entry in tree} | {9_000: 1}
+
+
 def expected_feed(data_dir):
     """The five collectors' events, from the statements of each on its own."""
     for row in stated_rows("new_process_detection", data_dir):
