@@ -50,8 +50,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table. Set ``spread`` ahead of expensive per-row work; see :func:`_spread`."""
+    return read_parquet_table(spark, data_dir, name, SCHEMAS[name], spread)
+
+
+def read_parquet_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str, spread: bool = False
+) -> DataFrame:
+    """:func:`read_table` for a table of any schema."""
     path = _existing_table(spark, data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     return _spread(rows, path) if spread else rows
 
 
