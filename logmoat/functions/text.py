@@ -1,6 +1,7 @@
 """Text helpers."""
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def trimmed(column: str) -> Column:
     return F.when(has_bare_ends, text).otherwise(trim_space(text))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A-Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

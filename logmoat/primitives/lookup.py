@@ -39,13 +39,13 @@ def join_lookup(
     if candidates is None:
         if size <= limit:
             return rows.join(F.broadcast(lookup), keys, "left")
-        return _salted(rows, lookup, keys)
+        return join_salted(rows, lookup, keys)
 
     rows = rows.withColumn("_candidate", F.coalesce(candidates, F.lit(False)))
     if size <= limit:
         marked = F.broadcast(lookup.withColumn("_candidate", F.lit(True)))
         return rows.join(marked, [*keys, "_candidate"], "left").drop("_candidate")
-    joined = _salted(rows.where("_candidate"), lookup, keys)
+    joined = join_salted(rows.where("_candidate"), lookup, keys)
     bypassing = rows.where("NOT _candidate")
     return joined.unionByName(bypassing, allowMissingColumns=True).drop("_candidate")
 
@@ -77,8 +77,8 @@ def _size_in_bytes(lookup: DataFrame) -> int:
     return lookup.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out to copies of its lookup row."""
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """A left shuffle join that deals the rows of each hot key out to copies of its lookup row."""
     is_hot = _is_hot(rows, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(partitions * _SALTS_PER_PARTITION, _MAX_SALTS)
