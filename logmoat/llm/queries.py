@@ -1,14 +1,22 @@
 """Each operator applied to the corpus tables of a data folder, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import number_array
+from logmoat.llm.crf import ChainModel
+from logmoat.llm.decontamination import find_contamination
+from logmoat.llm.language_model import fit_language_model, score_texts
 from logmoat.llm.mixing import Mixture, plan_mixture, share_budget, source_sizes
+from logmoat.llm.near_duplicates import Similarity, near_duplicate_groups
+from logmoat.llm.quality import score_quality, train_quality_model
 from logmoat.llm.tables import read_table
 from logmoat.llm.token_counts import count_tokens
 from logmoat.llm.token_files import read_token_files, write_token_files
 from logmoat.llm.tokenizer import Vocabulary
+from logmoat.llm.top_k import quantize, top_k_inner_products
+from logmoat.llm.url_filter import ALLOW, BLOCK, judge_urls
 from logmoat.llm.words import word_count
 from logmoat.primitives.ordering import number_rows
 from logmoat.scratch import scratch_path, stage
@@ -21,6 +29,23 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_RATIO = 1.5
 MAX_REPEATS = 2
 
+URL_RULES = (
+    {"verdict": ALLOW, "host": "org", "path": "/"},
+    {"verdict": BLOCK, "host": "example.org", "path": "/es/"},
+    {"verdict": BLOCK, "host": "example.org", "path": "/en/1"},
+    {"verdict": ALLOW, "host": "com", "path": "/fr/"},
+    {"verdict": BLOCK, "host": "com", "path": "/de/"},
+)
+
+VECTOR_SCALE = 1_024
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+
+FOLDS = 5
+QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+QUALITY_THRESHOLD = 0.3
+
 
 def token_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; from these, each one's position, length and checksum."""
@@ -64,3 +89,64 @@ def weighted_mixture(sizes: DataFrame) -> Mixture:
     turn = (F.col("place") % len(SOURCE_WEIGHTS)).cast("int")
     weighted = sources.withColumn("weight", F.get(number_array(SOURCE_WEIGHTS), turn))
     return plan_mixture(sizes, share_budget(weighted, BUDGET_RATIO, MAX_REPEATS))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    return near_duplicate_groups(docs, Similarity(shingle_words=4))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule. Without a rule it is allowed."""
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, keep=["page_id"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest quantised inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    return top_k_inner_products(rows.where(F.col("vec_id") % QUERY_EVERY == 0), rows, NEIGHBOURS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a suffix tree learned from four fifths."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    docs = docs.withColumn("held_out", _in_fold(LANGUAGE_TEST_FOLD))
+    model = fit_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    counts = ["doc_id", "held_out", "n_tokens", "n_known", train_tokens]
+    scored = score_texts(docs, model, keep=["doc_id", "held_out"])
+    return scored.select(*counts, "base_score", "score", "context_words")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from 0 to 1, and whether that is enough to keep it."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    return score_quality(docs, quality_model(spark, data_dir), keep=["doc_id"]).select(
+        "doc_id",
+        _in_fold(QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        "n_lines",
+        "n_bad_lines",
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """The line model, learned from a folder's labelled documents outside the test fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(QUALITY_TEST_FOLD))
+    return train_quality_model(read_table(spark, data_dir, "documents", spread=True), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds with up to a fifth of words edited."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
+
+
+def _in_fold(fold: int) -> Column:
+    """Whether a row's id falls in this fold. A row without an id falls in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
