@@ -9,7 +9,8 @@ from logmoat.llm.words import lower_case_words, sequence_hashes
 EMPTY = np.iinfo(np.uint64).max
 MAX_SIZE = 2**12
 
-_VALUE_BITS = np.uint64(48)
+_HASHES_AT_ONCE = 2**15
+_BIN_BITS, _VALUE_BITS = np.uint64(16), np.uint64(48)
 _VALUE_MASK = np.uint64(2**48 - 1)
 
 
@@ -48,16 +49,15 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int) ->
     """
     sketches = np.full((len(offsets) - 1, size), EMPTY)
     owners, unfilled = row_numbers(offsets), np.flatnonzero(np.diff(offsets))
-    for round_no, seed in enumerate(scramble(np.arange(2 * size, dtype=np.uint64))):
-        if not len(unfilled):
-            break
-        hashes = scramble(elements + seed)
-        if round_no < size:
-            bins = ((hashes >> _VALUE_BITS).astype(np.int64) * size) >> 16
-        else:
-            bins = round_no - size
-        values = (hashes & _VALUE_MASK) | (np.uint64(round_no) << _VALUE_BITS)
-        np.minimum.at(sketches.reshape(-1), owners * size + bins, values)
+    rounds_left = np.arange(2 * size, dtype=np.uint64)[:, None]
+    while len(unfilled):
+        # Once only small sets are left, many rounds fit into one pass.
+        rounds, rounds_left = np.split(rounds_left, [_HASHES_AT_ONCE // len(elements) + 1])
+        hashes = scramble(elements + scramble(rounds))
+        bins = np.where(rounds < size, (hashes >> _VALUE_BITS) * size >> _BIN_BITS, rounds - size)
+        values = hashes & _VALUE_MASK | rounds << _VALUE_BITS
+        places = owners * size + bins.view(np.int64)
+        np.minimum.at(sketches.reshape(-1), places.ravel(), values.ravel())
         has_gap = sketches[unfilled].max(axis=1) == EMPTY
         if not has_gap.all():
             stays = np.repeat(has_gap, np.diff(offsets)[unfilled])
