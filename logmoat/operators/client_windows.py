@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import ratio
 from logmoat.functions.times import MICROS, MINUTE, slot_number
-from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.lookup import estimated_counts, join_salted
 from logmoat.primitives.trailing import TrailingWindow
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -28,6 +28,7 @@ def with_window_features(
     id_column: str = "request_id",
     seconds: int = WINDOW_SECONDS,
     features: Sequence[str] = WINDOW_FEATURES,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Add volume, error shares, timing regularity and path variety of the request's client.
 
@@ -36,10 +37,13 @@ def with_window_features(
     gap to the previous one and the others get 0. Requests without a time get nulls.
 
     The wanted ``features`` are computed once per client and instant, and never for a whole client
-    in one task, then joined back. The requests are read several times; pass a stored table.
+    in one task, then joined back. That takes several narrow reads, of ``history`` if the same
+    requests are stored there, or else of ``requests``, which should then be stored themselves.
     """
-    figures = _figures_per_instant(requests.where(F.col("ts").isNotNull()), id_column, seconds)
-    joined = join_lookup(requests, figures.select("ip", "ts", "first_id", *features), ["ip", "ts"])
+    keys = ["ip", "ts"]
+    timed = (requests if history is None else history).where(F.col("ts").isNotNull())
+    figures = _figures_per_instant(timed, id_column, seconds).select(*keys, "first_id", *features)
+    joined = join_salted(requests, figures, keys, estimated_counts(timed, keys))
     if "inter_request_gap" in features:
         is_tied = F.col(id_column) != F.col("first_id")
         gap = F.when(is_tied, 0.0).otherwise(F.col("inter_request_gap"))

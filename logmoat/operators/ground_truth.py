@@ -24,12 +24,12 @@ def with_ground_truth(requests: DataFrame, windows: DataFrame) -> DataFrame:
 
 def attach_ground_truth(requests: DataFrame, covered: DataFrame) -> DataFrame:
     """Join the result of :func:`covered_instants` to requests; the rest are benign."""
-    joined = join_lookup(requests, covered, ["ip", "ts"])
+    joined = join_lookup(requests, covered, ["ip", "ts"], row_count="count")
     return joined.withColumn("ground_truth", or_default("ground_truth", BENIGN))
 
 
 def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
-    """The winning window for each distinct ``ip`` and ``ts`` that some window covers.
+    """The ``count`` and the winning window of each ``ip`` and ``ts`` that some window covers.
 
     Joining on the address alone would pair every request of a busy client with all its windows.
     Here distinct instants meet only the distinct window pieces of their own five minutes.
@@ -39,8 +39,8 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
     )
     instants = materialize(
         requests.where(F.col("ts").isNotNull())
-        .select("ip", "ts")
-        .distinct()
+        .groupBy("ip", "ts")
+        .count()
         .join(windows.select("ip"), "ip", "left_semi")
     )
     days = instants.select("ip", slot_number("ts", DAY).alias("day")).distinct()
@@ -48,9 +48,9 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
         instants.withColumn("cell", slot_number("ts", _CELL_SECONDS))
         .join(_window_pieces(windows, days), ["ip", "cell"])
         .where(F.unix_micros("ts").between(F.col("piece_start"), F.col("piece_end")))
-        .groupBy("ip", "ts")
+        .groupBy("ip", "ts", "count")
         .agg(F.max("winner").alias("winner"))
-        .select("ip", "ts", "winner.*")
+        .select("ip", "ts", "count", "winner.*")
     )
 
 

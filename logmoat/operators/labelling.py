@@ -11,6 +11,7 @@ from logmoat.primitives.columns import compute_once, filter_computed
 from logmoat.primitives.lookup import join_lookup
 from logmoat.primitives.trailing import TrailingWindow
 from logmoat.rules.web import Signature, load_signatures
+from logmoat.scratch import materialize
 
 BENIGN = "benign"
 BRUTE_FORCE = "brute_force"
@@ -68,31 +69,39 @@ def label_requests(
     scope: Sequence[str] = (),
     min_posts: int = BRUTE_FORCE_POSTS,
     seconds: int = MINUTE,
-    history: DataFrame | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Label clean requests by signature, then relabel login bursts as brute force.
 
     A burst is ``min_posts`` login attempts of one client in one calendar period of ``seconds``,
-    counted separately for each value of the ``scope`` columns. Attempts are counted in
-    ``history`` if the same requests are cheaper to read from there.
+    counted separately for each value of the ``scope`` columns. Posts are needed twice, so they
+    are set apart and stored, unless the caller has stored all requests already.
     """
     keys = [*scope, "ip", "_period"]
-    period = slot_number("ts", seconds)
+    timed = requests.withColumn("_period", slot_number("ts", seconds))
+    is_post = F.col("method").eqNullSafe("POST")
+    stored = timed if is_stored else materialize(timed.where(is_post))
     bursts = (
-        timed_auth_posts(requests if history is None else history)
-        .withColumn("_period", period)
+        timed_auth_posts(stored)
         .groupBy(*keys)
-        .agg((F.count("*") >= min_posts).alias("_in_burst"))
-        .where("_in_burst")
+        .agg(F.count("*").alias("_posts"), F.lit(True).alias("_in_burst"))
+        .where(F.col("_posts") >= min_posts)
+    )
+    marked = join_lookup(stored, bursts, keys, candidates=is_auth_post(), row_count="_posts")
+    if not is_stored:
+        marked = timed.where(~is_post).unionByName(marked, allowMissingColumns=True)
+    labelled = as_brute_force(apply_signatures(marked, signatures), F.col("_in_burst"))
+    return labelled.drop("_period", "_in_burst")
+
+
+def as_brute_force(labelled: DataFrame, in_burst: Column) -> DataFrame:
+    """Relabel the requests that are in a burst, and add the burst rule to their hits."""
+    return labelled.withColumns(
+        {
+            "label": F.when(in_burst, BRUTE_FORCE).otherwise(F.col("label")),
+            "rule_ids": F.concat("rule_ids", all_cases([(in_burst, BRUTE_FORCE_RULE)])),
+        }
     )
-    timed = requests.withColumn("_period", period)
-    marked = join_lookup(timed, bursts, keys, candidates=F.col("method") == "POST")
-    brute_force = F.col("_in_burst") & is_auth_post()
-    relabelled = {
-        "label": F.when(brute_force, BRUTE_FORCE).otherwise(F.col("label")),
-        "rule_ids": F.concat("rule_ids", all_cases([(brute_force, BRUTE_FORCE_RULE)])),
-    }
-    return apply_signatures(marked, signatures).withColumns(relabelled).drop("_period", "_in_burst")
 
 
 def sliding_login_bursts(
@@ -111,5 +120,5 @@ def sliding_login_bursts(
         {"posts_in_window": window.total("posts"), "caught_by_minute": in_period >= min_posts}
     )
     bursts = window.without_context(counted).where(F.col("posts_in_window") >= min_posts)
-    joined = join_lookup(posts, bursts.drop("posts"), ["ip", "ts"])
+    joined = join_lookup(posts, bursts, ["ip", "ts"], row_count="posts")
     return joined.where(F.col("posts_in_window").isNotNull())

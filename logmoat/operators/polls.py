@@ -1,7 +1,8 @@
 """Events derived from what collectors saw on a host: processes, connections and autoruns.
 
 A poll stays one row with its entries in arrays for as long as possible. Polls are linked through
-their ids alone, so no task ever holds all of a host's entries.
+their ids alone, so no task ever holds all of a host's entries. Entries are found by binary search
+before a poll is exploded, so one of ``n`` entries costs ``n log n``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from logmoat.functions.redaction import limit_command, mask_secrets
 from logmoat.functions.text import contains_any, non_empty, or_default
 from logmoat.primitives.columns import compute_once
-from logmoat.primitives.lookup import join_lookup
+from logmoat.primitives.lookup import estimated_counts, join_salted
 from logmoat.primitives.ordering import with_preceding
 from logmoat.sources.security_events import SYSTEM_ACCOUNT
 
@@ -28,7 +29,7 @@ def _collected_by(polls: DataFrame, collector: str, entries: str) -> DataFrame:
 def _snapshots(polls: DataFrame, *details: str) -> DataFrame:
     """Process polls with one entry per pid, the last one listed, in the order of their ``pids``.
 
-    An entry has pid, ppid, name and the given ``details``; the other fields are never read.
+    An entry has its pid and the given ``details``; the other fields are never read.
     """
 
     def keyed(entry: Column, index: Column) -> Column:
@@ -38,18 +39,13 @@ def _snapshots(polls: DataFrame, *details: str) -> DataFrame:
         next_pid = F.get("by_pid", place + 1)["pid"]
         return item["pid"].isNotNull() & ~item["pid"].eqNullSafe(next_pid)
 
-    entries = F.arrays_zip(*[f"processes.{name}" for name in ("pid", "ppid", "name", *details)])
+    entries = F.arrays_zip(*[f"processes.{name}" for name in ("pid", *details)])
     rows = _collected_by(polls, "process", "processes")
     rows = compute_once(rows, "by_pid", F.sort_array(F.transform(entries, keyed)))
     rows = compute_once(rows, "processes", F.filter("by_pid", is_last_of_its_pid)["entry"])
     return compute_once(rows.drop("by_pid"), "pids", F.col("processes.pid"))
 
 
-def _index_of(pids: str, pid: Column) -> Column:
-    """Index of a pid in an array of pids, from 0; null if it is not there."""
-    return (F.nullifzero(F.array_position(pids, pid)) - 1).cast("int")
-
-
 def _folded(name: Column) -> Column:
     return F.lower(or_default(name, ""))
 
@@ -59,39 +55,43 @@ def _never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _previous_polls(polls: DataFrame, **values: Column) -> DataFrame:
-    """Per ``poll_id``: the ``values`` of the host's previous poll. A first poll has no row."""
+def _previous_polls(polls: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per ``poll_id``: the ``contents`` of the host's previous poll. A first poll has no row."""
     links = with_preceding(
         polls.select("poll_id", "host", "ts"),
         ["host"],
         ["ts", "poll_id"],
         maxima={"previous": F.struct("ts", "poll_id")},
     ).select("poll_id", F.col("previous.poll_id").alias("previous_id"))
-    previous = polls.withColumns(values).select(F.col("poll_id").alias("previous_id"), *values)
+    previous = contents.withColumnRenamed("poll_id", "previous_id")
     return links.join(_never_broadcast(previous), "previous_id")
 
 
 def new_processes(polls: DataFrame) -> DataFrame:
     """Processes that the host's previous snapshot lacked. A reused pid is a new process."""
-    previous = _previous_polls(
-        _collected_by(polls, "process", "processes"),
-        old_pids=F.reverse("processes.pid"),
-        old_create_times=F.reverse("processes.create_time"),
-    )
-    process, old_index = F.col("process"), F.col("old_index")
-    running = (
-        _snapshots(polls, "exe", "cmdline", "username", "create_time")
-        .join(_never_broadcast(previous), "poll_id")
-        .withColumn("process", F.explode("processes"))
+    identities = _snapshots(polls, "create_time").selectExpr(
+        "poll_id", "pids AS old_pids", "processes.create_time AS old_create_times"
     )
-    was_running = old_index.isNotNull() & process["create_time"].eqNullSafe(
-        F.get("old_create_times", old_index)
-    )
-    parent = F.get("processes", _index_of("pids", process["ppid"]))
+    previous = _previous_polls(_collected_by(polls, "process", "processes"), identities)
+    current = _snapshots(polls, "ppid", "name", "exe", "cmdline", "username", "create_time")
+
+    def is_new(entry: Column) -> Column:
+        def is_same(index: Column) -> Column:
+            old_time = F.get("old_create_times", index)
+            return index.isNotNull() & entry["create_time"].eqNullSafe(old_time)
+
+        return ~F.exists(F.array(_bisect("old_pids", entry["pid"])), is_same)
+
+    def with_parent(entry: Column) -> Column:
+        parent = F.get("processes", _bisect("pids", entry["ppid"]))
+        return F.struct(entry.alias("process"), _folded(parent["name"]).alias("parent_name"))
+
+    process = F.col("process")
     command = limit_command(mask_secrets(F.concat_ws(" ", process["cmdline"])))
+    started = F.transform(F.filter("processes", is_new), with_parent)
     return (
-        compute_once(running, "old_index", _index_of("old_pids", process["pid"]))
-        .where(~was_running)
+        current.join(_never_broadcast(previous), "poll_id")
+        .select("poll_id", "host", "ts", F.inline(started))
         .withColumns({"name": _folded(process["name"]), "cmdline": command})
         .select(
             "poll_id",
@@ -100,7 +100,7 @@ def new_processes(polls: DataFrame) -> DataFrame:
             "ts",
             "process.ppid",
             "name",
-            _folded(parent["name"]).alias("parent_name"),
+            "parent_name",
             _folded(process["exe"]).alias("exe"),
             "cmdline",
             F.coalesce(non_empty("cmdline"), "name").alias("target"),
@@ -120,7 +120,8 @@ def process_lineages(polls: DataFrame) -> DataFrame:
             F.transform(F.reverse(chain), lambda index: F.get("names", index)).alias("lineage"),
         )
 
-    named = compute_once(_snapshots(polls), "names", F.transform("processes.name", _folded))
+    snapshots = _snapshots(polls, "ppid", "name")
+    named = compute_once(snapshots, "names", F.transform("processes.name", _folded))
     lineages = named.select("poll_id", "host", F.inline(F.transform(_ancestor_chains(), described)))
     return lineages.select("poll_id", "pid", "host", "depth", "root_pid", "lineage")
 
@@ -147,16 +148,16 @@ def _ancestor_chains() -> Column:
     return F.aggregate(passes, start, doubled)
 
 
-def _bisect(sorted_pids: str, pid: Column) -> Column:
-    """:func:`_index_of` by binary search, for lambdas, in which a scan is not compiled."""
+def _bisect(ascending: str, value: Column) -> Column:
+    """Index of a value in a sorted array, from 0; null if it is not there."""
 
     def advanced(index: Column, bit: Column) -> Column:
         further = index + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(sorted_pids, further) <= pid, further).otherwise(index)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(index)
 
-    bits = F.sequence(F.log2(F.array_size(sorted_pids) + 1).cast("int"), F.lit(0))
+    bits = F.sequence(F.log2(F.array_size(ascending) + 1).cast("int"), F.lit(0))
     return F.aggregate(
-        bits, F.lit(0), advanced, lambda index: F.when(F.get(sorted_pids, index) == pid, index)
+        bits, F.lit(0), advanced, lambda index: F.when(F.get(ascending, index) == value, index)
     )
 
 
@@ -174,20 +175,22 @@ def owned_connections(polls: DataFrame) -> DataFrame:
         .where(is_network)
         .select("poll_id", F.col("snapshot.poll_id").alias("snapshot_id"))
     )
-    owners = _collected_by(polls, "process", "processes").select(
-        F.col("poll_id").alias("snapshot_id"),
-        F.reverse("processes.pid").alias("pids"),
-        F.reverse("processes.name").alias("names"),
+    owners = _snapshots(polls, "name").selectExpr(
+        "poll_id AS snapshot_id", "pids", "processes.name AS names"
     )
     network = _never_broadcast(_collected_by(polls, "network", "connections"))
 
     def endpoint(side: str) -> Column:
         return F.concat(f"entry.{side}_ip", F.lit(":"), F.col(f"entry.{side}_port").cast("string"))
 
-    owner = F.get("names", _index_of("pids", F.col("entry.pid")))
+    def with_owner(entry: Column, index: Column) -> Column:
+        owner = F.get("names", _bisect("pids", entry["pid"]))
+        return F.struct(index.alias("index"), entry.alias("entry"), owner.alias("owner"))
+
+    key = ["snapshot_id"]
     return (
-        join_lookup(network.join(links, "poll_id"), owners, ["snapshot_id"])
-        .select("*", F.posexplode("connections").alias("index", "entry"))
+        join_salted(network.join(links, "poll_id"), owners, key, estimated_counts(links, key))
+        .select("poll_id", "host", "ts", F.inline(F.transform("connections", with_owner)))
         .where((F.col("entry.status") == "ESTABLISHED") & endpoint("remote").isNotNull())
         .select(
             "poll_id",
@@ -195,7 +198,7 @@ def owned_connections(polls: DataFrame) -> DataFrame:
             "host",
             "ts",
             "entry.pid",
-            or_default(owner, UNKNOWN_PROCESS).alias("process_name"),
+            or_default("owner", UNKNOWN_PROCESS).alias("process_name"),
             or_default(endpoint("local"), UNBOUND_ADDRESS).alias("laddr"),
             "entry.remote_ip",
             "entry.remote_port",
@@ -214,16 +217,20 @@ def audit_autoruns(polls: DataFrame) -> DataFrame:
             or_default(entry["command"], "").alias("command"),
         )
 
+    def judged(entry: Column, index: Column) -> Column:
+        is_new = F.isnotnull("old_autoruns") & _bisect("old_autoruns", entry).isNull()
+        return F.struct(index.alias("index"), entry.alias("entry"), is_new.alias("is_new"))
+
     entries = F.coalesce(F.transform("autoruns", identity), F.array())
     listed = _collected_by(polls, "autorun", "autoruns").withColumn("autoruns", entries)
-    previous = _previous_polls(listed, old_autoruns=F.col("autoruns"))
-    compared = listed.join(_never_broadcast(previous), "poll_id", "left")
-    return compared.select("*", F.posexplode("autoruns").alias("index", "entry")).select(
+    in_order = listed.select("poll_id", F.sort_array("autoruns").alias("old_autoruns"))
+    compared = listed.join(_never_broadcast(_previous_polls(listed, in_order)), "poll_id", "left")
+    return compared.select("*", F.inline(F.transform("autoruns", judged))).select(
         "poll_id",
         (F.col("index") + 1).alias("item_no"),
         "host",
         "ts",
         "entry.*",
         contains_any(F.col("entry.command"), SUSPICIOUS_AUTORUN_WORDS).alias("is_suspicious"),
-        or_default(~F.array_contains("old_autoruns", F.col("entry")), False).alias("is_new"),
+        "is_new",
     )

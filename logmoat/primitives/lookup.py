@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from logmoat.functions.logic import any_of
 from logmoat.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.logmoat.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# A key is hot if it turns up this often in a probe of this share of the rows.
+# A key is hot from this many rows. Where nobody has counted them, this share of them is probed.
+_HOT_FROM_ROWS = 1_000
 _PROBE_SHARE = 0.01
-_HOT_FROM_COUNT = 10
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SALTS_PER_PARTITION = 8
@@ -22,30 +23,40 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], candidates: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    candidates: Column | None = None,
+    row_count: str | None = None,
 ) -> DataFrame:
     """Attach ``lookup``, which has at most one row per key, to every row of ``rows``.
 
     The lookup is computed at once and measured. Within the broadcast limit it is broadcast and
-    ``rows`` are not shuffled. Beyond it, both sides are shuffled and the most frequent keys are
-    salted, so that no task receives a whole hot key.
+    ``rows`` are not shuffled; beyond it, :func:`join_salted` takes over. Call that directly for a
+    lookup that is about as large as the table.
 
-    Where ``candidates`` is given, only rows that satisfy it can match; the rest skip the shuffle.
+    ``row_count`` names a column of the lookup that says how many rows have each key. It spares
+    probing ``rows`` for hot keys, and is not attached. Where ``candidates`` is given, only rows that
+    satisfy it can match. The rest skip the shuffle, for which ``rows`` should be stored.
     """
-    keys = list(keys)
-    lookup = materialize(lookup)
-    size = _size_in_bytes(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    keys, spark = list(keys), rows.sparkSession
+    stored = materialize(lookup)
+    counts = stored.select(*keys, F.col(row_count).alias("count")) if row_count else None
+    lookup = stored.drop(row_count) if row_count else stored
+    # One task per core reads the stored partitions, however many a shuffle has left.
+    in_one_wave = lookup.coalesce(spark.sparkContext.defaultParallelism)
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    is_small = limit >= 0 and _size_in_bytes(in_one_wave) <= limit
     if candidates is None:
-        if size <= limit:
-            return rows.join(F.broadcast(lookup), keys, "left")
-        return join_salted(rows, lookup, keys)
+        if is_small:
+            return rows.join(F.broadcast(in_one_wave), keys, "left")
+        return join_salted(rows, lookup, keys, counts)
 
     rows = rows.withColumn("_candidate", F.coalesce(candidates, F.lit(False)))
-    if size <= limit:
-        marked = F.broadcast(lookup.withColumn("_candidate", F.lit(True)))
+    if is_small:
+        marked = F.broadcast(in_one_wave.withColumn("_candidate", F.lit(True)))
         return rows.join(marked, [*keys, "_candidate"], "left").drop("_candidate")
-    joined = join_salted(rows.where("_candidate"), lookup, keys)
+    joined = join_salted(rows.where("_candidate"), lookup, keys, counts)
     bypassing = rows.where("NOT _candidate")
     return joined.unionByName(bypassing, allowMissingColumns=True).drop("_candidate")
 
@@ -77,12 +88,20 @@ def _size_in_bytes(lookup: DataFrame) -> int:
     return lookup.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """A left shuffle join that deals the rows of each hot key out to copies of its lookup row."""
-    is_hot = _is_hot(rows, keys)
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """A left shuffle join that deals the rows of each hot key out to copies of its lookup row.
+
+    ``counts`` has keys with their ``count`` of rows; by default a sample of ``rows`` estimates
+    them. It only steers placement, never the result, and a hot key that it omits is left to
+    Spark's adaptive skew join. Rows with a null key match nothing, so they are dealt out too.
+    """
+    is_hot = _is_hot(estimated_counts(rows, keys) if counts is None else counts, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(partitions * _SALTS_PER_PARTITION, _MAX_SALTS)
-    row_salt = F.when(is_hot, F.pmod(_scatter(rows, keys), F.lit(salts))).otherwise(0)
+    is_dealt_out = any_of([is_hot, *map(F.isnull, keys)])
+    row_salt = F.when(is_dealt_out, F.pmod(_scatter(rows, keys), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", row_salt)
@@ -91,16 +110,20 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFram
     )
 
 
-def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
-    """Whether a key is frequent. The probe only steers placement, never the result."""
+def estimated_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows of each frequent key, judging by a sample."""
+    probe = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
+    return probe.groupBy(*keys).agg((F.count("*") / _PROBE_SHARE).alias("count"))
+
+
+def _is_hot(counts: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
-    probe = rows.select(key_hash.alias("key_hash")).sample(_PROBE_SHARE, seed=0)
-    frequent = probe.groupBy("key_hash").count().where(F.col("count") >= _HOT_FROM_COUNT)
+    frequent = counts.where(F.col("count") >= _HOT_FROM_ROWS).select(key_hash, "count")
     hottest = frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    return key_hash.isin([row.key_hash for row in hottest])
+    return key_hash.isin([row[0] for row in hottest])
 
 
-def _scatter(rows: DataFrame, keys: list[str]) -> Column:
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies within a key and survives a retry: from row ids, or else the split."""
     others = rows.drop(*keys).dtypes
     ids = [name for name, data_type in others if name.endswith("_id") and data_type == "bigint"]

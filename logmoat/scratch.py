@@ -5,12 +5,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ROOT_LOCK = threading.Lock()
+_STORED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,9 +42,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
+    """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint.
+
+    A result of this function or of :func:`stage` is returned as it is.
+    """
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    return rows if rows in _STORED else _stored(rows.checkpoint())
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -50,4 +55,9 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(spark.read.schema(rows.schema).parquet(path))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    _STORED.add(rows)
+    return rows

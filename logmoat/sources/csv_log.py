@@ -41,7 +41,7 @@ def _unquote(cell: Column) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file whose first line is a request log's header, the ``layout`` of its columns."""
+    """Each file's ``lines`` and, if the first is a request log's header, its ``layout``."""
     header = F.col("first.line")
     names = F.transform(_cells(header), lambda cell: F.lower(trim_space(_unquote(cell))))
     positions = [
@@ -53,12 +53,12 @@ def _layouts(lines: DataFrame) -> DataFrame:
     layout = F.struct(
         F.col("first.line_no").alias("header_no"), F.array_size("names").alias("width"), *positions
     )
-    headers = lines.groupBy("log_file").agg(F.min(F.struct("line_no", "line")).alias("first"))
-    return (
-        compute_once(headers.where(header.contains(",")), "names", names)
-        .select("log_file", layout.alias("layout"))
-        .where(F.col("layout.url").isNotNull())
+    headers = lines.groupBy("log_file").agg(
+        F.min(F.struct("line_no", "line")).alias("first"), F.count("*").alias("lines")
     )
+    named = compute_once(headers, "names", F.when(header.contains(","), names))
+    is_request_log = layout["url"].isNotNull()
+    return named.select("log_file", "lines", F.when(is_request_log, layout).alias("layout"))
 
 
 def with_csv_record(lines: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def with_csv_record(lines: DataFrame) -> DataFrame:
     )
     record = record_from_texts({field: texts[field] for field in HEADER_NAMES})
 
-    rows = join_lookup(lines, _layouts(lines), ["log_file"])
+    rows = join_lookup(lines, _layouts(lines), ["log_file"], row_count="lines")
     rows = compute_once(rows, "_cells", F.when(has_layout, _cells(line)))
     rows = compute_once(rows, "_texts", F.when(has_layout, F.struct(*picked)))
     rows = compute_once(rows, "csv_outcome", outcome)

@@ -25,10 +25,12 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
             "line_id", "log_file", "line_no", "csv_outcome", "outcome", "line_format", "record.*"
         )
     )
-    csv_files = readings.where(is_csv_record).select("log_file", F.lit(True).alias("is_csv"))
+    files = readings.groupBy("log_file").agg(
+        F.bool_or(is_csv_record).alias("is_csv"), F.count("*").alias("lines")
+    )
     is_csv = F.col("is_csv")
     return (
-        join_lookup(readings, csv_files.distinct(), ["log_file"])
+        join_lookup(readings, files, ["log_file"], row_count="lines")
         .withColumns(
             {
                 "outcome": F.when(is_csv, F.col("csv_outcome")).otherwise(F.col("outcome")),

@@ -2,11 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
@@ -47,7 +48,7 @@ def run_selected_queries(
         return rows_of(named_queries()[name](spark, data_dir))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        names = sorted({test.callspec.params["name"] for test in tests})
+        names = sorted({test.callspec.params["name"] for test in tests if "name" in test.fixturenames})
         return {name: pool.submit(run, name) for name in names}
 
 
@@ -58,6 +59,35 @@ def plan_of(frame: DataFrame) -> str:
     return output.getvalue()
 
 
+class Scan(NamedTuple):
+    """A Parquet scan that ran: how the plan describes it, and how many rows it gave."""
+
+    description: str
+    rows: int
+
+
+@contextmanager
+def parquet_scans(spark: SparkSession) -> Iterator[list[Scan]]:
+    """A list that, after the block, holds the scans of all queries that ran within it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    scans, before = [], last_execution()
+    yield scans
+    for number in range(before + 1, last_execution() + 1):
+        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(number).toSeq())}
+        for node in as_java(history.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                rows = values.get(ids["number of output rows"], "0")
+                scans.append(Scan(node.desc(), int(rows.replace(",", ""))))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Fail unless both hold the same rows. Floats may differ by rounding error."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
