@@ -10,7 +10,7 @@ one before, yet it can be evaluated exactly and in parallel:
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,17 +29,27 @@ _WIDEST_BLOCK = 2**62
 
 
 def spaced_positions(
-    points: DataFrame, spacing: int, fanout: int = 64, max_shortcuts: int = 200_000
+    points: DataFrame,
+    spacing: int,
+    fanout: int = 64,
+    max_shortcuts: int = 200_000,
+    block_rows: int = 1_000_000,
 ) -> DataFrame:
     """The values of the bigint column ``position`` that the greedy walk takes.
 
-    A block spans ``fanout`` spacings. Shortcuts are folded into ever wider blocks until at most
-    ``max_shortcuts`` remain; only those are followed by a single task.
+    A block spans ``fanout`` spacings, or as few as two where it would otherwise hold more than
+    ``block_rows`` points. A task holds one block at a time. Shortcuts are folded into ever wider
+    blocks until at most ``max_shortcuts`` remain; only those are followed by a single task.
     """
+    distinct = points.select("position").distinct()
+    if spacing * fanout > block_rows:
+        densities = distinct.groupBy(floor_div(F.col("position"), spacing)).count()
+        densest = densities.agg(F.max("count")).first()[0] or 1
+        fanout = max(min(fanout, block_rows // densest), 2)
 
     def taken(hops: DataFrame, span: int) -> DataFrame:
         blocks = hops.withColumn("block", floor_div(F.col("position"), span))
-        blocks = materialize(blocks.repartition("block"))
+        blocks = materialize(_by_block(blocks))
         shortcuts = materialize(
             blocks.mapInArrow(
                 partial(_shortcuts, span=span, spacing=spacing), "position bigint, resume bigint"
@@ -52,14 +62,17 @@ def spaced_positions(
         entry_of_block = entries.select(
             floor_div(F.col("position"), span).alias("block"), F.col("position").alias("entry")
         )
-        entered = blocks.join(entry_of_block, "block").repartition("block")
+        entered = _by_block(blocks.join(entry_of_block, "block"))
         return entered.mapInArrow(_walk_blocks, "position bigint")
 
-    distinct = points.select("position").distinct()
     return taken(distinct.withColumn("resume", F.col("position") + spacing), spacing * fanout)
 
 
-def _in_position_order(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+def _by_block(hops: DataFrame) -> DataFrame:
+    return hops.repartition("block").sortWithinPartitions("position")
+
+
+def _in_position_order(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
     received = [batch for batch in batches if batch.num_rows]
     if not received:
         return {}
@@ -67,6 +80,20 @@ def _in_position_order(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarra
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Regroup sorted batches so that no block is divided."""
+    held = []
+    for batch in filter(len, batches):
+        blocks = batch["block"].to_numpy()
+        last_start = int(np.searchsorted(blocks, blocks[-1]))
+        if last_start or (held and held[-1]["block"][0].as_py() != blocks[0]):
+            yield _in_position_order([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield _in_position_order(held)
+
+
 def _next_in_block(hops: dict[str, np.ndarray]) -> np.ndarray:
     """Index of the point taken after each point; its own index where the walk leaves the block."""
     following = np.searchsorted(hops["position"], hops["resume"])
@@ -77,17 +104,16 @@ def _next_in_block(hops: dict[str, np.ndarray]) -> np.ndarray:
 def _shortcuts(
     batches: Iterator[pa.RecordBatch], span: int, spacing: int
 ) -> Iterator[pa.RecordBatch]:
-    if not (hops := _in_position_order(batches)):
-        return
-    last = _next_in_block(hops)
-    while not np.array_equal(further := last[last], last):
-        last = further
-    # The previous pick precedes the block, so it rules out less than the block's first spacing.
-    previous = np.concatenate([[np.iinfo(np.int64).min], hops["position"][:-1]])
-    entries = previous < hops["block"] * span + spacing
-    yield pa.record_batch(
-        {"position": hops["position"][entries], "resume": hops["resume"][last[entries]]}
-    )
+    for hops in _whole_blocks(batches):
+        last = _next_in_block(hops)
+        while not np.array_equal(further := last[last], last):
+            last = further
+        # The previous pick precedes the block, so it rules out less than the block's first spacing.
+        previous = np.concatenate([[np.iinfo(np.int64).min], hops["position"][:-1]])
+        entries = previous < hops["block"] * span + spacing
+        yield pa.record_batch(
+            {"position": hops["position"][entries], "resume": hops["resume"][last[entries]]}
+        )
 
 
 def _walk_from_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +127,12 @@ def _walk_from_start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (hops := _in_position_order(batches)):
-        return
-    following = _next_in_block(hops)
-    taken = np.zeros(len(following), dtype=bool)
-    walkers = np.flatnonzero(hops["position"] == hops["entry"])
-    while len(walkers):
-        taken[walkers] = True
-        walkers = following[walkers]
-        walkers = walkers[~taken[walkers]]
-    yield pa.record_batch({"position": hops["position"][taken]})
+    for hops in _whole_blocks(batches):
+        following = _next_in_block(hops)
+        taken = np.zeros(len(following), dtype=bool)
+        walkers = np.flatnonzero(hops["position"] == hops["entry"])
+        while len(walkers):
+            taken[walkers] = True
+            walkers = following[walkers]
+            walkers = walkers[~taken[walkers]]
+        yield pa.record_batch({"position": hops["position"][taken]})

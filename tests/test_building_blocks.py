@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logmoat.primitives import spacing
 from logmoat.primitives.lookup import join_lookup
 from logmoat.primitives.ordering import number_rows, with_preceding
 from logmoat.primitives.quantiles import exact_quantile
@@ -43,6 +44,14 @@ def test_large_lookup_spreads_a_hot_key(spark, as_if_large):
     assert max(row["count"] for row in placed.groupBy("task").count().collect()) <= 5_000
 
 
+def test_hot_keys_can_be_taken_from_the_lookup(spark, as_if_large):
+    counted = even_keys(spark).withColumn("rows", F.when(F.col("key") == 0, 10_000).otherwise(200))
+    joined = join_lookup(skewed_rows(spark, 30_000), counted, ["key"], row_count="rows")
+    assert joined.columns == ["key", "id", "value"]
+    placed = joined.withColumn("task", F.spark_partition_id()).where("value = 0")
+    assert max(row["count"] for row in placed.groupBy("task").count().collect()) <= 5_000
+
+
 def test_rows_with_ids_are_spread_even_from_a_single_split(spark, as_if_large):
     rows = skewed_rows(spark, 30_000).coalesce(1).withColumnRenamed("id", "row_id")
     joined = join_lookup(rows, even_keys(spark), ["key"])
@@ -91,3 +100,18 @@ def test_spacing_equals_the_sequential_walk(spark, as_if_large, fanout, max_shor
     points = spark.createDataFrame([(position,) for position in positions], "position bigint")
     taken = spaced_positions(points, 7, fanout, max_shortcuts)
     assert sorted(row.position for row in taken.collect()) == expected
+
+
+def test_a_storm_within_one_minute_is_spread_over_tasks(spark, as_if_large, monkeypatch):
+    stored, materialize = [], spacing.materialize
+
+    def keep(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(spacing, "materialize", keep)
+    storm = spark.range(7, 60_000_000, 300).toDF("position")
+    taken = spaced_positions(storm, 5_000_000, block_rows=40_000)
+    assert sorted(row.position for row in taken.collect()) == list(range(7, 60_000_000, 5_000_100))
+    blocks = stored[0].groupBy("block", F.spark_partition_id().alias("task")).count().collect()
+    assert max(row["count"] for row in blocks) <= 40_000 and len({row.task for row in blocks}) > 2
