@@ -25,9 +25,6 @@ LEARNING_RATE = 0.1
 _VECTOR, _SCALED, _ROTATED = "_features", "_scaled", "_rotated"
 _ROUNDING_NOISE = 1e-12
 _TARGET = {"labelCol": "y", "weightCol": "weight"}
-# A forest resamples its examples. A frequent one enters in this many shares, so that hardly any
-# tree misses it altogether.
-_BOOTSTRAP_SHARES = 4
 # Multiples of a power of two add up exactly, so ties between splits do not depend on the order in
 # which executors report.
 _WEIGHT_STEP = 2**-16
@@ -70,7 +67,7 @@ def fit_logistic(training: TrainingSet, seed: int = SEED) -> Classifier:
         return _constant(training)
     standardise = StandardScaler(inputCol=_VECTOR, outputCol=_SCALED, withMean=True)
     scaler = standardise.fit(_with_vector(training.rows, training.features))
-    scaled = scaler.transform(_examples(training))
+    scaled = scaler.transform(_stored(training.examples(), training))
     rotation = _fit_rotation(scaled, len(training.features))
     # MLlib minimises the mean loss, so a penalty on the summed loss is divided by the rows.
     regression = LogisticRegression(
@@ -96,11 +93,14 @@ def _fit_rotation(scaled: DataFrame, axes: int) -> Transformer:
 
 
 def fit_forest(training: TrainingSet, seed: int = SEED, balanced: bool = True) -> Classifier:
-    """A random forest. If ``balanced``, rows are weighted so that both classes count equally."""
+    """A random forest, each tree on a bootstrap of all rows.
+
+    If ``balanced``, rows are weighted so that both classes count equally.
+    """
     if len(training.class_sizes) < 2:
         return _constant(training)
     weight = F.col("weight") * (class_weight(training.class_sizes) if balanced else 1)
-    examples = _examples(training, _BOOTSTRAP_SHARES).withColumn(
+    examples = _stored(training.single_rows(), training).withColumn(
         "weight", F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
     )
     forest = RandomForestClassifier(
@@ -127,7 +127,7 @@ def fit_boosted(training: TrainingSet, seed: int = SEED) -> Classifier:
         seed=seed,
         **_TARGET,
     )
-    return _classifier(training, boosting.fit(_examples(training)))
+    return _classifier(training, boosting.fit(_stored(training.examples(), training)))
 
 
 def _constant(training: TrainingSet) -> Classifier:
@@ -148,6 +148,5 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn(_VECTOR, array_to_vector(F.array(*feature_values(rows, features))))
 
 
-def _examples(training: TrainingSet, shares: int = 1) -> DataFrame:
-    examples = _with_vector(training.examples(shares), training.features)
-    return materialize(examples.select(_VECTOR, "y", "weight"))
+def _stored(examples: DataFrame, training: TrainingSet) -> DataFrame:
+    return materialize(_with_vector(examples, training.features).select(_VECTOR, "y", "weight"))

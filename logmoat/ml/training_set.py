@@ -13,6 +13,7 @@ from logmoat.scratch import materialize
 # Every partition adds its own split statistics to each pass of a fit. So partitions grow in size
 # as well as in number: five for 100,000 examples, five hundred for a billion.
 _EXAMPLES_IN_ONE_PARTITION = 4_000
+_COPIES_IN_ONE_PIECE = 4_000
 
 
 @dataclass(frozen=True)
@@ -38,17 +39,30 @@ class TrainingSet:
         sizes = {each.y: each.rows for each in classes}
         return cls(rows, tuple(features), sizes, distinct, sum(each.distinct for each in classes))
 
-    def examples(self, shares: int = 1) -> DataFrame:
-        """Equal rows as at most ``shares`` rows with a ``weight``, which have the same total loss.
+    def examples(self) -> DataFrame:
+        """Equal rows as one row with a ``weight``, which has the same total loss.
 
         They are partitioned and ordered by content alone. MLlib draws by partition and position,
         so its draws do not depend on how the training rows were ordered or divided.
         """
-        keys = [*self.features, "y"]
-        partitions = math.ceil(math.sqrt(self.distinct_count * shares / _EXAMPLES_IN_ONE_PARTITION))
-        parts = F.least("count", F.lit(shares)).cast("int")
-        return (
-            self.distinct.repartition(partitions, *keys)
-            .sortWithinPartitions(*keys)
-            .select(*keys, F.explode(F.array_repeat(F.col("count") / parts, parts)).alias("weight"))
+        arranged = self._arranged(self.distinct, self.distinct_count)
+        return arranged.select(*self.features, "y", F.col("count").cast("double").alias("weight"))
+
+    def single_rows(self) -> DataFrame:
+        """Every training row with a ``weight`` of 1, for models that resample rows.
+
+        They are arranged like :meth:`examples`. Frequent rows are shuffled in counted pieces, which
+        spread over the partitions and are expanded only there.
+        """
+        rows = sum(self.class_sizes.values())
+        piece = max(_COPIES_IN_ONE_PIECE, math.isqrt(rows))
+        pieces = self.distinct.withColumn("count", F.explode(F.sequence("count", F.lit(1), F.lit(-piece))))
+        copies = F.array_repeat(F.lit(1.0), F.least("count", F.lit(piece)).cast("int"))
+        return self._arranged(pieces, rows, "count").select(
+            *self.features, "y", F.explode(copies).alias("weight")
         )
+
+    def _arranged(self, rows: DataFrame, examples: int, *tie_breakers: str) -> DataFrame:
+        keys = [*self.features, "y", *tie_breakers]
+        partitions = math.ceil(math.sqrt(examples / _EXAMPLES_IN_ONE_PARTITION))
+        return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -7,8 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from logmoat.jobs.training import train_suite
-from logmoat.ml.bundle import load_scoring_bundle
-from logmoat.plans.models import feature_matrix_export
+from logmoat.plans.models import archive_scoring_bundle, feature_matrix_export
 from logmoat.primitives.lookup import BROADCAST_LIMIT_SETTING
 from logmoat.session import build_session
 from tests.awkward import awkward_tables
@@ -62,8 +61,8 @@ def trained(spark, medium_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def scoring_bundle(spark, trained):
-    return load_scoring_bundle(spark, trained.bundle_path)
+def scoring_bundle(spark, medium_dir):
+    return archive_scoring_bundle(spark, medium_dir)
 
 
 @pytest.fixture

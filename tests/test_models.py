@@ -14,6 +14,8 @@ from logmoat.ml.matrix import MODEL_FEATURES, class_sizes
 from logmoat.ml.metrics import class_weighted_metrics, evaluate_scores
 from logmoat.ml.sampling import training_rows, with_split
 from logmoat.ml.training_set import TrainingSet
+from logmoat.operators.client_windows import WINDOW_FEATURES
+from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES
 from logmoat.plans import models
 from logmoat.plans.access_logs import http_capture_parse
 from tests import brute_force
@@ -103,11 +105,29 @@ def test_one_class_gives_constant_classifiers(spark, tmp_path):
         assert 0 < row.isolation <= 1
 
 
-@pytest.mark.parametrize("balanced, expected", [(False, 0.1), (True, 0.5)])
-def test_repeated_rows_keep_their_weight_in_a_forest(spark, balanced, expected):
-    rows = spark.range(10_000).selectExpr("double(id % 3) AS size", "int(id % 10 = 0) AS y")
-    scored = fit_forest(TrainingSet.of(rows, ["size"]), balanced=balanced).score(rows, "p")
-    assert scored.agg(F.avg("p")).first()[0] == pytest.approx(expected, abs=0.06)
+@pytest.mark.parametrize("balanced, expected, error", [(False, 0.01, 0.002), (True, 0.5, 0.01)])
+def test_repeated_rows_keep_their_weight_in_a_forest(spark, balanced, expected, error):
+    rows = spark.range(60_000).selectExpr("double(id % 3) AS size", "int(id % 100 = 0) AS y")
+    training_set = TrainingSet.of(rows, ["size"])
+    assert training_set.single_rows().drop("weight").exceptAll(rows).isEmpty()
+    assert training_set.single_rows().count() == 60_000
+    scored = fit_forest(training_set, balanced=balanced).score(rows.limit(3), "p")
+    assert [row.p for row in scored.collect()] == pytest.approx([expected] * 3, abs=error)
+
+
+def test_a_quick_fit_uses_a_bounded_sample(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "QUICK_FIT_ROWS", 30)
+    features = [F.col("id").cast("double").alias(name) for name in MODEL_FEATURES]
+    matrix = spark.range(200).select(F.col("id").alias("request_id"), *features, F.lit(0).alias("y"))
+    metrics = training.train_suite(matrix, tmp_path / "bundle", tmp_path / "metrics", quick=True)
+    assert set(metrics.select("train_rows", "test_rows").collect()) == {(30, 50)}
+
+
+def test_the_written_catalogue_explains_every_feature(spark, tmp_path):
+    training.export_matrix(spark.range(1), tmp_path)
+    catalogue = pd.read_csv(next((tmp_path / "catalogue").glob("*.csv")))
+    assert set(catalogue.name) == {*SHAPE_FEATURES, *FLAG_FEATURES, *WINDOW_FEATURES, *MODEL_FEATURES}
+    assert catalogue.notna().all(axis=None) and set(catalogue.level) == {"request", "window"}
 
 
 def test_isolation_learns_from_benign_rows_only(spark):
