@@ -3,22 +3,32 @@
 Rule authors expect ASCII word boundaries and a dot that stops only at a line feed. Java's ``\\b``
 counts any Unicode letter as a word character before Java 19, and its dot also stops at CR and
 other line separators. Both would let an attacker slip past a signature with one odd character.
+Java also repeats a group by recursion, so a long text can overflow the stack and end the JVM.
 """
 
 import re
 import warnings
-from collections.abc import Iterable
-from re import _parser as regex_syntax
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import any_of
 
+try:
+    from re import _parser as regex_syntax
+except ImportError:
+    regex_syntax = None
+
 _MAX_REQUIRED_WORDS = 40
+# Up to this length, recursing once per character is harmless.
+_SHALLOW_TEXT_BYTES = 200
+_GROUP_REPEAT = re.compile(r"\)(?:[*+]|\{[\d,]+\})(?!\+)")
 _EVERYDAY_PUNCTUATION = " /.-_=&?:,%"
-_REPEATS = (regex_syntax.MAX_REPEAT, regex_syntax.MIN_REPEAT)
 _TOKEN = re.compile(
     r"""
       (?P<word_start>   \\b (?= [A-Za-z0-9] (?![?*{]) ) )
@@ -57,18 +67,47 @@ def matches(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` occurs anywhere in ``text``; null for null.
 
     Java tries every alternative at every position, and most texts match none. So the pattern runs
-    only on texts that pass a plain substring search for the words it cannot match without.
+    only on texts that pass a plain substring search for the words it cannot match without. If it
+    repeats a group, the long ones among those texts are searched outside the JVM, on Arrow batches.
     """
     found = text.rlike(java_pattern(pattern))
-    words = required_words(pattern)
-    if not words:
-        return found
-    lowered = F.lower(text)
-    return any_of(lowered.contains(word) for word in words) & found
+    words, lowered = required_words(pattern), F.lower(text)
+    may_match = any_of(lowered.contains(word) for word in words) if words else F.lit(True)
+    if repeats_group(pattern) and (search := _stackless_search(pattern)):
+        is_long = F.octet_length(text) > _SHALLOW_TEXT_BYTES
+        found_in_long = F.arrow_udf(search, "boolean")(F.when(is_long & may_match, text))
+        found = F.when(is_long, found_in_long).otherwise(found)
+    return may_match & found
+
+
+def repeats_group(pattern: str) -> bool:
+    """Whether Java may need stack in proportion to the text to match the pattern."""
+    return bool(_GROUP_REPEAT.search(_TOKEN.sub("_", pattern)))
+
+
+def _stackless_search(pattern: str) -> Callable[[pa.Array], pa.Array] | None:
+    """A search by Python's engine or else by Arrow's; None if neither reads the pattern."""
+
+    def by_python(texts: pa.Array) -> pa.Array:
+        found = [None if text is None else bool(compiled.search(text)) for text in texts.tolist()]
+        return pa.array(found, pa.bool_())
+
+    def by_arrow(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, pattern)
+
+    with suppress(re.error, ValueError), warnings.catch_warnings(action="ignore"):
+        compiled = re.compile(pattern, re.ASCII)
+        return by_python
+    with suppress(pa.ArrowInvalid):
+        by_arrow(pa.array([""]))
+        return by_arrow
+    return None
 
 
 def required_words(pattern: str) -> list[str]:
     """Lower-case texts of which every match contains one; none if that cannot be told."""
+    if regex_syntax is None:
+        return []
     try:
         with warnings.catch_warnings(action="ignore"):
             words = _required_in(regex_syntax.parse(pattern))
@@ -80,6 +119,7 @@ def required_words(pattern: str) -> list[str]:
 def _required_in(sequence: Iterable[tuple]) -> set[str]:
     """Every part of a sequence must match, so its most selective part is enough to look for."""
     options, run = [], ""
+    repeats = (regex_syntax.MAX_REPEAT, regex_syntax.MIN_REPEAT)
     for kind, argument in sequence:
         if kind is regex_syntax.LITERAL and " " <= chr(argument) <= "~":
             run += chr(argument).lower()
@@ -89,7 +129,7 @@ def _required_in(sequence: Iterable[tuple]) -> set[str]:
         if kind is regex_syntax.BRANCH:
             alternatives = [_required_in(alternative) for alternative in argument[-1]]
             options.append(set().union(*alternatives) if all(alternatives) else set())
-        elif kind is regex_syntax.SUBPATTERN or (kind in _REPEATS and argument[0] > 0):
+        elif kind is regex_syntax.SUBPATTERN or (kind in repeats and argument[0] > 0):
             options.append(_required_in(argument[-1]))
     return max(filter(None, options), key=lambda words: min(map(_rarity, words)), default=set())
 

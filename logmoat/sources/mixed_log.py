@@ -26,14 +26,12 @@ JSON_MEMBERS = {
     "referrer": ("referrer",),
     "ua": ("ua", "user_agent"),
 }
-# An address, a quoted request, a status and perhaps a size, anywhere in a line.
-LOOSE_FORMAT = (
-    r"(\b(?:\d{1,3}\.){3}\d{1,3}\b|[a-fA-F0-9:]{3,})\s+.*?"
-    r'"([A-Z]{3,7})\s+(\S+)(?:\s+[A-Z0-9./]+)?"\s+(\d{3})(?:\s+(\S+))?'
-)
-
-# Without this the loose format cannot match, and would take quadratic time to find that out.
-_QUOTED_METHOD = r'"[A-Z]{3,7}\s'
+# The loose format is an address and, somewhere after it, a quoted request, a status and perhaps a
+# size. If no request follows the first address, none follows a later one, so the search never
+# returns to try. Nor does it start within a run of hex digits. Both keep it linear in the line.
+_ADDRESS = r"\b(?:\d{1,3}\.){3}\d{1,3}\b|(?<![a-fA-F0-9:])[a-fA-F0-9:]{3,}+"
+_REQUEST = r'"([A-Z]{3,7})\s++(\S+)(?:\s++[A-Z0-9./]++)?"\s++(\d{3})(?:\s++(\S++))?'
+_LOOSE_LINE = rf"(?s)\A(?:(?>.*?({_ADDRESS})\s).*?{_REQUEST})?.*+"
 _LOOSE_GROUPS = ("ip", "method", "url", "status", "bytes")
 _FALSE_OR_ZERO = ("false", "0", "0.0", "-0.0")
 
@@ -81,7 +79,10 @@ def _with_json_record(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _json_text(field: str) -> Column:
-    """The first of a field's members that is not null, empty, zero or false."""
+    """The first of a field's members that is not null, empty, zero or false.
+
+    Other values than strings become normalised JSON: no spaces, and members in order of name.
+    """
     choices = []
     for name in JSON_MEMBERS[field]:
         text = F.col("_members")[name]
@@ -91,15 +92,16 @@ def _json_text(field: str) -> Column:
 
 
 def _is_readable_status(status: Column) -> Column:
-    is_integer = status.rlike(r"\A\d+\z") | (js.kind(js.member("_json", "status")) == "BIGINT")
+    """A status is a string of digits or a number written without fraction and exponent."""
+    kind = js.kind(js.member("_json", "status"))
+    is_integer = (kind == "BIGINT") | ((kind == "STRING") & status.rlike(r"\A\d+\z"))
     return status.isNull() | (is_integer & status.try_cast("int").isNotNull())
 
 
 def _with_loose_record(rows: DataFrame, text: Column) -> DataFrame:
     """One replacement lays out all groups, which hold no spaces. Without a match they are empty."""
-    whole_line = java_pattern(rf"\A(?:(?s:.*?){LOOSE_FORMAT})?(?s:.*)")
-    laid_out = F.regexp_replace(text, whole_line, "$1 $2 $3 $4 $5")
+    laid_out = F.regexp_replace(text, java_pattern(_LOOSE_LINE), "$1 $2 $3 $4 $5")
     texts = {name: F.col("_groups")[no] for no, name in enumerate(_LOOSE_GROUPS)}
     record = F.when(texts["method"] != "", record_from_texts({**texts, "ua": F.lit(ABSENT)}))
-    rows = compute_once(rows, "_groups", F.when(text.rlike(_QUOTED_METHOD), F.split(laid_out, " ")))
+    rows = compute_once(rows, "_groups", F.when(text.rlike(_REQUEST), F.split(laid_out, " ")))
     return compute_once(rows, "loose_record", record)

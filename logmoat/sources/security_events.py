@@ -25,9 +25,15 @@ _SCHEMA = """
             EventID: struct<_VALUE: string, _Qualifiers: string>,
             TimeCreated: struct<_SystemTime: string>>,
         EventData: struct<Data: array<struct<_Name: string, _VALUE: string>>>>>,
+    Seal bigint,
     _corrupt_record string
 """
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
+# Character data or a tag, which stay; or else a comment or processing instruction, at which
+# Spark's parser would drop the text that came before.
+_REMARK = r"""(?sx)
+    (<!\[CDATA\[.*?(?:\]\]>|\z) | <[^!?][^>]*+) | <!--(?:(?!--).)*+--> | <\?(?!xml\s)\w[^<]*?\?>
+"""
 
 
 def parse_security_events(polls: DataFrame, watch_seconds: int = WATCH_SECONDS) -> DataFrame:
@@ -35,9 +41,14 @@ def parse_security_events(polls: DataFrame, watch_seconds: int = WATCH_SECONDS)
 
     ``watched`` marks the known event ids that are at most ``watch_seconds`` older than the poll.
     """
-    rooted = F.concat(F.lit("<PolledEvents>"), "event_xml", F.lit("</PolledEvents>"))
-    document = F.col("document")
-    events = F.when(document["_corrupt_record"].isNull(), document["Event"])
+    xml, document = F.col("event_xml"), F.col("document")
+    has_remark = xml.contains("<!--") | xml.contains("<?")
+    content = F.when(has_remark, F.regexp_replace(xml, _REMARK, "$1")).otherwise(xml)
+    # The parser reaches the text's own hash only if the text has not closed the root before it.
+    seal = F.xxhash64(xml)
+    rooted = F.format_string("<PolledEvents>%s<Seal>%s</Seal></PolledEvents>", content, seal)
+    is_whole = document["_corrupt_record"].isNull() & (document["Seal"] == seal)
+    events = F.when(is_whole, document["Event"])
 
     system = F.col("event.System")
     code_text = or_default(non_empty(trim_space(system["EventID"]["_VALUE"])), "0")

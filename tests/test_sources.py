@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from logmoat.jobs.access_logs import write_reject_trail
 from logmoat.plans.access_logs import http_capture_parse
 from logmoat.plans.endpoints import security_event_parse, watched_security_events
 from logmoat.sources.access_log import parse_access_lines
@@ -130,3 +131,10 @@ def test_attack_record_is_numbered_in_file_order_and_read_as_utc(spark, tmp_path
         [1, "1.1.1.1", at(0), at(60), None],
         [2, "0.0.0.0", None, None, None],
     ]
+
+
+def test_the_reject_trail_names_file_and_line(spark, tmp_path):
+    lines = frame("log_lines", log_lines(log=[access_line(), "# note", "cut", "junk é"]))
+    write_reject_trail(lines, tmp_path / "trail")
+    written = spark.read.text(str(tmp_path / "trail")).collect()
+    assert sorted(row.value for row in written) == ["log\tLine 3: cut", "log\tLine 4: junk é"]
