@@ -9,7 +9,7 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,17 +20,18 @@ from tokenizers import Tokenizer
 
 from logmoat.llm.arrays import balanced_ranges, offsets_of, span_indices
 from logmoat.llm.batches import binary_rows, text_bytes
+from logmoat.llm.piece_cache import PieceCache
 from logmoat.llm.words import is_word_byte
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _WINDOW_BYTES = 2**21
-_CALL_BYTES = 2**15
-_REMEMBERED_PIECES = 300_000
-_REMEMBERED_PIECE_BYTES = 48
+_CALL_BYTES = 2**16
+_JOINED_PIECES = 128
+_SEPARATOR = " ^ "
 # Every kind of neighbourhood in which a tokenizer may join or rewrite text across white space.
 _PROBE = (
-    "  It's one of the\tfirst , isn 't it ?\n\nIn New York  they paid 1 234.50 $ -\r\n"
+    "  It's one of the\tfirst , isn 't it ?\n\nIn New York, U.S.A.,  they paid 1 234.50 $ -\r\n"
     "ΟΔΟΣ ΟΔΟΣ. e ́  x ▁ y 中 文 <|endoftext|> <s> </s> a\x0bb\x0c\n    if (x) {\n} end. "
 )
 
@@ -63,10 +64,13 @@ def _encoder_of(vocabulary: Vocabulary) -> "Encoder":
     return Encoder(vocabulary)
 
 
-def before_white_space(data: np.ndarray) -> np.ndarray:
-    """Boundaries for tokenizers that drop white space: wherever a word ends."""
+def after_words(data: np.ndarray) -> np.ndarray:
+    """Boundaries for tokenizers that drop white space: before it, and before the full stop or
+    comma that follows an ASCII letter."""
     in_word = is_word_byte(data)
-    return np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_stop = (data == ord(".")) | (data == ord(","))
+    return np.flatnonzero(in_word[:-1] & ~in_word[1:] | is_letter[:-1] & is_stop[1:]) + 1
 
 
 def before_lone_spaces(data: np.ndarray) -> np.ndarray:
@@ -92,44 +96,48 @@ class Encoder:
         self._encode_batch = load(vocabulary.content)
         # SentencePiece puts a space before every text itself, so a cut must swallow one.
         self._swallows_space = is_sentencepiece
-        self._recent: dict[bytes, bytes] = {}
-        self._earlier: dict[bytes, bytes] = {}
-        expected = self._encode_batch([_PROBE])[0]
-        for boundaries in (before_white_space, before_lone_spaces, nowhere):
+        self._cache = PieceCache()
+        expected, self._separator_ids, spaced = self._encode_batch(
+            [_PROBE, _SEPARATOR, _PROBE.replace(" ", "  ")]
+        )
+        drops_white_space = spaced == expected and not is_sentencepiece
+        for boundaries in [after_words] * drops_white_space + [before_lone_spaces, nowhere]:
             self.boundaries: Boundaries = boundaries
             if self.encode(pa.array([_PROBE]))[0].tolist() == expected:
                 break
+            self._cache = PieceCache()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text. The ids themselves are never put together."""
         lengths = np.zeros(len(texts), np.int64)
-        for text_offsets, codes, _, id_offsets in self._windows(texts):
-            lengths += np.diff(offsets_of(np.diff(id_offsets)[codes])[text_offsets])
+        for text_offsets, _, _, counts in self._windows(texts):
+            lengths += np.diff(offsets_of(counts)[text_offsets])
         return lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
         parts, lengths = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
-        for text_offsets, codes, ids, id_offsets in self._windows(texts):
-            piece_lengths = np.diff(id_offsets)[codes]
-            parts.append(ids[span_indices(id_offsets[codes], piece_lengths)])
-            lengths += np.diff(offsets_of(piece_lengths)[text_offsets])
+        for text_offsets, ids, starts, counts in self._windows(texts):
+            parts.append(ids[span_indices(starts, counts)])
+            lengths += np.diff(offsets_of(counts)[text_offsets])
         return np.concatenate(parts), offsets_of(lengths)
 
     def _windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per window of pieces, balanced by bytes: where the texts start among its pieces, which
-        distinct piece each one is, and the ids of the distinct pieces with their offsets."""
+        """Per window of pieces, balanced by bytes: where the texts start among its pieces, the
+        ids of its distinct pieces, and for each piece where its ids start and how many they are."""
         data, piece_offsets, text_offsets = self._cut(texts)
         pieces = binary_rows(data, piece_offsets)
         for first, last in balanced_ranges(piece_offsets, _WINDOW_BYTES):
             coded = pieces[first:last].dictionary_encode()
-            packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            yield (
-                np.clip(text_offsets, first, last) - first,
-                coded.indices.to_numpy(),
-                np.frombuffer(b"".join(packed), np.uint32),
-                offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4),
-            )
+            is_known, known_ids, known_counts = self._cache.find(*text_bytes(coded.dictionary))
+            unknown = coded.dictionary.filter(~is_known)
+            new_ids, new_counts = self._encode_pieces(unknown)
+            self._cache.store(*text_bytes(unknown), new_ids, offsets_of(new_counts))
+
+            ids, counts = np.append(known_ids, new_ids), np.append(known_counts, new_counts)
+            rows = np.where(is_known, np.cumsum(is_known), len(known_counts) + np.cumsum(~is_known))
+            rows = rows[coded.indices.to_numpy()] - 1
+            yield text_offsets.clip(first, last) - first, ids, offsets_of(counts)[rows], counts[rows]
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes and offsets of all pieces, and the offsets of the texts among the pieces."""
@@ -147,29 +155,32 @@ class Encoder:
             piece_offsets -= np.searchsorted(cuts, piece_offsets)
         return data, piece_offsets, text_offsets
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as bytes. Two generations of short pieces are remembered."""
-        if len(self._recent) > _REMEMBERED_PIECES:
-            self._earlier, self._recent = self._recent, {}
-        packed = list(map(self._recent.get, pieces))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._earlier.pop(pieces[place], None)
-        unknown = [place for place in absent if packed[place] is None]
-        for place, ids in zip(unknown, self._encode_pieces([pieces[place] for place in unknown])):
-            packed[place] = ids
-        for place in absent:
-            if len(pieces[place]) <= _REMEMBERED_PIECE_BYTES:
-                self._recent[pieces[place]] = packed[place]
-        return packed
-
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        for first, last in balanced_ranges(offsets_of(sizes), _CALL_BYTES):
-            encoded = self._encode_batch(list(map(bytes.decode, pieces[first:last])))
-            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-            offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            yield from binary_rows(ids, offsets).to_numpy(zero_copy_only=False)
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces and how many each has, from library calls balanced by bytes."""
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [self._encode_apart([])]
+        for first, last in balanced_ranges(text_bytes(pieces)[1], _CALL_BYTES):
+            portion = texts[first:last]
+            calls.append(self._encode_joined(portion) or self._encode_apart(portion))
+        ids, counts = zip(*calls)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode_batch(texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return ids, np.fromiter(map(len, encoded), np.int64, len(encoded))
+
+    def _encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Half the library's time for a word goes into setting up its input. So words are strung
+        together and parted again at a separator, unless one of them holds that too."""
+        if self.boundaries is not after_words or len(self._separator_ids) != 1:
+            return None
+        strings = [_SEPARATOR.join(words) + _SEPARATOR for words in batched(texts, _JOINED_PIECES)]
+        ids = self._encode_apart(strings)[0]
+        ends = np.flatnonzero(ids == self._separator_ids[0])
+        if len(ends) != len(texts):
+            return None
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
 def _tokenizers_calls(content: bytes) -> Callable[[list[str]], list[list[int]]]:
