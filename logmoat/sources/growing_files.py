@@ -2,13 +2,22 @@
 
 Spark's file source reads a file once and never looks at it again. This source keeps one byte
 offset per file instead. Executors read the new byte ranges in parallel.
+
+Names change when logs are rotated, so an offset is tied to the file itself: to its identity, where
+the file system has one, and to a checksum of its first bytes and of those just before the offset.
 """
 
 import hashlib
 import os
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_SPLIT_BYTES = 32 * 2**20
 
-_FINGERPRINT_BYTES = 1024
+_CHECKED_BYTES = 2**16
+_OPENING_THREADS = 16
 _LOOK_BACK_BYTES = 2**16
 
 
@@ -32,8 +42,8 @@ def follow_log_lines(
     """Stream ``line_id``, ``log_file`` and ``line`` from a file or from all files in a folder.
 
     A line is delivered once its line feed has been written. ``from_end`` skips what exists when
-    the stream first starts. A rotated file is recognised by its first line and continued under
-    its new name; a file that was replaced or truncated is read from its start.
+    the stream first starts. A file that was rotated within its folder is continued under its new
+    name; a file that was replaced or truncated is read from its start.
     """
     location = str(path) if "://" in str(path) else os.path.abspath(path)
     files, root = fs.FileSystem.from_uri(location)
@@ -44,7 +54,7 @@ def follow_log_lines(
     return (
         reader.load(location, from_end=from_end, split_bytes=split_bytes)
         .select(
-            F.xxhash64("log_file", "fingerprint", "byte_offset").alias("line_id"),
+            F.xxhash64("log_file", "version", "byte_offset").alias("line_id"),
             "log_file",
             F.rtrim(F.make_valid_utf8(F.col("line").cast("string")), F.lit("\r")).alias("line"),
         )
@@ -59,67 +69,77 @@ class GrowingFiles(DataSource):
         return "growing_files"
 
     def schema(self) -> str:
-        return "log_file string, fingerprint string, byte_offset bigint, line binary"
+        return "log_file string, version string, byte_offset bigint, line binary"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         from_end = self.options["from_end"].lower() == "true"
         return _Reader(self.options["path"], from_end, int(self.options["split_bytes"]))
 
 
+class _Mark(NamedTuple):
+    """A file as it was once seen. An offset of the stream maps each path to one."""
+
+    identity: str | None
+    size: int
+    modified: int | None
+    checksum: str
+
+
 @dataclass
 class _ByteRange(InputPartition):
     """The lines of one file whose line feed lies in ``[start, end)``."""
 
     path: str
-    fingerprint: str
+    mark: _Mark
     start: int
     end: int
 
 
 @dataclass
 class _Reader(DataSourceStreamReader):
-    """An offset maps each path to ``[fingerprint, size]``."""
-
     location: str
     from_end: bool
     split_bytes: int
+    _last_seen: dict[str, _Mark] = field(default_factory=dict)
 
     def initialOffset(self) -> dict:
         return self.latestOffset() if self.from_end else {}
 
     def latestOffset(self) -> dict:
-        files, root = fs.FileSystem.from_uri(self.location)
-        found = [files.get_file_info(root)]
-        if found[0].type == fs.FileType.Directory:
-            found = files.get_file_info(fs.FileSelector(root, recursive=True))
-        offset = {}
-        for info in sorted(found, key=lambda info: info.path):
-            if info.is_file and not info.base_name.startswith((".", "_")):
-                if fingerprint := _fingerprint(files, info.path):
-                    offset[info.path] = [fingerprint, info.size]
-        return offset
+        listed = self._files_below(self._root)
+        with ThreadPoolExecutor(_OPENING_THREADS) as pool:
+            marks = zip(listed, pool.map(self._mark, listed))
+        self._last_seen = {info.path: mark for info, mark in marks if mark}
+        return self._last_seen
 
     def partitions(self, start: dict, end: dict) -> list[_ByteRange]:
-        renamed = {
-            fingerprint: size
-            for path, (fingerprint, size) in start.items()
-            if end.get(path, [None])[0] != fingerprint
-        }
-        ranges = []
-        for path, (fingerprint, size) in end.items():
-            known_as, done = start.get(path, (None, 0))
-            if known_as != fingerprint:
-                done = renamed.pop(fingerprint, 0)
-            for first in range(done if done <= size else 0, size, self.split_bytes):
-                last = min(first + self.split_bytes, size)
-                ranges.append(_ByteRange(path, fingerprint, first, last))
-        return ranges
+        before, now = ({path: _Mark(*mark) for path, mark in each.items()} for each in (start, end))
+        changed = {path: mark for path, mark in now.items() if before.get(path) != mark}
+        by_identity = defaultdict(list)
+        for path, mark in changed.items():
+            by_identity[mark.identity].append(path)
+
+        done: dict[str, int] = {}
+        outdated = [(path, mark) for path, mark in before.items() if now.get(path) != mark]
+        for path, mark in sorted(outdated, key=lambda entry: -entry[1].size):
+            suspects = sorted(by_identity[mark.identity], key=lambda other: other != path)
+            # If a file is still there with other content, it was copied aside and truncated.
+            copies = (other for other in changed if suspects and mark.identity)
+            unclaimed = (other for other in chain(suspects, copies) if other not in done)
+            if heir := next((o for o in unclaimed if self._grew_from(o, changed[o], mark)), None):
+                done[heir] = mark.size
+            elif path == self._root and (rotated := self._find(mark)):
+                changed[rotated.path], done[rotated.path] = self._mark(rotated), mark.size
+        return [
+            _ByteRange(path, mark, first, min(first + self.split_bytes, mark.size))
+            for path, mark in changed.items()
+            for first in range(done.get(path, 0), mark.size, self.split_bytes)
+        ]
 
     def read(self, partition: _ByteRange | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        files, _ = fs.FileSystem.from_uri(self.location)
-        with files.open_input_file(self._current_path(files, partition)) as file:
+        with self._files.open_input_file(self._path_now(partition.path, partition.mark)) as file:
             position = _line_start(file, partition.start)
             lines = file.read_at(partition.end - position, position).split(b"\n")[:-1]
         offsets = []
@@ -130,33 +150,73 @@ class _Reader(DataSourceStreamReader):
             yield pa.record_batch(
                 {
                     "log_file": pa.repeat(partition.path, len(lines)),
-                    "fingerprint": pa.repeat(partition.fingerprint, len(lines)),
+                    "version": pa.repeat(repr(tuple(partition.mark)), len(lines)),
                     "byte_offset": offsets,
                     "line": lines,
                 }
             )
 
-    def _current_path(self, files: fs.FileSystem, partition: _ByteRange) -> str:
-        """Where the file is now: it may have been rotated since its batch was planned."""
-        if _fingerprint(files, partition.path) == partition.fingerprint:
-            return partition.path
-        for path, (fingerprint, size) in self.latestOffset().items():
-            if fingerprint == partition.fingerprint and size >= partition.end:
-                return path
-        raise FileNotFoundError(f"{partition.path} disappeared before all its lines were read")
-
-
-def _fingerprint(files: fs.FileSystem, path: str) -> str | None:
-    """A hash of the file's first line; None while that is incomplete or the file is gone."""
-    try:
-        with files.open_input_file(path) as file:
-            head = file.read(_FINGERPRINT_BYTES)
-    except FileNotFoundError:
+    @cached_property
+    def _files(self) -> fs.FileSystem:
+        return fs.FileSystem.from_uri(self.location)[0]
+
+    @cached_property
+    def _root(self) -> str:
+        return fs.FileSystem.from_uri(self.location)[1]
+
+    def _files_below(self, root: str) -> list[fs.FileInfo]:
+        found = [self._files.get_file_info(root)]
+        if found[0].type == fs.FileType.Directory:
+            found = self._files.get_file_info(fs.FileSelector(root, recursive=root == self._root))
+        shown = [info for info in found if info.size and not info.base_name.startswith((".", "_"))]
+        return sorted(shown, key=lambda info: info.path)
+
+    def _mark(self, info: fs.FileInfo) -> _Mark | None:
+        """A listed file's mark; None if it is gone. It is opened only if it has changed."""
+        status = (self._identity(info.path), info.size, info.mtime_ns)
+        if (known := self._last_seen.get(info.path)) and known[:-1] == status:
+            return known
+        checksum = self._checksum(info.path, info.size)
+        return _Mark(*status, checksum) if checksum else None
+
+    def _identity(self, path: str) -> str | None:
+        with suppress(FileNotFoundError):
+            return str(os.stat(path).st_ino) if self._files.type_name == "local" else None
         return None
-    first_line, line_feed, _ = head.partition(b"\n")
-    if not line_feed and len(head) < _FINGERPRINT_BYTES:
+
+    def _checksum(self, path: str, size: int) -> str | None:
+        """A hash of both ends of a file's first ``size`` bytes; None if it has fewer or is gone."""
+        length = min(size, _CHECKED_BYTES)
+        with suppress(FileNotFoundError), self._files.open_input_file(path) as file:
+            if file.size() >= size:
+                ends = file.read_at(length, 0) + file.read_at(length, size - length)
+                return hashlib.blake2b(ends, digest_size=8).hexdigest()
+        return None
+
+    def _grew_from(self, path: str, mark: _Mark, earlier: _Mark) -> bool:
+        if mark.size <= earlier.size:
+            return (mark.size, mark.checksum) == (earlier.size, earlier.checksum)
+        return self._checksum(self._path_now(path, mark), earlier.size) == earlier.checksum
+
+    def _path_now(self, path: str, mark: _Mark) -> str:
+        """Where a file is now: it may have been rotated since it was marked."""
+        if self._checksum(path, mark.size) == mark.checksum:
+            return path
+        if moved := self._find(mark):
+            return moved.path
+        raise FileNotFoundError(f"{path} disappeared before all its lines were read")
+
+    def _find(self, mark: _Mark) -> fs.FileInfo | None:
+        """The marked content under another name, in the followed folder or beside the file."""
+        is_folder = self._files.get_file_info(self._root).type == fs.FileType.Directory
+        nearby = self._files_below(self._root if is_folder else self._root.rpartition("/")[0])
+        others = [info for info in nearby if info.size >= mark.size and info.path != self._root]
+        others.sort(key=lambda info: self._identity(info.path) != mark.identity)
+        for info in others:
+            with suppress(PermissionError):
+                if self._checksum(info.path, mark.size) == mark.checksum:
+                    return info
         return None
-    return hashlib.blake2b(first_line, digest_size=8).hexdigest()
 
 
 def _line_start(file: pa.NativeFile, position: int) -> int:
