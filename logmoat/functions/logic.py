@@ -46,7 +46,12 @@ def empty_array(element_type: str = "string") -> Column:
 
 def number_array(numbers: Iterable[int]) -> Column:
     """A constant bigint array, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+    return constant_array(numbers, "bigint")
+
+
+def constant_array(values: Iterable[object], element_type: str) -> Column:
+    """:func:`number_array` for any values that JSON can hold; structs are given as mappings."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -1,7 +1,7 @@
 """Analysis of uploaded logs, each file on its own."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,21 @@ _SCORED_COLUMNS = (
 
 @dataclass(frozen=True)
 class UploadAnalysis:
-    """What became of every line, and the files' cleaned, labelled and scored requests."""
+    """What became of every line, the files' scored requests, and any user rules behind them."""
 
     outcomes: DataFrame
     requests: DataFrame
+    signatures: Sequence[Signature] = ()
 
     def stored(self) -> "UploadAnalysis":
         """The same analysis with its requests computed once, for use by several reports."""
-        return UploadAnalysis(self.outcomes, stage(self.requests))
+        return replace(self, requests=stage(self.requests))
+
+    def documents(self, **options: int) -> DataFrame:
+        """One row per file, with all its reports nested in it."""
+        return upload_reports.file_analyses(
+            self.outcomes, self.requests, self.signatures, **options
+        )
 
 
 def analyze_lines(
@@ -49,7 +56,7 @@ def analyze_lines(
     if bundle is not None:
         labelled = with_request_features(labelled)
     scored = score_requests(with_model_outputs(labelled, bundle))
-    return UploadAnalysis(outcomes, scored.select(*_SCORED_COLUMNS))
+    return UploadAnalysis(outcomes, scored.select(*_SCORED_COLUMNS), signatures or ())
 
 
 def analyze_files(
@@ -62,13 +69,12 @@ def analyze_files(
 
 def write_analyses(analysis: UploadAnalysis, output_path: str) -> DataFrame:
     """Write one JSON document per file, and return the documents."""
-    documents = upload_reports.file_analyses(analysis.outcomes, analysis.requests)
-    return write_json(documents, output_path)
+    return write_json(analysis.documents(), output_path)
 
 
 def write_audit_reports(analysis: UploadAnalysis, output_path: str) -> DataFrame:
     """Write each file's Markdown report into a folder of its own, and return the reports."""
-    documents = upload_reports.file_analyses(analysis.outcomes, analysis.requests, EVIDENCE_ROWS)
+    documents = analysis.documents(evidence_rows=EVIDENCE_ROWS)
     reports = materialize(audit_reports(materialize(documents)))
     readable_name = F.right(F.regexp_replace("log_file", r"[^\w.-]+", "_"), F.lit(100))
     folder = F.format_string("%s-%016x", readable_name, F.xxhash64("log_file"))

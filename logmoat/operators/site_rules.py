@@ -1,19 +1,28 @@
-"""Labelling with a site's own table of signatures."""
+"""Labelling with a site's own table of signatures, of any length.
+
+The first rules are compiled into the plan, which is fastest per row. A plan of thousands would
+take minutes to compile, so the others travel as data, in chunks that one expression each evaluates.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import all_cases
-from logmoat.functions.text import non_empty
-from logmoat.operators.labelling import apply_signatures
-from logmoat.rules.files import RuleError
-from logmoat.rules.web import DEFAULT_TARGET, Signature
+from logmoat.functions.logic import all_cases, constant_array, number_array
+from logmoat.functions.patterns import java_pattern, repeats_group, required_words
+from logmoat.functions.text import non_empty, or_default
+from logmoat.operators.labelling import BENIGN
+from logmoat.primitives.columns import compute_once
+from logmoat.rules.web import DEFAULT_TARGET, SEARCHABLE_FIELDS, Signature
+
+COMPILED_RULES = 64
 
-# Rules become part of the query plan; a larger table is refused rather than cut short.
-MAX_SITE_RULES = 5_000
+_CHUNK_RULES = 2_000
+_RULE_TYPE = "struct<rank: int, words: array<string>, pattern: string>"
 
 logger = logging.getLogger(__name__)
 
@@ -28,13 +37,11 @@ class CheckedRules:
 
 def check_site_rules(rules: DataFrame) -> CheckedRules:
     """Check every rule before any request is scanned, and log those that can never match."""
-    rows = rules.take(MAX_SITE_RULES + 1)
-    if len(rows) > MAX_SITE_RULES:
-        raise RuleError(f"The rule table has more than {MAX_SITE_RULES} rules")
     checked = CheckedRules({}, {})
-    for row in sorted(rows, key=lambda row: (-(row.severity or 0), row.rule_no)):
+    for row in sorted(rules.toLocalIterator(), key=lambda row: (-(row.severity or 0), row.rule_no)):
         target = DEFAULT_TARGET if row.target is None else row.target
-        signature = Signature(row.rule_id, row.label, row.regex, row.severity or 0, target)
+        severity = row.severity or 0
+        signature = Signature(row.rule_id, row.label, row.regex, severity, target, mitre=row.mitre)
         if problem := signature.problem(rules.sparkSession):
             logger.warning("Site rule %s (%s) is unusable: %s", row.rule_no, row.rule_id, problem)
             checked.problems[row.rule_no] = problem
@@ -43,22 +50,62 @@ def check_site_rules(rules: DataFrame) -> CheckedRules:
     return checked
 
 
+def with_matching_ranks(requests: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
+    """Add ``ranks``: the ascending places, from 0, of all signatures that a request matches."""
+    compiled, as_data = [], {target: [] for target in SEARCHABLE_FIELDS}
+    for rank, rule in enumerate(signatures):
+        if rank < COMPILED_RULES or repeats_group(rule.regex):
+            compiled.append((rule.condition(), rank))
+        else:
+            words, pattern = required_words(rule.regex) or [""], java_pattern(rule.regex)
+            as_data[rule.target].append({"rank": rank, "words": words, "pattern": pattern})
+    chunks = [
+        _matching_in_chunk(or_default(target, ""), chunk)
+        for target, rules in as_data.items()
+        for chunk in batched(rules, _CHUNK_RULES)
+    ]
+    ranks = F.sort_array(F.concat(all_cases(compiled, "int"), *chunks))
+    return compute_once(requests, "ranks", ranks)
+
+
+def _matching_in_chunk(text: Column, rules: Sequence[dict]) -> Column:
+    def ranks_for(forms: Column) -> Column:
+        def fires(rule: Column) -> Column:
+            has_word = F.exists(rule["words"], lambda word: forms["lowered"].contains(word))
+            return has_word & F.regexp_like(forms["text"], rule["pattern"])
+
+        return F.filter(constant_array(rules, _RULE_TYPE), fires)["rank"]
+
+    computed_once = F.array(F.struct(text.alias("text"), F.lower(text).alias("lowered")))
+    return F.flatten(F.transform(computed_once, ranks_for))
+
+
 def label_with_site_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``label``, ``severity`` and ``rule_ids`` to clean requests from a rule table."""
-    labelled = apply_signatures(requests, list(check_site_rules(rules).usable.values()))
-    return labelled.withColumnRenamed("signature_severity", "severity")
+    signatures = list(check_site_rules(rules).usable.values())
+
+    def of_rule(field: str, data_type: str, rank: Column) -> Column:
+        return F.get(constant_array([getattr(rule, field) for rule in signatures], data_type), rank)
+
+    first = F.get("ranks", 0)
+    verdict = {
+        "label": or_default(of_rule("label", "string", first), BENIGN),
+        "severity": or_default(of_rule("severity", "int", first), 0),
+        "rule_ids": F.transform("ranks", lambda rank: of_rule("rule_id", "string", rank)),
+    }
+    return with_matching_ranks(requests, signatures).withColumns(verdict).drop("ranks")
 
 
 def summarize_site_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: how often it matches, how often it decides the label, for whom and when."""
     usable = check_site_rules(rules).usable
-    matching = all_cases([(rule.condition(), no) for no, rule in usable.items()], "bigint")
     hits = (
-        requests.select("ip", "ts", F.posexplode(matching).alias("rank", "rule_no"))
-        .groupBy("rule_no")
+        with_matching_ranks(requests, list(usable.values()))
+        .select("ip", "ts", F.posexplode("ranks").alias("place", "rank"))
+        .groupBy(F.get(number_array(usable), F.col("rank")).alias("rule_no"))
         .agg(
             F.count("*").alias("hits"),
-            F.count_if(F.col("rank") == 0).alias("deciding_hits"),
+            F.count_if(F.col("place") == 0).alias("deciding_hits"),
             F.count_distinct("ip").alias("clients"),
             F.min("ts").alias("first_hit"),
             F.max("ts").alias("last_hit"),

@@ -12,6 +12,7 @@ from logmoat.operators.request_features import (
     with_shape_features,
 )
 from logmoat.operators.search import search_requests
+from logmoat.operators.techniques import rule_hit_techniques
 from logmoat.plans.catalog import query
 from logmoat.scratch import stage
 from logmoat.sources.tables import read_table
@@ -105,6 +106,16 @@ def site_rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_rules.summarize_site_rules(clean_archive(spark, data_dir), rules)
 
 
+@query
+def web_rule_hit_techniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit of a built-in or site rule, with its OWASP category and ATT&CK technique.
+
+    This is the table behind compliance reports, which count findings by those codes.
+    """
+    rules = read_table(spark, data_dir, "site_rules")
+    return rule_hit_techniques(labelled_archive(spark, data_dir), rules)
+
+
 @query
 def url_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, character mix and entropy of each decoded URL."""

@@ -4,29 +4,22 @@ One file may hold most of the rows, so everything is aggregated or limited befor
 file alone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import first_case, floor_div, percent
 from logmoat.functions.scores import SEVERITY_FLOORS, severity_level
 from logmoat.operators.labelling import is_attack
+from logmoat.operators.techniques import OTHER_TECHNIQUE, label_techniques
 from logmoat.primitives.ordering import top_per_group, with_preceding
 from logmoat.reports.traffic import by_dimension
+from logmoat.rules.web import Signature
 from logmoat.sources.csv_log import CSV_FORMAT
 from logmoat.sources.posted_batches import BATCH_LIMITS, WEBLOG_ROUTE
 from logmoat.sources.records import ABSENT, PARSED, REJECTED
 
-# MITRE ATT&CK technique of each attack label: its code and its name.
-TECHNIQUES = {
-    "sqli": ("T1190", "Exploit Public-Facing Application"),
-    "xss": ("T1059.007", "Command and Scripting Interpreter: JavaScript"),
-    "path_traversal": ("T1083", "File and Directory Discovery"),
-    "brute_force": ("T1110.001", "Brute Force: Password Guessing"),
-    "cmd_injection": ("T1059", "Command and Scripting Interpreter"),
-    "scanner": ("T1595", "Active Scanning"),
-    "sensitive_probe": ("T1595", "Active Scanning"),
-}
-OTHER_TECHNIQUE = ("T1000", "Unclassified web attack")
 HARMLESS = "BENIGN"
 HARMLESS_VERDICT = "BENIGN / INFORMATIONAL"
 REPLAYED_FIELDS = ("ip", "method", "raw_url", "decoded_url", "status", "ua", "rule_ids", "label")
@@ -105,13 +98,17 @@ def top_paths(scored: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("log_file", "place", "path", "hits", "attacks", "attack_types")
 
 
-def threat_techniques(labelled: DataFrame) -> DataFrame:
-    """Each file's attacks by category, most frequent first, with the technique behind each."""
+def threat_techniques(labelled: DataFrame, signatures: Sequence[Signature] = ()) -> DataFrame:
+    """Each file's attacks by category, most frequent first, with the technique behind each.
+
+    ``signatures`` supply the techniques of a user's own labels.
+    """
 
     def technique(code: str, name: str) -> Column:
         return F.struct(F.lit(code).alias("mitre_id"), F.lit(name).alias("technique"))
 
-    known = [(F.col("category") == label, technique(*entry)) for label, entry in TECHNIQUES.items()]
+    techniques = label_techniques(signatures)
+    known = [(F.col("category") == label, technique(*entry)) for label, entry in techniques.items()]
     by_frequency = Window.partitionBy("log_file").orderBy(F.desc("hits"), "category")
     return (
         labelled.where(is_attack())
@@ -165,12 +162,17 @@ def replay_bodies(batches: DataFrame) -> DataFrame:
     )
 
 
-def file_analyses(outcomes: DataFrame, scored: DataFrame, evidence_rows: int = 250) -> DataFrame:
+def file_analyses(
+    outcomes: DataFrame,
+    scored: DataFrame,
+    signatures: Sequence[Signature] = (),
+    evidence_rows: int = 250,
+) -> DataFrame:
     """:func:`file_overview` with every other report nested in it: one document per file."""
     analyses = file_overview(outcomes, scored)
     sections = {
         "distributions": distributions(scored),
-        "techniques": threat_techniques(scored),
+        "techniques": threat_techniques(scored, signatures),
         "top_attackers": top_attackers(scored),
         "top_paths": top_paths(scored),
         "top_events": top_events(scored, evidence_rows),

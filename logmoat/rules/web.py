@@ -24,6 +24,7 @@ class Signature:
     target: str = DEFAULT_TARGET
     name: str | None = None
     mitre: str | None = None
+    owasp: str | None = None
 
     def condition(self) -> Column:
         """Whether a request matches. A null field counts as empty."""
@@ -57,4 +58,5 @@ def _signature(entry: dict) -> Signature:
         target=entry.get("target") or DEFAULT_TARGET,
         name=entry.get("name"),
         mitre=entry.get("mitre"),
+        owasp=entry.get("owasp"),
     )

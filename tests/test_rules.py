@@ -4,18 +4,19 @@ import json
 
 import pytest
 
+from logmoat.jobs import uploads
 from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.endpoint_rules import with_rule_hits
 from logmoat.operators.endpoint_scores import apply_allowlist, score_events
 from logmoat.operators.labelling import apply_signatures
 from logmoat.operators.noise import drop_noise
-from logmoat.operators.site_rules import check_site_rules
+from logmoat.operators.site_rules import check_site_rules, label_with_site_rules
 from logmoat.rules.allowlist import load_allowlist
 from logmoat.rules.endpoint import load_endpoint_rules
 from logmoat.rules.files import RuleError
 from logmoat.rules.web import load_signatures
 from logmoat.sources.tables import read_table
-from tests.builders import at, frame
+from tests.builders import access_line, at, frame, log_lines
 
 
 @pytest.fixture
@@ -68,6 +69,29 @@ def test_unusable_site_rules_are_reported(spark, awkward_dir, caplog):
     assert "S-3" in caplog.text
 
 
+def test_thousands_of_site_rules_are_all_evaluated(spark):
+    rules = [
+        {"rule_id": f"R{no}", "label": f"l{no}", "severity": 1, "regex": rf"(?i)\bword{no}\b"}
+        for no in range(5_001)
+    ]
+    rules += [{"rule_id": "NO-WORD", "label": "last", "target": "referrer", "regex": "^$"}]
+    requests = [{"url": "/WORD5000/word3/word2100"}, {"url": "/word50000", "referrer": "x"}]
+    clean = clean_requests(frame("web_requests", requests))
+    labelled = label_with_site_rules(clean, frame("site_rules", rules)).orderBy("request_id")
+    assert labelled.select("label", "severity", "rule_ids").collect() == [
+        ("l3", 1, ["R3", "R2100", "R5000", "NO-WORD"]),
+        ("benign", 0, []),
+    ]
+
+
+def test_the_technique_of_an_own_rule_reaches_the_audit_report(rule_file, tmp_path):
+    rule = {"id": "OWN", "name": "Web shell", "label": "shell", "regex": "c99", "mitre": "T1505.003"}
+    lines = frame("log_lines", log_lines(log=[access_line("/c99.php")]))
+    analysis = uploads.analyze_lines(lines, signatures=load_signatures(rule_file(rules=[rule])))
+    report = uploads.write_audit_reports(analysis.stored(), tmp_path / "audits").first().report
+    assert "| shell | 1 | T1505.003 | Web shell |" in report
+
+
 def test_a_burst_can_be_combined_with_other_tests(rule_file):
     burst = {"event": "logon_failed", "count_gte": 2, "within_seconds": 5}
     rules = [{"id": "ANY", "when": burst}, {"id": "GOT-IN", "when": {**burst, "action": "logon"}}]
