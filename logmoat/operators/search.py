@@ -12,12 +12,14 @@ SEARCHED_FIELDS = ("ip", "method", "raw_url", "decoded_url")
 # Ready-made filters, as SQL conditions.
 PRESETS = {
     "attacks": f"label <> '{BENIGN}'",
+    "critical": "severity = 'CRITICAL'",
+    "high": "severity = 'HIGH'",
     "sqli": "label = 'sqli'",
     "xss": "label = 'xss'",
     "traversal": "label = 'path_traversal'",
     "errors": "status >= 400",
 }
-SCORED_PRESETS = {"critical": "severity = 'CRITICAL'", "high": "severity = 'HIGH'"}
+SCORED_PRESETS = ("critical", "high")
 
 
 def search_requests(labelled: DataFrame, term: str = "", preset: str | None = None) -> DataFrame:
@@ -26,7 +28,8 @@ def search_requests(labelled: DataFrame, term: str = "", preset: str | None = No
     ``preset`` keeps only those that pass that one. Scored requests also offer ``critical`` and
     ``high``.
     """
-    presets = PRESETS | (SCORED_PRESETS if "severity" in labelled.columns else {})
+    unavailable = () if "severity" in labelled.columns else SCORED_PRESETS
+    presets = {name: condition for name, condition in PRESETS.items() if name not in unavailable}
     if preset is not None:
         if preset not in presets:
             raise ValueError(f"Unknown preset {preset!r}; choose from {', '.join(presets)}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.jobs import uploads as jobs
+from logmoat.operators.search import search_requests
 from logmoat.plans.access_logs import log_lines
 from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle
@@ -22,7 +23,7 @@ def _by_rules(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
 
 def _by_rules_and_models(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
     bundle = archive_scoring_bundle(spark, data_dir)
-    return jobs.analyze_lines(log_lines(spark, data_dir), bundle).stored()
+    return jobs.analyze_lines(log_lines(spark, data_dir), bundle)
 
 
 @query
@@ -55,7 +56,7 @@ def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     archive. Its full analysis is written as one JSON document.
     """
     output = scratch_path(spark, "analyses")
-    return jobs.write_analyses(_by_rules_and_models(spark, data_dir), output).select(
+    return jobs.write_analyses(_by_rules_and_models(spark, data_dir).stored(), output).select(
         "log_file", "detected_format", "total_lines", "parsed_rows", "rejected_lines",
         "total_attacks", "success_pct", "attack_pct", "peak_score", "verdict",
     )
@@ -68,7 +69,7 @@ def upload_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     It covers the verdict, severities, techniques, attackers, targets, evidence and what to do next.
     """
     output = scratch_path(spark, "audits")
-    return jobs.write_audit_reports(_by_rules_and_models(spark, data_dir), output)
+    return jobs.write_audit_reports(_by_rules_and_models(spark, data_dir).stored(), output)
 
 
 @query
@@ -88,12 +89,26 @@ def upload_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def upload_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 250 highest-scoring requests of each file, as evidence."""
-    return upload_reports.top_events(_by_rules(spark, data_dir).requests).select(
+    """The 250 highest-scoring requests of each file: the evidence list of its analysis."""
+    return upload_reports.top_events(_by_rules_and_models(spark, data_dir).requests).select(
         "log_file", "place", "line_id", "ts", *upload_reports.REPLAYED_FIELDS, "score"
     )
 
 
+@query
+def upload_scored_search(
+    spark: SparkSession, data_dir: str, term: str = "SHOP", preset: str | None = None
+) -> DataFrame:
+    """All scored requests of the uploads that contain a term, with the presets that each passes.
+
+    ``preset`` keeps only those that pass one, such as the ``critical`` or ``high`` score band.
+    """
+    return search_requests(_by_rules_and_models(spark, data_dir).requests, term, preset).select(
+        "line_id", "log_file", "ip", "ts", "method", "decoded_url", "status", "label", "rule_ids",
+        "ml_prob", "anomaly", "score", "presets",
+    )
+
+
 @query
 def upload_threat_techniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's attacks by category, with their ATT&CK technique codes."""
