@@ -16,6 +16,7 @@ from logmoat.cli.options import (
 )
 from logmoat.jobs import alert_store, fleet, ingest
 from logmoat.ml.bundle import load_scoring_bundle
+from logmoat.operators.notifications import urgent_alerts
 from logmoat.operators.triage import triage_queue
 from logmoat.reports.endpoint_views import latest_events
 from logmoat.rules.endpoint import load_endpoint_rules
@@ -25,11 +26,12 @@ from logmoat.sinks.store import Store
 from logmoat.sources.tables import read_table, stream_table
 from logmoat.sources.text_files import read_log_lines
 from logmoat.streaming import alerts, endpoint, web
-from logmoat.streaming.ingest import watch_access_log, watch_posted_batches
+from logmoat.streaming.ingest import watch_access_log, watch_posted_batches, watch_urgent_alerts
 
 # Per live job: the table it follows, how it is started, and the options that it takes.
 LIVE_JOBS = {
     "ingest": ("ingest_batches", watch_posted_batches, {"bundle"}),
+    "notify": ("ingest_batches", watch_urgent_alerts, {"outbox"}),
     "brute-force": ("web_requests", web.watch_brute_force, {"max_lateness"}),
     "clients": ("web_requests", web.watch_clients, {"max_lateness"}),
     "baselines": ("agent_events", endpoint.watch_baselines, set()),
@@ -50,11 +52,14 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
         return command
 
     on_store("ingest", ingest_batches).add_argument("--bundle", help=BUNDLE_HELP)
-    on_store("detect", detect).add_argument("--rules", help=RULES_HELP)
     on_store("import-alerts", import_alerts)
     on_store("merge-alerts", merge_alerts).add_argument("--rules", help=RULES_HELP)
     on_store("feedback", feedback)
 
+    command = on_store("detect", detect)
+    command.add_argument("--rules", help=RULES_HELP)
+    command.add_argument("--alerts", action="store_true", help="also score events and raise alerts")
+
     command = on_store("ingest-logs", ingest_logs, reads_tables=False)
     command.add_argument("logs", nargs="+", help=LOGS_HELP)
     command.add_argument("--bundle", help=BUNDLE_HELP)
@@ -67,9 +72,10 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--max-lateness", help='such as "12 hours"; bounds the web jobs\' state')
     command.add_argument("--rules", help=RULES_HELP)
     command.add_argument("--bundle", help=BUNDLE_HELP)
+    command.add_argument("--outbox", help="folder for the notifications")
 
     command = on_store("notify", notify, reads_tables=False)
-    command.add_argument("--outbox", required=True, help="new folder for the notifications")
+    command.add_argument("--outbox", required=True, help="folder for the notifications")
 
     command = on_store("events", list_events, reads_tables=False)
     command.add_argument("--limit", type=int, default=50)
@@ -104,8 +110,9 @@ def ingest_logs(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def detect(spark: SparkSession, arguments: Namespace) -> None:
-    """Turn raw collector output into stored telemetry with rule hits."""
-    fleet.detect_on_fleet(
+    """Turn raw collector output into stored telemetry with rule hits, and optionally alerts."""
+    load = fleet.alert_on_fleet if arguments.alerts else fleet.detect_on_fleet
+    load(
         Store(spark, arguments.store),
         read_table(spark, arguments.data, "host_polls"),
         read_table(spark, arguments.data, "file_events"),
@@ -142,6 +149,8 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
         options["rules"] = load_endpoint_rules(arguments.rules)
     if arguments.bundle:
         options["bundle"] = load_scoring_bundle(spark, arguments.bundle)
+    if arguments.outbox:
+        options["outbox"] = arguments.outbox
     if refused := options.keys() - accepted:
         raise ArgumentTypeError(f"{arguments.job} does not take {', '.join(sorted(refused))}")
     stream = stream_table(spark, arguments.data, table)
@@ -149,9 +158,13 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def notify(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Write rate-limited notifications for the urgent stored alerts."""
-    stored = Store(spark, arguments.store).read(tables.ALERTS)
-    return alert_store.write_outbox(stored, arguments.outbox).groupBy("sent").count()
+    """Write rate-limited notifications for the urgent stored alerts that have had none yet."""
+    store = Store(spark, arguments.store)
+    earlier = store.read(tables.NOTIFIED)
+    urgent = urgent_alerts(store.read(tables.ALERTS))
+    alert_store.send_notifications(store, urgent, arguments.outbox)
+    decided = store.read(tables.NOTIFIED).join(earlier, "alert_id", "left_anti")
+    return decided.groupBy("sent").count()
 
 
 def list_events(spark: SparkSession, arguments: Namespace) -> DataFrame:

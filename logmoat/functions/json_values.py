@@ -6,23 +6,17 @@ one. Validation needs both distinctions, so documents are parsed into variants i
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import empty_array
 
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last of two members of one name count. Spark has only a session setting for it."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_document(text: Column) -> Column:
     """The one complete JSON value that ``text`` holds, as a variant; otherwise null.
 
-    This applies :func:`allow_repeated_members` to the active session.
+    Of two members of one name the last counts, given the session's ``REQUIRED_SETTINGS``.
     """
-    allow_repeated_members(SparkSession.active())
     # The parser ignores whatever follows the first value. Inside an array it has to read on, and
     # it reaches the text's own hash as the second element only if the text was a single value.
     seal = F.xxhash64(text)

@@ -24,7 +24,7 @@ ANOMALY_REASON = "Unsupervised statistical outlier (%.2f)"
 NOVELTY_REASON = "Novel activity: first time seen on this endpoint"
 AGREEMENT_REASON = "Convergence bonus: Rule signature and ML prediction independently agree"
 ROUTINE_REASON = "Routine benign activity"
-ALLOWLIST_REASON = "Entity or pattern present on allowlist"
+ALLOWLIST_REASON = "Silenced because the program is trusted"
 
 
 def threat_score(rule_severity: Column, ml_prob: Column, anomaly: Column, novel: Column) -> Column:

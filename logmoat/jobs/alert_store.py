@@ -1,10 +1,12 @@
 """Jobs that maintain the stored alert table and act on it."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmoat import filesystem
 from logmoat.operators import alerts, notifications
 from logmoat.operators.endpoint_scores import score_events
 from logmoat.operators.telemetry import redact_commands
@@ -18,6 +20,7 @@ from logmoat.sinks.store import Store
 
 TELEMETRY_FEED = "telemetry"
 
+_OUTBOX = "outbox"
 _EVIDENCE = (
     "event_id", "ts", "source", "actor", "action", "name", "pid", "parent_name", "exe",
     "cmdline", "remote_ip", "remote_port",
@@ -47,7 +50,8 @@ def merge_detections(
     fresh = alerts.fold_alerts(hits, ["event_id"]).withColumns(
         {"feed": F.lit(TELEMETRY_FEED), "origin_id": F.col("event_id"), "item_no": F.lit(1)}
     )
-    changed = alerts.alert_changes(store.read(tables.ALERTS), fresh)
+    stored, last_id = store.read(tables.ALERTS), store.highest(tables.ALERTS, "alert_id")
+    changed = alerts.alert_changes(stored, alerts.continuing_latest(stored, fresh), last_id)
     store.commit({tables.ALERTS: changed, tables.MERGED_HITS: hits})
 
 
@@ -81,3 +85,40 @@ def write_outbox(stored_alerts: DataFrame, outbox_path: str) -> DataFrame:
     outgoing = feed.where("sent").drop("sent").withColumn("message", notifications.message())
     write_json(outgoing, outbox_path)
     return feed
+
+
+def send_notifications(store: Store, urgent: DataFrame, outbox_path: str) -> None:
+    """Send or hold back each of the ``urgent`` alerts that the store has not decided on before.
+
+    The rate limit carries on from the last notification of any earlier call, so an alert older
+    than that is held back. The decisions are committed first. Those sent then appear at once, as
+    a new ``delivery=N`` folder of JSON in the outbox. If a call stops in between, the next one
+    completes the delivery, so each message is written exactly once.
+    """
+    _deliver(store, outbox_path)
+    decided = store.read(tables.NOTIFIED, matching=urgent.select("alert_id"))
+    pending = materialize(urgent.join(decided, "alert_id", "left_anti"))
+    if pending.isEmpty():
+        return
+    feed = notifications.throttle(pending, last_sent=store.highest(tables.NOTIFIED, "sent_micros"))
+    sending = {
+        "delivery": F.when(F.col("sent"), (store.highest(tables.NOTIFIED, "delivery") or 0) + 1),
+        "sent_micros": F.when(F.col("sent"), F.unix_micros("ts")),
+    }
+    store.commit({tables.NOTIFIED: feed.withColumns(sending)})
+    _deliver(store, outbox_path)
+
+
+def _deliver(store: Store, outbox_path: str) -> None:
+    """Write the latest delivery to the outbox, unless that has been done."""
+    delivery = store.highest(tables.NOTIFIED, "delivery")
+    if delivery is None or delivery <= store.last_batch(_OUTBOX):
+        return
+    folder = f"{outbox_path}/delivery={delivery}"
+    if not filesystem.exists(store.spark, folder):
+        sent = store.read(tables.NOTIFIED, F.col("delivery") == delivery)
+        message = notifications.message().alias("message")
+        draft = f"{outbox_path}/_draft-{uuid.uuid4().hex}"
+        write_json(sent.select(*tables.NOTIFICATIONS.columns, message), draft)
+        filesystem.rename(store.spark, draft, folder)
+    store.commit({}, progress={_OUTBOX: delivery})

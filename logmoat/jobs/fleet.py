@@ -1,4 +1,9 @@
-"""Detection on the raw collector output of a whole fleet."""
+"""Detection on the raw collector output of a whole fleet.
+
+Secrets are masked before anything is written, intermediate results included. Polls may be offered
+again or late: bursts are counted over stored and new events together, and a stored event is
+replaced if its rule hits change.
+"""
 
 from collections.abc import Sequence
 
@@ -6,13 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.redaction import limit_command, mask_secrets
+from logmoat.functions.scores import SEVERITY_FLOORS
+from logmoat.functions.times import slot_number
+from logmoat.jobs import recording
+from logmoat.jobs.ingest import endpoint_label, unseen_items
+from logmoat.operators import alerts
 from logmoat.operators.endpoint_rules import resolve_hits, with_passed_rules
+from logmoat.operators.endpoint_scores import score_rule_hits
+from logmoat.operators.novelty import with_novelty
 from logmoat.operators.telemetry import AUTORUN_SOURCE, telemetry_feed
+from logmoat.primitives.lookup import keep_matching
 from logmoat.rules.endpoint import EndpointRule, load_endpoint_rules
 from logmoat.scratch import stage
 from logmoat.sinks import tables
 from logmoat.sinks.store import Store, around
 
+_HAS_NEW_HITS = "NOT rule_ids <=> stored_rule_ids"
+_EVIDENCE = (
+    "source", "origin_id", "item_no", "ts", "host", "actor", "action", "target", "name", "pid",
+    "ppid", "parent_name", "exe", "cmdline", "remote_ip", "remote_port", "attrs_json", "rule_hits",
+)
+
 
 def detect_on_fleet(
     store: Store,
@@ -20,16 +39,70 @@ def detect_on_fleet(
     file_changes: DataFrame,
     rules: Sequence[EndpointRule] | None = None,
 ) -> None:
-    """Add the collectors' events, tagged with rule hits, to the telemetry table.
+    """Add the collectors' events, tagged with rule hits, to the telemetry table."""
+    store.commit({tables.TELEMETRY: _detect(store, polls, file_changes, rules).where(_HAS_NEW_HITS)})
+
+
+def alert_on_fleet(
+    store: Store,
+    polls: DataFrame,
+    file_changes: DataFrame,
+    rules: Sequence[EndpointRule] | None = None,
+) -> None:
+    """:func:`detect_on_fleet`, and in the same load score every event and raise alerts.
+
+    An alert names its rule's technique. A program or address is novel at its earliest sighting in
+    the first load that shows it on a host.
+    """
+    detected = stage(_detect(store, polls, file_changes, rules))
+    named = {"feed": F.col("source"), "event_key": recording.event_key(*tables.TELEMETRY.keys)}
+    events = detected.withColumns(named)
+    unseen = unseen_items(store, events, recording.ORIGIN)
+    sighted = with_novelty(recording.with_stored_version(store, events), unseen, recording.ORIGIN)
+    news = (
+        score_rule_hits(sighted.withColumn("novel", F.coalesce("stored.novel", "novel")))
+        .withColumns({"label": endpoint_label(), "mitre": F.get("rule_hits.mitre", 0)})
+        .where("NOT reasons <=> stored.reasons")
+    )
+    uncounted = news.where(recording.is_uncounted(SEVERITY_FLOORS["MEDIUM"]))
+    hits = alerts.endpoint_hits(alerts.with_evidence(uncounted, _EVIDENCE))
+    changed = recording.alert_changes(store, hits, details=["novel", "mitre"])
+    store.commit(
+        {
+            tables.TELEMETRY: detected.where(_HAS_NEW_HITS),
+            tables.HOST_BASELINES: unseen,
+            tables.EVENTS: recording.with_opens_alert(news, changed),
+            tables.ALERTS: changed,
+        }
+    )
+
 
-    Secrets are masked before anything is written, intermediate results included. Events that the
-    table already has are skipped, so a rerun adds nothing.
+def _detect(
+    store: Store, polls: DataFrame, file_changes: DataFrame, rules: Sequence[EndpointRule] | None
+) -> DataFrame:
+    """The offered events and the stored ones that they may affect, with their rule hits and any
+    ``stored_rule_ids``.
+
+    With slots as long as the longest burst, an event affects its own slot and the next, whose
+    bursts reach one slot further back.
     """
     rules = load_endpoint_rules() if rules is None else rules
     tested = with_passed_rules(telemetry_feed(polls, file_changes), rules)
     command = F.col("cmdline")
     masked = F.when(F.col("source") == AUTORUN_SOURCE, limit_command(mask_secrets(command)))
     feed = stage(tested.withColumn("cmdline", masked.otherwise(command)))
-    stored = store.read(tables.TELEMETRY, around(feed))
-    new = resolve_hits(feed, rules).join(stored, ["source", "origin_id", "item_no"], "left_anti")
-    store.commit({tables.TELEMETRY: new})
+    if not store.has(tables.TELEMETRY):
+        none_stored = F.lit(None).cast("array<string>")
+        return resolve_hits(feed, rules).withColumn("stored_rule_ids", none_stored)
+
+    seconds = max((rule.burst.seconds for rule in rules if rule.burst), default=1)
+    slot, keys = slot_number("ts", seconds), list(tables.TELEMETRY.keys)
+
+    def in_slots_from(first: int, rows: DataFrame) -> DataFrame:
+        slots = feed.select("host", F.explode(F.sequence(slot + first, slot + 1)).alias("slot"))
+        return keep_matching(rows.withColumn("slot", slot), slots).drop("slot")
+
+    nearby = stage(in_slots_from(-1, store.read(tables.TELEMETRY, around(feed, 2 * seconds))))
+    known = nearby.select(*feed.columns, F.col("rule_ids").alias("stored_rule_ids"))
+    events = known.unionByName(feed.join(known, keys, "left_anti"), allowMissingColumns=True)
+    return resolve_hits(in_slots_from(0, events), rules, history=events)

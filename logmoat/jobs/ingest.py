@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.scores import SEVERITY_FLOORS
-from logmoat.functions.text import or_default, trimmed
+from logmoat.functions.text import trimmed
+from logmoat.jobs import recording
 from logmoat.jobs.uploads import analyze_lines
 from logmoat.ml.bundle import Bundle, with_model_outputs
 from logmoat.operators import alerts
@@ -30,8 +31,9 @@ from logmoat.scratch import materialize, stage
 from logmoat.session import run_together
 from logmoat.sinks import tables
 from logmoat.sinks.files import write_parquet
-from logmoat.sinks.store import Store, Table
+from logmoat.sinks.store import Store, Table, covering
 from logmoat.sources import posted_batches as posted
+from logmoat.sources.records import REQUEST_FIELDS
 
 UPLOAD_FEED = "upload"
 UPLOAD_HOST = "uploaded-server"
@@ -70,27 +72,37 @@ def ingest_agent_batches(store: Store, batches: DataFrame) -> None:
     validated = _pending_batches(store, batches, posted.AGENT_ROUTE)
     received = materialize(redact_commands(posted.agent_events(validated)))
     events = received.withColumnsRenamed(_POSTED_AS_ORIGIN).where(F.col("action") != HEARTBEAT)
-    unseen = materialize(
-        first_sightings(events, _ORIGIN).join(
-            store.read(tables.HOST_BASELINES), list(BASELINE_KEYS), "left_anti"
-        )
+    hosts = received.select("host")
+    unseen = unseen_items(store, events, _ORIGIN)
+    scored = score_rule_hits(with_novelty(events, unseen, _ORIGIN)).withColumns(
+        {"label": endpoint_label(), "feed": F.lit(posted.AGENT_ROUTE)}
     )
-    label = F.when(F.col("score") >= SEVERITY_FLOORS["HIGH"], "attack").otherwise(BENIGN)
-    scored = score_rule_hits(with_novelty(events, unseen, _ORIGIN)).withColumn("label", label)
     hits = alerts.endpoint_hits(alerts.with_evidence(scored, _AGENT_EVIDENCE))
-    changed = _alert_changes(store, hits, posted.AGENT_ROUTE)
+    changed = recording.alert_changes(store, hits)
     store.commit(
         {
             **_batch_records(validated),
-            tables.HOSTS: refresh_hosts(store.read(tables.HOSTS), received),
+            tables.HOSTS: refresh_hosts(store.read(tables.HOSTS, matching=hosts), received),
             tables.HOST_BASELINES: unseen,
-            tables.EVENTS: _as_events(scored, changed, posted.AGENT_ROUTE),
+            tables.EVENTS: recording.with_opens_alert(scored, changed),
             tables.ALERTS: changed,
-            tables.NOTIFICATIONS: urgent_alerts(_inserted(changed)),
+            tables.NOTIFICATIONS: urgent_alerts(recording.inserted(changed)),
         }
     )
 
 
+def unseen_items(store: Store, events: DataFrame, id_columns: Sequence[str]) -> DataFrame:
+    """The first sightings among stored events that their hosts' baselines lack."""
+    known = store.read(tables.HOST_BASELINES, matching=events.select("host"))
+    sighted = first_sightings(events, id_columns)
+    return materialize(sighted.join(known, list(BASELINE_KEYS), "left_anti"))
+
+
+def endpoint_label() -> Column:
+    """Whether a scored endpoint event counts as an attack."""
+    return F.when(F.col("score") >= SEVERITY_FLOORS["HIGH"], "attack").otherwise(BENIGN)
+
+
 def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: Bundle | None = None) -> None:
     """Load the web-log batches not yet loaded. Labels and rule ids are the sender's."""
     validated = _pending_batches(store, batches, posted.WEBLOG_ROUTE)
@@ -110,9 +122,10 @@ def web_record_changes(
 ) -> dict[Table, DataFrame]:
     """The scored events and the alerts that labelled web-log records add to the store.
 
-    Features are computed here from URL, method and status, so senders need not post any.
+    Features are computed here from URL, method and status, so senders need not post any. A record
+    with an ``event_key`` replaces the stored event of that key.
     """
-    events = _as_web_events(records, "weblog")
+    events = _as_web_events(records, "weblog").withColumn("feed", F.lit(feed))
     requests = events.withColumnRenamed("raw_url", "url").withColumn(
         "method", F.upper(trimmed("method"))
     )
@@ -120,9 +133,13 @@ def web_record_changes(
     scored = materialize(
         score_requests(predicted, POSTED_RULE_SEVERITY).select(*events.columns, *_WEB_SCORES)
     )
-    hits = alerts.web_hits(alerts.with_evidence(scored, _WEB_EVIDENCE))
-    changed = _alert_changes(store, hits, feed)
-    return {tables.EVENTS: _as_events(scored, changed, feed), tables.ALERTS: changed}
+    uncounted = scored
+    if "event_key" in scored.columns:
+        scored = recording.with_stored_version(store, scored)
+        uncounted = scored.where(recording.is_uncounted(SEVERITY_FLOORS["HIGH"]))
+    hits = alerts.web_hits(alerts.with_evidence(uncounted, _WEB_EVIDENCE))
+    changed = recording.alert_changes(store, hits)
+    return {tables.EVENTS: recording.with_opens_alert(scored, changed), tables.ALERTS: changed}
 
 
 def ingest_uploads(
@@ -131,30 +148,38 @@ def ingest_uploads(
     bundle: Bundle | None = None,
     signatures: Sequence[Signature] | None = None,
 ) -> None:
-    """Load the files not yet loaded, with one alert per file, rule and client.
+    """Load the lines not yet loaded, with one alert per file name, rule and client.
 
-    A file counts as loaded if one with the same name and content was.
+    A file that has changed is analysed again as a whole, since repeats and bursts reach across
+    loads. Then only new requests are added, and stored ones replaced if they hit other rules now.
+    A request is known by its file, line number and fields.
     """
-    files = materialize(
-        lines.groupBy("log_file")
-        .agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"))
-        .join(store.read(tables.LOADED_UPLOADS), ["log_file", "fingerprint"], "left_anti")
+    offered = materialize(
+        lines.groupBy("log_file").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("fingerprint"))
     )
-    pending = keep_matching(lines, files.select("log_file"))
-    requests = analyze_lines(pending, bundle, signatures).requests
-    scored = stage(
-        _as_web_events(requests, "weblog_upload", F.col("log_file").alias("filename")).withColumns(
-            {"host": F.lit(UPLOAD_HOST), "origin_id": F.col("line_id"), "item_no": F.lit(1)}
-        )
-    )
-    hits = alerts.web_hits(alerts.with_evidence(scored, ("log_file", *_WEB_EVIDENCE)), UPLOAD_HOST)
-    fresh = alerts.one_alert_per(hits, ["log_file"], _ORIGIN).withColumn("feed", F.lit(UPLOAD_FEED))
-    inserted = alerts.new_alert_rows(store.read(tables.ALERTS), fresh)
+    loaded = store.read(tables.LOADED_UPLOADS, matching=offered)
+    files = offered.join(loaded, offered.columns, "left_anti")
+    analysis = analyze_lines(keep_matching(lines, files.select("log_file")), bundle, signatures)
+    key = recording.event_key("log_file", "line_no", *REQUEST_FIELDS).alias("event_key")
+    requests = analysis.requests.join(analysis.outcomes.select("line_id", key), "line_id")
+    origin = {"feed": F.lit(UPLOAD_FEED), "origin_id": F.col("line_id"), "item_no": F.lit(1)}
+    events = _as_web_events(requests, "weblog_upload", F.col("log_file").alias("filename"))
+    events = stage(events.withColumns({"host": F.lit(UPLOAD_HOST), **origin}))
+    news = recording.with_stored_version(store, events).where("NOT reasons <=> stored.reasons")
+
+    uncounted = news.where(recording.is_uncounted(SEVERITY_FLOORS["HIGH"]))
+    evidenced = alerts.with_evidence(uncounted, ("log_file", *_WEB_EVIDENCE))
+    hits = alerts.web_hits(evidenced, UPLOAD_HOST)
+    fresh = alerts.one_alert_per(hits, ["log_file"], recording.ORIGIN)
+    of_files = covering(files, "log_file") if store.has(tables.ALERTS) else None
+    stored, keys = store.read(tables.ALERTS, of_files), ["log_file", *alerts.ALERT_KEYS]
+    matched = fresh.join(stored.select(*keys, "alert_id"), keys, "left")
+    changed = alerts.alert_changes(stored, matched, store.highest(tables.ALERTS, "alert_id"))
     store.commit(
         {
             tables.LOADED_UPLOADS: files,
-            tables.EVENTS: _as_events(scored, inserted, UPLOAD_FEED),
-            tables.ALERTS: inserted,
+            tables.EVENTS: recording.with_opens_alert(news, changed),
+            tables.ALERTS: changed,
         }
     )
 
@@ -168,8 +193,10 @@ def _pending_batches(store: Store, batches: DataFrame, route: str) -> DataFrame:
     """The route's new batches, validated. Those of no known route go to the first load to come."""
     other_routes = [name for name in posted.BATCH_LIMITS if name != route]
     addressed = batches.where(~F.col("route").isin(other_routes))
-    loaded = store.read(tables.LOADED_BATCHES)
-    return _validated_once(addressed.join(loaded, "batch_id", "left_anti"))
+    if store.has(tables.LOADED_BATCHES):
+        loaded = store.read(tables.LOADED_BATCHES, covering(addressed, "batch_id"))
+        addressed = addressed.join(loaded, "batch_id", "left_anti")
+    return _validated_once(addressed)
 
 
 def _batch_records(validated: DataFrame) -> dict[Table, DataFrame]:
@@ -186,19 +213,3 @@ def _as_web_events(requests: DataFrame, source: str, *attrs: Column) -> DataFram
             "attrs_json": F.to_json(F.struct("status", "ua", *attrs)),
         }
     )
-
-
-def _alert_changes(store: Store, hits: DataFrame, feed: str) -> DataFrame:
-    fresh = alerts.fold_alerts(hits, _ORIGIN).withColumn("feed", F.lit(feed))
-    return alerts.alert_changes(store.read(tables.ALERTS), fresh)
-
-
-def _inserted(changed_alerts: DataFrame) -> DataFrame:
-    return changed_alerts.where(F.col("outcome") == alerts.INSERTED)
-
-
-def _as_events(scored: DataFrame, changed_alerts: DataFrame, feed: str) -> DataFrame:
-    openers = _inserted(changed_alerts).select(*_ORIGIN, F.lit(True).alias("opens_alert"))
-    return scored.join(openers, list(_ORIGIN), "left").withColumns(
-        {"feed": F.lit(feed), "opens_alert": or_default("opens_alert", False)}
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import non_empty
-from logmoat.functions.times import MICROS, micros_between, slot_number
+from logmoat.functions.times import MICROS, micros_between, shifted, slot_number
 from logmoat.primitives.ordering import number_rows
 from logmoat.scratch import materialize
 from logmoat.sources.posted_batches import WEB_HOST
@@ -97,7 +97,7 @@ def join_fragments(fragments: DataFrame, gap_seconds: int = SUPPRESSION_SECONDS)
 def one_alert_per(hits: DataFrame, scope: Sequence[str], id_columns: Sequence[str]) -> DataFrame:
     """One alert per key within each ``scope``, however far apart its hits are.
 
-    Hits without a time come last. An alert that has only such hits is dated now.
+    Hits without a time come last.
     """
     details = (*id_columns, "score", "severity", "reasons_json", "evidence_json")
     opening = F.min_by(F.struct(*details), F.struct(F.isnull("ts"), "ts", *id_columns))
@@ -105,11 +105,11 @@ def one_alert_per(hits: DataFrame, scope: Sequence[str], id_columns: Sequence[st
         hits.groupBy(*scope, *ALERT_KEYS)
         .agg(
             opening.alias("opening"),
-            F.coalesce(F.min("ts"), F.current_timestamp()).alias("first_ts"),
-            F.coalesce(F.max("ts"), F.current_timestamp()).alias("last_ts"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
             F.count("*").alias("hit_count"),
         )
-        .select(*ALERT_KEYS, "opening.*", *_SPAN)
+        .select(*scope, *ALERT_KEYS, "opening.*", *_SPAN)
     )
 
 
@@ -117,44 +117,78 @@ def _within_gap(previous_hit: Column, gap_seconds: int) -> Column:
     return micros_between(previous_hit, "first_ts") <= gap_seconds * MICROS
 
 
-def alert_changes(
+def continuing_latest(
     stored: DataFrame, fresh: DataFrame, gap_seconds: int = SUPPRESSION_SECONDS
 ) -> DataFrame:
-    """The rows of the alert table that ``fresh`` alerts update or add, with their ``outcome``.
+    """Add to the result of :func:`fold_alerts` the ``alert_id`` that each alert continues, or null.
 
-    A key's earliest fresh alert continues its latest stored one if it starts soon enough,
-    whatever that one's status. ``fresh`` comes from :func:`fold_alerts`, with the opening hit
-    named by ``origin_id`` and ``item_no``.
+    A key's earliest fresh alert continues its latest stored one if it starts soon enough, whatever
+    that one's status. This suits stored alerts of which only the latest hit is known.
     """
     latest = stored.groupBy(*ALERT_KEYS).agg(
         F.max(F.struct("ts", "alert_id")).alias("latest"), F.lit(1).alias("alert_no")
     )
     continued_id = F.when(_within_gap(F.col("latest.ts"), gap_seconds), F.col("latest.alert_id"))
-    matched = materialize(
-        fresh.join(latest, [*ALERT_KEYS, "alert_no"], "left")
-        .withColumn("alert_id", continued_id)
-        .drop("latest", "alert_no")
+    matched = fresh.join(latest, [*ALERT_KEYS, "alert_no"], "left")
+    return matched.withColumn("alert_id", continued_id).drop("latest")
+
+
+def continuing_overlap(
+    stored: DataFrame, fresh: DataFrame, gap_seconds: int = SUPPRESSION_SECONDS
+) -> DataFrame:
+    """Like :func:`continuing_latest`, for hits that may come late.
+
+    Each fresh alert continues the earliest stored one of its key whose span it comes within
+    ``gap_seconds`` of. Walking back in time, that is the last one whose reach it has passed.
+    """
+    start = shifted(F.coalesce("first_ts", "ts"), -gap_seconds).alias("start")
+    spans = stored.select(
+        *ALERT_KEYS,
+        shifted("ts", gap_seconds).alias("first_ts"),
+        F.struct("alert_id", start).alias("span"),
     )
-    extensions = matched.select("alert_id", "last_ts", F.col("hit_count").alias("new_hits"))
-    continued = (
-        stored.join(extensions, "alert_id")
-        .withColumns(
-            {
-                "ts": F.greatest("ts", "last_ts"),
-                "hit_count": F.col("hit_count") + F.col("new_hits"),
-                "outcome": F.lit(CONTINUED),
-            }
-        )
-        .drop("last_ts", "new_hits")
+    backwards = Window.partitionBy(*ALERT_KEYS).orderBy(F.desc("first_ts"), F.asc_nulls_last("span"))
+    reaches = F.col("last_ts") >= F.col("nearest.start")
+    return (
+        fresh.unionByName(spans, allowMissingColumns=True)
+        .withColumn("nearest", F.last("span", ignorenulls=True).over(backwards))
+        .where(F.isnull("span"))
+        .select(*fresh.columns, F.when(reaches, F.col("nearest.alert_id")).alias("alert_id"))
+    )
+
+
+def alert_changes(stored: DataFrame, matched: DataFrame, last_id: int | None) -> DataFrame:
+    """The rows of the alert table that fresh alerts update or add, with their ``outcome``.
+
+    ``matched`` gives each fresh alert the ``alert_id`` that it continues, or null, and names its
+    opening hit by ``feed``, ``origin_id`` and ``item_no``. New ids go on from ``last_id``.
+    """
+    matched = materialize(matched)
+    additions = matched.groupBy("alert_id").agg(
+        F.struct(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("hit_count").alias("hit_count"),
+        ).alias("added")
     )
-    inserted = new_alert_rows(stored, matched.where(F.col("alert_id").isNull()))
+    earliest = F.least("first_ts", "added.first_ts")
+    extended = {
+        "first_ts": F.when(F.isnotnull("first_ts"), earliest),
+        "ts": F.greatest("ts", "added.last_ts"),
+        "hit_count": F.col("hit_count") + F.col("added.hit_count"),
+        "outcome": F.lit(CONTINUED),
+    }
+    continued = stored.join(additions, "alert_id").withColumns(extended).drop("added")
+    inserted = new_alert_rows(matched.where(F.isnull("alert_id")), last_id)
     return continued.unionByName(inserted, allowMissingColumns=True)
 
 
-def new_alert_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Open alerts for the table, with ids that go on from the stored ones in order of time."""
-    next_id = F.zeroifnull(stored.agg(F.max("alert_id")).scalar()) + 1
-    numbered = number_rows(fresh, ["first_ts", "origin_id", "item_no"], "alert_id")
+def new_alert_rows(fresh: DataFrame, last_id: int | None) -> DataFrame:
+    """Open alerts, with the ids after ``last_id`` in order of time. One without is dated now."""
+    times = {name: F.coalesce(name, F.current_timestamp()) for name in ("first_ts", "last_ts")}
+    order = ["first_ts", "origin_id", "item_no", "feed"]
+    numbered = number_rows(fresh.withColumns(times), order, "alert_id")
+    alert_id = F.col("alert_id") + ((last_id or 0) + 1)
     return numbered.withColumnRenamed("last_ts", "ts").withColumns(
-        {"alert_id": F.col("alert_id") + next_id, "status": F.lit(OPEN), "outcome": F.lit(INSERTED)}
+        {"alert_id": alert_id, "status": F.lit(OPEN), "outcome": F.lit(INSERTED)}
     )

@@ -31,7 +31,7 @@ def with_rule_hits(
     rules = load_endpoint_rules() if rules is None else rules
     triggers = (events if history is None else history).where(counts_towards_burst(rules))
     tested = distinct_events(with_passed_rules(events, rules))
-    return resolve_hits(tested, rules, history=distinct_events(triggers))
+    return resolve_hits(tested, rules, history=distinct_events(triggers)).drop("passed_rules")
 
 
 def counts_towards_burst(rules: Sequence[EndpointRule]) -> Column:
@@ -50,7 +50,7 @@ def with_passed_rules(events: DataFrame, rules: Sequence[EndpointRule]) -> DataF
 def resolve_hits(
     events: DataFrame, rules: Sequence[EndpointRule], history: DataFrame | None = None
 ) -> DataFrame:
-    """Turn ``passed_rules`` into ``rule_hits``, ``rule_ids`` and their highest ``local_severity``.
+    """From ``passed_rules``, add ``rule_hits``, ``rule_ids`` and their highest ``local_severity``.
 
     A rule with a burst fires only while the event's host is in one. Bursts are counted in
     ``history``, by default the events themselves.
@@ -64,7 +64,7 @@ def resolve_hits(
             fires &= F.col(f"_in_burst_{no}")
         cases.append((fires, _hit(rule)))
     return compute_once(marked, "rule_hits", all_cases(cases, RULE_HIT_TYPE)).select(
-        *events.drop("passed_rules").columns,
+        *events.columns,
         "rule_hits",
         F.col("rule_hits.id").alias("rule_ids"),
         F.zeroifnull(F.array_max("rule_hits.severity")).alias("local_severity"),

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions import json_values as js
-from logmoat.functions.logic import first_case
+from logmoat.functions.logic import first_case, floor_div
 from logmoat.functions.text import or_default
 from logmoat.functions.times import MICROS, micros_between
 from logmoat.operators.endpoint_scores import HEARTBEAT
 from logmoat.primitives.columns import compute_once
+from logmoat.primitives.ordering import with_preceding
 
 # Longest silence, in seconds, of a host in each state; beyond them it is offline.
 SILENCE_LIMITS = {"online": 60, "stale": 180}
@@ -69,9 +70,53 @@ def refresh_hosts(known: DataFrame, events: DataFrame) -> DataFrame:
     Beside each current value the registry keeps the report it came from. Merging then takes only
     minima and maxima, so loads may be repeated or come out of order.
     """
+    reports = _reports(events)
+    merged = (
+        reports.withColumn("in_load", F.lit(True))
+        .unionByName(known.select(*reports.columns), allowMissingColumns=True)
+        .groupBy("host")
+        .agg(*_merged_reports(), F.max("in_load").alias("in_load"))
+    )
+    return _with_current_values(merged.where("in_load"))
+
+
+def host_changes(events: DataFrame, seconds: int, after: datetime | None = None) -> DataFrame:
+    """What someone sees change who looks at the registry at every multiple of ``seconds``.
+
+    One row per look and host that has ``registered`` or has a new ``heartbeat``, with the host's
+    values at that look. ``after`` keeps only later looks. Events are merged per look first, and a
+    host's looks are accumulated over ranges, so a busy host is shared among tasks.
+    """
+    micros = seconds * MICROS
+    seen_at = F.timestamp_micros(-floor_div(-F.unix_micros("last_heartbeat"), micros) * micros)
+    looks = _reports(events).groupBy("host", seen_at.alias("seen_at")).agg(*_merged_reports())
+    running = with_preceding(
+        looks,
+        ["host"],
+        ["seen_at"],
+        maxima={f"old_{name}": F.col(name) for name in ("last_heartbeat", *_LATEST_REPORTS)},
+        minima={"old_first_agent": F.col("first_agent")},
+    )
+    so_far = {name: F.coalesce(name, f"old_{name}") for name in _LATEST_REPORTS}
+    so_far["first_agent"] = F.coalesce("old_first_agent", "first_agent")
+    previous = F.col("old_last_heartbeat")
+    changes = _with_current_values(running.withColumns(so_far)).select(
+        "host",
+        "seen_at",
+        F.when(previous.isNull(), "registered").otherwise("heartbeat").alias("change_type"),
+        "last_heartbeat",
+        previous.alias("previous_heartbeat"),
+        "agent_id",
+        "cpu_percent",
+        "ram_mb",
+    )
+    return changes if after is None else changes.where(F.col("seen_at") > after)
+
+
+def _reports(events: DataFrame) -> DataFrame:
     order = ("ts", "batch_id", "event_no")
     is_heartbeat = F.col("action") == HEARTBEAT
-    reports = _with_heartbeat_attrs(events).select(
+    return _with_heartbeat_attrs(events).select(
         "host",
         F.col("ts").alias("last_heartbeat"),
         F.struct(*order, F.col("agent_id").alias("value")).alias("first_agent"),
@@ -80,22 +125,20 @@ def refresh_hosts(known: DataFrame, events: DataFrame) -> DataFrame:
         _report(js.as_number(js.member("attrs", "ram_mb")), *order).alias("ram_report"),
         _report(js.as_string(js.member("attrs", "os")), *order).alias("os_report"),
     )
-    return (
-        reports.withColumn("in_load", F.lit(True))
-        .unionByName(known.select(*reports.columns), allowMissingColumns=True)
-        .groupBy("host")
-        .agg(
-            F.min("first_agent").alias("first_agent"),
-            *[F.max(name).alias(name) for name in ("in_load", "last_heartbeat", *_LATEST_REPORTS)],
-        )
-        .where("in_load")
-        .withColumns(
-            {
-                "agent_id": F.coalesce("heartbeat_agent.value", "first_agent.value"),
-                "status": F.lit("active"),
-                "cpu_percent": F.col("cpu_report.value"),
-                "ram_mb": F.col("ram_report.value"),
-                "os": F.col("os_report.value"),
-            }
-        )
+
+
+def _merged_reports() -> list[Column]:
+    latest = [F.max(name).alias(name) for name in ("last_heartbeat", *_LATEST_REPORTS)]
+    return [F.min("first_agent").alias("first_agent"), *latest]
+
+
+def _with_current_values(merged: DataFrame) -> DataFrame:
+    return merged.withColumns(
+        {
+            "agent_id": F.coalesce("heartbeat_agent.value", "first_agent.value"),
+            "status": F.lit("active"),
+            "cpu_percent": F.col("cpu_report.value"),
+            "ram_mb": F.col("ram_report.value"),
+            "os": F.col("os_report.value"),
+        }
     )

@@ -25,14 +25,19 @@ def urgent_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def throttle(notifications: DataFrame, seconds: int = MIN_INTERVAL_SECONDS) -> DataFrame:
+def throttle(
+    notifications: DataFrame, seconds: int = MIN_INTERVAL_SECONDS, last_sent: int | None = None
+) -> DataFrame:
     """Add ``sent``: across all hosts, at most one notification goes out every ``seconds``.
 
-    Those held back are dropped for good and do not prolong the wait.
+    Those held back are dropped for good and do not prolong the wait. ``last_sent`` is the time, in
+    epoch microseconds, of a notification that went out before these.
     """
     instants = notifications.groupBy(F.unix_micros("ts").alias("position")).agg(
         F.min("alert_id").alias("alert_id")
     )
+    if last_sent is not None:
+        instants = instants.where(F.col("position") >= last_sent + seconds * MICROS)
     sending_times = spaced_positions(instants, seconds * MICROS).hint("shuffle_hash")
     sent = instants.join(sending_times, "position").select("alert_id", F.lit(True).alias("sent"))
     return notifications.join(sent, "alert_id", "left").fillna({"sent": False})

@@ -1,10 +1,13 @@
 """The named queries, by name."""
 
 from collections.abc import Callable
+from functools import wraps
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logmoat.session import adopt_session
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (
@@ -24,9 +27,14 @@ _QUERIES: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
-    """List a function in the catalog under its own name."""
-    _QUERIES[function.__name__] = function
-    return function
+    """List a function in the catalog under its own name, and let it run in any session."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        return function(adopt_session(spark), *arguments, **options)
+
+    _QUERIES[function.__name__] = run
+    return run
 
 
 def named_queries() -> dict[str, Query]:

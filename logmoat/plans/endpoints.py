@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmoat.jobs.fleet import detect_on_fleet
+from logmoat.jobs.fleet import alert_on_fleet, detect_on_fleet
 from logmoat.operators import polls
 from logmoat.operators.churn import churn_bursts
 from logmoat.operators.endpoint_rules import distinct_events, with_rule_hits
@@ -15,7 +15,7 @@ from logmoat.operators.telemetry import redact_commands
 from logmoat.plans.catalog import query
 from logmoat.reports import endpoint_views
 from logmoat.sinks.store import scratch_store
-from logmoat.sinks.tables import TELEMETRY
+from logmoat.sinks.tables import ALERTS, TELEMETRY
 from logmoat.sources.security_events import parse_security_events
 from logmoat.sources.tables import read_table
 
@@ -99,6 +99,21 @@ def endpoint_agent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def endpoint_polls_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a fleet's raw collector output raises, each with its attack technique.
+
+    This is the whole endpoint path in one load: events are derived, matched, scored and stored, and
+    hits that repeat within ten minutes share an alert.
+    """
+    store = scratch_store(spark)
+    alert_on_fleet(store, _polls(spark, data_dir), read_table(spark, data_dir, "file_events"))
+    return store.read(ALERTS).withColumnsRenamed({"feed": "source", "ts": "last_ts"}).select(
+        "source", "origin_id", "item_no", "host", "rule_id", "mitre", "target",
+        "first_ts", "last_ts", "hit_count", "novel", "score", "severity",
+    )
+
+
 @query
 def cmdline_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command lines of process starts, with secrets masked and their length limited."""

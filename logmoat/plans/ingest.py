@@ -1,17 +1,21 @@
 """Queries that load posted batches or uploads into a fresh store and show what it then holds."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logmoat.jobs import ingest
+from logmoat.operators.hosts import host_changes
 from logmoat.plans.access_logs import log_lines
 from logmoat.plans.catalog import query
 from logmoat.plans.models import archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sinks import tables
 from logmoat.sinks.store import Store, scratch_store
+from logmoat.sources.posted_batches import agent_events, validate_batches
 from logmoat.sources.tables import read_table
 
-_ORIGIN_AS_POSTED = {"origin_id": "batch_id", "item_no": "event_no"}
 _WEB_EVENT_COLUMNS = (
     "host", "actor", "action", "target", "label", "rule_id",
     "ml_prob", "anomaly", "score", "opens_alert",
@@ -28,9 +32,15 @@ def _after_agent_load(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def as_posted(stored: DataFrame) -> DataFrame:
+    """Add the ``batch_id`` and ``event_no`` that a stored event or alert came from."""
+    position = {"batch_id": F.col("origin_id"), "event_no": F.col("item_no").cast("int")}
+    return stored.withColumns(position)
+
+
 def posted_alerts(store: Store) -> DataFrame:
     """A store's alerts, each named by the batch and position of its opening event."""
-    alerts = store.read(tables.ALERTS).withColumnsRenamed({**_ORIGIN_AS_POSTED, "ts": "last_ts"})
+    alerts = as_posted(store.read(tables.ALERTS)).withColumnRenamed("ts", "last_ts")
     return alerts.select(
         "batch_id", "event_no", "host", "rule_id", "target", "first_ts", "last_ts",
         "hit_count", "score", "severity", "status",
@@ -55,7 +65,7 @@ def agent_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     the host table instead of becoming events.
     """
     events = _after_agent_load(spark, data_dir).read(tables.EVENTS)
-    return events.withColumnsRenamed(_ORIGIN_AS_POSTED).select(
+    return as_posted(events).select(
         "batch_id", "event_no", "ts", "source", "host", "actor", "action", "target",
         "novel", "score", "label", "reasons",
     )
@@ -82,6 +92,17 @@ def host_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(tables.HOSTS).select(*tables.HOST_COLUMNS)
 
 
+@query
+def host_change_feed(
+    spark: SparkSession, data_dir: str, seconds: int = 3, after: datetime | None = None
+) -> DataFrame:
+    """The fleet's activity log: hosts that registered or were heard from since the previous look.
+
+    The host table is looked at every ``seconds``. ``after`` keeps only the changes of later looks.
+    """
+    return host_changes(agent_events(validate_batches(_batches(spark, data_dir))), seconds, after)
+
+
 @query
 def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored events of posted web-log records, and which of them open an alert.
@@ -90,7 +111,7 @@ def weblog_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)
     ingest.ingest_weblog_batches(store, _batches(spark, data_dir), bundle)
-    events = store.read(tables.EVENTS).withColumnsRenamed(_ORIGIN_AS_POSTED)
+    events = as_posted(store.read(tables.EVENTS))
     return events.select("batch_id", "event_no", *_WEB_EVENT_COLUMNS)
 
 

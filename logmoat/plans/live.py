@@ -1,15 +1,18 @@
 """Queries that run a live job until it has caught up with a table, and show its output."""
 
+import sys
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logmoat.plans.catalog import query
-from logmoat.plans.ingest import posted_alerts
+from logmoat.plans.ingest import as_posted, posted_alerts
+from logmoat.plans.models import archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sinks.store import Store, Table, scratch_store
-from logmoat.sinks.tables import EVENTS, LIVE_BASELINES
+from logmoat.sinks.tables import ALERTS, EVENTS, LIVE_BASELINES, NOTIFIED
 from logmoat.sources.tables import stream_table
 from logmoat.streaming import alerts, endpoint, ingest, web
 
@@ -36,23 +39,47 @@ def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that followed access logs add to the store, scored by rules alone."""
+    """The events that followed access logs add to the store, and which of them open an alert.
+
+    Lines are labelled by signatures and login bursts, and scored with models trained on the archive.
+    """
     lines = stream_table(spark, data_dir, "log_lines", spread=True)
-    events = _catch_up(ingest.watch_access_log, lines, EVENTS)
-    return events.withColumnRenamed("origin_id", "line_id").select(
-        "line_id", "ts", "host", "actor", "action", "target", "label", "rule_id", "score"
+    job = partial(ingest.watch_access_log, bundle=archive_scoring_bundle(spark, data_dir))
+    return _catch_up(job, lines, EVENTS).withColumnRenamed("origin_id", "line_id").select(
+        "line_id", "ts", "host", "actor", "action", "target", "label", "rule_id",
+        "ml_prob", "anomaly", "score", "opens_alert",
     )
 
 
 @query
 def stream_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts in the store after posted batches have been loaded as they arrived."""
-    store = scratch_store(spark)
+    """The endpoint and web alerts after posted batches have been loaded as they arrived.
+
+    Web records are scored with models trained on the archive.
+    """
+    store, bundle = scratch_store(spark), archive_scoring_bundle(spark, data_dir)
     batches = stream_table(spark, data_dir, "ingest_batches", spread=True)
-    ingest.watch_posted_batches(batches, store).awaitTermination()
+    ingest.watch_posted_batches(batches, store, bundle=bundle).awaitTermination()
     return posted_alerts(store)
 
 
+@query
+def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each urgent alert that posted telemetry opens, and whether its notification was sent.
+
+    At most one goes to the outbox every five seconds, and none ever twice. The table's files are in
+    no order of receipt, so its whole backlog forms the first micro-batch.
+    """
+    store = scratch_store(spark)
+    batches = stream_table(spark, data_dir, "ingest_batches", spread=True, batch_bytes=sys.maxsize)
+    ingest.watch_urgent_alerts(batches, store).awaitTermination()
+    openers = as_posted(store.read(ALERTS)).select("alert_id", "batch_id", "event_no")
+    return store.read(NOTIFIED).join(openers, "alert_id").select(
+        "batch_id", "event_no", "ts", "host", "rule_id", "target", "score", "severity",
+        "top_reasons", "sent",
+    )
+
+
 @query
 def stream_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and minutes with a burst of login attempts.

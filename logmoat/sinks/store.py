@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from logmoat import filesystem
 from logmoat.functions.times import DAY, MICROS, shifted, slot_number, utc_day
 from logmoat.primitives.lookup import keep_matching
-from logmoat.scratch import scratch_path
+from logmoat.scratch import materialize, scratch_path
 from logmoat.session import run_together
 from logmoat.sinks.files import DAY_COLUMN
 
@@ -29,19 +29,26 @@ from logmoat.sinks.files import DAY_COLUMN
 MERGE_FACTOR = 16
 
 _LOAD, _RETRACTED = "load", "retracted"
+_LISTED_VALUES = 200
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. With ``keys``, a later row replaces an earlier one; without, rows add up.
 
-    With a ``time_column``, the files are partitioned by its UTC day.
+    With a ``time_column``, the files are partitioned by its UTC day. Files are sorted by the
+    ``looked_up_by`` columns, so that a read for given values skips most of them. The highest
+    value of each ``tracked`` column is kept in the manifest. With ``optional_key``, rows whose key
+    is null add up too.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     time_column: str | None = None
+    looked_up_by: tuple[str, ...] = ()
+    tracked: tuple[str, ...] = ()
+    optional_key: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -76,20 +83,37 @@ class Store:
 
         ``during``, from :func:`around` or :func:`onwards`, limits the scan of a table with a time
         column. ``matching`` holds wanted values of some key columns. Both apply before a key's
-        versions are compared, so a small load shuffles little of a large table.
+        versions are compared, so a small load reads and shuffles little of a large table.
         """
-        if table.name not in self._manifest["tables"]:
+        if not self.has(table):
             return _conform(self.spark.range(0).select().limit(0), table)
         loads = self._manifest["tables"][table.name]["loads"]
         rows = self._versions(table, loads)
         if during is not None:
             rows = rows.where(during)
         if matching is not None:
+            matching = materialize(matching.distinct())
+            for column in table.looked_up_by:
+                if column in matching.columns:
+                    rows = rows.where(covering(matching, column))
             rows = keep_matching(rows, matching)
         if table.keys and len(loads) > 1:
             rows = _apply_later_loads(rows, table, oldest=loads[0])
         return rows.where(F.isnull(_RETRACTED)).select(*table.columns)
 
+    def has(self, table: Table) -> bool:
+        """Whether any load has written to the table."""
+        return table.name in self._manifest["tables"]
+
+    def highest(self, table: Table, column: str) -> int | None:
+        """The highest value ever written to a tracked column, known without a scan."""
+        if not self.has(table):
+            return None
+        recorded = self._manifest["tables"][table.name].get("highest", {})
+        if column not in recorded:
+            return self.read(table).agg(F.max(column)).first()[0]
+        return recorded[column]
+
     def last_batch(self, stream: str) -> int:
         """The id of a stream's last committed micro-batch; -1 before its first."""
         return self._manifest["streams"].get(stream, -1)
@@ -130,12 +154,21 @@ class Store:
                 rows.withColumn(_LOAD, F.lit(load)), allowMissingColumns=True
             )
             rows, loads = _conform(_latest_versions(versions, table), table), loads[:-merged]
-        writer = rows.write
-        if table.time_column:
-            dated = rows.withColumn(DAY_COLUMN, utc_day(table.time_column))
-            writer = dated.write.partitionBy(DAY_COLUMN)
-        writer.parquet(f"{self.root}/{table.name}/{_LOAD}={load}")
-        return {"changes": changes, "loads": [*loads, load]}
+        days = [DAY_COLUMN] if table.time_column else []
+        if days:
+            rows = rows.withColumn(DAY_COLUMN, utc_day(table.time_column))
+        if table.looked_up_by:
+            rows = rows.sortWithinPartitions(*days, *table.looked_up_by)
+        rows.write.parquet(f"{self.root}/{table.name}/{_LOAD}={load}", partitionBy=days)
+        loads = [*loads, load]
+        return {"changes": changes, "loads": loads, "highest": self._highest_after(table, load)}
+
+    def _highest_after(self, table: Table, load: str) -> dict[str, int | None]:
+        maxima = [
+            F.greatest(F.max(column), F.lit(self.highest(table, column))).alias(column)
+            for column in table.tracked
+        ]
+        return self._versions(table, [load]).agg(*maxima).first().asDict() if maxima else {}
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -164,6 +197,15 @@ def around(rows: DataFrame, seconds: int = 0) -> Column:
     return on_those_days & F.col("ts").between(start, end)
 
 
+def covering(rows: DataFrame, column: str) -> Column:
+    """A condition that Parquet statistics can test, and that holds for a column's values in
+    ``rows``: a list of them if they are few, and otherwise their range."""
+    values = [row[0] for row in rows.select(column).distinct().take(_LISTED_VALUES + 1)]
+    if len(values) <= _LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def onwards(rows: DataFrame, seconds: int = 0) -> Column:
     """A condition for :meth:`Store.read`: from ``seconds`` before the rows' earliest ``ts`` on."""
     (earliest,) = rows.agg(F.min(F.unix_micros("ts"))).first()
@@ -201,8 +243,11 @@ def _latest_versions(versions: DataFrame, table: Table) -> DataFrame:
         return versions
     values = versions.drop(*table.keys, _LOAD, DAY_COLUMN).columns
     recency = F.struct(_LOAD, F.isnull(_RETRACTED))
-    return (
-        versions.groupBy(*table.keys)
+    is_keyed = F.isnotnull(table.keys[0]) if table.optional_key else F.lit(True)
+    latest = (
+        versions.where(is_keyed)
+        .groupBy(*table.keys)
         .agg(F.max_by(F.struct(*values), recency).alias("latest"))
         .select(*table.keys, "latest.*")
     )
+    return latest.unionByName(versions.where(~is_keyed).select(*latest.columns))

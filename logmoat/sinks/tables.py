@@ -5,29 +5,41 @@ from logmoat.operators.novelty import BASELINE_KEYS
 from logmoat.sinks.store import Table
 from logmoat.sources.tables import SCHEMAS
 
-# Scored events of every feed. origin_id and item_no name a batch and position, or a line.
+# Scored events of every feed. origin_id and item_no name a batch and position, or a line. Only
+# an event that a later load may revise has an event_key.
 EVENTS = Table(
     "events",
-    """feed string, origin_id bigint, item_no int, log_file string, ts timestamp, source string,
+    """feed string, origin_id bigint, item_no bigint, log_file string, ts timestamp, source string,
     host string, actor string, action string, target string, attrs_json string, label string,
     rule_id string, novel boolean, ml_prob double, anomaly double, score double, severity string,
-    reasons array<string>, opens_alert boolean""",
+    reasons array<string>, opens_alert boolean, event_key string""",
+    keys=("event_key",),
     time_column="ts",
+    optional_key=True,
 )
 # ts is the latest hit; feed, origin_id and item_no name the opening event. outcome says what the
 # last detection load to touch the alert did with it.
 ALERTS = Table(
     "alerts",
     f"""{SCHEMAS["stored_alerts"]},
-    first_ts timestamp, feed string, origin_id bigint, item_no int, outcome string,
-    previous_status string, last_remark string, updated_at timestamp, feedback_count bigint""",
+    first_ts timestamp, feed string, origin_id bigint, item_no bigint, outcome string,
+    previous_status string, last_remark string, updated_at timestamp, feedback_count bigint,
+    log_file string, mitre string, novel boolean""",
     keys=("alert_id",),
+    tracked=("alert_id",),
 )
 NOTIFICATIONS = Table(
     "notifications",
     """alert_id bigint, ts timestamp, host string, rule_id string, target string, severity string,
     score double, top_reasons array<string>""",
 )
+# What became of each notification. Those that were sent together share a delivery number.
+NOTIFIED = Table(
+    "notified",
+    f"{NOTIFICATIONS.schema}, sent boolean, delivery bigint, sent_micros bigint",
+    looked_up_by=("alert_id",),
+    tracked=("alert_id", "delivery", "sent_micros"),
+)
 
 # What is known of a host. The other columns of the table say which report each value came from.
 HOST_COLUMNS = ("host", "agent_id", "last_heartbeat", "status", "cpu_percent", "ram_mb", "os")
@@ -39,22 +51,27 @@ HOSTS = Table(
     cpu_report {_REPORT("double")}, ram_report {_REPORT("double")},
     os_report {_REPORT("string")}""",
     keys=("host",),
+    looked_up_by=("host",),
 )
 HOST_BASELINES = Table(
     "host_baselines",
     "host string, item_type string, item_value string, first_seen timestamp",
+    looked_up_by=("host",),
 )
 LIVE_BASELINES = Table(
     "live_baselines",
     "host string, item_type string, item_value string, first_seen timestamp, event_id bigint",
     keys=BASELINE_KEYS,
+    looked_up_by=("host",),
 )
 TELEMETRY = Table(
     "telemetry",
     f"""source string, origin_id bigint, item_no bigint, host string, ts timestamp, actor string,
     action string, target string, name string, pid bigint, ppid bigint, parent_name string,
     exe string, cmdline string, remote_ip string, remote_port int, attrs_json string,
-    rule_hits array<{RULE_HIT_TYPE}>, rule_ids array<string>, local_severity int""",
+    rule_hits array<{RULE_HIT_TYPE}>, rule_ids array<string>, local_severity int,
+    passed_rules array<string>""",
+    keys=("source", "origin_id", "item_no"),
     time_column="ts",
 )
 
@@ -64,5 +81,7 @@ QUARANTINE = Table("quarantine", SCHEMAS["ingest_batches"] + ", verdict string")
 
 # What has been loaded already, so that offering it again changes nothing.
 LOADED_BATCHES = Table("loaded_batches", "batch_id bigint, route string, verdict string")
-LOADED_UPLOADS = Table("loaded_uploads", "log_file string, fingerprint bigint")
+LOADED_UPLOADS = Table(
+    "loaded_uploads", "log_file string, fingerprint bigint", looked_up_by=("log_file",)
+)
 MERGED_HITS = Table("merged_hits", "event_id bigint")

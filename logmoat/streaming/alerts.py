@@ -31,8 +31,15 @@ from logmoat.streaming.runner import Changes, start_updates, unseen_rows
 _ALERT_COLUMNS = """event_id bigint, host string, rule_id string, target string,
     first_ts timestamp, last_ts timestamp, hit_count bigint, score double, severity string"""
 
-LIVE_ALERTS = Table("live_alerts", _ALERT_COLUMNS, keys=(*ALERT_KEYS, "event_id"))
-FRAGMENTS = Table("alert_fragments", f"{_ALERT_COLUMNS}, slot bigint", keys=(*ALERT_KEYS, "slot"))
+LIVE_ALERTS = Table(
+    "live_alerts", _ALERT_COLUMNS, keys=(*ALERT_KEYS, "event_id"), looked_up_by=("target",)
+)
+FRAGMENTS = Table(
+    "alert_fragments",
+    f"{_ALERT_COLUMNS}, slot bigint",
+    keys=(*ALERT_KEYS, "slot"),
+    looked_up_by=("target", "slot"),
+)
 BASELINES = replace(LIVE_BASELINES, name="alert_baselines")
 EVENT_HISTORY = Table(
     "event_history",

@@ -7,17 +7,18 @@ day-partitioned tables instead, and run the batch operators on the stretch that
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logmoat.functions.times import MICROS, micros_between, slot_number
+from logmoat.functions.times import HOUR, MICROS, micros_between, slot_number
 from logmoat.operators.churn import BURST_SECONDS, churn_bursts
 from logmoat.operators.endpoint_rules import FAILED_LOGON_BURST, burst_members, burst_triggers
 from logmoat.operators.novelty import first_sightings
 from logmoat.primitives.lookup import join_lookup, keep_matching
 from logmoat.rules.endpoint import Burst
-from logmoat.sinks.store import Store, Table, around, onwards, replacing
+from logmoat.scratch import materialize
+from logmoat.sinks.store import Store, Table, around, replacing
 from logmoat.sinks.tables import LIVE_BASELINES
 from logmoat.sources.tables import SCHEMAS
 from logmoat.streaming.runner import Changes, start_updates, start_upserts, unseen_rows
@@ -74,22 +75,31 @@ def watch_churn(changes: DataFrame, store: Store, interval: str | None = None) -
 
 
 def _churn_changes(store: Store, arrived: DataFrame) -> Changes:
-    """Replay each host from its earliest new change.
+    """Replay each spell of activity that has a new change, from the earliest such on.
 
     Bursts before that stand. What was pending then are the changes of the last ten seconds that
-    came after the latest of those bursts.
+    came after the latest of those bursts. The period read grows until all these spells end in it.
     """
-    recent = onwards(arrived, BURST_SECONDS)
-    history = store.read(FILE_CHANGES, recent)
-    new = unseen_rows(arrived, history, "change_id")
-    replay_from = new.groupBy("host").agg(F.min("ts").alias("replay_from"))
-
-    order = F.struct("ts", "change_id")
-    published = join_lookup(store.read(CHURN_BURSTS, recent), replay_from, ["host"])
+    new = unseen_rows(arrived, store.read(FILE_CHANGES, around(arrived)), "change_id")
+    reach = HOUR
+    while True:
+        period = around(new, reach + 2 * BURST_SECONDS)
+        history = store.read(FILE_CHANGES, period)
+        spells = materialize(_disturbed_spells(history, new))
+        if spells.where(F.col("slots_since_new") * BURST_SECONDS >= reach).isEmpty():
+            break
+        reach *= 8
+
+    def in_spells(rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("slot", slot_number("ts", BURST_SECONDS))
+        return join_lookup(slotted, spells, ["host", "slot"]).where(F.isnotnull("spell"))
+
+    order, spell = F.struct("ts", "change_id"), ["host", "spell"]
+    published = in_spells(store.read(CHURN_BURSTS, period))
     standing = published.where(F.col("ts") < F.col("replay_from"))
-    last_burst = standing.groupBy("host").agg(F.max(order).alias("last_burst"))
+    last_burst = standing.groupBy(spell).agg(F.max(order).alias("last_burst"))
     replayed = (
-        join_lookup(history, replay_from.join(last_burst, "host", "left"), ["host"])
+        join_lookup(in_spells(history), last_burst, spell)
         .where(micros_between("ts", "replay_from") <= BURST_SECONDS * MICROS)
         .where(F.isnull("last_burst") | (order > F.col("last_burst")))
         .select(*FILE_CHANGES.columns)
@@ -97,3 +107,25 @@ def _churn_changes(store: Store, arrived: DataFrame) -> Changes:
     bursts = churn_bursts(replayed.unionByName(new))
     displaced = published.where(F.col("ts") >= F.col("replay_from"))
     return {FILE_CHANGES: new, CHURN_BURSTS: replacing(CHURN_BURSTS, displaced, bursts)}
+
+
+def _disturbed_spells(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The ten-second slots of every spell with a new change.
+
+    A spell is a run of slots in which a host has changes. An empty slot is a pause of more than ten
+    seconds, across which no change can affect a burst.
+    """
+    changes = new.select("host", "ts", F.col("ts").alias("new_ts")).unionByName(
+        history.select("host", "ts"), allowMissingColumns=True
+    )
+    slot = F.col("slot")
+    in_spell = Window.partitionBy("host", "spell")
+    latest_new = F.max(F.when(F.isnotnull("new_ts"), slot)).over(in_spell.orderBy(slot))
+    return (
+        changes.groupBy("host", slot_number("ts", BURST_SECONDS).alias("slot"))
+        .agg(F.min("new_ts").alias("new_ts"))
+        .withColumn("spell", slot - F.row_number().over(Window.partitionBy("host").orderBy(slot)))
+        .withColumn("replay_from", F.min("new_ts").over(in_spell))
+        .select("host", slot, "spell", "replay_from", (slot - latest_new).alias("slots_since_new"))
+        .where(F.isnotnull("replay_from"))
+    )

@@ -1,28 +1,43 @@
 """Live feeds into the store's tables of events, hosts and alerts.
 
 Stored alerts have ids that analysts refer to, so they are never split or withdrawn: a hit that
-arrives late joins the latest alert of its key. Run one of these jobs per store at a time.
+arrives late joins the alert that was running at its time. Run one of these jobs per store at a time.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logmoat.functions.json_values import allow_repeated_members
-from logmoat.jobs.ingest import ingest_batches, web_record_changes
+from logmoat.functions.times import MINUTE, slot_number
+from logmoat.jobs.alert_store import send_notifications
+from logmoat.jobs.ingest import ingest_agent_batches, ingest_batches, web_record_changes
+from logmoat.jobs.recording import event_key
 from logmoat.ml.bundle import Bundle
+from logmoat.operators import labelling
+from logmoat.operators.cleaning import normalize_fields, with_url_parts
+from logmoat.primitives.lookup import join_lookup, keep_matching
 from logmoat.rules.web import Signature
-from logmoat.sinks.store import Store
+from logmoat.scratch import materialize
+from logmoat.sinks.store import Store, Table, around
+from logmoat.sinks.tables import NOTIFICATIONS, NOTIFIED
+from logmoat.sources.access_log import parse_access_lines
 from logmoat.sources.posted_batches import WEB_HOST
-from logmoat.streaming.runner import start_batches, start_updates
-from logmoat.streaming.web import describe_lines
+from logmoat.sources.records import REQUEST_FIELDS, parsed_requests
+from logmoat.streaming.runner import Changes, start_batches, start_updates
 
 ACCESS_LOG_FEED = "access_log"
+# The login attempts of a followed log, as first labelled. Repeats have the same request hash.
+LOGIN_ATTEMPTS = Table(
+    "login_attempts",
+    """origin_id bigint, event_key string, request bigint, minute bigint, ts timestamp, ip string,
+    method string, raw_url string, path string, status int, ua string, label string,
+    rule_ids array<string>""",
+    time_column="ts",
+)
 
-_RECORD_FIELDS = ("ts", "ip", "method", "raw_url", "path", "status", "ua", "label", "rule_ids")
+_BURST_KEYS = ["ip", "minute"]
 
 
 def watch_posted_batches(
@@ -33,11 +48,26 @@ def watch_posted_batches(
     def load(arrived: DataFrame, _: int) -> None:
         ingest_batches(store, arrived, bundle)
 
-    # Micro-batches run in a copy of the session, which is made when the stream starts.
-    allow_repeated_members(batches.sparkSession)
     return start_batches(batches, store, "posted_batches", load, interval)
 
 
+def watch_urgent_alerts(
+    batches: DataFrame, store: Store, interval: str | None = None, outbox: str | None = None
+) -> StreamingQuery:
+    """Load posted telemetry as it arrives, and notify once for each urgent alert that it opens.
+
+    Messages go to ``outbox``, by default a folder in the store; see :func:`send_notifications`.
+    """
+
+    def load(arrived: DataFrame, _: int) -> None:
+        ingest_agent_batches(store, arrived)
+        is_recent = F.col("alert_id") > (store.highest(NOTIFIED, "alert_id") or 0)
+        opened = store.read(NOTIFICATIONS, is_recent)
+        send_notifications(store, opened, outbox or f"{store.root}/outbox")
+
+    return start_batches(batches, store, "urgent_alerts", load, interval)
+
+
 def watch_access_log(
     lines: DataFrame,
     store: Store,
@@ -45,12 +75,50 @@ def watch_access_log(
     bundle: Bundle | None = None,
     signatures: Sequence[Signature] | None = None,
 ) -> StreamingQuery:
-    """Label and score each arriving access-log line, store it as an event and raise alerts."""
-    records = describe_lines(lines, signatures).select(
-        F.col("line_id").alias("origin_id"),
-        F.lit(1).alias("item_no"),
-        F.lit(WEB_HOST).alias("host"),
-        *_RECORD_FIELDS,
+    """Label and score each arriving access-log line, store it as an event and raise alerts.
+
+    Login bursts are counted across batches. With the fifth distinct attempt of a client's minute,
+    the stored events of the earlier ones become brute force too.
+    """
+    requests = normalize_fields(parsed_requests(parse_access_lines(lines)))
+    requests = with_url_parts(requests.withColumn("request", F.xxhash64(*REQUEST_FIELDS)))
+    is_attempt = labelling.is_auth_post() & F.isnotnull("ts")
+    records = labelling.apply_signatures(requests, signatures).withColumns(
+        {
+            "origin_id": F.col("line_id"),
+            "minute": slot_number("ts", MINUTE),
+            "event_key": F.when(is_attempt, event_key("line_id", "request")),
+        }
+    )
+
+    def changes_for(arrived: DataFrame) -> Changes:
+        constants = {"item_no": F.lit(1), "host": F.lit(WEB_HOST)}
+        judged = _with_bursts(store, arrived).withColumns(constants)
+        changes = web_record_changes(store, judged, ACCESS_LOG_FEED, bundle)
+        return {LOGIN_ATTEMPTS: arrived.where(F.isnotnull("event_key")), **changes}
+
+    narrow = records.select(*LOGIN_ATTEMPTS.columns)
+    return start_updates(narrow, store, ACCESS_LOG_FEED, changes_for, interval)
+
+
+def _with_bursts(store: Store, arrived: DataFrame) -> DataFrame:
+    """The arrived records with their final labels, and the stored attempts whose label changes."""
+    is_attempt = F.isnotnull("event_key")
+    attempts = arrived.where(is_attempt)
+    history = store.read(LOGIN_ATTEMPTS, around(attempts, MINUTE), attempts.select(_BURST_KEYS))
+    both = attempts.unionByName(history.withColumn("is_old", F.lit(True)), allowMissingColumns=True)
+    enough = labelling.BRUTE_FORCE_POSTS
+    bursts = materialize(
+        both.groupBy(*_BURST_KEYS, "request")
+        .agg(F.count("*").alias("lines"), F.max("is_old").alias("is_old"))
+        .groupBy(*_BURST_KEYS)
+        .agg(
+            F.sum("lines").alias("lines"),
+            (F.count("*") >= enough).alias("in_burst"),
+            (F.count("is_old") < enough).alias("is_new_burst"),
+        )
+        .where("in_burst")
     )
-    changes_for = partial(web_record_changes, store, feed=ACCESS_LOG_FEED, bundle=bundle)
-    return start_updates(records, store, ACCESS_LOG_FEED, changes_for, interval)
+    overtaken = keep_matching(history, bursts.where("is_new_burst").select(_BURST_KEYS))
+    marked = join_lookup(arrived.unionByName(overtaken), bursts, _BURST_KEYS, is_attempt, "lines")
+    return labelling.as_brute_force(marked, F.col("in_burst")).select(*arrived.columns)

@@ -1,7 +1,8 @@
 """Live jobs on web traffic.
 
 The aggregating jobs keep their state in Spark's state store. By default no row is ever too late,
-so that state is never dropped. Give ``max_lateness``, such as ``"12 hours"``, to bound it.
+so that state is never dropped. Give ``max_lateness``, such as ``"12 hours"``, to bound it. Rows
+that come later than that are left out of the figures, and counted in :data:`LATE_ROWS`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from logmoat.rules.web import Signature
 from logmoat.sinks.store import Store, Table
 from logmoat.sources.access_log import parse_access_lines
 from logmoat.sources.records import REQUEST_FIELDS, parsed_requests
-from logmoat.streaming.runner import start_upserts, with_trigger
+from logmoat.streaming.runner import Changes, start_updates, start_upserts, with_trigger
 
 FORWARDED_COLUMNS = (
     "line_id", "ip", "ts", "method", "raw_url", "decoded_url", "path", "status", "ua",
@@ -37,6 +38,8 @@ CLIENT_BUCKETS = Table(
     ratio_4xx double""",
     keys=("ip", "bucket_start"),
 )
+# Per micro-batch: how many rows came too late for a period of the named output table.
+LATE_ROWS = Table("late_rows", "output string, period_start timestamp, late_rows bigint")
 
 
 def describe_lines(lines: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
@@ -76,7 +79,9 @@ def watch_brute_force(
         )
         .where(F.col("auth_posts") >= BRUTE_FORCE_POSTS)
     )
-    return start_upserts(verdicts, store, BRUTE_FORCE_VERDICTS, interval)
+    return _start(
+        verdicts, posts.select("minute_start"), store, BRUTE_FORCE_VERDICTS, interval, max_lateness
+    )
 
 
 def watch_clients(
@@ -104,7 +109,41 @@ def watch_clients(
             (F.count_if(status.between(400, 499)) / total).alias("ratio_4xx"),
         )
     )
-    return start_upserts(buckets, store, CLIENT_BUCKETS, interval)
+    return _start(
+        buckets, timed.select("bucket_start"), store, CLIENT_BUCKETS, interval, max_lateness
+    )
+
+
+def _start(
+    updates: DataFrame,
+    periods: DataFrame,
+    store: Store,
+    table: Table,
+    interval: str | None,
+    max_lateness: str | None,
+) -> StreamingQuery:
+    """Mirror an aggregation in a table. ``periods`` has the period start of each of its input rows.
+
+    With a lateness bound, the periods are also counted behind the same watermark. A period that
+    has rows in a batch but no update of that count is closed, so those rows were late.
+    """
+    if not max_lateness:
+        return start_upserts(updates, store, table, interval)
+    arrivals = periods.toDF("period_start")
+    accepted = _bounded(arrivals, "period_start", max_lateness).groupBy("period_start").count()
+    tallies = accepted.unionByName(arrivals, allowMissingColumns=True)
+
+    def changes_for(rows: DataFrame) -> Changes:
+        late = (
+            rows.where(F.isnotnull("period_start"))
+            .groupBy(F.lit(table.name).alias("output"), "period_start")
+            .agg(F.count("*").alias("late_rows"), F.max("count").alias("accepted"))
+            .where(F.isnull("accepted"))
+        )
+        return {table: rows.where(F.isnull("period_start")), LATE_ROWS: late}
+
+    both = updates.unionByName(tallies, allowMissingColumns=True)
+    return start_updates(both, store, table.name, changes_for, interval)
 
 
 def _bounded(stream: DataFrame, time_column: str, max_lateness: str | None) -> DataFrame:

@@ -3,7 +3,8 @@
 import json
 import re
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import unquote_plus, urlsplit
 from xml.etree import ElementTree
@@ -190,6 +191,33 @@ def agent_alerts(batches):
     ]
 
 
+def alert_notifications(batches):
+    """The urgent alerts of posted telemetry, and which pass the rate limit."""
+    reasons = {(e["batch_id"], e["event_no"]): e["reasons"] for e, _ in scored_agent_events(batches)}
+    urgent = [alert for alert in agent_alerts(batches) if alert["severity"] != "MEDIUM"]
+    last_sent = None
+    for alert in sorted(urgent, key=itemgetter("first_ts", "batch_id", "event_no")):
+        ts = alert.pop("first_ts")
+        sent = last_sent is None or ts - last_sent >= timedelta(seconds=5)
+        last_sent = ts if sent else last_sent
+        del alert["last_ts"], alert["hit_count"], alert["status"]
+        top_reasons = reasons[alert["batch_id"], alert["event_no"]][:3]
+        yield {**alert, "ts": ts, "top_reasons": top_reasons, "sent": sent}
+
+
+def host_changes(batches, seconds=3):
+    """Build the whole registry anew at every look that follows a batch."""
+    epoch, step = datetime.fromtimestamp(0, UTC), timedelta(seconds=seconds)
+    previous = {}
+    for look in sorted({epoch - (epoch - batch["received_at"]) // step * step for batch in batches}):
+        for host in host_registry([batch for batch in batches if batch["received_at"] <= look]):
+            del host["status"], host["os"]
+            before, previous[host["host"]] = previous.get(host["host"]), host["last_heartbeat"]
+            if before != host["last_heartbeat"]:
+                change = "heartbeat" if before else "registered"
+                yield {**host, "seen_at": look, "change_type": change, "previous_heartbeat": before}
+
+
 def host_registry(batches):
     by_host = defaultdict(list)
     for batch, body, _, event in accepted_events(batches, "agent"):

@@ -1,6 +1,7 @@
 """File churn, the combined telemetry feed and the live views."""
 
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -9,6 +10,7 @@ from logmoat.operators.churn import churn_bursts
 from logmoat.operators.endpoint_rules import burst_members
 from logmoat.operators.polls import new_processes, process_lineages
 from logmoat.plans import endpoints
+from logmoat.rules.endpoint import load_endpoint_rules
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import TELEMETRY
 from logmoat.sources.tables import read_table
@@ -92,6 +94,19 @@ def test_fleet_feed_is_the_collectors_events_with_their_rule_hits(spark, tables,
     assert_same_rows(endpoints.endpoint_agent_detection(spark, data_dir), expected)
 
 
+def test_fleet_alerts_are_those_of_the_collectors_events(spark, tables, data_dir):
+    events = sorted(expected_feed(data_dir), key=itemgetter("ts", "source", "poll_id", "item_no"))
+    expected = stated_rows("stream_endpoint_alerts", as_table := tables(agent_events=events))
+    novel = {row["event_id"] for row in stated_rows("stream_host_novelty", as_table)}
+    techniques = {rule.rule_id: rule.mitre for rule in load_endpoint_rules()}
+    for row in expected:
+        row |= {"novel": row["event_id"] in novel, "mitre": techniques[row["rule_id"]]}
+        event = events[row.pop("event_id") - 1]
+        row |= {"source": event["source"], "origin_id": event["poll_id"], "item_no": event["item_no"]}
+    assert expected
+    assert_same_rows(endpoints.endpoint_polls_to_alerts(spark, data_dir), expected)
+
+
 def test_stored_telemetry_has_no_secrets_and_no_repeats(spark, awkward_dir, tmp_path):
     inputs = [read_table(spark, awkward_dir, name) for name in ("host_polls", "file_events")]
     store = Store(spark, tmp_path)

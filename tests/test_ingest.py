@@ -44,6 +44,18 @@ def test_host_registry_matches_brute_force(spark, data_dir):
     assert_same_rows(plans.host_registry_upsert(spark, data_dir), expected)
 
 
+def test_host_changes_match_brute_force(spark, data_dir):
+    expected = list(brute_force.host_changes(table_rows(data_dir, "ingest_batches")))
+    assert_same_rows(plans.host_change_feed(spark, data_dir), expected)
+
+
+def test_host_changes_can_start_after_a_look(spark, tables):
+    batches = [posted({"action": "x"}, second=second) for second in (0, 0.5, 3, 3.5)]
+    feed = plans.host_change_feed(spark, tables(ingest_batches=batches), after=at(0))
+    changes = {row["seen_at"]: row["previous_heartbeat"] for row in rows_of(feed)}
+    assert changes == {at(3): at(0), at(6): at(3)}
+
+
 def test_refused_batches_are_quarantined_and_accepted_ones_typed(spark, tmp_path):
     batches = [posted({"action": "a", "pid": "12"}), posted({}), posted({}, route="weblog")]
     ingest.split_batches(frame("ingest_batches", batches), tmp_path)

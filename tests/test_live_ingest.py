@@ -5,13 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from logmoat.plans.ingest import posted_alerts
+from logmoat.plans.live import stream_alert_notifications
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import ALERTS, EVENTS, LOADED_BATCHES
 from logmoat.sources.growing_files import follow_log_lines
 from logmoat.sources.tables import stream_table, table_path
-from logmoat.streaming.ingest import watch_access_log, watch_posted_batches
+from logmoat.streaming.ingest import watch_access_log, watch_posted_batches, watch_urgent_alerts
 from tests import brute_force
-from tests.builders import access_line, arrow_table, at, table_rows
+from tests.builders import access_line, arrow_table, at, posted, table_rows
 from tests.comparison import assert_same_rows
 
 
@@ -45,3 +46,34 @@ def test_a_followed_log_keeps_an_alert_running_across_restarts(spark, scoring_bu
         watch_access_log(followed, store, bundle=scoring_bundle).awaitTermination()
     assert dict(store.read(EVENTS).groupBy("label").count().collect()) == {"sqli": 3, "benign": 1}
     assert dict(store.read(ALERTS).select("alert_id", "hit_count").collect()) == {1: 2, 2: 1}
+
+
+def test_a_login_burst_is_found_across_deliveries_and_restarts(spark, tmp_path):
+    log = tmp_path / "access.log"
+    for seconds, expected in (((0, 1, 1, 1, 2), {"benign": 5}), ((3, 4, 60), {"benign": 1, "brute_force": 7})):
+        with log.open("a") as file:
+            print(*(access_line("/login", method="POST", second=s) for s in seconds), sep="\n", file=file)
+        store = Store(spark, tmp_path / "store")
+        watch_access_log(follow_log_lines(spark, log), store).awaitTermination()
+        assert dict(store.read(EVENTS).groupBy("label").count().collect()) == expected
+
+
+def test_notifications_match_brute_force(spark, data_dir):
+    expected = list(brute_force.alert_notifications(table_rows(data_dir, "ingest_batches")))
+    assert expected
+    assert_same_rows(stream_alert_notifications(spark, data_dir), expected)
+
+
+def test_the_notification_limit_is_remembered_across_restarts(spark, tmp_path):
+    def urgent(host, second):
+        event = {"host": host, "action": "x", "rule_hits": [{"severity": 100}]}
+        return {**posted(event, second=second), "batch_id": second}
+
+    inbox = Path(table_path(tmp_path, "ingest_batches"))
+    inbox.mkdir()
+    for no, delivery in enumerate([[urgent("a", 0)], [urgent("b", 4), urgent("c", 5), urgent("a", 20)]]):
+        pq.write_table(arrow_table("ingest_batches", delivery), inbox / f"{no}.parquet")
+        arriving = stream_table(spark, tmp_path, "ingest_batches")
+        watch_urgent_alerts(arriving, Store(spark, tmp_path / "store")).awaitTermination()
+    outbox = spark.read.json(str(tmp_path / "store" / "outbox"))
+    assert sorted(outbox.select("delivery", "host").collect()) == [(1, "a"), (2, "c")]

@@ -1,6 +1,7 @@
 """Live jobs end up with the batch result, whatever the arrival order, batches and restarts."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ import pytest
 from logmoat.rules.endpoint import EndpointRule
 from logmoat.sinks.store import Store
 from logmoat.sinks.tables import LIVE_BASELINES
+from logmoat.sources import growing_files
 from logmoat.sources.growing_files import follow_log_lines
 from logmoat.sources.tables import stream_table, table_path
 from logmoat.streaming import alerts, endpoint, web
 from tests.builders import access_line, arrow_table, at, table_rows
-from tests.comparison import assert_same_rows, rows_of, stated_rows
+from tests.comparison import assert_same_rows, parquet_scans, rows_of, stated_rows
 
 JOBS = {
     "stream_brute_force": ("web_requests", web.watch_brute_force, web.BRUTE_FORCE_VERDICTS),
@@ -72,12 +74,14 @@ def test_a_verdict_appears_with_the_fifth_distinct_post(deliver):
     assert (verdict["auth_posts"], verdict["first_ts"]) == (5, at(0))
 
 
-def test_a_lateness_bound_closes_old_buckets(deliver):
-    for seconds in ((0, 7_200), (1, 7_000)):
+def test_a_lateness_bound_closes_old_buckets_and_counts_late_rows(spark, deliver, tmp_path):
+    for seconds in ((0, 7_200), (1, 1, 2, 7_000)):
         rows = [{"ts": at(second)} for second in seconds]
         buckets = deliver("stream_client_windows", rows, max_lateness="1 hour")
     counts = {row["bucket_start"]: row["requests"] for row in buckets}
     assert counts == {at(0): 1, at(6_900): 1, at(7_200): 1}
+    late = rows_of(Store(spark, tmp_path / "store").read(web.LATE_ROWS))
+    assert late == [{"output": "client_buckets", "period_start": at(0), "late_rows": 3}]
 
 
 def test_late_changes_displace_published_bursts(deliver):
@@ -92,6 +96,17 @@ def test_late_changes_displace_published_bursts(deliver):
     assert fired(changes(range(41, 80), 9)) == [39, 79]
 
 
+def test_a_replay_follows_a_long_spell_to_its_end_and_no_further(spark, deliver):
+    spell = [{"ts": at(no / 5)} for no in range(20_000)]
+    changes = spell + [{"ts": at(200_000 + no * 60)} for no in range(150_000)]
+    deliver("stream_file_churn", changes)
+    with parquet_scans(spark) as scans:
+        bursts = deliver("stream_file_churn", [{"change_id": 0, "ts": at(-1)}])
+    assert sorted(row["change_id"] for row in bursts) == list(range(39, len(spell), 40))
+    # A sort reads its input twice, first to choose its ranges.
+    assert max(scan.rows for scan in scans) <= 2 * len(spell)
+
+
 def test_late_events_merge_alerts_and_revoke_novelty(deliver):
     rules = [
         EndpointRule("CHURN", "Churn", 90, "", {"action": "file_churn"}),
@@ -111,11 +126,11 @@ def test_late_events_merge_alerts_and_revoke_novelty(deliver):
 
 @pytest.fixture
 def follow(spark, tmp_path):
-    """Catch up with the folder ``logs`` and return all paths forwarded so far."""
+    """Catch up with the folder ``logs``, or a file in it; return all paths forwarded so far."""
     (tmp_path / "logs").mkdir()
 
-    def run(**options):
-        lines = follow_log_lines(spark, tmp_path / "logs", split_bytes=150, **options)
+    def run(name="", **options):
+        lines = follow_log_lines(spark, tmp_path / "logs" / name, split_bytes=150, **options)
         web.forward_requests(lines, tmp_path / "out").awaitTermination()
         forwarded = spark.read.schema("path string").parquet(str(tmp_path / "out"))
         return sorted(row.path for row in forwarded.collect())
@@ -139,6 +154,52 @@ def test_following_survives_partial_lines_and_rotation(follow, tmp_path):
     assert follow() == follow() == ["/a", "/b", "/b", "/c", "/d"] + ["/e"] * 7
 
 
+@pytest.mark.parametrize("followed", ["", "access.log"])
+def test_generations_with_the_same_first_line_are_told_apart(follow, tmp_path, followed):
+    def lines(*paths):
+        return "".join(access_line(path) + "\n" for path in paths)
+
+    log = tmp_path / "logs" / "access.log"
+    append(log, "# access log\n" + lines("/a1", "/a2"))
+    assert follow(followed) == ["/a1", "/a2"]
+    append(log, lines("/a3"))
+    log.rename(log.with_suffix(".1"))
+    append(log, "# access log\n" + lines("/b1", "/b2", "/b3"))
+    assert follow(followed) == ["/a1", "/a2", "/a3", "/b1", "/b2", "/b3"]
+
+
+@pytest.mark.parametrize("followed", ["", "log"])
+@pytest.mark.parametrize("rotate", [Path.rename, shutil.copy])
+def test_any_series_of_appends_and_rotations_gives_each_line_once(tmp_path, followed, rotate):
+    dice, log = random.Random(4), tmp_path / "log"
+    reader = growing_files._Reader(str(tmp_path / followed), from_end=False, split_bytes=7)
+    offset, written, delivered = reader.initialOffset(), [], []
+
+    def write(*lines):
+        written.extend(lines)
+        append(log, "".join(f"{line}\n" for line in lines))
+
+    write("header", "first")
+    for step in range(60):
+        write(*(f"{step}.{no}" for no in range(dice.randrange(3))))
+        if step and dice.random() < 0.4:
+            rotate(log, log.with_suffix(f".{step}"))
+            log.write_text("")
+            write("header", *(f"{step}+{no}" for no in range(dice.randint(1, 6))))
+        start, offset = offset, reader.latestOffset()
+        batches = [batch for part in reader.partitions(start, offset) for batch in reader.read(part)]
+        delivered += [line.decode() for batch in batches for line in batch["line"].tolist()]
+        assert sorted(delivered) == sorted(written)
+
+
+def test_unchanged_files_are_not_opened_again(tmp_path, monkeypatch):
+    append(tmp_path / "log", "line\n")
+    reader = growing_files._Reader(str(tmp_path), from_end=False, split_bytes=100)
+    offset = reader.latestOffset()
+    monkeypatch.setattr(reader, "_checksum", None)
+    assert reader.partitions(offset, reader.latestOffset()) == []
+
+
 def test_following_can_start_at_the_end(follow, tmp_path):
     log = tmp_path / "logs" / "access.log"
     append(log, access_line("/old") + "\n")
