@@ -79,6 +79,7 @@ def ingest_agent_batches(store: Store, batches: DataFrame) -> None:
     )
     hits = alerts.endpoint_hits(alerts.with_evidence(scored, _AGENT_EVIDENCE))
     changed = recording.alert_changes(store, hits)
+    opened = recording.inserted(changed).withColumn("ts", F.col("first_ts"))
     store.commit(
         {
             **_batch_records(validated),
@@ -86,7 +87,7 @@ def ingest_agent_batches(store: Store, batches: DataFrame) -> None:
             tables.HOST_BASELINES: unseen,
             tables.EVENTS: recording.with_opens_alert(scored, changed),
             tables.ALERTS: changed,
-            tables.NOTIFICATIONS: urgent_alerts(recording.inserted(changed)),
+            tables.NOTIFICATIONS: urgent_alerts(opened),
         }
     )
 
