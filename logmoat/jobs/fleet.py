@@ -40,7 +40,8 @@ def detect_on_fleet(
     rules: Sequence[EndpointRule] | None = None,
 ) -> None:
     """Add the collectors' events, tagged with rule hits, to the telemetry table."""
-    store.commit({tables.TELEMETRY: _detect(store, polls, file_changes, rules).where(_HAS_NEW_HITS)})
+    detected = _detect(store, polls, file_changes, rules)
+    store.commit({tables.TELEMETRY: detected.where(_HAS_NEW_HITS)})
 
 
 def alert_on_fleet(

@@ -56,7 +56,8 @@ class TrainingSet:
         """
         rows = sum(self.class_sizes.values())
         piece = max(_COPIES_IN_ONE_PIECE, math.isqrt(rows))
-        pieces = self.distinct.withColumn("count", F.explode(F.sequence("count", F.lit(1), F.lit(-piece))))
+        countdown = F.sequence("count", F.lit(1), F.lit(-piece))
+        pieces = self.distinct.withColumn("count", F.explode(countdown))
         copies = F.array_repeat(F.lit(1.0), F.least("count", F.lit(piece)).cast("int"))
         return self._arranged(pieces, rows, "count").select(
             *self.features, "y", F.explode(copies).alias("weight")

@@ -147,7 +147,8 @@ def continuing_overlap(
         shifted("ts", gap_seconds).alias("first_ts"),
         F.struct("alert_id", start).alias("span"),
     )
-    backwards = Window.partitionBy(*ALERT_KEYS).orderBy(F.desc("first_ts"), F.asc_nulls_last("span"))
+    latest_first = [F.desc("first_ts"), F.asc_nulls_last("span")]
+    backwards = Window.partitionBy(*ALERT_KEYS).orderBy(*latest_first)
     reaches = F.col("last_ts") >= F.col("nearest.start")
     return (
         fresh.unionByName(spans, allowMissingColumns=True)

@@ -41,7 +41,7 @@ def access_log_follow(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that followed access logs add to the store, and which of them open an alert.
 
-    Lines are labelled by signatures and login bursts, and scored with models trained on the archive.
+    Lines are labelled by signatures and login bursts, and scored by models of the archive.
     """
     lines = stream_table(spark, data_dir, "log_lines", spread=True)
     job = partial(ingest.watch_access_log, bundle=archive_scoring_bundle(spark, data_dir))

@@ -36,8 +36,8 @@ def join_lookup(
     lookup that is about as large as the table.
 
     ``row_count`` names a column of the lookup that says how many rows have each key. It spares
-    probing ``rows`` for hot keys, and is not attached. Where ``candidates`` is given, only rows that
-    satisfy it can match. The rest skip the shuffle, for which ``rows`` should be stored.
+    probing ``rows`` for hot keys, and is not attached. Where ``candidates`` is given, only rows
+    that satisfy it can match. The rest skip the shuffle, for which ``rows`` should be stored.
     """
     keys, spark = list(keys), rows.sparkSession
     stored = materialize(lookup)

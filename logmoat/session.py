@@ -1,10 +1,13 @@
 """Spark session set-up."""
 
+import threading
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
@@ -34,6 +37,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).parent
+_SHIPPING_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +58,21 @@ def adopt_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so they need not have it."""
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}.zip")
+    with _SHIPPING_LOCK:
+        # A package that is not a folder was submitted as an archive, and has been sent already.
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for file in _PACKAGE.rglob("*"):
+                if file.suffix in (".py", ".toml"):
+                    bundle.writestr(str(file.relative_to(_PACKAGE.parent)), file.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

@@ -1,7 +1,7 @@
 """Live feeds into the store's tables of events, hosts and alerts.
 
 Stored alerts have ids that analysts refer to, so they are never split or withdrawn: a hit that
-arrives late joins the alert that was running at its time. Run one of these jobs per store at a time.
+arrives late joins the alert that was running at its time. A store takes one such job at a time.
 """
 
 from collections.abc import Sequence

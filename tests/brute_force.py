@@ -193,7 +193,8 @@ def agent_alerts(batches):
 
 def alert_notifications(batches):
     """The urgent alerts of posted telemetry, and which pass the rate limit."""
-    reasons = {(e["batch_id"], e["event_no"]): e["reasons"] for e, _ in scored_agent_events(batches)}
+    position = itemgetter("batch_id", "event_no")
+    reasons = {position(event): event["reasons"] for event, _ in scored_agent_events(batches)}
     urgent = [alert for alert in agent_alerts(batches) if alert["severity"] != "MEDIUM"]
     last_sent = None
     for alert in sorted(urgent, key=itemgetter("first_ts", "batch_id", "event_no")):
@@ -201,7 +202,7 @@ def alert_notifications(batches):
         sent = last_sent is None or ts - last_sent >= timedelta(seconds=5)
         last_sent = ts if sent else last_sent
         del alert["last_ts"], alert["hit_count"], alert["status"]
-        top_reasons = reasons[alert["batch_id"], alert["event_no"]][:3]
+        top_reasons = reasons[position(alert)][:3]
         yield {**alert, "ts": ts, "top_reasons": top_reasons, "sent": sent}
 
 
@@ -209,7 +210,8 @@ def host_changes(batches, seconds=3):
     """Build the whole registry anew at every look that follows a batch."""
     epoch, step = datetime.fromtimestamp(0, UTC), timedelta(seconds=seconds)
     previous = {}
-    for look in sorted({epoch - (epoch - batch["received_at"]) // step * step for batch in batches}):
+    looks = {epoch - (epoch - batch["received_at"]) // step * step for batch in batches}
+    for look in sorted(looks):
         for host in host_registry([batch for batch in batches if batch["received_at"] <= look]):
             del host["status"], host["os"]
             before, previous[host["host"]] = previous.get(host["host"]), host["last_heartbeat"]

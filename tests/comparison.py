@@ -43,12 +43,13 @@ def run_selected_queries(
     Small queries spend most of their time waiting, so several run at once.
     """
     tests = [item for item in request.session.items if item.path == request.path]
+    tests = [test for test in tests if "name" in test.fixturenames]
 
     def run(name: str) -> list[dict]:
         return rows_of(named_queries()[name](spark, data_dir))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        names = sorted({test.callspec.params["name"] for test in tests if "name" in test.fixturenames})
+        names = sorted({test.callspec.params["name"] for test in tests})
         return {name: pool.submit(run, name) for name in names}
 
 
@@ -80,7 +81,8 @@ def parquet_scans(spark: SparkSession) -> Iterator[list[Scan]]:
     scans, before = [], last_execution()
     yield scans
     for number in range(before + 1, last_execution() + 1):
-        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(number).toSeq())}
+        reported = as_java(history.executionMetrics(number).toSeq())
+        values = {pair._1(): pair._2() for pair in reported}
         for node in as_java(history.planGraph(number).allNodes()):
             if node.name().startswith("Scan parquet"):
                 ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}

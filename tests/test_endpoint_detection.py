@@ -102,7 +102,7 @@ def test_fleet_alerts_are_those_of_the_collectors_events(spark, tables, data_dir
     for row in expected:
         row |= {"novel": row["event_id"] in novel, "mitre": techniques[row["rule_id"]]}
         event = events[row.pop("event_id") - 1]
-        row |= {"source": event["source"], "origin_id": event["poll_id"], "item_no": event["item_no"]}
+        row.update(source=event["source"], origin_id=event["poll_id"], item_no=event["item_no"])
     assert expected
     assert_same_rows(endpoints.endpoint_polls_to_alerts(spark, data_dir), expected)
 

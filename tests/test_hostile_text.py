@@ -27,7 +27,8 @@ def test_rules_that_repeat_a_group_search_very_long_urls(spark):
     regexes = [r"(?i)union(.|\n)*(select|$)", r"q=(?:un|ion|ab?)+END", r"q=(?:\p{L}|-)*STOP"]
     rules = [{"rule_id": str(no), "label": "x", "regex": regex} for no, regex in enumerate(regexes)]
     urls = [f"/?q=union{'a' * length}{end}" for length in (3, 100_000) for end in ("END", "STOP")]
-    requests = clean_requests(frame("web_requests", [{"url": u} for u in [*urls, "/" + "a" * 9_000]]))
+    urls.append("/" + "a" * 9_000)
+    requests = clean_requests(frame("web_requests", [{"url": url} for url in urls]))
     labelled = label_with_site_rules(requests, frame("site_rules", rules)).orderBy("request_id")
     assert [row.rule_ids for row in labelled.collect()] == [["0", "1"], ["0", "2"]] * 2 + [[]]
 

@@ -30,7 +30,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
 @pytest.mark.parametrize(
     "name, most", [("request_labels", 2), ("label_quality_metrics", 3), ("upload_top_attackers", 5)]
 )
-def test_large_lookups_do_not_compute_their_input_again(spark, awkward_dir, as_if_large, name, most):
+def test_large_lookups_do_not_recompute_their_input(spark, awkward_dir, as_if_large, name, most):
     with parquet_scans(spark) as scans:
         assert_same_rows(named_queries()[name](spark, awkward_dir), stated_rows(name, awkward_dir))
     assert 0 < sum("attacker_ip" not in scan.description for scan in scans) <= most

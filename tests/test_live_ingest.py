@@ -50,9 +50,11 @@ def test_a_followed_log_keeps_an_alert_running_across_restarts(spark, scoring_bu
 
 def test_a_login_burst_is_found_across_deliveries_and_restarts(spark, tmp_path):
     log = tmp_path / "access.log"
-    for seconds, expected in (((0, 1, 1, 1, 2), {"benign": 5}), ((3, 4, 60), {"benign": 1, "brute_force": 7})):
+    labels_after = {(0, 1, 1, 1, 2): {"benign": 5}, (3, 4, 60): {"benign": 1, "brute_force": 7}}
+    for seconds, expected in labels_after.items():
         with log.open("a") as file:
-            print(*(access_line("/login", method="POST", second=s) for s in seconds), sep="\n", file=file)
+            for second in seconds:
+                print(access_line("/login", method="POST", second=second), file=file)
         store = Store(spark, tmp_path / "store")
         watch_access_log(follow_log_lines(spark, log), store).awaitTermination()
         assert dict(store.read(EVENTS).groupBy("label").count().collect()) == expected
@@ -71,7 +73,8 @@ def test_the_notification_limit_is_remembered_across_restarts(spark, tmp_path):
 
     inbox = Path(table_path(tmp_path, "ingest_batches"))
     inbox.mkdir()
-    for no, delivery in enumerate([[urgent("a", 0)], [urgent("b", 4), urgent("c", 5), urgent("a", 20)]]):
+    deliveries = [[urgent("a", 0)], [urgent("b", 4), urgent("c", 5), urgent("a", 20)]]
+    for no, delivery in enumerate(deliveries):
         pq.write_table(arrow_table("ingest_batches", delivery), inbox / f"{no}.parquet")
         arriving = stream_table(spark, tmp_path, "ingest_batches")
         watch_urgent_alerts(arriving, Store(spark, tmp_path / "store")).awaitTermination()

@@ -14,13 +14,11 @@ from tests.comparison import assert_same_rows, rows_of, run_selected_queries, st
 
 PREDICTION = "y split probability prediction"
 METRICS = "accuracy precision_score recall_score f1_score roc_auc"
+WEIGHTED = "precision_weighted recall_weighted f1_weighted"
 WEB_EVENT = "host actor action target label rule_id ml_prob anomaly score opens_alert"
 # Per query: its key columns, and the others.
 COLUMNS = {
-    "balancing_comparison": (
-        "method",
-        "train_samples test_samples precision_weighted recall_weighted f1_weighted is_best",
-    ),
+    "balancing_comparison": ("method", f"train_samples test_samples {WEIGHTED} is_best"),
     "boosted_attack_model": ("request_id", PREDICTION),
     "cross_corpus_evaluation": ("model", f"test_rows attacks tp fp fn tn {METRICS} pr_auc"),
     "log_line_sample": ("log_file slot", "line_no line"),
@@ -52,7 +50,7 @@ COLUMNS = {
     ),
     "weblog_batch_ingest": ("batch_id event_no", WEB_EVENT),
 }
-SHARES = f"probability ml_prob anomaly {METRICS} pr_auc precision_weighted recall_weighted f1_weighted"
+SHARES = f"probability ml_prob anomaly {METRICS} pr_auc {WEIGHTED}"
 UPPER_BOUNDS = dict.fromkeys(SHARES.split(), 1) | {"score": 100, "peak_score": 100}
 
 
@@ -101,7 +99,8 @@ def analysis(spark, small_dir):
 @pytest.mark.parametrize("name", ["upload_top_events"])
 def test_top_events_are_those_of_the_written_analyses(results, analysis, name):
     listed = results[name].result()
-    written = [{**file, **event} for file in rows_of(analysis.documents()) for event in file["top_events"]]
+    files = rows_of(analysis.documents())
+    written = [{**file, **event} for file in files for event in file["top_events"]]
     assert_same_rows(listed, [{column: event[column] for column in listed[0]} for event in written])
 
 
@@ -119,12 +118,12 @@ def test_search_covers_all_scored_requests(results, analysis, name):
             "errors": row["status"] >= 400,
         }
         row["presets"] = [preset for preset, passes in passed.items() if passes]
-        if any("shop" in row[field].lower() for field in ("ip", "method", "raw_url", "decoded_url")):
+        if any("shop" in row[key].lower() for key in ("ip", "method", "raw_url", "decoded_url")):
             expected.append({column: row[column] for column in found[0]})
     assert_same_rows(found, expected)
 
 
-def test_followed_logs_get_batch_labels_and_open_alerts(spark, medium_dir, scoring_bundle, monkeypatch):
+def test_followed_logs_get_batch_labels_and_alerts(spark, medium_dir, scoring_bundle, monkeypatch):
     monkeypatch.setattr(live, "archive_scoring_bundle", lambda *_: scoring_bundle)
     events = live.stream_log_ingest(spark, medium_dir)
     expected = stated_rows("followed_log_labels", medium_dir)

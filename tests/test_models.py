@@ -117,8 +117,8 @@ def test_repeated_rows_keep_their_weight_in_a_forest(spark, balanced, expected,
 
 def test_a_quick_fit_uses_a_bounded_sample(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "QUICK_FIT_ROWS", 30)
-    features = [F.col("id").cast("double").alias(name) for name in MODEL_FEATURES]
-    matrix = spark.range(200).select(F.col("id").alias("request_id"), *features, F.lit(0).alias("y"))
+    features = [f"double(id) AS {name}" for name in MODEL_FEATURES]
+    matrix = spark.range(200).selectExpr("id AS request_id", *features, "0 AS y")
     metrics = training.train_suite(matrix, tmp_path / "bundle", tmp_path / "metrics", quick=True)
     assert set(metrics.select("train_rows", "test_rows").collect()) == {(30, 50)}
 
@@ -126,7 +126,8 @@ def test_a_quick_fit_uses_a_bounded_sample(spark, tmp_path, monkeypatch):
 def test_the_written_catalogue_explains_every_feature(spark, tmp_path):
     training.export_matrix(spark.range(1), tmp_path)
     catalogue = pd.read_csv(next((tmp_path / "catalogue").glob("*.csv")))
-    assert set(catalogue.name) == {*SHAPE_FEATURES, *FLAG_FEATURES, *WINDOW_FEATURES, *MODEL_FEATURES}
+    features = {*SHAPE_FEATURES, *FLAG_FEATURES, *WINDOW_FEATURES, *MODEL_FEATURES}
+    assert set(catalogue.name) == features
     assert catalogue.notna().all(axis=None) and set(catalogue.level) == {"request", "window"}
 
 

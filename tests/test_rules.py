@@ -85,7 +85,7 @@ def test_thousands_of_site_rules_are_all_evaluated(spark):
 
 
 def test_the_technique_of_an_own_rule_reaches_the_audit_report(rule_file, tmp_path):
-    rule = {"id": "OWN", "name": "Web shell", "label": "shell", "regex": "c99", "mitre": "T1505.003"}
+    rule = {"id": "A", "name": "Web shell", "label": "shell", "regex": "c99", "mitre": "T1505.003"}
     lines = frame("log_lines", log_lines(log=[access_line("/c99.php")]))
     analysis = uploads.analyze_lines(lines, signatures=load_signatures(rule_file(rules=[rule])))
     report = uploads.write_audit_reports(analysis.stored(), tmp_path / "audits").first().report

@@ -187,7 +187,8 @@ def test_any_series_of_appends_and_rotations_gives_each_line_once(tmp_path, foll
             log.write_text("")
             write("header", *(f"{step}+{no}" for no in range(dice.randint(1, 6))))
         start, offset = offset, reader.latestOffset()
-        batches = [batch for part in reader.partitions(start, offset) for batch in reader.read(part)]
+        ranges = reader.partitions(start, offset)
+        batches = [batch for byte_range in ranges for batch in reader.read(byte_range)]
         delivered += [line.decode() for batch in batches for line in batch["line"].tolist()]
         assert sorted(delivered) == sorted(written)
 
