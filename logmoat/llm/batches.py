@@ -10,12 +10,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logmoat.llm.arrays import balanced_ranges
+from logmoat.session import ship_package
 
 BATCH_BYTES = 2**21
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]]
 
 
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function that uses this package on the executors."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def annotate(
     docs: DataFrame,
     text: str,
@@ -33,8 +41,7 @@ def annotate(
     """
     added = StructType.fromDDL(outputs)
     added_arrow = to_arrow_schema(added)
-    carried = carried_names(docs, keep, added.names)
-    slots = [f"_{number}" for number in range(len(carried))]
+    carried, slots = carried_columns(docs, keep, added.names)
     rows = docs.select(*map(named, carried), named(text).cast("string")).toDF(*slots, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,13 +50,17 @@ def annotate(
             yield pa.record_batch(batch.columns[:-1] + computed.columns, slots + added.names)
 
     schema = StructType(rows.schema.fields[:-1] + added.fields).toNullable()
-    return rows.mapInArrow(run, schema).toDF(*carried, *added.names)
+    return map_batches(rows, run, schema).toDF(*carried, *added.names)
 
 
-def carried_names(rows: DataFrame, keep: Sequence[str] | None, outputs: Sequence[str]) -> list[str]:
-    """The input columns that a result keeps beside ``outputs``."""
+def carried_columns(
+    rows: DataFrame, keep: Sequence[str] | None, outputs: Sequence[str]
+) -> tuple[list[str], list[str]]:
+    """The input columns that a result keeps beside ``outputs``, and the numbered names under which
+    they travel, so that they cannot clash with an operator's own."""
     taken = {name.lower() for name in outputs}
-    return [name for name in (rows.columns if keep is None else keep) if name.lower() not in taken]
+    names = [name for name in (rows.columns if keep is None else keep) if name.lower() not in taken]
+    return names, [f"_{number}" for number in range(len(names))]
 
 
 def named(name: str) -> Column:

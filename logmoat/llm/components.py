@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmoat.llm.batches import map_batches
 from logmoat.primitives.lookup import join_salted
 from logmoat.scratch import materialize
 
@@ -69,7 +70,7 @@ def _contract(edges: DataFrame, task_links: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return edges.mapInArrow(run, "node bigint, component bigint")
+    return map_batches(edges, run, "node bigint, component bigint")
 
 
 def _with_least_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:

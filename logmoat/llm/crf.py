@@ -32,10 +32,6 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row, given its whole chain."""
-        return forward_backward(features @ self.weights, self.transitions, offsets).marginals
-
 
 def fit_chain_model(
     features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float, iterations: int

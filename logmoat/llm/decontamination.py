@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import span_indices
-from logmoat.llm.batches import annotate, carried_names, named, text_bytes
+from logmoat.llm.batches import annotate, carried_columns, named, text_bytes
 from logmoat.llm.edit_distance import MyersPattern
 from logmoat.llm.words import Words, sequence_hashes, split_words
 from logmoat.scratch import stage
@@ -80,8 +80,7 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     blocks = math.ceil(size / index_bytes)
 
-    carried = carried_names(docs, keep, _OUTPUTS)
-    slots = [f"_{number}" for number in range(len(carried))]
+    carried, slots = carried_columns(docs, keep, _OUTPUTS)
     rows, found = docs.select(*map(named, carried), named(text)).toDF(*slots, "text"), []
     for block in range(blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -178,7 +177,7 @@ class PieceIndex:
         return hits
 
     def _alignments(self, hits: dict[int, list[int]]) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item with a hit, and the ascending words at which its unedited copies would start."""
+        """Each item with a hit, and the words, in order, at which unedited copies would start."""
         of_item = defaultdict(list)
         for first, starts in hits.items():
             last = np.searchsorted(self._hashes, self._hashes[first], side="right")

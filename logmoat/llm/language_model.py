@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import offsets_of, row_sums
-from logmoat.llm.batches import annotate, carried_names, list_rows, named, text_batches
+from logmoat.llm.batches import (
+    annotate,
+    carried_columns,
+    list_rows,
+    map_batches,
+    named,
+    text_batches,
+)
 from logmoat.llm.suffix_tree import Grams, SuffixTree, grow_tree, tokenize
 from logmoat.scratch import stage
 
@@ -113,8 +120,7 @@ def score_texts(
             list_rows(tokens.hashes[is_rare], offsets_of(is_rare)[tokens.offsets]),
         ]
 
-    carried = carried_names(docs, keep, _OUTPUTS)
-    slots = [f"_{number}" for number in range(len(carried))]
+    carried, slots = carried_columns(docs, keep, _OUTPUTS)
     rows = docs.select(*map(named, carried), named(text)).toDF(*slots, "text")
     parts = "n_tokens bigint, weight double, gain double, depth bigint, rare array<bigint>"
     scanned = annotate(rows, "text", parts, read, keep=slots)
@@ -160,7 +166,7 @@ def _count_next_level(texts: DataFrame, grams: Grams) -> DataFrame:
             yield from summed(held)
 
     # Shuffling first spares Spark a second map-side aggregation of keys that are distinct already.
-    partial = texts.mapInArrow(count, "key bigint, count bigint").repartition("key")
+    partial = map_batches(texts, count, "key bigint, count bigint").repartition("key")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logmoat.functions.logic import any_of, empty_array
 from logmoat.functions.text import or_default
-from logmoat.llm.batches import carried_names, named
+from logmoat.llm.batches import carried_columns, named
 from logmoat.llm.license_templates import standard_templates
 from logmoat.primitives.lookup import join_lookup
 from logmoat.scratch import stage
@@ -59,8 +59,7 @@ def scan_licenses(
     a path inherits nothing. Repeated rows each get their result. The columns in ``keep``, by
     default all, are carried along, except any that is named like an output.
     """
-    carried = carried_names(files, keep, _OUTPUTS)
-    slots = [f"_{number}" for number in range(len(carried))]
+    carried, slots = carried_columns(files, keep, _OUTPUTS)
     is_license_file = or_default(named(path).rlike(_LICENSE_FILE), False)
     scanned = files.select(
         *map(named, carried),
@@ -93,7 +92,8 @@ def scan_licenses(
 
 def terms_of(text: str) -> list[str]:
     """The lower-case words and version numbers of a template."""
-    return re.findall(_TERM, re.sub(_ZERO_MINOR_VERSION, "", text.lower().replace("licenc", "licens")))
+    spelled = text.lower().replace("licenc", "licens")
+    return re.findall(_TERM, re.sub(_ZERO_MINOR_VERSION, "", spelled))
 
 
 def _terms(text: Column) -> Column:
@@ -108,7 +108,8 @@ def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Col
 
     wholes = F.array(F.when(is_license_file, text), F.regexp_extract(text, _LEADING_COMMENT, 0))
     parts = F.concat(wholes, F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    return F.when(has_cue(text), F.array_distinct(F.filter(parts, has_cue))).otherwise(empty_array())
+    passages = F.array_distinct(F.filter(parts, has_cue))
+    return F.when(has_cue(text), passages).otherwise(empty_array())
 
 
 def _term_index(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[DataFrame, float]:
@@ -123,9 +124,10 @@ def _term_index(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[
     postings = defaultdict(list)
     for number, ((license_id, _), terms) in enumerate(zip(templates, counts)):
         weights = {term: (1 + math.log(count)) * idf(term) for term, count in terms.items()}
-        template = {"template": number, "license": license_id, "norm": math.hypot(*weights.values())}
+        norm = math.hypot(*weights.values())
+        template = {"template": number, "license": license_id, "norm": norm}
         for term, weight in weights.items():
-            postings[term].append({**template, "unit_weight": weight / template["norm"]})
+            postings[term].append({**template, "unit_weight": weight / norm})
     if not postings:
         raise ValueError("The templates hold no words.")
     rows = [{"term": term, "idf": idf(term), "postings": held} for term, held in postings.items()]
@@ -153,9 +155,10 @@ def _best_matches(
         .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    nearest = cosines.groupBy(*passage).agg(F.max(F.struct("similarity", "license", "norm")).alias("n"))
-    evidence = (F.col("n.similarity") * F.col("n.norm")).alias("evidence")
-    deciding = F.max(F.struct(evidence, "n.license", "n.similarity"))
+    closest = F.max(F.struct("similarity", "license", "norm")).alias("closest")
+    nearest = cosines.groupBy(*passage).agg(closest).select("statement", "closest.*")
+    evidence = (F.col("similarity") * F.col("norm")).alias("evidence")
+    deciding = F.max(F.struct(evidence, "license", "similarity"))
     return nearest.groupBy("statement").agg(deciding.alias("match"))
 
 

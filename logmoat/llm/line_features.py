@@ -1,4 +1,4 @@
-"""Language-independent features of the lines of a batch of texts."""
+"""Features of the lines of a batch of texts that need no vocabulary."""
 
 import string
 from typing import NamedTuple
@@ -24,6 +24,7 @@ FEATURES = (
 
 _PROSE_MARKS = ".,;:?'\"()-"
 _SENTENCE_ENDS = np.frombuffer(b".?!\"'", np.uint8)
+# The bytes behind the first four shares, then those that begin no visible character.
 _CHARACTER_CLASSES = (
     string.ascii_uppercase.encode(),
     string.digits.encode(),
@@ -31,7 +32,7 @@ _CHARACTER_CLASSES = (
     "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS).encode(),
     string.whitespace.encode() + bytes(range(0x80, 0xC0)),
 )
-_UNCOUNTED, _OTHER = len(_CHARACTER_CLASSES) - 1, len(_CHARACTER_CLASSES)
+_OTHER = len(_CHARACTER_CLASSES)
 _CLASS_OF_BYTE = np.array(
     [
         next((kind for kind, members in enumerate(_CHARACTER_CLASSES) if byte in members), _OTHER)
@@ -91,6 +92,12 @@ def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.hstack([features, previous, following])
 
 
+def neighbourhood_scores(lines: Lines, weights: np.ndarray) -> np.ndarray:
+    """``with_neighbours(...) @ weights``, without building the three times wider matrix."""
+    by_role = lines.features @ weights.reshape(3, -1).T
+    return np.trace(with_neighbours(by_role, lines.offsets).reshape(-1, 3, 3), axis1=1, axis2=2)
+
+
 def _word_repeats(words: Words) -> np.ndarray:
     """Per line: its words that came before in it, and those that came right before."""
     lines = row_numbers(words.offsets).astype(np.uint64)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmoat.llm.batches import carried_names, named
+from logmoat.llm.batches import carried_columns, named
 from logmoat.primitives.lookup import join_lookup
 from logmoat.primitives.ordering import with_preceding
 from logmoat.scratch import materialize
@@ -49,7 +49,8 @@ def share_budget(sources: DataFrame, budget_ratio: float, max_repeats: float) ->
     per_weight = 0.0
     while True:
         is_full = (weight > 0) & (ceiling <= weight * per_weight)
-        unshared = F.sum("source_size") * budget_ratio - F.sum(F.when(is_full, ceiling).otherwise(0))
+        settled = F.zeroifnull(F.sum(F.when(is_full, ceiling)))
+        unshared = F.sum("source_size") * budget_ratio - settled
         raised = sources.agg(F.try_divide(unshared, F.sum(F.when(~is_full, weight)))).first()[0]
         if raised is None or raised <= per_weight:
             return sources.withColumn("target", F.least(ceiling, weight * per_weight))
@@ -104,8 +105,7 @@ class Mixture:
         Rows equal in id (or null there), size and priority tie, and are taken or left together.
         Outputs replace inputs of the same name.
         """
-        carried = carried_names(docs, keep, _OUTPUTS)
-        slots = [f"_{number}" for number in range(len(carried))]
+        carried, slots = carried_columns(docs, keep, _OUTPUTS)
         parked = [named(name).alias(slot) for name, slot in zip(carried, slots)]
         units = docs.select(*self.unit_columns, *parked)
         rows = _with_odds(_with_inclusion(units, self.sources), self.seed)

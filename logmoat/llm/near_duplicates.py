@@ -55,7 +55,10 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -76,25 +79,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Keep the smallest id of each of the :func:`near_duplicate_groups`, with all its columns.
 
     Rows that repeat both the id and the text of a kept row stay once. Rows without an id all stay.
     """
-    exceptions = (
+    exceptions = materialize(
         near_duplicate_groups(docs, similarity, doc_id, text)
         .groupBy("doc_id")
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )
-    exceptions = materialize(exceptions)
     whole = docs.select(named(doc_id).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
     single = join_lookup(whole, exceptions, ["doc_id"]).where("kept IS NULL").select("row.*")
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.union(keep_matching(whole, repeated).select("row.*").dropDuplicates([doc_id, text]))
+    copies = keep_matching(whole, repeated).select("row.*")
+    return single.union(copies.dropDuplicates([doc_id, text]))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -74,7 +74,8 @@ def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
     owners = np.repeat(np.arange(len(starts)), headers["exceptions"])
     entry_bytes = np.zeros((len(owners), 8), np.uint8)
-    entry_bytes[_entry_mask(headers, owners)] = data[span_indices(bodies + packed_sizes, list_sizes)]
+    stored = data[span_indices(bodies + packed_sizes, list_sizes)]
+    entry_bytes[_entry_mask(headers, owners)] = stored
     entries = entry_bytes.view("<i8").ravel()
     blocks[owners, entries & 0xFF] |= (entries >> 8 << headers["width"][owners]).astype("<u4")
     return (blocks + headers["minimum"][:, None]).ravel()

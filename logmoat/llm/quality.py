@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from logmoat import filesystem
 from logmoat.llm.arrays import offsets_of, row_sums
 from logmoat.llm.batches import annotate, binary_rows, list_rows, named, text_bytes
-from logmoat.llm.crf import ChainModel, fit_chain_model
-from logmoat.llm.line_features import FEATURES, describe_lines, with_neighbours
+from logmoat.llm.crf import ChainModel, fit_chain_model, forward_backward
+from logmoat.llm.line_features import (
+    FEATURES,
+    describe_lines,
+    neighbourhood_scores,
+    with_neighbours,
+)
 from logmoat.primitives.lookup import join_lookup
 from logmoat.scratch import stage
 
@@ -97,7 +102,8 @@ def score_quality(
 
     def judge(texts: pa.Array) -> list:
         lines = describe_lines(texts)
-        good = model.marginals(with_neighbours(lines.features, lines.offsets), lines.offsets)
+        evidence = neighbourhood_scores(lines, model.weights)
+        good = forward_backward(evidence, model.transitions, lines.offsets).marginals
         length = np.maximum(row_sums(lines.lengths, lines.offsets), 1)
         score = (row_sums(good * lines.lengths, lines.offsets) / length).round(12)
         columns = [score, np.diff(lines.offsets), row_sums(good < 0.5, lines.offsets)]
@@ -108,13 +114,15 @@ def score_quality(
         return columns
 
     outputs = "score double, n_lines bigint, n_bad_lines bigint"
-    return annotate(docs, text, outputs + (f", lines {_LINES_TYPE}" if with_lines else ""), judge, keep)
+    if with_lines:
+        outputs += f", lines {_LINES_TYPE}"
+    return annotate(docs, text, outputs, judge, keep)
 
 
 def drop_low_quality(
     docs: DataFrame, model: ChainModel, threshold: float, text: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`score_quality` rates at least ``threshold``, with all columns unchanged."""
+    """The rows that :func:`score_quality` rates at least ``threshold``, with their own columns."""
     whole = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
     scored = score_quality(whole, model, keep=["row"])
     return scored.where(F.col("score") >= threshold).select("row.*")

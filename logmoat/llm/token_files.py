@@ -18,7 +18,14 @@ from pyspark.sql.types import StructType
 from logmoat import filesystem
 from logmoat.llm import pfor
 from logmoat.llm.arrays import balanced_ranges
-from logmoat.llm.batches import BATCH_BYTES, list_rows, named, record_batch, text_batches
+from logmoat.llm.batches import (
+    BATCH_BYTES,
+    list_rows,
+    map_batches,
+    named,
+    record_batch,
+    text_batches,
+)
 from logmoat.llm.token_format import TokenFile, TokenFileBuilder
 from logmoat.llm.tokenizer import Vocabulary
 from logmoat.primitives.ordering import with_preceding
@@ -81,7 +88,7 @@ def write_token_files(
     rows = docs.select(named(doc_id).cast("bigint"), named(text).cast("string"))
     order = ["doc_id", F.xxhash64("text")]
     ranges = rows.toDF("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    map_batches(ranges, write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -112,7 +119,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     files = manifest.count()
     tasks = max(min(files, spark.sparkContext.defaultParallelism), files // _FILES_PER_TASK, 1)
     placed = with_preceding(manifest, [], ["file"], sums={"start": F.col("n_tokens")})
-    return placed.select("file", "start").repartition(tasks).mapInArrow(decode, schema)
+    return map_batches(placed.select("file", "start").repartition(tasks), decode, schema)
 
 
 def _document_columns(file: TokenFile, first: int, last: int, start: int, with_ids: bool) -> list:

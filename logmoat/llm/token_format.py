@@ -69,7 +69,8 @@ class TokenFileBuilder:
 
     def _pack(self, ids: np.ndarray) -> None:
         for first in range(0, len(ids), _CODED_AT_ONCE):
-            data, offsets = pfor.encode_blocks(ids[first : first + _CODED_AT_ONCE], self._percentile)
+            portion = ids[first : first + _CODED_AT_ONCE]
+            data, offsets = pfor.encode_blocks(portion, self._percentile)
             self._blocks.append(data)
             self._block_sizes.append(np.diff(offsets))
 

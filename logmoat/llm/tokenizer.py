@@ -32,7 +32,7 @@ _SEPARATOR = " ^ "
 # Every kind of neighbourhood in which a tokenizer may join or rewrite text across white space.
 _PROBE = (
     "  It's one of the\tfirst , isn 't it ?\n\nIn New York, U.S.A.,  they paid 1 234.50 $ -\r\n"
-    "ΟΔΟΣ ΟΔΟΣ. e ́  x ▁ y 中 文 <|endoftext|> <s> </s> a\x0bb\x0c\n    if (x) {\n} end. "
+    "ΟΔΟΣ ΟΔΟΣ. e \u0301 \u00a0x ▁ y 中 文 <|endoftext|> <s> </s> a\x0bb\x0c\n    if (x) {\n} end. "
 )
 
 Boundaries = Callable[[np.ndarray], np.ndarray]
@@ -137,7 +137,8 @@ class Encoder:
             ids, counts = np.append(known_ids, new_ids), np.append(known_counts, new_counts)
             rows = np.where(is_known, np.cumsum(is_known), len(known_counts) + np.cumsum(~is_known))
             rows = rows[coded.indices.to_numpy()] - 1
-            yield text_offsets.clip(first, last) - first, ids, offsets_of(counts)[rows], counts[rows]
+            texts_in_window = text_offsets.clip(first, last) - first
+            yield texts_in_window, ids, offsets_of(counts)[rows], counts[rows]
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes and offsets of all pieces, and the offsets of the texts among the pieces."""

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.llm.batches import named
+from logmoat.llm.batches import map_batches, named
 from logmoat.primitives.ordering import number_rows, top_per_group
 from logmoat.scratch import scratch_path
 
@@ -115,7 +115,8 @@ def _usable(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def _search_block(block: Broadcast, candidates: DataFrame, k: int, slices: int) -> DataFrame:
     def ranked(select: Selector) -> DataFrame:
-        scored = candidates.mapInArrow(
+        scored = map_batches(
+            candidates,
             lambda batches: _best_of_task(batches, block.value, select, k, slices),
             "query_id bigint, vec_id bigint, score bigint",
         )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.text import ascii_lower, non_empty, or_default
-from logmoat.llm.batches import carried_names, named
+from logmoat.llm.batches import carried_columns, named
 from logmoat.primitives.lookup import join_lookup, join_salted, keep_matching
 from logmoat.scratch import stage
 
@@ -47,8 +47,7 @@ def judge_urls(
     once, and repeated rows all get its result. The columns in ``keep``, by default all, are
     carried through one shuffle, except any that is named like an output.
     """
-    carried = carried_names(pages, keep, _OUTPUTS)
-    slots = [f"_{number}" for number in range(len(carried))]
+    carried, slots = carried_columns(pages, keep, _OUTPUTS)
     host, path = (or_default(F.regexp_extract(named(url), _HOST_AND_PATH, n), "") for n in (1, 2))
     rows = pages.select(*map(named, carried), ascii_lower(host), path).toDF(*slots, "host", "path")
     addresses = stage(rows.select("host", "path").distinct())

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from itertools import combinations
+from operator import mul
 
 END = None
 
@@ -39,7 +40,8 @@ def near_duplicates(texts: Mapping[int, str | None], length: int, percent: int)
         common = len(first & second)
         return common > 0 and 100 * common >= percent * (len(first) + len(second) - common)
 
-    roots = components(sets, [(a, b) for a, b in combinations(sets, 2) if are_similar(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(sets, 2) if are_similar(sets[a], sets[b])]
+    roots = components(sets, links)
     return [
         {"doc_id": key, "n_shingles": len(sets[key]), "component_id": root, "kept": key == root}
         for key, root in roots.items()
@@ -53,7 +55,8 @@ def best_match(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[i
     for end, symbol in enumerate(text, 1):
         previous, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(previous[row] + (wanted != symbol), previous[row + 1] + 1, column[-1] + 1))
+            changed = previous[row] + (wanted != symbol)
+            column.append(min(changed, previous[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -80,7 +83,7 @@ def top_k(queries: Iterable[tuple], rows: Sequence[tuple], k: int) -> list[dict]
     """Score every pair of complete vectors."""
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, row)), key) for key, row in rows if key != query_id]
+        scores = [(-sum(map(mul, query, row)), key) for key, row in rows if key != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             found.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -score})
     return found
@@ -117,6 +120,9 @@ class SuffixModel:
         tokens = (END, *words(text), END)
         return [(tokens[max(at - self.depth, 0) : at], tokens[at]) for at in range(1, len(tokens))]
 
+    def _state(self, history: tuple) -> tuple:
+        return history if history in self.retained else self._state(history[1:])
+
     def probability(self, context: tuple, token: bytes | None) -> float:
         """The smoothed probability of a token after a context."""
         if not context:
@@ -127,10 +133,7 @@ class SuffixModel:
 
     def score(self, text: str | None) -> dict:
         """What scoring adds to a row with this text."""
-        states = [
-            (next(history[n:] for n in range(len(history) + 1) if history[n:] in self.retained), token)
-            for history, token in self._predictions(text)
-        ]
+        states = [(self._state(history), token) for history, token in self._predictions(text)]
         return {
             "n_tokens": len(states),
             "n_known": sum(token in self.counts for _, token in states),

@@ -20,7 +20,7 @@ ODD_TEXTS = (
     "one",
     "  Two  words\n",
     "It's <|endoftext|> and <|startoftext|>x<s> </s> <|ENDOFTEXT|>, a^b ^ ^^",
-    "ΟΔΟΣ ΟΔΟΣ. İstanbul é ́x ﬁne no-break em ▁ a▁ b",
+    "ΟΔΟΣ ΟΔΟΣ. İstanbul e\u0301 \u0301x ﬁne\u00a0no-break\u2003em ▁ a▁ b",
     "汉字没有空格。かな 🙂🙂 \x00\x1c\x85 end.,'s e.g., 3.14,5",
     "x" * 3_000,
 )

@@ -39,10 +39,10 @@ def test_every_copy_within_the_budget_is_found_and_no_other(spark):
 
     expected = []
     for doc_id, text in enumerate(texts):
-        best = [(no, *brute_force.best_match(item, text), len(item)) for no, item in enumerate(items)]
+        best = [(*brute_force.best_match(item, text), len(item)) for item in items]
         matches = [
             {"item_id": no, "distance": distance, "end_word": end}
-            for no, distance, end, size in best
+            for no, (distance, end, size) in enumerate(best)
             if distance <= min(size // 5, size - 8)
         ]
         expected.append({"doc_id": doc_id, "contaminated": bool(matches), "matches": matches})
@@ -61,7 +61,7 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     clean = [*ODD_TEXTS, filler, QUESTION[:34], QUESTION[34:]] * 2
     rows = [(None, text, "kept") for text in leaking + clean]
     docs = frame(spark, "doc_id bigint, text string, contaminated string", rows)
-    benchmark = frame(spark, ITEMS, [(None, QUESTION), (1, None), (2, ""), (3, "one"), (4, unspaced)])
+    benchmark = frame(spark, ITEMS, [(None, QUESTION), *enumerate([None, "", "one", unspaced])])
     kept = drop_contaminated(docs, benchmark)
     assert_same_rows(kept, [{"doc_id": None, "text": t, "contaminated": "kept"} for t in clean])
     assert "Exchange" not in plan_of(kept)

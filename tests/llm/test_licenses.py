@@ -4,6 +4,7 @@ import math
 import random
 import textwrap
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -76,8 +77,8 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(spark, as_if_lar
     rows = [(path, text, 1, "own") for path, (text, *_) in tree.items()] * 2
     scanned = rows_of(scan_licenses(frame(spark, f"{FILES}, origin int, directory string", rows)))
     assert len(scanned) == len(rows) and {row["directory"] for row in scanned} == {"own"}
-    outcomes = [(r["path"], (r["text"], r["license"], r["origin"], r["license_path"])) for r in scanned]
-    assert set(outcomes) == set(tree.items())
+    outcome = itemgetter("text", "license", "origin", "license_path")
+    assert {(row["path"], outcome(row)) for row in scanned} == set(tree.items())
 
 
 def test_own_templates_and_a_licence_file_at_the_root(spark):

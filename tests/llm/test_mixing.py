@@ -47,7 +47,8 @@ def test_samples_have_a_fixed_size_and_the_stated_unequal_probabilities(spark):
     frequencies = Counter(row["doc_id"] % 10 for row in sampled)
     for row in result:
         assert row["inclusion"] == pytest.approx(min(row["size"] * 3 / 488, 1))
-        assert frequencies[row["doc_id"] % 10] / sources == pytest.approx(row["inclusion"], abs=0.06)
+        frequency = frequencies[row["doc_id"] % 10] / sources
+        assert frequency == pytest.approx(row["inclusion"], abs=0.06)
 
 
 def test_a_hot_source_and_odd_rows_get_the_same_mix_in_any_order(spark, as_if_large):

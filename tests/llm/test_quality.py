@@ -87,7 +87,8 @@ def test_odd_rows_get_scores_and_dropping_keeps_their_columns(spark, model):
     docs = frame(spark, "doc_id bigint, text string, score string", rows)
     scored = rows_of(score_quality(docs, model))
     scores = {row["text"]: row["score"] for row in scored}
-    assert len(scored) == len(rows) and all(0 <= r["score"] == scores[r["text"]] <= 1 for r in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row["score"] == scores[row["text"]] <= 1 for row in scored)
     assert [scores[text] for text in ODD_TEXTS[:3]] == [0, 0, 0] and scores[tail_heavy] < 0.05
 
     kept = quality.drop_low_quality(docs, model, 0.3)
@@ -106,7 +107,8 @@ def test_training_ignores_row_order_and_keeps_to_its_bounds(examples, model):
 def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
     quality.save_quality_model(spark, model, str(tmp_path / "model.json"))
     loaded = quality.load_quality_model(spark, str(tmp_path / "model.json"))
-    assert (loaded.weights == model.weights).all() and (loaded.transitions == model.transitions).all()
+    assert (loaded.weights == model.weights).all()
+    assert (loaded.transitions == model.transitions).all()
 
 
 def test_query_is_accurate_on_held_out_documents(spark, medium_dir):

@@ -32,7 +32,7 @@ BOUNDARIES = {
     "byte_bpe_50k.json": tokenizer.before_lone_spaces,
     "piece_bpe_32k.model": tokenizer.before_lone_spaces,
 }
-FRAGMENTS = [*"aZs .,'^\n\t1é́ ▁中Σ", "the", " ", "<|endoftext|>", "</s>"]
+FRAGMENTS = [*"aZs .,'^\n\t1é\u0301\u00a0▁中Σ", "the", " ", "<|endoftext|>", "</s>"]
 
 
 @cache
@@ -70,7 +70,8 @@ def stream_rows(pairs):
 def test_long_texts_are_cut_without_changing_their_ids(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "_WINDOW_BYTES", 500)
     assert own_encoder(name).boundaries is BOUNDARIES[name]
-    assert_encodes_like_the_library(name, [*ODD_TEXTS[1:], ", ".join(prose(random.Random(1), 2_000))])
+    long_text = ", ".join(prose(random.Random(1), 2_000))
+    assert_encodes_like_the_library(name, [*ODD_TEXTS[1:], long_text])
 
 
 @pytest.mark.parametrize("name", BOUNDARIES)
@@ -96,7 +97,8 @@ def test_counts_cover_odd_rows_and_replace_clashing_columns(spark):
     rows = [(None, text, "old", 7) for text in ODD_TEXTS] * 2
     docs = frame(spark, "doc_id bigint, text string, N_TOKENS string, `a.b` int", rows)
     counted = count_tokens(docs, Vocabulary.read(WORD_BPE), batch_bytes=64)
-    sizes = [(len((text or "").encode()), len(library_encoder(WORD_BPE)(text or ""))) for text in ODD_TEXTS]
+    encode = library_encoder(WORD_BPE)
+    sizes = [(len((text or "").encode()), len(encode(text or ""))) for text in ODD_TEXTS]
     expected = [
         {"doc_id": None, "text": text, "a.b": 7, "n_bytes": n_bytes, "n_tokens": n_tokens}
         for text, (n_bytes, n_tokens) in zip(ODD_TEXTS, sizes)
@@ -109,7 +111,7 @@ def test_counts_cover_odd_rows_and_replace_clashing_columns(spark):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     (row,) = rows_of(count_tokens(broken, Vocabulary.read(WORD_BPE), keep=[]))
-    assert row["n_tokens"] == len(library_encoder(WORD_BPE)("a�b"))
+    assert row["n_tokens"] == len(library_encoder(WORD_BPE)("a\ufffdb"))
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -139,7 +141,8 @@ def test_any_range_of_a_file_can_be_read_and_a_cut_file_is_refused(tmp_path):
     builder.add(pa.array([9]), ids[300:], np.array([0, 700]))
     assert builder.save(f"file:{path}") == path.stat().st_size
     with TokenFile(str(path)) as file:
-        assert (file.doc_ids.to_pylist(), file.offsets.tolist()) == ([None, 4, 9], [0, 1, 300, 1_000])
+        assert file.doc_ids.to_pylist() == [None, 4, 9]
+        assert file.offsets.tolist() == [0, 1, 300, 1_000]
         for start, stop in ((0, 1_000), (127, 129), (128, 256), (999, 1_000), (256, 256)):
             assert file.read(start, stop).tolist() == ids[start:stop].tolist()
     path.write_bytes(path.read_bytes()[:-1])

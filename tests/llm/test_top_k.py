@@ -46,7 +46,8 @@ def test_scores_are_exact_beyond_floating_point_and_fewer_rows_all_count(spark):
 
 def test_no_queries_or_no_rows_give_no_result(spark):
     one, none = table(spark, [(1, [1])]), table(spark, [])
-    assert top_k_inner_products(none, one, 3).count() == top_k_inner_products(one, none, 3).count() == 0
+    assert top_k_inner_products(none, one, 3).isEmpty()
+    assert top_k_inner_products(one, none, 3).isEmpty()
 
 
 def test_the_threshold_keeps_all_that_reach_the_cutoff_and_few_others():

@@ -18,8 +18,8 @@ RULES = [
 ]
 HOSTS = ("org", "WWW.Example.ORG", "notexample.org", "example.org.com", "example.org:80", "É.com")
 HOSTS += ("example.net", "ads7.example.net", "a.ads.x.example.net", "exampleXnet", "")
-PATHS = ("", "/", "/en/1", "/en/165.html?x=/es/", "/en/2", "/ES/", "/es/#a", "/fr/", "/de/\nx", "/de")
-PATHS += ("?/de/", "/x/untracked/y", "/a+b(/éé", "/p/q.gif", "/go/http://example.org/es/")
+PATHS = ("", "/", "/en/1", "/en/165.html?x=/es/", "/en/2", "/ES/", "/es/#a", "/fr/", "/de/\nx")
+PATHS += ("/de", "?/de/", "/x/untracked/y", "/a+b(/éé", "/p/q.gif", "/go/http://example.org/es/")
 
 
 def test_verdicts_match_trying_every_rule(spark, as_if_large):
@@ -29,7 +29,8 @@ def test_verdicts_match_trying_every_rule(spark, as_if_large):
     pages = frame(spark, "url string, host int, token string", [(url, 1, "own") for url in urls])
     rules = frame(spark, RULE_SCHEMA, [*RULES, *RULES, ("unknown", "com", "/"), (None, None, None)])
     verdicts = {url: brute_force.url_verdict(url, RULES) for url in set(urls)}
-    assert_same_rows(judge_urls(pages, rules), [{"url": u, "token": "own", **verdicts[u]} for u in urls])
+    expected = [{"url": url, "token": "own", **verdicts[url]} for url in urls]
+    assert_same_rows(judge_urls(pages, rules), expected)
 
 
 def test_a_url_fetches_only_the_rules_of_its_rare_tokens(spark):
