@@ -126,7 +126,7 @@ def test_a_quick_fit_uses_a_bounded_sample(spark, tmp_path, monkeypatch):
 def test_the_written_catalogue_explains_every_feature(spark, tmp_path):
     training.export_matrix(spark.range(1), tmp_path)
     catalogue = pd.read_csv(next((tmp_path / "catalogue").glob("*.csv")))
-    features = {*SHAPE_FEATURES, *FLAG_FEATURES, *WINDOW_FEATURES, *MODEL_FEATURES}
+    features = {*SHAPE_FEATURES, *FLAG_FEATURES, *WINDOW_FEATURES, "encoding_depth"}
     assert set(catalogue.name) == features
     assert catalogue.notna().all(axis=None) and set(catalogue.level) == {"request", "window"}
 
