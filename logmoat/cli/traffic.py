@@ -50,7 +50,7 @@ def register(add_command: Callable[..., ArgumentParser]) -> None:
     command = add_command("search", search)
     command.add_argument("features", help="table written by the features or score command")
     command.add_argument("term", nargs="?", default="", help="text in the client, method or URL")
-    command.add_argument("--preset", choices=[*PRESETS, *SCORED_PRESETS])
+    command.add_argument("--preset", choices=PRESETS)
     command.add_argument("--output", help=RESULT_HELP)
 
     command = add_command("score", score)

@@ -73,7 +73,7 @@ def build_feature_table(
     """
     started_at, clock = datetime.now(UTC), time.monotonic()
     clean, rejects = _clean_and_count_rejects(lines)
-    labelled = label_requests(clean, signatures, is_stored=True)
+    labelled = label_requests(clean, signatures, history=clean)
     described = with_window_features(labelled, "line_id", history=clean)
     table = with_request_features(described).select(*FEATURE_TABLE_COLUMNS)
     features = replace_daily_table(table, output_path)

@@ -69,26 +69,26 @@ def label_requests(
     scope: Sequence[str] = (),
     min_posts: int = BRUTE_FORCE_POSTS,
     seconds: int = MINUTE,
-    is_stored: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Label clean requests by signature, then relabel login bursts as brute force.
 
     A burst is ``min_posts`` login attempts of one client in one calendar period of ``seconds``,
-    counted separately for each value of the ``scope`` columns. Posts are needed twice, so they
-    are set apart and stored, unless the caller has stored all requests already.
+    counted separately for each value of the ``scope`` columns. Attempts are counted in
+    ``history`` if one is given. Otherwise the posts are set apart and stored, to be read twice.
     """
     keys = [*scope, "ip", "_period"]
-    timed = requests.withColumn("_period", slot_number("ts", seconds))
-    is_post = F.col("method").eqNullSafe("POST")
-    stored = timed if is_stored else materialize(timed.where(is_post))
+    period, is_post = slot_number("ts", seconds), F.col("method").eqNullSafe("POST")
+    timed = requests.withColumn("_period", period)
+    joining = materialize(timed.where(is_post)) if history is None else timed
     bursts = (
-        timed_auth_posts(stored)
+        timed_auth_posts(joining if history is None else history.withColumn("_period", period))
         .groupBy(*keys)
         .agg(F.count("*").alias("_posts"), F.lit(True).alias("_in_burst"))
         .where(F.col("_posts") >= min_posts)
     )
-    marked = join_lookup(stored, bursts, keys, candidates=is_auth_post(), row_count="_posts")
-    if not is_stored:
+    marked = join_lookup(joining, bursts, keys, candidates=is_auth_post(), row_count="_posts")
+    if history is None:
         marked = timed.where(~is_post).unionByName(marked, allowMissingColumns=True)
     labelled = as_brute_force(apply_signatures(marked, signatures), F.col("_in_burst"))
     return labelled.drop("_period", "_in_burst")
