@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.llm import queries
+from logmoat.llm.batches import text_job
 from logmoat.llm.decontamination import drop_contaminated
 from logmoat.llm.mixing import repeat_rows
 from logmoat.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +24,7 @@ from logmoat.scratch import stage
 from logmoat.session import build_session
 
 
+@text_job
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the line model, learned from the folder's labelled documents, rejects.
 
@@ -31,6 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
+@text_job
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies (five-word shingles, similarity 0.8), keep the smallest id.
 
@@ -39,6 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@text_job
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item. Null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -56,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeat_rows(mixed).select("row.*")
 
 
+@text_job
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:

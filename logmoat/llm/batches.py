@@ -1,10 +1,11 @@
 """Running vectorised text functions over Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,11 +14,28 @@ from logmoat.llm.arrays import balanced_ranges
 from logmoat.session import ship_package
 
 BATCH_BYTES = 2**21
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]]
 
 
+def text_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose first argument is the session, and that sends texts to Python.
+
+    Spark transfers 64 MB at a time, of which both sides keep several copies. Unless the session
+    has a setting of its own, such a job asks for :data:`TRANSFER_BYTES`.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        if spark.conf.get(TRANSFER_SETTING, None) is None:
+            spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+        return job(spark, *arguments, **options)
+
+    return run
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package on the executors."""
     ship_package(rows.sparkSession)
@@ -43,16 +61,31 @@ def annotate(
     added_arrow = to_arrow_schema(added)
     carried, slots = carried_columns(docs, keep, added.names)
     rows = docs.select(*map(named, carried), named(text).cast("string")).toDF(*slots, "_text")
+    schema = StructType(rows.schema.fields[:-1] + added.fields).toNullable()
+    text_slot = "_text"
+    if text in carried and dict(docs.dtypes).get(text) == "string":
+        rows, text_slot = rows.drop("_text"), slots[carried.index(text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches, "_text", batch_bytes):
-            computed = record_batch(function(texts), added_arrow)
-            yield pa.record_batch(batch.columns[:-1] + computed.columns, slots + added.names)
+        for batch, texts in text_batches(batches, text_slot, batch_bytes):
+            computed = record_batch(function(texts), added_arrow).columns
+            yield pa.record_batch(batch.columns[: len(slots)] + computed, slots + added.names)
 
-    schema = StructType(rows.schema.fields[:-1] + added.fields).toNullable()
     return map_batches(rows, run, schema).toDF(*carried, *added.names)
 
 
+def filter_by(
+    docs: DataFrame, text: str, judge: Callable[[DataFrame, str], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows, with just their own columns, for which what ``judge`` adds meets the condition.
+
+    ``judge`` gets the rows under names that cannot clash, and the name of their text.
+    """
+    names, slots = carried_columns(docs, None, ())
+    judged = judge(docs.toDF(*slots), slots[names.index(text)])
+    return judged.where(condition).select(*slots).toDF(*names)
+
+
 def carried_columns(
     rows: DataFrame, keep: Sequence[str] | None, outputs: Sequence[str]
 ) -> tuple[list[str], list[str]]:

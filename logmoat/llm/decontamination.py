@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import span_indices
-from logmoat.llm.batches import annotate, carried_columns, named, text_bytes
+from logmoat.llm.batches import annotate, carried_columns, filter_by, named, text_bytes
 from logmoat.llm.edit_distance import MyersPattern
 from logmoat.llm.words import Words, sequence_hashes, split_words
 from logmoat.scratch import stage
@@ -82,6 +82,7 @@ def find_contamination(
 
     carried, slots = carried_columns(docs, keep, _OUTPUTS)
     rows, found = docs.select(*map(named, carried), named(text)).toDF(*slots, "text"), []
+    text_slot = slots[carried.index(text)] if text in carried else "text"
     for block in range(blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = docs.sparkSession.sparkContext.broadcast(
@@ -90,10 +91,10 @@ def find_contamination(
         is_last = block == blocks - 1
         rows = annotate(
             stage(rows) if block else rows,
-            "text",
+            text_slot,
             f"found_{block} {MATCHES_TYPE}",
             lambda texts, index=index: [index.value.search(texts)],
-            keep=slots + found + ([] if is_last else ["text"]),
+            keep=slots + found + ([] if is_last or text in carried else ["text"]),
         )
         found.append(f"found_{block}")
     matches = F.sort_array(F.concat(*found))
@@ -104,9 +105,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), text: str = "text"
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all columns unchanged."""
-    whole = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
-    judged = find_contamination(whole, benchmark, budget, keep=["row"])
-    return judged.where("NOT contaminated").select("row.*")
+
+    def judge(rows: DataFrame, name: str) -> DataFrame:
+        return find_contamination(rows, benchmark, budget, name)
+
+    return filter_by(docs, text, judge, ~F.col("contaminated"))
 
 
 def plain_words(texts: pa.Array) -> Words:

@@ -16,7 +16,7 @@ class PieceCache:
     kept. Pieces and ids are passed as ragged arrays.
     """
 
-    def __init__(self, slots: int = 2**21):
+    def __init__(self, slots: int = 2**20):
         self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((slots, _MAX_IDS), np.uint32)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logmoat import filesystem
 from logmoat.llm.arrays import offsets_of, row_sums
-from logmoat.llm.batches import annotate, binary_rows, list_rows, named, text_bytes
+from logmoat.llm.batches import annotate, binary_rows, filter_by, list_rows, named, text_bytes
 from logmoat.llm.crf import ChainModel, fit_chain_model, forward_backward
 from logmoat.llm.line_features import (
     FEATURES,
@@ -123,9 +123,8 @@ def drop_low_quality(
     docs: DataFrame, model: ChainModel, threshold: float, text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`score_quality` rates at least ``threshold``, with their own columns."""
-    whole = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
-    scored = score_quality(whole, model, keep=["row"])
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    is_good = F.col("score") >= threshold
+    return filter_by(docs, text, lambda rows, name: score_quality(rows, model, name), is_good)
 
 
 def save_quality_model(spark: SparkSession, model: ChainModel, path: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import number_array
+from logmoat.llm.batches import text_job
 from logmoat.llm.crf import ChainModel
 from logmoat.llm.decontamination import find_contamination
 from logmoat.llm.language_model import fit_language_model, score_texts
@@ -47,6 +48,7 @@ LANGUAGE_TEST_FOLD = 1
 QUALITY_THRESHOLD = 0.3
 
 
+@text_job
 def token_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; from these, each one's position, length and checksum."""
     return export_tokens(read_table(spark, data_dir, "documents"))
@@ -59,6 +61,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return read_token_files(docs.sparkSession, folder, with_ids=False)
 
 
+@text_job
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents", spread=True)
@@ -91,6 +94,7 @@ def weighted_mixture(sizes: DataFrame) -> Mixture:
     return plan_mixture(sizes, share_budget(weighted, BUDGET_RATIO, MAX_REPEATS))
 
 
+@text_job
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by four-word shingles and a similarity of 0.8."""
     docs = read_table(spark, data_dir, "documents", spread=True)
@@ -110,6 +114,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(rows.where(F.col("vec_id") % QUERY_EVERY == 0), rows, NEIGHBOURS)
 
 
+@text_job
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a suffix tree learned from four fifths."""
     docs = read_table(spark, data_dir, "documents", spread=True)
@@ -121,6 +126,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*counts, "base_score", "score", "context_words")
 
 
+@text_job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality from 0 to 1, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents", spread=True)
@@ -140,6 +146,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
     return train_quality_model(read_table(spark, data_dir, "documents", spread=True), labels)
 
 
+@text_job
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds with up to a fifth of words edited."""
     docs = read_table(spark, data_dir, "documents", spread=True)
