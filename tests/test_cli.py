@@ -7,8 +7,10 @@ import pytest
 
 from logmoat.cli import main
 from logmoat.cli.traffic import REPORTS, REPORTS_BY_LABEL
+from logmoat.sinks.store import Store
+from logmoat.sinks.tables import ALERTS, TELEMETRY
 from logmoat.sources.tables import table_path
-from tests.builders import access_line, write_tables
+from tests.builders import access_line, at, write_tables
 
 
 @pytest.fixture
@@ -135,6 +137,46 @@ def test_a_store_can_be_filled_and_read(run, small_dir, log, tmp_path):
     assert "active" not in run("hosts", *store, "--since", "2025-04-01")
 
 
+def messages_in(outbox):
+    files = sorted(outbox.glob("delivery=*/*.json"))
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+def test_notify_sends_each_urgent_alert_once(run, tmp_path):
+    store, outbox = ("--store", tmp_path / "store"), tmp_path / "outbox"
+    data = write_tables(tmp_path, stored_alerts=[{"ts": at(second)} for second in (0, 1, 60)])
+    run("import-alerts", *store, "--data", data)
+    for _ in range(2):
+        run("notify", *store, "--outbox", outbox)
+        assert sorted(message["alert_id"] for message in messages_in(outbox)) == [1, 3]
+
+
+def test_a_restarted_notification_watch_sends_nothing_again(run, small_dir, tmp_path):
+    outbox = tmp_path / "outbox"
+    watch = ("watch", "notify", "--store", tmp_path / "store", "--data", small_dir)
+    run(*watch, "--outbox", outbox)
+    sent = messages_in(outbox)
+    assert len({message["alert_id"] for message in sent}) == len(sent) > 0
+    run(*watch, "--outbox", outbox)
+    assert messages_in(outbox) == sent
+    assert "does not take max_lateness" in run(*watch, "--max-lateness", "1 hour", status=1)
+
+
+@pytest.mark.parametrize("flags, expected", [([], []), (["--alerts"], [("EP-AUTH-001", 2)])])
+def test_detect_raises_alerts_only_on_request(spark, run, tmp_path, flags, expected):
+    # Six failed logons, made up for the test.
+    failures = "".join(
+        "<Event><System><EventID>4625</EventID>"
+        f'<TimeCreated SystemTime="{at(second):%Y-%m-%dT%H:%M:%SZ}"/></System></Event>'
+        for second in range(6)
+    )
+    data = write_tables(tmp_path, host_polls=[{"collector": "eventlog", "event_xml": failures}])
+    run("detect", "--store", tmp_path / "store", "--data", data, *flags)
+    store = Store(spark, tmp_path / "store")
+    assert store.read(TELEMETRY).count() == 6
+    assert store.read(ALERTS).select("rule_id", "hit_count").collect() == expected
+
+
 def test_named_queries_are_listed_and_run(run, small_dir):
     assert "fleet_health" in run("queries")
     assert "total_hosts" in run("query", "platform_kpis", "--data", small_dir)
