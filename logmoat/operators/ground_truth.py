@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import ratio
+from logmoat.functions.logic import first_case, ratio
 from logmoat.functions.text import or_default
 from logmoat.functions.times import DAY, MICROS, MINUTE, slot_number
 from logmoat.operators.labelling import BENIGN, is_attack
@@ -15,6 +15,8 @@ UNNAMED_ATTACK = "attack"
 
 _CELL_SECONDS = 5 * MINUTE
 _CELLS_PER_DAY = DAY // _CELL_SECONDS
+# Eras last 2 ** bits days. The longest exceeds the range of timestamps.
+_ERA_BITS = list(range(4, 29, 4))
 
 
 def with_ground_truth(requests: DataFrame, windows: DataFrame) -> DataFrame:
@@ -32,7 +34,8 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``count`` and the winning window of each ``ip`` and ``ts`` that some window covers.
 
     Joining on the address alone would pair every request of a busy client with all its windows.
-    Here distinct instants meet only the distinct window pieces of their own five minutes.
+    Here distinct instants meet only the distinct window pieces of their own five minutes. Every
+    join has a time in its key, so a busy client is shared among tasks.
     """
     windows = windows.where(F.col("start_ts") <= F.col("end_ts")).withColumnRenamed(
         "attacker_ip", "ip"
@@ -41,12 +44,14 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
         requests.where(F.col("ts").isNotNull())
         .groupBy("ip", "ts")
         .count()
-        .join(windows.select("ip"), "ip", "left_semi")
+        .withColumn("cell", slot_number("ts", _CELL_SECONDS))
+        .withColumn("daily_cell", _daily_cell())
+        .join(_daily_cells(windows), ["ip", "daily_cell"], "left_semi")
+        .drop("daily_cell")
     )
     days = instants.select("ip", slot_number("ts", DAY).alias("day")).distinct()
     return (
-        instants.withColumn("cell", slot_number("ts", _CELL_SECONDS))
-        .join(_window_pieces(windows, days), ["ip", "cell"])
+        instants.join(_window_pieces(windows, days), ["ip", "cell"])
         .where(F.unix_micros("ts").between(F.col("piece_start"), F.col("piece_end")))
         .groupBy("ip", "ts", "count")
         .agg(F.max("winner").alias("winner"))
@@ -54,17 +59,41 @@ def covered_instants(requests: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _daily_cell() -> Column:
+    return F.pmod("cell", F.lit(_CELLS_PER_DAY)).alias("daily_cell")
+
+
+def _daily_cells(windows: DataFrame) -> DataFrame:
+    """Per address: the cells, counted from midnight, that its windows touch on any day."""
+    first, last = slot_number("start_ts", _CELL_SECONDS), slot_number("end_ts", _CELL_SECONDS)
+    cells = F.explode(F.sequence(first, F.least(last, first + (_CELLS_PER_DAY - 1))))
+    return windows.select("ip", cells.alias("cell")).select("ip", _daily_cell()).distinct()
+
+
+def _era(day: Column) -> Column:
+    return F.call_function("shiftright", day, F.col("era_bits"))
+
+
 def _window_days(windows: DataFrame, active_days: DataFrame) -> DataFrame:
     """One row per window and ``day`` that it touches.
 
     A mistyped year can make a window last for centuries, so one that spans more than two days
-    gets only the days on which its client was active.
+    gets only the days on which its client was active. It looks for them in the one or two eras
+    that it touches, of the shortest kind that is longer than itself.
     """
     first, last = slot_number("start_ts", DAY), slot_number("end_ts", DAY)
     is_short = last - first <= 1
     short = windows.where(is_short).withColumn("day", F.explode(F.sequence(first, last)))
-    long = windows.where(~is_short).join(active_days, "ip").where(F.col("day").between(first, last))
-    return short.unionByName(long)
+    fitting = first_case([(last - first < 2**bits, bits) for bits in _ERA_BITS], None)
+    days_by_era = active_days.withColumn("era_bits", F.explode(F.lit(_ERA_BITS)))
+    long = (
+        windows.where(~is_short)
+        .withColumn("era_bits", fitting)
+        .withColumn("era", F.explode(F.sequence(_era(first), _era(last))))
+        .join(days_by_era.withColumn("era", _era(F.col("day"))), ["ip", "era_bits", "era"])
+        .where(F.col("day").between(first, last))
+    )
+    return short.unionByName(long.drop("era_bits", "era"))
 
 
 def _window_pieces(windows: DataFrame, active_days: DataFrame) -> DataFrame:

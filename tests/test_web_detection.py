@@ -1,6 +1,8 @@
 """Labels, windows, scores and estimates on requests whose results are known by hand."""
 
 import math
+import random
+import re
 import statistics
 from collections import Counter
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from logmoat.operators.alerts import fold_alerts
 from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.client_windows import WINDOW_FEATURES, with_window_features
-from logmoat.operators.ground_truth import with_ground_truth
+from logmoat.operators.ground_truth import attach_ground_truth, covered_instants, with_ground_truth
 from logmoat.operators.labelling import label_requests, sliding_login_bursts
 from logmoat.operators.scoring import score_requests
 from logmoat.operators.search import search_requests, select_traffic
@@ -19,7 +21,7 @@ from logmoat.plans.traffic import approx_distinct_clients, approx_feature_quanti
 from logmoat.reports.log_files import sample_lines
 from logmoat.reports.traffic import estimate_distinct
 from tests.builders import at, frame, log_lines
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
+from tests.comparison import assert_same_rows, duckdb_over, plan_of, rows_of
 
 
 def clean(rows):
@@ -99,6 +101,22 @@ def test_the_last_recorded_window_wins(spark):
     assert column(judged, "ground_truth") == ["attack", "attack", "sqli", "sqli", "benign"]
 
 
+def test_windows_of_any_length_are_matched_without_a_join_on_the_address_alone(spark, as_if_large):
+    generator, epoch = random.Random(1), -int(at(0).timestamp())
+    starts = [base + generator.randint(-(10**7), 10**7) for base in (0, epoch) for _ in range(30)]
+    spans = [(start, start + int(10 ** generator.uniform(0, 11))) for start in starts]
+    spans.sort(key=lambda span: span[0] - span[1])
+    seconds = sorted({second + step for span in spans for second in span for step in (-1, 0, 1)})
+    windows = [{"attacker_ip": "198.18.0.1", "start_ts": at(a), "end_ts": at(b)} for a, b in spans]
+    requests = clean([{"ts": at(second)} for second in seconds])
+    covered = covered_instants(requests, frame("attack_windows", windows))
+    assert not re.search(r"hashpartitioning\(ip#\d+, \d+\)", plan_of(covered))
+    assert column(attach_ground_truth(requests, covered), "window_id") == [
+        max((no for no, (a, b) in enumerate(spans, 1) if a <= second <= b), default=None)
+        for second in seconds
+    ]
+
+
 def test_a_pause_of_exactly_ten_minutes_continues_an_alert(spark):
     hits = frame("stored_alerts", [{"ts": at(second)} for second in (1_200.000001, 600, 0)])
     alerts = fold_alerts(hits, ["alert_id"]).orderBy("first_ts")
