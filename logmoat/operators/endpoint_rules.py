@@ -60,7 +60,7 @@ def resolve_hits(
     for no, rule in enumerate(rules):
         fires = F.array_contains("passed_rules", rule.rule_id)
         if rule.burst:
-            marked = _mark_burst(marked, history, rule.burst, f"_in_burst_{no}")
+            marked = _mark_burst(marked, fires, history, rule.burst, f"_in_burst_{no}")
             fires &= F.col(f"_in_burst_{no}")
         cases.append((fires, _hit(rule)))
     return compute_once(marked, "rule_hits", all_cases(cases, RULE_HIT_TYPE)).select(
@@ -76,28 +76,35 @@ def _hit(rule: EndpointRule) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
 
 
-def _mark_burst(rows: DataFrame, events: DataFrame, burst: Burst, name: str) -> DataFrame:
-    """Add whether each row's host is in a burst at the row's time, without sorting the rows.
+def _mark_burst(
+    rows: DataFrame, asking: Column, events: DataFrame, burst: Burst, name: str
+) -> DataFrame:
+    """Add whether each ``asking`` row's host is in a burst at its time, without sorting the rows.
 
     With slots as long as the burst, a row's window is an end of the previous slot and a start of
     its own. To reach ``count``, only the last ``count`` triggers of the one and the first
     ``count`` of the other can matter. So each slot has a short list, however busy the host.
+
+    The other rows join without a slot and are dealt out. A slot's number of triggers therefore
+    tells whether it is hot, and ``rows`` are computed only once.
     """
     keys = ["host", "_slot"]
-    slot = slot_number("ts", burst.seconds).alias("_slot")
-    triggers = burst_triggers(events, burst).select("host", slot, "ts")
+    slot = slot_number("ts", burst.seconds)
+    triggers = burst_triggers(events, burst).select("host", slot.alias("_slot"), "ts")
     starts = top_per_group(triggers, keys, ["ts"], burst.count)
     ends = top_per_group(triggers, keys, [F.desc("ts")], burst.count)
     nearby = (
         starts.unionByName(ends.withColumn("_slot", F.col("_slot") + 1))
+        .unionByName(triggers.groupBy(*keys).count(), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.collect_list("ts").alias("_triggers"))
+        .agg(F.collect_list("ts").alias("_triggers"), F.max("count").alias("_count"))
         .where(F.array_size("_triggers") >= burst.count)
     )
     in_window = F.filter(
         "_triggers", lambda then: micros_between(then, "ts").between(0, burst.seconds * MICROS)
     )
-    joined = join_lookup(rows.select("*", slot), nearby, keys)
+    slotted = rows.withColumn("_slot", F.when(asking, slot))
+    joined = join_lookup(slotted, nearby, keys, row_count="_count")
     marked = joined.withColumn(name, F.array_size(in_window) >= burst.count)
     return marked.drop("_slot", "_triggers")
 

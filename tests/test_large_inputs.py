@@ -28,7 +28,14 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(
-    "name, most", [("request_labels", 2), ("label_quality_metrics", 3), ("upload_top_attackers", 5)]
+    "name, most",
+    [
+        ("request_labels", 2),
+        ("label_quality_metrics", 3),
+        ("upload_top_attackers", 5),
+        ("endpoint_rule_hits", 2),
+        ("endpoint_event_scores", 3),
+    ],
 )
 def test_large_lookups_do_not_recompute_their_input(spark, awkward_dir, as_if_large, name, most):
     with parquet_scans(spark) as scans:
