@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from logmoat.llm.arrays import balanced_ranges
 from logmoat.session import ship_package
 
-BATCH_BYTES = 2**21
-TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+# The working arrays of a batch take about twenty times its bytes.
+BATCH_BYTES = 2**19
+# A transfer ends a row beyond its limit, so this usually makes two batches and no small rest.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_000_000
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextFunction = Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]]

@@ -6,27 +6,29 @@ from logmoat.llm.arrays import scramble, span_indices
 
 _KEY_BYTES = 24
 _MAX_IDS = 10
-_NO_ID = np.iinfo(np.uint32).max
 
 
 class PieceCache:
-    """Each piece has one slot of 64 bytes, chosen by hash, and replaces whatever was there.
+    """Each piece has one slot, chosen by hash, and replaces whatever was there.
 
     A slot holds the piece itself, so a hit is exact. Long pieces and those with many ids are not
     kept. Pieces and ids are passed as ragged arrays.
+
+    Ids are stored plus one, so that 0 marks a free place. A slot takes 44 bytes until an id needs
+    more than 16 bits, and 64 from then on.
     """
 
     def __init__(self, slots: int = 2**20):
         self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
-        self._ids = np.zeros((slots, _MAX_IDS), np.uint32)
+        self._ids = np.zeros((slots, _MAX_IDS), np.uint16)
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which of the non-empty pieces are known; their ids; and how many each of them has."""
         keys, slots = self._address(data, offsets)
         is_known = (self._keys[slots] == keys).all(axis=1) & (np.diff(offsets) < _KEY_BYTES)
         rows = self._ids[slots[is_known]]
-        is_id = rows != _NO_ID
-        return is_known, rows[is_id], is_id.sum(axis=1)
+        is_id = rows > 0
+        return is_known, rows[is_id].astype(np.uint32) - 1, is_id.sum(axis=1)
 
     def store(
         self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray
@@ -36,13 +38,15 @@ class PieceCache:
         counts = np.diff(id_offsets)
         fitting = np.flatnonzero((np.diff(offsets) < _KEY_BYTES) & (counts <= _MAX_IDS))
         kept = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        if ids.max(initial=0) >= np.iinfo(self._ids.dtype).max:
+            self._ids = self._ids.astype(np.uint32)
         self._keys[slots[kept]] = keys[kept]
-        self._ids[slots[kept]] = _padded(ids, id_offsets[kept], counts[kept], _MAX_IDS, _NO_ID)
+        self._ids[slots[kept]] = _padded(ids + 1, id_offsets[kept], counts[kept], _MAX_IDS)
 
     def _address(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each piece as a key, padded and ending in its length, and the slot of that key."""
         sizes = np.minimum(np.diff(offsets), _KEY_BYTES - 1)
-        padded = _padded(data, offsets[:-1], sizes, _KEY_BYTES, 0)
+        padded = _padded(data, offsets[:-1], sizes, _KEY_BYTES)
         padded[:, -1] = sizes
         keys, hashes = padded.view(np.uint64), np.zeros(len(sizes), np.uint64)
         for part in keys.T:
@@ -50,9 +54,7 @@ class PieceCache:
         return keys, (hashes % np.uint64(len(self._keys))).astype(np.int64)
 
 
-def _padded(
-    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, filler: int
-) -> np.ndarray:
-    rows = np.full((len(starts), width), filler, values.dtype)
+def _padded(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    rows = np.zeros((len(starts), width), values.dtype)
     rows[np.arange(width) < lengths[:, None]] = values[span_indices(starts, lengths)]
     return rows

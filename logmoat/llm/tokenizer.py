@@ -19,13 +19,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from logmoat.llm.arrays import balanced_ranges, offsets_of, span_indices
-from logmoat.llm.batches import binary_rows, text_bytes
+from logmoat.llm.batches import BATCH_BYTES, binary_rows, text_bytes
 from logmoat.llm.piece_cache import PieceCache
 from logmoat.llm.words import is_word_byte
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_WINDOW_BYTES = 2**21
+_WINDOW_BYTES = BATCH_BYTES
 _CALL_BYTES = 2**16
 _JOINED_PIECES = 128
 _SEPARATOR = " ^ "

@@ -93,6 +93,16 @@ def test_pieces_that_share_a_cache_slot_are_never_confused():
         assert found.tolist() == np.repeat(known, counts[known]).tolist()
 
 
+@pytest.mark.parametrize("large_id", [65_535, 65_536, 2**31])
+def test_the_cache_keeps_its_content_when_ids_outgrow_sixteen_bits(large_id):
+    remembered = PieceCache(2**12)
+    for piece, ids in (("a", [0, 65_534]), ("b", [large_id])):
+        row = np.array(ids, np.uint32), np.array([0, len(ids)])
+        remembered.store(*text_bytes(pa.array([piece])), *row)
+    _, found, counts = remembered.find(*text_bytes(pa.array(["a", "b"])))
+    assert (found.tolist(), counts.tolist()) == ([0, 65_534, large_id], [2, 1])
+
+
 def test_counts_cover_odd_rows_and_replace_clashing_columns(spark):
     rows = [(None, text, "old", 7) for text in ODD_TEXTS] * 2
     docs = frame(spark, "doc_id bigint, text string, N_TOKENS string, `a.b` int", rows)
