@@ -1,21 +1,24 @@
 """Scoring texts with a probabilistic suffix tree that is learned from the whole corpus.
 
-Counting goes level by level, one pass each: a gram is counted only if the two shorter grams in it
-are frequent. Each task sums its own counts first, so a common word is one row per task.
+Counting goes level by level, one pass each: a gram is counted unless a Bloom filter shows that one
+of the two shorter grams in it is too rare to be listed. Each task sums its own counts first, so a
+common word is one row per task.
 
-The counts of all words stay in a table, however large the vocabulary. The tree holds the grams
-that make up at least a given share of the corpus. At most ``1 / share`` of each length can, which
-bounds what is collected and broadcast. Scoring walks the tree within the scan, and fetches the
-counts of all rarer words by a join.
+The tree is grown and kept in tables, however large it is. Only the grams that make up a given share
+of the corpus are also collected and broadcast; at most ``1 / share`` of each length can. Scoring
+walks these within the scan, and fetches all rarer words and grams by a join.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import offsets_of, row_sums
@@ -27,14 +30,28 @@ from logmoat.llm.batches import (
     named,
     text_batches,
 )
-from logmoat.llm.suffix_tree import Grams, SuffixTree, grow_tree, tokenize
-from logmoat.scratch import stage
+from logmoat.llm.key_filter import KeyFilter
+from logmoat.llm.suffix_tree import (
+    Store,
+    SuffixTree,
+    Tokens,
+    collect_tree,
+    extensions,
+    gram_key,
+    gram_keys,
+    grow_tree,
+    positions,
+    tokenize,
+)
+from logmoat.scratch import scratch_path, stage
 
 PSEUDO_COUNT = 0.5
 
 _OUTPUTS = ("n_tokens", "n_known", "base_score", "score", "context_words")
+_PARTS = ("context", "ending")
 _SUMMED_AT_ONCE = 2**22
 _LEAST_SHARE = 1e-7
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -42,8 +59,9 @@ class Growth:
     """Which contexts a tree may have; see :mod:`logmoat.llm.suffix_tree`.
 
     A context has at most ``max_depth`` words. It lists a next word if the two together occur
-    ``min_count`` times and at ``min_share`` of all tokens. A ``penalty`` of one half makes the
-    divergence test the Bayesian information criterion.
+    ``min_count`` times. A ``penalty`` of one half makes the divergence test the Bayesian
+    information criterion. Grams from ``min_share`` of all tokens are broadcast and the others are
+    joined, which decides the cost of scoring but not the scores.
     """
 
     max_depth: int = 3
@@ -59,10 +77,14 @@ class Growth:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, the ``count`` of every training word by its hash ``key``, and their totals."""
+    """A tree's frequent part, a table of the rest by hash ``key``, and the totals of the words.
+
+    ``rare_filter`` admits the keys of all ``rare_grams`` that are longer than a word.
+    """
 
     tree: SuffixTree
-    word_counts: DataFrame
+    rare_grams: DataFrame
+    rare_filter: KeyFilter
     n_tokens: int
     n_distinct: int
 
@@ -76,18 +98,23 @@ def fit_language_model(
     model knows no word and gives every text the probability 1.
     """
     texts = docs.select(named(text).cast("string").alias("text"))
-    word_counts = stage(_count_next_level(texts, Grams([])))
-    n_tokens, n_distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= max(growth.min_count, math.ceil(growth.min_share * n_tokens))
-    levels, counts = [], []
-    while len(levels) <= growth.max_depth and all(map(len, levels)):
-        counted = _count_next_level(texts, Grams(levels)) if levels else word_counts
-        frequent = counted.where(is_frequent).toArrow().sort_by("key")
-        levels = [*levels, frequent["key"].to_numpy()]
-        counts.append(frequent["count"].to_numpy())
-    root = (counts[0] + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
-    tree = grow_tree(Grams(levels), counts, root, growth.discount, growth.penalty)
-    return LanguageModel(tree, word_counts, n_tokens, n_distinct)
+    with _working_space(docs.sparkSession) as store:
+        words = store(_count(texts, ["key"], lambda tokens: [tokens.hashes[tokens.is_predicted]]))
+        n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        no_parts = dict.fromkeys(_PARTS, F.lit(None).cast("bigint"))
+        grams = counted = words.withColumns({"level": F.lit(0), **no_parts})
+        for level in range(1, growth.max_depth + 1):
+            counted = store(_count_level(texts, level, counted, growth.min_count))
+            grams = grams.unionByName(counted, allowMissingColumns=True)
+
+        root = (F.col("count") + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
+        grown = grow_tree(grams, root, growth.max_depth, growth.discount, growth.penalty, store)
+        frequent_from = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
+        is_frequent = F.col("count") >= frequent_from
+        has_effect = F.expr("level = 0 OR listed_step IS NOT NULL OR unlisted_step IS NOT NULL")
+        grown = stage(grown.where(is_frequent | has_effect))
+    tree, rare = collect_tree(grown.where(is_frequent), growth.max_depth), grown.where(~is_frequent)
+    return LanguageModel(tree, rare, KeyFilter.of(rare.where("level > 0")), n_tokens, n_distinct)
 
 
 def score_texts(
@@ -103,31 +130,29 @@ def score_texts(
     columns in ``keep``, by default all, are carried along, except any named like an output; they
     pass through a shuffle, so leave the text out where it is not needed.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model.tree)
+    shipped = docs.sparkSession.sparkContext.broadcast((model.tree, model.rare_filter))
 
     def read(texts: pa.Array) -> list:
-        tree, tokens = shipped.value, tokenize(texts)
+        (tree, rare_filter), tokens = shipped.value, tokenize(texts)
         numbers = tree.grams.numbers(tokens)
         depths, gains = tree.walk(numbers, tokens)
         is_frequent = (numbers[0] >= 0) & tokens.is_predicted
-        is_rare = (numbers[0] < 0) & tokens.is_predicted
         weights = np.log10(tree.word_counts[numbers[0][is_frequent]] + PSEUDO_COUNT)
         return [
             np.diff(tokens.offsets) - 1,
             row_sums(weights, offsets_of(is_frequent)[tokens.offsets]),
             row_sums(gains, tokens.offsets),
             row_sums(depths, tokens.offsets),
-            list_rows(tokens.hashes[is_rare], offsets_of(is_rare)[tokens.offsets]),
+            row_sums(tokens.is_predicted & ~is_frequent, tokens.offsets),
+            _rare_keys(tokens, numbers, rare_filter),
         ]
 
     carried, slots = carried_columns(docs, keep, _OUTPUTS)
     rows = docs.select(*map(named, carried), named(text)).toDF(*slots, "text")
-    parts = "n_tokens bigint, weight double, gain double, depth bigint, rare array<bigint>"
-    scanned = annotate(rows, "text", parts, read, keep=slots)
+    parts = "n_tokens bigint, weight double, gain double, depth bigint, rare bigint"
+    scanned = annotate(rows, "text", f"{parts}, keys array<bigint>", read, keep=slots)
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    completed = scanned.withColumn("rare", F.size("rare")).join(
-        _known_rare_words(scanned, model), "row", "left"
-    )
+    completed = scanned.drop("keys").join(_rare_sums(scanned, model), "row", "left")
     base_score = (
         F.col("weight")
         + F.col("rare") * math.log10(PSEUDO_COUNT)
@@ -139,8 +164,8 @@ def score_texts(
         "n_tokens",
         F.col("n_tokens") - F.col("rare") + F.zeroifnull("known"),
         base_score,
-        base_score + F.col("gain"),
-        F.col("depth") / F.col("n_tokens"),
+        base_score + F.col("gain") + F.zeroifnull("rare_gain"),
+        (F.col("depth") + F.zeroifnull("rare_depth")) / F.col("n_tokens"),
     ).toDF(*carried, *_OUTPUTS)
 
 
@@ -148,37 +173,117 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
 
-def _count_next_level(texts: DataFrame, grams: Grams) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(grams)
+@contextmanager
+def _working_space(spark: SparkSession) -> Iterator[Store]:
+    """Store the steps of a fit so that they do not pile up on disk: Spark releases each step's
+    shuffle once its result is written, and the new folder of these results goes at the end."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "fit"))
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(folder)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+        files.delete(folder, True)
+
+
+def _count_level(texts: DataFrame, level: int, shorter: DataFrame, min_count: int) -> DataFrame:
+    """Every gram of a level that occurs ``min_count`` times, given those of the level before.
+
+    A gram is no more common than its parts, so what the filter admits wrongly falls short here.
+    """
+    is_listed = F.col("count") >= min_count
+    shipped = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(shorter.where(is_listed)))
+
+    def candidates(tokens: Tokens) -> list[np.ndarray]:
+        keys = gram_keys(tokens, level)[-1]
+        ends = extensions(shipped.value.admits(keys) & (positions(tokens) >= level - 1), tokens)
+        return [keys[ends - 1], keys[ends]]
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = gram_key(*(batch[part].to_numpy() for part in _PARTS))
+            yield batch.append_column("key", pa.array(keys))
+
+    listed = _count(texts, _PARTS, candidates).where(is_listed)
+    keyed = map_batches(listed, add_keys, "context bigint, ending bigint, count bigint, key bigint")
+    return keyed.withColumn("level", F.lit(level))
+
+
+def _count(
+    texts: DataFrame, names: Sequence[str], uses: Callable[[Tokens], list[np.ndarray]]
+) -> DataFrame:
+    """The ``count`` of each distinct row in the columns of hashes that ``uses`` finds."""
 
     def summed(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        columns = np.unique(np.concatenate(held), return_counts=True)
-        return pa.table(list(columns), ["key", "count"]).to_batches(max_chunksize=2**16)
+        keys = np.concatenate([reduce(gram_key, columns) for columns in held])
+        order = np.argsort(keys)
+        counts = np.unique(keys, return_counts=True)[1]
+        distinct = np.concatenate(held, axis=1).take(order[offsets_of(counts)[:-1]], axis=1)
+        return pa.table([*distinct, counts], [*names, "count"]).to_batches(max_chunksize=2**16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for _, batch in text_batches(batches, "text"):
-            held.append(shipped.value.candidates(tokenize(batch)))
-            if sum(map(len, held)) >= _SUMMED_AT_ONCE:
+            held.append(np.stack(uses(tokenize(batch))))
+            if sum(columns.size for columns in held) >= _SUMMED_AT_ONCE:
                 yield from summed(held)
                 held = []
         if held:
             yield from summed(held)
 
     # Shuffling first spares Spark a second map-side aggregation of keys that are distinct already.
-    partial = map_batches(texts, count, "key bigint, count bigint").repartition("key")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
+    partial = map_batches(texts, count, schema).repartition(*names)
+    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
-def _known_rare_words(scanned: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: its rare tokens that are known, and the log10 of their lead over unknown ones.
+def _rare_keys(tokens: Tokens, numbers: list[np.ndarray], rare_filter: KeyFilter) -> pa.Array:
+    """Per text: the key of each use of a word or gram that is not frequent but may be known.
 
-    Every frequent word is in the tree, so no key of this join was common in training.
+    The ending of a known gram is known too, so each level tries only what the one before left.
     """
-    uses = scanned.select("row", F.explode("rare").alias("key"))
-    lead = F.log10(F.col("count") / PSEUDO_COUNT + 1)
+    keys, places = gram_keys(tokens, len(numbers)), positions(tokens)
+    is_wanted = np.zeros(keys.shape, bool)
+    is_wanted[0] = (numbers[0] < 0) & tokens.is_predicted
+    for level in range(1, len(numbers)):
+        has_ending = is_wanted[level - 1] | (numbers[level - 1] >= 0)
+        ends = np.flatnonzero(has_ending & (numbers[level] < 0) & (places >= level))
+        is_wanted[level][ends] = rare_filter.admits(keys[level][ends])
+    return list_rows(keys.T[is_wanted.T], offsets_of(is_wanted.sum(axis=0))[tokens.offsets])
+
+
+def _rare_sums(scanned: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row: its rare tokens that are known, the log10 of their lead over unknown ones, and the
+    gain and depth that rare grams add to the walk.
+
+    Each use of a retained context takes its unlisted step, which a listed gram then replaces. The
+    suffixes of a retained context are retained, so these steps add up to the longest one's score.
+    Every frequent gram is broadcast, so no key of this join was common in training.
+    """
+    uses = scanned.select("row", F.explode("keys").alias("key"))
+    gain = F.zeroifnull("unlisted_step") + F.zeroifnull(F.expr("listed_step - replaced_step"))
+    effects = model.rare_grams.select(
+        "key",
+        F.when(F.col("level") == 0, F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("lead"),
+        gain.alias("gain"),
+        F.isnotnull("unlisted_step").alias("is_retained"),
+    )
     return (
-        uses.join(model.word_counts, "key")
+        uses.join(effects, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(lead).alias("over_unknown"))
+        .agg(
+            F.count("lead").alias("known"),
+            F.sum("lead").alias("over_unknown"),
+            F.sum("gain").alias("rare_gain"),
+            F.count_if("is_retained").alias("rare_depth"),
+        )
     )

@@ -11,10 +11,11 @@ without its earliest word, and the root, the empty context, holds the frequencie
   a text, which counts as a word.
 
 The tree is stored by levels of *grams*, sequences of one, two, three or more words. A longer gram
-is named by the two shorter grams that it starts and ends with.
+is named by a hash of the two shorter grams in it: its *context* and its *ending*. The whole tree is
+a table of grams, and :class:`SuffixTree` holds its frequent part in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -22,13 +23,17 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from logmoat.llm.arrays import scramble
 from logmoat.llm.words import lower_case_words
 
 BOUNDARY = 0
 
 _ABSENT = -1
-_NUMBER_BITS = 32
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 class Tokens(NamedTuple):
@@ -49,6 +54,30 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(hashes, offsets, is_predicted)
 
 
+def gram_key(contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The keys of the grams that start and end with these shorter ones."""
+    return scramble(scramble(~contexts.view(np.uint64)) + endings.view(np.uint64)).view(np.int64)
+
+
+def gram_keys(tokens: Tokens, levels: int) -> np.ndarray:
+    """Per level: the key of the gram that ends at each token, where its text has room for one."""
+    keys = np.zeros((levels, len(tokens.hashes)), np.int64)
+    keys[0] = tokens.hashes
+    for level in range(1, levels):
+        keys[level, 1:] = gram_key(keys[level - 1, :-1], keys[level - 1, 1:])
+    return keys
+
+
+def positions(tokens: Tokens) -> np.ndarray:
+    """Each token's place in its text, which is the highest level of a gram that ends at it."""
+    return np.arange(len(tokens.hashes)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
+
+
+def extensions(known: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Where two known grams overlap in all but one word: the ends of the longer grams."""
+    return np.flatnonzero(known[:-1] & known[1:] & tokens.is_predicted[1:]) + 1
+
+
 @dataclass(frozen=True)
 class Grams:
     """The keys of the frequent grams of each length. A gram's number is its place in its level."""
@@ -58,18 +87,13 @@ class Grams:
     def numbers(self, tokens: Tokens) -> list[np.ndarray]:
         """Per level: the number of the gram that ends at each token, or -1."""
         found = [self._indexes[0].get_indexer(tokens.hashes)]
-        for index in self._indexes[1:]:
-            ends, keys = _extensions(found[-1], tokens)
+        for shorter, index in zip(self.levels, self._indexes[1:]):
+            ends = extensions(found[-1] != _ABSENT, tokens)
+            keys = gram_key(shorter[found[-1][ends - 1]], shorter[found[-1][ends]])
             found.append(np.full(len(tokens.hashes), _ABSENT))
             found[-1][ends] = index.get_indexer(keys)
         return found
 
-    def candidates(self, tokens: Tokens) -> np.ndarray:
-        """The key of each occurrence of a gram of the next level that can be frequent at all."""
-        if not self.levels:
-            return tokens.hashes[tokens.is_predicted]
-        return _extensions(self.numbers(tokens)[-1], tokens)[1]
-
     @cached_property
     def _indexes(self) -> list[pd.Index]:
         return [pd.Index(keys) for keys in self.levels]
@@ -77,7 +101,7 @@ class Grams:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained contexts, as the steps in log10 probability from a parent to its child.
+    """The frequent contexts, as the steps in log10 probability from a parent to its child.
 
     ``retained[n]`` marks the contexts of ``n + 1`` words among the grams of level ``n``. A step
     into one adds ``listed_steps[n]`` of the gram that the next word completes, or
@@ -107,39 +131,60 @@ class SuffixTree:
 
 
 def grow_tree(
-    grams: Grams, counts: Sequence[np.ndarray], root: np.ndarray, discount: float, penalty: float
-) -> SuffixTree:
-    """Smooth and test every context, given gram counts and the root's word probabilities.
-
-    Each listed word costs ``penalty`` times the logarithm of its context's count.
+    grams: DataFrame, root: Column, depth: int, discount: float, penalty: float, store: Store
+) -> DataFrame:
+    """Smooth and test every context, given each gram's ``level``, ``key``, ``context``, ``ending``
+    and ``count``, and a word's probability at the ``root``. ``store`` keeps each step's result.
+
+    Each listed word costs ``penalty`` times the logarithm of its context's count. A gram gets an
+    ``unlisted_step`` if it is a retained context. If its own context is retained, it gets a
+    ``listed_step``, and that context's unlisted step as ``replaced_step``.
     """
-    retained, listed_steps, unlisted_steps = [], [], []
-    shorter = root
-    for keys, gram_counts, context_counts in zip(grams.levels[1:], counts[1:], counts):
-        contexts, endings = _parts(keys)
-        own, inherited = (gram_counts - discount) / context_counts[contexts], shorter[endings]
-        listed, own_share, inherited_share, listed_divergence = (
-            np.bincount(contexts, values, len(context_counts))
-            for values in (None, own, inherited, own * np.log(own / inherited))
+    words = grams.where("level = 0").withColumn("own", root)
+    is_inner = F.col("level") < depth
+    contexts = grams.where(is_inner).select("key", "ending", "count")
+    longer = grams.where("level > 0").join(contexts.toDF("context", "parent", "total"), "context")
+    longer = store(longer.withColumn("own", (F.col("count") - discount) / F.col("total")))
+    endings = words.select("key", "own").union(longer.where(is_inner).select("key", "own"))
+    listed = store(longer.join(endings.toDF("ending", "inherited"), "ending").drop("ending"))
+
+    retained = _retained_contexts(listed, depth, penalty, store)
+    step = F.when(F.isnotnull("replaced_step"), F.log10(F.col("own") / F.col("inherited")))
+    return (
+        listed.join(retained.toDF("context", "replaced_step"), "context", "left")
+        .select("level", "key", "count", step.alias("listed_step"), "replaced_step")
+        .unionByName(words.select("level", "key", "count"), allowMissingColumns=True)
+        .join(retained, "key", "left")
+    )
+
+
+def collect_tree(frequent: DataFrame, depth: int) -> SuffixTree:
+    """The rows of :func:`grow_tree` from some count upwards, as a tree to walk in memory."""
+    rows = frequent.select("level", "key", "count", "listed_step", "unlisted_step")
+    levels = [rows.where(F.col("level") == level).toArrow() for level in range(depth + 1)]
+    return SuffixTree(
+        Grams([level["key"].to_numpy() for level in levels]),
+        levels[0]["count"].to_numpy(),
+        [level["unlisted_step"].is_valid().to_numpy() for level in levels[:-1]],
+        [level["listed_step"].to_numpy() for level in levels[1:]],
+        [level["unlisted_step"].to_numpy() for level in levels[:-1]],
+    )
+
+
+def _retained_contexts(listed: DataFrame, depth: int, penalty: float, store: Store) -> DataFrame:
+    """The ``key`` and ``unlisted_step`` of the contexts that diverge, and of their ancestors."""
+    own, inherited, total = F.col("own"), F.col("inherited"), F.col("total")
+    unlisted_ratio = (1 - F.sum(own)) / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + (1 - F.sum(own)) * F.log(unlisted_ratio)
+    tested = store(
+        listed.groupBy(F.col("context").alias("key"), "parent", "total").agg(
+            F.log10(unlisted_ratio).alias("unlisted_step"),
+            (total * divergence > penalty * F.count("*") * F.log(total)).alias("diverges"),
         )
-        unlisted_ratio = (1 - own_share) / (1 - inherited_share)
-        divergence = listed_divergence + (1 - own_share) * np.log(unlisted_ratio)
-        retained.append(context_counts * divergence > penalty * listed * np.log(context_counts))
-        listed_steps.append(np.log10(own / inherited))
-        unlisted_steps.append(np.log10(unlisted_ratio))
-        shorter = own
-    for level in range(len(retained) - 1, 0, -1):
-        parents = _parts(grams.levels[level])[1]
-        retained[level - 1][parents[retained[level]]] = True
-    return SuffixTree(grams, counts[0], retained, listed_steps, unlisted_steps)
-
-
-def _extensions(numbers: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Where two known grams overlap in all but one word: the ends and keys of the longer grams."""
-    known = numbers != _ABSENT
-    ends = np.flatnonzero(known[:-1] & known[1:] & tokens.is_predicted[1:]) + 1
-    return ends, numbers[ends - 1] << _NUMBER_BITS | numbers[ends]
-
-
-def _parts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> _NUMBER_BITS, keys & (2**_NUMBER_BITS - 1)
+    )
+    retained = tested.where("diverges")
+    for _ in range(depth - 1):
+        parents = retained.select(F.col("parent").alias("key")).distinct()
+        marked = tested.join(parents.withColumn("is_parent", F.lit(True)), "key", "left")
+        retained = marked.where("diverges OR is_parent")
+    return store(retained.select("key", "unlisted_step"))

@@ -43,6 +43,24 @@ def test_scores_match_the_dictionary_tree(spark, texts, model, as_if_large):
     assert_same_rows(score_texts(docs, model), expected)
 
 
+@pytest.mark.parametrize("min_share, filters_are_full", [(0.01, False), (1.0, True)])
+def test_grams_too_rare_to_broadcast_are_learned_all_the_same(
+    spark, texts, monkeypatch, min_share, filters_are_full
+):
+    if filters_are_full:
+        monkeypatch.setattr("logmoat.llm.key_filter._MAX_SLOTS", 1)
+    # A made-up phrase that occurs just often enough to be listed.
+    training = [*texts, *["the quiet heron wades upstream"] * 4]
+    growth = Growth(min_share=min_share)
+    plain = SuffixModel(training, growth.max_depth, growth.min_count, growth.discount)
+    assert (b"heron",) in plain.retained
+
+    scored_texts = [*training, "old heron wades home", "never seen before"]
+    expected = [{"text": text, **plain.score(text)} for text in scored_texts]
+    fitted = fit_language_model(documents(spark, training), growth)
+    assert_same_rows(score_texts(documents(spark, scored_texts), fitted, keep=["text"]), expected)
+
+
 @pytest.mark.parametrize("history", ["", "and", "old fox", "red fox runs", "unknown fox"])
 def test_next_word_probabilities_add_up_to_one(texts, model, history):
     root = SuffixModel(texts, 0, 1, 0.0)
