@@ -3,7 +3,8 @@
 Passages that may state a licence are compared with templates by the cosine of their sparse TF-IDF
 vectors. A term's inverse document frequency is taken among the templates, so it stresses what
 tells licences apart, and a file's result does not depend on the files around it. The dot products
-come from a join on terms, and passages that many files share are scored once.
+come from a join on terms, and passages that many files share are scored once. Only passages that
+provably cannot reach the threshold are kept out of that join.
 """
 
 import math
@@ -15,23 +16,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import any_of, empty_array
 from logmoat.functions.text import or_default
-from logmoat.llm.batches import carried_columns, named
+from logmoat.llm.batches import annotate, carried_columns, named
 from logmoat.llm.license_templates import standard_templates
 from logmoat.primitives.lookup import join_lookup
 from logmoat.scratch import stage
 
 UNRECOGNISED = "NOASSERTION"
-# Word stems of which a passage must hold one, in lower, title or upper case, to be compared.
-CUES = ("licen", "rights", "permission", "redistribution", "unencumbered")
 
 _OUTPUTS = ("license", "similarity", "origin", "license_path")
 _LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying)(?:[-._][^/]*)?\z"
 _LEADING_COMMENT = r"(?s)\A\s*+(?:/\*.*?\*/|<!--.*?-->|(?:[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++)"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;-]*+\n"
 _TERM = r"[a-z]+|[0-9]+(?:\.[1-9][0-9]*)?"
-_ZERO_MINOR_VERSION = r"(?<=[0-9])\.0(?![0-9])"
+_ZERO_MINOR_VERSION = r"\.0(?<=[0-9]\.0)(?![0-9])"
+# Cosines are rounded before they meet the threshold, so their bounds must leave some room.
+_ROUNDING_SLACK = 1e-6
 
 
 def scan_licenses(
@@ -41,14 +41,14 @@ def scan_licenses(
     path: str = "path",
     text: str = "text",
     keep: Sequence[str] | None = None,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Add ``license``, ``similarity``, ``origin`` and ``license_path`` to every row.
 
-    A file's passages are its leading comment, its paragraphs and its lines, wherever they hold one
-    of the ``cues``, and the whole text of a file named like LICENSE or COPYING. Each passage takes
-    its nearest template, if the cosine reaches ``threshold``. The passage with the most evidence,
-    its cosine times the template's norm, decides; ties go to the last licence by name.
+    A file's passages are its leading comment, its paragraphs and its lines, and the whole text of
+    a file named like LICENSE or COPYING. Each passage takes its nearest template, if the cosine
+    reaches ``threshold``. The passage with the most evidence, its cosine times the template's
+    norm, decides; ties go to the last licence by name. A paragraph or line of one word must spell
+    it as a template does, or in capitals: "MIT" names a licence, while "Mit." is prose.
 
     ``origin`` is ``license_file`` or ``header`` for a file's own statement. A file without one has
     ``inherited`` the licence file of its nearest ancestor directory, which ``license_path`` names.
@@ -61,16 +61,27 @@ def scan_licenses(
     """
     carried, slots = carried_columns(files, keep, _OUTPUTS)
     is_license_file = or_default(named(path).rlike(_LICENSE_FILE), False)
-    scanned = files.select(
+    vectors = _TemplateVectors(list(templates or standard_templates()), threshold)
+    content = named(text).cast("string")
+    wholes = F.when(is_license_file, content), F.regexp_extract(content, _LEADING_COMMENT, 0)
+    rows = files.select(
         *map(named, carried),
-        named(path),
+        named(path).cast("string"),
         F.regexp_extract(named(path), r"(?s)\A.*/", 0),
         is_license_file,
-        _passages(named(text), is_license_file, cues),
-    ).toDF(*slots, "path", "directory", "is_license_file", "passages")
-    scanned = stage(scanned).withColumn("statement", F.xxhash64("passages"))
+        F.array_remove(F.array_compact(F.array(*wholes)), ""),
+        content,
+    ).toDF(*slots, "path", "directory", "is_license_file", "wholes", "text")
 
-    index = _term_index(files.sparkSession, list(templates or standard_templates()))
+    def read(texts: pa.Array) -> list:
+        near = (filter(vectors.may_match, _parts(each)) for each in texts.to_pylist())
+        return [[[part for part in parts if not vectors.is_stray_word(part)] for parts in near]]
+
+    scanned = annotate(rows, "text", "parts array<string>", read, keep=rows.columns[:-1])
+    scanned = scanned.withColumn("passages", F.array_union("wholes", "parts"))
+    scanned = stage(scanned.drop("wholes", "parts")).withColumn("statement", F.xxhash64("passages"))
+
+    index = vectors.term_index(files.sparkSession), vectors.unseen_idf
     statements = scanned.where("size(passages) > 0").select("statement", "passages").distinct()
     matched = join_lookup(scanned, _best_matches(statements, index, threshold), ["statement"])
     own = F.struct(
@@ -91,7 +102,7 @@ def scan_licenses(
 
 
 def terms_of(text: str) -> list[str]:
-    """The lower-case words and version numbers of a template."""
+    """The lower-case words and version numbers of a text."""
     spelled = text.lower().replace("licenc", "licens")
     return re.findall(_TERM, re.sub(_ZERO_MINOR_VERSION, "", spelled))
 
@@ -102,36 +113,66 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(spelled, _ZERO_MINOR_VERSION, ""), F.lit(_TERM), 0)
 
 
-def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    def has_cue(part: Column) -> Column:
-        return any_of(part.contains(form) for cue in cues for form in (cue[1:], cue.upper()))
-
-    wholes = F.array(F.when(is_license_file, text), F.regexp_extract(text, _LEADING_COMMENT, 0))
-    parts = F.concat(wholes, F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    passages = F.array_distinct(F.filter(parts, has_cue))
-    return F.when(has_cue(text), passages).otherwise(empty_array())
-
-
-def _term_index(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[DataFrame, float]:
-    """Each template term with its IDF and its weight in the unit vector of every template that
-    holds it; and the IDF of all other terms."""
-    counts = [Counter(terms_of(text)) for _, text in templates]
-    holders = Counter(term for terms in counts for term in terms)
-
-    def idf(term: str | None) -> float:
-        return 1 + math.log((1 + len(templates)) / (1 + holders[term]))
-
-    postings = defaultdict(list)
-    for number, ((license_id, _), terms) in enumerate(zip(templates, counts)):
-        weights = {term: (1 + math.log(count)) * idf(term) for term, count in terms.items()}
-        norm = math.hypot(*weights.values())
-        template = {"template": number, "license": license_id, "norm": norm}
-        for term, weight in weights.items():
-            postings[term].append({**template, "unit_weight": weight / norm})
-    if not postings:
-        raise ValueError("The templates hold no words.")
-    rows = [{"term": term, "idf": idf(term), "postings": held} for term, held in postings.items()]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)), idf(None)
+def _parts(text: str) -> Iterable[str]:
+    """The distinct paragraphs and lines of a text."""
+    return dict.fromkeys([*re.split(_PARAGRAPH_BREAK, text), *text.split("\n")])
+
+
+class _TemplateVectors:
+    """The unit vectors of the templates, by term, and the IDF of all terms that they lack."""
+
+    def __init__(self, templates: list[tuple[str, str]], threshold: float):
+        counts = [Counter(terms_of(text)) for _, text in templates]
+        holders = Counter(term for terms in counts for term in terms)
+        if not holders:
+            raise ValueError("The templates hold no words.")
+        self.unseen_idf = 1 + math.log(1 + len(templates))
+        self._idf = {term: self.unseen_idf - math.log(1 + held) for term, held in holders.items()}
+        self._least_square = max(threshold - _ROUNDING_SLACK, 0) ** 2
+        self._spellings = {word for _, text in templates for word in re.findall(_TERM, text, re.I)}
+        self._postings, self._heavy_terms = defaultdict(list), set()
+        for number, ((license_id, _), terms) in enumerate(zip(templates, counts)):
+            weights = {term: self._weight(term, count) for term, count in terms.items()}
+            norm, square_so_far = math.hypot(*weights.values()), 0.0
+            template = {"template": number, "license": license_id, "norm": norm}
+            for term in sorted(weights, key=weights.get):
+                self._postings[term].append({**template, "unit_weight": weights[term] / norm})
+                square_so_far += (weights[term] / norm) ** 2
+                if square_so_far >= self._least_square:
+                    self._heavy_terms.add(term)
+
+    def term_index(self, spark: SparkSession) -> DataFrame:
+        """Each term with its IDF and its weight in the unit vector of every template with it."""
+        rows = [
+            {"term": term, "idf": self._idf[term], "postings": held}
+            for term, held in self._postings.items()
+        ]
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    def may_match(self, passage: str) -> bool:
+        """False only if the passage's cosine with every template is below the threshold.
+
+        A cosine is at most the length of either unit vector over the terms that both hold. A
+        template's light terms fall short together, so a match needs one of its heavy terms. The
+        passage, in turn, needs enough of its own length in terms that some template holds.
+        """
+        terms = terms_of(passage)
+        if self._heavy_terms.isdisjoint(terms):
+            return False
+        counts = Counter(terms)
+        shared = counts.keys() & self._idf.keys()
+        inside = sum(self._weight(term, counts[term]) ** 2 for term in shared)
+        least_outside = (len(counts) - len(shared)) * self.unseen_idf**2
+        return inside >= self._least_square * (inside + least_outside)
+
+    def is_stray_word(self, passage: str) -> bool:
+        """Whether the passage is one word, spelled neither as in a template nor in capitals."""
+        words = re.findall(_TERM, passage, re.I)
+        is_named = any(word in self._spellings or word.isupper() for word in words)
+        return not is_named and len(set(terms_of(passage))) == 1
+
+    def _weight(self, term: str, count: int) -> float:
+        return (1 + math.log(count)) * self._idf[term]
 
 
 def _best_matches(

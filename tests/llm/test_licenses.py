@@ -34,6 +34,8 @@ STATEMENTS = {
     commented(WORDINGS["LGPL-2.1"], "# ") + "import os\n": "LGPL-2.1",
     "/* All rights reserved.\n" + commented(WORDINGS["BSD-3-Clause"], " * ") + "*/": "BSD-3-Clause",
     "She lost her driving licence under the bridge on the way to work.": None,
+    "Some words.\nMIT": "MIT",
+    "Some words.\nMit.\nNd.": None,
     FILLER: None,
     **dict.fromkeys(ODD_TEXTS),
 }
@@ -57,6 +59,42 @@ def test_statements_are_recognised_anywhere_in_a_file(spark):
             assert row["similarity"] == pytest.approx(best)
 
 
+def test_every_template_is_recognised_as_a_line_and_as_a_licence_file(spark):
+    tree = {"LICENSE": (WORDINGS["MIT"], "MIT", "license_file")}
+    for number, (license_id, text) in enumerate(standard_templates()):
+        line = " ".join(text.split())
+        tree[f"{number}.txt"] = (f"Some words.\n{line}\nMore words.", license_id, "header")
+        tree[f"{number}/LICENSE"] = (text, license_id, "license_file")
+        tree[f"{number}/deep/x.c"] = ("x", license_id, "inherited")
+    files = frame(spark, FILES, [(path, text) for path, (text, *_) in tree.items()])
+    scanned = rows_of(scan_licenses(files))
+    assert {row["path"]: (row["text"], row["license"], row["origin"]) for row in scanned} == tree
+    assert [row["similarity"] for row in scanned] == pytest.approx([1] * len(tree))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_no_line_that_reaches_the_threshold_is_passed_over(spark, threshold):
+    templates = [terms_of(text) for _, text in standard_templates()]
+    holders = Counter(term for terms in templates for term in set(terms))
+
+    def unit_vector(terms):
+        idf = {t: 1 + math.log((1 + len(templates)) / (1 + holders[t])) for t in terms}
+        weights = {t: (1 + math.log(n)) * idf[t] for t, n in Counter(terms).items()}
+        return Counter({t: weight / math.hypot(*weights.values()) for t, weight in weights.items()})
+
+    # Made-up lines: some of a template's terms among invented words, in capitals like a notice.
+    generator, vectors, expected = random.Random(4), list(map(unit_vector, templates)), {}
+    for terms in templates * 8:
+        words = generator.choices(terms, k=generator.randint(1, len(terms)))
+        line = " ".join(words + prose(generator, generator.randint(0, 4))).upper()
+        own = unit_vector(terms_of(line))
+        best = max(sum(vector[t] * w for t, w in own.items()) for vector in vectors)
+        expected[line] = pytest.approx(best) if best >= threshold else None
+    files = frame(spark, FILES, [(None, line) for line in expected])
+    scanned = rows_of(scan_licenses(files, threshold=threshold))
+    assert {row["text"]: row["similarity"] for row in scanned} == expected
+
+
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark, as_if_large):
     tree = {
         "a/LICENSE": (WORDINGS["MIT"], "MIT", "license_file", "a/LICENSE"),
