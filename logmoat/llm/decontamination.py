@@ -28,7 +28,7 @@ from logmoat.scratch import stage
 
 MATCHES_TYPE = "array<struct<item_id: bigint, distance: int, end_word: bigint>>"
 
-_OUTPUTS = ("contaminated", "matches")
+_OUTPUTS = ("contaminated", "matches", "short_matches")
 # Beyond ASCII: the characters that are words of their own, and those that are no part of any.
 _SET_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pM\pN]"
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -41,8 +41,8 @@ Match = tuple[int | None, int, int]
 class EditBudget:
     """How far a copy may stray: by this share of the item's words, inserted, dropped or changed.
 
-    At least ``min_words`` must survive. A shorter item is an everyday phrase, whose presence
-    proves nothing, and never matches.
+    A copy contaminates a document if at least ``min_words`` survive. A shorter one may be an
+    everyday phrase, whose presence proves nothing, so it is reported apart.
     """
 
     share: float = 0.2
@@ -53,8 +53,8 @@ class EditBudget:
             raise ValueError(f"Not a usable budget: {self}")
 
     def edits(self, words: np.ndarray) -> np.ndarray:
-        """The edits allowed to items of these lengths; negative for one that is too short."""
-        return np.minimum(np.floor(words * self.share + 1e-9).astype(int), words - self.min_words)
+        """The edits allowed to items of these lengths."""
+        return np.minimum(np.floor(words * self.share + 1e-9).astype(int), words - 1)
 
 
 def find_contamination(
@@ -65,12 +65,16 @@ def find_contamination(
     keep: Sequence[str] | None = None,
     index_bytes: int = 2**24,
 ) -> DataFrame:
-    """Add ``contaminated`` and ``matches`` to every row, given items with ``item_id`` and ``text``.
+    """Add ``contaminated``, ``matches`` and ``short_matches`` to every row, given items with
+    ``item_id`` and ``text``.
 
     ``matches`` lists each item found, by id, with its least edit distance and the number of the
     document's words up to the end of the first such copy. Items are indexed and broadcast in
     blocks of about ``index_bytes`` of text; a larger benchmark takes one pass per block.
 
+    ``short_matches`` lists in the same way the items whose length less that distance is below
+    the budget's ``min_words``. They are not among the ``matches`` and do not set ``contaminated``.
+
     Null and empty texts match nothing, on either side. Repeated items count once and repeated
     documents each get their result. An item without an id matches with a null one. The columns in
     ``keep``, by default all, are carried along, except any that is named like an output.
@@ -89,22 +93,23 @@ def find_contamination(
             PieceIndex(in_block.distinct().toArrow(), budget)
         )
         is_last = block == blocks - 1
+        added = [f"found_{block}", f"short_{block}"]
         rows = annotate(
             stage(rows) if block else rows,
             text_slot,
-            f"found_{block} {MATCHES_TYPE}",
-            lambda texts, index=index: [index.value.search(texts)],
+            ", ".join(f"{name} {MATCHES_TYPE}" for name in added),
+            lambda texts, index=index: index.value.search(texts),
             keep=slots + found + ([] if is_last or text in carried else ["text"]),
         )
-        found.append(f"found_{block}")
-    matches = F.sort_array(F.concat(*found))
-    return rows.select(*slots, F.size(matches) > 0, matches).toDF(*carried, *_OUTPUTS)
+        found += added
+    matches, short = (F.sort_array(F.concat(*names)) for names in (found[::2], found[1::2]))
+    return rows.select(*slots, F.size(matches) > 0, matches, short).toDF(*carried, *_OUTPUTS)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), text: str = "text"
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, with all columns unchanged."""
+    """The rows that :func:`find_contamination` does not flag, with all columns unchanged."""
 
     def judge(rows: DataFrame, name: str) -> DataFrame:
         return find_contamination(rows, benchmark, budget, name)
@@ -127,6 +132,7 @@ class PieceIndex:
         self._words = plain_words(items["text"].combine_chunks())
         sizes = np.diff(self._words.offsets)
         self._edits = budget.edits(sizes)
+        self._spare_words = sizes - budget.min_words
 
         pieces = np.maximum(self._edits + 1, 0)
         owners = np.repeat(np.arange(len(sizes)), pieces)
@@ -147,17 +153,20 @@ class PieceIndex:
         self._filter = np.zeros(2**self._filter_bits, bool)
         self._filter[self._filter_slots(self._words.hashes, starts)] = True
 
-    def search(self, texts: pa.Array) -> list[list[Match]]:
-        """For each text: the id, distance and end of every item that it holds."""
+    def search(self, texts: pa.Array) -> tuple[list[list[Match]], list[list[Match]]]:
+        """For each text: the id, distance and end of every item that it holds. The copies that
+        contaminate come first, then those too short for that."""
         words = plain_words(texts)
         matches: list[list[Match]] = [[] for _ in range(len(texts))]
+        short: list[list[Match]] = [[] for _ in range(len(texts))]
         for number, hits in self._piece_hits(words).items():
             document = words.hashes[words.offsets[number] : words.offsets[number + 1]]
             for item, starts in self._alignments(hits):
                 distance, end = self._nearest_copy(item, document, starts)
                 if distance <= self._edits[item]:
-                    matches[number].append((self._item_ids[item], distance, end))
-        return matches
+                    found = matches if distance <= self._spare_words[item] else short
+                    found[number].append((self._item_ids[item], distance, end))
+        return matches, short
 
     def _filter_slots(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         openings = sequence_hashes(hashes, starts, self._lengths[0])

@@ -151,7 +151,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds with up to a fifth of words edited."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), keep=["doc_id"])
-    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
+    n_items = F.size("matches").alias("n_items")
+    return found.select("doc_id", "contaminated", n_items, "matches", "short_matches")
 
 
 def _in_fold(fold: int) -> Column:

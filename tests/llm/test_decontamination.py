@@ -46,6 +46,11 @@ def test_every_copy_within_the_budget_is_found_and_no_other(spark):
             if distance <= min(size // 5, size - 8)
         ]
         expected.append({"doc_id": doc_id, "contaminated": bool(matches), "matches": matches})
+        expected[-1]["short_matches"] = [
+            {"item_id": no, "distance": distance, "end_word": end}
+            for no, (distance, end, size) in enumerate(best)
+            if size - 8 < distance <= size // 5
+        ]
     assert 30 < sum(row["contaminated"] for row in expected) < 100
     docs = documents(spark, map(" ".join, texts))
     benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))) * 2)
@@ -54,6 +59,21 @@ def test_every_copy_within_the_budget_is_found_and_no_other(spark):
         assert_same_rows(found, expected)
 
 
+def test_copies_of_short_items_are_reported_apart(spark):
+    # Made-up benchmark items of one, four, eight and no words.
+    items = ["Zembla", "Name the northern river.", "how long is the ninth river in miles", "?"]
+    edited = items[2].replace("ninth", "old")
+    texts = ["So name the NORTHERN river of Zembla", edited, items[2], "?"]
+    benchmark = frame(spark, ITEMS, enumerate(items))
+    found = find_contamination(documents(spark, texts), benchmark, keep=["doc_id"])
+    assert sorted(map(tuple, found.collect())) == [
+        (0, False, [], [(0, 0, 7), (1, 0, 5)]),
+        (1, False, [], [(2, 1, 8)]),
+        (2, True, [(2, 0, 8)], []),
+        (3, False, [], []),
+    ]
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     filler = " ".join(prose(random.Random(9), 50_000))
     unspaced = "九条河流之中哪一条向北流"
