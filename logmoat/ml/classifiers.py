@@ -1,4 +1,4 @@
-"""The attack classifiers, trained with MLlib."""
+"""The attack classifiers. All but the forests of large training sets are trained with MLlib."""
 
 import json
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat import filesystem
+from logmoat.ml.binned_forest import BinnedForest, fit_binned_forest
 from logmoat.ml.matrix import feature_values
 from logmoat.ml.sampling import SEED, class_weight
 from logmoat.ml.training_set import TrainingSet
@@ -28,6 +29,9 @@ _TARGET = {"labelCol": "y", "weightCol": "weight"}
 # Multiples of a power of two add up exactly, so ties between splits do not depend on the order in
 # which executors report.
 _WEIGHT_STEP = 2**-16
+# MLlib walks every row through every tree at each level. Beyond this many rows that dominates a
+# fit, and the forest is grown on counted cells instead.
+_MOST_SINGLE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -35,19 +39,23 @@ class Classifier:
     """A fitted model with its feature list. Trained on one class, it is just that ``constant``."""
 
     features: tuple[str, ...]
-    model: PipelineModel | None = None
+    model: PipelineModel | BinnedForest | None = None
     constant: float | None = None
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the attack probability as ``output``. Features are matched by name."""
         if self.model is None:
             return rows.withColumn(output, F.lit(self.constant))
+        if isinstance(self.model, BinnedForest):
+            return self.model.score(rows, output)
         predicted = self.model.transform(_with_vector(rows, self.features))
         return predicted.select(*rows.columns, vector_to_array("_probability")[1].alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its feature list in a new folder."""
-        if self.model is not None:
+        if isinstance(self.model, BinnedForest):
+            self.model.save(spark, f"{path}/binned")
+        elif self.model is not None:
             self.model.save(f"{path}/pipeline")
         description = {"features": self.features, "constant": self.constant}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description))
@@ -56,8 +64,11 @@ class Classifier:
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Load what :meth:`save` wrote."""
         description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
-        constant = description["constant"]
-        model = PipelineModel.load(f"{path}/pipeline") if constant is None else None
+        model, constant = None, description["constant"]
+        if filesystem.exists(spark, f"{path}/binned"):
+            model = BinnedForest.load(spark, f"{path}/binned")
+        elif constant is None:
+            model = PipelineModel.load(f"{path}/pipeline")
         return cls(tuple(description["features"]), model, constant)
 
 
@@ -99,6 +110,11 @@ def fit_forest(training: TrainingSet, seed: int = SEED, balanced: bool = True) -
     """
     if len(training.class_sizes) < 2:
         return _constant(training)
+    rows = sum(training.class_sizes.values())
+    if rows > _MOST_SINGLE_ROWS:
+        weights = [rows / (2 * training.class_sizes[y]) if balanced else 1.0 for y in (0, 1)]
+        binned = fit_binned_forest(training, weights, TREES, FOREST_DEPTH, seed)
+        return Classifier(training.features, binned)
     weight = F.col("weight") * (class_weight(training.class_sizes) if balanced else 1)
     examples = _stored(training.single_rows(), training).withColumn(
         "weight", F.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
