@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmoat.llm.arrays import offsets_of, row_sums
+from logmoat.llm.arrays import balanced_ranges, offsets_of, row_sums
 from logmoat.llm.batches import (
     annotate,
+    binary_rows,
     carried_columns,
     list_rows,
     map_batches,
     named,
     text_batches,
+    text_bytes,
 )
 from logmoat.llm.key_filter import KeyFilter
 from logmoat.llm.suffix_tree import (
@@ -49,8 +51,13 @@ PSEUDO_COUNT = 0.5
 
 _OUTPUTS = ("n_tokens", "n_known", "base_score", "score", "context_words")
 _PARTS = ("context", "ending")
+_COUNTED = (*_PARTS, "count")
 _SUMMED_AT_ONCE = 2**22
+_SENT_AT_ONCE = 2**16
+_TOKENS_PER_RANGE = 2**18
 _LEAST_SHARE = 1e-7
+# Rare keys are joined in this many slices, so that only one slice's shuffle is on disk at a time.
+_KEY_SLICES = 3
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -99,12 +106,12 @@ def fit_language_model(
     """
     texts = docs.select(named(text).cast("string").alias("text"))
     with _working_space(docs.sparkSession) as store:
-        words = store(_count(texts, ["key"], lambda tokens: [tokens.hashes[tokens.is_predicted]]))
+        words = store(_count_words(texts))
         n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         no_parts = dict.fromkeys(_PARTS, F.lit(None).cast("bigint"))
         grams = counted = words.withColumns({"level": F.lit(0), **no_parts})
         for level in range(1, growth.max_depth + 1):
-            counted = store(_count_level(texts, level, counted, growth.min_count))
+            counted = store(_count_level(texts, level, counted, growth.min_count, n_tokens))
             grams = grams.unionByName(counted, allowMissingColumns=True)
 
         root = (F.col("count") + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
@@ -173,6 +180,17 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release each step's shuffle as soon as its result is written."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 @contextmanager
 def _working_space(spark: SparkSession) -> Iterator[Store]:
     """Store the steps of a fit so that they do not pile up on disk: Spark releases each step's
@@ -186,64 +204,89 @@ def _working_space(spark: SparkSession) -> Iterator[Store]:
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
     try:
-        yield store
+        with _releasing_shuffles(spark):
+            yield store
     finally:
-        spark.conf.set(_RELEASE_SETTING, before)
         files.delete(folder, True)
 
 
-def _count_level(texts: DataFrame, level: int, shorter: DataFrame, min_count: int) -> DataFrame:
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``key`` and ``count`` of every word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uses,) in _gathered(batches, lambda tokens: [tokens.hashes[tokens.is_predicted]]):
+            counted = pa.table(np.unique(uses, return_counts=True), ["key", "count"])
+            yield from counted.to_batches(max_chunksize=_SENT_AT_ONCE)
+
+    # Shuffling first spares Spark a second map-side aggregation of keys that are distinct already.
+    partial = map_batches(texts, count, "key bigint, count bigint").repartition("key")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _count_level(
+    texts: DataFrame, level: int, shorter: DataFrame, min_count: int, n_tokens: int
+) -> DataFrame:
     """Every gram of a level that occurs ``min_count`` times, given those of the level before.
 
     A gram is no more common than its parts, so what the filter admits wrongly falls short here.
+    Most candidates do, so they are not shuffled as rows of their own, but packed by ranges of their
+    keys. There are more ranges in a larger corpus, not larger ones.
     """
-    is_listed = F.col("count") >= min_count
-    shipped = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(shorter.where(is_listed)))
+    listed = shorter.where(F.col("count") >= min_count)
+    shipped = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(listed))
+    ranges = n_tokens // _TOKENS_PER_RANGE + 1
 
     def candidates(tokens: Tokens) -> list[np.ndarray]:
         keys = gram_keys(tokens, level)[-1]
         ends = extensions(shipped.value.admits(keys) & (positions(tokens) >= level - 1), tokens)
         return [keys[ends - 1], keys[ends]]
 
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = gram_key(*(batch[part].to_numpy() for part in _PARTS))
-            yield batch.append_column("key", pa.array(keys))
-
-    listed = _count(texts, _PARTS, candidates).where(is_listed)
-    keyed = map_batches(listed, add_keys, "context bigint, ending bigint, count bigint, key bigint")
-    return keyed.withColumn("level", F.lit(level))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, endings in _gathered(batches, candidates):
+            *columns, keys = _summed(contexts, endings, np.broadcast_to(1, len(contexts)))
+            numbers, sizes = np.unique((keys >> 32) * ranges >> 32, return_counts=True)
+            offsets = offsets_of(sizes)
+            packed = [binary_rows(column, offsets).cast(pa.binary()) for column in columns]
+            batch = pa.record_batch([numbers, *packed], ["range", *_COUNTED])
+            for first, last in balanced_ranges(offsets, _SENT_AT_ONCE):
+                yield batch[first:last]
+
+    def add_up(packed: pa.Table) -> pa.Table:
+        columns = [text_bytes(packed[name].combine_chunks())[0].view(np.int64) for name in _COUNTED]
+        grams = pa.table(_summed(*columns), [*_COUNTED, "key"])
+        return grams.filter(grams["count"].to_numpy() >= min_count)
 
+    return (
+        map_batches(texts, pack, "range bigint, context binary, ending binary, count binary")
+        .groupBy("range")
+        .applyInArrow(add_up, "context bigint, ending bigint, count bigint, key bigint")
+        .withColumn("level", F.lit(level))
+    )
 
-def _count(
-    texts: DataFrame, names: Sequence[str], uses: Callable[[Tokens], list[np.ndarray]]
-) -> DataFrame:
-    """The ``count`` of each distinct row in the columns of hashes that ``uses`` finds."""
 
-    def summed(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        keys = np.concatenate([reduce(gram_key, columns) for columns in held])
-        order = np.argsort(keys)
-        counts = np.unique(keys, return_counts=True)[1]
-        distinct = np.concatenate(held, axis=1).take(order[offsets_of(counts)[:-1]], axis=1)
-        return pa.table([*distinct, counts], [*names, "count"]).to_batches(max_chunksize=2**16)
+def _gathered(
+    batches: Iterator[pa.RecordBatch], uses: Callable[[Tokens], list[np.ndarray]]
+) -> Iterator[np.ndarray]:
+    """The columns of hashes that ``uses`` finds in a task's texts, in portions of bounded size."""
+    held = []
+    for _, batch in text_batches(batches, "text"):
+        held.append(np.stack(uses(tokenize(batch))))
+        if sum(columns.size for columns in held) >= _SUMMED_AT_ONCE:
+            portion, held = np.concatenate(held, axis=1), []
+            yield portion
+    if held:
+        yield np.concatenate(held, axis=1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for _, batch in text_batches(batches, "text"):
-            held.append(np.stack(uses(tokenize(batch))))
-            if sum(columns.size for columns in held) >= _SUMMED_AT_ONCE:
-                yield from summed(held)
-                held = []
-        if held:
-            yield from summed(held)
 
-    # Shuffling first spares Spark a second map-side aggregation of keys that are distinct already.
-    schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
-    partial = map_batches(texts, count, schema).repartition(*names)
-    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
+def _summed(contexts: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The context, ending, total count and key of each distinct gram, in the order of the keys."""
+    keys = gram_key(contexts, endings)
+    order = np.argsort(keys)
+    keys, repeats = np.unique(keys, return_counts=True)
+    offsets = offsets_of(repeats)
+    firsts = order[offsets[:-1]]
+    return [contexts[firsts], endings[firsts], np.diff(offsets_of(counts[order])[offsets]), keys]
 
 
 def _rare_keys(tokens: Tokens, numbers: list[np.ndarray], rare_filter: KeyFilter) -> pa.Array:
@@ -277,13 +320,23 @@ def _rare_sums(scanned: DataFrame, model: LanguageModel) -> DataFrame:
         gain.alias("gain"),
         F.isnotnull("unlisted_step").alias("is_retained"),
     )
-    return (
-        uses.join(effects, "key")
-        .groupBy("row")
-        .agg(
-            F.count("lead").alias("known"),
-            F.sum("lead").alias("over_unknown"),
-            F.sum("gain").alias("rare_gain"),
-            F.count_if("is_retained").alias("rare_depth"),
-        )
-    )
+    sums = {
+        "known": F.count("lead"),
+        "over_unknown": F.sum("lead"),
+        "rare_gain": F.sum("gain"),
+        "rare_depth": F.count_if("is_retained"),
+    }
+    # Each task of the join adds a partial sum per row, so the slices share one join's tasks.
+    spark = scanned.sparkSession
+    share = int(spark.conf.get("spark.sql.shuffle.partitions")) // _KEY_SLICES
+    tasks = max(share, spark.sparkContext.defaultParallelism)
+
+    def summed(number: int) -> DataFrame:
+        in_slice = F.pmod("key", F.lit(_KEY_SLICES)) == number
+        joined = uses.where(in_slice).join(effects.where(in_slice), "key")
+        by_row = joined.coalesce(tasks).groupBy("row")
+        return stage(by_row.agg(*[total.alias(name) for name, total in sums.items()]))
+
+    with _releasing_shuffles(spark):
+        slices = reduce(DataFrame.union, map(summed, range(_KEY_SLICES)))
+    return slices.groupBy("row").agg(*[F.sum(name).alias(name) for name in sums])

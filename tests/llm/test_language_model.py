@@ -6,10 +6,11 @@ import zlib
 import pyarrow as pa
 import pytest
 
-from logmoat.llm import queries
+from logmoat.llm import language_model, queries
 from logmoat.llm.language_model import Growth, fit_language_model, score_texts
 from logmoat.llm.suffix_tree import tokenize
-from tests.comparison import assert_same_rows, rows_of
+from logmoat.scratch import stage
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, table_rows
 
@@ -61,6 +62,21 @@ def test_grams_too_rare_to_broadcast_are_learned_all_the_same(
     assert_same_rows(score_texts(documents(spark, scored_texts), fitted, keep=["text"]), expected)
 
 
+def test_rare_keys_are_joined_in_slices_that_release_their_shuffle(spark, model, monkeypatch):
+    setting, releasing = language_model._RELEASE_SETTING, []
+
+    def watched(rows):
+        if "Join" in plan_of(rows):
+            releasing.append(spark.conf.get(setting))
+        return stage(rows)
+
+    monkeypatch.setattr(language_model, "stage", watched)
+    before = spark.conf.get(setting)
+    scored = score_texts(documents(spark, PHRASES), model)
+    assert len(releasing) > 1 and set(releasing) == {"true"}
+    assert "explode" not in plan_of(scored) and spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("history", ["", "and", "old fox", "red fox runs", "unknown fox"])
 def test_next_word_probabilities_add_up_to_one(texts, model, history):
     root = SuffixModel(texts, 0, 1, 0.0)
