@@ -3,6 +3,9 @@
 import math
 import string
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ TOOL_AGENTS = (
 BOT_AGENTS = "bot crawler spider slurp bingpreview".split()
 COMMON_METHODS = ("GET", "POST", "HEAD")
 
+# Counting a batch takes several bytes of memory per byte of text. Longer texts stay in the JVM.
+_BATCHED_TEXT_BYTES = 500
+
 
 def character_counts(text: Column) -> dict[str, Column]:
     """The text's number of characters in each of the counted classes.
@@ -50,11 +56,14 @@ def character_counts(text: Column) -> dict[str, Column]:
     }
 
 
-def entropy(text: Column) -> Column:
+def entropy(text: Column, batched: bool = False) -> Column:
     """Shannon entropy of the text's code points, in bits; 0 for empty text.
 
     For n code points it is ``(n log n - sum(c log c)) / n``, where only counts c above 1 matter.
     They are summed in sorted order, so texts with the same counts get the very same number.
+
+    ``batched`` counts short ASCII texts on Arrow batches and only the others in the JVM. That
+    gives the same numbers sooner, but needs Python on the executors.
     """
 
     def x_log_x(count: Column) -> Column:
@@ -64,10 +73,31 @@ def entropy(text: Column) -> Column:
     in_order = F.array_join(F.sort_array(F.split(text, "")), "")
     runs = F.regexp_extract_all(in_order, F.lit(r"(?s)(.)\1++"), 0)
     counts = F.sort_array(F.transform(runs, F.length))
+    if batched:
+        counts = F.coalesce(_ascii_repeat_counts(text), counts)
     repetition = F.aggregate(counts, F.lit(0.0), lambda total, count: total + x_log_x(count))
     return F.when(text != "", (x_log_x(length) - repetition) / length / math.log(2)).otherwise(0.0)
 
 
+def _ascii_repeat_counts(text: Column) -> Column:
+    """The sorted counts above 1 of a short ASCII text's characters; null for any other text."""
+
+    @F.arrow_udf("array<int>")
+    def repeat_counts(texts: pa.Array) -> pa.Array:
+        filled, is_other = texts.fill_null(b""), texts.is_null().to_numpy(False, writable=True)
+        codes = np.frombuffer(b"".join(filled.to_numpy(False)), np.uint8)
+        # The row's number is the upper half of each key, so one sort orders all rows at once.
+        row_keys = np.arange(len(texts) + 1, dtype=np.int64) << 32
+        owners = np.repeat(row_keys[:-1], pc.binary_length(filled).to_numpy())
+        is_other[owners[codes > 127] >> 32] = True
+        characters, counts = np.unique(owners | codes, return_counts=True)
+        repeats = np.sort((characters >> 32 << 32 | counts)[counts > 1])
+        offsets = np.searchsorted(repeats, row_keys).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, repeats.astype(np.int32), mask=pa.array(is_other))
+
+    return repeat_counts(F.when(F.octet_length(text) <= _BATCHED_TEXT_BYTES, text.cast("binary")))
+
+
 def parameter_count(query: Column) -> Column:
     """Number of ``&``-separated parts of a query; 0 for an empty one."""
     separators = F.octet_length(query) - F.octet_length(F.replace(query, F.lit("&")))

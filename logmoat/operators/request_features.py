@@ -29,8 +29,11 @@ FLAG_FEATURES = (
 )
 
 
-def with_shape_features(requests: DataFrame) -> DataFrame:
-    """Add length, character mix and entropy of ``decoded_url`` and ``query``."""
+def with_shape_features(requests: DataFrame, batched: bool = False) -> DataFrame:
+    """Add length, character mix and entropy of ``decoded_url`` and ``query``.
+
+    For ``batched``, see :func:`logmoat.functions.features.entropy`.
+    """
     url, query = F.col("decoded_url"), F.col("query")
     length = F.greatest("url_length", F.lit(1))
     return requests.withColumns(
@@ -45,7 +48,7 @@ def with_shape_features(requests: DataFrame) -> DataFrame:
             "special_ratio": F.col("special_chars") / length,
             "digit_ratio": F.col("digit_count") / length,
             "upper_ratio": F.col("upper_count") / length,
-            "url_entropy": features.entropy(url),
+            "url_entropy": features.entropy(url, batched),
         }
     )
 
@@ -68,4 +71,4 @@ def with_flags(requests: DataFrame) -> DataFrame:
 
 def with_request_features(requests: DataFrame) -> DataFrame:
     """Add every single-request feature."""
-    return with_shape_features(with_flags(requests))
+    return with_shape_features(with_flags(requests), batched=True)
