@@ -19,9 +19,13 @@ def trim_space(text: Column) -> Column:
 
 
 def trimmed(column: str) -> Column:
-    """:func:`trim_space` of a column. That indexes the whole text, so the ends are tested first."""
+    """:func:`trim_space` of a column.
+
+    That indexes the whole text, and so does finding its last character. So the bytes at both ends
+    are tested first.
+    """
     text = F.col(column)
-    has_bare_ends = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    has_bare_ends = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= b"!")
     return F.when(has_bare_ends, text).otherwise(trim_space(text))
 
 

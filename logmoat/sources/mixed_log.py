@@ -68,13 +68,14 @@ def with_mixed_record(lines: DataFrame, trimmed_line: Column) -> DataFrame:
 
 def _with_json_record(rows: DataFrame, text: Column) -> DataFrame:
     document, names = F.col("_json"), chain.from_iterable(JSON_MEMBERS.values())
-    texts = F.struct(*[_json_text(field).alias(field) for field in JSON_MEMBERS])
-    record = record_from_texts({field: F.col("_fields")[field] for field in JSON_MEMBERS})
-    is_record = document.isNotNull() & _is_readable_status(F.col("_fields.status"))
+    record = record_from_texts({field: F.col(f"_json_{field}") for field in JSON_MEMBERS})
+    is_record = document.isNotNull() & _is_readable_status(F.col("_json_status"))
 
     rows = compute_once(rows, "_json", F.when(text.startswith("{"), js.parse_document(text)))
     rows = compute_once(rows, "_members", js.member_texts(document, names))
-    rows = compute_once(rows, "_fields", F.when(document.isNotNull(), texts))
+    # In one step, all fields would make a generated method too long for the JVM to compile.
+    for field in JSON_MEMBERS:
+        rows = compute_once(rows, f"_json_{field}", F.when(document.isNotNull(), _json_text(field)))
     return compute_once(rows, "json_record", F.when(is_record, record))
 
 
