@@ -144,13 +144,16 @@ def _grow_tree(
 def _mean_path_length(
     rows: np.ndarray, split_features: np.ndarray, thresholds: np.ndarray, path_lengths: np.ndarray
 ) -> np.ndarray:
-    values = np.ascontiguousarray(rows).ravel()
-    row_starts = np.arange(len(rows)) * rows.shape[1]
+    """Each row's path length, averaged over the trees. Equal rows descend them only once."""
+    packed = np.ascontiguousarray(rows).view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+    distinct, place_of_row = np.unique(packed, return_inverse=True)
+    values = distinct.view(rows.dtype)
+    row_starts = np.arange(len(distinct)) * rows.shape[1]
     inner_nodes = thresholds.shape[1]
-    total = np.zeros(len(rows))
+    total = np.zeros(len(distinct))
     for features, cuts, lengths in zip(split_features, thresholds, path_lengths):
-        node = np.zeros(len(rows), dtype=np.intp)
+        node = np.zeros(len(distinct), dtype=np.intp)
         for _ in range(inner_nodes.bit_length()):
-            node = 2 * node + 1 + (values[row_starts + features[node]] > cuts[node])
+            node = 2 * node + 1 + (values.take(row_starts + features.take(node)) > cuts.take(node))
         total += lengths[node - inner_nodes]
-    return total / len(path_lengths)
+    return total[place_of_row] / len(path_lengths)
