@@ -3,11 +3,12 @@
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,8 @@ class Bundle:
         return rows
 
     def predict_matrix(self, matrix: DataFrame) -> DataFrame:
-        """:meth:`predict` for a stored training table. Equal features are scored only once."""
-        return once_per_key(matrix, self.features, self.predict)
+        """:meth:`predict` for a stored training table; see :func:`score_stored`."""
+        return score_stored(matrix, self.models.values(), self.features, self.predict)
 
     def evaluate(self, predicted: DataFrame) -> DataFrame:
         """One row of metrics per ``model``, for the result of :meth:`predict` on labelled rows."""
@@ -62,6 +63,25 @@ class Bundle:
         return evaluate_scores(predicted, cutoffs).withColumnRenamed("detector", "model")
 
 
+def score_stored(
+    rows: DataFrame,
+    models: Iterable[Classifier | IsolationForest],
+    features: Sequence[str],
+    score: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``score``, which runs ``models``, to stored rows of which many have equal features.
+
+    MLlib scores row by row, so it gets each combination once and the results are joined back. The
+    other models merge equal rows within each batch, which spares shuffling the table for that join.
+    Either way, the features become the first columns.
+    """
+    classifiers = [each for each in models if isinstance(each, Classifier)]
+    if any(isinstance(each.model, PipelineModel) for each in classifiers):
+        return once_per_key(rows, features, score)
+    scored = score(rows)
+    return scored.select(*features, *scored.drop(*features).columns)
+
+
 def train_bundle(
     training: DataFrame,
     names: Sequence[str] = ALL_MODELS,
