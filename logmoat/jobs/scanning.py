@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.urls import after_question_mark
-from logmoat.ml.bundle import Bundle, with_model_outputs
+from logmoat.ml.bundle import Bundle, score_stored, with_model_outputs
 from logmoat.operators.alerts import fold_alerts, web_hits
 from logmoat.operators.cleaning import with_url_parts
 from logmoat.operators.labelling import apply_signatures
 from logmoat.operators.request_features import with_request_features
 from logmoat.operators.scoring import score_requests
-from logmoat.primitives.lookup import once_per_key
 from logmoat.primitives.ordering import top_rows
 from logmoat.rules.web import Signature
 from logmoat.scratch import materialize
@@ -28,12 +27,12 @@ EVIDENCE_COLUMNS = (
 
 
 def score_stored_requests(described: DataFrame, bundle: Bundle | None) -> DataFrame:
-    """Score stored requests that have labels and features. Models see equal features only once."""
+    """Score stored requests that have labels and features. Equal features share the work."""
     if bundle is None:
         return score_requests(with_model_outputs(described, None))
     features = [name for name in bundle.features if name in described.columns]
     apply_models = partial(with_model_outputs, bundle=bundle)
-    return score_requests(once_per_key(described, features, apply_models))
+    return score_requests(score_stored(described, bundle.models.values(), features, apply_models))
 
 
 def score_feature_table(features: DataFrame, output_path: str, bundle: Bundle | None) -> DataFrame:

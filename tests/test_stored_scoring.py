@@ -33,6 +33,12 @@ def assert_unshuffled_and_equal(scored, joined):
     assert scored.columns == joined.columns
 
 
+def test_requests_get_their_threat_scores_in_place(rows, bundle, as_if_large):
+    joined = once_per_key(rows, FEATURES, lambda keys: with_model_outputs(keys, bundle))
+    scored = scanning.score_stored_requests(rows, bundle)
+    assert_unshuffled_and_equal(scored, score_requests(joined))
+
+
 def test_a_training_table_is_predicted_in_place(rows, bundle, as_if_large):
     joined = once_per_key(rows, FEATURES, bundle.predict)
     assert_unshuffled_and_equal(bundle.predict_matrix(rows), joined)
