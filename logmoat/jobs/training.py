@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.ml import sampling
-from logmoat.ml.bundle import CLASSIFIERS, FOREST, load_bundle, save_bundle, train_bundle
+from logmoat.ml.bundle import (
+    CLASSIFIERS,
+    FOREST,
+    load_bundle,
+    save_bundle,
+    score_stored,
+    train_bundle,
+)
 from logmoat.ml.catalogue import feature_catalogue
 from logmoat.ml.classifiers import Classifier, fit_forest
 from logmoat.ml.matrix import CONTINUOUS_FEATURES, captures_as_requests, feature_matrix
@@ -17,7 +24,6 @@ from logmoat.ml.sampling import SEED, held_out_rows, training_rows, with_split
 from logmoat.ml.smote import smote
 from logmoat.ml.training_set import TrainingSet
 from logmoat.operators.labelling import is_attack
-from logmoat.primitives.lookup import once_per_key
 from logmoat.primitives.ordering import top_per_group
 from logmoat.scratch import stage
 from logmoat.session import run_together
@@ -162,4 +168,5 @@ def compare_balancing(matrix: DataFrame, output_path: str, seed: int = SEED) ->
 
 
 def _score_held_out(model: Classifier, split: DataFrame, output: str) -> DataFrame:
-    return once_per_key(held_out_rows(split), model.features, partial(model.score, output=output))
+    score = partial(model.score, output=output)
+    return score_stored(held_out_rows(split), [model], model.features, score)

@@ -42,3 +42,9 @@ def test_requests_get_their_threat_scores_in_place(rows, bundle, as_if_large):
 def test_a_training_table_is_predicted_in_place(rows, bundle, as_if_large):
     joined = once_per_key(rows, FEATURES, bundle.predict)
     assert_unshuffled_and_equal(bundle.predict_matrix(rows), joined)
+
+
+def test_held_out_rows_are_scored_in_place(rows, bundle, as_if_large):
+    forest = bundle.models[FOREST]
+    joined = once_per_key(rows.drop("split"), FEATURES, lambda keys: forest.score(keys, "p"))
+    assert_unshuffled_and_equal(training._score_held_out(forest, rows, "p"), joined)
