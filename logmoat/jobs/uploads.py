@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.functions.addresses import is_address
-from logmoat.ml.bundle import Bundle, load_scoring_bundle, with_model_outputs
+from logmoat.ml.bundle import ScoringBundle, load_scoring_bundle, with_model_outputs
 from logmoat.operators.cleaning import clean_requests
 from logmoat.operators.labelling import label_requests
 from logmoat.operators.request_features import with_request_features
@@ -47,7 +47,7 @@ class UploadAnalysis:
 
 
 def analyze_lines(
-    lines: DataFrame, bundle: Bundle | None = None, signatures: Sequence[Signature] | None = None
+    lines: DataFrame, bundle: ScoringBundle = None, signatures: Sequence[Signature] | None = None
 ) -> UploadAnalysis:
     """Parse, clean, label and score lines. Repeats and bursts never reach across files."""
     outcomes = parse_uploads(lines)

@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -20,7 +21,7 @@ from logmoat.ml.metrics import DECISION_THRESHOLD, evaluate_scores
 from logmoat.ml.sampling import SEED
 from logmoat.ml.training_set import TrainingSet
 from logmoat.primitives.lookup import once_per_key
-from logmoat.session import run_together
+from logmoat.session import awaited, run_together
 
 BUNDLE_VERSION = "1.0"
 LOGISTIC, FOREST, BOOSTED, ISOLATION = "logistic", "forest", "boosted", "isolation"
@@ -63,6 +64,10 @@ class Bundle:
         return evaluate_scores(predicted, cutoffs).withColumnRenamed("detector", "model")
 
 
+# A job that gets a bundle still in training waits only when it comes to scoring.
+ScoringBundle = Bundle | Future[Bundle] | None
+
+
 def score_stored(
     rows: DataFrame,
     models: Iterable[Classifier | IsolationForest],
@@ -149,8 +154,9 @@ def anomaly_signal(isolation_score: Column) -> Column:
     return F.least(isolation_score + 0.5, F.lit(1.0))
 
 
-def with_model_outputs(rows: DataFrame, bundle: Bundle | None) -> DataFrame:
+def with_model_outputs(rows: DataFrame, bundle: ScoringBundle) -> DataFrame:
     """Add ``ml_prob`` and ``anomaly`` to rows with request features; both 0 without a bundle."""
+    bundle = awaited(bundle)
     if bundle is None:
         return rows.withColumns({"ml_prob": F.lit(0.0), "anomaly": F.lit(0.0)})
     scored = bundle.models[ISOLATION].score(bundle.models[FOREST].score(rows, "ml_prob"), "anomaly")

@@ -1,6 +1,9 @@
 """Queries that build training sets, train models and evaluate them."""
 
 from collections.abc import Sequence
+from concurrent.futures import Future
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from logmoat.plans.catalog import query
 from logmoat.plans.requests import labelled_archive
 from logmoat.primitives.quantiles import exact_quantile
 from logmoat.scratch import scratch_path, stage
+from logmoat.session import in_background
 from logmoat.sinks.files import write_parquet
 
 BASELINE_DETECTORS = ("url_length", "special_chars", "special_ratio", "digit_ratio")
@@ -49,6 +53,13 @@ def archive_scoring_bundle(spark: SparkSession, data_dir: str) -> bundles.Bundle
     return bundles.load_scoring_bundle(spark, path)
 
 
+def archive_bundle_in_training(
+    spark: SparkSession, data_dir: str
+) -> AbstractContextManager[Future[bundles.Bundle]]:
+    """:func:`archive_scoring_bundle` in the background, so that input is prepared meanwhile."""
+    return in_background(spark, partial(archive_scoring_bundle, spark, data_dir))
+
+
 @query
 def feature_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: fifteen numeric features and the binary attack target.

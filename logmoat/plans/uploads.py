@@ -7,7 +7,7 @@ from logmoat.jobs import uploads as jobs
 from logmoat.operators.search import search_requests
 from logmoat.plans.access_logs import log_lines
 from logmoat.plans.catalog import query
-from logmoat.plans.models import archive_scoring_bundle
+from logmoat.plans.models import archive_bundle_in_training
 from logmoat.reports import upload_reports
 from logmoat.reports.log_files import parse_report
 from logmoat.scratch import scratch_path
@@ -22,8 +22,8 @@ def _by_rules(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
 
 
 def _by_rules_and_models(spark: SparkSession, data_dir: str) -> jobs.UploadAnalysis:
-    bundle = archive_scoring_bundle(spark, data_dir)
-    return jobs.analyze_lines(log_lines(spark, data_dir), bundle)
+    with archive_bundle_in_training(spark, data_dir) as bundle:
+        return jobs.analyze_lines(log_lines(spark, data_dir), bundle)
 
 
 @query

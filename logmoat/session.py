@@ -2,8 +2,9 @@
 
 import threading
 import zipfile
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -83,3 +84,17 @@ def run_together(
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside the block. Leaving the block waits for it and raises its error."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running
+        running.result()
+
+
+def awaited(value: Result | Future[Result]) -> Result:
+    """The value itself or, if it is still being computed, its result once that is there."""
+    return value.result() if isinstance(value, Future) else value
