@@ -1,6 +1,7 @@
 """Jobs that export training data, train models and evaluate them."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,9 +25,10 @@ from logmoat.ml.sampling import SEED, held_out_rows, training_rows, with_split
 from logmoat.ml.smote import smote
 from logmoat.ml.training_set import TrainingSet
 from logmoat.operators.labelling import is_attack
+from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES
 from logmoat.primitives.ordering import top_per_group
 from logmoat.scratch import stage
-from logmoat.session import run_together
+from logmoat.session import awaited, run_together
 from logmoat.sinks.files import write_csv, write_parquet
 
 QUICK_FIT_ROWS = 50_000
@@ -111,15 +113,24 @@ def fine_tune(
     return results["captures"].unionByName(results["requests"])
 
 
-def evaluate_on_captures(captured: DataFrame, bundle_path: str, examples_path: str) -> DataFrame:
+def evaluate_on_captures(
+    captured: DataFrame, bundle_path: str | Future[str], examples_path: str
+) -> DataFrame:
     """The stored classifiers' metrics on another site's parsed captures.
 
-    Also writes, as CSV, a few attacks that the forest caught and a few that it missed.
+    Also writes, as CSV, a few attacks that the forest caught and a few that it missed. The bundle
+    may still be in training: it is not needed until the captures' features are stored.
     """
-    bundle = load_bundle(captured.sparkSession, bundle_path, CLASSIFIERS)
-    shown = ("capture_id", "request_no", "method", "decoded_url", *CLASSIFIERS)
+    identity = ("capture_id", "request_no", "method", "decoded_url")
     target = is_attack().cast("int").alias("y")
-    predicted = stage(bundle.predict(captures_as_requests(captured)).select(*shown, target))
+    described = stage(
+        captures_as_requests(captured).select(
+            *identity, "status", *SHAPE_FEATURES, *FLAG_FEATURES, target
+        )
+    )
+    bundle = load_bundle(captured.sparkSession, awaited(bundle_path), CLASSIFIERS)
+    shown = (*identity, *CLASSIFIERS)
+    predicted = stage(bundle.predict(described).select(*shown, "y"))
     outcome = F.when(F.col(FOREST) > DECISION_THRESHOLD, "caught").otherwise("missed")
     attacks = predicted.where(F.col("y") == 1).select(outcome.alias("outcome"), *shown)
     examples = top_per_group(attacks, ["outcome"], ["capture_id", "request_no"], _EXAMPLES)

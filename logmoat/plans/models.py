@@ -217,9 +217,9 @@ def cross_corpus_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED
     This tells what the models learnt about attacks from what they learnt about one site.
     """
     split = with_split(_matrix(spark, data_dir), seed=seed)
-    metrics = training.evaluate_on_captures(
-        http_capture_parse(spark, data_dir),
-        bundle_path=train_and_store(split, bundles.CLASSIFIERS, seed),
-        examples_path=scratch_path(spark, "examples"),
-    )
+    train = partial(train_and_store, split, bundles.CLASSIFIERS, seed)
+    with in_background(spark, train) as bundle_path:
+        metrics = training.evaluate_on_captures(
+            http_capture_parse(spark, data_dir), bundle_path, scratch_path(spark, "examples")
+        )
     return metrics.select("model", "test_rows", "attacks", *CONFUSION_COUNTS, *METRICS)

@@ -5,6 +5,8 @@ import threading
 
 import pytest
 
+from logmoat.ml.bundle import CLASSIFIERS, Bundle, save_bundle
+from logmoat.ml.classifiers import Classifier
 from logmoat.plans import models
 from logmoat.plans.catalog import named_queries
 from logmoat.session import in_background
@@ -45,3 +47,13 @@ def test_uploads_are_parsed_and_labelled_during_training(spark, tables, training
     lines = builders.log_lines(site=[builders.access_line(), builders.access_line(INJECTION)])
     (analysis,) = named_queries()["upload_analysis"](spark, tables(log_lines=lines)).collect()
     assert (analysis.parsed_rows, analysis.total_attacks, analysis.peak_score) == (2, 1, 51.0)
+
+
+def test_captures_are_described_during_training(spark, tables, tmp_path, training_outlasts):
+    alarmist = Classifier(("url_length",), constant=1.0)
+    bundle = Bundle(dict.fromkeys(CLASSIFIERS, alarmist), alarmist.features, "")
+    save_bundle(spark, bundle, tmp_path / "bundle")
+    training_outlasts("logmoat.jobs.training.stage", "train_and_store", tmp_path / "bundle")
+    captures = [{"label": label, "content": "GET / HTTP/1.1"} for label in ("benign", "attack")]
+    metrics = named_queries()["cross_corpus_evaluation"](spark, tables(http_captures=captures))
+    assert [(row.tp, row.fp, row.fn, row.tn) for row in metrics.collect()] == [(1, 1, 0, 0)] * 3
