@@ -28,7 +28,7 @@ from logmoat.operators.labelling import is_attack
 from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES
 from logmoat.primitives.ordering import top_per_group
 from logmoat.scratch import stage
-from logmoat.session import awaited, run_together
+from logmoat.session import awaited, in_background, run_together
 from logmoat.sinks.files import write_csv, write_parquet
 
 QUICK_FIT_ROWS = 50_000
@@ -60,17 +60,19 @@ def train_suite(
     """Train and store all four models; write and return their metrics on held-out rows.
 
     The metrics come from the bundle as reloaded. ``quick`` fits on a uniform sample of at most
-    :data:`QUICK_FIT_ROWS` training rows.
+    :data:`QUICK_FIT_ROWS` training rows. Equal held-out rows are counted during the fit, and then
+    scored and judged as one.
     """
     spark = matrix.sparkSession
     split = with_split(matrix, seed=seed)
     training = training_rows(split)
     if quick:
         training = sampling.uniform_sample(training, QUICK_FIT_ROWS, seed)
-    save_bundle(spark, train_bundle(training, seed=seed), bundle_path)
+    with in_background(spark, partial(TrainingSet.of, held_out_rows(split))) as held_out:
+        save_bundle(spark, train_bundle(training, seed=seed), bundle_path)
 
     bundle = load_bundle(spark, bundle_path)
-    metrics = bundle.evaluate(bundle.predict_matrix(held_out_rows(split))).select(
+    metrics = bundle.evaluate(bundle.predict(held_out.result().distinct), "count").select(
         "model",
         F.lit(training.count()).cast("bigint").alias("train_rows"),
         "test_rows",

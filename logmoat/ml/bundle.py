@@ -58,10 +58,10 @@ class Bundle:
         """:meth:`predict` for a stored training table; see :func:`score_stored`."""
         return score_stored(matrix, self.models.values(), self.features, self.predict)
 
-    def evaluate(self, predicted: DataFrame) -> DataFrame:
+    def evaluate(self, predicted: DataFrame, row_count: str | None = None) -> DataFrame:
         """One row of metrics per ``model``, for the result of :meth:`predict` on labelled rows."""
         cutoffs = {name: None if name == ISOLATION else DECISION_THRESHOLD for name in self.models}
-        return evaluate_scores(predicted, cutoffs).withColumnRenamed("detector", "model")
+        return evaluate_scores(predicted, cutoffs, row_count).withColumnRenamed("detector", "model")
 
 
 # A job that gets a bundle still in training waits only when it comes to scoring.

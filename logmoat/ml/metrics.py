@@ -19,18 +19,23 @@ CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 METRICS = ("accuracy", "precision_score", "recall_score", "f1_score", "roc_auc", "pr_auc")
 
 
-def evaluate_scores(scored: DataFrame, thresholds: Mapping[str, float | None]) -> DataFrame:
+def evaluate_scores(
+    scored: DataFrame, thresholds: Mapping[str, float | None], row_count: str | None = None
+) -> DataFrame:
     """Judge the columns named in ``thresholds`` as detectors of ``y``; one row for each.
 
     A score above its threshold predicts an attack. None stands for the upper quartile of that
     column. Besides :data:`METRICS` and :data:`CONFUSION_COUNTS`, a row has ``detector``,
     ``cutoff``, ``test_rows`` and ``attacks``.
+
+    ``row_count`` names a column that says how many equal rows each row stands for.
     """
-    values = scored.select("y", *[F.col(name).cast("double") for name in thresholds])
+    copies = (F.col(row_count) if row_count else F.lit(1)).alias("_copies")
+    values = scored.select("y", copies, *[F.col(name).cast("double") for name in thresholds])
     histogram = (
-        values.unpivot("y", list(thresholds), "detector", "value")
+        values.unpivot(["y", "_copies"], list(thresholds), "detector", "value")
         .groupBy("detector", "value")
-        .agg(F.count("*").alias("rows"), F.sum("y").alias("attacks"))
+        .agg(F.sum("_copies").alias("rows"), F.expr("sum(y * _copies)").alias("attacks"))
     )
     ranked = rank_histogram(histogram, ["detector"], ["rows", "attacks"])
     sums = _sum_over_scores(ranked, thresholds)
