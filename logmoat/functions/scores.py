@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logmoat.functions.logic import all_cases, first_case
+from logmoat.functions.logic import all_cases, constant_array, first_case
 from logmoat.functions.text import or_default
 
 # Weights of the score's components.
@@ -46,8 +46,8 @@ def score_reasons(rule_reasons: Column, ml_prob: Column, anomaly: Column, novel:
     outlier = anomaly >= MODEL_ALARM
     has_rule = F.array_size(rule_reasons) > 0
     cases = [
-        (confident, F.format_string(CLASSIFIER_REASON, ml_prob)),
-        (outlier, F.format_string(ANOMALY_REASON, anomaly)),
+        (confident, _with_hundredths(CLASSIFIER_REASON, ml_prob)),
+        (outlier, _with_hundredths(ANOMALY_REASON, anomaly)),
         (novel, NOVELTY_REASON),
         (has_rule & confident, AGREEMENT_REASON),
         (~(has_rule | confident | outlier | novel), ROUTINE_REASON),
@@ -55,6 +55,19 @@ def score_reasons(rule_reasons: Column, ml_prob: Column, anomaly: Column, novel:
     return F.concat(rule_reasons, all_cases(cases))
 
 
+def _with_hundredths(reason: str, value: Column) -> Column:
+    """The reason with its value filled in, to two decimals.
+
+    Java's formatter is slow, and a value from 0 to 1 has only 101 spellings. So those are looked
+    up, and only other values and those near a rounding tie are formatted.
+    """
+    spellings = constant_array([reason % (step / 100) for step in range(101)], "string")
+    nearest = F.rint(value * 100)
+    is_clear = value.between(0, 1) & (F.abs(value * 100 - nearest) < 0.499)
+    looked_up = F.when(is_clear, F.get(spellings, nearest.cast("int")))
+    return F.coalesce(looked_up, F.format_string(reason, value))
+
+
 def severity_level(score: Column, lowest: str = "INFO") -> Column:
     """The level of a score; ``lowest`` names the one below LOW."""
     return first_case([(score >= floor, name) for name, floor in SEVERITY_FLOORS.items()], lowest)

@@ -14,7 +14,7 @@ from logmoat.functions.scores import SEVERITY_FLOORS
 from logmoat.functions.text import trimmed
 from logmoat.jobs import recording
 from logmoat.jobs.uploads import analyze_lines
-from logmoat.ml.bundle import Bundle, with_model_outputs
+from logmoat.ml.bundle import Bundle, ScoringBundle, with_model_outputs
 from logmoat.operators import alerts
 from logmoat.operators.cleaning import with_url_parts
 from logmoat.operators.endpoint_scores import HEARTBEAT, score_rule_hits
@@ -119,7 +119,7 @@ def ingest_batches(store: Store, batches: DataFrame, bundle: Bundle | None = Non
 
 
 def web_record_changes(
-    store: Store, records: DataFrame, feed: str, bundle: Bundle | None = None
+    store: Store, records: DataFrame, feed: str, bundle: ScoringBundle = None
 ) -> dict[Table, DataFrame]:
     """The scored events and the alerts that labelled web-log records add to the store.
 

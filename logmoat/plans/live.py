@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmoat.plans.catalog import query
 from logmoat.plans.ingest import as_posted, posted_alerts
-from logmoat.plans.models import archive_scoring_bundle
+from logmoat.plans.models import archive_bundle_in_training, archive_scoring_bundle
 from logmoat.scratch import scratch_path
 from logmoat.sinks.store import Store, Table, scratch_store
 from logmoat.sinks.tables import ALERTS, EVENTS, LIVE_BASELINES, NOTIFIED
@@ -44,8 +44,9 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are labelled by signatures and login bursts, and scored by models of the archive.
     """
     lines = stream_table(spark, data_dir, "log_lines", spread=True)
-    job = partial(ingest.watch_access_log, bundle=archive_scoring_bundle(spark, data_dir))
-    return _catch_up(job, lines, EVENTS).withColumnRenamed("origin_id", "line_id").select(
+    with archive_bundle_in_training(spark, data_dir) as bundle:
+        events = _catch_up(partial(ingest.watch_access_log, bundle=bundle), lines, EVENTS)
+    return events.withColumnRenamed("origin_id", "line_id").select(
         "line_id", "ts", "host", "actor", "action", "target", "label", "rule_id",
         "ml_prob", "anomaly", "score", "opens_alert",
     )

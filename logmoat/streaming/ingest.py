@@ -14,9 +14,10 @@ from logmoat.functions.times import MINUTE, slot_number
 from logmoat.jobs.alert_store import send_notifications
 from logmoat.jobs.ingest import ingest_agent_batches, ingest_batches, web_record_changes
 from logmoat.jobs.recording import event_key
-from logmoat.ml.bundle import Bundle
+from logmoat.ml.bundle import Bundle, ScoringBundle
 from logmoat.operators import labelling
 from logmoat.operators.cleaning import normalize_fields, with_url_parts
+from logmoat.primitives.columns import compute_once
 from logmoat.primitives.lookup import join_lookup, keep_matching
 from logmoat.rules.web import Signature
 from logmoat.scratch import materialize
@@ -72,7 +73,7 @@ def watch_access_log(
     lines: DataFrame,
     store: Store,
     interval: str | None = None,
-    bundle: Bundle | None = None,
+    bundle: ScoringBundle = None,
     signatures: Sequence[Signature] | None = None,
 ) -> StreamingQuery:
     """Label and score each arriving access-log line, store it as an event and raise alerts.
@@ -81,7 +82,8 @@ def watch_access_log(
     the stored events of the earlier ones become brute force too.
     """
     requests = normalize_fields(parsed_requests(parse_access_lines(lines)))
-    requests = with_url_parts(requests.withColumn("request", F.xxhash64(*REQUEST_FIELDS)))
+    # In one step, parsing and labelling make a generated method too long for the JVM to compile.
+    requests = with_url_parts(compute_once(requests, "request", F.xxhash64(*REQUEST_FIELDS)))
     is_attempt = labelling.is_auth_post() & F.isnotnull("ts")
     records = labelling.apply_signatures(requests, signatures).withColumns(
         {

@@ -17,6 +17,7 @@ from logmoat.operators.cleaning import normalize_fields, with_url_parts
 from logmoat.operators.client_windows import WINDOW_SECONDS
 from logmoat.operators.labelling import BRUTE_FORCE_POSTS, apply_signatures, timed_auth_posts
 from logmoat.operators.request_features import FLAG_FEATURES, SHAPE_FEATURES, with_request_features
+from logmoat.primitives.columns import compute_once
 from logmoat.rules.web import Signature
 from logmoat.sinks.store import Store, Table
 from logmoat.sources.access_log import parse_access_lines
@@ -44,7 +45,9 @@ LATE_ROWS = Table("late_rows", "output string, period_start timestamp, late_rows
 
 def describe_lines(lines: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
     """Parse, label and describe each log line on its own. Other lines are dropped."""
-    requests = with_url_parts(normalize_fields(parsed_requests(parse_access_lines(lines))))
+    requests = normalize_fields(parsed_requests(parse_access_lines(lines)))
+    # In one step, parsing and labelling make a generated method too long for the JVM to compile.
+    requests = with_url_parts(compute_once(requests, "url", F.col("url")))
     return with_request_features(apply_signatures(requests, signatures)).select(*FORWARDED_COLUMNS)
 
 

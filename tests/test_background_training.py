@@ -57,3 +57,10 @@ def test_captures_are_described_during_training(spark, tables, tmp_path, trainin
     captures = [{"label": label, "content": "GET / HTTP/1.1"} for label in ("benign", "attack")]
     metrics = named_queries()["cross_corpus_evaluation"](spark, tables(http_captures=captures))
     assert [(row.tp, row.fp, row.fn, row.tn) for row in metrics.collect()] == [(1, 1, 0, 0)] * 3
+
+
+def test_followed_lines_are_labelled_during_training(spark, tables, training_outlasts):
+    training_outlasts("logmoat.streaming.ingest.web_record_changes")
+    lines = builders.log_lines(site=[builders.access_line(), builders.access_line(INJECTION)])
+    events = named_queries()["stream_log_ingest"](spark, tables(log_lines=lines)).collect()
+    assert sorted((row.line_id, row.label) for row in events) == [(1, "benign"), (2, "sqli")]

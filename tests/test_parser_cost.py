@@ -5,6 +5,7 @@ import re
 from logmoat.functions.text import ASCII_SPACE, trimmed
 from logmoat.sources.mixed_log import parse_mixed_lines
 from logmoat.sources.tables import read_table
+from logmoat.streaming import ingest
 from tests.builders import access_line, log_lines
 from tests.test_functions import jumbles
 
@@ -21,3 +22,11 @@ def test_trimming_is_skipped_only_where_it_changes_nothing(spark):
     rows = spark.createDataFrame([(sample,) for sample in samples], "line string")
     expected = [sample.strip(ASCII_SPACE) for sample in samples]
     assert [row[0] for row in rows.select(trimmed("line")).collect()] == expected
+
+
+def test_followed_lines_are_labelled_in_methods_that_compile(spark, tables, capsys, monkeypatch):
+    monkeypatch.setattr(ingest, "start_updates", lambda records, *_: records.explain("codegen"))
+    lines = read_table(spark, tables(log_lines=log_lines(site=[access_line()])), "log_lines")
+    ingest.watch_access_log(lines, store=None)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
