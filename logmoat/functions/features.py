@@ -1,6 +1,7 @@
 """Signals of injected payloads and automated clients in a single request."""
 
 import math
+import re
 import string
 
 import numpy as np
@@ -117,6 +118,29 @@ def keyword_flags(decoded_url: Column) -> dict[str, Column]:
     }
 
 
+def batched_counts_and_flags(decoded_url: Column) -> dict[str, Column]:
+    """:func:`character_counts` and :func:`keyword_flags`, taken on Arrow batches.
+
+    Classes and keywords are ASCII, so searching the bytes gives the same result for any text.
+    Select the columns together, and each batch is searched once.
+    """
+    classes = [f"[{re.escape(members)}]" for members in COUNTED_CHARACTERS.values()]
+    # Unlike Java's, Arrow's \s lacks the vertical tab.
+    keywords = ["(?i)" + each.replace(r"\s", "[[:space:]]") for each in KEYWORD_PATTERNS.values()]
+    names = [*COUNTED_CHARACTERS, *KEYWORD_PATTERNS]
+
+    @F.arrow_udf(", ".join(f"{name} int" for name in names))
+    def counts_and_flags(texts: pa.Array) -> pa.Array:
+        counts = [pc.count_substring_regex(texts, pattern) for pattern in classes]
+        flags = [pc.match_substring_regex(texts, pattern) for pattern in keywords]
+        return pa.StructArray.from_arrays([each.cast(pa.int32()) for each in counts + flags], names)
+
+    batched = counts_and_flags(decoded_url.cast("binary"))
+    return {name: batched[name] for name in COUNTED_CHARACTERS} | {
+        name: flag(batched[name] == 1) for name in KEYWORD_PATTERNS
+    }
+
+
 def agent_class(ua: Column) -> Column:
     """``empty``, ``tool``, ``bot`` or ``browser`` for a cleaned user agent."""
     cases = [

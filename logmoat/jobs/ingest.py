@@ -104,7 +104,7 @@ def endpoint_label() -> Column:
     return F.when(F.col("score") >= SEVERITY_FLOORS["HIGH"], "attack").otherwise(BENIGN)
 
 
-def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: Bundle | None = None) -> None:
+def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: ScoringBundle = None) -> None:
     """Load the web-log batches not yet loaded. Labels and rule ids are the sender's."""
     validated = _pending_batches(store, batches, posted.WEBLOG_ROUTE)
     records = posted.weblog_records(validated).withColumnsRenamed(_POSTED_AS_ORIGIN)

@@ -1,6 +1,6 @@
 """Features of single requests. All are projections, so they work on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions import features
@@ -34,41 +34,53 @@ def with_shape_features(requests: DataFrame, batched: bool = False) -> DataFrame
 
     For ``batched``, see :func:`logmoat.functions.features.entropy`.
     """
-    url, query = F.col("decoded_url"), F.col("query")
-    length = F.greatest("url_length", F.lit(1))
-    return requests.withColumns(
-        {
-            "url_length": F.length(url),
-            "query_length": F.length(query),
-            "num_params": features.parameter_count(query),
-            **features.character_counts(url),
-        }
-    ).withColumns(
-        {
-            "special_ratio": F.col("special_chars") / length,
-            "digit_ratio": F.col("digit_count") / length,
-            "upper_ratio": F.col("upper_count") / length,
-            "url_entropy": features.entropy(url, batched),
-        }
-    )
+    url = F.col("decoded_url")
+    counted = requests.withColumns(_lengths() | features.character_counts(url))
+    return counted.withColumns({**_ratios(), "url_entropy": features.entropy(url, batched)})
 
 
 def with_flags(requests: DataFrame) -> DataFrame:
     """Add keyword, method and status flags and the class of the user agent."""
-    method, status = F.col("method"), F.col("status")
-    return requests.withColumns(
-        {
-            **features.keyword_flags(F.col("decoded_url")),
-            "method_is_post": flag(method == "POST"),
-            "is_rare_method": flag(~method.isin(*features.COMMON_METHODS)),
-            "is_4xx": flag(status.between(400, 499)),
-            "is_404": flag(status == 404),
-            "is_5xx": flag(status >= 500),
-            "ua_class": features.agent_class(F.col("ua")),
-        }
-    )
+    return requests.withColumns(features.keyword_flags(F.col("decoded_url")) | _field_flags())
 
 
 def with_request_features(requests: DataFrame) -> DataFrame:
-    """Add every single-request feature."""
-    return with_shape_features(with_flags(requests), batched=True)
+    """Add every single-request feature: those of :func:`with_flags`, then those of the shape.
+
+    All that must walk through the URL's characters is found in one pass over Arrow batches.
+    """
+    url = F.col("decoded_url")
+    measured = requests.withColumns(
+        features.batched_counts_and_flags(url) | {"url_entropy": features.entropy(url, True)}
+    )
+    described = measured.withColumns(_lengths() | _field_flags()).withColumns(_ratios())
+    return described.select(*dict.fromkeys([*requests.columns, *FLAG_FEATURES, *SHAPE_FEATURES]))
+
+
+def _lengths() -> dict[str, Column]:
+    return {
+        "url_length": F.length("decoded_url"),
+        "query_length": F.length("query"),
+        "num_params": features.parameter_count(F.col("query")),
+    }
+
+
+def _ratios() -> dict[str, Column]:
+    length = F.greatest("url_length", F.lit(1))
+    return {
+        "special_ratio": F.col("special_chars") / length,
+        "digit_ratio": F.col("digit_count") / length,
+        "upper_ratio": F.col("upper_count") / length,
+    }
+
+
+def _field_flags() -> dict[str, Column]:
+    method, status = F.col("method"), F.col("status")
+    return {
+        "method_is_post": flag(method == "POST"),
+        "is_rare_method": flag(~method.isin(*features.COMMON_METHODS)),
+        "is_4xx": flag(status.between(400, 499)),
+        "is_404": flag(status == 404),
+        "is_5xx": flag(status >= 500),
+        "ua_class": features.agent_class(F.col("ua")),
+    }

@@ -64,3 +64,10 @@ def test_followed_lines_are_labelled_during_training(spark, tables, training_out
     lines = builders.log_lines(site=[builders.access_line(), builders.access_line(INJECTION)])
     events = named_queries()["stream_log_ingest"](spark, tables(log_lines=lines)).collect()
     assert sorted((row.line_id, row.label) for row in events) == [(1, "benign"), (2, "sqli")]
+
+
+def test_posted_web_records_are_validated_during_training(spark, tables, training_outlasts):
+    training_outlasts("logmoat.jobs.ingest.web_record_changes")
+    batches = [builders.posted({"raw_url": INJECTION}, route="weblog")]
+    events = named_queries()["weblog_batch_ingest"](spark, tables(ingest_batches=batches)).collect()
+    assert [row.target for row in events] == [INJECTION]
