@@ -9,6 +9,12 @@ HOUR = 3_600
 DAY = 86_400
 
 ACCESS_LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+# An access-log time that has every field in its usual place, and that exists in any year.
+_REGULAR_LOG_TIME = (
+    r"\A(?:0[1-9]|1\d|2[0-8]|(?:29|30)(?!/Feb)|31(?!/(?:Feb|Apr|Jun|Sep|Nov)))"
+    rf"/(?:{_MONTHS})/(?:19|2\d)\d\d:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:0\d|1[0-7])[0-5]\d\z"
+)
 _ISO_LOCAL = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
@@ -18,6 +24,23 @@ def access_log_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(ACCESS_LOG_TIME_FORMAT))
 
 
+def mostly_regular_log_time(text: Column) -> Column:
+    """:func:`access_log_time` for a text that is cheap to read again and again.
+
+    Regular times are read by position, which spares them Java's general date parser.
+    """
+
+    def number(start: int, digits: int = 2) -> Column:
+        return F.substring(text, start, digits).cast("int")
+
+    month = F.shiftright(F.position(F.substring(text, 4, 3), F.lit(_MONTHS)), 2) + 1
+    day = F.unix_date(F.make_date(number(8, 4), month, number(1))).cast("bigint")
+    local = day * DAY + number(13) * HOUR + number(16) * MINUTE + number(19)
+    offset = (number(23) * HOUR + number(25) * MINUTE) * F.when(text.contains("-"), -1).otherwise(1)
+    by_position = F.when(text.rlike(_REGULAR_LOG_TIME), F.timestamp_seconds(local - offset))
+    return by_position.otherwise(access_log_time(text))
+
+
 def iso_time(text: Column) -> Column:
     """Read ISO 8601 with ``Z`` or an offset, cut to microseconds; null otherwise."""
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")

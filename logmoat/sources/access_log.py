@@ -1,10 +1,12 @@
 """Access logs in the combined and common formats."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmoat.functions.text import or_default, to_integer, trimmed
-from logmoat.functions.times import access_log_time
+from logmoat.functions.times import mostly_regular_log_time
 from logmoat.primitives.columns import compute_once
 from logmoat.sources.records import ABSENT, PARSED, REJECTED, SKIPPED, is_content, request_record
 
@@ -20,12 +22,14 @@ _LINE_FORMAT = (
 # groups out between separators that they cannot contain: spaces first, then double quotes.
 _SPACED_GROUPS = ("ip", "user", "method", "url", "status", "bytes")
 _QUOTED_GROUPS = ("hasProto", "proto", "hasClient", "referrer", "ua", "ts")
+# Java reads a replacement anew for each line, and finds a group sooner by number than by name.
+_REFERENCES = {name: f"${no}" for no, name in enumerate(re.findall(r"<(\w+)>", _LINE_FORMAT), 1)}
 
 
 def with_access_record(lines: DataFrame, text: Column) -> DataFrame:
     """Add ``is_access_line`` and, where that is true, the typed struct ``access_record``."""
-    quoted_layout = '"'.join(f"${{{name}}}" for name in _QUOTED_GROUPS)
-    layout = " ".join([*(f"${{{name}}}" for name in _SPACED_GROUPS), quoted_layout])
+    quoted_layout = '"'.join(_REFERENCES[name] for name in _QUOTED_GROUPS)
+    layout = " ".join([*(_REFERENCES[name] for name in _SPACED_GROUPS), quoted_layout])
     laid_out = F.regexp_replace(text, rf"(?s)\A(?:{_LINE_FORMAT})?.*", layout)
     spaced, quoted = F.col("_spaced"), F.col("_quoted")
     group = {name: spaced[no] for no, name in enumerate(_SPACED_GROUPS)}
@@ -37,7 +41,7 @@ def with_access_record(lines: DataFrame, text: Column) -> DataFrame:
     record = request_record(
         ip=group["ip"],
         remote_user=group["user"],
-        ts=access_log_time(group["ts"]),
+        ts=mostly_regular_log_time(group["ts"]),
         method=group["method"],
         url=group["url"],
         proto=optional("proto", "hasProto"),
