@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from logmoat import filesystem
 from logmoat.ml.matrix import feature_values
+from logmoat.ml.score_cache import cached
 from logmoat.ml.training_set import TrainingSet
 from logmoat.primitives.ordering import top_per_group, with_preceding
 from logmoat.scratch import materialize
@@ -67,12 +68,16 @@ class BinnedForest:
         """Add the trees' mean attack probability as ``output``."""
         edges, trees = self.edges, self.trees
 
-        @F.pandas_udf("double")
-        def attack_probability(values: pd.DataFrame) -> pd.Series:
-            cells, cell_of_row = np.unique(_cells(values, edges), return_inverse=True)
+        @cached
+        def mean_vote(row_cells: np.ndarray) -> np.ndarray:
+            cells, cell_of_row = np.unique(row_cells.ravel(), return_inverse=True)
             bins, starts = cells.view(np.int8), np.arange(len(cells)) * len(edges)
             total = sum(tree.probability.take(_leaves(tree, bins, starts)) for tree in trees)
-            return pd.Series(total[cell_of_row] / len(trees))
+            return total[cell_of_row] / len(trees)
+
+        @F.pandas_udf("double")
+        def attack_probability(values: pd.DataFrame) -> pd.Series:
+            return pd.Series(mean_vote(_cells(values, edges)[:, None]))
 
         values = F.struct(*feature_values(rows, self.features))
         return rows.withColumn(output, attack_probability(values))

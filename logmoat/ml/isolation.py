@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logmoat import filesystem
 from logmoat.ml.matrix import feature_values
 from logmoat.ml.sampling import SEED, draw_below
+from logmoat.ml.score_cache import cached
 from logmoat.ml.training_set import TrainingSet
 from logmoat.primitives.ordering import top_per_group
 
@@ -50,10 +51,11 @@ class IsolationForest:
             return rows.withColumn(output, F.lit(NEUTRAL_SCORE))
         trees = list(map(np.array, (self.split_features, self.thresholds, self.path_lengths)))
         expected = average_path_length(self.sample_size)
+        path_length = cached(lambda values: _mean_path_length(values, *trees))
 
         @F.pandas_udf("double")
         def isolation_score(values: pd.DataFrame) -> pd.Series:
-            return pd.Series(np.exp2(-_mean_path_length(values.to_numpy(), *trees) / expected))
+            return pd.Series(np.exp2(-path_length(values.to_numpy()) / expected))
 
         values = F.struct(*feature_values(rows, self.features))
         return rows.withColumn(output, isolation_score(values))
