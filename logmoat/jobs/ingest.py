@@ -112,7 +112,7 @@ def ingest_weblog_batches(store: Store, batches: DataFrame, bundle: ScoringBundl
     store.commit({**_batch_records(validated), **changes})
 
 
-def ingest_batches(store: Store, batches: DataFrame, bundle: Bundle | None = None) -> None:
+def ingest_batches(store: Store, batches: DataFrame, bundle: ScoringBundle = None) -> None:
     """Load the batches of both routes that are not yet loaded."""
     ingest_agent_batches(store, batches)
     ingest_weblog_batches(store, batches, bundle)

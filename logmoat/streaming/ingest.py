@@ -14,7 +14,7 @@ from logmoat.functions.times import MINUTE, slot_number
 from logmoat.jobs.alert_store import send_notifications
 from logmoat.jobs.ingest import ingest_agent_batches, ingest_batches, web_record_changes
 from logmoat.jobs.recording import event_key
-from logmoat.ml.bundle import Bundle, ScoringBundle
+from logmoat.ml.bundle import ScoringBundle
 from logmoat.operators import labelling
 from logmoat.operators.cleaning import normalize_fields, with_url_parts
 from logmoat.primitives.columns import compute_once
@@ -42,7 +42,7 @@ _BURST_KEYS = ["ip", "minute"]
 
 
 def watch_posted_batches(
-    batches: DataFrame, store: Store, interval: str | None = None, bundle: Bundle | None = None
+    batches: DataFrame, store: Store, interval: str | None = None, bundle: ScoringBundle = None
 ) -> StreamingQuery:
     """Load posted batches as they arrive. Loads skip what they have seen, so a replay is safe."""
 

@@ -71,3 +71,11 @@ def test_posted_web_records_are_validated_during_training(spark, tables, trainin
     batches = [builders.posted({"raw_url": INJECTION}, route="weblog")]
     events = named_queries()["weblog_batch_ingest"](spark, tables(ingest_batches=batches)).collect()
     assert [row.target for row in events] == [INJECTION]
+
+
+def test_streamed_telemetry_is_loaded_during_training(spark, awkward_dir, training_outlasts):
+    training_outlasts("logmoat.jobs.ingest.ingest_weblog_batches")
+    alerts = named_queries()["stream_batch_ingest"](spark, awkward_dir).collect()
+    of_agents = named_queries()["agent_batch_alerts"](spark, awkward_dir).collect()
+    assert of_agents
+    assert {row[:2] for row in of_agents} <= {row[:2] for row in alerts}
