@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import balanced_ranges, offsets_of, row_sums
@@ -50,8 +50,7 @@ from logmoat.scratch import scratch_path, stage
 PSEUDO_COUNT = 0.5
 
 _OUTPUTS = ("n_tokens", "n_known", "base_score", "score", "context_words")
-_PARTS = ("context", "ending")
-_COUNTED = (*_PARTS, "count")
+_COUNTED = ("context", "ending", "count")
 _SUMMED_AT_ONCE = 2**22
 _SENT_AT_ONCE = 2**16
 _TOKENS_PER_RANGE = 2**18
@@ -86,6 +85,7 @@ class Growth:
 class LanguageModel:
     """A tree's frequent part, a table of the rest by hash ``key``, and the totals of the words.
 
+    In ``rare_grams``, a retained context has a row of its own beside that of the word or gram.
     ``rare_filter`` admits the keys of all ``rare_grams`` that are longer than a word.
     """
 
@@ -108,14 +108,14 @@ def fit_language_model(
     with _working_space(docs.sparkSession) as store:
         words = store(_count_words(texts))
         n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        no_parts = dict.fromkeys(_PARTS, F.lit(None).cast("bigint"))
-        grams = counted = words.withColumns({"level": F.lit(0), **no_parts})
+        levels = [words]
         for level in range(1, growth.max_depth + 1):
-            counted = store(_count_level(texts, level, counted, growth.min_count, n_tokens))
-            grams = grams.unionByName(counted, allowMissingColumns=True)
+            levels.append(store(_count_level(texts, level, levels[-1], growth.min_count, n_tokens)))
 
-        root = (F.col("count") + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
-        grown = grow_tree(grams, root, growth.max_depth, growth.discount, growth.penalty, store)
+        def root(count: Column) -> Column:
+            return (count + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
+
+        grown = grow_tree(levels, root, growth.min_count, growth.discount, growth.penalty, store)
         frequent_from = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
         is_frequent = F.col("count") >= frequent_from
         has_effect = F.expr("level = 0 OR listed_step IS NOT NULL OR unlisted_step IS NOT NULL")
@@ -261,7 +261,6 @@ def _count_level(
         map_batches(texts, pack, "range bigint, context binary, ending binary, count binary")
         .groupBy("range")
         .applyInArrow(add_up, "context bigint, ending bigint, count bigint, key bigint")
-        .withColumn("level", F.lit(level))
     )
 
 
@@ -314,9 +313,10 @@ def _rare_sums(scanned: DataFrame, model: LanguageModel) -> DataFrame:
     """
     uses = scanned.select("row", F.explode("keys").alias("key"))
     gain = F.zeroifnull("unlisted_step") + F.zeroifnull(F.expr("listed_step - replaced_step"))
+    is_word = F.expr("level = 0 AND unlisted_step IS NULL")
     effects = model.rare_grams.select(
         "key",
-        F.when(F.col("level") == 0, F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("lead"),
+        F.when(is_word, F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("lead"),
         gain.alias("gain"),
         F.isnotnull("unlisted_step").alias("is_retained"),
     )

@@ -18,12 +18,13 @@ a table of grams, and :class:`SuffixTree` holds its frequent part in memory.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmoat.llm.arrays import scramble
@@ -32,6 +33,10 @@ from logmoat.llm.words import lower_case_words
 BOUNDARY = 0
 
 _ABSENT = -1
+_ENDING = ("ending", "ending_count")
+_STEPS = ("listed_step", "replaced_step", "unlisted_step")
+# Any context beyond the commonest thousand comes before less than a thousandth of the tokens.
+_BROADCAST_CONTEXTS = 1_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -131,36 +136,53 @@ class SuffixTree:
 
 
 def grow_tree(
-    grams: DataFrame, root: Column, depth: int, discount: float, penalty: float, store: Store
+    levels: Sequence[DataFrame],
+    root: Callable[[Column], Column],
+    min_count: int,
+    discount: float,
+    penalty: float,
+    store: Store,
 ) -> DataFrame:
-    """Smooth and test every context, given each gram's ``level``, ``key``, ``context``, ``ending``
-    and ``count``, and a word's probability at the ``root``. ``store`` keeps each step's result.
+    """Smooth and test every context. ``levels`` holds the ``key`` and ``count`` of all words, then
+    of the longer grams from ``min_count`` on, with their ``context`` and ``ending``. ``root`` turns
+    a word's count into its probability, and ``store`` keeps each step's result.
 
-    Each listed word costs ``penalty`` times the logarithm of its context's count. A gram gets an
-    ``unlisted_step`` if it is a retained context. If its own context is retained, it gets a
-    ``listed_step``, and that context's unlisted step as ``replaced_step``.
+    Each listed word costs ``penalty`` times the logarithm of its context's count. Every gram gets a
+    row. If its context is retained, that row has a ``listed_step``, and the context's unlisted step
+    as ``replaced_step``. A retained context gets a second row, with just its ``unlisted_step``.
+
+    The longest grams go first, so when a context is tested, it is known whether it has a retained
+    child. A gram is thus shuffled once to meet its ending, and at most once to meet its context.
     """
-    words = grams.where("level = 0").withColumn("own", root)
-    is_inner = F.col("level") < depth
-    contexts = grams.where(is_inner).select("key", "ending", "count")
-    longer = grams.where("level > 0").join(contexts.toDF("context", "parent", "total"), "context")
-    longer = store(longer.withColumn("own", (F.col("count") - discount) / F.col("total")))
-    endings = words.select("key", "own").union(longer.where(is_inner).select("key", "own"))
-    listed = store(longer.join(endings.toDF("ending", "inherited"), "ending").drop("ending"))
-
-    retained = _retained_contexts(listed, depth, penalty, store)
-    step = F.when(F.isnotnull("replaced_step"), F.log10(F.col("own") / F.col("inherited")))
-    return (
-        listed.join(retained.toDF("context", "replaced_step"), "context", "left")
-        .select("level", "key", "count", step.alias("listed_step"), "replaced_step")
-        .unionByName(words.select("level", "key", "count"), allowMissingColumns=True)
-        .join(retained, "key", "left")
-    )
+    words = levels[0].where(F.col("count") >= min_count)
+    linked = [words.withColumns(dict.fromkeys(_ENDING, F.lit(None).cast("bigint")))]
+    for grams in levels[1:]:
+        linked.append(store(grams.join(linked[-1].select("key", "count").toDF(*_ENDING), "ending")))
+
+    own = (F.col("count") - discount) / F.col("total")
+    in_parent = (F.col("ending_count") - discount) / F.col("parent_total")
+    no_steps = dict.fromkeys(_STEPS, F.lit(None).cast("double"))
+    grown = levels[0].withColumns({"level": F.lit(0), **no_steps})
+    parents = words.select(F.col("key").alias("context")).limit(0)
+    for level in reversed(range(1, len(levels))):
+        inherited = root(F.col("ending_count")) if level == 1 else in_parent
+        steps = store(_steps(linked[level], linked[level - 1], parents, own, inherited, penalty))
+        retained = steps.where("is_first AND replaced_step IS NOT NULL")
+        parents = retained.select(F.col("parent").alias("context")).distinct()
+        grams = steps.select("key", "count", "listed_step", "replaced_step")
+        contexts = retained.selectExpr(
+            "context AS key", "total AS count", "replaced_step AS unlisted_step"
+        )
+        for rows, number in ((grams, level), (contexts, level - 1)):
+            numbered = rows.withColumn("level", F.lit(number))
+            grown = grown.unionByName(numbered, allowMissingColumns=True)
+    return grown
 
 
 def collect_tree(frequent: DataFrame, depth: int) -> SuffixTree:
     """The rows of :func:`grow_tree` from some count upwards, as a tree to walk in memory."""
-    rows = frequent.select("level", "key", "count", "listed_step", "unlisted_step")
+    steps = [F.max(step).alias(step) for step in ("listed_step", "unlisted_step")]
+    rows = frequent.groupBy("level", "key", "count").agg(*steps)
     levels = [rows.where(F.col("level") == level).toArrow() for level in range(depth + 1)]
     return SuffixTree(
         Grams([level["key"].to_numpy() for level in levels]),
@@ -171,20 +193,55 @@ def collect_tree(frequent: DataFrame, depth: int) -> SuffixTree:
     )
 
 
-def _retained_contexts(listed: DataFrame, depth: int, penalty: float, store: Store) -> DataFrame:
-    """The ``key`` and ``unlisted_step`` of the contexts that diverge, and of their ancestors."""
-    own, inherited, total = F.col("own"), F.col("inherited"), F.col("total")
-    unlisted_ratio = (1 - F.sum(own)) / (1 - F.sum(inherited))
-    divergence = F.sum(own * F.log(own / inherited)) + (1 - F.sum(own)) * F.log(unlisted_ratio)
-    tested = store(
-        listed.groupBy(F.col("context").alias("key"), "parent", "total").agg(
-            F.log10(unlisted_ratio).alias("unlisted_step"),
-            (total * divergence > penalty * F.count("*") * F.log(total)).alias("diverges"),
-        )
+def _steps(
+    grams: DataFrame,
+    shorter: DataFrame,
+    parents: DataFrame,
+    own: Column,
+    inherited: Column,
+    penalty: float,
+) -> DataFrame:
+    """The steps of one level's grams, which are null unless their context diverges or is among the
+    ``parents``. One gram of each context ``is_first``.
+
+    A common context may list most of the vocabulary, which no single task should gather. The
+    commonest, a fixed number, are therefore broadcast, and their grams are summed where they lie.
+    """
+    commonest = shorter.orderBy(F.desc("count")).limit(_BROADCAST_CONTEXTS).select("key")
+    is_common = F.col("context").isin([row.key for row in commonest.collect()])
+    contexts = (
+        shorter.select("key", "count", *_ENDING)
+        .toDF("context", "total", "parent", "parent_total")
+        .join(parents.withColumn("is_parent", F.lit(True)), "context", "left")
+    )
+    sums = {
+        "own_sum": F.sum(own),
+        "inherited_sum": F.sum(inherited),
+        "listed_divergence": F.sum(own * F.log(own / inherited)),
+        "n_listed": F.count("*"),
+        "first_key": F.min("key"),
+    }
+    common = grams.join(F.broadcast(contexts.where(is_common)), "context")
+    common_sums = common.groupBy("context").agg(*[sums[name].alias(name) for name in sums])
+    summed = (
+        grams.where(~is_common)
+        .join(contexts, "context")
+        .withColumns({name: sums[name].over(Window.partitionBy("context")) for name in sums})
+        .unionByName(common.join(F.broadcast(common_sums), "context"))
+    )
+
+    total, unlisted = F.col("total"), 1 - F.col("own_sum")
+    unlisted_ratio = unlisted / (1 - F.col("inherited_sum"))
+    divergence = F.col("listed_divergence") + unlisted * F.log(unlisted_ratio)
+    diverges = total * divergence > penalty * F.col("n_listed") * F.log(total)
+    is_retained = diverges | F.col("is_parent")
+    return summed.select(
+        "key",
+        "count",
+        "context",
+        "total",
+        "parent",
+        (F.col("key") == F.col("first_key")).alias("is_first"),
+        F.when(is_retained, F.log10(own / inherited)).alias("listed_step"),
+        F.when(is_retained, F.log10(unlisted_ratio)).alias("replaced_step"),
     )
-    retained = tested.where("diverges")
-    for _ in range(depth - 1):
-        parents = retained.select(F.col("parent").alias("key")).distinct()
-        marked = tested.join(parents.withColumn("is_parent", F.lit(True)), "key", "left")
-        retained = marked.where("diverges OR is_parent")
-    return store(retained.select("key", "unlisted_step"))

@@ -4,7 +4,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -60,16 +60,25 @@ def plan_of(frame: DataFrame) -> str:
     return output.getvalue()
 
 
-class Scan(NamedTuple):
-    """A Parquet scan that ran: how the plan describes it, and how many rows it gave."""
+class Step(NamedTuple):
+    """A step of a plan that ran: how the plan describes it, and how many rows it gave."""
 
     description: str
     rows: int
 
 
-@contextmanager
-def parquet_scans(spark: SparkSession) -> Iterator[list[Scan]]:
+def parquet_scans(spark: SparkSession) -> AbstractContextManager[list[Step]]:
     """A list that, after the block, holds the scans of all queries that ran within it."""
+    return _executed_steps(spark, "Scan parquet", "number of output rows")
+
+
+def shuffles(spark: SparkSession) -> AbstractContextManager[list[Step]]:
+    """A list that, after the block, holds the shuffles of all queries that ran within it."""
+    return _executed_steps(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _executed_steps(spark: SparkSession, name: str, row_metric: str) -> Iterator[list[Step]]:
     history = spark._jsparkSession.sharedState().statusStore()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -78,16 +87,16 @@ def parquet_scans(spark: SparkSession) -> Iterator[list[Scan]]:
         executions = history.executionsList()
         return executions.last().executionId() if executions.nonEmpty() else -1
 
-    scans, before = [], last_execution()
-    yield scans
+    steps, before = [], last_execution()
+    yield steps
     for number in range(before + 1, last_execution() + 1):
         reported = as_java(history.executionMetrics(number).toSeq())
         values = {pair._1(): pair._2() for pair in reported}
         for node in as_java(history.planGraph(number).allNodes()):
-            if node.name().startswith("Scan parquet"):
+            if node.name().startswith(name):
                 ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
-                rows = values.get(ids["number of output rows"], "0")
-                scans.append(Scan(node.desc(), int(rows.replace(",", ""))))
+                rows = values.get(ids[row_metric], "0")
+                steps.append(Step(node.desc(), int(rows.replace(",", ""))))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping]) -> None:

@@ -1,6 +1,7 @@
 """Suffix-tree scores equal those of a tree built from dictionaries."""
 
 import random
+import re
 import zlib
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from logmoat.llm import language_model, queries
 from logmoat.llm.language_model import Growth, fit_language_model, score_texts
 from logmoat.llm.suffix_tree import tokenize
 from logmoat.scratch import stage
-from tests.comparison import assert_same_rows, plan_of, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of, shuffles
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, table_rows
 
@@ -62,6 +63,31 @@ def test_grams_too_rare_to_broadcast_are_learned_all_the_same(
     assert_same_rows(score_texts(documents(spark, scored_texts), fitted, keep=["text"]), expected)
 
 
+def test_broadcast_and_shuffled_contexts_grow_one_tree(spark, texts, monkeypatch):
+    monkeypatch.setattr("logmoat.llm.suffix_tree._BROADCAST_CONTEXTS", 3)
+    # Made-up phrases whose last word follows from the first, but not from the two in between.
+    training = [*texts, None, "", *["left gate arm up", "right gate arm down"] * 20]
+    growth = Growth(min_share=0.001)
+    plain = SuffixModel(training, growth.max_depth, growth.min_count, growth.discount)
+    assert {(b"left", b"gate", b"arm"), (b"gate", b"arm")} <= plain.retained
+
+    docs = documents(spark, training)
+    expected = [{"text": text, **plain.score(text)} for text in training]
+    assert_same_rows(score_texts(docs, fit_language_model(docs, growth), keep=["text"]), expected)
+
+
+def test_growing_the_tree_shuffles_few_rows_per_gram(spark, as_if_large):
+    # A made-up text of distinct words, so that every level has one gram per word.
+    words = [f"word{number}" for number in range(5_000)]
+    growth = Growth(min_share=1.0)
+    with shuffles(spark) as shuffled:
+        fit_language_model(documents(spark, [" ".join(words)] * growth.min_count), growth)
+    for_a_join_or_sum = re.compile(r"\((key|context|ending)#.*ENSURE_REQUIREMENTS")
+    rows = sum(step.rows for step in shuffled if for_a_join_or_sum.search(step.description))
+    # Twice to meet its own parts, twice as a part of longer grams, and once as a parent.
+    assert 0 < rows <= 5 * growth.max_depth * len(words)
+
+
 def test_rare_keys_are_joined_in_slices_that_release_their_shuffle(spark, model, monkeypatch):
     setting, releasing = language_model._RELEASE_SETTING, []
 
