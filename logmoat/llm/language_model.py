@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from logmoat.llm.batches import (
 )
 from logmoat.llm.key_filter import KeyFilter
 from logmoat.llm.suffix_tree import (
+    BOUNDARY,
     Store,
     SuffixTree,
     Tokens,
@@ -108,15 +110,17 @@ def fit_language_model(
     with _working_space(docs.sparkSession) as store:
         words = store(_count_words(texts))
         n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        frequent_from = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
         levels = [words]
         for level in range(1, growth.max_depth + 1):
-            levels.append(store(_count_level(texts, level, levels[-1], growth.min_count, n_tokens)))
+            frequent = _frequent_keys(levels[-1], frequent_from)
+            counted = _count_level(texts, level, levels[-1], frequent, growth.min_count, n_tokens)
+            levels.append(store(counted))
 
         def root(count: Column) -> Column:
             return (count + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
 
         grown = grow_tree(levels, root, growth.min_count, growth.discount, growth.penalty, store)
-        frequent_from = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
         is_frequent = F.col("count") >= frequent_from
         has_effect = F.expr("level = 0 OR listed_step IS NOT NULL OR unlisted_step IS NOT NULL")
         grown = stage(grown.where(is_frequent | has_effect))
@@ -224,17 +228,46 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _frequent_keys(grams: DataFrame, frequent_from: int) -> pd.Index:
+    """The keys from this count upwards, commonest first.
+
+    The boundary is the one key that is itself a small number, so it always has that place.
+    """
+    frequent = grams.where((F.col("count") >= frequent_from) & (F.col("key") != BOUNDARY))
+    ranked = frequent.select("key", "count").toArrow().sort_by([("count", "descending")])
+    return pd.Index(np.insert(ranked["key"].to_numpy(), BOUNDARY, BOUNDARY))
+
+
+def _ranks_for_keys(keys: np.ndarray, frequent: pd.Index) -> np.ndarray:
+    """The keys, with each frequent one replaced by its rank."""
+    ranks = frequent.get_indexer(keys)
+    return np.where(ranks < 0, keys, ranks)
+
+
+def _keys_for_ranks(values: np.ndarray, frequent: pd.Index) -> np.ndarray:
+    """The reverse of :func:`_ranks_for_keys`."""
+    is_rank = (values >= 0) & (values < len(frequent))
+    return np.where(is_rank, frequent.to_numpy().take(values, mode="clip"), values)
+
+
 def _count_level(
-    texts: DataFrame, level: int, shorter: DataFrame, min_count: int, n_tokens: int
+    texts: DataFrame,
+    level: int,
+    shorter: DataFrame,
+    frequent: pd.Index,
+    min_count: int,
+    n_tokens: int,
 ) -> DataFrame:
     """Every gram of a level that occurs ``min_count`` times, given those of the level before.
 
     A gram is no more common than its parts, so what the filter admits wrongly falls short here.
     Most candidates do, so they are not shuffled as rows of their own, but packed by ranges of their
-    keys. There are more ranges in a larger corpus, not larger ones.
+    keys. There are more ranges in a larger corpus, not larger ones. A ``frequent`` part travels as
+    its rank, which the shuffle can compress while it cannot compress a hash.
     """
     listed = shorter.where(F.col("count") >= min_count)
     shipped = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(listed))
+    ranked = texts.sparkSession.sparkContext.broadcast(frequent)
     ranges = n_tokens // _TOKENS_PER_RANGE + 1
 
     def candidates(tokens: Tokens) -> list[np.ndarray]:
@@ -245,6 +278,8 @@ def _count_level(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for contexts, endings in _gathered(batches, candidates):
             *columns, keys = _summed(contexts, endings, np.broadcast_to(1, len(contexts)))
+            for part in columns[:2]:
+                part[:] = _ranks_for_keys(part, ranked.value)
             numbers, sizes = np.unique((keys >> 32) * ranges >> 32, return_counts=True)
             offsets = offsets_of(sizes)
             packed = [binary_rows(column, offsets).cast(pa.binary()) for column in columns]
@@ -254,7 +289,8 @@ def _count_level(
 
     def add_up(packed: pa.Table) -> pa.Table:
         columns = [text_bytes(packed[name].combine_chunks())[0].view(np.int64) for name in _COUNTED]
-        grams = pa.table(_summed(*columns), [*_COUNTED, "key"])
+        parts = [_keys_for_ranks(part, ranked.value) for part in columns[:2]]
+        grams = pa.table(_summed(*parts, columns[2]), [*_COUNTED, "key"])
         return grams.filter(grams["count"].to_numpy() >= min_count)
 
     return (

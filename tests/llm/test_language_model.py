@@ -4,12 +4,13 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from logmoat.llm import language_model, queries
 from logmoat.llm.language_model import Growth, fit_language_model, score_texts
-from logmoat.llm.suffix_tree import tokenize
+from logmoat.llm.suffix_tree import BOUNDARY, tokenize
 from logmoat.scratch import stage
 from tests.comparison import assert_same_rows, plan_of, rows_of, shuffles
 from tests.llm.brute_force import SuffixModel
@@ -88,6 +89,16 @@ def test_growing_the_tree_shuffles_few_rows_per_gram(spark, as_if_large):
     assert 0 < rows <= 5 * growth.max_depth * len(words)
 
 
+@pytest.mark.parametrize("ends", [1, 100])
+def test_frequent_keys_travel_as_ranks_and_come_back(spark, ends):
+    counts = [(BOUNDARY, ends), (-(2**60), 10), (2**61, 50), (2**62, 9), (-(2**63), 9)]
+    frequent = language_model._frequent_keys(frame(spark, "key bigint, count bigint", counts), 10)
+    keys = np.array([key for key, _ in counts])
+    sent = language_model._ranks_for_keys(keys, frequent)
+    assert sent.tolist() == [BOUNDARY, 2, 1, 2**62, -(2**63)]
+    assert language_model._keys_for_ranks(sent, frequent).tolist() == keys.tolist()
+
+
 def test_rare_keys_are_joined_in_slices_that_release_their_shuffle(spark, model, monkeypatch):
     setting, releasing = language_model._RELEASE_SETTING, []
 
