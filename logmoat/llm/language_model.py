@@ -59,6 +59,8 @@ _TOKENS_PER_RANGE = 2**18
 _LEAST_SHARE = 1e-7
 # Rare keys are joined in this many slices, so that only one slice's shuffle is on disk at a time.
 _KEY_SLICES = 3
+# The rare keys outweigh the texts, so they are stored for one of this many portions at a time.
+_TEXT_PORTIONS = 2
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -107,7 +109,7 @@ def fit_language_model(
     model knows no word and gives every text the probability 1.
     """
     texts = docs.select(named(text).cast("string").alias("text"))
-    with _working_space(docs.sparkSession) as store:
+    with _working_space(docs.sparkSession, "fit") as store:
         words = store(_count_words(texts))
         n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         frequent_from = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
@@ -124,8 +126,10 @@ def fit_language_model(
         is_frequent = F.col("count") >= frequent_from
         has_effect = F.expr("level = 0 OR listed_step IS NOT NULL OR unlisted_step IS NOT NULL")
         grown = stage(grown.where(is_frequent | has_effect))
-    tree, rare = collect_tree(grown.where(is_frequent), growth.max_depth), grown.where(~is_frequent)
-    return LanguageModel(tree, rare, KeyFilter.of(rare.where("level > 0")), n_tokens, n_distinct)
+        tree = collect_tree(grown.where(is_frequent), growth.max_depth)
+        rare = grown.where(~is_frequent)
+        rare_filter = KeyFilter.of(rare.where("level > 0"))
+    return LanguageModel(tree, rare, rare_filter, n_tokens, n_distinct)
 
 
 def score_texts(
@@ -139,7 +143,7 @@ def score_texts(
 
     A null or empty text is scored as an end alone. Repeated rows each get their result. The
     columns in ``keep``, by default all, are carried along, except any named like an output; they
-    pass through a shuffle, so leave the text out where it is not needed.
+    pass through a shuffle, so leave the text out where it is not needed. ``docs`` are read twice.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((model.tree, model.rare_filter))
 
@@ -161,9 +165,16 @@ def score_texts(
     carried, slots = carried_columns(docs, keep, _OUTPUTS)
     rows = docs.select(*map(named, carried), named(text)).toDF(*slots, "text")
     parts = "n_tokens bigint, weight double, gain double, depth bigint, rare bigint"
-    scanned = annotate(rows, "text", f"{parts}, keys array<bigint>", read, keep=slots)
-    scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    completed = scanned.drop("keys").join(_rare_sums(scanned, model), "row", "left")
+
+    def complete(number: int) -> DataFrame:
+        portion = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(_TEXT_PORTIONS))
+        texts = rows.where(portion == number)
+        scanned = annotate(texts, "text", f"{parts}, keys array<bigint>", read, keep=slots)
+        with _working_space(docs.sparkSession, "score") as store:
+            scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()))
+            return stage(scanned.drop("keys").join(_rare_sums(scanned, model), "row", "left"))
+
+    completed = reduce(DataFrame.union, map(complete, range(_TEXT_PORTIONS)))
     base_score = (
         F.col("weight")
         + F.col("rare") * math.log10(PSEUDO_COUNT)
@@ -196,10 +207,10 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _working_space(spark: SparkSession) -> Iterator[Store]:
-    """Store the steps of a fit so that they do not pile up on disk: Spark releases each step's
+def _working_space(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Store the steps of a job so that they do not pile up on disk: Spark releases each step's
     shuffle once its result is written, and the new folder of these results goes at the end."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "fit"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, purpose))
     files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(folder)
 

@@ -3,6 +3,8 @@
 import random
 import re
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from logmoat.llm import language_model, queries
 from logmoat.llm.language_model import Growth, fit_language_model, score_texts
 from logmoat.llm.suffix_tree import BOUNDARY, tokenize
-from logmoat.scratch import stage
+from logmoat.scratch import checkpoint_root, stage
 from tests.comparison import assert_same_rows, plan_of, rows_of, shuffles
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, table_rows
@@ -114,6 +116,23 @@ def test_rare_keys_are_joined_in_slices_that_release_their_shuffle(spark, model,
     assert "explode" not in plan_of(scored) and spark.conf.get(setting) == before
 
 
+def test_rare_keys_are_stored_for_a_portion_of_the_texts_at_a_time(
+    spark, texts, model, monkeypatch
+):
+    scratch = Path(urlparse(checkpoint_root(spark)).path)
+    rare_sums, stored = language_model._rare_sums, []
+
+    def watched(scanned, fitted):
+        assert len(list(scratch.glob("score-*"))) == 1
+        stored.append(scanned.count())
+        return rare_sums(scanned, fitted)
+
+    monkeypatch.setattr(language_model, "_rare_sums", watched)
+    scored = score_texts(documents(spark, texts), model)
+    assert max(stored) < sum(stored) == scored.count() == len(texts)
+    assert not list(scratch.glob("score-*"))
+
+
 @pytest.mark.parametrize("history", ["", "and", "old fox", "red fox runs", "unknown fox"])
 def test_next_word_probabilities_add_up_to_one(texts, model, history):
     root = SuffixModel(texts, 0, 1, 0.0)
