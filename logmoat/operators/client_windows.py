client_window_features: shuffle quiet clients once

Symptom: Describing 0.03 GB of requests wrote and read 343 MB of shuffle.
Evidence: Cleaning took 99 MB. The rest came from the route meant for busy clients, which every client took: sum per instant, copy into the next slot, count paths apart, and join back.
Fix: A sample finds the clients with about 1,000 requests or more. They keep that route, as do rows without address or time; all others are shuffled once by address and described in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 545 -> 482 s, shuffle 3.65 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2289 -> 1480 s, shuffle 22.04 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 9.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 549 -> 463 s, shuffle 3.61 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.53 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmoat.functions.logic import ratio
 from logmoat.functions.times import MICROS, MINUTE, slot_number
-from logmoat.primitives.lookup import estimated_counts, join_salted
+from logmoat.primitives.lookup import estimated_counts, join_salted, may_be_hot
 from logmoat.primitives.trailing import TrailingWindow
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -22,6 +22,8 @@ WINDOW_FEATURES = (
     "win_path_scan_ratio",
 )
 
+_DESCRIBED_BY = ("ip", "ts", "status", "path")
+
 
 def with_window_features(
     requests: DataFrame,
@@ -36,12 +38,58 @@ def with_window_features(
     calendar period that holds ``ts``. Among requests with the same time, the lowest id gets the
     gap to the previous one and the others get 0. Requests without a time get nulls.
 
-    The wanted ``features`` are computed once per client and instant, and never for a whole client
-    in one task, then joined back. That takes several narrow reads, of ``history`` if the same
-    requests are stored there, or else of ``requests``, which should then be stored themselves.
+    Clients with few requests are shuffled once and described row by row. For busy ones, the wanted
+    ``features`` are computed once per instant, and never for a whole client in one task, then
+    joined back. That takes several reads of ``requests``, which should be stored. If the same
+    requests are stored in ``history``, all figures come from there and ``requests`` are read once.
     """
+    if history is not None:
+        return _joined_per_instant(requests, history, id_column, seconds, features)
+    is_spread = may_be_hot(requests, ["ip"]) | F.isnull("ip") | F.isnull("ts")
+    spread = requests.where(is_spread)
+    joined = _joined_per_instant(spread, spread, id_column, seconds, features)
+    gathered = _described_per_client(requests.where(~is_spread), id_column, seconds, features)
+    return joined.unionByName(gathered)
+
+
+def _described_per_client(
+    timed: DataFrame, id_column: str, seconds: int, features: Sequence[str]
+) -> DataFrame:
+    """The features from one shuffle, with a client's whole history as a single slot."""
+    window = TrailingWindow(["ip"], seconds)
+    # Other columns travel under a prefix, so that they cannot clash with the working ones.
+    carried = {name: f"_carried_{name}" for name in timed.columns if name not in _DESCRIBED_BY}
+    working = {
+        "slot": F.lit(0),
+        "micros": F.unix_micros("ts"),
+        "requests": F.lit(1),
+        "not_found": F.when(_is_not_found(), 1).otherwise(0),
+        "refused": F.when(_is_refused(), 1).otherwise(0),
+    }
+    # A task sorts its rows twice, so Spark is not left to merge the partitions into larger ones.
+    partitions = int(timed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = timed.withColumnsRenamed(carried).repartition(partitions, "ip").withColumns(working)
+
+    ties = window.in_time_order().rangeBetween(Window.currentRow, Window.currentRow)
+    is_tied = F.col(carried[id_column]) != F.min(carried[id_column]).over(ties)
+    gap = F.when(is_tied, 0.0).otherwise(F.max("inter_request_gap").over(ties))
+    rows = _with_trailing_figures(rows, window).withColumns(
+        {"inter_request_gap": gap, "period": slot_number("ts", seconds)}
+    )
+
+    period = Window.partitionBy("ip", "period")
+    rank = F.dense_rank().over(period.orderBy(F.asc_nulls_last("path"))).cast("bigint")
+    ranked = rows.withColumn("path_rank", F.when(F.isnotnull("path"), rank).otherwise(0))
+    described = _with_path_figures(ranked, F.max("path_rank").over(period))
+    restored = [F.col(prefixed).alias(name) for name, prefixed in carried.items()]
+    return described.select(*_DESCRIBED_BY, *restored, *features)
+
+
+def _joined_per_instant(
+    requests: DataFrame, history: DataFrame, id_column: str, seconds: int, features: Sequence[str]
+) -> DataFrame:
     keys = ["ip", "ts"]
-    timed = (requests if history is None else history).where(F.col("ts").isNotNull())
+    timed = history.where(F.col("ts").isNotNull())
     figures = _figures_per_instant(timed, id_column, seconds).select(*keys, "first_id", *features)
     joined = join_salted(requests, figures, keys, estimated_counts(timed, keys))
     if "inter_request_gap" in features:
@@ -56,13 +104,19 @@ def _figures_per_instant(timed: DataFrame, id_column: str, seconds: int) -> Data
     instants = timed.groupBy("ip", "ts").agg(
         F.min(id_column).alias("first_id"),
         F.count("*").alias("requests"),
-        F.count_if(F.col("status") == 404).alias("not_found"),
-        F.count_if(F.col("status").between(400, 499)).alias("refused"),
+        F.count_if(_is_not_found()).alias("not_found"),
+        F.count_if(_is_refused()).alias("refused"),
     )
     slots = window.with_context(instants).unionByName(
         _slot_headers(timed, seconds), allowMissingColumns=True
     )
+    unique_paths = F.max("unique_paths").over(window.whole_slot())
+    figures = _with_path_figures(_with_trailing_figures(slots, window), unique_paths)
+    return window.without_context(figures)
 
+
+def _with_trailing_figures(slots: DataFrame, window: TrailingWindow) -> DataFrame:
+    """Add volume, error shares and gaps, given the counts of requests that each row stands for."""
     gap = F.zeroifnull(F.col("micros") - F.lag("micros").over(window.in_time_order()))
     # Decimals keep the running sum of squares exact after a gap of days.
     exact_gap = F.col("gap").cast("decimal(18,0)")
@@ -73,7 +127,6 @@ def _figures_per_instant(timed: DataFrame, id_column: str, seconds: int) -> Data
             "win_refused": window.total("refused"),
             "gap_sum": window.total("gap"),
             "gap_squares": window.total(exact_gap * exact_gap),
-            "win_unique_paths": F.max("unique_paths").over(window.whole_slot()),
         }
     )
 
@@ -83,21 +136,30 @@ def _figures_per_instant(timed: DataFrame, id_column: str, seconds: int) -> Data
         (F.try_multiply(squares, count) - exact_sum * exact_sum).cast("double"),
         squares.cast("double") * count - F.pow("gap_sum", 2),
     )
-    return window.without_context(totals).select(
-        "ip",
-        "ts",
-        "first_id",
-        (F.col("gap") / MICROS).alias("inter_request_gap"),
-        count,
-        (F.col("win_not_found") / count).alias("win_ratio_404"),
-        (F.col("win_refused") / count).alias("win_ratio_4xx"),
-        (F.col("gap_sum") / MICROS / count).alias("win_gap_mean"),
-        (F.sqrt(ratio(scatter / count, count - 1)) / MICROS).alias("win_gap_std"),
-        "win_unique_paths",
-        (F.col("win_unique_paths") / count).alias("win_path_scan_ratio"),
+    return totals.withColumns(
+        {
+            "inter_request_gap": F.col("gap") / MICROS,
+            "win_ratio_404": F.col("win_not_found") / count,
+            "win_ratio_4xx": F.col("win_refused") / count,
+            "win_gap_mean": F.col("gap_sum") / MICROS / count,
+            "win_gap_std": F.sqrt(ratio(scatter / count, count - 1)) / MICROS,
+        }
     )
 
 
+def _with_path_figures(rows: DataFrame, unique_paths: Column) -> DataFrame:
+    counted = rows.withColumn("win_unique_paths", unique_paths)
+    return counted.withColumn("win_path_scan_ratio", F.expr("win_unique_paths / win_req_count"))
+
+
+def _is_not_found() -> Column:
+    return F.col("status") == 404
+
+
+def _is_refused() -> Column:
+    return F.col("status").between(400, 499)
+
+
 def _slot_headers(timed: DataFrame, seconds: int) -> DataFrame:
     """One context row per active slot, with the slot's number of distinct paths.
 

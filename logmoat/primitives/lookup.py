@@ -17,6 +17,7 @@ _HOT_FROM_ROWS = 1_000
 _PROBE_SHARE = 0.01
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
+_KEY_BUCKETS = 2**16
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 2_048
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -116,6 +117,18 @@ def estimated_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return probe.groupBy(*keys).agg((F.count("*") / _PROBE_SHARE).alias("count"))
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on ``keys``, never null, that is false only for keys with few ``rows``.
+
+    It judges by a sample, so it should steer placement and not results. It names hash buckets
+    instead of keys, which bounds its size however many keys are hot.
+    """
+    bucket = f"pmod(hash({', '.join(f'`{key}`' for key in keys)}), {_KEY_BUCKETS})"
+    hot = estimated_counts(rows, keys).where(F.col("count") >= _HOT_FROM_ROWS)
+    numbers = ", ".join(str(row[0]) for row in hot.selectExpr(bucket).distinct().collect())
+    return F.expr(f"{bucket} IN ({numbers})") if numbers else F.lit(False)
+
+
 def _is_hot(counts: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     frequent = counts.where(F.col("count") >= _HOT_FROM_ROWS).select(key_hash, "count")
