@@ -14,6 +14,7 @@ from logmoat.operators.request_features import with_shape_features
 from logmoat.operators.search import select_traffic
 from logmoat.plans.catalog import query
 from logmoat.plans.requests import archive, clean_archive, decoded_archive, labelled_archive
+from logmoat.primitives.lookup import may_be_hot
 from logmoat.reports import profiles, traffic
 from logmoat.scratch import stage
 from logmoat.sources.tables import read_table
@@ -50,14 +51,27 @@ def perimeter_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Internal addresses and allowed crawlers are left out; harmless outside clients are not.
     """
     requests = archive(spark, data_dir)
-    # Noise is dropped before it is shuffled or matched, but its logins still count towards bursts.
-    labelled = label_requests(
-        clean_requests(drop_noise(requests)), history=clean_requests(requests)
-    )
-    clients = traffic.client_summary(labelled)
+    is_busy = may_be_hot(requests, ["ip"])
+    quiet = _outside_clients(requests.where(~is_busy), all_quiet=True)
+    busy = _outside_clients(requests.where(is_busy), all_quiet=False)
+    # Stored, so that the tasks which sum up need not hold the address ranges too.
+    clients = stage(quiet.union(busy))
     return with_country(clients, read_table(spark, data_dir, "geo_ranges"))
 
 
+def _outside_clients(requests: DataFrame, all_quiet: bool) -> DataFrame:
+    """For quiet clients, one shuffle by client serves both cleaning and summing up. A busy one
+    would fill a task that way, so each step deals out its rows anew."""
+    # Noise is dropped before it is shuffled or matched, but its logins still count towards bursts.
+    outside = drop_noise(requests)
+    if all_quiet:
+        # One task combines, cleans and sums up in place of three, so it gets a third of the rows.
+        partitions = 3 * int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        outside = outside.repartition(partitions, "ip")
+    labelled = label_requests(clean_requests(outside), history=clean_requests(requests))
+    return traffic.client_summary(labelled, all_quiet=all_quiet)
+
+
 @query
 def top_attacking_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clients with the most attacks in the whole archive."""

@@ -60,15 +60,20 @@ def quality_report(requests: DataFrame) -> DataFrame:
     )
 
 
-def client_summary(labelled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+def client_summary(
+    labelled: DataFrame, labels: Sequence[str] | None = None, all_quiet: bool = False
+) -> DataFrame:
     """Per client: volume, distinct paths, activity span, attacks and the labels seen.
 
-    One flag per possible label keeps this a hash aggregation; collecting a set would sort.
+    One flag per possible label keeps this a hash aggregation; collecting a set would sort. Set
+    ``all_quiet`` if every client has few requests: its paths are then counted in a set, which
+    spares a table of all pairs of client and path.
     """
+    paths = F.size(F.collect_set("path")).cast("bigint") if all_quiet else F.count_distinct("path")
     seen = [(F.bool_or(F.col("label") == label), label) for label in labels or known_labels()]
     return labelled.groupBy("ip").agg(
         F.count("*").alias("requests"),
-        F.count_distinct("path").alias("unique_paths"),
+        paths.alias("unique_paths"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
         F.count_if(is_attack()).alias("attacks"),
